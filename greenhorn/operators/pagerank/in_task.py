@@ -1,0 +1,114 @@
+"""PageRank for tags of a checked size: each task iterates some of one tag's weekly graphs in NumPy."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from greenhorn.operators.pagerank.iteration import RANKS, Iteration
+from greenhorn.session import shuffle_partitions
+
+# Ranks sum to 1, so what flows along the ladders fits 64-bit integers in these units. Differences of integer
+# running sums are exact, where those of floats would lose the digits of small nodes.
+FLOW_UNITS = 2.0**62
+
+
+def solve(ladders: DataFrame, start: DataFrame, iteration: Iteration) -> DataFrame:
+    """Deal each tag's weeks out to lanes, and solve every lane in a task. Carried ranks need one lane."""
+    lanes = 1 if iteration.carried else max(1, min(iteration.model.lanes, len(iteration.weeks)))
+
+    def solve_lane(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tag, lane = key
+        history = _History(pa.Table.from_batches(batches))
+        for week in iteration.weeks[lane.as_py() :: lanes]:
+            if ranks := history.solve(week, iteration):
+                nodes = len(ranks["user_id"])
+                yield pa.record_batch({"tag": pa.repeat(tag, nodes), "week": np.full(nodes, week), **ranks})
+
+    return (
+        ladders.join(start, ["tag", "user_id"], "left")
+        .fillna(0.0, "previous")
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        .repartition(shuffle_partitions(ladders.sparkSession), "tag", "lane")
+        .groupBy("tag", "lane")
+        .applyInArrow(solve_lane, RANKS.ddl)
+    )
+
+
+def _run_bounds(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, where its run of equal ``keys`` begins and ends."""
+    changes = np.flatnonzero(np.any([key[1:] != key[:-1] for key in keys], axis=0)) + 1
+    borders = np.concatenate(([0], changes, [len(keys[0])]))
+    lengths = np.diff(borders)
+    return np.repeat(borders[:-1], lengths), np.repeat(borders[1:], lengths)
+
+
+class _History:
+    """One tag's ladders by week, each with its worst rank first, and its nodes by first appearance.
+
+    In this order the graph through any week is a prefix of the entries and of the nodes.
+    """
+
+    def __init__(self, entries: pa.Table):
+        entries = entries.sort_by([("week", "ascending"), ("ladder", "ascending"), ("rank", "descending")])
+        self.week, self.weight, ladder, rank, user, previous = (
+            entries[name].to_numpy() for name in ("week", "weight", "ladder", "rank", "user_id", "previous")
+        )
+        self.ladder_begin, ladder_end = _run_bounds(ladder)
+        self.rank_begin, rank_end = _run_bounds(ladder, rank)
+        self.out_weight = self.weight * (ladder_end - rank_end)
+
+        _, first_entry, by_id = np.unique(user, return_index=True, return_inverse=True)
+        first_entry, by_appearance = np.unique(first_entry, return_inverse=True)
+        self.node = by_appearance[by_id]
+        self.user, self.previous = user[first_entry], previous[first_entry]
+
+    def solve(self, week: int, iteration: Iteration) -> dict[str, np.ndarray]:
+        """The result columns for the graph through ``week``, whose ranks the next call starts from."""
+        entries = np.searchsorted(self.week, week, side="right")
+        if not entries:
+            return {}
+        nodes = self.node[:entries].max() + 1
+        previous = self.previous[:nodes].copy()
+        start = np.where(previous > 0, previous, 1 / nodes)
+        start /= start.sum()
+        ranks, rounds, converged = self._iterate(entries, start, iteration)
+        if iteration.carried and not converged:
+            ranks = previous
+        self.previous[:nodes] = ranks
+        return {
+            "user_id": self.user[:nodes],
+            "pagerank": ranks,
+            "scaled": ranks * nodes,
+            "start_value": start,
+            "is_new": previous == 0,
+            "rounds": np.full(nodes, rounds),
+            "converged": np.full(nodes, converged),
+        }
+
+    def _iterate(self, entries: int, ranks: np.ndarray, iteration: Iteration) -> tuple[np.ndarray, int, bool]:
+        model, nodes, node = iteration.model, len(ranks), self.node[:entries]
+        below_from, below_to = self.ladder_begin[:entries], self.rank_begin[:entries]
+        out_weight = np.bincount(node, self.out_weight[:entries])
+        sinks = np.flatnonzero(out_weight == 0)
+        sends = self.out_weight[:entries] > 0
+        share = sends * self.weight[:entries] * FLOW_UNITS / np.maximum(out_weight, 1)[node]
+
+        flow = np.zeros(entries + 1, dtype=np.int64)
+        for rounds in range(1, model.max_rounds + 1):
+            np.cumsum((ranks[node] * share).astype(np.int64), out=flow[1:])
+            inflow = np.bincount(node, flow[below_to] - flow[below_from]) / FLOW_UNITS
+            jump = (1 - model.damping + model.damping * ranks[sinks].sum()) / nodes
+            last, ranks = ranks, jump + model.damping * inflow
+            change = np.abs(ranks - last)
+            if iteration.carried:
+                settled = change.sum() < nodes * model.loose_tolerance
+            else:
+                settled = (change / ranks).max() < model.tolerance
+            if settled:
+                return ranks, rounds, True
+        return ranks, model.max_rounds, False

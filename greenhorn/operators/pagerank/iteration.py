@@ -1,0 +1,36 @@
+"""What both solvers are asked for, and what they return."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from greenhorn.settings import PageRankSettings
+from greenhorn.sources.schemas import Table
+
+RANKS = Table(
+    "ranks",
+    "tag string, week bigint, user_id bigint, pagerank double, scaled double, "
+    "start_value double, is_new boolean, rounds bigint, converged boolean",
+    ("tag", "week", "user_id"),
+)
+
+
+@dataclass(frozen=True)
+class Iteration:
+    """Power iteration over a series of weekly graphs.
+
+    A graph starts from earlier ranks, with 1/N for new nodes, divided by their sum. In a round, every node
+    passes the damped part of its rank along its edges by weight, or to all nodes if it has no edge.
+
+    Attributes:
+        model: Damping, tolerances and limits.
+        weeks: The weeks to solve, ascending.
+        carried: If false, iterate until every single node has settled. That fixed point does not depend on
+            the start, so the weeks are independent. If true, stop as soon as the mean change is small, and
+            fall back on the earlier ranks if it never is. Each week then depends on the one before.
+    """
+
+    model: PageRankSettings
+    weeks: Sequence[int]
+    carried: bool
