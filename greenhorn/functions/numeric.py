@@ -29,6 +29,11 @@ def or_zero(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(0)).alias(column)
 
 
+def sum_where(condition: Column, amount: str) -> Column:
+    """Aggregate: the sum of ``amount`` over the rows that meet ``condition``, 0 if none does."""
+    return F.sum(F.when(condition, F.col(amount)).otherwise(0))
+
+
 def rounded_ratio(part: str, whole: str) -> Column:
     """The ratio of two counts, rounded half up to three decimals in exact integer arithmetic."""
     return F.expr(f"(2000 * {part} + {whole}) div (2 * {whole})") / 1000

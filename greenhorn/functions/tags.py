@@ -1,8 +1,8 @@
-"""A question's tag string as an array."""
+"""A question's tag string as an array, and literals made of the few top tags."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,11 +13,17 @@ def split_tags(tags: str) -> Column:
     return F.array_distinct(F.array_remove(F.split(tags, r"\|"), ""))
 
 
-def tag_array(names: Sequence[str]) -> Column:
+def tag_array(names: Iterable[str]) -> Column:
     """A literal array of tag names, typed also when it is empty."""
     return F.lit(list(names)).cast("array<string>")
 
 
-def tags_among(tags: str, names: Sequence[str]) -> Column:
-    """Those of a question's tags that are in ``names``, in code point order."""
-    return F.sort_array(F.array_intersect(split_tags(tags), tag_array(names)))
+def tags_among(tags: str, names: Iterable[str]) -> Column:
+    """Those of a question's tags that are in ``names``, once each and in code point order."""
+    return F.sort_array(F.array_intersect(tag_array(filter(None, names)), F.split(tags, r"\|")))
+
+
+def number_for_tag(numbers: Mapping[str, int]) -> Column:
+    """The number that belongs to the row's ``tag``."""
+    values = F.lit(list(numbers.values())).cast("array<int>")
+    return F.map_from_arrays(tag_array(numbers), values)[F.col("tag")]

@@ -2,78 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from greenhorn.functions.arrays import once, per_distinct
+
 # What the cleaning turns into spaces: line breaks; elements that are not prose, known by the start of
 # their names (kbd, code, sub, sup, pre, a, blockquote); any other markup; and punctuation.
 LINE_BREAKS = ("\n", "<br>", "<hr>")
 NON_PROSE_NAMES = "kb|co|su|pr|a|bl"
 MARKUP = "<[^><]+>"
-PUNCTUATION = "[,.!?:;\"'()&]"
+PUNCTUATION = ",.!?:;\"'()&"
 
 # The text since the last match (group 1), then an opening non-prose tag through the next closing one,
 # whose name may differ. If the first opening tag is never closed, no later one is either, so the anchor
 # and the atomic groups give up at once: the search stays linear in bodies full of unclosed tags.
-NON_PROSE_ELEMENT = (
-    rf"(?s)\G(?>(.*?)<(?:{NON_PROSE_NAMES}))[^>]*+>(?>.*?</(?:{NON_PROSE_NAMES}))[^>]*+>"
-)
-WORD = "(?<![^ ])[a-z]+(?![^ ])"
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` a single time per row, however often ``use`` refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)
+NON_PROSE_ELEMENT = rf"(?s)\G(?>(.*?)<(?:{NON_PROSE_NAMES}))[^>]*+>(?>.*?</(?:{NON_PROSE_NAMES}))[^>]*+>"
+SEPARATOR = f"[ {PUNCTUATION}]"
+WORD = f"{SEPARATOR}([a-z]++)(?={SEPARATOR})"
 
 
-def _blank_non_prose(html: Column) -> Column:
+def _without_markup(html: Column) -> Column:
     text = F.lower(html)
     for line_break in LINE_BREAKS:
         text = F.replace(text, F.lit(line_break), F.lit(" "))
-    text = F.regexp_replace(text, NON_PROSE_ELEMENT, "$1 ")
-    text = F.regexp_replace(text, MARKUP, " ")
-    return F.regexp_replace(text, PUNCTUATION, " ")
+    return F.regexp_replace(F.regexp_replace(text, NON_PROSE_ELEMENT, "$1 "), MARKUP, " ")
 
 
 def plain_text(html: Column) -> Column:
     """Lower-case prose without code, links, quotations, markup, punctuation or runs of spaces."""
-    return F.regexp_replace(_blank_non_prose(html), " {2,}", " ")
+    return F.regexp_replace(_without_markup(html), f"{SEPARATOR}+", " ")
 
 
 def words(html: Column) -> Column:
-    """The space-separated pieces of the prose that consist of the letters a to z only."""
-    return F.regexp_extract_all(_blank_non_prose(html), F.lit(WORD), 0)
+    """The space-separated pieces of :func:`plain_text` that consist of the letters a to z only."""
+    padded = F.concat(F.lit(" "), _without_markup(html), F.lit(" "))
+    return F.regexp_extract_all(padded, F.lit(WORD), 1)
 
 
 def word_counts(html: Column) -> Column:
     """An array of ``(word, cnt, freq)``: each distinct word, its count and its share of all words."""
 
-    def count_runs(ordered: Column) -> Column:
-        def run_end(word: Column, index: Column) -> Column:
-            return F.when(~word.eqNullSafe(F.get(ordered, index + 1)), index + 1)
+    def count(found: Column) -> Column:
+        def describe(word: Column, times: Column) -> Column:
+            return F.struct(word.alias("word"), times.alias("cnt"), (times / F.size(found)).alias("freq"))
 
-        def describe(ends: Column, end: Column, run: Column) -> Column:
-            count = (end - F.coalesce(F.get(ends, run - 1), F.lit(0))).cast("long")
-            share = count / F.size(ordered)
-            return F.struct(F.get(ordered, end - 1).alias("word"), count.alias("cnt"), share.alias("freq"))
+        return per_distinct(found, describe)
 
-        return _once(
-            F.array_compact(F.transform(ordered, run_end)),
-            lambda ends: F.transform(ends, lambda end, run: describe(ends, end, run)),
-        )
-
-    return _once(F.sort_array(words(html)), count_runs)
+    return once(words(html), count)
 
 
 def word_statistics(html: Column) -> Column:
     """A struct of ``entropy`` (of the words, in bits), ``word_cnt`` and ``body_len`` (distinct words)."""
 
-    def summarise(counts: Column) -> Column:
-        entropy = F.aggregate(counts, F.lit(0.0), lambda bits, word: bits - word.freq * F.log2(word.freq))
-        total = F.aggregate(counts, F.lit(0).cast("long"), lambda seen, word: seen + word.cnt)
-        distinct = F.size(counts).cast("long")
-        return F.struct(entropy.alias("entropy"), total.alias("word_cnt"), distinct.alias("body_len"))
+    def measure(found: Column) -> Column:
+        total = F.size(found)
+
+        def summarise(terms: Column) -> Column:
+            return F.struct(
+                F.aggregate(terms, F.lit(0.0), lambda bits, term: bits + term).alias("entropy"),
+                total.cast("long").alias("word_cnt"),
+                F.size(terms).cast("long").alias("body_len"),
+            )
+
+        return once(per_distinct(found, lambda _, times: times / total * F.log2(total / times)), summarise)
 
-    return _once(word_counts(html), summarise)
+    return once(words(html), measure)

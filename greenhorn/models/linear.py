@@ -20,10 +20,15 @@ PENALTY_ROWS = 5.0
 # No 64-bit score has a larger logarithm, so predictions stay finite for any input.
 MAX_LOG_SCORE = 44.0
 
+
+def _bounded_exp(score: Column) -> Column:
+    return signed_exp(F.least(F.greatest(score, F.lit(-MAX_LOG_SCORE)), F.lit(MAX_LOG_SCORE)))
+
+
 LINKS = {
     "identity": lambda score: score,
     "logistic": lambda score: 1 / (1 + F.exp(-score)),
-    "signed_exp": lambda score: signed_exp(F.least(F.greatest(score, F.lit(-MAX_LOG_SCORE)), F.lit(MAX_LOG_SCORE))),
+    "signed_exp": _bounded_exp,
 }
 
 
@@ -38,8 +43,9 @@ class LinearModel:
 
     def predict(self) -> Column:
         """The prediction for a row that has the model's feature columns."""
-        terms = (weight * signed_log(F.col(name)) for name, weight in self.weights.items())
-        return LINKS[self.link](sum(terms, F.lit(self.intercept)))
+        weights = F.lit(list(self.weights.values())).cast("array<double>")
+        terms = F.zip_with(weights, _log_scaled(list(self.weights)), lambda weight, value: weight * value)
+        return LINKS[self.link](F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term))
 
     def save(self, file: Location) -> None:
         """Write the model as JSON."""
@@ -71,9 +77,12 @@ def fit_regression(train: DataFrame, features: Sequence[str]) -> LinearModel:
     return LinearModel("signed_exp", fitted.intercept, _named(fitted.coefficients, features), rows)
 
 
+def _log_scaled(features: Sequence[str]) -> Column:
+    return F.transform(F.array(*features).cast("array<double>"), signed_log)
+
+
 def _examples(train: DataFrame, features: Sequence[str], label: Column) -> DataFrame:
-    vector = array_to_vector(F.array(*[signed_log(F.col(name)) for name in features]))
-    return train.select(vector.alias("features"), label.alias("label"))
+    return train.select(array_to_vector(_log_scaled(features)).alias("features"), label.alias("label"))
 
 
 def _describe(examples: DataFrame) -> tuple[int, float, bool]:

@@ -19,10 +19,8 @@ from greenhorn.models import metrics
 from greenhorn.models.linear import LinearModel, fit_classifier, fit_regression
 from greenhorn.operators import features
 from greenhorn.operators.features import ANSWER_FEATURES, FEATURES
-from greenhorn.operators.scores import is_expert
 from greenhorn.plans.tables import Tables
 from greenhorn.session import concurrently
-from greenhorn.settings import Settings
 from greenhorn.sources.folders import Location
 from greenhorn.sources.schemas import Table
 from greenhorn.sources.scratch import Scratch
@@ -49,11 +47,6 @@ FORECASTS = Table(
 )
 
 
-def with_expert_flag(dataset: DataFrame, settings: Settings) -> DataFrame:
-    """Add ``is_expert``."""
-    return dataset.withColumn("is_expert", is_expert("expert_score", settings))
-
-
 def split_by_signup(dataset: DataFrame, users: DataFrame, test_from: date) -> DataFrame:
     """Add ``is_test`` for later signups. All rows of a user fall on one side, and the future stays unseen."""
     return dataset.join(users.select("id", (F.col("creation_date") >= midnight(test_from)).alias("is_test")), "id")
@@ -120,30 +113,26 @@ def ablate(examples: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def newcomer_tables(tables: Tables) -> Tables:
-    """The same tables for the users after the signup cutoff whose observation period is over.
-
-    Their horizon is the observation period, so nothing that they did later can matter.
-    """
-    settings, corpus = tables.settings, tables.corpus
-    recent = corpus.with_users(corpus.users.where(F.col("creation_date") > midnight(settings.signup_cutoff)))
-    newcomers = Tables(recent, replace(settings, horizon_days=settings.period_days, refresh_lag_days=1), tables.scratch)
-    newcomers.use_stored("related_questions", tables.keep("related_questions").related_questions)
-    return newcomers
-
-
 def forecast_newcomers(tables: Tables, output_dir: str) -> DataFrame:
-    """Learn from the answer features of labelled users, and store the model and newcomers' forecasts."""
-    settings, newcomers = tables.settings, newcomer_tables(tables)
-    labels = tables.keep_vote_totals().keep("expert_scores").expert_scores
-    train = with_expert_flag(features.with_label(tables.answer_features, labels), settings)
-    model = fit_classifier(tables.scratch.keep(train, "examples"), ANSWER_FEATURES)
+    """Learn from the answer features of labelled users, and store the model and newcomers' forecasts.
 
+    The features are built once for everybody whose observation period is over. With that period as the
+    horizon, nothing that a user did later is even read.
+    """
+    settings, scratch = tables.settings, tables.scratch
+    just_observed = replace(settings, horizon_days=settings.period_days, refresh_lag_days=1)
+    observed = Tables(tables.corpus, just_observed, scratch)
+    wanted = [(observed, "answering"), (tables, "expert_scores")]
+    answering, labels = concurrently(tables.spark, lambda pair: Tables.kept(*pair), wanted)
+
+    train = features.with_expert_flag(features.with_label(answering, labels), settings)
+    model = fit_classifier(scratch.keep(train, "examples"), ANSWER_FEATURES)
     store = Store(tables.spark, output_dir)
     model.save(store.folder / MODEL_FILE)
-    observed = features.answer_features(newcomers.keep("early_activity").early_activity, settings)
-    forecasts = observed.withColumnRenamed("owner_user_id", "id").withColumn("probability", model.predict())
-    store.replace(FORECASTS, forecasts)
+
+    newcomers = tables.corpus.users.where(F.col("creation_date") > midnight(settings.signup_cutoff))
+    unlabelled = answering.withColumnRenamed("owner_user_id", "id").join(newcomers, "id")
+    store.replace(FORECASTS, unlabelled.withColumn("probability", model.predict()))
     return store.read(FORECASTS)
 
 

@@ -1,4 +1,11 @@
-"""Questions as contests, in which the answerers are ranked by the votes on their answers."""
+"""Questions as contests, in which the answerers are ranked by the votes on their answers.
+
+An answer that takes part is an *entry*. Contests come in two shapes:
+
+* A row per entry, with ``question_id``, the question's ``creation_date`` and ``tags``, and ``user_id``.
+  Most jobs use this shape, in which even a question with a third of all answers is spread over many tasks.
+* A row per contest, with its entries in arrays. That is the stored table, and the unit of a rated match.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from greenhorn.functions.dates import is_complete, week_of
-from greenhorn.operators.posts import DOWN, UP, created_by, daily_votes, votes_within_days, with_signup
+from greenhorn.operators.posts import DOWN, UP, created_by, daily_votes, voted_only, with_signup, with_votes
 from greenhorn.settings import Settings
 
 # Stands for the asker of a question that has none.
 NO_ASKER = 0
+# Tied answers are numbered in ranges of 2^16 ids. Ids are unique, so no range holds more answers than that.
+ID_RANGE_BITS = 16
 
 
 def daily_ballots(votes: DataFrame) -> DataFrame:
@@ -18,47 +27,98 @@ def daily_ballots(votes: DataFrame) -> DataFrame:
     return daily_votes(votes.where(F.col("vote_type_id").between(UP, DOWN)))
 
 
-def contest_votes(
-    answers: DataFrame, questions: DataFrame, ballots: DataFrame, settings: Settings
-) -> DataFrame:
-    """The :func:`daily_ballots` on answers, within the period that starts when the question is asked."""
-    asked = questions.select(F.col("id").alias("parent_id"), F.col("creation_date").alias("asked"))
-    anchored = answers.select("id", "parent_id").join(asked, "parent_id")
-    return votes_within_days(anchored, ballots, "asked", settings.period_days)
+def contest_questions(tagged_questions: DataFrame, settings: Settings) -> DataFrame:
+    """The top-tag questions that were asked by the activity cutoff and report an answer."""
+    return created_by(tagged_questions, settings.activity_cutoff).where(F.col("answer_count") > 0)
 
 
-def contest_scores(tallies: DataFrame) -> DataFrame:
-    """``(id, parent_id, score)`` for each answer in the tallies of :func:`contest_votes`."""
-    return tallies.groupBy("id", "parent_id").agg(F.sum("net").alias("score"))
+def _answer_keys() -> list[Column]:
+    return [F.col("id").alias("answer_id"), F.col("parent_id").alias("question_id")]
 
 
 def competing_answers(answers: DataFrame, users: DataFrame, settings: Settings) -> DataFrame:
-    """Answers of known users, posted from their signup to the activity cutoff, with the date ``posted``."""
+    """``(answer_id, question_id, user_id, posted)`` of known users, from signup to the activity cutoff."""
     known = with_signup(created_by(answers, settings.activity_cutoff), users)
     return known.where(F.col("creation_date") >= F.col("signup")).select(
-        "id", "parent_id", "owner_user_id", F.col("creation_date").cast("date").alias("posted")
+        *_answer_keys(),
+        F.col("owner_user_id").alias("user_id"),
+        F.col("creation_date").cast("date").alias("posted"),
     )
 
 
-def _with_score(competing: DataFrame, scores: DataFrame) -> DataFrame:
-    return competing.join(scores.select("id", "score"), "id", "left").fillna(0, "score")
+def with_question(answers: DataFrame, questions: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+    """Add ``columns`` of the question that ``question_id`` names."""
+    return answers.join(questions.select(F.col("id").alias("question_id"), *columns), "question_id", how)
+
+
+def contest_entries(competing: DataFrame, questions: DataFrame) -> DataFrame:
+    """A row per entry, not yet ranked. Who takes part is known without reading a single vote."""
+    return with_question(competing, questions, "creation_date", "tags")
+
+
+def contest_votes(entries: DataFrame, ballots: DataFrame, settings: Settings) -> DataFrame:
+    """Entries with their :func:`daily_ballots` from the period that starts when the question is asked."""
+    return with_votes(entries, ballots, post="answer_id", anchor="creation_date", days=settings.period_days)
+
+
+def net_votes(tallies: DataFrame) -> DataFrame:
+    """``(id, parent_id, score)`` for each answer that has votes in :func:`contest_votes`."""
+    answer = [F.col("answer_id").alias("id"), F.col("question_id").alias("parent_id")]
+    return voted_only(tallies).groupBy(answer).agg(F.sum("net").alias("score"))
+
+
+def contest_scores(
+    answers: DataFrame, questions: DataFrame, ballots: DataFrame, settings: Settings
+) -> DataFrame:
+    """The :func:`net_votes` of raw answers, whatever their authors, dates and tags."""
+    anchored = with_question(answers.select(_answer_keys()), questions, "creation_date")
+    return net_votes(contest_votes(anchored, ballots, settings))
+
+
+def with_score(entries: DataFrame, ballots: DataFrame, settings: Settings) -> DataFrame:
+    """Add each entry's net votes as ``score``, 0 without any."""
+    score = F.coalesce(F.sum("net"), F.lit(0)).alias("score")
+    return contest_votes(entries, ballots, settings).groupBy(entries.columns).agg(score)
 
 
 def _rank() -> Column:
     """A higher score wins, then an earlier date. Equal in both is a tie."""
-    return F.dense_rank().over(Window.partitionBy("parent_id").orderBy(F.desc("score"), "posted")).cast("long")
+    best_first = Window.partitionBy("question_id").orderBy(F.desc("score"), "posted")
+    return F.dense_rank().over(best_first).cast("long")
 
 
-def answer_ranks(competing: DataFrame, scores: DataFrame) -> DataFrame:
-    """``(id, parent_id, owner_user_id, score, rank)``, with the dense rank among the question's answers.
+def with_rank(scored: DataFrame) -> DataFrame:
+    """Add the dense ``rank``, the ``entry_index`` by rank and id, and ``entries`` and ``last_rank`` in all.
 
-    Only a question's distinct pairs of score and date are sorted. Its answers, however many, stay spread
-    over the cluster and look their rank up.
+    No task sorts all answers to a question. Answers are counted by score, date and range of ids; only
+    those counts are put in order, and each answer then looks its place up.
     """
-    scored = _with_score(competing, scores)
-    level = ["parent_id", "score", "posted"]
-    ranks = scored.select(level).distinct().withColumn("rank", _rank())
-    return scored.join(ranks, level).select("id", "parent_id", "owner_user_id", "score", "rank")
+    level = ["question_id", "score", "posted", "id_range"]
+    leveled = scored.withColumn("id_range", F.shiftright("answer_id", ID_RANGE_BITS))
+    contest = Window.partitionBy("question_id")
+    through_level = contest.orderBy(F.desc("score"), "posted", "id_range")
+    places = leveled.groupBy(level).count().withColumn("rank", _rank())
+    places = places.select(
+        *level,
+        "rank",
+        (F.sum("count").over(through_level) - F.col("count")).alias("ahead"),
+        F.sum("count").over(contest).alias("entries"),
+        F.max("rank").over(contest).alias("last_rank"),
+    )
+    index = F.col("ahead") + F.row_number().over(Window.partitionBy(level).orderBy("answer_id")) - 1
+    return leveled.join(places, level).select(
+        *scored.columns, "rank", index.alias("entry_index"), "entries", "last_rank"
+    )
+
+
+def answer_ranks(
+    competing: DataFrame, questions: DataFrame, ballots: DataFrame, settings: Settings
+) -> DataFrame:
+    """``(id, parent_id, owner_user_id, score, rank)`` of competing answers, also to missing questions."""
+    anchored = with_question(competing, questions, "creation_date", how="left")
+    ranked = with_rank(with_score(anchored, ballots, settings))
+    renamed = {"answer_id": "id", "question_id": "parent_id", "user_id": "owner_user_id"}
+    return ranked.select(*renamed, "score", "rank").withColumnsRenamed(renamed)
 
 
 def with_acceptance(questions: DataFrame, answers: DataFrame) -> DataFrame:
@@ -67,89 +127,88 @@ def with_acceptance(questions: DataFrame, answers: DataFrame) -> DataFrame:
     ``accept_id`` is set only for the outcome ``other``: an existing answer by somebody else.
     """
     authors = answers.select(F.col("id").alias("answer_id"), F.col("owner_user_id").alias("author_id"))
+    asker, author = F.coalesce("owner_user_id", F.lit(NO_ASKER)), F.col("author_id")
     has_choice = F.col("accepted_answer_id").isNotNull()
     # Questions without a choice are shuffled by their own id, not all together under null.
     chosen = (F.coalesce("accepted_answer_id", "id") == F.col("answer_id")) & has_choice
     outcome = (
         F.when(~has_choice, "none")
         .when(F.col("answer_id").isNull(), "missing")
-        .when(F.col("author_id").isNull(), "no_author")
-        .when(F.col("author_id") == F.col("asker_id"), "self")
+        .when(author.isNull(), "no_author")
+        .when(author == asker, "self")
         .otherwise("other")
     )
-    return (
-        questions.join(authors, chosen, "left")
-        .withColumn("asker_id", F.coalesce("owner_user_id", F.lit(NO_ASKER)))
-        .withColumn("outcome", outcome)
-        .withColumn("accept_id", F.when(F.col("outcome") == "other", F.col("author_id")))
-        .drop("answer_id", "author_id")
+    return questions.join(authors, chosen, "left").select(
+        *questions.columns,
+        asker.alias("asker_id"),
+        F.when(author != asker, author).alias("accept_id"),
+        outcome.alias("outcome"),
     )
 
 
-def contest_questions(tagged_questions: DataFrame, settings: Settings) -> DataFrame:
-    """The top-tag questions that were asked by the activity cutoff and report an answer."""
-    return created_by(tagged_questions, settings.activity_cutoff).where(F.col("answer_count") > 0)
-
+def question_contests(scored: DataFrame, decided_questions: DataFrame) -> DataFrame:
+    """A row per contest, from scored entries and their questions :func:`with_acceptance`.
 
-def question_contests(questions: DataFrame, competing: DataFrame, scores: DataFrame) -> DataFrame:
-    """One contest per question with a competing answer.
+    ``rank_id`` lists the authors by rank and then answer id, and ``rank`` their ranks. The entries of a
+    row must meet in one task whatever is done, so here the ranking simply shares that shuffle.
+    """
+    entry = F.struct("rank", "answer_id", "user_id")
+    fields = (
+        scored.withColumn("rank", _rank())
+        .groupBy(F.col("question_id").alias("id"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("field"))
+    )
+    return fields.join(decided_questions, "id").select(
+        "id",
+        "creation_date",
+        "tags",
+        F.col("field.user_id").alias("rank_id"),
+        "field.rank",
+        "asker_id",
+        "accept_id",
+    )
 
-    ``rank_id`` lists the authors by rank and then answer id, and ``rank`` their ranks. Each element is an
-    *entry*; a user with two answers has two. ``questions`` comes from :func:`with_acceptance`.
 
-    A contest is one row by definition, so its entries meet in one task, and the ranking shares that shuffle.
-    """
-    details = ["creation_date", "tags", "asker_id", "accept_id"]
-    entry = F.struct("rank", "id", "owner_user_id")
-    return (
-        _with_score(competing, scores)
-        .join(questions.select(F.col("id").alias("parent_id"), *details), "parent_id")
-        .withColumn("rank", _rank())
-        .groupBy("parent_id", *details)
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select(
-            F.col("parent_id").alias("id"),
-            "creation_date",
-            "tags",
-            F.col("entries.owner_user_id").alias("rank_id"),
-            F.col("entries.rank").alias("rank"),
-            "asker_id",
-            "accept_id",
-        )
+def unfold_entries(contests: DataFrame) -> DataFrame:
+    """From a row per contest back to a row per entry, with the columns that :func:`with_rank` adds."""
+    return contests.select(
+        F.col("id").alias("question_id"),
+        "creation_date",
+        "tags",
+        F.size("rank").cast("long").alias("entries"),
+        F.try_element_at("rank", F.lit(-1)).alias("last_rank"),
+        F.posexplode(F.arrays_zip("rank_id", "rank")).alias("entry_index", "entry"),
+    ).select(
+        "question_id",
+        "creation_date",
+        "tags",
+        F.col("entry.rank_id").alias("user_id"),
+        "entry.rank",
+        F.col("entry_index").cast("long"),
+        "entries",
+        "last_rank",
     )
 
 
 def with_week(contests: DataFrame, settings: Settings) -> DataFrame:
-    """Add the ``week`` in which the question was asked."""
+    """Add the ``week`` in which the question was asked, to contests or to entries."""
     return contests.withColumn("week", week_of("creation_date", settings))
 
 
 def in_complete_weeks(contests: DataFrame, settings: Settings) -> DataFrame:
-    """The contests that the weekly replays cover, with their ``week``."""
+    """The contests or entries that the weekly replays cover, with their ``week``."""
     return with_week(contests, settings).where(is_complete("week", settings))
 
 
 def per_tag(contests: DataFrame) -> DataFrame:
-    """Each contest once for every ``tag`` in its ``tags``."""
+    """Each contest or entry once for every ``tag`` in its ``tags``."""
     return contests.withColumn("tag", F.explode("tags")).drop("tags")
 
 
-def unfold_entries(contests: DataFrame) -> DataFrame:
-    """Replace the two arrays by a row per entry, with ``entry_index``, ``user_id`` and ``rank``."""
-    others = [name for name in contests.columns if name not in ("rank_id", "rank")]
-    entries = F.posexplode(F.arrays_zip("rank_id", "rank")).alias("entry_index", "entry")
-    return contests.select(*others, entries).select(
-        *others,
-        F.col("entry_index").cast("long"),
-        F.col("entry.rank_id").alias("user_id"),
-        F.col("entry.rank").alias("rank"),
-    )
-
-
-def contest_entrants(contests: DataFrame, settings: Settings) -> DataFrame:
-    """One row per contest, tag and entry, with the contest's size and week."""
-    sized = with_week(contests, settings).withColumn("entries", F.size("rank_id").cast("long"))
+def contest_entrants(ranked: DataFrame, decided_questions: DataFrame, settings: Settings) -> DataFrame:
+    """One row per contest, tag and ranked entry, with its week and whether its author was accepted."""
+    entries = with_week(with_question(ranked, decided_questions, "accept_id"), settings)
     accepted = F.col("user_id").eqNullSafe(F.col("accept_id")).alias("is_accepted")
-    return per_tag(unfold_entries(sized)).select(
-        "id", "tag", "entry_index", "user_id", "rank", "entries", accepted, "week"
+    return per_tag(entries).select(
+        F.col("question_id").alias("id"), "tag", "entry_index", "user_id", "rank", "entries", accepted, "week"
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from greenhorn.functions.numeric import integer_median
 from greenhorn.operators.ordering import lower_median
@@ -13,6 +14,8 @@ from greenhorn.settings import Settings
 from greenhorn.sources.schemas import EXPERT_DATASET
 
 USER_IN_TAG = ["tag", "owner_user_id"]
+TEXT_MEASURES = ["cont_entropy", "cont_cnt", "cont_len"]
+ACTIVITY_COLUMNS = ["tag", "id", "owner_user_id", "score", "acception", *TEXT_MEASURES, "span", "weight"]
 
 # The measures of an answer: the ending of their feature names, and their column in the activity table.
 MEASURES = {"score": "score", "span": "span", "entro": "cont_entropy", "cnt": "cont_cnt", "len": "cont_len"}
@@ -28,29 +31,18 @@ FEATURES = [name for name in EXPERT_DATASET.columns if name not in ("tag", "id",
 ENTROPY_BUCKET = 2.0**-14
 
 
-def early_activity(
-    answer_scores: DataFrame, answers: DataFrame, quality: DataFrame, related: DataFrame
-) -> DataFrame:
-    """One row per early answer and top tag that its question is related to, with the answer's measures.
+def related_answers(early_answers: DataFrame, related: DataFrame) -> DataFrame:
+    """Each early answer under every top ``tag`` that its question is related to, with that ``weight``."""
+    return early_answers.join(related.withColumnRenamed("id", "parent_id"), "parent_id").drop("parent_id")
 
-    An answer without words counts as a text of a single word.
-    """
-    return (
-        answer_scores.join(answers.select("id", "parent_id", "owner_user_id"), "id")
-        .join(quality, "id", "left")
-        .join(related.withColumnRenamed("id", "parent_id"), "parent_id")
-        .select(
-            "tag",
-            "id",
-            "owner_user_id",
-            "score",
-            "acception",
-            F.coalesce("entropy", F.lit(0.0)).alias("cont_entropy"),
-            F.coalesce("word_cnt", F.lit(1)).alias("cont_cnt"),
-            F.coalesce("body_len", F.lit(1)).alias("cont_len"),
-            "span",
-            "weight",
-        )
+
+def with_text_measures(answers: DataFrame, quality: DataFrame) -> DataFrame:
+    """Add ``cont_entropy``, ``cont_cnt`` and ``cont_len``. No words count as a text of a single word."""
+    return answers.join(quality, "id", "left").select(
+        *answers.columns,
+        F.coalesce("entropy", F.lit(0.0)).alias("cont_entropy"),
+        F.coalesce("word_cnt", F.lit(1)).alias("cont_cnt"),
+        F.coalesce("body_len", F.lit(1)).alias("cont_len"),
     )
 
 
@@ -102,11 +94,6 @@ def related_tag_features(activity: DataFrame) -> DataFrame:
     )
 
 
-def comments_as_posts(comments: DataFrame) -> DataFrame:
-    """Comments with their author under the name that posts use."""
-    return comments.withColumnRenamed("user_id", "owner_user_id")
-
-
 def early_post_features(posts: DataFrame, users: DataFrame, settings: Settings, kind: str) -> DataFrame:
     """Per user, the posts of the observation period in any tag: their number, mean span and largest span.
 
@@ -147,16 +134,22 @@ def activity_features(
     return with_label(combined, labels).select(columns)
 
 
+def with_expert_flag(labelled: DataFrame, settings: Settings) -> DataFrame:
+    """Add ``is_expert``, from ``expert_score``."""
+    return labelled.withColumn("is_expert", is_expert("expert_score", settings))
+
+
 def expert_labels(activity: DataFrame, labels: DataFrame, settings: Settings) -> DataFrame:
     """``(tag, id, expert_score, is_expert)`` for the users of the training table."""
-    labelled = with_label(per_regular_answerer(activity, settings), labels)
-    return labelled.select("tag", "id", "expert_score", is_expert("expert_score", settings).alias("is_expert"))
+    return with_expert_flag(with_label(per_regular_answerer(activity, settings), labels), settings).drop("cnt_a")
 
 
 def expert_dataset(activity: DataFrame, pageranks: DataFrame, skills: DataFrame) -> DataFrame:
     """The training table: :func:`activity_features` and both frozen standings, with 0 for every null."""
     user = F.col("user_id").alias("id")
-    joined = activity.join(
-        pageranks.select("tag", user, F.col("pagerank").alias("val_u_pgr")), ["tag", "id"], "left"
-    ).join(skills.select("tag", user, F.col("ts").alias("val_u_trs")), ["tag", "id"], "left")
-    return joined.select([F.col(name).cast(kind) for name, kind in EXPERT_DATASET.types.items()]).fillna(0)
+    return (
+        activity.join(pageranks.select("tag", user, F.col("pagerank").alias("val_u_pgr")), ["tag", "id"], "left")
+        .join(skills.select("tag", user, F.col("ts").alias("val_u_trs")), ["tag", "id"], "left")
+        .to(StructType.fromDDL(EXPERT_DATASET.ddl))
+        .fillna(0)
+    )

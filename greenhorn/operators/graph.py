@@ -5,42 +5,53 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from greenhorn.functions.arrays import per_distinct
 from greenhorn.functions.dates import complete_weeks
+from greenhorn.functions.numeric import sum_where
 from greenhorn.operators.contests import in_complete_weeks, per_tag
 from greenhorn.session import shuffle_partitions
 from greenhorn.settings import Settings
 
 EDGE = ["tag", "src", "tar"]
-BLOCK_ENTRIES = 256
+BLOCK_PLACES = 256
 
 
-def defeats(contests: DataFrame, *carried: str, block_entries: int = BLOCK_ENTRIES) -> DataFrame:
-    """A row ``(tag, src, tar)`` for each entry of ``src`` and strictly better entry of ``tar`` in a contest.
+def defeats(contests: DataFrame, *carried: str, block_places: int = BLOCK_PLACES) -> DataFrame:
+    """Rows ``(tag, src, tar, weight)`` that count the pairs of an entry and a strictly better one.
 
-    These pairs are what an edge table consists of, so their number is quadratic in a contest's size by
-    definition. To keep that from landing on one task, a contest's entries are cut into blocks, and each
-    block is paired with itself and the better blocks only. Those tiles, of at most ``block_entries`` squared
-    pairs, are spread over the cluster before any pair is formed. Works on streams too.
+    An edge table is quadratic in a contest's size by definition. Two things keep that in hand. A user's
+    tied entries are first merged into one *place* with a count. Then the places are cut into blocks, each
+    of which meets only itself and the better blocks, and those tiles of bounded size are spread over the
+    cluster before any pair is formed. Works on streams too.
     """
 
+    def place(entry: Column, copies: Column) -> Column:
+        return F.struct(entry["rank"], entry["rank_id"], copies)
+
     def block(number: str) -> Column:
-        return F.slice("entries", F.col(number) * block_entries + 1, block_entries)
+        return F.slice("places", F.col(number) * block_places + 1, block_places)
 
-    kept = ["tags", *carried]
-    last_block = F.greatest(F.floor((F.size("rank") - 1) / block_entries).cast("int"), F.lit(0))
+    kept, tile = ["tags", *carried], ["id", "worse", "better"]
+    last_block = F.floor((F.size("places") - 1) / block_places).cast("int")
     tiles = (
-        contests.select("id", *kept, F.arrays_zip("rank_id", "rank").alias("entries"), last_block.alias("last"))
-        .withColumn("worse", F.explode(F.sequence(F.lit(0), "last")))
+        contests.select("id", *kept, per_distinct(F.arrays_zip("rank", "rank_id"), place).alias("places"))
+        .withColumn("worse", F.explode(F.sequence(F.lit(0), F.greatest(last_block, F.lit(0)))))
         .withColumn("better", F.explode(F.sequence(F.lit(0), "worse")))
-        .select("id", *kept, "worse", "better", block("worse").alias("losers"), block("better").alias("winners"))
-        .repartition(shuffle_partitions(contests.sparkSession), "id", "worse", "better")
+        .select(*tile, *kept, block("worse").alias("losers"), block("better").alias("winners"))
+        .repartition(shuffle_partitions(contests.sparkSession), *tile)
     )
+    loser, winner = ["src_rank", "src", "src_copies"], ["tar_rank", "tar", "tar_copies"]
     pairs = (
-        tiles.select(*kept, "winners", F.inline("losers").alias("src", "src_rank"))
-        .select(*kept, "src", "src_rank", F.inline("winners").alias("tar", "tar_rank"))
+        tiles.select(*kept, "winners", F.inline("losers").alias(*loser))
+        .select(*kept, *loser, F.inline("winners").alias(*winner))
         .where(F.col("tar_rank") < F.col("src_rank"))
     )
-    return per_tag(pairs).select(*EDGE, *carried)
+    return per_tag(pairs).select(*EDGE, *carried, (F.col("src_copies") * F.col("tar_copies")).alias("weight"))
+
+
+def weekly_defeats(contests: DataFrame, settings: Settings) -> DataFrame:
+    """The :func:`defeats` of the complete weeks, with their ``week``."""
+    return defeats(in_complete_weeks(contests, settings).where(F.size("rank") > 1), "week")
 
 
 def contest_edges(contests: DataFrame, settings: Settings) -> DataFrame:
@@ -48,8 +59,8 @@ def contest_edges(contests: DataFrame, settings: Settings) -> DataFrame:
 
     Ties make no edge. A user with two differently ranked entries gets a self-loop.
     """
-    weekly = defeats(in_complete_weeks(contests, settings), "week")
-    return weekly.groupBy("tag", "week", "src", "tar").agg(F.count("*").alias("weight"))
+    weekly = weekly_defeats(contests, settings).groupBy("tag", "week", "src", "tar")
+    return weekly.agg(F.sum("weight").alias("weight"))
 
 
 def cumulative_graph(edges: DataFrame, settings: Settings) -> DataFrame:
@@ -78,10 +89,6 @@ def _at_both_ends(edges: DataFrame) -> DataFrame:
     return edges.select("*", F.inline(F.array(*ends)))
 
 
-def _sum_where(condition: Column, amount: str) -> Column:
-    return F.sum(F.when(condition, F.col(amount)).otherwise(0))
-
-
 def graph_nodes(edges: DataFrame) -> DataFrame:
     """The users of each tag's graph, with their first week and their weights and degrees in and out."""
     outgoing = F.col("outgoing")
@@ -90,8 +97,8 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
         .groupBy("tag", "user_id")
         .agg(
             F.min("first_week").alias("first_week"),
-            _sum_where(~outgoing, "weight").alias("in_weight"),
-            _sum_where(outgoing, "weight").alias("out_weight"),
+            sum_where(~outgoing, "weight").alias("in_weight"),
+            sum_where(outgoing, "weight").alias("out_weight"),
             F.count_if(~outgoing).alias("in_degree"),
             F.count_if(outgoing).alias("out_degree"),
         )
@@ -112,7 +119,7 @@ def graph_growth(edges: DataFrame, settings: Settings) -> DataFrame:
         .agg(
             F.count_if(new_edge).alias("edges"),
             F.count_if(new_edge & (F.col("src") == F.col("tar"))).alias("self_loops"),
-            _sum_where(outgoing, "weight").alias("total_weight"),
+            sum_where(outgoing, "weight").alias("total_weight"),
         )
     )
     so_far = Window.partitionBy("tag", "user_id").orderBy("week")
@@ -127,5 +134,5 @@ def graph_growth(edges: DataFrame, settings: Settings) -> DataFrame:
     return (
         changes.withColumn("week", F.explode(complete_weeks(settings)))
         .groupBy("tag", "week")
-        .agg(*[_sum_where(F.col("changed") <= week, size).alias(size) for size in sizes])
+        .agg(*[sum_where(F.col("changed") <= week, size).alias(size) for size in sizes])
     )

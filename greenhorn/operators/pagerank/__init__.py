@@ -2,6 +2,6 @@
 
 A contest of n entries stands for up to n(n-1)/2 edges, but the solvers never form them. They work on
 *ladders*: rows ``(tag, week, ladder, rank, user_id, weight)``, each of which has an edge of that weight to
-every row of its ladder with a smaller rank. What flows into a row is then a running sum over the rows below
-it, so a round is linear in the number of entries, however large a contest is.
+every row of its ladder with a smaller rank; ``rungs`` is the ladder's number of rows. What flows into a row
+is a running sum over the rows below it, so a round is linear in the entries, however large a contest is.
 """

@@ -1,36 +1,125 @@
 """PageRank for tags of any size: each round is a join, a running sum per ladder and an aggregation.
 
 Every round's ranks are written to shared storage, so a lost executor costs at most that round. Only one
-summary row per graph, that is per tag and week, is collected and broadcast.
+summary row per graph, that is per top tag and week, is collected and broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from greenhorn.operators.pagerank.iteration import RANKS, Iteration
+from greenhorn.operators.pagerank.iteration import GRAPH, NODE, RANKS, Iteration
 from greenhorn.sources.scratch import Scratch
 
-GRAPH = ["tag", "week"]
-NODE = [*GRAPH, "user_id"]
-
-
-def solve(ladders: DataFrame, start: DataFrame, iteration: Iteration, scratch: Scratch) -> DataFrame:
-    """Solve the weeks in passes, each of which starts from the last ranks of the pass before."""
-    folder = scratch.folder("joined_ranks")
-    reader = scratch.spark.read.schema(RANKS.ddl)
-    step = 1 if iteration.carried else iteration.model.weeks_per_pass
-    for offset in range(0, len(iteration.weeks), step):
-        weeks = iteration.weeks[offset : offset + step]
-        for finished in _iterate(_in_each_graph(ladders, weeks), start, iteration):
-            finished.write.mode("append").parquet(folder)
-        latest = reader.parquet(folder).where(F.col("week") == weeks[-1])
-        start = latest.select("tag", "user_id", F.col("pagerank").alias("previous"))
-    return reader.parquet(folder)
+LADDER = [*GRAPH, "ladder"]
+
+
+@dataclass(frozen=True)
+class Solver:
+    """Power iteration on tables.
+
+    Attributes:
+        iteration: The weeks to solve and the stopping rule.
+        has_long_ladders: Whether any single ladder is too long for one task to sort.
+    """
+
+    iteration: Iteration
+    has_long_ladders: bool
+
+    def solve(self, ladders: DataFrame, start: DataFrame, scratch: Scratch) -> DataFrame:
+        """Solve the weeks in passes, each of which starts from the last ranks of the pass before."""
+        folder = scratch.folder("joined_ranks")
+        reader = scratch.spark.read.schema(RANKS.ddl)
+        step = 1 if self.iteration.carried else self.iteration.model.weeks_per_pass
+        for offset in range(0, len(self.iteration.weeks), step):
+            weeks = self.iteration.weeks[offset : offset + step]
+            for finished in self._iterate(_in_each_graph(ladders, weeks), start):
+                finished.write.mode("append").parquet(folder)
+            latest = reader.parquet(folder).where(F.col("week") == weeks[-1])
+            start = latest.select("tag", "user_id", F.col("pagerank").alias("previous"))
+        return reader.parquet(folder)
+
+    def _iterate(self, entries: DataFrame, start: DataFrame) -> Iterator[DataFrame]:
+        """Yield the result rows of graphs as they finish. Each must be used before the next is asked for."""
+        spark, max_rounds = entries.sparkSession, self.iteration.model.max_rounds
+        with Scratch(spark) as current, Scratch(spark) as spare:
+            state = current.keep(_with_start_values(current.keep(self._nodes(entries, start), "nodes")), "start")
+            running = self._summary(state).toArrow()
+            for rounds in range(1, max_rounds + 1):
+                graphs = F.broadcast(spark.createDataFrame(running))
+                state = spare.keep(self._round(entries, state, graphs), "round")
+                current.close()
+                current, spare = spare, current
+
+                summary = self._summary(state).toArrow()
+                is_done = pc.field("converged") | pc.scalar(rounds == max_rounds)
+                done, running = summary.filter(is_done), summary.filter(~is_done)
+                if done.num_rows or not running.num_rows:
+                    yield self._result(state.join(F.broadcast(spark.createDataFrame(done)), GRAPH), rounds)
+                if not running.num_rows:
+                    return
+
+    def _with_sum_before(self, entries: DataFrame, amount: Column, order: Column) -> DataFrame:
+        """Add ``before``: the sum of ``amount`` over the ranks that precede the row's own in its ladder.
+
+        A long ladder is summed per rank first, so that only its distinct ranks are put in order.
+        """
+        earlier = Window.partitionBy(LADDER).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+        before = F.coalesce(F.sum("amount").over(earlier), F.lit(0)).alias("before")
+        entries = entries.withColumn("amount", amount)
+        if not self.has_long_ladders:
+            return entries.select("*", before)
+        is_long, level = F.col("rungs") > self.iteration.model.task_entries, [*LADDER, "rank"]
+        levels = entries.where(is_long).groupBy(level).agg(F.sum("amount").alias("amount"))
+        looked_up = entries.where(is_long).join(levels.select(*level, before), level)
+        return entries.where(~is_long).select("*", before).unionByName(looked_up)
+
+    def _nodes(self, entries: DataFrame, start: DataFrame) -> DataFrame:
+        return (
+            self._with_sum_before(entries, F.lit(1), F.asc("rank"))
+            .groupBy(NODE)
+            .agg(F.sum(F.col("weight") * F.col("before")).alias("out_weight"))
+            .join(start.where(F.col("previous") > 0), ["tag", "user_id"], "left")
+        )
+
+    def _round(self, entries: DataFrame, state: DataFrame, graphs: DataFrame) -> DataFrame:
+        """The next ranks of the nodes in ``graphs``. Finished graphs drop out before any shuffle."""
+        live, damping = state.join(graphs, GRAPH), self.iteration.model.damping
+        shares = live.select(*NODE, F.try_divide("pagerank", "out_weight").alias("share"))
+        sending = entries.join(graphs, GRAPH, "left_semi").join(shares, NODE)
+        inflows = (
+            self._with_sum_before(sending, F.col("share") * F.col("weight"), F.desc("rank"))
+            .groupBy(NODE)
+            .agg(F.sum("before").alias("inflow"))
+        )
+        rank = (1 - damping + damping * F.col("sink_rank")) / F.col("nodes") + damping * F.col("inflow")
+        moved = {"pagerank": rank, "change": F.abs(rank - F.col("pagerank"))}
+        return live.join(inflows, NODE).withColumns(moved).select(state.columns)
+
+    def _summary(self, state: DataFrame) -> DataFrame:
+        if self.iteration.carried:
+            settled = F.sum("change") < F.count("*") * self.iteration.model.loose_tolerance
+        else:
+            settled = F.max(F.col("change") / F.col("pagerank")) < self.iteration.model.tolerance
+        sink_rank = F.sum(F.when(F.col("out_weight") == 0, F.col("pagerank")).otherwise(0.0))
+        return state.groupBy(GRAPH).agg(sink_rank.alias("sink_rank"), settled.alias("converged"))
+
+    def _result(self, state: DataFrame, rounds: int) -> DataFrame:
+        rank = F.col("pagerank")
+        if self.iteration.carried:
+            rank = F.when(F.col("converged"), rank).otherwise(F.coalesce("previous", F.lit(0.0)))
+        columns = {
+            "pagerank": rank,
+            "scaled": rank * F.col("nodes"),
+            "is_new": F.col("previous").isNull(),
+            "rounds": F.lit(rounds).cast("long"),
+        }
+        return state.withColumns(columns).select(RANKS.columns)
 
 
 def _in_each_graph(ladders: DataFrame, weeks: Sequence[int]) -> DataFrame:
@@ -40,82 +129,11 @@ def _in_each_graph(ladders: DataFrame, weeks: Sequence[int]) -> DataFrame:
     return repeated.where(F.col("since") <= F.col("week")).drop("since")
 
 
-def _iterate(entries: DataFrame, start: DataFrame, iteration: Iteration) -> Iterator[DataFrame]:
-    """Yield the result rows of graphs as they finish. Each must be consumed before the next is asked for."""
-    spark, model = entries.sparkSession, iteration.model
-    with Scratch(spark) as current, Scratch(spark) as spare:
-        state = current.keep(_start(current.keep(_nodes(entries, start), "nodes")), "start")
-        running = _summary(state, iteration).toArrow()
-        for rounds in range(1, model.max_rounds + 1):
-            graphs = F.broadcast(spark.createDataFrame(running))
-            state = spare.keep(_round(entries, state, graphs, model.damping), "round")
-            current.close()
-            current, spare = spare, current
-
-            summary = _summary(state, iteration).toArrow()
-            is_done = pc.field("converged") | pc.scalar(rounds == model.max_rounds)
-            done, running = summary.filter(is_done), summary.filter(~is_done)
-            if done.num_rows or not running.num_rows:
-                yield _result(state.join(F.broadcast(spark.createDataFrame(done)), GRAPH), rounds, iteration)
-            if not running.num_rows:
-                return
-
-
-def _nodes(entries: DataFrame, start: DataFrame) -> DataFrame:
-    better_entries = F.rank().over(Window.partitionBy(*GRAPH, "ladder").orderBy("rank")) - 1
-    return (
-        entries.withColumn("out_weight", F.col("weight") * better_entries)
-        .groupBy(NODE)
-        .agg(F.sum("out_weight").alias("out_weight"))
-        .join(start.where(F.col("previous") > 0), ["tag", "user_id"], "left")
-    )
-
-
-def _start(nodes: DataFrame) -> DataFrame:
+def _with_start_values(nodes: DataFrame) -> DataFrame:
+    """Start from the ``previous`` ranks, with 1/N for new nodes, divided by their sum."""
     new_share = F.avg(F.col("previous").isNull().cast("double"))
     total = F.coalesce(F.sum("previous"), F.lit(0.0)) + new_share
-    sizes = nodes.groupBy(GRAPH).agg(F.count("*").alias("nodes"), total.alias("total"))
+    one_row_per_graph = nodes.groupBy(GRAPH).agg(F.count("*").alias("nodes"), total.alias("total"))
     value = F.coalesce("previous", 1 / F.col("nodes")) / F.col("total")
-    started = nodes.join(F.broadcast(sizes), GRAPH)
+    started = nodes.join(F.broadcast(one_row_per_graph), GRAPH)
     return started.withColumns({"start_value": value, "pagerank": value, "change": value}).drop("total")
-
-
-def _round(entries: DataFrame, state: DataFrame, graphs: DataFrame, damping: float) -> DataFrame:
-    """The next ranks of the nodes in ``graphs``. Graphs that have finished drop out before any shuffle."""
-    live = state.join(graphs, GRAPH)
-    shares = live.select(*NODE, F.try_divide("pagerank", "out_weight").alias("share"))
-    ladder = Window.partitionBy(*GRAPH, "ladder").orderBy(F.desc("rank"))
-    from_below = F.sum(F.col("share") * F.col("weight")).over(ladder.rangeBetween(Window.unboundedPreceding, -1))
-    inflows = (
-        entries.join(graphs, GRAPH, "left_semi")
-        .join(shares, NODE)
-        .select(*NODE, F.coalesce(from_below, F.lit(0.0)).alias("inflow"))
-        .groupBy(NODE)
-        .agg(F.sum("inflow").alias("inflow"))
-    )
-    jump = (1 - damping + damping * F.col("sink_rank")) / F.col("nodes")
-    rank = jump + damping * F.col("inflow")
-    moved = live.join(inflows, NODE).withColumns({"pagerank": rank, "change": F.abs(rank - F.col("pagerank"))})
-    return moved.select(state.columns)
-
-
-def _summary(state: DataFrame, iteration: Iteration) -> DataFrame:
-    if iteration.carried:
-        settled = F.sum("change") < F.count("*") * iteration.model.loose_tolerance
-    else:
-        settled = F.max(F.col("change") / F.col("pagerank")) < iteration.model.tolerance
-    sink_rank = F.sum(F.when(F.col("out_weight") == 0, F.col("pagerank")).otherwise(0.0))
-    return state.groupBy(GRAPH).agg(sink_rank.alias("sink_rank"), settled.alias("converged"))
-
-
-def _result(state: DataFrame, rounds: int, iteration: Iteration) -> DataFrame:
-    rank = F.col("pagerank")
-    if iteration.carried:
-        rank = F.when(F.col("converged"), rank).otherwise(F.coalesce("previous", F.lit(0.0)))
-    columns = {
-        "pagerank": rank,
-        "scaled": rank * F.col("nodes"),
-        "is_new": F.col("previous").isNull(),
-        "rounds": F.lit(rounds).cast("long"),
-    }
-    return state.withColumns(columns).select(RANKS.columns)

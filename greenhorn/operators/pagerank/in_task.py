@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from greenhorn.functions.tags import number_for_tag
 from greenhorn.operators.pagerank.iteration import RANKS, Iteration
+from greenhorn.operators.partitioning import dealt_to_tasks
 from greenhorn.session import shuffle_partitions
 
 # Ranks sum to 1, so what flows along the ladders fits 64-bit integers in these units. Differences of integer
@@ -17,26 +20,27 @@ from greenhorn.session import shuffle_partitions
 FLOW_UNITS = 2.0**62
 
 
-def solve(ladders: DataFrame, start: DataFrame, iteration: Iteration) -> DataFrame:
-    """Deal each tag's weeks out to lanes, and solve every lane in a task. Carried ranks need one lane."""
-    lanes = 1 if iteration.carried else max(1, min(iteration.model.lanes, len(iteration.weeks)))
+def solve(ladders: DataFrame, sizes: Mapping[str, int], start: DataFrame, iteration: Iteration) -> DataFrame:
+    """Deal each tag's weeks out to *lanes*, and solve every lane in a task.
+
+    A tag's share of the lanes is its share of all ``sizes``. Carried ranks have to stay in one lane.
+    """
+    most = 1 if iteration.carried else max(1, len(iteration.weeks))
+    width, total = shuffle_partitions(ladders.sparkSession), sum(sizes.values())
+    largest_first = sorted(sizes, key=sizes.get, reverse=True)
+    lanes = {tag: min(most, ceil(width * sizes[tag] / total)) for tag in largest_first}
 
     def solve_lane(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tag, lane = key
+        _, tag, lane = key
         history = _History(pa.Table.from_batches(batches))
-        for week in iteration.weeks[lane.as_py() :: lanes]:
+        for week in iteration.weeks[lane.as_py() :: lanes[tag.as_py()]]:
             if ranks := history.solve(week, iteration):
                 nodes = len(ranks["user_id"])
                 yield pa.record_batch({"tag": pa.repeat(tag, nodes), "week": np.full(nodes, week), **ranks})
 
-    return (
-        ladders.join(start, ["tag", "user_id"], "left")
-        .fillna(0.0, "previous")
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-        .repartition(shuffle_partitions(ladders.sparkSession), "tag", "lane")
-        .groupBy("tag", "lane")
-        .applyInArrow(solve_lane, RANKS.ddl)
-    )
+    started = ladders.drop("rungs").join(start, ["tag", "user_id"], "left").fillna(0.0, "previous")
+    in_lanes = started.withColumn("lane", F.explode(F.sequence(F.lit(0), number_for_tag(lanes) - 1)))
+    return dealt_to_tasks(in_lanes, "lane", lanes).applyInArrow(solve_lane, RANKS.ddl)
 
 
 def _run_bounds(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from greenhorn.settings import PageRankSettings
 from greenhorn.sources.schemas import Table
 
+GRAPH = ["tag", "week"]
+NODE = [*GRAPH, "user_id"]
 RANKS = Table(
     "ranks",
     "tag string, week bigint, user_id bigint, pagerank double, scaled double, "
     "start_value double, is_new boolean, rounds bigint, converged boolean",
-    ("tag", "week", "user_id"),
+    tuple(NODE),
 )
 
 

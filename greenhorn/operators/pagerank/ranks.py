@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from greenhorn.functions.dates import is_complete
 from greenhorn.functions.numeric import or_zero
-from greenhorn.operators.contests import in_complete_weeks, per_tag, unfold_entries
+from greenhorn.operators.contests import in_complete_weeks, per_tag
 from greenhorn.operators.pagerank import by_joins, in_task
-from greenhorn.operators.pagerank.iteration import Iteration
+from greenhorn.operators.pagerank.iteration import NODE, Iteration
 from greenhorn.operators.scores import with_judge_week
 from greenhorn.settings import Settings
 from greenhorn.sources.scratch import Scratch
@@ -20,11 +20,17 @@ from greenhorn.sources.scratch import Scratch
 log = logging.getLogger(__name__)
 
 
-def contest_ladders(contests: DataFrame, settings: Settings) -> DataFrame:
+def contest_ladders(ranked_entries: DataFrame, settings: Settings) -> DataFrame:
     """A ladder for each tag of each contest in which somebody outranks somebody."""
-    decided = in_complete_weeks(contests, settings).where(F.array_max("rank") > 1)
-    return per_tag(unfold_entries(decided)).select(
-        "tag", "week", F.col("id").alias("ladder"), "rank", "user_id", F.lit(1).cast("long").alias("weight")
+    decided = in_complete_weeks(ranked_entries, settings).where(F.col("last_rank") > 1)
+    return per_tag(decided).select(
+        "tag",
+        "week",
+        F.col("question_id").alias("ladder"),
+        "rank",
+        "user_id",
+        F.lit(1).cast("long").alias("weight"),
+        F.col("entries").alias("rungs"),
     )
 
 
@@ -35,78 +41,69 @@ def edge_ladders(edges: DataFrame) -> DataFrame:
         for rank, end in ((1, "tar"), (2, "src"))
     ]
     numbered = edges.withColumn("ladder", F.monotonically_increasing_id())
-    return numbered.select("tag", "week", "ladder", F.inline(F.array(*rows)), "weight")
-
-
-def weekly_ranks(
-    ladders: DataFrame,
-    weeks: Iterable[int],
-    settings: Settings,
-    scratch: Scratch,
-    *,
-    start: DataFrame | None = None,
-    carried: bool = False,
-) -> DataFrame:
-    """PageRank in each tag's graph through each of ``weeks``, as a stored table.
-
-    The result has a row per ``(tag, week, user_id)`` with ``pagerank``, ``scaled`` (times the number of
-    nodes, so that the mean is 1), the node's ``start_value``, whether it ``is_new`` (had no rank to start
-    from), and its graph's ``rounds`` and ``converged``. Graphs that did not settle are also logged.
-
-    Args:
-        start: Ranks ``(tag, user_id, pagerank)`` of an earlier graph to start from.
-        carried: Choose the stopping rule; see :class:`Iteration`.
-
-    Tags are counted first. One of at most ``task_entries`` entries is iterated inside tasks, which saves
-    several shuffles per round. A larger one is iterated by joins and is never held by any single task.
-    """
-    iteration = Iteration(settings.pagerank, sorted(weeks), carried)
-    if start is None:
-        start = ladders.limit(0).withColumn("pagerank", F.lit(0.0))
-    start = start.select("tag", "user_id", F.col("pagerank").alias("previous"))
-    ladders = scratch.keep(ladders.where(F.col("week") <= max(iteration.weeks, default=-1)), "ladders")
-
-    oversized = ladders.groupBy("tag").count().where(F.col("count") > settings.pagerank.task_entries)
-    large_tags = [row.tag for row in oversized.collect()]
-    is_large = F.col("tag").isin(large_tags)
-    ranks = in_task.solve(ladders.where(~is_large), start, iteration)
-    if large_tags:
-        ranks = ranks.unionByName(by_joins.solve(ladders.where(is_large), start, iteration, scratch))
-    return _keep_and_report(ranks, settings, scratch)
-
-
-def _keep_and_report(ranks: DataFrame, settings: Settings, scratch: Scratch) -> DataFrame:
-    report = Observation()
-    unsettled = F.collect_set(F.when(~F.col("converged"), F.format_string("%s in week %d", "tag", "week")))
-    listing = F.array_join(F.sort_array(unsettled), ", ").alias("unsettled")
-    kept = scratch.keep(ranks.observe(report, listing), "ranks")
-    if graphs := report.get.get("unsettled"):
-        log.warning("PageRank did not settle within %d rounds for %s", settings.pagerank.max_rounds, graphs)
-    return kept
-
-
-def judging_weeks(cohort: DataFrame, settings: Settings) -> list[int]:
-    """The complete weeks in which somebody is judged."""
-    due = with_judge_week(cohort, settings).where(is_complete("week", settings))
-    return due.agg(F.collect_set("week")).first()[0]
+    return numbered.select("tag", "week", "ladder", F.inline(F.array(*rows)), "weight", F.lit(2).alias("rungs"))
 
 
 def frozen_ranks(cohort: DataFrame, ranks: DataFrame, settings: Settings) -> DataFrame:
     """Each judged user's scaled rank in their own week, or 0 if ``ranks`` has none for that very week."""
-    scaled = ranks.select("tag", "week", "user_id", F.col("scaled").alias("pagerank"))
-    judged = with_judge_week(cohort, settings).join(scaled, ["tag", "week", "user_id"], "left")
+    scaled = ranks.select(*NODE, F.col("scaled").alias("pagerank"))
+    judged = with_judge_week(cohort, settings).join(scaled, NODE, "left")
     return judged.select("tag", "user_id", "judge_date", or_zero("pagerank"))
 
 
-def pagerank_feature(contests: DataFrame, cohort: DataFrame, settings: Settings, scratch: Scratch) -> DataFrame:
-    """The frozen standing at the fixed point. Only the weeks in which somebody is judged are solved."""
-    ranks = weekly_ranks(contest_ladders(contests, settings), judging_weeks(cohort, settings), settings, scratch)
-    return frozen_ranks(cohort, ranks, settings)
+class WeeklyGraphs:
+    """The graphs that a table of ladders makes: one for each tag and week, of all ladders up to that week.
 
+    The ladders are stored and counted first. A tag of at most ``task_entries`` rows is iterated inside
+    tasks, which saves several shuffles per round. A larger one is iterated by joins, and no task holds it.
+    Graphs that do not settle are logged as a warning.
+    """
 
-def carried_pagerank_feature(
-    contests: DataFrame, cohort: DataFrame, settings: Settings, scratch: Scratch
-) -> DataFrame:
-    """The frozen standing from ranks that are carried from week to week under the loose stopping rule."""
-    ranks = weekly_ranks(contest_ladders(contests, settings), settings.weeks, settings, scratch, carried=True)
-    return frozen_ranks(cohort, ranks, settings)
+    def __init__(self, ladders: DataFrame, settings: Settings, scratch: Scratch):
+        self.settings = settings
+        self.scratch = scratch
+        self._ladders = scratch.keep(ladders, "ladders")
+        sizes = self._ladders.groupBy("tag").agg(F.count("*"), F.max("rungs")).collect()
+        bound = settings.pagerank.task_entries
+        self._small_tags = {tag: entries for tag, entries, _ in sizes if entries <= bound}
+        self._large_tags = [tag for tag, entries, _ in sizes if entries > bound]
+        self._has_long_ladders = any(rungs > bound for _, _, rungs in sizes)
+
+    def ranks(self, weeks: Iterable[int], start: DataFrame | None = None, carried: bool = False) -> DataFrame:
+        """PageRank in each tag's graph of each of ``weeks``, as a stored table.
+
+        There is a row per ``(tag, week, user_id)`` with ``pagerank``, ``scaled`` (times the number of
+        nodes, so that the mean is 1), the node's ``start_value``, whether it ``is_new`` (had no rank to
+        start from), and its graph's ``rounds`` and ``converged``.
+
+        Args:
+            start: Ranks ``(tag, user_id, pagerank)`` of an earlier graph to start from.
+            carried: The stopping rule; see :class:`Iteration`.
+        """
+        with self._solved(weeks, start, carried) as ranks:
+            return self.scratch.keep(ranks, "ranks")
+
+    def standings(self, cohort: DataFrame, carried: bool = False) -> DataFrame:
+        """The :func:`frozen_ranks` of a cohort as a stored table. The other ranks are never written."""
+        with self._solved(self.settings.weeks, None, carried) as ranks:
+            return self.scratch.keep(frozen_ranks(cohort, ranks, self.settings), "standings")
+
+    @contextmanager
+    def _solved(self, weeks: Iterable[int], start: DataFrame | None, carried: bool) -> Iterator[DataFrame]:
+        """The ranks, to be computed once inside the block. Unsettled graphs are reported after it."""
+        iteration = Iteration(self.settings.pagerank, sorted(weeks), carried)
+        if start is None:
+            start = self._ladders.limit(0).withColumn("pagerank", F.lit(0.0))
+        start = start.select("tag", "user_id", F.col("pagerank").alias("previous"))
+
+        is_large = F.col("tag").isin(self._large_tags)
+        ranks = in_task.solve(self._ladders.where(~is_large), self._small_tags, start, iteration)
+        if self._large_tags:
+            solver = by_joins.Solver(iteration, self._has_long_ladders)
+            ranks = ranks.unionByName(solver.solve(self._ladders.where(is_large), start, self.scratch))
+
+        report = Observation()
+        unsettled = F.when(~F.col("converged"), F.format_string("%s in week %d", "tag", "week"))
+        yield ranks.observe(report, F.array_join(F.sort_array(F.collect_set(unsettled)), ", ").alias("graphs"))
+        if graphs := report.get.get("graphs"):
+            log.warning("PageRank did not settle within %d rounds for %s", iteration.model.max_rounds, graphs)

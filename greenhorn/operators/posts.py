@@ -23,8 +23,17 @@ def created_by(rows: DataFrame, cutoff: date, days_later: int = 0) -> DataFrame:
     return rows.where(F.col("creation_date") <= midnight(cutoff, days_later))
 
 
+def comments_as_posts(comments: DataFrame) -> DataFrame:
+    """Comments with their author under the name that posts use."""
+    return comments.withColumnRenamed("user_id", "owner_user_id")
+
+
 def with_signup(posts: DataFrame, users: DataFrame) -> DataFrame:
-    """Posts whose author is among ``users``, with the author's ``signup`` time."""
+    """Posts whose author is among ``users``, with the author's ``signup`` time.
+
+    Both sides reach this join straight from their scans, which is the shape in which adaptive execution
+    can split the partition of a very busy author.
+    """
     signups = users.select(F.col("id").alias("owner_user_id"), F.col("creation_date").alias("signup"))
     return posts.join(signups, "owner_user_id")
 
@@ -36,7 +45,7 @@ def within_days_of_signup(posts: DataFrame, users: DataFrame, days: int) -> Data
 
 
 def daily_votes(votes: DataFrame) -> DataFrame:
-    """Tally votes per post (``id``) and time ``voted``: ``net``, ``ballots`` (up plus down) and ``accepts``.
+    """Tally votes per ``post_id`` and time ``voted``: ``net``, ``ballots`` (up plus down) and ``accepts``.
 
     Votes are dated by day. So this map-side aggregation brings a post with a third of all votes down to
     one row per day before anything is joined to it.
@@ -44,7 +53,7 @@ def daily_votes(votes: DataFrame) -> DataFrame:
     kind = F.col("vote_type_id")
     return (
         votes.where(kind.between(ACCEPT, DOWN))
-        .groupBy(F.col("post_id").alias("id"), F.col("creation_date").alias("voted"))
+        .groupBy("post_id", F.col("creation_date").alias("voted"))
         .agg(
             F.sum(F.when(kind == UP, 1).when(kind == DOWN, -1).otherwise(0)).alias("net"),
             F.count_if(kind != ACCEPT).alias("ballots"),
@@ -53,7 +62,16 @@ def daily_votes(votes: DataFrame) -> DataFrame:
     )
 
 
-def votes_within_days(posts: DataFrame, tallies: DataFrame, anchor: str, days: int) -> DataFrame:
-    """Join posts to their :func:`daily_votes` whose ``day`` since the post's ``anchor`` is 0 to ``days``."""
-    timed = posts.join(tallies, "id").withColumn("day", elapsed_days(anchor, "voted"))
-    return timed.where(F.col("day").between(0, days))
+def with_votes(posts: DataFrame, tallies: DataFrame, *, post: str, anchor: str, days: int) -> DataFrame:
+    """Each post with those of its :func:`daily_votes` whose ``day`` since ``anchor`` is 0 to ``days``.
+
+    A post without such votes keeps one row, whose tallies and ``day`` are null.
+    """
+    day = elapsed_days(anchor, "voted")
+    counted = (F.col(post) == F.col("post_id")) & day.between(0, days)
+    return posts.join(tallies, counted, "left").withColumn("day", day)
+
+
+def voted_only(tallies: DataFrame) -> DataFrame:
+    """The rows of :func:`with_votes` that hold votes. Spark then plans an inner join."""
+    return tallies.where(F.col("voted").isNotNull())

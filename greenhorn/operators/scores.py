@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenhorn.functions.dates import judge_date, week_of
-from greenhorn.functions.numeric import or_zero
 from greenhorn.operators.posts import (
     created_by,
     daily_votes,
     individually_owned,
-    votes_within_days,
+    with_votes,
     within_days_of_signup,
 )
 from greenhorn.settings import Settings
@@ -35,9 +34,9 @@ def cohort_answers(answers: DataFrame, users: DataFrame, settings: Settings) ->
 
 
 def cohort_votes(cohort: DataFrame, votes: DataFrame, settings: Settings) -> DataFrame:
-    """Daily tallies of the votes on cohort answers, timed from the author's signup, within the horizon."""
-    recent_enough = created_by(votes, settings.signup_cutoff, settings.horizon_days + 1)
-    return votes_within_days(cohort, daily_votes(recent_enough), "signup", settings.horizon_days)
+    """Cohort answers with the daily tallies of their votes, timed from signup and within the horizon."""
+    tallies = daily_votes(created_by(votes, settings.signup_cutoff, settings.horizon_days + 1))
+    return with_votes(cohort, tallies, post="id", anchor="signup", days=settings.horizon_days)
 
 
 def net_votes_through(day: int) -> Column:
@@ -45,31 +44,35 @@ def net_votes_through(day: int) -> Column:
     return F.sum(F.when(F.col("day") <= day, F.col("net")).otherwise(0))
 
 
-def answer_vote_totals(tallies: DataFrame, settings: Settings) -> DataFrame:
-    """The answers in :func:`cohort_votes`, with their totals.
+def answer_totals(tallies: DataFrame, settings: Settings, *further: Column) -> DataFrame:
+    """One row per answer of :func:`cohort_votes`, with its totals and any ``further`` aggregates.
 
-    ``score600`` and ``score120`` are the net votes within the horizon and within the observation period.
-    ``acception`` counts accept votes within the horizon.
+    ``score600`` is the net votes within the horizon, and null if the answer has no counted vote at all.
+    ``score120`` is those within the observation period. ``acception`` counts accepts within the horizon.
     """
     return tallies.groupBy(COHORT_COLUMNS).agg(
         F.sum("net").alias("score600"),
         net_votes_through(settings.period_days).alias("score120"),
-        F.sum("accepts").alias("acception"),
+        F.coalesce(F.sum("accepts"), F.lit(0)).alias("acception"),
+        *further,
     )
 
 
-def answer_scores(cohort: DataFrame, totals: DataFrame, settings: Settings) -> DataFrame:
-    """``(id, span, score, acception)`` for every answer of the observation period, voted on or not."""
-    early = F.col("span") <= settings.period_days
-    voted = totals.where(early).select("id", F.col("score120").alias("score"), "acception")
-    scored = cohort.where(early).join(voted, "id", "left")
-    return scored.select("id", "span", or_zero("score"), or_zero("acception"))
+def voted_answers(totals: DataFrame) -> DataFrame:
+    """Those of :func:`answer_totals` that have a counted vote, be it only an accept."""
+    return totals.where(F.col("score600").isNotNull())
+
+
+def early_answers(totals: DataFrame, settings: Settings) -> DataFrame:
+    """The answers of the observation period, voted on or not, with its net votes as their ``score``."""
+    early = totals.where(F.col("span") <= settings.period_days)
+    return early.withColumnRenamed("score120", "score").drop("signup", "score600")
 
 
 def under_top_tags(answers: DataFrame, tagged_questions: DataFrame) -> DataFrame:
     """Each answer once for every top ``tag`` of its question."""
-    question_tags = tagged_questions.select(F.col("id").alias("parent_id"), "tags")
-    return answers.join(question_tags, "parent_id").withColumn("tag", F.explode("tags")).drop("tags")
+    question_tags = tagged_questions.select(F.col("id").alias("parent_id"), F.explode("tags").alias("tag"))
+    return answers.join(question_tags, "parent_id")
 
 
 def expert_scores(totals: DataFrame, tagged_questions: DataFrame) -> DataFrame:
@@ -79,7 +82,7 @@ def expert_scores(totals: DataFrame, tagged_questions: DataFrame) -> DataFrame:
     noticed are absent rather than scored 0.
     """
     return (
-        under_top_tags(totals, tagged_questions)
+        under_top_tags(voted_answers(totals), tagged_questions)
         .groupBy("owner_user_id", "tag", F.col("signup").alias("creation_date"))
         .agg(F.sum("score600").alias("score600"))
     )

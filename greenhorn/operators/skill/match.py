@@ -52,8 +52,21 @@ class MatchRater:
         self.noise = model.beta**2
         self.margin = model.draw_margin
 
+    def duel(self, first: Rating, second: Rating, drawn: bool = False) -> list[Rating]:
+        """The ``(mu, sigma)`` of two players after the first has won or drawn. This needs no sweeps."""
+        var_a, var_b = first[1] ** 2 + self.drift, second[1] ** 2 + self.drift
+        total = var_a + var_b + 2 * self.noise
+        spread = sqrt(total)
+        shift, narrowing = (_draw if drawn else _win)((first[0] - second[0]) / spread, self.margin / spread)
+        return [
+            (first[0] + var_a * shift / spread, sqrt(var_a * (1 - var_a * narrowing / total))),
+            (second[0] - var_b * shift / spread, sqrt(var_b * (1 - var_b * narrowing / total))),
+        ]
+
     def rate(self, players: Sequence[Rating], ranks: Sequence[int]) -> list[Rating]:
         """The ``(mu, sigma)`` of two or more players, given best first, after their match."""
+        if len(players) == 2:
+            return self.duel(*players, drawn=ranks[0] == ranks[1])
         variances = [sigma * sigma + self.drift for _, sigma in players]
         precisions = [1 / (variance + self.noise) for variance in variances]
         pulls = [mu * precision for (mu, _), precision in zip(players, precisions)]

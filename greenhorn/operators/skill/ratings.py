@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from greenhorn.functions.dates import is_complete, week_of
 from greenhorn.functions.numeric import mills_ratio, normal_density, normal_probability
-from greenhorn.operators.contests import in_complete_weeks, per_tag, unfold_entries
+from greenhorn.operators.contests import in_complete_weeks, per_tag
 from greenhorn.operators.skill.match import MatchRater
-from greenhorn.operators.skill.replay import PLAYER, rated_contests
+from greenhorn.operators.skill.replay import PLAYER
 from greenhorn.settings import Settings, SkillSettings
 
 SIGMAS_OF_CAUTION = 3
@@ -21,10 +21,10 @@ def conservative_skill() -> Column:
     return F.col("mu") - SIGMAS_OF_CAUTION * F.col("sigma")
 
 
-def starting_ratings(contests: DataFrame, model: SkillSettings) -> DataFrame:
+def starting_ratings(entries: DataFrame, model: SkillSettings) -> DataFrame:
     """``(tag, user_id, mu, sigma)`` for everybody who ever has an entry in a tag."""
-    answerers = per_tag(contests.select("tags", F.explode("rank_id").alias("user_id"))).select(PLAYER)
-    return answerers.distinct().withColumns({"mu": F.lit(float(model.mu)), "sigma": F.lit(float(model.sigma))})
+    answerers = per_tag(entries).select(PLAYER).distinct()
+    return answerers.withColumns({"mu": F.lit(float(model.mu)), "sigma": F.lit(float(model.sigma))})
 
 
 def rating_roster(start: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -65,34 +65,35 @@ def skill_feature(roster: DataFrame, history: DataFrame, settings: Settings) ->
     )
 
 
-def with_prior(rows: DataFrame, history: DataFrame, user: str, role: str, model: SkillSettings) -> DataFrame:
-    """Add ``<role>_mu`` and ``<role>_sigma``: the rating of ``user`` when the row's ``week`` began.
+def week_start_ratings(history: DataFrame, model: SkillSettings, also: DataFrame | None = None) -> DataFrame:
+    """The ``mu`` and ``sigma`` with which users began each week in which they played.
 
-    A rating holds from the week after its own through the week of the next, so at most one row matches.
+    ``also`` lists further ``(tag, user_id, week)``. With a row for every week that is asked about, looking
+    a rating up is a plain equi-join, and a busy user's rows are spread over the weeks.
     """
-    holds = history.select(
-        F.col("tag").alias("held_in"),
-        F.col("user_id").alias("held_by"),
-        F.col("week").alias("held_after"),
-        F.lead("week").over(Window.partitionBy(PLAYER).orderBy("week")).alias("held_through"),
-        F.col("mu").alias(f"{role}_mu"),
-        F.col("sigma").alias(f"{role}_sigma"),
-    )
-    matches = [
-        F.col("tag") == F.col("held_in"),
-        F.col(user) == F.col("held_by"),
-        F.col("week").between(F.col("held_after") + 1, F.coalesce("held_through", "week")),
+    if also is not None:
+        weeks = history.unionByName(also, allowMissingColumns=True).groupBy(*PLAYER, "week")
+        history = weeks.agg(F.max("mu").alias("mu"), F.max("sigma").alias("sigma"))
+    earlier = Window.partitionBy(PLAYER).orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    held = [
+        F.coalesce(F.last(name, ignorenulls=True).over(earlier), F.lit(default)).alias(name)
+        for name, default in (("mu", model.mu), ("sigma", model.sigma))
     ]
-    defaults = {f"{role}_mu": model.mu, f"{role}_sigma": model.sigma}
-    return rows.join(holds, matches, "left").select(*rows.columns, *defaults).fillna(defaults)
+    return history.select(*PLAYER, "week", *held)
+
+
+def _with_prior(rows: DataFrame, priors: DataFrame, user: str, role: str) -> DataFrame:
+    """Add the :func:`week_start_ratings` of the column ``user`` as ``<role>_mu`` and ``<role>_sigma``."""
+    return rows.join(priors.toDF("tag", user, "week", f"{role}_mu", f"{role}_sigma"), ["tag", user, "week"])
 
 
-def acceptance_matches(contests: DataFrame, start: DataFrame, settings: Settings) -> DataFrame:
-    """The wins of ranked, accepted answerers over askers. ``asker_rated`` askers are in ``start``."""
-    duels = rated_contests(contests, settings).where(F.col("winner_id").isNotNull())
-    rated = start.select("tag", F.col("user_id").alias("asker_id"), F.lit(True).alias("asker_rated"))
-    marked = duels.join(rated, ["tag", "asker_id"], "left").fillna(False, "asker_rated")
-    return marked.select("id", "tag", "week", "winner_id", "asker_id", "asker_rated")
+def acceptance_matches(entries: DataFrame, decided_questions: DataFrame, settings: Settings) -> DataFrame:
+    """The wins of accepted answerers with an entry over askers, and whether the asker is on the roster."""
+    entered = entries.select(F.col("question_id").alias("id"), F.col("user_id").alias("accept_id")).distinct()
+    duels = per_tag(in_complete_weeks(decided_questions, settings).join(entered, ["id", "accept_id"]))
+    roster = starting_ratings(entries, settings.skill).withColumnRenamed("user_id", "asker_id")
+    winner, is_rated = F.col("accept_id").alias("winner_id"), F.col("mu").isNotNull().alias("asker_rated")
+    return duels.join(roster, ["tag", "asker_id"], "left").select("id", "tag", "week", winner, "asker_id", is_rated)
 
 
 def rate_duels(duels: DataFrame, history: DataFrame, model: SkillSettings) -> DataFrame:
@@ -100,8 +101,10 @@ def rate_duels(duels: DataFrame, history: DataFrame, model: SkillSettings) -> Da
 
     Two players have a closed form, which is written out in column expressions.
     """
-    seated = with_prior(duels, history, "winner_id", "winner", model)
-    seated = with_prior(seated, history, "asker_id", "asker", model).withColumns(
+    askers = duels.select("tag", F.col("asker_id").alias("user_id"), "week")
+    priors = week_start_ratings(history, model, also=askers)
+    seated = _with_prior(_with_prior(duels, priors, "winner_id", "winner"), priors, "asker_id", "asker")
+    seated = seated.withColumns(
         {
             name: F.when(F.col("asker_rated"), F.col(name)).otherwise(unrated)
             for name, unrated in (("asker_mu", model.unrated_mu), ("asker_sigma", model.unrated_sigma))
@@ -124,7 +127,7 @@ def rate_duels(duels: DataFrame, history: DataFrame, model: SkillSettings) -> Da
     return surprised.select("id", "tag", "winner_id", "asker_id", *after)
 
 
-def rate_contests(contests: DataFrame, history: DataFrame, settings: Settings) -> DataFrame:
+def rate_contests(ranked_entries: DataFrame, history: DataFrame, settings: Settings) -> DataFrame:
     """Every entry's rating after its contest, taken on its own from the start of its week."""
     rate = MatchRater(settings.skill).rate
 
@@ -136,11 +139,11 @@ def rate_contests(contests: DataFrame, history: DataFrame, settings: Settings) -
         )
         return pd.DataFrame([list(zip(*players)) for players in rated], columns=["mu", "sigma"])
 
-    played = in_complete_weeks(contests, settings).where(F.size("rank") > 1)
-    seated = with_prior(per_tag(unfold_entries(played)), history, "user_id", "prior", settings.skill)
+    played = in_complete_weeks(ranked_entries, settings).where(F.col("entries") > 1)
+    seated = _with_prior(per_tag(played), week_start_ratings(history, settings.skill), "user_id", "prior")
     entry = F.struct("entry_index", "user_id", "rank", "prior_mu", "prior_sigma")
     return (
-        seated.groupBy("id", "tag")
+        seated.groupBy(F.col("question_id").alias("id"), "tag")
         .agg(F.sort_array(F.collect_list(entry)).alias("field"))
         .withColumn("after", rate_all("field.prior_mu", "field.prior_sigma", "field.rank"))
         .select("id", "tag", "field.entry_index", "field.user_id", "after.mu", "after.sigma")
@@ -150,8 +153,8 @@ def rate_contests(contests: DataFrame, history: DataFrame, settings: Settings) -
 
 def forecast_accuracy(edges: DataFrame, history: DataFrame, model: SkillSettings) -> DataFrame:
     """Per tag and week, the mean probability and Brier score that earlier ratings gave to the outcomes."""
-    seated = with_prior(edges.where(F.col("src") != F.col("tar")), history, "src", "src", model)
-    seated = with_prior(seated, history, "tar", "tar", model)
+    priors, rivals = week_start_ratings(history, model), edges.where(F.col("src") != F.col("tar"))
+    seated = _with_prior(_with_prior(rivals, priors, "src", "src"), priors, "tar", "tar")
     spread = F.sqrt(2 * model.beta**2 + F.col("src_sigma") ** 2 + F.col("tar_sigma") ** 2)
     weight, forecast = F.col("weight"), F.col("forecast")
     return (

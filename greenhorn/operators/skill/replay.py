@@ -1,49 +1,44 @@
 """Replaying each tag's contests in time order, without one task having to play them all.
 
-Every match starts from the ratings that the matches before it left, so a tag's history is one long chain. It
-is cut into time slices of bounded size, and a task gets one slice and the *seats* of its players: the ratings
-with which they enter it. All slices are played at once, at first from guessed seats. After each pass, what a
-slice revealed about a player is chained through that player's slices to give better seats, as in parallel-in-
-time integration (Lions, Maday and Turinici, 2001).
-
-After pass k the first k slices are exact, so the result is that of an unbroken replay after as many passes as
-there are slices. The seats stop changing much sooner in a long history, and a tag of one slice needs one pass.
+Every match starts from the ratings that the matches before it left, so a tag's history is one long chain.
+It is cut into time slices of bounded size. A task gets one slice and the *seats* of its players: the ratings
+with which they enter it. All slices are played at once, at first from guessed seats. After each pass, what
+a slice revealed about a player is chained through that player's slices to give better seats, as in
+parallel-in-time integration (Lions, Maday and Turinici, 2001).
+
+After pass k the first k slices are exact, so as many passes as there are slices give the result of an
+unbroken replay. In a long history the seats stop moving much sooner. A tag of one slice needs one pass.
 """
 
 from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Iterator
-from math import sqrt
+from collections.abc import Iterator, Mapping
+from functools import reduce
+from itertools import count
+from math import ceil, sqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from greenhorn.functions.tags import number_for_tag
 from greenhorn.operators.contests import in_complete_weeks, per_tag
 from greenhorn.operators.ordering import with_total_before
+from greenhorn.operators.partitioning import dealt_to_tasks
 from greenhorn.operators.skill.match import MatchRater
-from greenhorn.session import shuffle_partitions
 from greenhorn.settings import Settings, SkillSettings
 from greenhorn.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
 PLAYER = ["tag", "user_id"]
-SLICE = ["tag", "slice"]
 SEAT = ["tag", "slice", "user_id"]
 TIME_ORDER = ["creation_date", "id"]
 
 SEAT_DDL = "tag string, slice bigint, user_id bigint, mu double, sigma double"
-PLAYED_DDL = f"{SEAT_DDL}, week bigint, games bigint"
-
-
-def rated_contests(contests: DataFrame, settings: Settings) -> DataFrame:
-    """The contests that give a match, once per tag. ``winner_id`` is the accepted answerer, if ranked."""
-    winner = F.when(F.array_contains("rank_id", F.col("accept_id")), F.col("accept_id"))
-    sized = in_complete_weeks(contests, settings).withColumns({"winner_id": winner, "entries": F.size("rank")})
-    return per_tag(sized.where(F.col("winner_id").isNotNull() | (F.col("entries") > 1))).drop("accept_id")
+PLAYED_TYPES = {"user_id": "int64", "mu": "double", "sigma": "double", "week": "int64", "games": "int64"}
 
 
 def replay(
@@ -58,91 +53,110 @@ def replay(
     """``(tag, user_id, week, mu, sigma)`` at the end of each week in which a user's rating was updated.
 
     Args:
+        contests: A row per contest. It is read several times, so it should be a stored table.
         start: ``(tag, user_id, mu, sigma)`` of every answerer before the first of ``contests``. Askers
             who are not in it play at the model's fixed rating for the unrated.
         min_slices: Cut every tag into this many slices, even if fewer would fit the tasks.
         max_passes: Stop after this many passes, which makes the ratings approximate.
     """
-    model = settings.skill
-    matches = scratch.keep(rated_contests(contests, settings), "matches")
-    matches, slices = _cut_into_slices(matches, model, min_slices, scratch)
-    players = F.explode(F.array_append("rank_id", F.col("asker_id"))).alias("user_id")
-    seats = matches.select(*SLICE, players).distinct().join(start.select(*PLAYER, "mu", "sigma"), PLAYER)
-
-    for passes in range(1, min(slices, max_passes or slices)):
-        seats = scratch.keep(_next_seats(seats, _play(matches, seats, model), model), "seats")
-        (moved,) = seats.agg(F.max("moved")).first()
-        log.info("rating pass %d over %d slices moved a seat by at most %s", passes, slices, moved)
-        if not moved or moved < model.tolerance:
-            break
-
-    played = _play(matches, seats, model)
-    if slices > 1:
-        at_week_end = [F.max_by(name, "slice").alias(name) for name in ("mu", "sigma")]
-        played = played.groupBy(*PLAYER, "week").agg(*at_week_end)
-    return played.select(*PLAYER, "week", "mu", "sigma")
-
-
-def _cut_into_slices(
-    matches: DataFrame, model: SkillSettings, min_slices: int, scratch: Scratch
-) -> tuple[DataFrame, int]:
-    """Number each tag's slices of about equally many entries. Also returns the most that any tag has."""
-    needed = F.greatest(F.ceil(F.col("total") / model.slice_entries), F.lit(min_slices))
-    (most,) = matches.groupBy("tag").agg(F.sum("entries").alias("total")).agg(F.max(needed)).first()
-    if most is None or most == 1:
-        return matches.withColumn("slice", F.lit(0).cast("long")), 1
+    model, matches = settings.skill, _matches(contests, settings)
+    sizes = sorted(matches.groupBy("tag").sum("entries").collect(), key=lambda row: -row[1])
+    slices = {tag: max(min_slices, ceil(entries / model.slice_entries)) for tag, entries in sizes}
+    if max(slices.values(), default=1) == 1:
+        matches = matches.withColumn("slice", F.lit(0).cast("long"))
+        played = _play(matches, _first_seats(matches, start), slices, model)
+        return played.select(*PLAYER, "week", "mu", "sigma")
+
     placed = with_total_before(matches, ["tag"], TIME_ORDER, "entries", scratch)
-    sliced = placed.select(*matches.columns, F.floor(F.col("before") / F.col("total") * needed).alias("slice"))
-    return scratch.keep(sliced, "slices"), most
+    number = F.floor(F.col("before") / F.col("total") * number_for_tag(slices))
+    matches = scratch.keep(placed.select(*matches.columns, number.alias("slice")), "slices")
+    played = _play_until_settled(matches, _first_seats(matches, start), slices, max_passes, model, scratch)
+    return played.groupBy(*PLAYER, "week").agg(*[F.max_by(x, "slice").alias(x) for x in ("mu", "sigma")])
 
 
-def _play(matches: DataFrame, seats: DataFrame, model: SkillSettings) -> DataFrame:
-    """Play all slices. A row holds a user's rating after a week, and their ``games`` in the slice by then."""
+def _matches(contests: DataFrame, settings: Settings) -> DataFrame:
+    """The contests that give a match, once per tag. ``winner_id`` is the accepted answerer, if ranked."""
+    winner = F.when(F.array_contains("rank_id", F.col("accept_id")), F.col("accept_id"))
+    played = in_complete_weeks(contests, settings).where(winner.isNotNull() | (F.size("rank") > 1))
+    columns = [*TIME_ORDER, "tags", "week", "rank_id", "rank", "asker_id"]
+    return per_tag(played.select(*columns, winner.alias("winner_id"), F.size("rank").alias("entries")))
+
+
+def _first_seats(matches: DataFrame, start: DataFrame) -> DataFrame:
+    players = F.explode(F.array_append("rank_id", F.col("asker_id"))).alias("user_id")
+    return matches.select("tag", "slice", players).distinct().join(start.select(*PLAYER, "mu", "sigma"), PLAYER)
+
+
+def _play_until_settled(
+    matches: DataFrame,
+    seats: DataFrame,
+    slices: Mapping[str, int],
+    max_passes: int | None,
+    model: SkillSettings,
+    scratch: Scratch,
+) -> DataFrame:
+    """Each tag's rows from its last pass. A tag whose slices fit together is not played again."""
+    tag, running, results = F.col("tag"), dict(slices), []
+    seats = scratch.keep(seats, "seats")
+    for passes in count(1):
+        played = _play(matches.where(tag.isin(*running)), seats.where(tag.isin(*running)), running, model)
+        inexact = [name for name, cuts in running.items() if passes < min(cuts, max_passes or cuts)]
+        moved = {}
+        if inexact:
+            played = scratch.keep(played, "played")
+            seats = scratch.keep(_next_seats(seats.where(tag.isin(inexact)), played, model), "seats")
+            moved = dict(seats.groupBy("tag").max("moved").collect())
+            log.info("rating pass %d moved the seats by at most %s", passes, moved)
+        running = {name: cuts for name, cuts in running.items() if moved.get(name, 0) > model.tolerance}
+        results.append(played.where(~tag.isin(list(running))))
+        if not running:
+            return reduce(DataFrame.unionByName, results)
+
+
+def _play(matches: DataFrame, seats: DataFrame, slices: Mapping[str, int], model: SkillSettings) -> DataFrame:
+    """Play all slices. A row holds a user's rating after a week, and their ``games`` in the slice so far."""
 
     def play_slice(key: tuple[pa.Scalar, ...], contests: pa.Table, seated: pa.Table) -> pa.Table:
-        rate = MatchRater(model).rate
-        unrated = (model.unrated_mu, model.unrated_sigma)
+        rater, unrated = MatchRater(model), (model.unrated_mu, model.unrated_sigma)
         ratings = {user: (mu, sigma) for user, mu, sigma in _rows(seated, "user_id", "mu", "sigma")}
         games, weekly = Counter(), {}
-        in_order = contests.sort_by([(name, "ascending") for name in TIME_ORDER])
-        for week, users, ranks, winner, asker in _rows(
-            in_order, "week", "rank_id", "rank", "winner_id", "asker_id"
-        ):
+        contests = contests.sort_by([(name, "ascending") for name in TIME_ORDER])
+        columns = ["week", "rank_id", "rank", "winner_id", "asker_id"]
+        for week, users, ranks, winner, asker in _rows(contests, *columns):
             if winner is not None:
-                ratings[winner], _ = rate((ratings[winner], ratings.get(asker, unrated)), (1, 2))
+                ratings[winner], _ = rater.duel(ratings[winner], ratings.get(asker, unrated))
                 games[winner] += 1
             if len(users) > 1:
                 # A user with several entries plays each from the same rating, and the last result stays.
-                results = dict(zip(users, rate([ratings[user] for user in users], ranks)))
-                ratings.update(results)
-                games.update(results.keys())
+                results = rater.rate([ratings[user] for user in users], ranks)
+                for user, rating in dict(zip(users, results)).items():
+                    ratings[user] = rating
+                    games[user] += 1
             for user in users:
                 weekly[user, week] = (user, *ratings[user], week, games[user])
-        columns = {"user_id": "int64", "mu": "double", "sigma": "double", "week": "int64", "games": "int64"}
-        constant = {name: pa.repeat(value, len(weekly)) for name, value in zip(SLICE, key)}
-        return pa.table({**constant, **_arrays(list(weekly.values()), columns)})
+        _, tag, number = (pa.repeat(value, len(weekly)) for value in key)
+        return pa.table({"tag": tag, "slice": number, **_arrays(list(weekly.values()), PLAYED_TYPES)})
 
-    width = shuffle_partitions(matches.sparkSession)
+    # Both sides descend from the contests. Fresh names keep Spark from confusing their columns.
     seats = seats.select(*SEAT, "mu", "sigma").toDF(*SEAT, "mu", "sigma")
-    by_slice = [rows.repartition(width, *SLICE).groupBy(SLICE) for rows in (matches, seats)]
-    return by_slice[0].cogroup(by_slice[1]).applyInArrow(play_slice, PLAYED_DDL)
+    grouped = dealt_to_tasks(matches, "slice", slices).cogroup(dealt_to_tasks(seats, "slice", slices))
+    return grouped.applyInArrow(play_slice, f"{SEAT_DDL}, week bigint, games bigint")
 
 
 def _next_seats(seats: DataFrame, played: DataFrame, model: SkillSettings) -> DataFrame:
     """Chain each player's slices into new seats, and note how far each seat has ``moved``.
 
-    Dividing the rating with which a player left a slice by the one with which they entered it, after drift,
-    leaves the slice's evidence as a Gaussian. Multiplying the new seat by it predicts the next seat. If the
-    seat has not moved, that is exactly the rating with which the player left.
+    Dividing the rating with which a player left a slice by the one with which they entered it, after
+    drift, leaves the slice's evidence as a Gaussian. Multiplying the new seat by it predicts the next seat.
+    If the seat has not moved, that is exactly the rating with which the player left.
     """
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        player = None
+        player = mu = sigma = None
+        columns = [*PLAYER, "mu", "sigma", "end_mu", "end_sigma", "games"]
         for batch in batches:
             reseated = []
-            for tag, user, old_mu, old_sigma, end_mu, end_sigma, games in _rows(
-                batch, *PLAYER, "mu", "sigma", "end_mu", "end_sigma", "games"
-            ):
+            for tag, user, old_mu, old_sigma, end_mu, end_sigma, games in _rows(batch, *columns):
                 if player != (tag, user):
                     player, mu, sigma = (tag, user), old_mu, old_sigma
                 reseated.append((mu, sigma, max(abs(mu - old_mu), abs(sigma - old_sigma))))
@@ -167,7 +181,5 @@ def _rows(table: pa.Table | pa.RecordBatch, *names: str) -> Iterator[tuple]:
     return zip(*(table[name].to_pylist() for name in names))
 
 
-def _arrays(rows: list[tuple], types: dict[str, str]) -> dict[str, pa.Array]:
-    return {
-        name: pa.array([row[index] for row in rows], kind) for index, (name, kind) in enumerate(types.items())
-    }
+def _arrays(rows: list[tuple], types: Mapping[str, str]) -> dict[str, pa.Array]:
+    return {name: pa.array([row[at] for row in rows], kind) for at, (name, kind) in enumerate(types.items())}

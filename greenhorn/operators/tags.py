@@ -14,7 +14,10 @@ from greenhorn.settings import Settings
 
 
 def top_tags(catalogue: DataFrame, settings: Settings) -> DataFrame:
-    """The ``top_k`` most used tags as ``(tag, catalogue_count, place)``. Ties go by name."""
+    """The ``top_k`` most used tags as ``(tag, catalogue_count, place)``. Ties go by name.
+
+    The window that numbers them comes after the limit, so it sees only those few rows.
+    """
     order = [F.desc("count"), F.asc("tag_name")]
     return (
         catalogue.orderBy(*order)
@@ -33,27 +36,29 @@ def top_tag_questions(questions: DataFrame, names: Sequence[str]) -> DataFrame:
     return tagged.where(F.size("tags") > 0)
 
 
-def co_occurrences(
-    questions: DataFrame, catalogue: DataFrame, targets: Sequence[str], settings: Settings
-) -> DataFrame:
-    """Count questions for each frequent ``source`` tag in use and each ``target``.
-
-    ``questions`` counts those with the source and ``together`` those with both, possibly none;
-    ``catalogue_count`` is the source's. The first two add up over disjoint sets of questions.
+def tag_counters(questions: DataFrame, targets: Sequence[str]) -> DataFrame:
+    """For each ``source`` tag in use, its ``questions``, and ``per_target`` those that also carry a target.
 
     Each target is one counter in an aggregation by source, so no pairs of tags are formed per question
-    and each task shuffles one row per tag, however hot.
+    and each task shuffles one row per tag, however hot. Works on streams too.
     """
     carried = questions.select(split_tags("tags").alias("tags")).withColumn("source", F.explode("tags"))
     counters = F.array(*[F.count_if(F.array_contains("tags", target)) for target in targets])
-    per_source = carried.groupBy("source").agg(
+    return carried.groupBy("source").agg(
         F.count("*").alias("questions"),
         F.map_from_arrays(tag_array(targets), counters.cast("array<bigint>")).alias("per_target"),
     )
+
+
+def co_occurrences(counters: DataFrame, catalogue: DataFrame, settings: Settings) -> DataFrame:
+    """The :func:`tag_counters` of frequent tags, as a row per ``source`` and ``target``.
+
+    ``together`` counts the questions with both, possibly none. ``catalogue_count`` is the source's.
+    """
     frequent = catalogue.where(F.col("count") > settings.min_tag_count).select(
         F.col("tag_name").alias("source"), F.col("count").alias("catalogue_count")
     )
-    return per_source.join(frequent, "source").select(
+    return counters.join(frequent, "source").select(
         "source", F.explode("per_target").alias("target", "together"), "questions", "catalogue_count"
     )
 

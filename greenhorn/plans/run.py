@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenhorn.operators import features
-from greenhorn.operators.pagerank.ranks import pagerank_feature
+from greenhorn.operators.contests import unfold_entries
+from greenhorn.operators.pagerank.ranks import WeeklyGraphs, contest_ladders
 from greenhorn.operators.scores import is_expert, judge_cohort
 from greenhorn.operators.skill import ratings
 from greenhorn.operators.skill.replay import replay
 from greenhorn.plans.tables import Tables
-from greenhorn.session import concurrently, handle_skew
+from greenhorn.session import concurrently, tune
 from greenhorn.settings import Settings
 from greenhorn.sources import schemas
 from greenhorn.sources.corpus import Corpus
@@ -49,6 +50,8 @@ STEPS = {
     "skill": Step(STANDING_INPUTS, (schemas.SKILL_FEATURE,)),
     "export": Step(FEATURE_INPUTS + STANDINGS, (schemas.EXPERT_DATASET,)),
 }
+# The steps of a stage do not depend on each other and run side by side.
+STAGES = (("preprocess",), ("pagerank", "skill"), ("export",))
 
 
 class Run:
@@ -72,7 +75,7 @@ class Run:
         input_dir: str | None = None,
         output_dir: str | None = None,
     ):
-        self.spark = handle_skew(spark)
+        self.spark = tune(spark)
         self.settings = settings
         self.input_dir = input_dir
         self.store = Store(spark, store_dir)
@@ -83,53 +86,48 @@ class Run:
         chosen, done = set(steps), []
         if unknown := chosen - set(STEPS):
             raise ValueError(f"unknown steps {sorted(unknown)}; choose from {list(STEPS)}")
-        for name, step in STEPS.items():
-            if name not in chosen:
-                continue
-            if not force and all(map(self._is_current, step.writes)):
-                log.info("step %s is already finished for %s", name, self.settings.run_date)
-                continue
-            try:
-                getattr(self, name)()
-            except Exception:
-                log.error("step %s failed for %s", name, self.settings.run_date)
-                raise
-            log.info("step %s succeeded for %s", name, self.settings.run_date)
-            done.append(name)
+        for stage in STAGES:
+            due = [name for name in stage if name in chosen and (force or not self.is_finished(name))]
+            concurrently(self.spark, self._run_and_log, due)
+            done += due
         return done
 
-    def preprocess(self, wanted: Iterable[Table] = DERIVED_TABLES) -> None:
+    def is_finished(self, step: str) -> bool:
+        """Whether all tables of a step are complete and up to date."""
+        return all(map(self._is_current, STEPS[step].writes))
+
+    def preprocess(self, wanted: Collection[Table] = DERIVED_TABLES) -> None:
         """Create or replace the five derived tables, or some of them."""
-        wanted = list(wanted)
         corpus = self._corpus(table for table in schemas.RAW_TABLES if table != schemas.COMMENTS)
-        from_votes = [table for table in wanted if table in (schemas.ANSWER_SCORES, schemas.EXPERT_SCORES)]
-        groups = [[table] for table in wanted if table not in from_votes] + [from_votes]
+        from_totals = {schemas.ANSWER_SCORES, schemas.EXPERT_SCORES}
         with Scratch(self.spark) as scratch:
             tables = Tables(corpus, self.settings, scratch)
 
-            def publish(group: list[Table]) -> None:
-                if len(group) > 1:
-                    tables.keep_vote_totals()
-                concurrently(self.spark, lambda table: self._publish(table, getattr(tables, table.name)), group)
+            def publish(table: Table) -> None:
+                if table in from_totals and from_totals.issubset(wanted):
+                    tables.keep("answer_totals")
+                self._publish(table, getattr(tables, table.name))
 
-            concurrently(self.spark, publish, groups)
+            concurrently(self.spark, publish, wanted)
 
     def pagerank(self) -> None:
         """Store each labelled user's frozen PageRank, per tag."""
         labels, contests = map(self.read, STANDING_INPUTS)
+        ladders = contest_ladders(unfold_entries(contests), self.settings)
         with Scratch(self.spark) as scratch:
-            standings = pagerank_feature(contests, judge_cohort(labels, self.settings), self.settings, scratch)
-            self._publish_checked(schemas.PAGERANK_FEATURE, standings, scratch)
+            graphs = WeeklyGraphs(ladders, self.settings, scratch)
+            standings = graphs.standings(judge_cohort(labels, self.settings))
+            self._check_and_publish(schemas.PAGERANK_FEATURE, standings)
 
     def skill(self) -> None:
         """Store every answerer's rating and each labelled user's frozen skill, per tag."""
         labels, contests = map(self.read, STANDING_INPUTS)
         with Scratch(self.spark) as scratch:
-            start = scratch.keep(ratings.starting_ratings(contests, self.settings.skill), "start")
+            start = scratch.keep(ratings.starting_ratings(unfold_entries(contests), self.settings.skill), "start")
             roster = ratings.rating_roster(start, judge_cohort(labels, self.settings))
             history = replay(contests, start, self.settings, scratch)
-            standings = ratings.skill_feature(roster, history, self.settings)
-            self._publish_checked(schemas.SKILL_FEATURE, standings, scratch, nullable=("judge_date",))
+            standings = scratch.keep(ratings.skill_feature(roster, history, self.settings), "standings")
+            self._check_and_publish(schemas.SKILL_FEATURE, standings, nullable=("judge_date",))
 
     def export(self) -> None:
         """Write the training table, one folder per tag."""
@@ -139,10 +137,9 @@ class Run:
             tables = Tables(corpus, self.settings, scratch)
             for name, rows in stored.items():
                 tables.use_stored(name, rows)
-            dataset = features.expert_dataset(
-                tables.activity_features, tables.pagerank_feature, tables.skill_feature
-            )
-            self._publish_checked(schemas.EXPERT_DATASET, dataset, scratch)
+            standings = tables.pagerank_feature, tables.skill_feature
+            dataset = features.expert_dataset(tables.activity_features, *standings)
+            self._check_and_publish(schemas.EXPERT_DATASET, scratch.keep(dataset, "dataset"))
 
     def read(self, table: Table) -> DataFrame:
         """Scan a table that a step of this run has finished."""
@@ -187,6 +184,14 @@ class Run:
             )
         )
 
+    def _run_and_log(self, step: str) -> None:
+        try:
+            getattr(self, step)()
+        except Exception:
+            log.error("step %s failed for %s", step, self.settings.run_date)
+            raise
+        log.info("step %s succeeded for %s", step, self.settings.run_date)
+
     def _corpus(self, needed: Iterable[Table]) -> Corpus:
         if self.input_dir is None:
             raise TableError("this step reads the raw tables, but no input folder was given")
@@ -197,12 +202,9 @@ class Run:
     def _home(self, table: Table) -> Store:
         return self.output if table == schemas.EXPERT_DATASET else self.store
 
-    def _publish_checked(
-        self, table: Table, rows: DataFrame, scratch: Scratch, nullable: tuple[str, ...] = ()
-    ) -> None:
-        """Check the rows before the earlier table is touched, so that a refusal leaves it in place."""
-        table.check_types(rows)
-        staged = scratch.keep(rows, table.name)
+    def _check_and_publish(self, table: Table, staged: DataFrame, nullable: tuple[str, ...] = ()) -> None:
+        """Check stored rows before the earlier table is touched, so that a refusal leaves it in place."""
+        table.check_types(staged)
         table.check_rows(staged, nullable)
         self._publish(table, staged)
 
@@ -213,8 +215,8 @@ class Run:
         self._receipt_file(table).write_text(json.dumps(receipt, indent=2))
 
     def _is_current(self, table: Table) -> bool:
-        made_from = self._receipt(table).get("made_from")
-        return made_from == self._provenance(table) and self._home(table).has(table)
+        receipt = self._receipt(table)
+        return bool(receipt) and receipt["made_from"] == self._provenance(table) and self._home(table).has(table)
 
     def _provenance(self, table: Table) -> dict:
         inputs = {read.name: self._receipt(read).get("id") for read in STEPS[_step_writing(table)].reads}

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenhorn.operators import contests, features, graph, quality, scores, tags
-from greenhorn.operators.pagerank import ranks
-from greenhorn.operators.posts import created_by
+from greenhorn.operators.pagerank.ranks import WeeklyGraphs, contest_ladders
+from greenhorn.operators.partitioning import on_all_cores
+from greenhorn.operators.posts import comments_as_posts, created_by
 from greenhorn.operators.skill import ratings
 from greenhorn.operators.skill.replay import replay
-from greenhorn.session import concurrently, handle_skew
+from greenhorn.session import concurrently, tune
 from greenhorn.settings import Settings
 from greenhorn.sources.corpus import Corpus
-from greenhorn.sources.schemas import Table
+from greenhorn.sources.schemas import ANSWER_SCORES, Table
 from greenhorn.sources.scratch import Scratch
 from greenhorn.sources.store import Store
 
@@ -24,16 +26,17 @@ class Tables:
     """The derived tables of one corpus under one set of settings.
 
     Each attribute is a DataFrame that is put together on first use. Most stay lazy, so Spark plans a query
-    from the raw scans to its result. A table that a job reads more than once is named to :meth:`keep`
-    first; everything that is derived afterwards reads the written copy.
+    from the raw scans to its result. A table that is read more than once is named to :meth:`keep` first;
+    everything that is derived afterwards reads the written copy.
     """
 
     def __init__(self, corpus: Corpus, settings: Settings, scratch: Scratch):
-        self.spark = handle_skew(corpus.spark)
+        self.spark = tune(corpus.spark)
         self.corpus = corpus
         self.settings = settings
         self.scratch = scratch
         self._stored: set[str] = set()
+        self._locks: dict[str, Lock] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, settings: Settings) -> Tables:
@@ -45,13 +48,16 @@ class Tables:
         setattr(self, name, rows)
         self._stored.add(name)
 
-    def keep(self, *names: str) -> Tables:
-        """Compute tables that do not depend on each other side by side, and read them back from then on."""
-
-        def keep_one(name: str) -> None:
-            self.use_stored(name, self.scratch.keep(getattr(self, name), name))
+    def kept(self, name: str) -> DataFrame:
+        """A table that is computed once, however many threads ask for it, and read back from then on."""
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._stored:
+                self.use_stored(name, self.scratch.keep(getattr(self, name), name))
+        return getattr(self, name)
 
-        concurrently(self.spark, keep_one, [name for name in names if name not in self._stored])
+    def keep(self, *names: str) -> Tables:
+        """Have several tables :meth:`kept`, side by side."""
+        concurrently(self.spark, self.kept, names)
         return self
 
     def stored(self, table: Table, store_dir: str | None = None) -> DataFrame:
@@ -60,6 +66,8 @@ class Tables:
         store.replace(table, getattr(self, table.name))
         return store.read(table)
 
+    # Tags
+
     @cached_property
     def top_tags(self) -> DataFrame:
         """The most used tags."""
@@ -68,7 +76,7 @@ class Tables:
     @cached_property
     def top_tag_counts(self) -> dict[str, int]:
         """The ``top_k`` names in order of place, with their counts. As literals they save many joins."""
-        return {row.tag: row.catalogue_count for row in self.top_tags.collect()}
+        return dict(self.top_tags.select("tag", "catalogue_count").collect())
 
     @property
     def target_tags(self) -> list[str]:
@@ -83,7 +91,8 @@ class Tables:
     @cached_property
     def co_occurrences(self) -> DataFrame:
         """Question counts per frequent tag and top tag."""
-        return tags.co_occurrences(self.corpus.questions, self.corpus.catalogue, self.target_tags, self.settings)
+        counters = tags.tag_counters(self.corpus.questions, self.target_tags)
+        return tags.co_occurrences(counters, self.corpus.catalogue, self.settings)
 
     @cached_property
     def tag_similarity(self) -> DataFrame:
@@ -92,72 +101,83 @@ class Tables:
 
     @cached_property
     def related_questions(self) -> DataFrame:
-        """Active questions in and around each top tag."""
-        return tags.related_questions(self.corpus.questions, self.tag_similarity, self.settings)
+        """Active questions in and around each top tag. Once stored, the relations' size guides the join."""
+        return tags.related_questions(self.corpus.questions, self.kept("tag_similarity"), self.settings)
+
+    # Scores and labels
 
     @cached_property
     def cohort_answers(self) -> DataFrame:
         """Answers within the horizon, by users who have been observed that long."""
         return scores.cohort_answers(self.corpus.answers, self.corpus.users, self.settings)
 
+    @cached_property
+    def tagged_answers(self) -> DataFrame:
+        """The cohort's answers under the top tags of their questions."""
+        return scores.under_top_tags(self.cohort_answers, self.top_tag_questions)
+
     @cached_property
     def cohort_votes(self) -> DataFrame:
-        """Daily tallies of the votes on the cohort's answers."""
+        """The cohort's answers with the daily tallies of their votes."""
         return scores.cohort_votes(self.cohort_answers, self.corpus.votes, self.settings)
 
     @cached_property
-    def answer_vote_totals(self) -> DataFrame:
-        """Vote totals of the cohort's answers."""
-        return scores.answer_vote_totals(self.cohort_votes, self.settings)
+    def answer_totals(self) -> DataFrame:
+        """Vote totals of the cohort's answers. Kept, they serve both the early scores and the labels."""
+        return scores.answer_totals(self.cohort_votes, self.settings)
+
+    @cached_property
+    def early_answers(self) -> DataFrame:
+        """The answers of the observation period with their early votes, their question and their author."""
+        if "answer_scores" in self._stored:
+            return self.answer_scores.join(self.corpus.answers.select("id", "parent_id", "owner_user_id"), "id")
+        return scores.early_answers(self.answer_totals, self.settings)
 
     @cached_property
     def answer_scores(self) -> DataFrame:
-        """Early answers with their early votes."""
-        return scores.answer_scores(self.cohort_answers, self.answer_vote_totals, self.settings)
+        """What is stored of the early answers."""
+        return self.early_answers.select(ANSWER_SCORES.columns)
 
     @cached_property
     def expert_scores(self) -> DataFrame:
         """The labels."""
-        return scores.expert_scores(self.answer_vote_totals, self.top_tag_questions)
+        return scores.expert_scores(self.answer_totals, self.top_tag_questions)
 
     @property
     def judge_cohort(self) -> DataFrame:
         """Labelled users with the day on which their standings are frozen."""
         return scores.judge_cohort(self.expert_scores, self.settings)
 
+    # Activity features
+
     @cached_property
     def content_quality(self) -> DataFrame:
         """Text measures of early answers."""
-        period = self.settings.period_days
-        early = scores.observed_answers(self.corpus.answers, self.corpus.users, self.settings, period)
-        return quality.content_quality(early)
+        answers, period = on_all_cores(self.corpus.answers), self.settings.period_days
+        return quality.content_quality(scores.observed_answers(answers, self.corpus.users, self.settings, period))
 
     @cached_property
-    def early_activity(self) -> DataFrame:
+    def related_answers(self) -> DataFrame:
         """Early answers under the top tags that they are related to, also of users without a label there."""
-        return features.early_activity(
-            self.answer_scores, self.corpus.answers, self.content_quality, self.related_questions
-        )
-
-    def keep_vote_totals(self) -> Tables:
-        """Make one pass over the votes serve both the early scores and the labels."""
-        return self if {"answer_scores", "expert_scores"} & self._stored else self.keep("answer_vote_totals")
+        return features.related_answers(self.early_answers, self.related_questions)
 
     @cached_property
-    def answer_activity(self) -> DataFrame:
-        """The early activity of labelled users."""
-        self.keep_vote_totals()
-        return features.of_labelled_users(self.early_activity, self.expert_scores)
+    def measured_answers(self) -> DataFrame:
+        """The same with their text measures."""
+        measured = features.with_text_measures(self.early_answers, self.content_quality)
+        return features.related_answers(measured, self.related_questions)
 
     @cached_property
-    def answer_features(self) -> DataFrame:
-        """Statistics of each user's early on-tag answers."""
-        return features.answer_features(self.keep("answer_activity").answer_activity, self.settings)
+    def answer_activity(self) -> DataFrame:
+        """The measured answers of labelled users."""
+        self.keep("answer_totals", "tag_similarity")
+        activity = self.measured_answers.select(features.ACTIVITY_COLUMNS)
+        return features.of_labelled_users(activity, self.expert_scores)
 
     @cached_property
-    def related_tag_features(self) -> DataFrame:
-        """Weighted statistics of each user's early answers in and around a tag."""
-        return features.related_tag_features(self.answer_activity)
+    def answering(self) -> DataFrame:
+        """Statistics of each cohort user's early on-tag answers."""
+        return features.answer_features(self.kept("measured_answers"), self.settings)
 
     @cached_property
     def asking(self) -> DataFrame:
@@ -169,52 +189,70 @@ class Tables:
     def commenting(self) -> DataFrame:
         """Features of each cohort user's early comments."""
         users = created_by(self.corpus.users, self.settings.signup_cutoff)
-        comments = features.comments_as_posts(self.corpus.comments)
-        return features.early_post_features(comments, users, self.settings, "c")
+        return features.early_post_features(comments_as_posts(self.corpus.comments), users, self.settings, "c")
 
     @cached_property
     def activity_features(self) -> DataFrame:
         """The label with all features but the two standings."""
-        labels = self.keep_vote_totals().keep("expert_scores").expert_scores
+        if "answer_scores" not in self._stored:
+            self.keep("answer_totals", "tag_similarity")
+        related = features.related_tag_features(self.kept("measured_answers"))
         return features.activity_features(
-            labels, self.answer_features, self.related_tag_features, self.asking, self.commenting
+            self.expert_scores, self.answering, related, self.asking, self.commenting
         )
 
     @cached_property
     def expert_labels(self) -> DataFrame:
         """Which users of the training table became experts."""
-        self.keep_vote_totals()
-        return features.expert_labels(self.early_activity, self.expert_scores, self.settings)
+        self.keep("answer_totals", "tag_similarity")
+        return features.expert_labels(self.related_answers, self.expert_scores, self.settings)
+
+    # Contests
 
     @cached_property
     def contest_questions(self) -> DataFrame:
         """The questions that can become contests."""
         return contests.contest_questions(self.top_tag_questions, self.settings)
 
+    @cached_property
+    def decided_questions(self) -> DataFrame:
+        """The same with their asker and accepted answerer."""
+        return contests.with_acceptance(self.contest_questions, self.corpus.answers)
+
     @cached_property
     def competing_answers(self) -> DataFrame:
         """The answers that are ranked."""
         return contests.competing_answers(self.corpus.answers, self.corpus.users, self.settings)
 
-    def contest_scores(self, answers: DataFrame) -> DataFrame:
-        """The contest scores of ``answers``, whatever the date and tags of their questions."""
-        ballots = contests.daily_ballots(self.corpus.votes)
-        tallies = contests.contest_votes(answers, self.corpus.questions, ballots, self.settings)
-        return contests.contest_scores(tallies)
+    @cached_property
+    def contest_ballots(self) -> DataFrame:
+        """Daily tallies of the votes that can decide contests. Later ones are skipped in the scan."""
+        cutoff, period = self.settings.activity_cutoff, self.settings.period_days
+        return contests.daily_ballots(created_by(self.corpus.votes, cutoff, period + 1))
+
+    @cached_property
+    def contest_entries(self) -> DataFrame:
+        """A row per entry, not yet ranked."""
+        return contests.contest_entries(self.competing_answers, self.contest_questions)
+
+    @cached_property
+    def scored_entries(self) -> DataFrame:
+        """A row per entry, with its net votes."""
+        return contests.with_score(self.contest_entries, self.contest_ballots, self.settings)
 
     @cached_property
-    def contest_votes(self) -> DataFrame:
-        """Daily tallies of the votes that decide contests. Later ones are skipped in the scan."""
-        votes = created_by(self.corpus.votes, self.settings.activity_cutoff, self.settings.period_days + 1)
-        ballots = contests.daily_ballots(votes)
-        return contests.contest_votes(self.competing_answers, self.contest_questions, ballots, self.settings)
+    def ranked_entries(self) -> DataFrame:
+        """A row per entry, with its rank."""
+        if "question_contests" in self._stored:
+            return contests.unfold_entries(self.question_contests)
+        return contests.with_rank(self.scored_entries)
 
     @cached_property
     def question_contests(self) -> DataFrame:
-        """One ranked contest per top-tag question."""
-        questions = contests.with_acceptance(self.contest_questions, self.corpus.answers)
-        net_votes = contests.contest_scores(self.contest_votes)
-        return contests.question_contests(questions, self.competing_answers, net_votes)
+        """A row per contest."""
+        return contests.question_contests(self.scored_entries, self.decided_questions)
+
+    # Standings
 
     @cached_property
     def contest_edges(self) -> DataFrame:
@@ -222,25 +260,25 @@ class Tables:
         return graph.contest_edges(self.question_contests, self.settings)
 
     @cached_property
-    def ladders(self) -> DataFrame:
-        """The same graph in the linear form that PageRank runs on."""
-        return ranks.contest_ladders(self.question_contests, self.settings)
+    def graphs(self) -> WeeklyGraphs:
+        """The same graphs in the linear form that PageRank runs on."""
+        return WeeklyGraphs(contest_ladders(self.ranked_entries, self.settings), self.settings, self.scratch)
 
     @cached_property
     def latest_ranks(self) -> DataFrame:
         """PageRank in each tag's whole graph."""
-        return ranks.weekly_ranks(self.ladders, [self.settings.last_week], self.settings, self.scratch)
+        return self.graphs.ranks([self.settings.last_week])
 
     @cached_property
     def pagerank_feature(self) -> DataFrame:
         """Each labelled user's frozen PageRank."""
-        self.keep("expert_scores", "question_contests")
-        return ranks.pagerank_feature(self.question_contests, self.judge_cohort, self.settings, self.scratch)
+        return self.graphs.standings(self.judge_cohort)
 
     @cached_property
     def starting_ratings(self) -> DataFrame:
         """Every answerer of each tag at the starting rating."""
-        return ratings.starting_ratings(self.question_contests, self.settings.skill)
+        entries = self.ranked_entries if "question_contests" in self._stored else self.contest_entries
+        return ratings.starting_ratings(entries, self.settings.skill)
 
     @cached_property
     def rating_roster(self) -> DataFrame:
@@ -250,20 +288,18 @@ class Tables:
     @cached_property
     def acceptance_matches(self) -> DataFrame:
         """The wins of accepted answerers over askers."""
-        self.keep("question_contests").keep("starting_ratings")
-        return ratings.acceptance_matches(self.question_contests, self.starting_ratings, self.settings)
+        return ratings.acceptance_matches(self.kept("contest_entries"), self.decided_questions, self.settings)
 
     @cached_property
     def rating_history(self) -> DataFrame:
         """Every answerer's rating after each week in which they played."""
-        self.keep("question_contests")
-        return replay(self.question_contests, self.starting_ratings, self.settings, self.scratch)
+        return replay(self.kept("question_contests"), self.starting_ratings, self.settings, self.scratch)
 
     @cached_property
     def final_ratings(self) -> DataFrame:
         """Every answerer's rating after the last complete week."""
-        before_any_week = self.starting_ratings.withColumn("week", F.lit(-1))
-        return ratings.latest_ratings(self.rating_history.unionByName(before_any_week))
+        history = self.rating_history
+        return ratings.latest_ratings(history.unionByName(self.starting_ratings.withColumn("week", F.lit(-1))))
 
     @cached_property
     def skill_feature(self) -> DataFrame:
@@ -273,7 +309,7 @@ class Tables:
 
     @cached_property
     def expert_dataset(self) -> DataFrame:
-        """The training table."""
-        self.keep("answer_vote_totals", "question_contests").keep("expert_scores")
-        self.keep("activity_features", "pagerank_feature", "skill_feature")
+        """The training table, from whatever is stored and without the steps of a restartable run."""
+        self.keep("answer_totals", "question_contests", "content_quality", "related_questions")
+        self.keep("expert_scores").keep("activity_features", "pagerank_feature", "skill_feature")
         return features.expert_dataset(self.activity_features, self.pagerank_feature, self.skill_feature)

@@ -50,13 +50,8 @@ class GraphStore:
         if weeks.start > merged:
             raise ValueError(f"week {merged} must be merged before week {weeks.start}")
         if weeks.stop > merged:
-            self._edges.merge(
-                summed_graph(edges.where(F.col("week").between(merged, weeks.stop - 1))),
-                weeks.stop,
-                F.sum("weight").alias("weight"),
-                F.min("first_week").alias("first_week"),
-                F.max("last_week").alias("last_week"),
-            )
+            new = summed_graph(edges.where(F.col("week").between(merged, weeks.stop - 1)))
+            self._edges.merge(new, weeks.stop, first_week=F.min, last_week=F.max)
 
     def read(self) -> DataFrame:
         """One row per edge."""

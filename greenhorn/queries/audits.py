@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from greenhorn.reports import audits
-from greenhorn.session import handle_skew
+from greenhorn.session import tune
 from greenhorn.sources.corpus import Corpus
 
 
@@ -18,7 +18,7 @@ def corpus_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw rows that the jobs would silently drop or misjudge, by kind of fault."""
-    return audits.link_audit(Corpus(handle_skew(spark), data_dir))
+    return audits.link_audit(Corpus(tune(spark), data_dir))
 
 
 def tag_catalogue_audit(spark: SparkSession, data_dir: str) -> DataFrame:

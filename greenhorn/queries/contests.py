@@ -11,6 +11,7 @@ from greenhorn.plans.tables import Tables
 from greenhorn.queries import DEFAULTS
 from greenhorn.reports import contests as reports
 from greenhorn.reports import sketches
+from greenhorn.session import tune
 from greenhorn.settings import Settings
 from greenhorn.sources.corpus import Corpus
 from greenhorn.sources.schemas import QUESTION_CONTESTS
@@ -19,19 +20,21 @@ from greenhorn.sources.store import Store
 
 def contest_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each answer's net votes within the period after its question, by which contests are ranked."""
-    tables = Tables.open(spark, data_dir, settings)
-    return tables.contest_scores(tables.corpus.answers)
+    corpus = Corpus(tune(spark), data_dir)
+    ballots = contests.daily_ballots(corpus.votes)
+    return contests.contest_scores(corpus.answers, corpus.questions, ballots, settings)
 
 
 def answer_ranks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The answers to each question, ranked by net votes and then by date."""
     tables = Tables.open(spark, data_dir, settings)
-    return contests.answer_ranks(tables.competing_answers, tables.contest_scores(tables.competing_answers))
+    ballots = contests.daily_ballots(tables.corpus.votes)
+    return contests.answer_ranks(tables.competing_answers, tables.corpus.questions, ballots, settings)
 
 
 def accepted_answerers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every question, whose answer was accepted, or why nobody else's was."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(tune(spark), data_dir)
     decided = contests.with_acceptance(corpus.questions, corpus.answers)
     return decided.select("id", "asker_id", "accept_id", "outcome")
 
@@ -58,26 +61,30 @@ def contests_date_range(
 
 def contest_entrants(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The contests unfolded into one row per tag and entry."""
-    return contests.contest_entrants(Tables.open(spark, data_dir, settings).question_contests, settings)
+    tables = Tables.open(spark, data_dir, settings)
+    return contests.contest_entrants(tables.ranked_entries, tables.decided_questions, settings)
 
 
 def weekly_contest_volume(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The replay's calendar: contests, entries and users due for judging per tag and complete week."""
     tables = Tables.open(spark, data_dir, settings)
-    return reports.weekly_volume(tables.top_tags, tables.question_contests, tables.judge_cohort, settings)
+    return reports.weekly_volume(
+        tables.top_tags, tables.contest_entries, tables.decided_questions, tables.judge_cohort, settings
+    )
 
 
 def contest_lookahead_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much of each week's contests rests on answers and votes from after that week."""
     tables = Tables.open(spark, data_dir, settings)
-    return reports.lookahead(tables.contest_questions, tables.competing_answers, tables.contest_votes, settings)
+    return reports.lookahead(tables.contest_entries, tables.contest_ballots, settings)
 
 
 def acceptance_by_rank(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How often the asker's choice agrees with the ranking by votes."""
-    return reports.acceptance_by_rank(Tables.open(spark, data_dir, settings).question_contests)
+    tables = Tables.open(spark, data_dir, settings)
+    return reports.acceptance_by_rank(tables.ranked_entries, tables.decided_questions)
 
 
 def roster_growth_approx(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimated distinct answerers per tag, in each week and so far, for sizing graphs and rating state."""
-    return sketches.roster_growth(contest_entrants(spark, data_dir, settings), settings)
+    return sketches.roster_growth(Tables.open(spark, data_dir, settings).contest_entries, settings)

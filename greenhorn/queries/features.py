@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from greenhorn.operators import features
+from greenhorn.operators import features, scores
 from greenhorn.plans.tables import Tables
 from greenhorn.queries import DEFAULTS
 from greenhorn.reports import experts, sketches
@@ -20,12 +20,15 @@ def answer_activity(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def answer_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each user's number of early on-tag answers, and mean, maximum, sum and median of five measures."""
-    return Tables.open(spark, data_dir, settings).answer_features
+    tables = Tables.open(spark, data_dir, settings).keep("answer_totals", "tag_similarity")
+    return features.of_labelled_users(tables.answering, tables.expert_scores)
 
 
 def related_tag_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each user's early answers in and around a top tag, weighted by how related the question is."""
-    return Tables.open(spark, data_dir, settings).related_tag_features
+    tables = Tables.open(spark, data_dir, settings).keep("answer_totals", "tag_similarity")
+    weighted = features.related_tag_features(tables.related_answers)
+    return features.of_labelled_users(weighted, tables.expert_scores)
 
 
 def question_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -68,5 +71,6 @@ def observation_period_sweep(
 ) -> DataFrame:
     """Core answer features for several observation periods, to see how early experts stand out."""
     tables = Tables.open(spark, data_dir, settings)
-    tallies = tables.keep("cohort_votes").cohort_votes
-    return experts.period_sweep(tables.keep_vote_totals().early_activity, tallies, tables.expert_scores, periods, settings)
+    totals = scores.answer_totals(tables.cohort_votes, settings, experts.period_scores(periods, settings))
+    tables.use_stored("answer_totals", tables.scratch.keep(totals, "answer_totals"))
+    return experts.period_sweep(tables.measured_answers, tables.expert_scores, periods, settings)

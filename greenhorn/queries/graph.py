@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from greenhorn.operators import graph
-from greenhorn.operators.pagerank.ranks import carried_pagerank_feature, weekly_ranks
 from greenhorn.plans.tables import Tables
 from greenhorn.queries import DEFAULTS
 from greenhorn.settings import Settings
@@ -23,7 +22,8 @@ def cumulative_graph(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def graph_nodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The users in each tag's graph, when they entered it, and how often they won and lost."""
-    return graph.graph_nodes(contest_edges(spark, data_dir, settings))
+    contests = Tables.open(spark, data_dir, settings).question_contests
+    return graph.graph_nodes(graph.weekly_defeats(contests, settings))
 
 
 def graph_growth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -38,24 +38,21 @@ def pagerank_latest(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def pagerank_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every answerer's PageRank at the end of every week."""
-    tables = Tables.open(spark, data_dir, settings)
-    ranks = weekly_ranks(tables.ladders, settings.weeks, settings, tables.scratch)
+    ranks = Tables.open(spark, data_dir, settings).graphs.ranks(settings.weeks)
     return ranks.select("tag", "week", "user_id", "pagerank", "scaled")
 
 
 def pagerank_warm_start(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, new_weeks: int = 4
 ) -> DataFrame:
-    """Refresh the ranks after the last ``new_weeks`` weeks, from the earlier ranks and falling back on them."""
-    tables = Tables.open(spark, data_dir, settings).keep("question_contests")
-    earlier = weekly_ranks(tables.ladders, [settings.last_week - new_weeks], settings, tables.scratch)
-    refreshed = weekly_ranks(
-        tables.ladders, [settings.last_week], settings, tables.scratch, start=earlier, carried=True
-    )
+    """Refresh the ranks after the last ``new_weeks`` weeks, starting from and falling back on earlier ones."""
+    graphs = Tables.open(spark, data_dir, settings).graphs
+    earlier = graphs.ranks([settings.last_week - new_weeks])
+    refreshed = graphs.ranks([settings.last_week], start=earlier, carried=True)
     return refreshed.select("tag", "user_id", "is_new", "start_value", "pagerank", "rounds", "converged")
 
 
 def pagerank_weekly_replay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The frozen PageRank from ranks carried week to week with a loose stop, not solved fully each week."""
     tables = Tables.open(spark, data_dir, settings)
-    return carried_pagerank_feature(tables.question_contests, tables.judge_cohort, settings, tables.scratch)
+    return tables.graphs.standings(tables.judge_cohort, carried=True)

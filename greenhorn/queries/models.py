@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from greenhorn.models import studies
+from greenhorn.operators.features import with_expert_flag
 from greenhorn.plans.tables import Tables
 from greenhorn.queries import DEFAULTS
 from greenhorn.settings import Settings
@@ -16,7 +17,7 @@ TEST_FROM = date(2009, 2, 1)
 
 
 def _examples(tables: Tables, test_from: date) -> DataFrame:
-    flagged = studies.with_expert_flag(tables.expert_dataset, tables.settings)
+    flagged = with_expert_flag(tables.expert_dataset, tables.settings)
     return tables.scratch.keep(studies.split_by_signup(flagged, tables.corpus.users, test_from), "examples")
 
 
@@ -39,8 +40,9 @@ def expert_score_regression(
 def expert_cross_tag_transfer(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Test whether early signs of expertise carry over, by predicting each tag from the other tags' users."""
     tables = Tables.open(spark, data_dir, settings)
-    examples, scratch = studies.with_expert_flag(tables.keep("expert_dataset").expert_dataset, settings), tables.scratch
-    return studies.transfer_across_tags(examples, list(tables.top_tag_counts), scratch.folder("report"), scratch)
+    examples = with_expert_flag(tables.kept("expert_dataset"), settings)
+    tags, scratch = list(tables.top_tag_counts), tables.scratch
+    return studies.transfer_across_tags(examples, tags, scratch.folder("report"), scratch)
 
 
 def feature_group_ablation(

@@ -30,14 +30,14 @@ def rating_history(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def rate_duels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every acceptance match rated on its own, from the ratings that both players began the week with."""
     tables = Tables.open(spark, data_dir, settings)
-    duels = tables.acceptance_matches
-    return ratings.rate_duels(duels, tables.keep("rating_history").rating_history, settings.skill)
+    tables.keep("acceptance_matches", "rating_history")
+    return ratings.rate_duels(tables.acceptance_matches, tables.rating_history, settings.skill)
 
 
 def rate_contests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every many-player contest rated on its own, from the ratings that its entrants began the week with."""
     tables = Tables.open(spark, data_dir, settings).keep("rating_history")
-    return ratings.rate_contests(tables.question_contests, tables.rating_history, settings)
+    return ratings.rate_contests(tables.ranked_entries, tables.rating_history, settings)
 
 
 def skill_ratings_parallel(
@@ -75,4 +75,6 @@ def standing_leaders(spark: SparkSession, data_dir: str, settings: Settings = DE
 def standing_agreement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far PageRank and skill agree with each other and with becoming an expert, per tag."""
     tables = Tables.open(spark, data_dir, settings)
-    return reports.standing_agreement(tables.pagerank_feature, tables.skill_feature, tables.expert_scores, settings)
+    tables.keep("expert_scores", "question_contests").keep("pagerank_feature", "skill_feature")
+    standings = tables.pagerank_feature, tables.skill_feature
+    return reports.standing_agreement(*standings, tables.expert_scores, settings)

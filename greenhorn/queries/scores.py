@@ -19,9 +19,8 @@ def cohort_answers(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def answer_vote_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each voted cohort answer's net votes over its author's observation period and horizon."""
-    return Tables.open(spark, data_dir, settings).answer_vote_totals.select(
-        "id", "span", "signup", "score600", "score120", "acception"
-    )
+    voted = scores.voted_answers(Tables.open(spark, data_dir, settings).answer_totals)
+    return voted.select("id", "span", "signup", "score600", "score120", "acception")
 
 
 def answer_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -41,9 +40,10 @@ def expert_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def cohort_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many answerers and experts each selection rule leaves in the training table, per tag."""
-    tables = Tables.open(spark, data_dir, settings).keep_vote_totals().keep("expert_scores")
-    answered = scores.under_top_tags(tables.cohort_answers, tables.top_tag_questions)
-    return experts.cohort_funnel(tables.top_tags, answered, tables.expert_scores, tables.expert_labels, settings)
+    tables = Tables.open(spark, data_dir, settings).keep("answer_totals", "tag_similarity")
+    answered = scores.under_top_tags(tables.answer_totals, tables.top_tag_questions)
+    labels = tables.kept("expert_scores")
+    return experts.cohort_funnel(tables.top_tags, answered, labels, tables.expert_labels, settings)
 
 
 def expert_rate_by_signup_month(
@@ -56,8 +56,7 @@ def expert_rate_by_signup_month(
 def days_to_expert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The day after signup on which each user first reached the expert threshold in a tag."""
     tables = Tables.open(spark, data_dir, settings)
-    tallies = scores.cohort_votes(tables.cohort_answers, tables.corpus.votes, settings)
-    return experts.days_to_expert(tallies, tables.top_tag_questions, settings)
+    return experts.days_to_expert(tables.tagged_answers, tables.corpus.votes, settings)
 
 
 def expert_tag_overlap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

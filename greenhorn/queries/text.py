@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from greenhorn.operators import quality
+from greenhorn.operators.partitioning import on_all_cores
 from greenhorn.plans.tables import Tables
 from greenhorn.queries import DEFAULTS
 from greenhorn.settings import Settings
@@ -14,12 +15,12 @@ from greenhorn.sources.schemas import CONTENT_QUALITY
 
 def answer_plain_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every answer's HTML as lower-case prose, without code, links, quotations, markup and punctuation."""
-    return quality.answer_plain_text(Corpus(spark, data_dir).answers)
+    return quality.answer_plain_text(on_all_cores(Corpus(spark, data_dir).answers))
 
 
 def answer_word_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word of each answer, with its count and its share of the answer's words."""
-    return quality.answer_word_shares(Corpus(spark, data_dir).answers)
+    return quality.answer_word_shares(on_all_cores(Corpus(spark, data_dir).answers))
 
 
 def content_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

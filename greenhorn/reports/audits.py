@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenhorn.functions.tags import split_tags
-from greenhorn.operators.features import comments_as_posts
+from greenhorn.operators.posts import comments_as_posts
 from greenhorn.sources.corpus import Corpus
 from greenhorn.sources.schemas import RAW_TABLES, Table
 

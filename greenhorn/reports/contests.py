@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from greenhorn.functions.dates import complete_weeks, is_complete, week_of, week_start
-from greenhorn.functions.numeric import correlation
-from greenhorn.operators.contests import in_complete_weeks, per_tag
+from greenhorn.functions.numeric import correlation, sum_where
+from greenhorn.operators.contests import contest_votes, in_complete_weeks, per_tag, with_question
 from greenhorn.operators.scores import is_expert, with_judge_week
 from greenhorn.operators.skill.ratings import conservative_skill
 from greenhorn.settings import Settings
@@ -15,18 +15,21 @@ from greenhorn.settings import Settings
 TAG_WEEK = ["tag", "week"]
 
 
-def weekly_volume(top_tags: DataFrame, contests: DataFrame, cohort: DataFrame, settings: Settings) -> DataFrame:
+def weekly_volume(
+    top_tags: DataFrame, entries: DataFrame, decided_questions: DataFrame, cohort: DataFrame, settings: Settings
+) -> DataFrame:
     """Contests, entries, acceptances and users due for judging in every tag and complete week."""
     first_day = week_start("week", settings)
     calendar = top_tags.select("tag", F.explode(complete_weeks(settings)).alias("week")).withColumns(
         {"week_start": first_day, "week_end": F.date_add(first_day, 6)}
     )
+    sizes = entries.groupBy(F.col("question_id").alias("id")).count()
     played = (
-        per_tag(in_complete_weeks(contests, settings))
+        per_tag(in_complete_weeks(decided_questions, settings).join(sizes, "id"))
         .groupBy(TAG_WEEK)
         .agg(
             F.count("*").alias("contests"),
-            F.sum(F.size("rank_id")).alias("entries"),
+            F.sum("count").alias("entries"),
             F.count("accept_id").alias("accepted"),
         )
     )
@@ -34,35 +37,47 @@ def weekly_volume(top_tags: DataFrame, contests: DataFrame, cohort: DataFrame, s
     return calendar.join(played, TAG_WEEK, "left").join(judged, TAG_WEEK, "left").fillna(0)
 
 
-def lookahead(questions: DataFrame, competing: DataFrame, tallies: DataFrame, settings: Settings) -> DataFrame:
+def lookahead(entries: DataFrame, ballots: DataFrame, settings: Settings) -> DataFrame:
     """Per tag and week, the entries and votes of its contests, and those that came after the week ended.
 
     A contest counts in the week of its question, so a standing frozen in that week has seen these early.
     """
-    events = competing.select(
-        "parent_id", week_of("posted", settings).alias("happened"), F.lit(1).alias("entries")
-    ).unionByName(
-        tallies.select("parent_id", week_of("voted", settings).alias("happened"), F.col("ballots").alias("votes")),
-        allowMissingColumns=True,
+
+    def after_the_week(moment: str) -> Column:
+        return week_of(moment, settings) > F.col("week")
+
+    per_entry = (
+        contest_votes(in_complete_weeks(entries, settings), ballots, settings)
+        .groupBy("answer_id", "tags", "week", "posted")
+        .agg(
+            F.sum("ballots").alias("votes"),
+            sum_where(after_the_week("voted"), "ballots").alias("later_votes"),
+        )
     )
-    asked = in_complete_weeks(questions, settings).select(F.col("id").alias("parent_id"), "tags", "week")
-    later = F.col("happened") > F.col("week")
-    counts = [
-        total
-        for name in ("entries", "votes")
-        for total in (F.sum(name).alias(name), F.sum(F.when(later, F.col(name))).alias(f"later_{name}"))
-    ]
-    weekly = per_tag(events.join(asked, "parent_id")).groupBy(TAG_WEEK).agg(*counts).fillna(0)
-    return weekly.withColumn("later_vote_share", F.try_divide("later_votes", "votes"))
-
-
-def acceptance_by_rank(contests: DataFrame) -> DataFrame:
+    return (
+        per_tag(per_entry)
+        .groupBy(TAG_WEEK)
+        .agg(
+            F.count("*").alias("entries"),
+            F.count_if(after_the_week("posted")).alias("later_entries"),
+            F.coalesce(F.sum("votes"), F.lit(0)).alias("votes"),
+            F.sum("later_votes").alias("later_votes"),
+        )
+        .withColumn("later_vote_share", F.try_divide("later_votes", "votes"))
+    )
+
+
+def acceptance_by_rank(ranked_entries: DataFrame, decided_questions: DataFrame) -> DataFrame:
     """Per tag, how often the accepted answerer holds each rank; 0 stands for no entry at all."""
-    position = F.array_position("rank_id", F.col("accept_id")).cast("int")
-    accepted_rank = F.coalesce(F.get("rank", position - 1), F.lit(0)).alias("accepted_rank")
-    decided = contests.where((F.size("rank") > 1) & F.col("accept_id").isNotNull())
+    contested = with_question(ranked_entries.where(F.col("entries") > 1), decided_questions, "accept_id")
+    best_accepted = F.min(F.when(F.col("user_id") == F.col("accept_id"), F.col("rank")))
+    per_contest = (
+        contested.where(F.col("accept_id").isNotNull())
+        .groupBy("question_id", "tags")
+        .agg(F.coalesce(best_accepted, F.lit(0)).alias("accepted_rank"))
+    )
     return (
-        per_tag(decided.select("tags", accepted_rank))
+        per_tag(per_contest)
         .groupBy("tag", "accepted_rank")
         .agg(F.count("*").alias("contests"))
         .withColumn("share", F.col("contests") / F.sum("contests").over(Window.partitionBy("tag")))

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from greenhorn.functions.numeric import correlation, integer_median
+from greenhorn.functions.numeric import correlation, integer_median, sum_where
 from greenhorn.operators.features import FEATURES, USER_IN_TAG, on_tag, with_label
-from greenhorn.operators.scores import is_expert, net_votes_through, under_top_tags
+from greenhorn.operators.posts import voted_only
+from greenhorn.operators.scores import cohort_votes, is_expert, net_votes_through
 from greenhorn.settings import Settings
 
 
@@ -46,13 +47,13 @@ def rate_by_signup_month(labels: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def days_to_expert(tallies: DataFrame, tagged_questions: DataFrame, settings: Settings) -> DataFrame:
+def days_to_expert(tagged_answers: DataFrame, votes: DataFrame, settings: Settings) -> DataFrame:
     """The day after signup on which a user's running score in a tag first reached the threshold.
 
     Votes are summed per day first, so the running total covers at most one row per day of the horizon.
     """
     daily = (
-        under_top_tags(tallies, tagged_questions)
+        voted_only(cohort_votes(tagged_answers, votes, settings))
         .groupBy("tag", F.col("owner_user_id").alias("user_id"), "day")
         .agg(F.sum("net").alias("net"))
     )
@@ -87,7 +88,7 @@ def tag_overlap(labels: DataFrame, settings: Settings) -> DataFrame:
         .groupBy("tag_a", "tag_b")
         .agg(
             F.sum("count").alias("shared_users"),
-            F.sum(F.when(both, F.col("count")).otherwise(0)).alias("shared_experts"),
+            sum_where(both, "count").alias("shared_experts"),
         )
     )
     experts = labels.groupBy("tag").agg(F.count_if(is_expert("score600", settings)))
@@ -114,22 +115,25 @@ def feature_profile(dataset: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def period_sweep(
-    activity: DataFrame, tallies: DataFrame, labels: DataFrame, periods: Sequence[int], settings: Settings
-) -> DataFrame:
-    """Three answer features as they would be with shorter observation periods, from one pass over votes."""
+def period_scores(periods: Sequence[int], settings: Settings) -> Column:
+    """Aggregate over cohort votes: an answer's net votes within each of ``periods``, from a single pass."""
     if max(periods) > settings.period_days:
         raise ValueError(f"periods cannot exceed the observation period of {settings.period_days} days")
-    scores = tallies.groupBy("id").agg(F.array(*map(net_votes_through, periods)).alias("scores"))
+    return F.array(*map(net_votes_through, periods)).alias("period_scores")
+
+
+def period_sweep(
+    activity: DataFrame, labels: DataFrame, periods: Sequence[int], settings: Settings
+) -> DataFrame:
+    """Three answer features under shorter observation periods, from answers with :func:`period_scores`."""
     swept = (
         on_tag(activity)
-        .join(scores, "id", "left")
         .select("*", F.posexplode(F.lit(list(periods)).cast("array<bigint>")).alias("index", "period_days"))
         .where(F.col("span") <= F.col("period_days"))
         .groupBy("period_days", *USER_IN_TAG)
         .agg(
             F.count("*").alias("cnt_a"),
-            F.sum(F.coalesce(F.get("scores", "index"), F.lit(0))).alias("sum_a_score"),
+            F.sum(F.get("period_scores", "index")).alias("sum_a_score"),
             F.avg("cont_entropy").alias("avg_a_entro"),
         )
         .where(F.col("cnt_a") >= settings.min_answers)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from greenhorn.functions.dates import is_complete
+from greenhorn.operators.contests import in_complete_weeks, per_tag
 from greenhorn.operators.features import MEASURES, on_tag, per_regular_answerer
 from greenhorn.settings import Settings
 
@@ -39,10 +39,10 @@ def tag_quantiles(activity: DataFrame) -> DataFrame:
     )
 
 
-def roster_growth(entrants: DataFrame, settings: Settings) -> DataFrame:
+def roster_growth(entries: DataFrame, settings: Settings) -> DataFrame:
     """Distinct answerers per tag and week, and up to that week from a running union of the same sketches."""
     weekly = (
-        entrants.where(is_complete("week", settings))
+        per_tag(in_complete_weeks(entries, settings))
         .groupBy("tag", "week")
         .agg(F.count("*").alias("entries"), F.hll_sketch_agg("user_id", HLL_REGISTER_BITS).alias("users"))
     )

@@ -12,18 +12,9 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# One user or post can own a large share of all rows. These settings split such a key's partition in a
-# shuffled join, also where the aggregation after the join then needs a shuffle of its own.
-SKEW_HANDLING = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-
 STARTUP = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -36,17 +27,33 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     builder = SparkSession.builder.appName("greenhorn").config(map={**STARTUP, **(conf or {})})
     if master:
         builder = builder.master(master)
-    return handle_skew(builder.getOrCreate())
+    return tune(builder.getOrCreate())
 
 
-def handle_skew(spark: SparkSession) -> SparkSession:
-    """Turn on the splitting of hot join keys, except for settings that the session's owner has chosen."""
-    for key, value in SKEW_HANDLING.items():
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply the settings that the jobs rely on, except those that the session's owner has chosen."""
+    wanted = {
+        # One user or question can own a large share of all rows. Split such a key's partition in a
+        # shuffled join, also where the aggregation after the join then needs a shuffle of its own.
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Join without sorting where every partition of one side has turned out to be this small.
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+        # List the folders of a table that is stored by date in one wave of tasks, not in a task each.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark)),
+    }
+    for key, value in wanted.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for stages whose work is much larger than their input's bytes."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

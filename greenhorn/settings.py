@@ -18,7 +18,6 @@ class PageRankSettings:
         tolerance: The fixed point is reached when no node's rank changes by this fraction of itself.
         loose_tolerance: Carried-over ranks are accepted when their mean absolute change is below this.
         task_entries: Most contest entries that one task may hold. Larger tags are solved by joins.
-        lanes: Tasks among which the weekly graphs of a tag below that bound are shared.
         weeks_per_pass: Weekly graphs of a larger tag that are iterated together.
     """
 
@@ -27,7 +26,6 @@ class PageRankSettings:
     tolerance: float = 1e-9
     loose_tolerance: float = 1e-6
     task_entries: int = 4_000_000
-    lanes: int = 8
     weeks_per_pass: int = 18
 
 

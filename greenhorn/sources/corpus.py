@@ -44,12 +44,6 @@ class Corpus:
 
         concurrently(self.spark, check, tables)
 
-    def with_users(self, users: DataFrame) -> Corpus:
-        """The same corpus with only these accounts."""
-        narrowed = Corpus(self.spark, self._folder.path)
-        narrowed.users = users
-        return narrowed
-
     @cached_property
     def users(self) -> DataFrame:
         """One row per account."""

@@ -89,14 +89,16 @@ class KeyedTable:
             changed = self._latest_per_key(changed.union(self._log.read(earlier))).where(~F.col("removed"))
         self._log.append(changed, version)
 
-    def merge(self, increments: DataFrame, version: int, *combined: Column) -> None:
+    def merge(self, increments: DataFrame, version: int, **combine: Callable[[str], Column]) -> None:
         """Combine ``increments`` with the stored rows of the same keys, and upsert the result.
 
-        ``combined`` are aggregates that give all columns outside the key from an old row and its increment.
+        Columns outside the key are summed, unless ``combine`` names another aggregate for them.
         """
+        values = [name for name in self.table.columns if name not in self._key]
+        combined = [combine.get(name, F.sum)(name).alias(name) for name in values]
         increments = increments.select(self.table.columns).persist()
         try:
-            both = self.read(keys=increments).union(increments)
+            both = increments.union(self.read(keys=increments))
             self.upsert(both.groupBy(self._key).agg(*combined), version)
         finally:
             increments.unpersist()

@@ -6,24 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from greenhorn.functions.numeric import sum_where
 from greenhorn.operators import quality, scores, tags
-from greenhorn.operators.features import TALK_FEATURES, comments_as_posts
-from greenhorn.operators.posts import within_days_of_signup
+from greenhorn.operators.features import TALK_FEATURES
+from greenhorn.operators.posts import comments_as_posts, within_days_of_signup
 from greenhorn.plans.tables import Tables
 from greenhorn.sources import schemas
 from greenhorn.sources.schemas import Table
+from greenhorn.sources.scratch import Scratch
 from greenhorn.sources.versions import KeyedTable
 from greenhorn.streaming.job import MicroBatchJob, StreamJob
 
 EARLY_ACTIVITY = Table(
     "early_activity",
-    "user_id bigint, cnt_q bigint, total_q_span bigint, sum_q_span double, max_q_span bigint, "
-    "cnt_c bigint, total_c_span bigint, sum_c_span double, max_c_span bigint",
+    "user_id bigint, cnt_q bigint, total_q_span bigint, max_q_span bigint, "
+    "cnt_c bigint, total_c_span bigint, max_c_span bigint",
     ("user_id",),
 )
-CO_OCCURRENCES = Table(
-    "co_occurrences", "source string, target string, together bigint, questions bigint", ("source", "target")
-)
 
 
 class ContentQualityStream(StreamJob):
@@ -48,7 +47,7 @@ class ContentQualityStream(StreamJob):
 class EarlyActivityStream(MicroBatchJob):
     """Keeps every user's early question and comment features current, long before they have a label.
 
-    Beside each mean span the table holds its exact total, from which the mean is worked out anew.
+    The table holds exact totals of the spans, which add up from batch to batch as means would not.
     """
 
     inputs = (schemas.QUESTIONS.only("owner_user_id", "creation_date"), schemas.COMMENTS)
@@ -59,43 +58,49 @@ class EarlyActivityStream(MicroBatchJob):
         self._activity = KeyedTable(self.spark, folder, EARLY_ACTIVITY)
 
     def apply(self, batch_id: int, questions: DataFrame, comments: DataFrame) -> None:
-        posts = questions.withColumn("kind", F.lit("q"))
-        posts = posts.unionByName(comments_as_posts(comments).withColumn("kind", F.lit("c")))
-        of_batch, combined = [], []
-        for kind in "qc":
-            count, total, mean, most = f"cnt_{kind}", *(f"{name}_{kind}_span" for name in ("total", "sum", "max"))
+        asked = questions.withColumn("kind", F.lit("q"))
+        posts = asked.unionByName(comments_as_posts(comments).withColumn("kind", F.lit("c")))
+        aggregates = []
+        for kind in ("q", "c"):
             is_kind = F.col("kind") == kind
-            span = F.when(is_kind, F.col("span")).otherwise(0)
-            for aggregates, counted, spans, largest in (
-                (of_batch, F.count_if(is_kind), F.sum(span), F.max(span)),
-                (combined, F.sum(count), F.sum(total), F.max(most)),
-            ):
-                average = F.coalesce(F.try_divide(spans, counted), F.lit(0.0))
-                aggregates += [counted.alias(count), spans.alias(total), average.alias(mean), largest.alias(most)]
+            aggregates += [
+                F.count_if(is_kind).alias(f"cnt_{kind}"),
+                sum_where(is_kind, "span").alias(f"total_{kind}_span"),
+                F.max(F.when(is_kind, F.col("span")).otherwise(0)).alias(f"max_{kind}_span"),
+            ]
         early = within_days_of_signup(posts, self._users, self.settings.period_days)
-        increments = early.groupBy(F.col("owner_user_id").alias("user_id")).agg(*of_batch)
-        self._activity.merge(increments, batch_id, *combined)
+        increments = early.groupBy(F.col("owner_user_id").alias("user_id")).agg(*aggregates)
+        self._activity.merge(increments, batch_id, max_q_span=F.max, max_c_span=F.max)
 
     def result(self) -> DataFrame:
-        return self._activity.read().select("user_id", *TALK_FEATURES)
+        means = {f"sum_{kind}_span": F.try_divide(f"total_{kind}_span", f"cnt_{kind}") for kind in ("q", "c")}
+        return self._activity.read().withColumns(means).select("user_id", *TALK_FEATURES).fillna(0)
+
 
+class TagSimilarityStream(StreamJob):
+    """Keeps the tag relation table current.
 
-class TagSimilarityStream(MicroBatchJob):
-    """Keeps the tag relation table current. Counts are kept for all pairs, as any may pass the bar later."""
+    Spark's state holds the counters of every tag, as any pair may pass the bar later. The tags that a
+    batch has touched are weighed anew, and their pairs are inserted, updated or removed.
+    """
 
     inputs = (schemas.QUESTIONS.only("tags"),)
 
     def __init__(self, tables: Tables, folder: str):
         super().__init__(tables, folder)
         self._catalogue, self._targets = tables.corpus.catalogue, tables.target_tags
-        self._counts = KeyedTable(self.spark, folder, CO_OCCURRENCES)
         self._pairs = KeyedTable(self.spark, folder, schemas.TAG_SIMILARITY)
 
-    def apply(self, batch_id: int, questions: DataFrame) -> None:
-        increments = tags.co_occurrences(questions, self._catalogue, self._targets, self.settings)
-        self._counts.merge(increments, batch_id, *[F.sum(name).alias(name) for name in ("together", "questions")])
-        weighed = self._counts.changes(batch_id).withColumn("weight", tags.similarity_weight(self.settings))
-        self._pairs.upsert(weighed, batch_id, remove_if=F.col("weight").isNull())
+    def _writer(self, questions: DataFrame) -> DataStreamWriter:
+        counters = tags.tag_counters(questions, self._targets)
+        return counters.writeStream.outputMode("update").foreachBatch(self._publish)
+
+    def _publish(self, counters: DataFrame, batch_id: int) -> None:
+        with Scratch(self.spark) as scratch:
+            # Spark saves its state while the batch is read, so it is read in full also when it is repeated.
+            counts = tags.co_occurrences(scratch.keep(counters, "counters"), self._catalogue, self.settings)
+            weighed = counts.withColumn("weight", tags.similarity_weight(self.settings))
+            self._pairs.upsert(weighed, batch_id, remove_if=F.col("weight").isNull())
 
     def result(self) -> DataFrame:
         return self._pairs.read()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greenhorn.operators import contests, scores
+from greenhorn.operators.posts import voted_only
 from greenhorn.plans.tables import Tables
 from greenhorn.sources import schemas
 from greenhorn.sources.schemas import Table
@@ -13,19 +14,12 @@ from greenhorn.sources.store import Store
 from greenhorn.sources.versions import AppendTable, KeyedTable
 from greenhorn.streaming.job import MicroBatchJob
 
-EXPERT_FLAGS = Table(
-    "expert_scores",
-    "owner_user_id bigint, tag string, score600 bigint, is_expert boolean",
-    ("owner_user_id", "tag"),
+RUNNING_SCORES = Table(
+    "expert_scores", "owner_user_id bigint, tag string, score600 bigint", ("owner_user_id", "tag")
 )
 CONTEST_SCORES = Table("contest_scores", "id bigint, parent_id bigint, score bigint", ("id",))
 ANSWER_LINKS = schemas.ANSWERS.only("id", "parent_id")
-WAITING_VOTES = Table("waiting_votes", "id bigint, voted timestamp_ntz, net bigint, ballots bigint, accepts bigint")
-
-
-def _add_contest_scores(table: KeyedTable, tallies: DataFrame, batch_id: int) -> None:
-    combined = F.min("parent_id").alias("parent_id"), F.sum("score").alias("score")
-    table.merge(contests.contest_scores(tallies), batch_id, *combined)
+WAITING_VOTES = Table("waiting_votes", "post_id bigint, voted timestamp_ntz, net bigint")
 
 
 class ExpertScoresStream(MicroBatchJob):
@@ -35,29 +29,24 @@ class ExpertScoresStream(MicroBatchJob):
 
     def __init__(self, tables: Tables, folder: str):
         super().__init__(tables, folder)
-        tables.keep("cohort_answers", "top_tag_questions")
-        self._cohort, self._questions = tables.cohort_answers, tables.top_tag_questions
-        self._scores = KeyedTable(self.spark, folder, EXPERT_FLAGS)
+        self._answers = tables.kept("tagged_answers")
+        self._scores = KeyedTable(self.spark, folder, RUNNING_SCORES)
 
     def apply(self, batch_id: int, votes: DataFrame) -> None:
-        tallies = scores.cohort_votes(self._cohort, votes, self.settings)
-        earned = scores.expert_scores(scores.answer_vote_totals(tallies, self.settings), self._questions)
-        self._scores.merge(
-            earned.withColumn("is_expert", scores.is_expert("score600", self.settings)),
-            batch_id,
-            F.sum("score600").alias("score600"),
-            (F.sum("score600") >= self.settings.expert_threshold).alias("is_expert"),
-        )
+        tallies = voted_only(scores.cohort_votes(self._answers, votes, self.settings))
+        earned = tallies.groupBy(*RUNNING_SCORES.key).agg(F.sum("net").alias("score600"))
+        self._scores.merge(earned, batch_id)
 
     def result(self) -> DataFrame:
-        return self._scores.read()
+        return self._scores.read().withColumn("is_expert", scores.is_expert("score600", self.settings))
 
 
 class ContestScoresStream(MicroBatchJob):
     """Keeps each answer's contest score current from a stream of votes and a stream of answers.
 
     New votes are matched with all answers so far. Those that find none wait, tallied by day, and are
-    matched with new answers only. An answer arrives once, so no waiting vote is counted twice.
+    matched with new answers only. An answer arrives once, so no waiting vote is counted twice. A join of
+    the two streams would have to keep every single vote for ever, as either side may be late.
     """
 
     inputs = (schemas.VOTES, ANSWER_LINKS)
@@ -71,14 +60,15 @@ class ContestScoresStream(MicroBatchJob):
 
     def apply(self, batch_id: int, votes: DataFrame, answers: DataFrame) -> None:
         self._answers.append(answers, batch_id)
-        known, fresh = self._answers.read(), contests.daily_ballots(votes)
-        self._waiting.append(fresh.join(known, "id", "left_anti"), batch_id)
-        waited = self._waiting.read(self._waiting.versions(before=batch_id))
-        matched = [
-            contests.contest_votes(posts, self._questions, tallies, self.settings)
-            for posts, tallies in ((known, fresh), (self._answers.read([batch_id]), waited))
-        ]
-        _add_contest_scores(self._scores, DataFrame.unionByName(*matched), batch_id)
+        known, arrived = self._answers.read(), self._answers.read([batch_id])
+        is_for_answer = F.col("post_id") == F.col("id")
+        fresh = contests.daily_ballots(votes).select(WAITING_VOTES.columns)
+        self._waiting.append(fresh.join(known, is_for_answer, "left_anti"), batch_id)
+
+        waiting = self._waiting.read(self._waiting.versions(before=batch_id))
+        due = fresh.unionByName(waiting.join(arrived, is_for_answer, "left_semi"))
+        increments = contests.contest_scores(known, self._questions, due, self.settings)
+        self._scores.merge(increments, batch_id, parent_id=F.min)
 
     def result(self) -> DataFrame:
         return self._scores.read()
@@ -95,27 +85,27 @@ class QuestionContestsStream(MicroBatchJob):
 
     def __init__(self, tables: Tables, folder: str):
         super().__init__(tables, folder)
-        questions = contests.with_acceptance(tables.contest_questions, tables.corpus.answers)
-        self._questions = tables.scratch.keep(questions, "contest_questions")
-        self._competing = tables.keep("competing_answers").competing_answers
+        tables.keep("contest_entries", "decided_questions")
+        self._entries, self._questions = tables.contest_entries, tables.decided_questions
         self._scores = KeyedTable(self.spark, folder, CONTEST_SCORES)
         self._store = Store(self.spark, folder)
         seeded = self.folder / "_seeded"
         if not seeded.exists():
-            self._store.replace(schemas.QUESTION_CONTESTS, self._ranked(self._questions))
+            self._store.replace(schemas.QUESTION_CONTESTS, self._contests(self._entries))
             seeded.write_text("")
 
     def apply(self, batch_id: int, votes: DataFrame) -> None:
-        fresh = contests.daily_ballots(votes)
-        tallies = contests.contest_votes(self._competing, self._questions, fresh, self.settings)
-        _add_contest_scores(self._scores, tallies, batch_id)
-        dated = self._questions.withColumn("day", F.col("creation_date").cast("date"))
-        voted = self._scores.changes(batch_id).select(F.col("parent_id").alias("id"))
-        days = dated.join(voted, "id").select("day").distinct()
-        self._store.replace_dates(schemas.QUESTION_CONTESTS, self._ranked(dated.join(days, "day")))
+        tallies = contests.contest_votes(self._entries, contests.daily_ballots(votes), self.settings)
+        self._scores.merge(contests.net_votes(tallies), batch_id, parent_id=F.min)
+        dated = self._entries.withColumn("day", F.col("creation_date").cast("date"))
+        changed = self._scores.changes(batch_id).withColumnRenamed("id", "answer_id")
+        days = dated.join(changed, "answer_id").select("day").distinct()
+        self._store.replace_dates(schemas.QUESTION_CONTESTS, self._contests(dated.join(days, "day")))
 
     def result(self) -> DataFrame:
         return self._store.read(schemas.QUESTION_CONTESTS)
 
-    def _ranked(self, questions: DataFrame) -> DataFrame:
-        return contests.question_contests(questions, self._competing, self._scores.read())
+    def _contests(self, entries: DataFrame) -> DataFrame:
+        carried = self._scores.read().select(F.col("id").alias("answer_id"), "score")
+        scored = entries.join(carried, "answer_id", "left").fillna(0, "score")
+        return contests.question_contests(scored, self._questions)

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from greenhorn.functions.dates import is_complete, week_start
 from greenhorn.operators.contests import in_complete_weeks, per_tag, with_week
 from greenhorn.operators.graph import EDGE, defeats
-from greenhorn.operators.pagerank import ranks
 from greenhorn.operators.pagerank.iteration import RANKS
+from greenhorn.operators.pagerank.ranks import WeeklyGraphs, edge_ladders, frozen_ranks
 from greenhorn.operators.scores import with_judge_week
 from greenhorn.plans.tables import Tables
 from greenhorn.plans.upkeep import GraphStore, RatingStore
@@ -64,7 +64,7 @@ class WeeklyEdgesStream(StreamJob):
         edges = (
             defeats(timed, "time")
             .groupBy(F.window("time", "7 days"), *EDGE)
-            .agg(F.count("*").alias("weight"))
+            .agg(F.sum("weight").alias("weight"))
             .withColumn("week", F.floor(F.unix_seconds("window.start") / WEEK_SECONDS))
             .withColumn("week_start", week_start("week", self.settings))
         )
@@ -113,16 +113,11 @@ class PageRankStream(MicroBatchJob):
             return
         closing = F.col("week").between(weeks[0], weeks[-1])
         stored = self._graph.read().select(*EDGE, "weight", F.col("last_week").alias("week"))
-        due = self._cohort.where(closing)
+        ladders = edge_ladders(stored.unionByName(edges.where(closing)))
+        latest = self._ranks.read(self._ranks.versions(before=stop)[-1:])
         with Scratch(self.spark) as scratch:
-            solved = ranks.weekly_ranks(
-                ranks.edge_ladders(stored.unionByName(edges.where(closing))),
-                {*ranks.judging_weeks(due, self.settings), weeks[-1]},
-                self.settings,
-                scratch,
-                start=self._ranks.read(self._ranks.versions(before=stop)[-1:]),
-            )
-            self._standings.upsert(ranks.frozen_ranks(due, solved, self.settings), stop)
+            solved = WeeklyGraphs(ladders, self.settings, scratch).ranks(weeks, start=latest)
+            self._standings.upsert(frozen_ranks(self._cohort.where(closing), solved, self.settings), stop)
             self._ranks.append(solved.where(F.col("week") == weeks[-1]), stop)
         self._graph.merge(edges, weeks)
 
