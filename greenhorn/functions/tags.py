@@ -24,6 +24,6 @@ def tags_among(tags: str, names: Iterable[str]) -> Column:
 
 
 def number_for_tag(numbers: Mapping[str, int]) -> Column:
-    """The number that belongs to the row's ``tag``."""
+    """The number that belongs to the row's ``tag``, or null."""
     values = F.lit(list(numbers.values())).cast("array<int>")
     return F.map_from_arrays(tag_array(numbers), values)[F.col("tag")]

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from greenhorn.functions.numeric import signed_exp, signed_log
 from greenhorn.sources.folders import Location
 
-# The ridge penalty weighs as much as this many rows, so it steadies small tables and fades on large ones.
+# The ridge penalty weighs as much as this many rows, which steadies small tables. On large ones it stays
+# at a floor: the features are strongly correlated, and without it the fit takes several times the passes.
 PENALTY_ROWS = 5.0
+PENALTY_FLOOR = 0.002
 # No 64-bit score has a larger logarithm, so predictions stay finite for any input.
 MAX_LOG_SCORE = 44.0
 
@@ -63,7 +65,7 @@ def fit_classifier(train: DataFrame, features: Sequence[str]) -> LinearModel:
     rows, share, varies = _describe(examples)
     if not varies:
         return LinearModel("identity", share, {}, rows)
-    fitted = LogisticRegression(regParam=PENALTY_ROWS / rows, tol=1e-4).fit(examples)
+    fitted = LogisticRegression(regParam=_penalty(rows), tol=1e-4).fit(examples)
     return LinearModel("logistic", fitted.intercept, _named(fitted.coefficients, features), rows)
 
 
@@ -73,10 +75,14 @@ def fit_regression(train: DataFrame, features: Sequence[str]) -> LinearModel:
     rows, mean, varies = _describe(examples)
     if not varies:
         return LinearModel("signed_exp", mean, {}, rows)
-    fitted = LinearRegression(regParam=PENALTY_ROWS / rows).fit(examples)
+    fitted = LinearRegression(regParam=_penalty(rows)).fit(examples)
     return LinearModel("signed_exp", fitted.intercept, _named(fitted.coefficients, features), rows)
 
 
+def _penalty(rows: int) -> float:
+    return max(PENALTY_ROWS / rows, PENALTY_FLOOR)
+
+
 def _log_scaled(features: Sequence[str]) -> Column:
     return F.transform(F.array(*features).cast("array<double>"), signed_log)
 

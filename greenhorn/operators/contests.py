@@ -91,7 +91,7 @@ def with_rank(scored: DataFrame) -> DataFrame:
     """Add the dense ``rank``, the ``entry_index`` by rank and id, and ``entries`` and ``last_rank`` in all.
 
     No task sorts all answers to a question. Answers are counted by score, date and range of ids; only
-    those counts are put in order, and each answer then looks its place up.
+    those counts are put in order, and each answer then looks its place up. ``scored`` is read twice.
     """
     level = ["question_id", "score", "posted", "id_range"]
     leveled = scored.withColumn("id_range", F.shiftright("answer_id", ID_RANGE_BITS))

@@ -52,7 +52,7 @@ class Solver:
             running = self._summary(state).toArrow()
             for rounds in range(1, max_rounds + 1):
                 graphs = F.broadcast(spark.createDataFrame(running))
-                state = spare.keep(self._round(entries, state, graphs), "round")
+                state = spare.keep(self._round(entries, state, graphs, rounds), "round")
                 current.close()
                 current, spare = spare, current
 
@@ -87,7 +87,7 @@ class Solver:
             .join(start.where(F.col("previous") > 0), ["tag", "user_id"], "left")
         )
 
-    def _round(self, entries: DataFrame, state: DataFrame, graphs: DataFrame) -> DataFrame:
+    def _round(self, entries: DataFrame, state: DataFrame, graphs: DataFrame, rounds: int) -> DataFrame:
         """The next ranks of the nodes in ``graphs``. Finished graphs drop out before any shuffle."""
         live, damping = state.join(graphs, GRAPH), self.iteration.model.damping
         shares = live.select(*NODE, F.try_divide("pagerank", "out_weight").alias("share"))
@@ -98,6 +98,8 @@ class Solver:
             .agg(F.sum("before").alias("inflow"))
         )
         rank = (1 - damping + damping * F.col("sink_rank")) / F.col("nodes") + damping * F.col("inflow")
+        if overshoot := self.iteration.overshoot(rounds):
+            rank += overshoot * (rank - F.col("start_value"))
         moved = {"pagerank": rank, "change": F.abs(rank - F.col("pagerank"))}
         return live.join(inflows, NODE).withColumns(moved).select(state.columns)
 
@@ -105,7 +107,7 @@ class Solver:
         if self.iteration.carried:
             settled = F.sum("change") < F.count("*") * self.iteration.model.loose_tolerance
         else:
-            settled = F.max(F.col("change") / F.col("pagerank")) < self.iteration.model.tolerance
+            settled = F.every(F.col("change") < F.col("pagerank") * self.iteration.model.tolerance)
         sink_rank = F.sum(F.when(F.col("out_weight") == 0, F.col("pagerank")).otherwise(0.0))
         return state.groupBy(GRAPH).agg(sink_rank.alias("sink_rank"), settled.alias("converged"))
 

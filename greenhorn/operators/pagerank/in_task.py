@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from greenhorn.functions.tags import number_for_tag
 from greenhorn.operators.pagerank.iteration import RANKS, Iteration
 from greenhorn.operators.partitioning import dealt_to_tasks
-from greenhorn.session import shuffle_partitions
+from greenhorn.session import cores
 
-# Ranks sum to 1, so what flows along the ladders fits 64-bit integers in these units. Differences of integer
-# running sums are exact, where those of floats would lose the digits of small nodes.
-FLOW_UNITS = 2.0**62
+# Ranks sum to 1, so what flows along the ladders fits 64-bit integers in these units. Differences of
+# integer running sums are exact, where those of floats would lose the digits of small nodes.
+FLOW_UNITS = 2.0**61
 
 
 def solve(ladders: DataFrame, sizes: Mapping[str, int], start: DataFrame, iteration: Iteration) -> DataFrame:
@@ -26,7 +26,7 @@ def solve(ladders: DataFrame, sizes: Mapping[str, int], start: DataFrame, iterat
     A tag's share of the lanes is its share of all ``sizes``. Carried ranks have to stay in one lane.
     """
     most = 1 if iteration.carried else max(1, len(iteration.weeks))
-    width, total = shuffle_partitions(ladders.sparkSession), sum(sizes.values())
+    width, total = cores(ladders.sparkSession), sum(sizes.values())
     largest_first = sorted(sizes, key=sizes.get, reverse=True)
     lanes = {tag: min(most, ceil(width * sizes[tag] / total)) for tag in largest_first}
 
@@ -94,25 +94,27 @@ class _History:
             "converged": np.full(nodes, converged),
         }
 
-    def _iterate(self, entries: int, ranks: np.ndarray, iteration: Iteration) -> tuple[np.ndarray, int, bool]:
-        model, nodes, node = iteration.model, len(ranks), self.node[:entries]
+    def _iterate(self, entries: int, start: np.ndarray, iteration: Iteration) -> tuple[np.ndarray, int, bool]:
+        model, nodes, node = iteration.model, len(start), self.node[:entries]
         below_from, below_to = self.ladder_begin[:entries], self.rank_begin[:entries]
         out_weight = np.bincount(node, self.out_weight[:entries])
         sinks = np.flatnonzero(out_weight == 0)
         sends = self.out_weight[:entries] > 0
         share = sends * self.weight[:entries] * FLOW_UNITS / np.maximum(out_weight, 1)[node]
 
-        flow = np.zeros(entries + 1, dtype=np.int64)
+        ranks, flow = start, np.zeros(entries + 1, dtype=np.int64)
         for rounds in range(1, model.max_rounds + 1):
             np.cumsum((ranks[node] * share).astype(np.int64), out=flow[1:])
             inflow = np.bincount(node, flow[below_to] - flow[below_from]) / FLOW_UNITS
             jump = (1 - model.damping + model.damping * ranks[sinks].sum()) / nodes
             last, ranks = ranks, jump + model.damping * inflow
+            if overshoot := iteration.overshoot(rounds):
+                ranks += overshoot * (ranks - start)
             change = np.abs(ranks - last)
             if iteration.carried:
                 settled = change.sum() < nodes * model.loose_tolerance
             else:
-                settled = (change / ranks).max() < model.tolerance
+                settled = (change < ranks * model.tolerance).all()
             if settled:
                 return ranks, rounds, True
         return ranks, model.max_rounds, False

@@ -17,6 +17,9 @@ RANKS = Table(
     tuple(NODE),
 )
 
+# A multiple of the lengths of nearly all closed cycles: self-loops, pairs and triangles.
+EXTRAPOLATED_ROUND = 6
+
 
 @dataclass(frozen=True)
 class Iteration:
@@ -36,3 +39,15 @@ class Iteration:
     model: PageRankSettings
     weeks: Sequence[int]
     carried: bool
+
+    def overshoot(self, rounds: int) -> float:
+        """After ``rounds`` rounds, by which share of their way from the start the ranks are pushed further.
+
+        Users who only ever lose to each other trap rank, and its error then shrinks by no more than the
+        damping per round. One push of this size removes that part of the error, which saves such graphs
+        about a quarter of their rounds (power extrapolation; Haveliwala and others, 2003).
+        """
+        if self.carried or not rounds == EXTRAPOLATED_ROUND < self.model.max_rounds:
+            return 0.0
+        remaining = self.model.damping**rounds
+        return remaining / (1 - remaining)

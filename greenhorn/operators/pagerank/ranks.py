@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greenhorn.functions.numeric import or_zero
 from greenhorn.operators.contests import in_complete_weeks, per_tag
 from greenhorn.operators.pagerank import by_joins, in_task
-from greenhorn.operators.pagerank.iteration import NODE, Iteration
+from greenhorn.operators.pagerank.iteration import GRAPH, NODE, Iteration
 from greenhorn.operators.scores import with_judge_week
 from greenhorn.settings import Settings
 from greenhorn.sources.scratch import Scratch
@@ -69,7 +68,14 @@ class WeeklyGraphs:
         self._large_tags = [tag for tag, entries, _ in sizes if entries > bound]
         self._has_long_ladders = any(rungs > bound for _, _, rungs in sizes)
 
-    def ranks(self, weeks: Iterable[int], start: DataFrame | None = None, carried: bool = False) -> DataFrame:
+    def ranks(
+        self,
+        weeks: Iterable[int],
+        *,
+        start: DataFrame | None = None,
+        carried: bool = False,
+        cohort: DataFrame | None = None,
+    ) -> DataFrame:
         """PageRank in each tag's graph of each of ``weeks``, as a stored table.
 
         There is a row per ``(tag, week, user_id)`` with ``pagerank``, ``scaled`` (times the number of
@@ -79,31 +85,32 @@ class WeeklyGraphs:
         Args:
             start: Ranks ``(tag, user_id, pagerank)`` of an earlier graph to start from.
             carried: The stopping rule; see :class:`Iteration`.
+            cohort: If given, settled graphs before the last week keep only the users judged in them.
         """
-        with self._solved(weeks, start, carried) as ranks:
-            return self.scratch.keep(ranks, "ranks")
+        iteration = Iteration(self.settings.pagerank, sorted(weeks), carried)
+        ranks, unsettled = self._solve(iteration, start), ~F.col("converged")
+        if cohort is not None:
+            is_latest = F.col("week").isin(iteration.weeks[-1:])
+            judged = ranks.join(with_judge_week(cohort, self.settings), NODE, "left")
+            ranks = judged.where(F.col("judge_date").isNotNull() | is_latest | unsettled).select(ranks.columns)
+        ranks = self.scratch.keep(ranks, "ranks")
+
+        if graphs := ranks.where(unsettled).select(GRAPH).distinct().collect():
+            listing = ", ".join(f"{tag} in week {week}" for tag, week in sorted(graphs))
+            log.warning("PageRank did not settle within %d rounds for %s", iteration.model.max_rounds, listing)
+        return ranks
 
     def standings(self, cohort: DataFrame, carried: bool = False) -> DataFrame:
-        """The :func:`frozen_ranks` of a cohort as a stored table. The other ranks are never written."""
-        with self._solved(self.settings.weeks, None, carried) as ranks:
-            return self.scratch.keep(frozen_ranks(cohort, ranks, self.settings), "standings")
+        """The :func:`frozen_ranks` of a cohort over all complete weeks. ``cohort`` is read twice."""
+        return frozen_ranks(cohort, self.ranks(self.settings.weeks, carried=carried, cohort=cohort), self.settings)
 
-    @contextmanager
-    def _solved(self, weeks: Iterable[int], start: DataFrame | None, carried: bool) -> Iterator[DataFrame]:
-        """The ranks, to be computed once inside the block. Unsettled graphs are reported after it."""
-        iteration = Iteration(self.settings.pagerank, sorted(weeks), carried)
+    def _solve(self, iteration: Iteration, start: DataFrame | None) -> DataFrame:
         if start is None:
             start = self._ladders.limit(0).withColumn("pagerank", F.lit(0.0))
         start = start.select("tag", "user_id", F.col("pagerank").alias("previous"))
-
         is_large = F.col("tag").isin(self._large_tags)
         ranks = in_task.solve(self._ladders.where(~is_large), self._small_tags, start, iteration)
-        if self._large_tags:
-            solver = by_joins.Solver(iteration, self._has_long_ladders)
-            ranks = ranks.unionByName(solver.solve(self._ladders.where(is_large), start, self.scratch))
-
-        report = Observation()
-        unsettled = F.when(~F.col("converged"), F.format_string("%s in week %d", "tag", "week"))
-        yield ranks.observe(report, F.array_join(F.sort_array(F.collect_set(unsettled)), ", ").alias("graphs"))
-        if graphs := report.get.get("graphs"):
-            log.warning("PageRank did not settle within %d rounds for %s", iteration.model.max_rounds, graphs)
+        if not self._large_tags:
+            return ranks
+        solver = by_joins.Solver(iteration, self._has_long_ladders)
+        return ranks.unionByName(solver.solve(self._ladders.where(is_large), start, self.scratch))

@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 from greenhorn.functions.tags import number_for_tag
 from greenhorn.session import cores, shuffle_partitions
 
+# With this many tasks per core, splits of unequal cost even out by themselves.
+WAVES = 4
+
+
+def spread_evenly(rows: DataFrame) -> DataFrame:
+    """Shuffle rows by their unique ``id``, into partitions that adaptive execution will not merge."""
+    return rows.repartition(max(shuffle_partitions(rows.sparkSession), cores(rows.sparkSession)), "id")
+
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores. A larger one is not shuffled."""
-    wanted = cores(scan.sparkSession)
-    return scan if scan.rdd.getNumPartitions() >= wanted else scan.repartition(wanted, "id")
+    """Spread a scan that has too few splits to keep the cores busy. A larger one is not shuffled."""
+    return scan if scan.rdd.getNumPartitions() >= WAVES * cores(scan.sparkSession) else spread_evenly(scan)
 
 
 def dealt_to_tasks(rows: DataFrame, part: str, parts_per_tag: Mapping[str, int]) -> GroupedData:
@@ -25,6 +32,6 @@ def dealt_to_tasks(rows: DataFrame, part: str, parts_per_tag: Mapping[str, int])
     Hashing would leave some tasks idle and give others several.
     """
     *firsts, groups = accumulate(parts_per_tag.values(), initial=0)
-    tasks = max(1, min(groups, 2 * shuffle_partitions(rows.sparkSession)))
+    tasks = max(1, min(groups, 2 * cores(rows.sparkSession)))
     task = (number_for_tag(dict(zip(parts_per_tag, firsts))) + F.col(part)).cast("int")
     return rows.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", "tag", part)

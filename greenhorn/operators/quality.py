@@ -1,4 +1,4 @@
-"""The text of answers. Nothing here shuffles: each body is handled in the task that holds it."""
+"""The text of answers. Words are never shuffled: each body is measured in the task that holds it."""
 
 from __future__ import annotations
 
@@ -6,6 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greenhorn.functions import text
+from greenhorn.operators.partitioning import spread_evenly
+from greenhorn.operators.scores import answers_in_reach, observed_answers
+from greenhorn.settings import Settings
+
+
+def early_bodies(answers: DataFrame, users: DataFrame, settings: Settings) -> DataFrame:
+    """``(id, body)`` of the answers from the observation period.
+
+    They are chosen on the narrow columns. The bodies, which are most of the corpus and most of the work,
+    then move once and by their own id, so that neither a busy author nor a busy month slows one task.
+    """
+    early = observed_answers(answers, users, settings, settings.period_days)
+    bodies = answers_in_reach(answers, settings, settings.period_days).select("id", "body")
+    return spread_evenly(bodies.join(early, "id", "left_semi"))
 
 
 def answer_plain_text(answers: DataFrame) -> DataFrame:

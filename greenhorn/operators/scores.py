@@ -18,14 +18,18 @@ from greenhorn.settings import Settings
 COHORT_COLUMNS = ["id", "parent_id", "owner_user_id", "signup", "span"]
 
 
+def answers_in_reach(answers: DataFrame, settings: Settings, days: int) -> DataFrame:
+    """Individually owned answers up to ``days`` days after the signup cutoff. The scan skips later ones."""
+    return created_by(individually_owned(answers), settings.signup_cutoff, days + 1)
+
+
 def observed_answers(answers: DataFrame, users: DataFrame, settings: Settings, days: int) -> DataFrame:
     """Individually owned answers from the first ``days`` days of users who signed up by the cutoff.
 
-    All columns of ``answers`` stay, and ``signup`` and ``span`` are added. The bound on the answers' own
-    dates follows from the other two; stating it lets the scan skip later data.
+    All columns of ``answers`` stay, and ``signup`` and ``span`` are added.
     """
-    recent_enough = created_by(individually_owned(answers), settings.signup_cutoff, days + 1)
-    return within_days_of_signup(recent_enough, created_by(users, settings.signup_cutoff), days)
+    cohort = created_by(users, settings.signup_cutoff)
+    return within_days_of_signup(answers_in_reach(answers, settings, days), cohort, days)
 
 
 def cohort_answers(answers: DataFrame, users: DataFrame, settings: Settings) -> DataFrame:

@@ -44,24 +44,16 @@ def skill_feature(roster: DataFrame, history: DataFrame, settings: Settings) ->
 
     Users who are judged outside the complete weeks keep the roster's ``ts``; no earlier week stands in.
     """
-    updates = history.select(
-        *PLAYER,
-        "week",
-        conservative_skill().alias("new_ts"),
-        F.col("mu").alias("new_mu"),
-        F.col("sigma").alias("new_sigma"),
-    )
-    week = F.col("week")
-    by_judge_week = F.when(is_complete("judge_week", settings) & (week <= F.col("judge_week")), week)
-    latest = [
-        F.coalesce(F.max_by(f"new_{name}", among), F.first(name)).alias(name)
-        for name, among in (("ts", by_judge_week), ("mu", week), ("sigma", week))
-    ]
+    rating = F.struct("week", conservative_skill().alias("ts"), "mu", "sigma")
+    # A career has one element per week at most.
+    careers = history.groupBy(PLAYER).agg(F.collect_list(rating).alias("career"))
+    by_judge_week = F.filter("career", lambda held: held["week"] <= F.col("judge_week"))
+    frozen = F.when(is_complete("judge_week", settings), F.array_max(by_judge_week)["ts"])
+    final = [F.coalesce(F.array_max("career")[name], name).alias(name) for name in ("mu", "sigma")]
     return (
         roster.withColumn("judge_week", week_of("judge_date", settings))
-        .join(updates, PLAYER, "left")
-        .groupBy(*PLAYER, "judge_date")
-        .agg(*latest)
+        .join(careers, PLAYER, "left")
+        .select(*PLAYER, "judge_date", F.coalesce(frozen, "ts").alias("ts"), *final)
     )
 
 

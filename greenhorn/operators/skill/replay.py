@@ -7,7 +7,8 @@ a slice revealed about a player is chained through that player's slices to give
 parallel-in-time integration (Lions, Maday and Turinici, 2001).
 
 After pass k the first k slices are exact, so as many passes as there are slices give the result of an
-unbroken replay. In a long history the seats stop moving much sooner. A tag of one slice needs one pass.
+unbroken replay. A long history settles far sooner, since the ratings' error roughly halves in each pass
+however many slices there are. A tag of one slice needs one pass.
 """
 
 from __future__ import annotations
@@ -16,18 +17,19 @@ import logging
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import reduce
-from itertools import count
 from math import ceil, sqrt
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from greenhorn.functions.tags import number_for_tag
 from greenhorn.operators.contests import in_complete_weeks, per_tag
 from greenhorn.operators.ordering import with_total_before
 from greenhorn.operators.partitioning import dealt_to_tasks
 from greenhorn.operators.skill.match import MatchRater
+from greenhorn.session import shuffle_partitions
 from greenhorn.settings import Settings, SkillSettings
 from greenhorn.sources.scratch import Scratch
 
@@ -37,18 +39,18 @@ PLAYER = ["tag", "user_id"]
 SEAT = ["tag", "slice", "user_id"]
 TIME_ORDER = ["creation_date", "id"]
 
-SEAT_DDL = "tag string, slice bigint, user_id bigint, mu double, sigma double"
-PLAYED_TYPES = {"user_id": "int64", "mu": "double", "sigma": "double", "week": "int64", "games": "int64"}
+SEATS_DDL = "tag string, slice bigint, user_id bigint, mu double, sigma double, moved double"
+# A played slice gives each user's rating at the end of each week, and an *exit* row without a week for each
+# seat: the rating at the end of the slice, beside the seat and the number of games in between.
+PLAYED = pa.schema(
+    [(name, pa.int64()) for name in ("user_id", "week")]
+    + [(name, pa.float64()) for name in ("mu", "sigma", "seat_mu", "seat_sigma")]
+    + [("games", pa.int64()), ("slice", pa.int64()), ("tag", pa.string())]
+)
 
 
 def replay(
-    contests: DataFrame,
-    start: DataFrame,
-    settings: Settings,
-    scratch: Scratch,
-    *,
-    min_slices: int = 1,
-    max_passes: int | None = None,
+    contests: DataFrame, start: DataFrame, settings: Settings, scratch: Scratch, min_slices: int = 1
 ) -> DataFrame:
     """``(tag, user_id, week, mu, sigma)`` at the end of each week in which a user's rating was updated.
 
@@ -57,7 +59,6 @@ def replay(
         start: ``(tag, user_id, mu, sigma)`` of every answerer before the first of ``contests``. Askers
             who are not in it play at the model's fixed rating for the unrated.
         min_slices: Cut every tag into this many slices, even if fewer would fit the tasks.
-        max_passes: Stop after this many passes, which makes the ratings approximate.
     """
     model, matches = settings.skill, _matches(contests, settings)
     sizes = sorted(matches.groupBy("tag").sum("entries").collect(), key=lambda row: -row[1])
@@ -70,7 +71,7 @@ def replay(
     placed = with_total_before(matches, ["tag"], TIME_ORDER, "entries", scratch)
     number = F.floor(F.col("before") / F.col("total") * number_for_tag(slices))
     matches = scratch.keep(placed.select(*matches.columns, number.alias("slice")), "slices")
-    played = _play_until_settled(matches, _first_seats(matches, start), slices, max_passes, model, scratch)
+    played = _play_until_settled(matches, _first_seats(matches, start), slices, model, scratch)
     return played.groupBy(*PLAYER, "week").agg(*[F.max_by(x, "slice").alias(x) for x in ("mu", "sigma")])
 
 
@@ -88,41 +89,34 @@ def _first_seats(matches: DataFrame, start: DataFrame) -> DataFrame:
 
 
 def _play_until_settled(
-    matches: DataFrame,
-    seats: DataFrame,
-    slices: Mapping[str, int],
-    max_passes: int | None,
-    model: SkillSettings,
-    scratch: Scratch,
+    matches: DataFrame, seats: DataFrame, slices: Mapping[str, int], model: SkillSettings, scratch: Scratch
 ) -> DataFrame:
-    """Each tag's rows from its last pass. A tag whose slices fit together is not played again."""
-    tag, running, results = F.col("tag"), dict(slices), []
-    seats = scratch.keep(seats, "seats")
-    for passes in count(1):
-        played = _play(matches.where(tag.isin(*running)), seats.where(tag.isin(*running)), running, model)
-        inexact = [name for name, cuts in running.items() if passes < min(cuts, max_passes or cuts)]
-        moved = {}
-        if inexact:
-            played = scratch.keep(played, "played")
-            seats = scratch.keep(_next_seats(seats.where(tag.isin(inexact)), played, model), "seats")
-            moved = dict(seats.groupBy("tag").max("moved").collect())
-            log.info("rating pass %d moved the seats by at most %s", passes, moved)
-        running = {name: cuts for name, cuts in running.items() if moved.get(name, 0) > model.tolerance}
-        results.append(played.where(~tag.isin(list(running))))
-        if not running:
-            return reduce(DataFrame.unionByName, results)
+    """Each slice's weekly ratings from its last pass. Slices before a tag's first moved seat are finished."""
+
+    def from_slice(first: Mapping[str, int]) -> Column:
+        return F.coalesce(F.col("slice") >= number_for_tag(first), F.lit(False))
+
+    unsettled, finished, is_exit = dict.fromkeys(slices, 0), [], F.col("week").isNull()
+    while unsettled:
+        is_open = from_slice(unsettled)
+        played = scratch.keep(_play(matches.where(is_open), seats.where(is_open), slices, model), "played")
+        seats = scratch.keep(_next_seats(played.where(is_exit), model), "seats")
+        unsettled = dict(seats.where(F.col("moved") > model.tolerance).groupBy("tag").min("slice").collect())
+        finished.append(played.where(~is_exit & ~from_slice(unsettled)))
+        log.info("after rating pass %d, the first unsettled slices are %s", len(finished), unsettled)
+    return reduce(DataFrame.unionByName, finished)
 
 
 def _play(matches: DataFrame, seats: DataFrame, slices: Mapping[str, int], model: SkillSettings) -> DataFrame:
-    """Play all slices. A row holds a user's rating after a week, and their ``games`` in the slice so far."""
+    """Play every slice from its seats. The result has the columns of ``PLAYED``."""
 
     def play_slice(key: tuple[pa.Scalar, ...], contests: pa.Table, seated: pa.Table) -> pa.Table:
+        _, tag, number = (value.as_py() for value in key)
         rater, unrated = MatchRater(model), (model.unrated_mu, model.unrated_sigma)
-        ratings = {user: (mu, sigma) for user, mu, sigma in _rows(seated, "user_id", "mu", "sigma")}
-        games, weekly = Counter(), {}
+        entered = {user: (mu, sigma) for user, mu, sigma in _rows(seated, "user_id", "mu", "sigma")}
+        ratings, games, weekly = dict(entered), Counter(), {}
         contests = contests.sort_by([(name, "ascending") for name in TIME_ORDER])
-        columns = ["week", "rank_id", "rank", "winner_id", "asker_id"]
-        for week, users, ranks, winner, asker in _rows(contests, *columns):
+        for week, users, ranks, winner, asker in _rows(contests, "week", "rank_id", "rank", "winner_id", "asker_id"):
             if winner is not None:
                 ratings[winner], _ = rater.duel(ratings[winner], ratings.get(asker, unrated))
                 games[winner] += 1
@@ -133,27 +127,31 @@ def _play(matches: DataFrame, seats: DataFrame, slices: Mapping[str, int], model
                     ratings[user] = rating
                     games[user] += 1
             for user in users:
-                weekly[user, week] = (user, *ratings[user], week, games[user])
-        _, tag, number = (pa.repeat(value, len(weekly)) for value in key)
-        return pa.table({"tag": tag, "slice": number, **_arrays(list(weekly.values()), PLAYED_TYPES)})
+                weekly[user, week] = ratings[user]
+
+        rows = [(*user_week, *rating, None, None, None, number, tag) for user_week, rating in weekly.items()]
+        if slices[tag] > 1:
+            rows += [(user, None, *ratings[user], *seat, games[user], number, tag) for user, seat in entered.items()]
+        return pa.table(list(zip(*rows)), schema=PLAYED)
 
     # Both sides descend from the contests. Fresh names keep Spark from confusing their columns.
     seats = seats.select(*SEAT, "mu", "sigma").toDF(*SEAT, "mu", "sigma")
     grouped = dealt_to_tasks(matches, "slice", slices).cogroup(dealt_to_tasks(seats, "slice", slices))
-    return grouped.applyInArrow(play_slice, f"{SEAT_DDL}, week bigint, games bigint")
+    return grouped.applyInArrow(play_slice, from_arrow_schema(PLAYED))
 
 
-def _next_seats(seats: DataFrame, played: DataFrame, model: SkillSettings) -> DataFrame:
+def _next_seats(exits: DataFrame, model: SkillSettings) -> DataFrame:
     """Chain each player's slices into new seats, and note how far each seat has ``moved``.
 
     Dividing the rating with which a player left a slice by the one with which they entered it, after
     drift, leaves the slice's evidence as a Gaussian. Multiplying the new seat by it predicts the next seat.
-    If the seat has not moved, that is exactly the rating with which the player left.
+    If the seat has not moved, that is exactly the rating with which the player left. A player has at most
+    one row per slice, however busy they are.
     """
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         player = mu = sigma = None
-        columns = [*PLAYER, "mu", "sigma", "end_mu", "end_sigma", "games"]
+        columns = [*PLAYER, "seat_mu", "seat_sigma", "mu", "sigma", "games"]
         for batch in batches:
             reseated = []
             for tag, user, old_mu, old_sigma, end_mu, end_sigma, games in _rows(batch, *columns):
@@ -165,21 +163,11 @@ def _next_seats(seats: DataFrame, played: DataFrame, model: SkillSettings) -> Da
                     new, old, end = 1 / (sigma**2 + drift), 1 / (old_sigma**2 + drift), 1 / end_sigma**2
                     precision = new - old + end
                     mu, sigma = (mu * new - old_mu * old + end_mu * end) / precision, sqrt(1 / precision)
-            ratings = _arrays(reseated, {"mu": "double", "sigma": "double", "moved": "double"})
-            yield pa.record_batch({**{name: batch[name] for name in SEAT}, **ratings})
+            yield pa.record_batch([*batch.select(SEAT).columns, *zip(*reseated)], [*SEAT, "mu", "sigma", "moved"])
 
-    ends = played.groupBy(SEAT).agg(
-        F.max_by("mu", "week").alias("end_mu"),
-        F.max_by("sigma", "week").alias("end_sigma"),
-        F.max("games").alias("games"),
-    )
-    careers = seats.join(ends, SEAT, "left").repartition(*PLAYER).sortWithinPartitions(*PLAYER, "slice")
-    return careers.mapInArrow(chain, f"{SEAT_DDL}, moved double")
+    careers = exits.repartition(shuffle_partitions(exits.sparkSession), *PLAYER)
+    return careers.sortWithinPartitions(*PLAYER, "slice").mapInArrow(chain, SEATS_DDL)
 
 
 def _rows(table: pa.Table | pa.RecordBatch, *names: str) -> Iterator[tuple]:
     return zip(*(table[name].to_pylist() for name in names))
-
-
-def _arrays(rows: list[tuple], types: Mapping[str, str]) -> dict[str, pa.Array]:
-    return {name: pa.array([row[at] for row in rows], kind) for at, (name, kind) in enumerate(types.items())}

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from greenhorn.operators import contests, features, graph, quality, scores, tags
 from greenhorn.operators.pagerank.ranks import WeeklyGraphs, contest_ladders
-from greenhorn.operators.partitioning import on_all_cores
 from greenhorn.operators.posts import comments_as_posts, created_by
 from greenhorn.operators.skill import ratings
 from greenhorn.operators.skill.replay import replay
@@ -153,8 +152,8 @@ class Tables:
     @cached_property
     def content_quality(self) -> DataFrame:
         """Text measures of early answers."""
-        answers, period = on_all_cores(self.corpus.answers), self.settings.period_days
-        return quality.content_quality(scores.observed_answers(answers, self.corpus.users, self.settings, period))
+        bodies = quality.early_bodies(self.corpus.answers, self.corpus.users, self.settings)
+        return quality.content_quality(bodies)
 
     @cached_property
     def related_answers(self) -> DataFrame:
@@ -245,7 +244,7 @@ class Tables:
         """A row per entry, with its rank."""
         if "question_contests" in self._stored:
             return contests.unfold_entries(self.question_contests)
-        return contests.with_rank(self.scored_entries)
+        return contests.with_rank(self.kept("scored_entries"))
 
     @cached_property
     def question_contests(self) -> DataFrame:
@@ -272,7 +271,7 @@ class Tables:
     @cached_property
     def pagerank_feature(self) -> DataFrame:
         """Each labelled user's frozen PageRank."""
-        return self.graphs.standings(self.judge_cohort)
+        return self.graphs.standings(self.keep("expert_scores").judge_cohort)
 
     @cached_property
     def starting_ratings(self) -> DataFrame:

@@ -4,9 +4,28 @@ Those that store tables do so in scratch space, which lasts as long as the sessi
 :mod:`greenhorn.plans` and :mod:`greenhorn.streaming` with folders of your own.
 """
 
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
 from datetime import date
+from importlib import import_module
+
+from pyspark.sql import DataFrame
 
 from greenhorn.settings import Settings
 
 # For an extract that runs through the end of 2010. Every entry point takes other settings as well.
 DEFAULTS = Settings(run_date=date(2011, 1, 1))
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """All entry points: the public functions of this package's modules."""
+    names = [found.name for found in pkgutil.iter_modules(__path__, f"{__name__}.") if not found.ispkg]
+    return {
+        name: function
+        for module in names
+        for name, function in inspect.getmembers(import_module(module), inspect.isfunction)
+        if function.__module__ == module and not name.startswith("_")
+    }

@@ -54,5 +54,5 @@ def pagerank_warm_start(
 
 def pagerank_weekly_replay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The frozen PageRank from ranks carried week to week with a loose stop, not solved fully each week."""
-    tables = Tables.open(spark, data_dir, settings)
+    tables = Tables.open(spark, data_dir, settings).keep("expert_scores", "scored_entries")
     return tables.graphs.standings(tables.judge_cohort, carried=True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from greenhorn.operators.skill import ratings
@@ -41,22 +43,17 @@ def rate_contests(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def skill_ratings_parallel(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, slices: int = 16, passes: int = 3
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, slices: int = 16, tolerance: float = 0.5
 ) -> DataFrame:
-    """Approximate final and frozen skill, from a few passes over each tag's time slices side by side.
+    """Approximate final and frozen skill, with each tag's history rated in time slices side by side.
 
-    The columns are those of the exact skill feature. The time taken is that of ``passes`` slices, however
-    long the largest tag's history is.
+    The columns are those of the exact skill feature. Passes end once no rating that one slice hands to the
+    next moves by more than ``tolerance``, which takes about four. That is more work in all than the exact
+    replay, but no task plays more than a slice, so it pays where cores would wait for the largest tag.
     """
     tables = Tables.open(spark, data_dir, settings).keep("question_contests")
-    history = replay(
-        tables.question_contests,
-        tables.starting_ratings,
-        settings,
-        tables.scratch,
-        min_slices=slices,
-        max_passes=passes,
-    )
+    rough = replace(settings, skill=replace(settings.skill, tolerance=tolerance))
+    history = replay(tables.question_contests, tables.starting_ratings, rough, tables.scratch, slices)
     return ratings.skill_feature(tables.rating_roster, history, settings)
 
 

@@ -1,5 +1,8 @@
+-- DuckDB lower-cases letter by letter, so the dotted capital I and the final sigma are mapped first.
 SELECT id,
-       lower(body)
+       replace(body, 'İ', 'i' || chr(775))
+           .regexp_replace('(\pL)Σ(\PL|$)', '\1ς\2', 'g')
+           .lower()
            .replace(chr(10), ' ')
            .regexp_replace('<br>|<hr>', ' ', 'g')
            .regexp_replace('<(kb|co|su|pr|a|bl).*?>.*?</(kb|co|su|pr|a|bl).*?>', ' ', 'gs')

@@ -7,7 +7,7 @@ one overwrites its leftovers. The step's number is a micro-batch id or a week, w
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,5 +108,5 @@ class KeyedTable:
         return versions[max(len(versions) - 1, 0) // self.SNAPSHOT_EVERY * self.SNAPSHOT_EVERY :]
 
     def _latest_per_key(self, rows: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct(*rows.columns), "version").alias("latest")
-        return rows.groupBy(self._key).agg(latest).select("latest.*")
+        latest = [F.max_by(name, "version").alias(name) for name in rows.columns if name not in self._key]
+        return rows.groupBy(self._key).agg(*latest)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from greenhorn.functions.numeric import sum_where
 from greenhorn.operators import quality, scores, tags
 from greenhorn.operators.features import TALK_FEATURES
+from greenhorn.operators.partitioning import spread_evenly
 from greenhorn.operators.posts import comments_as_posts, within_days_of_signup
 from greenhorn.plans.tables import Tables
 from greenhorn.sources import schemas
@@ -38,7 +39,8 @@ class ContentQualityStream(StreamJob):
 
     def _writer(self, answers: DataFrame) -> DataStreamWriter:
         early = scores.observed_answers(answers, self._users, self.settings, self.settings.period_days)
-        return quality.content_quality(early).writeStream.format("parquet").option("path", self._output.path)
+        measured = quality.content_quality(spread_evenly(early))
+        return measured.writeStream.format("parquet").option("path", self._output.path)
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(schemas.CONTENT_QUALITY.ddl).parquet(self._output.path)

@@ -114,10 +114,10 @@ class PageRankStream(MicroBatchJob):
         closing = F.col("week").between(weeks[0], weeks[-1])
         stored = self._graph.read().select(*EDGE, "weight", F.col("last_week").alias("week"))
         ladders = edge_ladders(stored.unionByName(edges.where(closing)))
-        latest = self._ranks.read(self._ranks.versions(before=stop)[-1:])
+        due, latest = self._cohort.where(closing), self._ranks.read(self._ranks.versions(before=stop)[-1:])
         with Scratch(self.spark) as scratch:
-            solved = WeeklyGraphs(ladders, self.settings, scratch).ranks(weeks, start=latest)
-            self._standings.upsert(frozen_ranks(self._cohort.where(closing), solved, self.settings), stop)
+            solved = WeeklyGraphs(ladders, self.settings, scratch).ranks(weeks, start=latest, cohort=due)
+            self._standings.upsert(frozen_ranks(due, solved, self.settings), stop)
             self._ranks.append(solved.where(F.col("week") == weeks[-1]), stop)
         self._graph.merge(edges, weeks)
 
