@@ -25,11 +25,11 @@ def _walk(edges: Counter) -> tuple[list[int], np.ndarray]:
     return nodes, (weights / weights.sum(axis=1, keepdims=True)).T
 
 
-def pagerank(edges: Counter) -> dict[int, float]:
+def pagerank(edges: Counter, damping: float = 0.85) -> dict[int, float]:
     """The fixed point, from a direct linear solve."""
     nodes, walk = _walk(edges)
-    size = len(nodes)
-    return dict(zip(nodes, np.linalg.solve(np.eye(size) - 0.85 * walk, np.full(size, 0.15 / size)).tolist()))
+    jump = np.full(len(nodes), (1 - damping) / len(nodes))
+    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - damping * walk, jump).tolist()))
 
 
 def loose_pagerank(edges: Counter, earlier: dict[int, float], max_rounds: int = 200) -> tuple[dict, dict, int]:

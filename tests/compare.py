@@ -23,11 +23,10 @@ def _same(found, expected, absolute: float, relative: float) -> bool:
 
 
 def assert_same(
-    found: DataFrame, expected: DataFrame | pa.Table, absolute: float = 1e-9, relative: float = 1e-9
+    found: DataFrame | pa.Table, expected: DataFrame | pa.Table, absolute: float = 1e-9, relative: float = 1e-9
 ) -> None:
     """Equal column names, types and rows. Rows are matched by their values other than floats."""
-    found = found.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (found, expected))
     assert [(f.name, _kind(f)) for f in found.schema] == [(f.name, _kind(f)) for f in expected.schema]
     assert found.num_rows == expected.num_rows, f"{found.num_rows} rows, expected {expected.num_rows}"
     for row, wanted in zip(_in_order(found.to_pylist()), _in_order(expected.to_pylist())):
