@@ -1,118 +1,143 @@
-"""PageRank for tags of any size: each round is a join, a running sum per ladder and an aggregation.
+"""PageRank for a tag of any size: each round is a join, a running sum per ladder and an aggregation.
 
-Every round's ranks are written to shared storage, so a lost executor costs at most that round. Only one
-summary row per graph, that is per top tag and week, is collected and broadcast.
+Several weekly graphs are iterated together. Each is a *column* of the same rows, so the entries are joined
+and sorted once per round and not once per week. Every round's ranks are written to shared storage, which
+cuts the lineage and means that a lost executor costs at most that round. Only one row of totals is collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from itertools import batched
 
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from greenhorn.operators.pagerank.iteration import GRAPH, NODE, RANKS, Iteration
+from greenhorn.operators.pagerank.iteration import RANKS, Iteration
 from greenhorn.sources.scratch import Scratch
 
-LADDER = [*GRAPH, "ladder"]
+USER = ["tag", "user_id"]
 
 
-@dataclass(frozen=True)
-class Solver:
-    """Power iteration on tables.
+def solve(ladders: DataFrame, longest: int, start: DataFrame, iteration: Iteration, scratch: Scratch) -> DataFrame:
+    """Solve one tag, whose longest ladder has ``longest`` rows, in passes that each start from the last."""
+    folder = scratch.folder("joined_ranks")
+    ranks = scratch.spark.createDataFrame([], RANKS.ddl)
+    for weeks in batched(iteration.weeks, 1 if iteration.carried else iteration.model.weeks_per_pass):
+        _Pass(ladders, longest, weeks, iteration).append_ranks(start, folder)
+        ranks = scratch.spark.read.schema(RANKS.ddl).parquet(folder)
+        start = ranks.where(F.col("week") == weeks[-1]).select(*USER, F.col("pagerank").alias("previous"))
+    return ranks
 
-    Attributes:
-        iteration: The weeks to solve and the stopping rule.
-        has_long_ladders: Whether any single ladder is too long for one task to sort.
+
+class _Pass:
+    """Power iteration on the graphs of some weeks.
+
+    Its state has a row per user. For the i-th week it holds ``out_i`` (outgoing weight), ``start_i``,
+    ``rank_i`` and ``change_i``; the last three are null if the user is no node of that graph.
     """
 
-    iteration: Iteration
-    has_long_ladders: bool
-
-    def solve(self, ladders: DataFrame, start: DataFrame, scratch: Scratch) -> DataFrame:
-        """Solve the weeks in passes, each of which starts from the last ranks of the pass before."""
-        folder = scratch.folder("joined_ranks")
-        reader = scratch.spark.read.schema(RANKS.ddl)
-        step = 1 if self.iteration.carried else self.iteration.model.weeks_per_pass
-        for offset in range(0, len(self.iteration.weeks), step):
-            weeks = self.iteration.weeks[offset : offset + step]
-            for finished in self._iterate(_in_each_graph(ladders, weeks), start):
-                finished.write.mode("append").parquet(folder)
-            latest = reader.parquet(folder).where(F.col("week") == weeks[-1])
-            start = latest.select("tag", "user_id", F.col("pagerank").alias("previous"))
-        return reader.parquet(folder)
-
-    def _iterate(self, entries: DataFrame, start: DataFrame) -> Iterator[DataFrame]:
-        """Yield the result rows of graphs as they finish. Each must be used before the next is asked for."""
-        spark, max_rounds = entries.sparkSession, self.iteration.model.max_rounds
+    def __init__(self, ladders: DataFrame, longest: int, weeks: Sequence[int], iteration: Iteration):
+        self.ladders = ladders.where(F.col("week") <= weeks[-1])
+        self.has_long_ladders = longest > iteration.model.task_entries
+        self.weeks = weeks
+        self.iteration = iteration
+
+    def append_ranks(self, start: DataFrame, folder: str) -> None:
+        """Iterate until all graphs have settled or the rounds run out, and write their ranks."""
+        spark = self.ladders.sparkSession
         with Scratch(spark) as current, Scratch(spark) as spare:
-            state = current.keep(_with_start_values(current.keep(self._nodes(entries, start), "nodes")), "start")
-            running = self._summary(state).toArrow()
-            for rounds in range(1, max_rounds + 1):
-                graphs = F.broadcast(spark.createDataFrame(running))
-                state = spare.keep(self._round(entries, state, graphs, rounds), "round")
+            state = current.keep(self._first_state(current.keep(self._nodes(start), "nodes")), "state")
+            totals = self._totals(state)
+            for rounds in range(1, self.iteration.model.max_rounds + 1):
+                state = spare.keep(self._next_state(state, totals, rounds), "state")
                 current.close()
                 current, spare = spare, current
+                totals = self._totals(state)
+                if all(graph.converged for graph in totals):
+                    break
+            self._ranks(state, totals, rounds).write.mode("append").parquet(folder)
+
+    def _weekly(self, template: str, totals: Sequence[Row] | None = None, **values: float) -> list[Column]:
+        """One SQL expression per week, with its index ``i``, its ``week`` and its ``graph`` totals filled in."""
+        return [
+            F.expr(template.format(i=i, week=week, graph=totals and totals[i], **values))
+            for i, week in enumerate(self.weeks)
+        ]
+
+    def _nodes(self, start: DataFrame) -> DataFrame:
+        counted = self._summed_over_ranks_before(self.ladders.withColumn("better", F.lit(1)), F.asc("rank"))
+        out_weights = self._weekly("sum(weight * better) FILTER (WHERE week <= {week}) AS out_{i}")
+        return counted.groupBy(USER).agg(*out_weights).join(start.where(F.col("previous") > 0), USER, "left")
+
+    def _first_state(self, nodes: DataFrame) -> DataFrame:
+        """Start from the ``previous`` ranks, with 1/N for new nodes, divided by their sum."""
+        sizes = self._weekly(
+            """struct(count(out_{i}) AS nodes, count(out_{i}) FILTER (WHERE previous IS NULL) AS new,
+                      coalesce(sum(previous) FILTER (WHERE out_{i} IS NOT NULL), 0) AS held)"""
+        )
+        values = self._weekly(
+            """CASE WHEN out_{i} IS NOT NULL
+               THEN try_divide(coalesce(previous * {graph.nodes}, 1), {graph.held}D * {graph.nodes} + {graph.new})
+               END AS start_{i}""",
+            nodes.agg(*sizes).first(),
+        )
+        return nodes.select("*", *values).select(
+            "*", *self._weekly("start_{i} AS rank_{i}"), *self._weekly("start_{i} AS change_{i}")
+        )
 
-                summary = self._summary(state).toArrow()
-                is_done = pc.field("converged") | pc.scalar(rounds == max_rounds)
-                done, running = summary.filter(is_done), summary.filter(~is_done)
-                if done.num_rows or not running.num_rows:
-                    yield self._result(state.join(F.broadcast(spark.createDataFrame(done)), GRAPH), rounds)
-                if not running.num_rows:
-                    return
+    def _next_state(self, state: DataFrame, totals: Sequence[Row], rounds: int) -> DataFrame:
+        shares = state.select(*USER, *self._weekly("try_divide(rank_{i}, out_{i}) AS share_{i}"))
+        sent = self.ladders.join(shares, USER).select(
+            *self.ladders.columns, *self._weekly("if(week <= {week}, weight * share_{i}, 0) AS flow_{i}")
+        )
+        received = self._summed_over_ranks_before(sent, F.desc("rank"))
+        inflows = received.groupBy(USER).agg(*self._weekly("sum(flow_{i}) AS flow_{i}"))
+        next_ranks = self._weekly(
+            """(1 + {overshoot}D) * (try_divide(1 - {d}D + {d}D * {graph.sinks}D, {graph.nodes}) + {d}D * flow_{i})
+               - {overshoot}D * start_{i} AS next_{i}""",
+            totals,
+            d=self.iteration.model.damping,
+            overshoot=self.iteration.overshoot(rounds),
+        )
+        unchanged = [name for name in state.columns if not name.startswith(("rank_", "change_"))]
+        return state.join(inflows, USER).select("*", *next_ranks).select(
+            *unchanged, *self._weekly("next_{i} AS rank_{i}"), *self._weekly("abs(next_{i} - rank_{i}) AS change_{i}")
+        )
 
-    def _with_sum_before(self, entries: DataFrame, amount: Column, order: Column) -> DataFrame:
-        """Add ``before``: the sum of ``amount`` over the ranks that precede the row's own in its ladder.
+    def _summed_over_ranks_before(self, rows: DataFrame, order: Column) -> DataFrame:
+        """Replace each column that ``rows`` adds to the ladders by its sum over the ladder's earlier ranks.
 
-        A long ladder is summed per rank first, so that only its distinct ranks are put in order.
+        A ladder too long for one task is summed per rank first, so that only its distinct ranks are sorted.
         """
-        earlier = Window.partitionBy(LADDER).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-        before = F.coalesce(F.sum("amount").over(earlier), F.lit(0)).alias("before")
-        entries = entries.withColumn("amount", amount)
+        amounts = [name for name in rows.columns if name not in self.ladders.columns]
+        earlier = Window.partitionBy("ladder").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+        sums = {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in amounts}
         if not self.has_long_ladders:
-            return entries.select("*", before)
-        is_long, level = F.col("rungs") > self.iteration.model.task_entries, [*LADDER, "rank"]
-        levels = entries.where(is_long).groupBy(level).agg(F.sum("amount").alias("amount"))
-        looked_up = entries.where(is_long).join(levels.select(*level, before), level)
-        return entries.where(~is_long).select("*", before).unionByName(looked_up)
-
-    def _nodes(self, entries: DataFrame, start: DataFrame) -> DataFrame:
-        return (
-            self._with_sum_before(entries, F.lit(1), F.asc("rank"))
-            .groupBy(NODE)
-            .agg(F.sum(F.col("weight") * F.col("before")).alias("out_weight"))
-            .join(start.where(F.col("previous") > 0), ["tag", "user_id"], "left")
-        )
-
-    def _round(self, entries: DataFrame, state: DataFrame, graphs: DataFrame, rounds: int) -> DataFrame:
-        """The next ranks of the nodes in ``graphs``. Finished graphs drop out before any shuffle."""
-        live, damping = state.join(graphs, GRAPH), self.iteration.model.damping
-        shares = live.select(*NODE, F.try_divide("pagerank", "out_weight").alias("share"))
-        sending = entries.join(graphs, GRAPH, "left_semi").join(shares, NODE)
-        inflows = (
-            self._with_sum_before(sending, F.col("share") * F.col("weight"), F.desc("rank"))
-            .groupBy(NODE)
-            .agg(F.sum("before").alias("inflow"))
-        )
-        rank = (1 - damping + damping * F.col("sink_rank")) / F.col("nodes") + damping * F.col("inflow")
-        if overshoot := self.iteration.overshoot(rounds):
-            rank += overshoot * (rank - F.col("start_value"))
-        moved = {"pagerank": rank, "change": F.abs(rank - F.col("pagerank"))}
-        return live.join(inflows, NODE).withColumns(moved).select(state.columns)
-
-    def _summary(self, state: DataFrame) -> DataFrame:
+            return rows.withColumns(sums)
+        is_long, level = F.col("rungs") > self.iteration.model.task_entries, ["ladder", "rank"]
+        levels = rows.where(is_long).groupBy(level).agg(*[F.sum(name).alias(name) for name in amounts])
+        looked_up = self.ladders.where(is_long).join(levels.withColumns(sums), level)
+        return rows.where(~is_long).withColumns(sums).unionByName(looked_up)
+
+    def _totals(self, state: DataFrame) -> Sequence[Row]:
+        """For each graph, its ``nodes``, the rank held by its ``sinks``, and whether it has ``converged``."""
+        model = self.iteration.model
         if self.iteration.carried:
-            settled = F.sum("change") < F.count("*") * self.iteration.model.loose_tolerance
+            settled, tolerance = "sum(change_{i}) < count(rank_{i}) * {tolerance}D", model.loose_tolerance
         else:
-            settled = F.every(F.col("change") < F.col("pagerank") * self.iteration.model.tolerance)
-        sink_rank = F.sum(F.when(F.col("out_weight") == 0, F.col("pagerank")).otherwise(0.0))
-        return state.groupBy(GRAPH).agg(sink_rank.alias("sink_rank"), settled.alias("converged"))
-
-    def _result(self, state: DataFrame, rounds: int) -> DataFrame:
-        rank = F.col("pagerank")
+            settled, tolerance = "every(change_{i} < rank_{i} * {tolerance}D)", model.tolerance
+        sizes = "count(rank_{i}) AS nodes, coalesce(sum(rank_{i}) FILTER (WHERE out_{i} = 0), 0) AS sinks"
+        totals = self._weekly(f"struct({sizes}, coalesce({settled}, true) AS converged)", tolerance=tolerance)
+        return state.agg(*totals).first()
+
+    def _ranks(self, state: DataFrame, totals: Sequence[Row], rounds: int) -> DataFrame:
+        graphs = self._weekly(
+            """struct({week}L AS week, start_{i} AS start_value, rank_{i} AS reached,
+                      {graph.nodes}L AS nodes, {graph.converged} AS converged)""",
+            totals,
+        )
+        rank = F.col("reached")
         if self.iteration.carried:
             rank = F.when(F.col("converged"), rank).otherwise(F.coalesce("previous", F.lit(0.0)))
         columns = {
@@ -121,21 +146,5 @@ class Solver:
             "is_new": F.col("previous").isNull(),
             "rounds": F.lit(rounds).cast("long"),
         }
-        return state.withColumns(columns).select(RANKS.columns)
-
-
-def _in_each_graph(ladders: DataFrame, weeks: Sequence[int]) -> DataFrame:
-    """Each ladder row under every one of ``weeks`` whose graph contains it."""
-    repeated = ladders.withColumnRenamed("week", "since").where(F.col("since") <= weeks[-1])
-    repeated = repeated.withColumn("week", F.explode(F.lit(list(weeks)).cast("array<bigint>")))
-    return repeated.where(F.col("since") <= F.col("week")).drop("since")
-
-
-def _with_start_values(nodes: DataFrame) -> DataFrame:
-    """Start from the ``previous`` ranks, with 1/N for new nodes, divided by their sum."""
-    new_share = F.avg(F.col("previous").isNull().cast("double"))
-    total = F.coalesce(F.sum("previous"), F.lit(0.0)) + new_share
-    one_row_per_graph = nodes.groupBy(GRAPH).agg(F.count("*").alias("nodes"), total.alias("total"))
-    value = F.coalesce("previous", 1 / F.col("nodes")) / F.col("total")
-    started = nodes.join(F.broadcast(one_row_per_graph), GRAPH)
-    return started.withColumns({"start_value": value, "pagerank": value, "change": value}).drop("total")
+        nodes = state.select(*USER, "previous", F.inline(F.array(*graphs))).where(F.col("reached").isNotNull())
+        return nodes.withColumns(columns).select(RANKS.columns)

@@ -65,8 +65,7 @@ class WeeklyGraphs:
         sizes = self._ladders.groupBy("tag").agg(F.count("*"), F.max("rungs")).collect()
         bound = settings.pagerank.task_entries
         self._small_tags = {tag: entries for tag, entries, _ in sizes if entries <= bound}
-        self._large_tags = [tag for tag, entries, _ in sizes if entries > bound]
-        self._has_long_ladders = any(rungs > bound for _, _, rungs in sizes)
+        self._large_tags = {tag: longest for tag, entries, longest in sizes if entries > bound}
 
     def ranks(
         self,
@@ -108,9 +107,9 @@ class WeeklyGraphs:
         if start is None:
             start = self._ladders.limit(0).withColumn("pagerank", F.lit(0.0))
         start = start.select("tag", "user_id", F.col("pagerank").alias("previous"))
-        is_large = F.col("tag").isin(self._large_tags)
-        ranks = in_task.solve(self._ladders.where(~is_large), self._small_tags, start, iteration)
-        if not self._large_tags:
-            return ranks
-        solver = by_joins.Solver(iteration, self._has_long_ladders)
-        return ranks.unionByName(solver.solve(self._ladders.where(is_large), start, self.scratch))
+        small = self._ladders.where(F.col("tag").isin(list(self._small_tags)))
+        ranks = in_task.solve(small, self._small_tags, start, iteration)
+        for tag, longest in self._large_tags.items():
+            large = self._ladders.where(F.col("tag") == tag)
+            ranks = ranks.unionByName(by_joins.solve(large, longest, start, iteration, self.scratch))
+        return ranks

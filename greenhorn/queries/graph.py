@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from greenhorn.operators import graph
 from greenhorn.plans.tables import Tables
 from greenhorn.queries import DEFAULTS
+from greenhorn.reports import standings
 from greenhorn.settings import Settings
 
 
@@ -56,3 +57,14 @@ def pagerank_weekly_replay(spark: SparkSession, data_dir: str, settings: Setting
     """The frozen PageRank from ranks carried week to week with a loose stop, not solved fully each week."""
     tables = Tables.open(spark, data_dir, settings).keep("expert_scores", "scored_entries")
     return tables.graphs.standings(tables.judge_cohort, carried=True)
+
+
+def pagerank_convergence(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many rounds each weekly graph took and whether it settled, for watching and sizing the solver."""
+    return standings.convergence(Tables.open(spark, data_dir, settings).graphs.ranks(settings.weeks))
+
+
+def pagerank_replay_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How far the cheaper weekly replay strays from the fully solved standings, for choosing between them."""
+    tables = Tables.open(spark, data_dir, settings).keep("expert_scores", "scored_entries")
+    return standings.replay_drift(tables.pagerank_feature, tables.graphs.standings(tables.judge_cohort, carried=True))

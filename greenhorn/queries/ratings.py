@@ -10,7 +10,7 @@ from greenhorn.operators.skill import ratings
 from greenhorn.operators.skill.replay import replay
 from greenhorn.plans.tables import Tables
 from greenhorn.queries import DEFAULTS
-from greenhorn.reports import contests as reports
+from greenhorn.reports import standings
 from greenhorn.settings import Settings
 
 
@@ -66,12 +66,11 @@ def rating_forecast_accuracy(spark: SparkSession, data_dir: str, settings: Setti
 def standing_leaders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each tag's ten strongest answerers by PageRank and by conservative skill."""
     tables = Tables.open(spark, data_dir, settings).keep("question_contests")
-    return reports.standing_leaders(tables.latest_ranks, tables.final_ratings)
+    return standings.standing_leaders(tables.latest_ranks, tables.final_ratings)
 
 
 def standing_agreement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far PageRank and skill agree with each other and with becoming an expert, per tag."""
     tables = Tables.open(spark, data_dir, settings)
     tables.keep("expert_scores", "question_contests").keep("pagerank_feature", "skill_feature")
-    standings = tables.pagerank_feature, tables.skill_feature
-    return reports.standing_agreement(*standings, tables.expert_scores, settings)
+    return standings.standing_agreement(tables.pagerank_feature, tables.skill_feature, tables.expert_scores, settings)

@@ -1,15 +1,14 @@
-"""How many contests there are, what they rest on, and what the two standings make of them."""
+"""How many contests there are, and what they rest on."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from greenhorn.functions.dates import complete_weeks, is_complete, week_of, week_start
-from greenhorn.functions.numeric import correlation, sum_where
+from greenhorn.functions.dates import complete_weeks, week_of, week_start
+from greenhorn.functions.numeric import sum_where
 from greenhorn.operators.contests import contest_votes, in_complete_weeks, per_tag, with_question
-from greenhorn.operators.scores import is_expert, with_judge_week
-from greenhorn.operators.skill.ratings import conservative_skill
+from greenhorn.operators.scores import with_judge_week
 from greenhorn.settings import Settings
 
 TAG_WEEK = ["tag", "week"]
@@ -82,35 +81,3 @@ def acceptance_by_rank(ranked_entries: DataFrame, decided_questions: DataFrame)
         .agg(F.count("*").alias("contests"))
         .withColumn("share", F.col("contests") / F.sum("contests").over(Window.partitionBy("tag")))
     )
-
-
-def standing_leaders(ranks: DataFrame, skills: DataFrame, places: int = 10) -> DataFrame:
-    """Each tag's best users by scaled PageRank and by final conservative skill.
-
-    Spark cuts each task's rows down to its own leaders before the shuffle, so no task sorts a whole tag.
-    """
-    by_rank = ranks.select("tag", F.lit("pagerank").alias("measure"), "user_id", F.col("scaled").alias("standing"))
-    by_skill = skills.select("tag", F.lit("skill"), "user_id", conservative_skill())
-    place = F.row_number().over(Window.partitionBy("tag", "measure").orderBy(F.desc("standing"), "user_id"))
-    leaders = by_rank.union(by_skill).withColumn("place", place).where(F.col("place") <= places)
-    return leaders.select("tag", "measure", F.col("place").cast("long"), "user_id", "standing")
-
-
-def standing_agreement(
-    pageranks: DataFrame, skills: DataFrame, labels: DataFrame, settings: Settings
-) -> DataFrame:
-    """Per tag, how the frozen standings correlate with each other and with becoming an expert."""
-    expert = is_expert("score600", settings).cast("double").alias("expert")
-    return (
-        with_judge_week(pageranks, settings)
-        .where(is_complete("week", settings))
-        .join(skills.select("tag", "user_id", "ts"), ["tag", "user_id"])
-        .join(labels.select("tag", F.col("owner_user_id").alias("user_id"), expert), ["tag", "user_id"])
-        .groupBy("tag")
-        .agg(
-            F.count("*").alias("users"),
-            correlation("pagerank", "ts").alias("corr_pgr_trs"),
-            correlation("pagerank", "expert").alias("corr_pgr_expert"),
-            correlation("ts", "expert").alias("corr_trs_expert"),
-        )
-    )

@@ -100,6 +100,16 @@ class Expected:
             _, ranks[tag, week], _ = brute_force.loose_pagerank(edges, ranks.get((tag, week - 1), {}))
         return self._frozen(ranks)
 
+    def pagerank_replay_drift(self) -> pa.Table:
+        return self._select(
+            """SELECT tag, count(*) AS ranked_users, avg(gap) AS mean_gap, max(gap) AS max_gap,
+                      max(gap / pagerank) AS max_relative_gap
+               FROM (SELECT tag, s.pagerank, abs(s.pagerank - c.pagerank) AS gap FROM s JOIN c USING (tag, user_id))
+               WHERE pagerank > 0 GROUP BY tag""",
+            s=self.table("pagerank_feature"),
+            c=self.table("pagerank_weekly_replay"),
+        )
+
     def pagerank_warm_start(self) -> pa.Table:
         rows = []
         for tag in {tag for tag, _ in self._graphs}:

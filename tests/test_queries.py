@@ -62,3 +62,13 @@ def test_leaders_are_the_ten_best_by_each_measure(spark, odd_site):
         assert [row.standing for row in listed] == best
         assert [by_user[row.user_id] for row in listed] == best
         assert [row.place for row in listed] == list(range(1, len({row.user_id for row in listed}) + 1))
+
+
+def test_every_weekly_graph_is_reported_as_settled(spark, odd_site):
+    graphs = [(row["tag"], row["week"], row["nodes"]) for row in odd_site.rows("graph_growth") if row["nodes"]]
+
+    report = QUERIES["pagerank_convergence"](spark, odd_site.folder).collect()
+
+    assert sorted(row[:3] for row in report) == sorted(graphs)
+    assert all(row.converged and 1 <= row.rounds < 200 for row in report)
+    assert [row.total_rank for row in report] == pytest.approx([1] * len(report))

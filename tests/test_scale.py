@@ -15,7 +15,7 @@ from greenhorn.operators.partitioning import dealt_to_tasks
 from greenhorn.operators.posts import daily_votes
 from greenhorn.plans.tables import Tables
 from greenhorn.queries import DEFAULTS
-from greenhorn.reports.contests import standing_leaders
+from greenhorn.reports.standings import standing_leaders
 from tests.compare import tuples
 
 # Nothing can be broadcast, and a few kilobytes count as a large partition.
