@@ -88,7 +88,8 @@ def _stream(options: argparse.Namespace) -> None:
 def _query(options: argparse.Namespace) -> None:
     """Answer one query, and show its first rows or write all of them to a new folder."""
     query = queries.by_name()[options.name]
-    chosen = {"settings": _settings(options)} if "settings" in inspect.signature(query).parameters else {}
+    offered = {"settings": _settings(options), "store_dir": options.store}
+    chosen = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
     result = query(build_session(options.master), options.input, **chosen)
     if options.output:
         result.write.parquet(options.output)
@@ -154,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = add("query", _query, raw, shared)
     query.add_argument("name", choices=queries.by_name(), metavar="NAME", help="see the command list")
+    query.add_argument("--store", help="folder for what the query stores; by default scratch space")
     query.add_argument("--output", help="new folder for the result")
 
     add("list", _list)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from greenhorn.functions.tags import number_for_tag
 from greenhorn.session import cores, shuffle_partitions
 
-# With this many tasks per core, splits of unequal cost even out by themselves.
+# With this many tasks per core, files of unequal cost even out by themselves.
 WAVES = 4
 
 
@@ -21,8 +21,8 @@ def spread_evenly(rows: DataFrame) -> DataFrame:
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has too few splits to keep the cores busy. A larger one is not shuffled."""
-    return scan if scan.rdd.getNumPartitions() >= WAVES * cores(scan.sparkSession) else spread_evenly(scan)
+    """Spread a scan of too few files to keep the cores busy. A larger one is not shuffled."""
+    return scan if len(scan.inputFiles()) >= WAVES * cores(scan.sparkSession) else spread_evenly(scan)
 
 
 def dealt_to_tasks(rows: DataFrame, part: str, parts_per_tag: Mapping[str, int]) -> GroupedData:

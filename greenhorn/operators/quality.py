@@ -17,9 +17,10 @@ def early_bodies(answers: DataFrame, users: DataFrame, settings: Settings) -> Da
     They are chosen on the narrow columns. The bodies, which are most of the corpus and most of the work,
     then move once and by their own id, so that neither a busy author nor a busy month slows one task.
     """
-    early = observed_answers(answers, users, settings, settings.period_days)
+    early = observed_answers(answers, users, settings, settings.period_days).select("id")
     bodies = answers_in_reach(answers, settings, settings.period_days).select("id", "body")
-    return spread_evenly(bodies.join(early, "id", "left_semi"))
+    # The hint brings the ids to the bodies, which are then neither sorted nor broadcast.
+    return spread_evenly(bodies).join(early.hint("shuffle_hash"), "id")
 
 
 def answer_plain_text(answers: DataFrame) -> DataFrame:

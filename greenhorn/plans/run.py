@@ -62,8 +62,8 @@ class Run:
     have since been rebuilt are all recognised: :meth:`resume` redoes them, and no step will read them.
 
     Args:
-        input_dir: Folder of the raw tables. Only ``preprocess`` and ``export`` need it.
         store_dir: Folder of the derived tables and standings.
+        input_dir: Folder of the raw tables. Only ``preprocess`` and ``export`` need it.
         output_dir: Folder for the training table; by default the store.
     """
 
@@ -94,7 +94,11 @@ class Run:
 
     def is_finished(self, step: str) -> bool:
         """Whether all tables of a step are complete and up to date."""
-        return all(map(self._is_current, STEPS[step].writes))
+        return all(map(self.is_current, STEPS[step].writes))
+
+    def is_current(self, table: Table) -> bool:
+        """Whether a table is complete, and made with these settings from the inputs as they are now."""
+        return self._receipt(table).get("made_from") == self._provenance(table) and self._home(table).has(table)
 
     def preprocess(self, wanted: Collection[Table] = DERIVED_TABLES) -> None:
         """Create or replace the five derived tables, or some of them."""
@@ -123,7 +127,9 @@ class Run:
         """Store every answerer's rating and each labelled user's frozen skill, per tag."""
         labels, contests = map(self.read, STANDING_INPUTS)
         with Scratch(self.spark) as scratch:
-            start = scratch.keep(ratings.starting_ratings(unfold_entries(contests), self.settings.skill), "start")
+            # The replay reads the contests several times, which is quicker without a folder per date.
+            contests = scratch.keep(contests, "contests")
+            start = ratings.starting_ratings(unfold_entries(contests), self.settings.skill)
             roster = ratings.rating_roster(start, judge_cohort(labels, self.settings))
             history = replay(contests, start, self.settings, scratch)
             standings = scratch.keep(ratings.skill_feature(roster, history, self.settings), "standings")
@@ -143,7 +149,7 @@ class Run:
 
     def read(self, table: Table) -> DataFrame:
         """Scan a table that a step of this run has finished."""
-        if not self._is_current(table):
+        if not self.is_current(table):
             raise TableError(
                 f"table {table.name} is missing, incomplete or out of date for run date "
                 f"{self.settings.run_date}: run the step {_step_writing(table)} first"
@@ -214,13 +220,9 @@ class Run:
         self._home(table).replace(table, rows)
         self._receipt_file(table).write_text(json.dumps(receipt, indent=2))
 
-    def _is_current(self, table: Table) -> bool:
-        receipt = self._receipt(table)
-        return bool(receipt) and receipt["made_from"] == self._provenance(table) and self._home(table).has(table)
-
     def _provenance(self, table: Table) -> dict:
         inputs = {read.name: self._receipt(read).get("id") for read in STEPS[_step_writing(table)].reads}
-        return {"settings": repr(self.settings), "tables": inputs}
+        return {"settings": self.settings.fingerprint, "tables": inputs}
 
     def _receipt_file(self, table: Table) -> Location:
         return self._home(table).folder / "_receipts" / f"{table.name}.json"

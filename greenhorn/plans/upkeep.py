@@ -12,10 +12,11 @@ from greenhorn.operators.skill.replay import replay
 from greenhorn.plans.run import Run
 from greenhorn.plans.tables import Tables
 from greenhorn.settings import Settings
+from greenhorn.sources.folders import Location
 from greenhorn.sources.schemas import EXPERT_DATASET, JUDGE_COHORT, Table, TableError
 from greenhorn.sources.scratch import Scratch
 from greenhorn.sources.store import Store
-from greenhorn.sources.versions import AppendTable, KeyedTable
+from greenhorn.sources.versions import AppendTable, KeyedTable, bind_to_settings
 
 GRAPH = Table(
     "graph",
@@ -62,6 +63,7 @@ class RatingStore:
     """Current ratings and their weekly history, in versions that are numbered by the weeks rated."""
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings):
+        bind_to_settings(Location(spark, folder), settings)
         self.spark = spark
         self.settings = settings
         self._ratings = KeyedTable(spark, folder, RATINGS)

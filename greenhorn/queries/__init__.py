@@ -1,7 +1,8 @@
 """Ready-made entry points. Each takes a session and the folder of the raw tables, and returns a DataFrame.
 
-Those that store tables do so in scratch space, which lasts as long as the session. To keep the tables, use
-:mod:`greenhorn.plans` and :mod:`greenhorn.streaming` with folders of your own.
+Those that store something take a ``store_dir``; without one they use scratch space, which lasts as long as the
+session. The streams and upkeep jobs always run there, from an empty state. To run them on lasting folders,
+use :mod:`greenhorn.streaming` and :mod:`greenhorn.plans.upkeep`.
 """
 
 from __future__ import annotations

@@ -39,9 +39,11 @@ def accepted_answerers(spark: SparkSession, data_dir: str) -> DataFrame:
     return decided.select("id", "asker_id", "accept_id", "outcome")
 
 
-def question_contests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def question_contests(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
+) -> DataFrame:
     """Build and store, by question date, each top-tag question's ranked answerers, asker and choice."""
-    return Tables.open(spark, data_dir, settings).stored(QUESTION_CONTESTS)
+    return Tables.open(spark, data_dir, settings).stored(QUESTION_CONTESTS, store_dir)
 
 
 def contests_date_range(

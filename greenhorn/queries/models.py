@@ -22,19 +22,27 @@ def _examples(tables: Tables, test_from: date) -> DataFrame:
 
 
 def expert_classifier(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, test_from: date = TEST_FROM
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    test_from: date = TEST_FROM,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Predict from the observation period who becomes an expert, and test that on later signups."""
     tables = Tables.open(spark, data_dir, settings)
-    return studies.classify(_examples(tables, test_from), tables.scratch.folder("model"), tables.scratch)
+    return studies.classify(_examples(tables, test_from), store_dir or tables.scratch.folder("model"), tables.scratch)
 
 
 def expert_score_regression(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, test_from: date = TEST_FROM
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    test_from: date = TEST_FROM,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Predict a user's score over the horizon from the observation period, and test that on later signups."""
     tables = Tables.open(spark, data_dir, settings)
-    return studies.regress(_examples(tables, test_from), tables.scratch.folder("model"))
+    return studies.regress(_examples(tables, test_from), store_dir or tables.scratch.folder("model"))
 
 
 def expert_cross_tag_transfer(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -53,7 +61,9 @@ def feature_group_ablation(
     return studies.ablate(_examples(tables, test_from), tables.scratch)
 
 
-def newcomer_expert_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def newcomer_expert_forecast(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
+) -> DataFrame:
     """The chance of becoming an expert for recent users, whose period is over but whose label is open."""
     tables = Tables.open(spark, data_dir, settings)
-    return studies.forecast_newcomers(tables, tables.scratch.folder("forecast"))
+    return studies.forecast_newcomers(tables, store_dir or tables.scratch.folder("forecast"))

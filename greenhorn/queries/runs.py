@@ -1,4 +1,4 @@
-"""The run steps and upkeep jobs from start to finish, each on new folders in scratch space."""
+"""The run steps and upkeep jobs from start to finish."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from greenhorn.plans import upkeep
-from greenhorn.plans.run import STANDING_INPUTS, Run
+from greenhorn.plans.run import STEPS, Run
 from greenhorn.plans.tables import Tables
 from greenhorn.queries import DEFAULTS
 from greenhorn.settings import Settings
@@ -17,9 +17,18 @@ from greenhorn.sources.scratch import Scratch
 from greenhorn.sources.store import Store
 
 
-def _new_run(spark: SparkSession, data_dir: str, settings: Settings) -> Run:
-    scratch = Scratch(spark)
-    return Run(spark, settings, scratch.folder("store"), data_dir, scratch.folder("export"))
+def _new_run(
+    spark: SparkSession, data_dir: str, settings: Settings, store_dir: str | None = None, output_dir: str | None = None
+) -> Run:
+    return Run(spark, settings, store_dir or Scratch(spark).folder("store"), data_dir, output_dir)
+
+
+def _standings(run: Run, step: str) -> DataFrame:
+    """Run a step on the stored labels and contests, which are built first if the store lacks them."""
+    if missing := [table for table in STEPS[step].reads if not run.is_current(table)]:
+        run.preprocess(missing)
+    run.resume([step], force=True)
+    return run.read(*STEPS[step].writes)
 
 
 def _on_same_folders(run: Run, settings: Settings) -> Run:
@@ -30,32 +39,38 @@ def _one_refresh_earlier(settings: Settings) -> Settings:
     return replace(settings, run_date=settings.run_date - timedelta(settings.refresh_lag_days))
 
 
-def preprocess_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def preprocess_tables(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
+) -> DataFrame:
     """First step: store the five derived tables, and return a row count and a check total for each."""
-    run = _new_run(spark, data_dir, settings)
-    run.resume(["preprocess"])
+    run = _new_run(spark, data_dir, settings, store_dir)
+    run.resume(["preprocess"], force=True)
     return run.derived_totals()
 
 
-def pagerank_feature(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def pagerank_feature(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
+) -> DataFrame:
     """Second step: store each labelled user's PageRank, frozen in the week when their period ends."""
-    run = _new_run(spark, data_dir, settings)
-    run.preprocess(STANDING_INPUTS)
-    run.resume(["pagerank"])
-    return run.read(schemas.PAGERANK_FEATURE)
+    return _standings(_new_run(spark, data_dir, settings, store_dir), "pagerank")
 
 
-def skill_feature(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def skill_feature(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
+) -> DataFrame:
     """Third step: store every answerer's rating, with the conservative value frozen in that same week."""
-    run = _new_run(spark, data_dir, settings)
-    run.preprocess(STANDING_INPUTS)
-    run.resume(["skill"])
-    return run.read(schemas.SKILL_FEATURE)
+    return _standings(_new_run(spark, data_dir, settings, store_dir), "skill")
 
 
-def expert_dataset(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """All four steps: export the training table of the label and 34 early features per tag and user."""
-    run = _new_run(spark, data_dir, settings)
+def expert_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    store_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Last step, after any unfinished ones: export the label and 34 early features per tag and user."""
+    run = _new_run(spark, data_dir, settings, store_dir, output_dir)
     run.resume()
     return run.read(schemas.EXPERT_DATASET)
 

@@ -23,14 +23,18 @@ def answer_vote_totals(spark: SparkSession, data_dir: str, settings: Settings =
     return voted.select("id", "span", "signup", "score600", "score120", "acception")
 
 
-def answer_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def answer_scores(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
+) -> DataFrame:
     """Build and store the answers of users' observation periods, with early net votes and accepts."""
-    return Tables.open(spark, data_dir, settings).stored(ANSWER_SCORES)
+    return Tables.open(spark, data_dir, settings).stored(ANSWER_SCORES, store_dir)
 
 
-def expert_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def expert_scores(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
+) -> DataFrame:
     """Build and store the labels: the net votes that each user earned per top tag within the horizon."""
-    return Tables.open(spark, data_dir, settings).stored(EXPERT_SCORES)
+    return Tables.open(spark, data_dir, settings).stored(EXPERT_SCORES, store_dir)
 
 
 def expert_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -26,9 +26,11 @@ def tag_pair_counts(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return tags.tag_pair_counts(Tables.open(spark, data_dir, settings).co_occurrences)
 
 
-def tag_similarity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tag_similarity(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
+) -> DataFrame:
     """Build and store the share of each frequent tag's questions that also carry a top tag."""
-    return Tables.open(spark, data_dir, settings).stored(TAG_SIMILARITY)
+    return Tables.open(spark, data_dir, settings).stored(TAG_SIMILARITY, store_dir)
 
 
 def related_questions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -23,6 +23,8 @@ def answer_word_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.answer_word_shares(on_all_cores(Corpus(spark, data_dir).answers))
 
 
-def content_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def content_quality(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
+) -> DataFrame:
     """Build and store the word entropy, word count and vocabulary size of each early answer."""
-    return Tables.open(spark, data_dir, settings).stored(CONTENT_QUALITY)
+    return Tables.open(spark, data_dir, settings).stored(CONTENT_QUALITY, store_dir)

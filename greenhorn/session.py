@@ -18,6 +18,15 @@ STARTUP = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+RUNTIME = {
+    # One user or question can own a large share of all rows. Split such a key's partition in a shuffled
+    # join, also where the aggregation after the join then needs a shuffle of its own.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # List the folders of a table that is stored by date in a few tasks, not in a task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
 
 MAX_CONCURRENT_ACTIONS = 10
 
@@ -32,18 +41,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs rely on, except those that the session's owner has chosen."""
-    wanted = {
-        # One user or question can own a large share of all rows. Split such a key's partition in a
-        # shuffled join, also where the aggregation after the join then needs a shuffle of its own.
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Join without sorting where every partition of one side has turned out to be this small.
-        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-        # List the folders of a table that is stored by date in one wave of tasks, not in a task each.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark)),
-    }
-    for key, value in wanted.items():
+    for key, value in RUNTIME.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

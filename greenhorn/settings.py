@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 from statistics import NormalDist
 
+# Settings that only divide the work. Changing them does not make stored results out of date.
+WORK_DIVISION = ("task_entries", "weeks_per_pass", "slice_entries")
+
 
 @dataclass(frozen=True)
 class PageRankSettings:
@@ -97,6 +101,12 @@ class Settings:
         if not 0 <= self.period_days <= self.horizon_days:
             raise ValueError("period_days must lie between 0 and horizon_days")
 
+    @property
+    def fingerprint(self) -> str:
+        """Everything that results depend on, as text to be stored with them."""
+        relevant = asdict(self, dict_factory=lambda pairs: {k: v for k, v in pairs if k not in WORK_DIVISION})
+        return json.dumps(relevant, default=str)
+
     @property
     def signup_cutoff(self) -> date:
         """Users who signed up by the start of this day have been observed for the whole horizon."""

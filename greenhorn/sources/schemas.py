@@ -56,14 +56,11 @@ class Table:
     def check_rows(self, rows: DataFrame, nullable: tuple[str, ...] = ()) -> None:
         """Raise if a key comes twice, or if a column outside ``nullable`` holds a null."""
         required = [name for name in self.columns if name not in nullable]
-        first_null = F.coalesce(*[F.when(F.col(name).isNull(), name) for name in required])
-        per_key = rows.groupBy(*self.key).agg(F.count("*").alias("copies"), F.min(first_null).alias("empty"))
-        found = per_key.agg(F.count_if(F.col("copies") > 1).alias("repeated"), F.min("empty").alias("empty"))
-        repeated, empty = found.first()
-        if repeated:
-            raise TableError(f"table {self.name}: {repeated} repeated values of ({', '.join(self.key)})")
-        if empty:
-            raise TableError(f"table {self.name}: column {empty} holds nulls")
+        complete = " AND ".join(f"{name} IS NOT NULL" for name in required)
+        per_key = rows.groupBy(*self.key).agg(F.count("*").alias("copies"), F.expr(f"every({complete}) AS complete"))
+        for *key, copies, _ in per_key.where("copies > 1 OR NOT complete").take(1):
+            fault = f"comes {copies} times" if copies > 1 else "holds a null"
+            raise TableError(f"table {self.name}: the row {dict(zip(self.key, key))} {fault}")
 
 
 USERS = Table("site_users", "id bigint, creation_date timestamp_ntz")

@@ -12,8 +12,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from greenhorn.settings import Settings
 from greenhorn.sources.folders import Location
-from greenhorn.sources.schemas import Table
+from greenhorn.sources.schemas import Table, TableError
+
+
+def bind_to_settings(folder: Location, settings: Settings) -> None:
+    """Refuse to add to the tables in ``folder`` under other settings than those that they were begun with."""
+    record = folder / "_settings.json"
+    begun_with = record.read_text() if record.exists() else ""
+    if not begun_with:
+        record.write_text(settings.fingerprint)
+    elif begun_with != settings.fingerprint:
+        raise TableError(f"the tables in {folder.path} were begun with other settings: {begun_with}")
 
 
 class AppendTable:

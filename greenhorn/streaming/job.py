@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from greenhorn.plans.tables import Tables
 from greenhorn.sources.folders import Location
 from greenhorn.sources.schemas import Table
+from greenhorn.sources.versions import bind_to_settings
 
 
 def read_inbox(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -41,6 +42,7 @@ class StreamJob(ABC):
         self.spark = tables.spark
         self.settings = tables.settings
         self.folder = Location(self.spark, folder)
+        bind_to_settings(self.folder, self.settings)
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start on one stream per table in ``inputs``, with the arguments of Spark's ``trigger``."""

@@ -66,7 +66,7 @@ def test_a_repeated_user_is_refused_and_the_earlier_standings_stay(run, odd_site
     labels = scratch.keep(run.read(schemas.EXPERT_SCORES), "labels")
     run.store.replace(schemas.EXPERT_SCORES, labels.union(labels))
 
-    with pytest.raises(TableError, match="repeated values"):
+    with pytest.raises(TableError, match="comes 2 times"):
         run.resume([step], force=True)
 
     assert_same(run.read(table), odd_site.table(table.name), absolute=1e-6)

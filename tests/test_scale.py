@@ -61,6 +61,11 @@ def test_words_are_counted_without_a_shuffle_and_cleaned_once(odd_tables):
     assert plan.count("lower(") == 1
 
 
+def test_bodies_are_spread_over_the_cores_also_when_they_lie_in_one_file(spark, sample_site):
+    corpus = Tables.open(spark, sample_site.folder, DEFAULTS).corpus
+    assert largest_task_share(quality.early_bodies(corpus.answers, corpus.users, DEFAULTS), "body") < 0.3
+
+
 def test_a_post_with_a_third_of_the_votes_is_one_row_per_day_before_any_join(spark):
     votes = numbered(spark, post_id="if(id % 3 = 0, -1, id)", vote_type_id="2", creation_date="id % 10")
     assert tuples(daily_votes(votes).where("post_id = -1").select("net")) == [(ROWS // 30,)] * 10

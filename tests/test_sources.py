@@ -45,7 +45,7 @@ def test_a_missing_raw_table_is_named(spark, tmp_path):
         Corpus(spark, str(tmp_path)).validate([schemas.VOTES])
 
 
-@pytest.mark.parametrize(("rows", "complaint"), [([("a", 1), ("a", 1)], "1 repeated"), ([("a", None)], "id holds nulls")])
+@pytest.mark.parametrize(("rows", "complaint"), [([("a", 1)] * 2, "comes 2 times"), ([("a", None)], "holds a null")])
 def test_repeated_keys_and_nulls_are_refused(spark, rows, complaint):
     with pytest.raises(TableError, match=complaint):
         PER_TAG.check_rows(spark.createDataFrame([("b", 1), *rows], PER_TAG.ddl))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
+from greenhorn import SkillSettings
 from greenhorn.operators.contests import unfold_entries
 from greenhorn.operators.skill.ratings import starting_ratings
 from greenhorn.queries import DEFAULTS
 from greenhorn.queries.streams import stream_late_contests
+from greenhorn.sources.schemas import TableError
 from greenhorn.streaming.backfill import in_any_order, in_date_order, in_whole_weeks
 from greenhorn.streaming.job import StreamJob, read_inbox
 from greenhorn.streaming.posts import EarlyActivityStream, TagSimilarityStream
@@ -130,3 +134,10 @@ def test_late_contests_are_counted_in_the_order_in_which_questions_were_stored(s
 
     assert found.columns[2:] == ["contests", "late_contests", "late_entries", "max_weeks_late", "published_ratings"]
     assert tuples(found) == [("t", 0, 2, 1, 2, 2, 2), ("t", 1, 2, 1, 2, 1, 2), ("t", 2, 2, 0, 0, 0, 2)]
+
+
+def test_a_job_refuses_to_carry_on_under_other_settings(tables_of, tmp_path):
+    EarlyActivityStream(tables_of(Site()), str(tmp_path))
+    EarlyActivityStream(tables_of(Site(), replace(DEFAULTS, skill=SkillSettings(slice_entries=10))), str(tmp_path))
+    with pytest.raises(TableError, match="begun with other settings"):
+        EarlyActivityStream(tables_of(Site(), replace(DEFAULTS, period_days=30)), str(tmp_path))
