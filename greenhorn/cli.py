@@ -18,7 +18,6 @@ from greenhorn.session import build_session
 from greenhorn.settings import Settings
 from greenhorn.sources.schemas import EXPERT_DATASET, TableError
 from greenhorn.streaming import posts, votes, weekly
-from greenhorn.streaming.job import read_inbox
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +75,7 @@ def _forecast(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job on the files under INBOX/<table name>, carrying on where it last stopped."""
     job = STREAMS[options.name](_tables(options), options.state)
-    streams = [read_inbox(job.spark, options.inbox, table) for table in job.inputs]
+    streams = job.read_inbox(options.inbox)
     if options.every:
         job.start(*streams, processingTime=options.every).awaitTermination()
         return

@@ -79,13 +79,18 @@ def _with_prior(rows: DataFrame, priors: DataFrame, user: str, role: str) -> Dat
     return rows.join(priors.toDF("tag", user, "week", f"{role}_mu", f"{role}_sigma"), ["tag", user, "week"])
 
 
-def acceptance_matches(entries: DataFrame, decided_questions: DataFrame, settings: Settings) -> DataFrame:
-    """The wins of accepted answerers with an entry over askers, and whether the asker is on the roster."""
+def acceptance_matches(
+    entries: DataFrame, decided_questions: DataFrame, roster: DataFrame, settings: Settings
+) -> DataFrame:
+    """The wins of accepted answerers with an entry over askers, and whether the asker is on the ``roster``.
+
+    The roster should be a stored table: only then can Spark split the partition of a very busy asker.
+    """
     entered = entries.select(F.col("question_id").alias("id"), F.col("user_id").alias("accept_id")).distinct()
     duels = per_tag(in_complete_weeks(decided_questions, settings).join(entered, ["id", "accept_id"]))
-    roster = starting_ratings(entries, settings.skill).withColumnRenamed("user_id", "asker_id")
-    winner, is_rated = F.col("accept_id").alias("winner_id"), F.col("mu").isNotNull().alias("asker_rated")
-    return duels.join(roster, ["tag", "asker_id"], "left").select("id", "tag", "week", winner, "asker_id", is_rated)
+    rated = roster.select("tag", F.col("user_id").alias("asker_id"), F.lit(True).alias("asker_rated"))
+    marked = duels.join(rated, ["tag", "asker_id"], "left").fillna(False, "asker_rated")
+    return marked.select("id", "tag", "week", F.col("accept_id").alias("winner_id"), "asker_id", "asker_rated")
 
 
 def rate_duels(duels: DataFrame, history: DataFrame, model: SkillSettings) -> DataFrame:

@@ -287,7 +287,8 @@ class Tables:
     @cached_property
     def acceptance_matches(self) -> DataFrame:
         """The wins of accepted answerers over askers."""
-        return ratings.acceptance_matches(self.kept("contest_entries"), self.decided_questions, self.settings)
+        entries, roster = self.kept("contest_entries"), self.kept("starting_ratings")
+        return ratings.acceptance_matches(entries, self.decided_questions, roster, self.settings)
 
     @cached_property
     def rating_history(self) -> DataFrame:

@@ -14,64 +14,68 @@ from greenhorn.streaming.votes import ContestScoresStream, ExpertScoresStream, Q
 from greenhorn.streaming.weekly import PageRankStream, RatingsStream, WeeklyEdgesStream
 
 
-def _backfilled(job: type[StreamJob], tables: Tables, *histories: DataFrame) -> DataFrame:
-    return backfill(job(tables, tables.scratch.folder("stream")), tables.scratch, *histories)
+def _backfilled[Job: StreamJob](kind: type[Job], tables: Tables, *histories: DataFrame) -> Job:
+    """A new job that has taken in all of ``histories`` and closed its last week."""
+    job, inbox = kind(tables, tables.scratch.folder("stream")), tables.scratch.folder("inbox")
+    backfill(job, inbox, *histories)
+    job.finish(*job.read_inbox(inbox))
+    return job
 
 
 def stream_content_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure the text of early answers as they stream in."""
     tables = Tables.open(spark, data_dir, settings)
-    return _backfilled(ContentQualityStream, tables, in_any_order(tables.corpus.answers))
+    return _backfilled(ContentQualityStream, tables, in_any_order(tables.corpus.answers)).result()
 
 
 def stream_early_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep every user's early question and comment features current from two streams."""
     tables = Tables.open(spark, data_dir, settings)
     histories = map(in_any_order, (tables.corpus.questions, tables.corpus.comments))
-    return _backfilled(EarlyActivityStream, tables, *histories)
+    return _backfilled(EarlyActivityStream, tables, *histories).result()
 
 
 def stream_tag_similarity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the tag relation table current as questions stream in."""
     tables = Tables.open(spark, data_dir, settings)
-    return _backfilled(TagSimilarityStream, tables, in_any_order(tables.corpus.questions))
+    return _backfilled(TagSimilarityStream, tables, in_any_order(tables.corpus.questions)).result()
 
 
 def stream_expert_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep every user's score and expert flag per top tag current as votes stream in."""
     tables = Tables.open(spark, data_dir, settings)
-    return _backfilled(ExpertScoresStream, tables, in_any_order(tables.corpus.votes))
+    return _backfilled(ExpertScoresStream, tables, in_any_order(tables.corpus.votes)).result()
 
 
 def stream_contest_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Match a stream of votes with a stream of answers to keep each answer's contest score current."""
     tables = Tables.open(spark, data_dir, settings)
     histories = map(in_any_order, (tables.corpus.votes, tables.corpus.answers))
-    return _backfilled(ContestScoresStream, tables, *histories)
+    return _backfilled(ContestScoresStream, tables, *histories).result()
 
 
 def stream_question_contests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the stored contests current by ranking a question's answers anew when votes for them arrive."""
     tables = Tables.open(spark, data_dir, settings)
-    return _backfilled(QuestionContestsStream, tables, in_any_order(tables.corpus.votes))
+    return _backfilled(QuestionContestsStream, tables, in_any_order(tables.corpus.votes)).result()
 
 
 def stream_weekly_edges(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn a stream of finished contests into edge counts, emitted once per closed week."""
     tables = Tables.open(spark, data_dir, settings)
-    return _backfilled(WeeklyEdgesStream, tables, in_date_order(tables.question_contests, settings))
+    return _backfilled(WeeklyEdgesStream, tables, in_date_order(tables.question_contests, settings)).result()
 
 
 def stream_pagerank(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Grow each tag's graph from a stream of weekly edges, and freeze users as their week closes."""
     tables = Tables.open(spark, data_dir, settings)
-    return _backfilled(PageRankStream, tables, in_whole_weeks(tables.contest_edges, settings))
+    return _backfilled(PageRankStream, tables, in_whole_weeks(tables.contest_edges, settings)).result()
 
 
 def stream_ratings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Carry skill ratings over a stream of finished contests, and emit them when a week closes."""
     tables = Tables.open(spark, data_dir, settings).keep("question_contests")
-    return _backfilled(RatingsStream, tables, in_date_order(tables.question_contests, settings))
+    return _backfilled(RatingsStream, tables, in_date_order(tables.question_contests, settings)).result()
 
 
 def stream_late_contests(
@@ -83,7 +87,5 @@ def stream_late_contests(
     ``late_entries`` that were set aside, ``max_weeks_late``, and the week's ``published_ratings``.
     """
     tables = Tables.open(spark, data_dir, settings).keep("question_contests")
-    contests, scratch = tables.question_contests, tables.scratch
-    job = RatingsStream(tables, scratch.folder("stream"))
-    backfill(job, scratch, in_stored_order(contests, tables.corpus.questions, scratch, deliveries))
-    return job.lateness(contests)
+    arriving = in_stored_order(tables.question_contests, tables.corpus.questions, tables.scratch, deliveries)
+    return _backfilled(RatingsStream, tables, arriving).lateness(tables.question_contests)

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 STARTUP = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -28,8 +26,11 @@ RUNTIME = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 10
 
+_narrowing = Lock()
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -41,12 +42,18 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs rely on, except those that the session's owner has chosen."""
-    for key, value in RUNTIME.items():
+    on_one_machine = {SHUFFLE_PARTITIONS: str(cores(spark))} if is_local(spark) else {}
+    for key, value in (RUNTIME | on_one_machine).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
@@ -54,10 +61,22 @@ def cores(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for stages whose work is much larger than their input's bytes."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def narrower_shuffles(spark: SparkSession, most: int) -> Iterator[None]:
+    """Lower the session's shuffle width to at most ``most`` for the block."""
+    with _narrowing:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(SHUFFLE_PARTITIONS, min(usual, most))
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
-def concurrently(
+def concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run ``action`` for all items at once, so that their Spark jobs share the executors."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from greenhorn.settings import Settings
 from greenhorn.sources.folders import Location
 from greenhorn.sources.schemas import Table, TableError
+from greenhorn.sources.scratch import Scratch
 
 
 def bind_to_settings(folder: Location, settings: Settings) -> None:
@@ -101,18 +102,20 @@ class KeyedTable:
         self._log.append(changed, version)
 
     def merge(self, increments: DataFrame, version: int, **combine: Callable[[str], Column]) -> None:
-        """Combine ``increments`` with the stored rows of the same keys, and upsert the result.
+        """Combine ``increments``, one per key, with the stored rows of the same keys, and upsert the result.
 
         Columns outside the key are summed, unless ``combine`` names another aggregate for them.
         """
-        values = [name for name in self.table.columns if name not in self._key]
-        combined = [combine.get(name, F.sum)(name).alias(name) for name in values]
-        increments = increments.select(self.table.columns).persist()
-        try:
-            both = increments.union(self.read(keys=increments))
-            self.upsert(both.groupBy(self._key).agg(*combined), version)
-        finally:
-            increments.unpersist()
+        versions = self._log.versions()
+        if not versions:
+            self.upsert(increments, version)
+        elif version not in versions:
+            values = [name for name in self.table.columns if name not in self._key]
+            combined = [combine.get(name, F.sum)(name).alias(name) for name in values]
+            with Scratch(self._log.spark) as scratch:
+                increments = scratch.keep(increments.select(self.table.columns), "increments")
+                both = increments.union(self.read(keys=increments))
+                self.upsert(both.groupBy(self._key).agg(*combined), version)
 
     def _since_snapshot(self) -> list[int]:
         versions = self._log.versions()

@@ -9,7 +9,7 @@ from greenhorn.operators.ordering import with_total_before
 from greenhorn.settings import Settings
 from greenhorn.sources.folders import Location
 from greenhorn.sources.scratch import Scratch
-from greenhorn.streaming.job import StreamJob, read_inbox
+from greenhorn.streaming.job import StreamJob
 
 DELIVERIES = 3
 
@@ -42,24 +42,22 @@ def in_stored_order(rows: DataFrame, scan: DataFrame, scratch: Scratch, deliveri
     return placed.select(*rows.columns, F.floor(F.col("before") * deliveries / F.col("total")).alias("delivery"))
 
 
-def backfill(job: StreamJob, scratch: Scratch, *histories: DataFrame) -> DataFrame:
-    """Run ``job`` over one table per input, delivery by delivery, and return its result.
+def backfill(job: StreamJob, inbox: str, *histories: DataFrame) -> None:
+    """Bring a new job up to date with one table per input. It can then go live on the same ``inbox``.
 
     Each table has a ``delivery`` column. The query is stopped after each delivery and started again from
     its checkpoint, as a scheduler would run it.
     """
-    spark, inbox = job.spark, scratch.folder("inbox")
-    waiting = Location(spark, scratch.folder("deliveries"))
-    for table, history in zip(job.inputs, histories, strict=True):
-        history.select(*table.columns, "delivery").write.partitionBy("delivery").parquet((waiting / table.name).path)
-    streams = [read_inbox(spark, inbox, table) for table in job.inputs]
-
-    folders = {name for table in job.inputs for name in (waiting / table.name).names() if "=" in name}
-    for name in sorted(folders, key=lambda folder: int(folder.partition("=")[2])):
-        for table in job.inputs:
-            delivery = waiting / table.name / name
+    root = Location(job.spark, inbox)
+    waiting = [root / "_waiting" / table.name for table in job.inputs]
+    for table, history, folder in zip(job.inputs, histories, waiting, strict=True):
+        history.select(*table.columns, "delivery").write.partitionBy("delivery").parquet(folder.path)
+
+    numbers = {int(name.partition("=")[2]) for folder in waiting for name in folder.names() if "=" in name}
+    streams = job.read_inbox(inbox)
+    for number in sorted(numbers):
+        for table, folder in zip(job.inputs, waiting):
+            delivery = folder / f"delivery={number}"
             if delivery.exists():
-                delivery.move_to(Location(spark, inbox) / table.name / name.replace("=", "-"))
+                delivery.move_to(root / table.name / f"history-{number}")
         job.catch_up(*streams)
-    job.finish(*streams)
-    return job.result()

@@ -5,25 +5,26 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from greenhorn.plans.tables import Tables
+from greenhorn.session import cores, narrower_shuffles
 from greenhorn.sources.folders import Location
 from greenhorn.sources.schemas import Table
 from greenhorn.sources.versions import bind_to_settings
 
 
-def read_inbox(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Stream the Parquet files that appear anywhere under ``<folder>/<table name>``.
+def file_stream(folder: Location, table: Table) -> DataFrame:
+    """Stream the Parquet files that appear anywhere under ``<folder>/<table name>``, with the table's schema.
 
     Spark would by default pass over files that were written long before the newest one it has seen.
     """
-    inbox = Location(spark, folder) / table.name
-    inbox.make_folder()
-    reader = spark.readStream.schema(table.ddl).options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.parquet(inbox.path)
+    watched = folder / table.name
+    watched.make_folder()
+    reader = folder.spark.readStream.schema(table.ddl).options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.parquet(watched.path)
 
 
 class StreamJob(ABC):
@@ -44,6 +45,10 @@ class StreamJob(ABC):
         self.folder = Location(self.spark, folder)
         bind_to_settings(self.folder, self.settings)
 
+    def read_inbox(self, inbox: str) -> list[DataFrame]:
+        """One stream per table in ``inputs``, of the files that appear under ``<inbox>/<table name>``."""
+        return [file_stream(Location(self.spark, inbox), table) for table in self.inputs]
+
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start on one stream per table in ``inputs``, with the arguments of Spark's ``trigger``."""
         writer = self._writer(*streams).option("checkpointLocation", (self.folder / "checkpoint").path)
@@ -65,6 +70,18 @@ class StreamJob(ABC):
         """The query, without checkpoint and trigger."""
 
 
+class StatefulJob(StreamJob):
+    """A job whose aggregation lives in Spark's state store.
+
+    Every state partition writes files in every batch, and adaptive execution cannot merge them. So there
+    are at most two per core, counted at the first start; the checkpoint then fixes their number.
+    """
+
+    def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
+        with narrower_shuffles(self.spark, 2 * cores(self.spark)):
+            return super().start(*streams, **trigger)
+
+
 class MicroBatchJob(StreamJob):
     """A job that runs the batch operators on each micro-batch and keeps its state in stored tables.
 

@@ -16,7 +16,7 @@ from greenhorn.sources import schemas
 from greenhorn.sources.schemas import Table
 from greenhorn.sources.scratch import Scratch
 from greenhorn.sources.versions import KeyedTable
-from greenhorn.streaming.job import MicroBatchJob, StreamJob
+from greenhorn.streaming.job import MicroBatchJob, StatefulJob, StreamJob
 
 EARLY_ACTIVITY = Table(
     "early_activity",
@@ -79,7 +79,7 @@ class EarlyActivityStream(MicroBatchJob):
         return self._activity.read().withColumns(means).select("user_id", *TALK_FEATURES).fillna(0)
 
 
-class TagSimilarityStream(StreamJob):
+class TagSimilarityStream(StatefulJob):
     """Keeps the tag relation table current.
 
     Spark's state holds the counters of every tag, as any pair may pass the bar later. The tags that a

@@ -18,7 +18,7 @@ from greenhorn.sources import schemas
 from greenhorn.sources.schemas import Table
 from greenhorn.sources.scratch import Scratch
 from greenhorn.sources.versions import AppendTable, KeyedTable
-from greenhorn.streaming.job import MicroBatchJob, StreamJob, read_inbox
+from greenhorn.streaming.job import MicroBatchJob, StatefulJob, file_stream
 
 WEEK_SECONDS = 7 * 24 * 3600
 
@@ -35,7 +35,7 @@ def _week_time(week: Column) -> Column:
     return F.timestamp_seconds(week * WEEK_SECONDS)
 
 
-class WeeklyEdgesStream(StreamJob):
+class WeeklyEdgesStream(StatefulJob):
     """Appends each week's edge counts once, when the watermark passes its end; Spark then drops its state.
 
     No contest follows the last week. So the query also listens to a clock of the job's own, which
@@ -50,7 +50,7 @@ class WeeklyEdgesStream(StreamJob):
         self._output.make_folder()
 
     def _writer(self, contests: DataFrame) -> DataStreamWriter:
-        clock = read_inbox(self.spark, self.folder.path, CLOCK)
+        clock = file_stream(self.folder, CLOCK)
         end_of_calendar = _week_time(F.lit(len(self.settings.weeks)).cast("long"))
         # Filtering on the event time, after the watermark, lets the incomplete week close the one before it.
         timed = (

@@ -46,7 +46,7 @@ def test_the_classifier_is_about_as_good_as_early_votes_and_is_stored(spark, exa
     _, reported = json.loads((tmp_path / "quality.json").read_text())
     assert reported["auc"] == pytest.approx(auc_of_all_pairs(test, "probability"))
     stored = LinearModel.load(Location(spark, str(tmp_path / "model.json")))
-    assert_same(examples.select("tag", "id", stored.predict().alias("probability")), scored.drop("is_test", "is_expert"))
+    assert_same(examples.withColumn("probability", stored.predict()).select(scored.columns), scored)
 
 
 def test_the_regression_beats_the_mean_and_ignores_the_test_rows(examples, tmp_path):

@@ -13,7 +13,7 @@ from greenhorn.queries import DEFAULTS
 from greenhorn.queries.streams import stream_late_contests
 from greenhorn.sources.schemas import TableError
 from greenhorn.streaming.backfill import in_any_order, in_date_order, in_whole_weeks
-from greenhorn.streaming.job import StreamJob, read_inbox
+from greenhorn.streaming.job import StreamJob
 from greenhorn.streaming.posts import EarlyActivityStream, TagSimilarityStream
 from greenhorn.streaming.votes import ContestScoresStream, ExpertScoresStream, QuestionContestsStream
 from greenhorn.streaming.weekly import PageRankStream, RatingsStream, WeeklyEdgesStream
@@ -27,7 +27,7 @@ class Deployment:
 
     def __init__(self, kind: type[StreamJob], tables, folder):
         self.kind, self.tables, self.folder = kind, tables, folder
-        self.streams = [read_inbox(tables.spark, str(folder / "inbox"), table) for table in kind.inputs]
+        self.streams = self.job().read_inbox(str(folder / "inbox"))
 
     def job(self) -> StreamJob:
         return self.kind(self.tables, str(self.folder / "job"))
@@ -54,7 +54,7 @@ def in_two_deliveries(tables, table):
 
 
 @pytest.mark.parametrize(
-    ("kind", "expected", "unwritten_marker"),
+    ("kind", "expected", "marker"),
     [
         (EarlyActivityStream, "stream_early_activity", "early_activity/_finished/0"),
         (TagSimilarityStream, "stream_tag_similarity", "tag_similarity/_finished/0"),
@@ -65,11 +65,11 @@ def in_two_deliveries(tables, table):
         (RatingsStream, "stream_ratings", "ratings/_finished/27"),
     ],
 )
-def test_a_batch_counts_once_however_often_it_is_tried(odd_tables, odd_site, tmp_path, kind, expected, unwritten_marker):
+def test_a_batch_counts_once_however_often_it_is_tried(odd_tables, odd_site, tmp_path, kind, expected, marker):
     deployment = Deployment(kind, odd_tables, tmp_path)
     histories = [in_two_deliveries(odd_tables, table) for table in kind.inputs]
 
-    with stopping_before_file(unwritten_marker):
+    with stopping_before_file(marker):
         deployment.deliver(*(history.where("delivery = 0") for history in histories))
     deployment.deliver()
     # A second stop: all tables are written, but Spark has not recorded the batch as done.
