@@ -1,4 +1,4 @@
-"""Counting equal elements inside a row, which saves exploding an array and shuffling its elements."""
+"""Working on arrays inside a row, without computing them twice or shuffling their elements."""
 
 from __future__ import annotations
 
@@ -13,6 +13,11 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
+def fenced(value: Column) -> Column:
+    """``value`` as the output of a generator. Filters on it are not pushed down, which would compute it again."""
+    return F.explode(F.array(value))
+
+
 def per_distinct(values: Column, describe: Callable[[Column, Column], Column]) -> Column:
     """An array of ``describe(value, count)`` for the distinct ``values``, ascending. None may be null."""
 

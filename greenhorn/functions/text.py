@@ -14,10 +14,13 @@ NON_PROSE_NAMES = "kb|co|su|pr|a|bl"
 MARKUP = "<[^><]+>"
 PUNCTUATION = ",.!?:;\"'()&"
 
+ANY_TAG = "<[^>]*+>"
+UP_TO_OPENING = f"(?:[^<]++|<(?!{NON_PROSE_NAMES}))*+"
+UP_TO_CLOSING = f"(?:[^<]++|<(?!/(?:{NON_PROSE_NAMES})))*+"
 # The text since the last match (group 1), then an opening non-prose tag through the next closing one,
 # whose name may differ. If the first opening tag is never closed, no later one is either, so the anchor
-# and the atomic groups give up at once: the search stays linear in bodies full of unclosed tags.
-NON_PROSE_ELEMENT = rf"(?s)\G(?>(.*?)<(?:{NON_PROSE_NAMES}))[^>]*+>(?>.*?</(?:{NON_PROSE_NAMES}))[^>]*+>"
+# and the possessive loops give up at once: the search stays linear in bodies full of unclosed tags.
+NON_PROSE_ELEMENT = rf"\G({UP_TO_OPENING}){ANY_TAG}{UP_TO_CLOSING}{ANY_TAG}"
 SEPARATOR = f"[ {PUNCTUATION}]"
 WORD = f"{SEPARATOR}([a-z]++)(?={SEPARATOR})"
 

@@ -90,7 +90,7 @@ class WeeklyGraphs:
         ranks, unsettled = self._solve(iteration, start), ~F.col("converged")
         if cohort is not None:
             is_latest = F.col("week").isin(iteration.weeks[-1:])
-            judged = ranks.join(with_judge_week(cohort, self.settings), NODE, "left")
+            judged = ranks.join(with_judge_week(cohort, self.settings).dropDuplicates(NODE), NODE, "left")
             ranks = judged.where(F.col("judge_date").isNotNull() | is_latest | unsettled).select(ranks.columns)
         ranks = self.scratch.keep(ranks, "ranks")
 

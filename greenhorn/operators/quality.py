@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greenhorn.functions import text
+from greenhorn.functions.arrays import fenced
 from greenhorn.operators.partitioning import spread_evenly
 from greenhorn.operators.scores import answers_in_reach, observed_answers
 from greenhorn.settings import Settings
@@ -35,6 +36,5 @@ def answer_word_shares(answers: DataFrame) -> DataFrame:
 
 def content_quality(answers: DataFrame) -> DataFrame:
     """``(id, entropy, word_cnt, body_len)`` for the answers that have at least one word."""
-    # Behind a generator the filter is not rewritten in terms of the body, which would clean it twice.
-    measured = answers.select("id", F.inline(F.array(text.word_statistics(F.col("body")))))
-    return measured.where(F.col("word_cnt") > 0)
+    measured = answers.select("id", fenced(text.word_statistics(F.col("body"))).alias("measures"))
+    return measured.select("id", "measures.*").where(F.col("word_cnt") > 0)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from greenhorn.functions.arrays import fenced
 from greenhorn.functions.numeric import rounded_ratio
 from greenhorn.functions.tags import split_tags, tag_array, tags_among
 from greenhorn.operators.posts import individually_owned
@@ -32,7 +33,7 @@ def top_tags(catalogue: DataFrame, settings: Settings) -> DataFrame:
 
 def top_tag_questions(questions: DataFrame, names: Sequence[str]) -> DataFrame:
     """Individually owned questions that carry one of ``names``, with ``tags`` as the array of those."""
-    tagged = individually_owned(questions).withColumn("tags", tags_among("tags", names))
+    tagged = individually_owned(questions).withColumn("tags", fenced(tags_among("tags", names)))
     return tagged.where(F.size("tags") > 0)
 
 
@@ -42,7 +43,7 @@ def tag_counters(questions: DataFrame, targets: Sequence[str]) -> DataFrame:
     Each target is one counter in an aggregation by source, so no pairs of tags are formed per question
     and each task shuffles one row per tag, however hot. Works on streams too.
     """
-    carried = questions.select(split_tags("tags").alias("tags")).withColumn("source", F.explode("tags"))
+    carried = questions.select(fenced(split_tags("tags")).alias("tags")).withColumn("source", F.explode("tags"))
     counters = F.array(*[F.count_if(F.array_contains("tags", target)) for target in targets])
     return carried.groupBy("source").agg(
         F.count("*").alias("questions"),

@@ -16,15 +16,20 @@ STARTUP = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-RUNTIME = {
-    # One user or question can own a large share of all rows. Split such a key's partition in a shuffled
-    # join, also where the aggregation after the join then needs a shuffle of its own.
+
+# One user or question can own a large share of all rows. Split such a key's partition in a shuffled join,
+# also where the aggregation after the join then needs a shuffle of its own.
+HOT_KEYS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # List the folders of a table that is stored by date in a few tasks, not in a task each.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
+# List the folders of a table that is stored by date in a few tasks, not in a task each.
+LISTING = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
+# Before a query runs, Spark sizes a table by its compressed files, and votes take twenty times that in memory.
+# So only tiny tables are broadcast on that estimate, and others once their size has been measured.
+ESTIMATED_BROADCASTS = "spark.sql.autoBroadcastJoinThreshold"
+BROADCASTS = {ESTIMATED_BROADCASTS: "1m", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"}
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 10
@@ -42,8 +47,12 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs rely on, except those that the session's owner has chosen."""
-    on_one_machine = {SHUFFLE_PARTITIONS: str(cores(spark))} if is_local(spark) else {}
-    for key, value in (RUNTIME | on_one_machine).items():
+    wanted = HOT_KEYS | LISTING
+    if spark.conf.get(ESTIMATED_BROADCASTS, None) is None:
+        wanted |= BROADCASTS
+    if is_local(spark):
+        wanted[SHUFFLE_PARTITIONS] = str(cores(spark))
+    for key, value in wanted.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

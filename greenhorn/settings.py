@@ -27,7 +27,7 @@ class PageRankSettings:
 
     damping: float = 0.85
     max_rounds: int = 200
-    tolerance: float = 1e-9
+    tolerance: float = 1e-8
     loose_tolerance: float = 1e-6
     task_entries: int = 4_000_000
     weeks_per_pass: int = 18

@@ -16,11 +16,13 @@ from greenhorn.operators.posts import daily_votes
 from greenhorn.plans.tables import Tables
 from greenhorn.queries import DEFAULTS
 from greenhorn.reports.standings import standing_leaders
+from greenhorn.session import tune
 from tests.compare import tuples
 
 # Nothing can be broadcast, and a few kilobytes count as a large partition.
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
@@ -110,3 +112,15 @@ def test_few_long_groups_never_share_a_task(spark, parts):
         return group.head(1).assign(task=TaskContext.get().partitionId())[["task"]]
 
     assert tuples(dealt_to_tasks(rows, "part", parts).applyInPandas(task_of, "task int")) == [(0,), (1,)]
+
+
+def test_tuning_leaves_the_owners_choices_alone(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    conf = tune(session).conf
+
+    assert conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
+    assert conf.get("spark.sql.shuffle.partitions") == "4"
+    assert conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
