@@ -171,17 +171,11 @@ def question_contests(scored: DataFrame, decided_questions: DataFrame) -> DataFr
 
 def unfold_entries(contests: DataFrame) -> DataFrame:
     """From a row per contest back to a row per entry, with the columns that :func:`with_rank` adds."""
-    return contests.select(
+    sized = contests.withColumns({"entries": F.size("rank").cast("long"), "last_rank": F.array_max("rank")})
+    return sized.select("*", F.posexplode(F.arrays_zip("rank_id", "rank")).alias("entry_index", "entry")).select(
         F.col("id").alias("question_id"),
         "creation_date",
         "tags",
-        F.size("rank").cast("long").alias("entries"),
-        F.try_element_at("rank", F.lit(-1)).alias("last_rank"),
-        F.posexplode(F.arrays_zip("rank_id", "rank")).alias("entry_index", "entry"),
-    ).select(
-        "question_id",
-        "creation_date",
-        "tags",
         F.col("entry.rank_id").alias("user_id"),
         "entry.rank",
         F.col("entry_index").cast("long"),

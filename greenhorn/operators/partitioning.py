@@ -15,9 +15,13 @@ from greenhorn.session import cores, shuffle_partitions
 WAVES = 4
 
 
+def _width(rows: DataFrame) -> int:
+    return max(shuffle_partitions(rows.sparkSession), cores(rows.sparkSession))
+
+
 def spread_evenly(rows: DataFrame) -> DataFrame:
     """Shuffle rows by their unique ``id``, into partitions that adaptive execution will not merge."""
-    return rows.repartition(max(shuffle_partitions(rows.sparkSession), cores(rows.sparkSession)), "id")
+    return rows.repartition(_width(rows), "id")
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
@@ -32,6 +36,6 @@ def dealt_to_tasks(rows: DataFrame, part: str, parts_per_tag: Mapping[str, int])
     Hashing would leave some tasks idle and give others several.
     """
     *firsts, groups = accumulate(parts_per_tag.values(), initial=0)
-    tasks = max(1, min(groups, 2 * cores(rows.sparkSession)))
+    tasks = min(max(groups, 1), 2 * _width(rows))
     task = (number_for_tag(dict(zip(parts_per_tag, firsts))) + F.col(part)).cast("int")
     return rows.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", "tag", part)

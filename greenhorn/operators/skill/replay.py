@@ -29,7 +29,6 @@ from greenhorn.operators.contests import in_complete_weeks, per_tag
 from greenhorn.operators.ordering import with_total_before
 from greenhorn.operators.partitioning import dealt_to_tasks
 from greenhorn.operators.skill.match import MatchRater
-from greenhorn.session import cores
 from greenhorn.settings import Settings, SkillSettings
 from greenhorn.sources.scratch import Scratch
 
@@ -165,8 +164,7 @@ def _next_seats(exits: DataFrame, model: SkillSettings) -> DataFrame:
                     mu, sigma = (mu * new - old_mu * old + end_mu * end) / precision, sqrt(1 / precision)
             yield pa.record_batch([*batch.select(SEAT).columns, *zip(*reseated)], [*SEAT, "mu", "sigma", "moved"])
 
-    careers = exits.repartition(cores(exits.sparkSession), *PLAYER)
-    return careers.sortWithinPartitions(*PLAYER, "slice").mapInArrow(chain, SEATS_DDL)
+    return exits.repartition(*PLAYER).sortWithinPartitions(*PLAYER, "slice").mapInArrow(chain, SEATS_DDL)
 
 
 def _rows(table: pa.Table | pa.RecordBatch, *names: str) -> Iterator[tuple]:

@@ -57,9 +57,9 @@ STAGES = (("preprocess",), ("pagerank", "skill"), ("export",))
 class Run:
     """One run date's work on a set of folders. The steps share nothing but stored tables.
 
-    A table gets a *receipt* once it is completely written. The receipt names the settings and the receipts
-    of the tables it was made from. So a half-written table, one of another run date, and one whose inputs
-    have since been rebuilt are all recognised: :meth:`resume` redoes them, and no step will read them.
+    A table gets a *receipt* once it is completely written. The receipt names the settings, the input folder
+    and the receipts of the tables it was made from. So a half-written table, one of another run date, and one
+    whose inputs have since been rebuilt are all recognised: :meth:`resume` redoes them, and no step reads them.
 
     Args:
         store_dir: Folder of the derived tables and standings.
@@ -98,7 +98,9 @@ class Run:
 
     def is_current(self, table: Table) -> bool:
         """Whether a table is complete, and made with these settings from the inputs as they are now."""
-        return self._receipt(table).get("made_from") == self._provenance(table) and self._home(table).has(table)
+        receipt = self._receipt(table)
+        same_corpus = len({receipt.get("input_dir"), self.input_dir} - {None}) < 2
+        return same_corpus and receipt.get("made_from") == self._provenance(table) and self._home(table).has(table)
 
     def preprocess(self, wanted: Collection[Table] = DERIVED_TABLES) -> None:
         """Create or replace the five derived tables, or some of them."""
@@ -215,7 +217,7 @@ class Run:
         self._publish(table, staged)
 
     def _publish(self, table: Table, rows: DataFrame) -> None:
-        receipt = {"id": uuid.uuid4().hex, "made_from": self._provenance(table)}
+        receipt = {"id": uuid.uuid4().hex, "input_dir": self.input_dir, "made_from": self._provenance(table)}
         self._receipt_file(table).write_text("{}")
         self._home(table).replace(table, rows)
         self._receipt_file(table).write_text(json.dumps(receipt, indent=2))

@@ -11,6 +11,7 @@ from greenhorn.operators.skill.replay import replay
 from greenhorn.plans.tables import Tables
 from greenhorn.queries import DEFAULTS
 from greenhorn.reports import standings
+from greenhorn.session import cores
 from greenhorn.settings import Settings
 
 
@@ -43,17 +44,18 @@ def rate_contests(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def skill_ratings_parallel(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, slices: int = 16, tolerance: float = 0.5
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, slices: int | None = None, tolerance: float = 0.5
 ) -> DataFrame:
     """Approximate final and frozen skill, with each tag's history rated in time slices side by side.
 
-    The columns are those of the exact skill feature. Passes end once no rating that one slice hands to the
-    next moves by more than ``tolerance``, which takes about four. That is more work in all than the exact
-    replay, but no task plays more than a slice, so it pays where cores would wait for the largest tag.
+    The columns are those of the exact skill feature. Each tag is cut into ``slices``, by default one per
+    core. Passes end once no rating that one slice hands to the next moves by more than ``tolerance``, which
+    takes a handful. That is more work in all than the exact replay, but every core shares in every tag, so
+    it pays where cores would otherwise wait for the largest one.
     """
-    tables = Tables.open(spark, data_dir, settings).keep("question_contests")
+    tables = Tables.open(spark, data_dir, settings).keep("question_contests", "expert_scores")
     rough = replace(settings, skill=replace(settings.skill, tolerance=tolerance))
-    history = replay(tables.question_contests, tables.starting_ratings, rough, tables.scratch, slices)
+    history = replay(tables.question_contests, tables.starting_ratings, rough, tables.scratch, slices or cores(spark))
     return ratings.skill_feature(tables.rating_roster, history, settings)
 
 

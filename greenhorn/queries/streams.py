@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from greenhorn.plans.tables import Tables
 from greenhorn.queries import DEFAULTS
 from greenhorn.settings import Settings
+from greenhorn.sources.scratch import Scratch
 from greenhorn.streaming.backfill import backfill, in_any_order, in_date_order, in_stored_order, in_whole_weeks
 from greenhorn.streaming.job import StreamJob
 from greenhorn.streaming.posts import ContentQualityStream, EarlyActivityStream, TagSimilarityStream
@@ -16,9 +17,11 @@ from greenhorn.streaming.weekly import PageRankStream, RatingsStream, WeeklyEdge
 
 def _backfilled[Job: StreamJob](kind: type[Job], tables: Tables, *histories: DataFrame) -> Job:
     """A new job that has taken in all of ``histories`` and closed its last week."""
-    job, inbox = kind(tables, tables.scratch.folder("stream")), tables.scratch.folder("inbox")
-    backfill(job, inbox, *histories)
-    job.finish(*job.read_inbox(inbox))
+    job = kind(tables, tables.scratch.folder("stream"))
+    with Scratch(tables.spark) as scratch:
+        inbox = scratch.folder("inbox")
+        backfill(job, inbox, *histories)
+        job.finish(*job.read_inbox(inbox))
     return job
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from greenhorn.models.linear import LinearModel, fit_classifier, fit_regression
 from greenhorn.operators.features import with_expert_flag
 from greenhorn.plans.tables import Tables
 from greenhorn.queries import DEFAULTS, models
+from greenhorn.session import concurrently
 from greenhorn.sources.folders import Location
 from tests.compare import assert_same, tuples
 from tests.sites import day, random_site
@@ -83,6 +85,22 @@ def test_each_ablation_reports_the_quality_of_its_own_rows(examples, scratch):
         assert own.auc.min() > auc_of_all_pairs(own, "sum_a_score") - 0.05
 
 
+def test_each_model_query_finds_the_held_out_experts_of_a_site_with_odd_rows(spark, tmp_path):
+    folder, settings = random_site(3, users=400, questions=4000).write(tmp_path), replace(DEFAULTS, expert_threshold=20)
+    queries = [models.expert_classifier, models.expert_cross_tag_transfer, models.feature_group_ablation]
+
+    classified, transferred, ablated, regressed = concurrently(
+        spark, lambda query: query(spark, folder, settings).toPandas(), [*queries, models.expert_score_regression]
+    )
+
+    assert len(classified) == len(transferred) == len(regressed)
+    assert len(ablated) == 6 * classified.is_test.sum()
+    regressed = regressed.assign(is_expert=regressed.expert_score >= 20, probability=regressed.predicted_score)
+    for held_out in (classified[classified.is_test], transferred, ablated, regressed[regressed.is_test]):
+        assert held_out.is_expert.sum() >= 10
+        assert auc_of_all_pairs(held_out, "probability") > 0.85
+
+
 def test_forecasts_rise_with_early_votes(spark, samples):
     rows = models.newcomer_expert_forecast(spark, str(samples / "sf0.1")).toPandas()
     assert rows.probability.between(0, 1).all()

@@ -53,6 +53,11 @@ def test_a_half_written_step_is_redone_with_all_that_depends_on_it(spark, run, o
     assert set(shared_folder(spark).names()) <= scratch_before
 
 
+def test_tables_from_another_input_folder_are_not_finished(spark, finished_store, sample_site):
+    assert Run(spark, DEFAULTS, str(finished_store)).is_finished("preprocess")
+    assert not Run(spark, DEFAULTS, str(finished_store), sample_site.folder).is_finished("preprocess")
+
+
 def test_a_step_never_reads_tables_of_another_run_date(spark, finished_store):
     later = Run(spark, replace(DEFAULTS, run_date=date(2011, 2, 1)), str(finished_store))
     with pytest.raises(TableError, match="out of date for run date 2011-02-01"):

@@ -116,10 +116,11 @@ def test_a_history_cut_into_many_slices_settles_on_the_unbroken_replay(odd_table
     assert 1 < caplog.text.count("rating pass") < slices / 2
 
 
-def test_a_few_passes_come_close_to_the_exact_ratings(spark, odd_site):
+@pytest.mark.parametrize("slices", [8, 16])
+def test_a_few_passes_come_close_to_the_exact_ratings(spark, odd_site, slices):
     exact = {(row["tag"], row["user_id"]): row for row in odd_site.rows("skill_feature")}
 
-    found = skill_ratings_parallel(spark, odd_site.folder).collect()
+    found = skill_ratings_parallel(spark, odd_site.folder, slices=slices).collect()
 
     assert sorted((row.tag, row.user_id) for row in found) == sorted(exact)
     for column in ("mu", "sigma", "ts"):
