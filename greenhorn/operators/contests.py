@@ -32,6 +32,11 @@ def contest_questions(tagged_questions: DataFrame, settings: Settings) -> DataFr
     return created_by(tagged_questions, settings.activity_cutoff).where(F.col("answer_count") > 0)
 
 
+def has_crowded_question(answers: DataFrame, settings: Settings) -> bool:
+    """Whether any question has more than ``row_entries`` answers. This reads a single column."""
+    return not answers.groupBy("parent_id").count().where(F.col("count") > settings.row_entries).isEmpty()
+
+
 def _answer_keys() -> list[Column]:
     return [F.col("id").alias("answer_id"), F.col("parent_id").alias("question_id")]
 
@@ -81,10 +86,13 @@ def with_score(entries: DataFrame, ballots: DataFrame, settings: Settings) -> Da
     return contest_votes(entries, ballots, settings).groupBy(entries.columns).agg(score)
 
 
+def standing() -> list[Column]:
+    """What orders scored entries, best first: a higher score, then an earlier date. Equal in both is a tie."""
+    return [-F.col("score"), F.col("posted")]
+
+
 def _rank() -> Column:
-    """A higher score wins, then an earlier date. Equal in both is a tie."""
-    best_first = Window.partitionBy("question_id").orderBy(F.desc("score"), "posted")
-    return F.dense_rank().over(best_first).cast("long")
+    return F.dense_rank().over(Window.partitionBy("question_id").orderBy(*standing())).cast("long")
 
 
 def with_rank(scored: DataFrame) -> DataFrame:
@@ -96,7 +104,7 @@ def with_rank(scored: DataFrame) -> DataFrame:
     level = ["question_id", "score", "posted", "id_range"]
     leveled = scored.withColumn("id_range", F.shiftright("answer_id", ID_RANGE_BITS))
     contest = Window.partitionBy("question_id")
-    through_level = contest.orderBy(F.desc("score"), "posted", "id_range")
+    through_level = contest.orderBy(*standing(), "id_range")
     places = leveled.groupBy(level).count().withColumn("rank", _rank())
     places = places.select(
         *level,

@@ -2,65 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from greenhorn.functions.arrays import per_distinct
 from greenhorn.functions.dates import complete_weeks
 from greenhorn.functions.numeric import sum_where
-from greenhorn.operators.contests import in_complete_weeks, per_tag
-from greenhorn.session import shuffle_partitions
 from greenhorn.settings import Settings
 
 EDGE = ["tag", "src", "tar"]
-BLOCK_PLACES = 256
 
 
-def defeats(contests: DataFrame, *carried: str, block_places: int = BLOCK_PLACES) -> DataFrame:
-    """Rows ``(tag, src, tar, weight)`` that count the pairs of an entry and a strictly better one.
-
-    An edge table is quadratic in a contest's size by definition. Two things keep that in hand. A user's
-    tied entries are first merged into one *place* with a count. Then the places are cut into blocks, each
-    of which meets only itself and the better blocks, and those tiles of bounded size are spread over the
-    cluster before any pair is formed. Works on streams too.
-    """
-
-    def place(entry: Column, copies: Column) -> Column:
-        return F.struct(entry["rank"], entry["rank_id"], copies)
-
-    def block(number: str) -> Column:
-        return F.slice("places", F.col(number) * block_places + 1, block_places)
-
-    kept, tile = ["tags", *carried], ["id", "worse", "better"]
-    last_block = F.floor((F.size("places") - 1) / block_places).cast("int")
-    tiles = (
-        contests.select("id", *kept, per_distinct(F.arrays_zip("rank", "rank_id"), place).alias("places"))
-        .withColumn("worse", F.explode(F.sequence(F.lit(0), F.greatest(last_block, F.lit(0)))))
-        .withColumn("better", F.explode(F.sequence(F.lit(0), "worse")))
-        .select(*tile, *kept, block("worse").alias("losers"), block("better").alias("winners"))
-        .repartition(shuffle_partitions(contests.sparkSession), *tile)
-    )
-    loser, winner = ["src_rank", "src", "src_copies"], ["tar_rank", "tar", "tar_copies"]
-    pairs = (
-        tiles.select(*kept, "winners", F.inline("losers").alias(*loser))
-        .select(*kept, *loser, F.inline("winners").alias(*winner))
-        .where(F.col("tar_rank") < F.col("src_rank"))
-    )
-    return per_tag(pairs).select(*EDGE, *carried, (F.col("src_copies") * F.col("tar_copies")).alias("weight"))
-
-
-def weekly_defeats(contests: DataFrame, settings: Settings) -> DataFrame:
-    """The :func:`defeats` of the complete weeks, with their ``week``."""
-    return defeats(in_complete_weeks(contests, settings).where(F.size("rank") > 1), "week")
-
-
-def contest_edges(contests: DataFrame, settings: Settings) -> DataFrame:
-    """``(tag, week, src, tar, weight)``: how often ``tar`` outranked ``src`` in each complete week.
+def contest_edges(weekly_defeats: DataFrame) -> DataFrame:
+    """``(tag, week, src, tar, weight)``: how often ``tar`` outranked ``src`` in each week.
 
     Ties make no edge. A user with two differently ranked entries gets a self-loop.
     """
-    weekly = weekly_defeats(contests, settings).groupBy("tag", "week", "src", "tar")
-    return weekly.agg(F.sum("weight").alias("weight"))
+    return weekly_defeats.groupBy("tag", "week", "src", "tar").agg(F.sum("weight").alias("weight"))
 
 
 def cumulative_graph(edges: DataFrame, settings: Settings) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, GroupedData
@@ -19,9 +19,9 @@ def _width(rows: DataFrame) -> int:
     return max(shuffle_partitions(rows.sparkSession), cores(rows.sparkSession))
 
 
-def spread_evenly(rows: DataFrame) -> DataFrame:
-    """Shuffle rows by their unique ``id``, into partitions that adaptive execution will not merge."""
-    return rows.repartition(_width(rows), "id")
+def spread_evenly(rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
+    """Shuffle rows by their unique ``key``, into partitions that adaptive execution will not merge."""
+    return rows.repartition(_width(rows), *key)
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenhorn.operators import contests, features, graph, quality, scores, tags
+from greenhorn.operators import contests, defeats, features, graph, quality, scores, tags
 from greenhorn.operators.pagerank.ranks import WeeklyGraphs, contest_ladders
 from greenhorn.operators.posts import comments_as_posts, created_by
 from greenhorn.operators.skill import ratings
@@ -26,7 +26,8 @@ class Tables:
 
     Each attribute is a DataFrame that is put together on first use. Most stay lazy, so Spark plans a query
     from the raw scans to its result. A table that is read more than once is named to :meth:`keep` first;
-    everything that is derived afterwards reads the written copy.
+    everything that is derived afterwards reads the written copy. Where a table can be had in two ways, it
+    is taken from what is already stored.
     """
 
     def __init__(self, corpus: Corpus, settings: Settings, scratch: Scratch):
@@ -253,10 +254,17 @@ class Tables:
 
     # Standings
 
+    @cached_property
+    def weekly_defeats(self) -> DataFrame:
+        """Who outranked whom in the complete weeks: from a row per contest, unless one is too large for that."""
+        if contests.has_crowded_question(self.corpus.answers, self.settings):
+            return defeats.among_entries(contests.in_complete_weeks(self.kept("scored_entries"), self.settings), "week")
+        return defeats.within_contests(contests.in_complete_weeks(self.question_contests, self.settings), "week")
+
     @cached_property
     def contest_edges(self) -> DataFrame:
         """Weekly edges from each answerer to those who outranked them."""
-        return graph.contest_edges(self.question_contests, self.settings)
+        return graph.contest_edges(self.weekly_defeats)
 
     @cached_property
     def graphs(self) -> WeeklyGraphs:

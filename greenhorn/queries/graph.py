@@ -23,8 +23,7 @@ def cumulative_graph(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def graph_nodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The users in each tag's graph, when they entered it, and how often they won and lost."""
-    contests = Tables.open(spark, data_dir, settings).question_contests
-    return graph.graph_nodes(graph.weekly_defeats(contests, settings))
+    return graph.graph_nodes(Tables.open(spark, data_dir, settings).weekly_defeats)
 
 
 def graph_growth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -24,6 +24,8 @@ HOT_KEYS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# Join without sorting where every partition of one side has been measured to be this small.
+HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 # List the folders of a table that is stored by date in a few tasks, not in a task each.
 LISTING = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
 # Before a query runs, Spark sizes a table by its compressed files, and votes take twenty times that in memory.
@@ -47,7 +49,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs rely on, except those that the session's owner has chosen."""
-    wanted = HOT_KEYS | LISTING
+    wanted = HOT_KEYS | HASH_JOINS | LISTING
     if spark.conf.get(ESTIMATED_BROADCASTS, None) is None:
         wanted |= BROADCASTS
     if is_local(spark):

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from statistics import NormalDist
 
 # Settings that only divide the work. Changing them does not make stored results out of date.
-WORK_DIVISION = ("task_entries", "weeks_per_pass", "slice_entries")
+WORK_DIVISION = ("row_entries", "task_entries", "weeks_per_pass", "slice_entries")
 
 
 @dataclass(frozen=True)
@@ -81,6 +81,7 @@ class Settings:
         related_similarity: Weight that a stored pair must exceed to make a question related.
         min_answers: Early on-tag answers that a user needs for a row in the training table.
         expert_threshold: Net votes within the horizon that make a user an expert in a tag.
+        row_entries: Most answers to a question that are gathered in one task for finding its edges.
     """
 
     run_date: date
@@ -94,6 +95,7 @@ class Settings:
     related_similarity: float = 0.4
     min_answers: int = 3
     expert_threshold: int = 100
+    row_entries: int = 10_000
     pagerank: PageRankSettings = PageRankSettings()
     skill: SkillSettings = SkillSettings()
 

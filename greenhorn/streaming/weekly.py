@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from greenhorn.functions.dates import is_complete, week_start
+from greenhorn.operators import defeats
 from greenhorn.operators.contests import in_complete_weeks, per_tag, with_week
-from greenhorn.operators.graph import EDGE, defeats
+from greenhorn.operators.graph import EDGE
 from greenhorn.operators.pagerank.iteration import RANKS
 from greenhorn.operators.pagerank.ranks import WeeklyGraphs, edge_ladders, frozen_ranks
 from greenhorn.operators.scores import with_judge_week
@@ -62,7 +63,7 @@ class WeeklyEdgesStream(StatefulJob):
             .where(F.col("time") < end_of_calendar)
         )
         edges = (
-            defeats(timed, "time")
+            defeats.within_contests(timed, "time")
             .groupBy(F.window("time", "7 days"), *EDGE)
             .agg(F.sum("weight").alias("weight"))
             .withColumn("week", F.floor(F.unix_seconds("window.start") / WEEK_SECONDS))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
-from greenhorn.operators import contests, graph
+from greenhorn.operators import contests, defeats, graph
+from greenhorn.plans.tables import Tables
 from greenhorn.queries import DEFAULTS
 from tests.compare import assert_same, tuples
 from tests.sites import Site, contests_of, day
@@ -57,28 +59,47 @@ def test_both_shapes_of_the_contests_agree(odd_tables):
     assert_same(contests.with_rank(odd_tables.scored_entries).select(unfolded.columns), unfolded)
 
 
+def defeats_from_one_row(spark, users, ranks, **options):
+    return defeats.within_contests(contests_of(spark, {"rank_id": users, "rank": ranks}), **options)
+
+
+def defeats_from_entries(spark, users, ranks, **options):
+    entries = [(0, ["t"], user, -(rank // 2), day(rank % 2).date()) for user, rank in zip(users, ranks)]
+    columns = "question_id bigint, tags array<string>, user_id bigint, score bigint, posted date"
+    return defeats.among_entries(spark.createDataFrame(entries, columns), **options)
+
+
 @pytest.mark.parametrize("block_places", [1, 7, 256])
-def test_tiles_cover_each_pair_of_a_large_contest_once(spark, block_places):
+@pytest.mark.parametrize("find_defeats", [defeats_from_one_row, defeats_from_entries])
+def test_tiles_cover_each_pair_of_a_large_contest_once(spark, find_defeats, block_places):
     dice = random.Random(5)
     users, ranks = dice.choices(range(25), k=150), sorted(dice.choices(range(1, 12), k=150))
     entries = list(zip(users, ranks))
     expected = Counter((src, tar) for src, worse in entries for tar, better in entries if better < worse)
 
-    defeats = graph.defeats(contests_of(spark, {"rank_id": users, "rank": ranks}), block_places=block_places)
+    found = find_defeats(spark, users, ranks, block_places=block_places)
 
-    assert {(src, tar): weight for src, tar, weight in tuples(defeats.groupBy("src", "tar").sum("weight"))} == expected
+    assert {(src, tar): weight for src, tar, weight in tuples(found.groupBy("src", "tar").sum("weight"))} == expected
 
 
-def test_copies_of_an_entry_are_counted_without_being_paired(spark):
+@pytest.mark.parametrize("find_defeats", [defeats_from_one_row, defeats_from_entries])
+def test_copies_of_an_entry_are_counted_without_being_paired(spark, find_defeats):
     copies = 100_000
-    flooded = contests_of(spark, {"rank_id": [1] * copies + [2] * copies, "rank": [1] * copies + [2] * copies})
-    assert tuples(graph.defeats(flooded)) == [("t", 2, 1, copies**2)]
+    flooded = [1] * copies + [2] * copies
+    assert tuples(find_defeats(spark, users=flooded, ranks=flooded)) == [("t", 2, 1, copies**2)]
+
+
+def test_a_crowded_question_gives_the_same_edges_without_being_gathered(spark, odd_site):
+    tables = Tables.open(spark, odd_site.folder, replace(DEFAULTS, row_entries=39))
+    assert_same(tables.contest_edges, odd_site.table("contest_edges"))
+    assert "question_contests" not in vars(tables)
 
 
-def test_only_complete_weeks_give_edges(spark):
+def test_only_complete_weeks_give_edges(spark, tables_of):
     asked = [day(-0.01), day(0), day(6.99), day(7), day(370.99), day(371)]
-    edges = graph.contest_edges(contests_of(spark, *({"rank_id": [1, 2], "asked": at} for at in asked)), DEFAULTS)
-    assert tuples(graph.cumulative_graph(edges, DEFAULTS)) == [
+    tables = tables_of(Site())
+    tables.use_stored("question_contests", contests_of(spark, *({"rank_id": [1, 2], "asked": at} for at in asked)))
+    assert tuples(graph.cumulative_graph(tables.contest_edges, DEFAULTS)) == [
         ("t", 2, 1, 0, 0, 2),
         ("t", 2, 1, 1, 51, 3),
         ("t", 2, 1, 52, 52, 4),
