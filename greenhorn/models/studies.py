@@ -117,7 +117,7 @@ def forecast_newcomers(tables: Tables, output_dir: str) -> DataFrame:
     """Learn from the answer features of labelled users, and store the model and newcomers' forecasts.
 
     The features are built once for everybody whose observation period is over. With that period as the
-    horizon, nothing that a user did later is even read.
+    horizon, nothing that a user did later can matter.
     """
     settings, scratch = tables.settings, tables.scratch
     just_observed = replace(settings, horizon_days=settings.period_days, refresh_lag_days=1)

@@ -20,6 +20,9 @@ from greenhorn.sources.schemas import ANSWER_SCORES, Table
 from greenhorn.sources.scratch import Scratch
 from greenhorn.sources.store import Store
 
+# What the activity features are made of. The three do not depend on each other.
+ACTIVITY_INPUTS = ("answer_totals", "tag_similarity", "content_quality")
+
 
 class Tables:
     """The derived tables of one corpus under one set of settings.
@@ -170,7 +173,7 @@ class Tables:
     @cached_property
     def answer_activity(self) -> DataFrame:
         """The measured answers of labelled users."""
-        self.keep("answer_totals", "tag_similarity")
+        self.keep(*ACTIVITY_INPUTS)
         activity = self.measured_answers.select(features.ACTIVITY_COLUMNS)
         return features.of_labelled_users(activity, self.expert_scores)
 
@@ -195,7 +198,7 @@ class Tables:
     def activity_features(self) -> DataFrame:
         """The label with all features but the two standings."""
         if "answer_scores" not in self._stored:
-            self.keep("answer_totals", "tag_similarity")
+            self.keep(*ACTIVITY_INPUTS)
         related = features.related_tag_features(self.kept("measured_answers"))
         return features.activity_features(
             self.expert_scores, self.answering, related, self.asking, self.commenting
@@ -318,6 +321,6 @@ class Tables:
     @cached_property
     def expert_dataset(self) -> DataFrame:
         """The training table, from whatever is stored and without the steps of a restartable run."""
-        self.keep("answer_totals", "question_contests", "content_quality", "related_questions")
+        self.keep(*ACTIVITY_INPUTS, "question_contests")
         self.keep("expert_scores").keep("activity_features", "pagerank_feature", "skill_feature")
         return features.expert_dataset(self.activity_features, self.pagerank_feature, self.skill_feature)

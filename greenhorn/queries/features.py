@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from greenhorn.operators import features, scores
-from greenhorn.plans.tables import Tables
+from greenhorn.plans.tables import ACTIVITY_INPUTS, Tables
 from greenhorn.queries import DEFAULTS
 from greenhorn.reports import experts, sketches
 from greenhorn.settings import Settings
@@ -20,7 +20,7 @@ def answer_activity(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def answer_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each user's number of early on-tag answers, and mean, maximum, sum and median of five measures."""
-    tables = Tables.open(spark, data_dir, settings).keep("answer_totals", "tag_similarity")
+    tables = Tables.open(spark, data_dir, settings).keep(*ACTIVITY_INPUTS)
     return features.of_labelled_users(tables.answering, tables.expert_scores)
 
 

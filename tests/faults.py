@@ -1,4 +1,4 @@
-"""Making a job stop at a chosen point, as it would if its process died there."""
+"""Faults that the jobs must survive: a stop at a chosen point, and the loss of the executors."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
 from greenhorn.sources.folders import Location
 
@@ -25,3 +26,12 @@ def stopping_before_file(path_ending: str, writes_allowed: int = 0) -> Iterator[
 
     with patch.object(Location, "write_text", write_or_stop), pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+def lose_executors(spark: SparkSession) -> None:
+    """Forget all shuffle output and all cached blocks, as Spark does when their executor dies."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(context.getPersistentRDDs().values()):
+        cached.unpersist(True)

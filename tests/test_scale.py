@@ -1,4 +1,4 @@
-"""Properties of the plans on which large inputs depend."""
+"""What large inputs and real clusters depend on: lean plans, split hot keys, and no executor-held state."""
 
 from __future__ import annotations
 
@@ -15,9 +15,13 @@ from greenhorn.operators.partitioning import dealt_to_tasks
 from greenhorn.operators.posts import daily_votes
 from greenhorn.plans.tables import Tables
 from greenhorn.queries import DEFAULTS
+from greenhorn.queries.graph import pagerank_warm_start
+from greenhorn.queries.ratings import rate_contests
 from greenhorn.reports.standings import standing_leaders
 from greenhorn.session import tune
-from tests.compare import tuples
+from greenhorn.sources.scratch import Scratch
+from tests.compare import assert_same, tuples
+from tests.faults import lose_executors
 
 # Nothing can be broadcast, and a few kilobytes count as a large partition.
 AS_IF_HUGE = {
@@ -124,3 +128,14 @@ def test_tuning_leaves_the_owners_choices_alone(spark):
     assert conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
     assert conf.get("spark.sql.shuffle.partitions") == "4"
     assert conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
+@pytest.mark.parametrize("query", [pagerank_warm_start, rate_contests])
+def test_iterated_results_survive_the_loss_of_all_executors_after_every_stage(spark, odd_site, monkeypatch, query):
+    def keep_then_lose_executors(scratch, rows, purpose, keep=Scratch.keep):
+        kept = keep(scratch, rows, purpose)
+        lose_executors(spark)
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", keep_then_lose_executors)
+    assert_same(query(spark, odd_site.folder), odd_site.table(query.__name__), absolute=1e-6)
