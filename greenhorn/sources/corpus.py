@@ -6,12 +6,16 @@ from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from greenhorn.session import concurrently
 from greenhorn.sources import schemas
 from greenhorn.sources.folders import Location
 from greenhorn.sources.schemas import Table, TableError
 
+# An account is an id and a time, so this many take about 100 MB as a hash table.
+MAX_BROADCAST_USERS = 2_000_000
+
 
 class Corpus:
     """Raw tables stored as ``<folder>/<table>.parquet``, each a file or a folder of files.
@@ -46,8 +50,13 @@ class Corpus:
 
     @cached_property
     def users(self) -> DataFrame:
-        """One row per account."""
-        return self.read(schemas.USERS)
+        """One row per account, marked for broadcast if a count shows that there are few enough.
+
+        Posts then meet their authors without a shuffle. With more accounts they are shuffled by author, and
+        adaptive execution splits the partitions of very busy ones.
+        """
+        users = self.read(schemas.USERS)
+        return F.broadcast(users) if users.count() <= MAX_BROADCAST_USERS else users
 
     @cached_property
     def questions(self) -> DataFrame:

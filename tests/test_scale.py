@@ -77,6 +77,17 @@ def test_a_post_with_a_third_of_the_votes_is_one_row_per_day_before_any_join(spa
     assert tuples(daily_votes(votes).where("post_id = -1").select("net")) == [(ROWS // 30,)] * 10
 
 
+@pytest.mark.parametrize(("bound", "is_broadcast"), [(60, True), (59, False)])
+def test_accounts_are_broadcast_up_to_a_counted_bound(spark, odd_site, with_conf, monkeypatch, bound, is_broadcast):
+    with_conf(AS_IF_HUGE)
+    monkeypatch.setattr("greenhorn.sources.corpus.MAX_BROADCAST_USERS", bound)
+
+    cohort = Tables.open(spark, odd_site.folder, DEFAULTS).cohort_answers
+
+    assert ("Broadcast" in plan_of(cohort)) == is_broadcast
+    assert_same(cohort, odd_site.table("cohort_answers"))
+
+
 def test_an_author_with_a_third_of_the_posts_is_split_over_tasks(spark, with_conf):
     with_conf(AS_IF_HUGE)
     moment = "TIMESTAMP_NTZ '2008-08-01' + make_dt_interval(0, 0, 0, id)"
