@@ -87,7 +87,8 @@ def stream_late_contests(
     """Rate contests in the order in which their questions were stored, and count those that came too late.
 
     There is one row per tag and complete week with contests: ``contests``, the ``late_contests`` and their
-    ``late_entries`` that were set aside, ``max_weeks_late``, and the week's ``published_ratings``.
+    ``late_entries`` that were set aside, ``max_weeks_late``, and the week's ``published_ratings``. If the
+    questions are not stored in the order of their arrival, most contests will look late.
     """
     tables = Tables.open(spark, data_dir, settings).keep("question_contests")
     arriving = in_stored_order(tables.question_contests, tables.corpus.questions, tables.scratch, deliveries)
