@@ -1,0 +1,92 @@
+"""Byte-pair merging of many words at once, in rounds over flat arrays."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from greenhorn.llm.batches import offsets_of
+
+# What is left at the position of a symbol that was merged into the one before it.
+ABSORBED = -1
+# A round makes one merge per word, so a longer word than this is merged window by window.
+WINDOW = 512
+
+
+def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """One integer for each pair of ids."""
+    return left.astype(np.int64) << 32 | right
+
+
+@dataclass(frozen=True)
+class MergeTable:
+    """Which neighbours merge into which piece, and how early.
+
+    ``keys`` holds the pairs in order and ``merged`` their pieces. ``ranks`` gives each piece's turn. All three end
+    with an entry that stands for no pair, whose turn is the last.
+    """
+
+    keys: np.ndarray
+    merged: np.ndarray
+    ranks: np.ndarray
+
+    def merge(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Merge non-empty words that lie end to end. A piece takes the position of its first symbol."""
+        is_long = lengths > WINDOW
+        in_short = np.repeat(~is_long, lengths)
+        result = np.empty_like(symbols)
+        result[in_short] = self._rounds(symbols[in_short], lengths[~is_long])
+        offsets = offsets_of(lengths)
+        for word in np.flatnonzero(is_long):
+            span = slice(offsets[word], offsets[word + 1])
+            result[span] = self._by_windows(symbols[span], WINDOW)
+        return result
+
+    def _look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = pair_keys(left, right)
+        found = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[found] == keys, self.merged[found], self.merged[-1])
+
+    def _rounds(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """In each round, every word merges the leftmost of its best pairs. Words without a pair leave the arrays."""
+        no_pair = self.merged[-1]
+        result = np.full_like(symbols, ABSORBED)
+        symbols, origins, offsets = symbols.copy(), np.arange(len(symbols)), offsets_of(lengths)
+        pairs = self._look_up(symbols, np.roll(symbols, -1))
+        while len(symbols):
+            pairs[offsets[1:] - 1] = no_pair
+            ranked = self.ranks[pairs] << 32 | np.arange(len(symbols))
+            best = np.minimum.reduceat(ranked, offsets[:-1]) & 0xFFFFFFFF
+            merging = pairs[best] != no_pair
+            stays = np.repeat(merging, lengths)
+            result[origins[~stays]] = symbols[~stays]
+
+            at, in_word = best[merging], (best - offsets[:-1])[merging]
+            symbols[at] = pairs[at]
+            stays[at + 1] = False
+            symbols, origins, pairs, lengths = symbols[stays], origins[stays], pairs[stays], lengths[merging] - 1
+
+            offsets = offsets_of(lengths)
+            at = offsets[:-1] + in_word
+            changed = np.concatenate([at[in_word > 0] - 1, at[in_word < lengths - 1]])
+            pairs[changed] = self._look_up(symbols[changed], symbols[changed + 1])
+        return result
+
+    def _by_windows(self, word: np.ndarray, width: int) -> np.ndarray:
+        """Merge one long word in linear time.
+
+        A row of pieces is a word's encoding exactly if each two neighbours are the encoding of their own text.
+        So a window starts at a piece of the one before, and must find that piece again. If not, wider ones are used.
+        """
+        result, seen, start = np.empty_like(word), {}, 0
+        while True:
+            window = word[start : start + width]
+            if (key := window.tobytes()) not in seen:
+                seen[key] = self._rounds(window, np.array([len(window)]))
+            if start and seen[key][0] != result[start]:
+                return self._by_windows(word, 2 * width)
+            result[start : start + width] = seen[key]
+            if start + width >= len(word):
+                return result
+            start += np.flatnonzero(seen[key][: width * 7 // 8] != ABSORBED)[-1]
