@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import logging
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -45,46 +44,45 @@ class Rule:
     """Two SQL conditions on the columns of :func:`measure_texts`. A rule abstains if neither is true."""
 
     name: str
-    good_if: str
     bad_if: str
+    good_if: str = "false"
 
     def vote(self) -> Column:
         """``BAD``, else ``GOOD``, else ``ABSTAIN``."""
         return F.when(F.expr(self.bad_if), BAD).when(F.expr(self.good_if), GOOD).otherwise(ABSTAIN)
 
 
+# A text is not good merely for lacking one defect, so only rules that recognise prose vote for it.
 RULES = (
-    Rule("symbols", "n_symbols < 0.02 * n_words", "n_symbols > 0.1 * n_words"),
-    Rule("letters", "n_letters > 0.9 * word_chars", "n_letters < 0.8 * word_chars"),
-    Rule("plain_words", "n_plain_words > 0.9 * n_words", "n_plain_words < 0.7 * n_words"),
-    Rule("word_length", "word_chars BETWEEN 3 * n_words AND 8 * n_words", "word_chars > 10 * n_words"),
-    Rule("capitals", "n_capitals < 0.1 * n_letters", "n_capitals > 0.4 * n_letters"),
-    Rule("exclamations", "n_exclamations < 0.02 * n_words", "n_exclamations > 0.1 * n_words"),
-    Rule("stop_words", "n_stop_words >= 4", "n_stop_words < 2 AND n_words >= 20"),
-    Rule("vocabulary", "n_distinct_words > 4 * sqrt(n_words)", "n_distinct_words < 2 * sqrt(n_words)"),
-    Rule("repeated_passages", "n_repeat_words < 0.05 * n_words", "n_repeat_words > 0.3 * n_words"),
-    Rule("repeated_lines", "n_dup_lines = 0 AND n_lines > 1", "n_dup_lines > 0.3 * n_lines"),
+    Rule("letters", "n_letters < 0.8 * word_chars", good_if="n_letters > 0.9 * word_chars"),
+    Rule("plain_words", "n_plain_words < 0.7 * n_words", good_if="n_plain_words > 0.9 * n_words"),
+    Rule("stop_words", "n_stop_words < 2 AND n_words >= 20", good_if="n_stop_words >= 4"),
+    Rule("symbols", "n_symbols > 0.1 * n_words"),
+    Rule("word_length", "word_chars NOT BETWEEN 2 * n_words AND 10 * n_words"),
+    Rule("capitals", "n_capitals > 0.4 * n_letters"),
+    Rule("exclamations", "n_exclamations > 0.1 * n_words"),
+    Rule("vocabulary", "n_distinct_words < 2 * sqrt(n_words)"),
+    Rule("repeated_passages", "n_repeat_words > 0.3 * n_words"),
+    Rule("repeated_lines", "n_dup_lines > 0.3 * n_lines"),
 )
 
 
 @dataclass(frozen=True)
 class RuleAccuracies:
-    """The share of good documents, and how often each rule's votes are right on good and on bad documents."""
+    """The share of good documents, and for each rule how often it is right when it votes."""
 
     good_share: float
-    on_good: tuple[float, ...]
-    on_bad: tuple[float, ...]
+    accuracies: tuple[float, ...]
 
     def posterior(self, votes: Column) -> Column:
         """The probability that a document with this array of ``votes`` is good. Abstentions say nothing."""
-        ratios = [((1 - good) / bad, 1, good / (1 - bad)) for good, bad in zip(self.on_good, self.on_bad)]
-        evidence = number_array(math.log(ratio) for by_vote in ratios for ratio in by_vote)
-        log_odds = total(F.transform(votes, lambda vote, rule: F.get(evidence, 3 * rule + vote - BAD)))
-        return sigmoid(log_odds + math.log(self.good_share / (1 - self.good_share)))
+        weights = number_array(map(_log_odds, self.accuracies))
+        evidence = F.zip_with(votes, weights, lambda vote, weight: vote * weight)
+        return sigmoid(total(evidence) + _log_odds(self.good_share))
 
     def distance(self, other: RuleAccuracies) -> float:
         """The largest difference between two estimates."""
-        mine, theirs = ((each.good_share, *each.on_good, *each.on_bad) for each in (self, other))
+        mine, theirs = ((each.good_share, *each.accuracies) for each in (self, other))
         return max(abs(a - b) for a, b in zip(mine, theirs))
 
 
@@ -179,7 +177,7 @@ def estimate_accuracies(voted: DataFrame, rule_count: int) -> RuleAccuracies:
     The documents are counted once per pattern of votes. The steps read only that table, which has at most
     ``3 ** rule_count`` rows however large the corpus is.
     """
-    estimate = RuleAccuracies(PRIOR_GOOD_SHARE, (PRIOR_ACCURACY,) * rule_count, (PRIOR_ACCURACY,) * rule_count)
+    estimate = RuleAccuracies(PRIOR_GOOD_SHARE, (PRIOR_ACCURACY,) * rule_count)
     with Scratch(voted.sparkSession) as work:
         patterns = work.keep(voted.groupBy("votes").count().coalesce(1), "vote_patterns").coalesce(1)
         for _ in range(MAX_STEPS):
@@ -191,20 +189,19 @@ def estimate_accuracies(voted: DataFrame, rule_count: int) -> RuleAccuracies:
 
 
 def _improve(estimate: RuleAccuracies, patterns: DataFrame) -> RuleAccuracies:
-    """One step: split each pattern's documents into good and bad by the posterior, then tally the votes on both."""
-    expected = patterns.withColumn("good", F.col("count") * estimate.posterior(F.col("votes")))
-    votes = expected.select("count", "good", F.posexplode("votes").alias("rule", "vote"))
-    good, bad = defaultdict(float), defaultdict(float)
-    for rule, vote, documents, good_documents in votes.groupBy("rule", "vote").sum("count", "good").collect():
-        good[rule, vote], bad[rule, vote] = good_documents, documents - good_documents
-
-    def smoothed(right: float, wrong: float, prior: float = PRIOR_ACCURACY) -> float:
-        return (right + PRIOR_VOTES * prior) / (right + wrong + PRIOR_VOTES)
-
-    rules = range(len(estimate.on_good))
-    all_good, all_bad = (sum(tally[0, vote] for vote in (GOOD, ABSTAIN, BAD)) for tally in (good, bad))
-    return RuleAccuracies(
-        smoothed(all_good, all_bad, PRIOR_GOOD_SHARE),
-        tuple(smoothed(good[rule, GOOD], good[rule, BAD]) for rule in rules),
-        tuple(smoothed(bad[rule, BAD], bad[rule, GOOD]) for rule in rules),
-    )
+    """One step: each pattern's posterior, then the expected share of right votes of each rule.
+
+    The share of good documents is the accuracy of a further rule that always votes for them.
+    """
+    votes = F.posexplode(F.array_prepend("votes", GOOD)).alias("rule", "vote")
+    cast = patterns.withColumn("p_good", estimate.posterior(F.col("votes"))).select("count", "p_good", votes)
+    p_right = F.when(F.col("vote") == GOOD, F.col("p_good")).otherwise(1 - F.col("p_good"))
+    tallies = cast.where(F.col("vote") != ABSTAIN).groupBy("rule").agg(F.sum(F.col("count") * p_right), F.sum("count"))
+    shares = [PRIOR_GOOD_SHARE, *[PRIOR_ACCURACY] * len(estimate.accuracies)]
+    for rule, right, votes_cast in tallies.collect():
+        shares[rule] = (right + PRIOR_VOTES * shares[rule]) / (votes_cast + PRIOR_VOTES)
+    return RuleAccuracies(shares[0], tuple(shares[1:]))
+
+
+def _log_odds(probability: float) -> float:
+    return math.log(probability / (1 - probability))

@@ -59,8 +59,7 @@ def test_accuracies_are_recovered_without_labels(table):
     rows = [(votes(1 if pick.random() < 0.7 else -1),) for _ in range(20_000)]
     estimate = estimate_accuracies(table(rows, "votes array<int>"), len(accuracies))
     assert estimate.good_share == pytest.approx(0.7, abs=0.02)
-    assert estimate.on_good == pytest.approx(accuracies, abs=0.03)
-    assert estimate.on_bad == pytest.approx(accuracies, abs=0.03)
+    assert estimate.accuracies == pytest.approx(accuracies, abs=0.03)
 
 
 def test_an_unreliable_rule_is_outvoted(table, scratch):
