@@ -34,11 +34,16 @@ class LabelModel:
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
-        """Expectation-maximisation on patterns of 0/1 ``votes``. Their ``labels`` are 0, 1 or ``UNLABELLED``."""
-        guess = np.where(labels == UNLABELLED, 1 - 0.5 ** votes.sum(axis=1), labels)
+        """Expectation-maximisation on patterns of 0/1 ``votes``. Their ``labels`` are 0, 1 or ``UNLABELLED``.
+
+        Votes alone cannot tell whether a voter that never agrees with others is right. So the steps keep some trust
+        in the votes at face value, which fades as labels take its place.
+        """
+        guess = face_value = np.where(labels == UNLABELLED, 1 - 0.5 ** votes.sum(axis=1), labels)
+        trust = PRIOR_TEXTS / (2 * PRIOR_TEXTS + counts[labels != UNLABELLED].sum())
         for _ in range(MAX_STEPS):
             model = cls._from_weights(votes, np.stack([1 - guess, guess]) * counts)
-            previous, guess = guess, model.posterior(votes, labels)
+            previous, guess = guess, trust * face_value + (1 - trust) * model.posterior(votes, labels)
             if np.abs(guess - previous).max(initial=0) < TOLERANCE:
                 break
         return model
