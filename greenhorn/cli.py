@@ -56,6 +56,11 @@ def _run(options: argparse.Namespace) -> None:
         log.info("nothing to do: everything asked for is up to date")
 
 
+def _rerank(options: argparse.Namespace) -> None:
+    """Redo the PageRank step for one tag, and leave the standings of the others untouched."""
+    Run(build_session(options.master), _settings(options), options.store).pagerank(options.tag)
+
+
 def _train(options: argparse.Namespace) -> None:
     """Fit the classifier and the regression on an exported training table; store them with their quality."""
     tables = _tables(options)
@@ -138,6 +143,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--step", action="append", choices=STEPS, help="run only this step; can be repeated")
     run.add_argument("--force", action="store_true", help="redo finished steps, as after new raw data")
 
+    rerank = add("rerank", _rerank, shared)
+    rerank.add_argument("tag", help="the tag, exactly as it is spelt")
+    rerank.add_argument("--store", required=True, help="folder of the derived tables and standings")
+
     train = add("train", _train, raw, stored, shared)
     train.add_argument("--test-from", type=date.fromisoformat, required=True, help="first signup held out")
     train.add_argument("--models", required=True, help="folder for the models")

@@ -32,11 +32,6 @@ def contest_questions(tagged_questions: DataFrame, settings: Settings) -> DataFr
     return created_by(tagged_questions, settings.activity_cutoff).where(F.col("answer_count") > 0)
 
 
-def has_crowded_question(answers: DataFrame, settings: Settings) -> bool:
-    """Whether any question has more than ``row_entries`` answers. This reads a single column."""
-    return not answers.groupBy("parent_id").count().where(F.col("count") > settings.row_entries).isEmpty()
-
-
 def _answer_keys() -> list[Column]:
     return [F.col("id").alias("answer_id"), F.col("parent_id").alias("question_id")]
 

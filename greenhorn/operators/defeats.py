@@ -8,28 +8,26 @@ any pair is formed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from greenhorn.functions.arrays import per_distinct
-from greenhorn.operators.contests import per_tag, standing
+from greenhorn.operators.contests import per_tag
 from greenhorn.operators.partitioning import spread_evenly
 
 BLOCK_PLACES = 256
-BLOCK_NUMBERS = ["loser_block", "winner_block"]
 
 
-def among_entries(scored: DataFrame, *carried: str, block_places: int = BLOCK_PLACES) -> DataFrame:
-    """From a row per scored entry, of which no task gathers more than a block. ``scored`` is read twice."""
-    contest = ["id", "tags", *carried]
-    tile = [*contest, *BLOCK_NUMBERS]
-    entries = scored.withColumns({"id": F.col("question_id"), "standing": F.struct(*standing())})
-    places = entries.groupBy(*contest, "standing", "user_id").agg(F.count("*").alias("copies"))
-    sizes = places.groupBy("id").agg(F.ceil(F.count("*") / block_places).cast("int").alias("blocks"))
+def among_entries(entries: DataFrame, standing: Column, *carried: str, block_places: int = BLOCK_PLACES) -> DataFrame:
+    """From a row per entry, where a smaller ``standing`` is better. ``entries`` is read twice.
+
+    No task gathers more than a block of a contest, however crowded it is.
+    """
+    contest = ["question_id", "tags", *carried]
+    tile = [*contest, "loser_block", "winner_block"]
+    places = entries.groupBy(*contest, standing.alias("standing"), "user_id").agg(F.count("*").alias("copies"))
+    sizes = places.groupBy("question_id").agg(F.ceil(F.count("*") / block_places).cast("int").alias("blocks"))
     blocks = (
-        places.join(sizes.where(F.col("blocks") > 1), "id", "left")
+        places.join(sizes.where(F.col("blocks") > 1), "question_id", "left")
         .fillna(1, "blocks")
         .groupBy(*contest, "blocks", F.pmod(F.hash("standing", "user_id"), "blocks").alias("block"))
         .agg(F.collect_list(F.struct("standing", "user_id", "copies")).alias("places"))
@@ -40,32 +38,7 @@ def among_entries(scored: DataFrame, *carried: str, block_places: int = BLOCK_PL
         partners = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias(f"{other}_block")
         return spread_evenly(blocks.select(*contest, *own, partners), tile)
 
-    losers, winners = in_each_tile("loser", "winner"), in_each_tile("winner", "loser")
-    return _pairs(losers.join(winners.hint("merge"), tile), carried)
-
-
-def within_contests(contests: DataFrame, *carried: str, block_places: int = BLOCK_PLACES) -> DataFrame:
-    """From a row per contest. This needs no aggregation or join, so it is quicker and works on streams."""
-
-    def place(entry: Column, copies: Column) -> Column:
-        return F.struct(entry["rank"], entry["rank_id"], copies)
-
-    def block(side: str) -> Column:
-        return F.slice("places", F.col(f"{side}_block") * block_places + 1, block_places).alias(f"{side}s")
-
-    last_block = F.greatest(F.floor((F.size("places") - 1) / block_places).cast("int"), F.lit(0))
-    # The places are in rank order, so a block can only lose to itself and to those before it.
-    tiles = (
-        contests.withColumn("places", per_distinct(F.arrays_zip("rank", "rank_id"), place))
-        .withColumn("loser_block", F.explode(F.sequence(F.lit(0), last_block)))
-        .withColumn("winner_block", F.explode(F.sequence(F.lit(0), "loser_block")))
-        .select("id", *BLOCK_NUMBERS, "tags", *carried, block("loser"), block("winner"))
-    )
-    return _pairs(spread_evenly(tiles, ["id", *BLOCK_NUMBERS]), carried)
-
-
-def _pairs(tiles: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """Pair the ``losers`` and ``winners`` of each tile, which are arrays of ``(standing, user, copies)``."""
+    tiles = in_each_tile("loser", "winner").join(in_each_tile("winner", "loser").hint("merge"), tile)
     loser, winner = ["src_standing", "src", "src_copies"], ["tar_standing", "tar", "tar_copies"]
     pairs = (
         tiles.select("tags", *carried, "winners", F.inline("losers").alias(*loser))

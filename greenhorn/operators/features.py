@@ -65,7 +65,7 @@ def per_regular_answerer(activity: DataFrame, settings: Settings, *aggregates: C
 def answer_features(activity: DataFrame, settings: Settings) -> DataFrame:
     """The number of on-tag answers, and mean, maximum, sum and exact lower median of each measure.
 
-    ``activity`` is read three times, so it should be a stored table.
+    ``activity`` is read several times, so it should be a stored table.
     """
     aggregates = [
         statistic(column).alias(f"{prefix}_a_{measure}")
@@ -73,7 +73,8 @@ def answer_features(activity: DataFrame, settings: Settings) -> DataFrame:
         for prefix, statistic in (("avg", F.avg), ("max", F.max), ("sum", F.sum), ("med", integer_median))
         if (prefix, measure) != ("med", "entro")
     ]
-    median_entropy = lower_median(on_tag(activity), USER_IN_TAG, "cont_entropy", ENTROPY_BUCKET)
+    regulars = on_tag(activity).join(per_regular_answerer(activity, settings), USER_IN_TAG, "left_semi")
+    median_entropy = lower_median(regulars, USER_IN_TAG, "cont_entropy", ENTROPY_BUCKET)
     return (
         per_regular_answerer(activity, settings, *aggregates)
         .join(median_entropy.withColumnRenamed("cont_entropy", "med_a_entro"), USER_IN_TAG)

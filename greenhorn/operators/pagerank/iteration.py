@@ -1,4 +1,4 @@
-"""What both solvers are asked for, and what they return."""
+"""What the solver is asked for, and what it returns."""
 
 from __future__ import annotations
 
@@ -31,9 +31,9 @@ class Iteration:
     Attributes:
         model: Damping, tolerances and limits.
         weeks: The weeks to solve, ascending.
-        carried: If false, iterate until every single node has settled. That fixed point does not depend on
-            the start, so the weeks are independent. If true, stop as soon as the mean change is small, and
-            fall back on the earlier ranks if it never is. Each week then depends on the one before.
+        carried: If false, iterate until every single node has settled. All weeks then have the same start,
+            and are independent. If true, stop as soon as the mean change is small, and fall back on the
+            earlier ranks if it never is. Each week then starts from the one before.
     """
 
     model: PageRankSettings

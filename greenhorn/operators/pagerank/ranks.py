@@ -8,39 +8,56 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from greenhorn.functions.dates import is_complete
 from greenhorn.functions.numeric import or_zero
+from greenhorn.functions.tags import number_for_tag
 from greenhorn.operators.contests import in_complete_weeks, per_tag
-from greenhorn.operators.pagerank import by_joins, in_task
 from greenhorn.operators.pagerank.iteration import GRAPH, NODE, Iteration
+from greenhorn.operators.pagerank.solver import solve
 from greenhorn.operators.scores import with_judge_week
 from greenhorn.settings import Settings
 from greenhorn.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
+# The last week of a ladder that is never replaced.
+FOR_EVER = 2**31
+
 
 def contest_ladders(ranked_entries: DataFrame, settings: Settings) -> DataFrame:
     """A ladder for each tag of each contest in which somebody outranks somebody."""
-    decided = in_complete_weeks(ranked_entries, settings).where(F.col("last_rank") > 1)
-    return per_tag(decided).select(
+    return dated_ladders(in_complete_weeks(ranked_entries, settings).withColumn("until", F.lit(FOR_EVER)))
+
+
+def dated_ladders(ranked_entries: DataFrame) -> DataFrame:
+    """The same for rankings that hold only from their ``week`` through ``until``."""
+    return per_tag(ranked_entries.where(F.col("last_rank") > 1)).select(
         "tag",
         "week",
+        "until",
         F.col("question_id").alias("ladder"),
+        F.lit(0).cast("long").alias("strand"),
         "rank",
         "user_id",
         F.lit(1).cast("long").alias("weight"),
+        F.col("entry_index").alias("rung"),
         F.col("entries").alias("rungs"),
     )
 
 
 def edge_ladders(edges: DataFrame) -> DataFrame:
-    """A ladder of two rows for each ``(tag, week, src, tar, weight)``."""
-    rows = [
-        F.struct(F.lit(rank).cast("long").alias("rank"), F.col(end).alias("user_id"))
-        for rank, end in ((1, "tar"), (2, "src"))
-    ]
-    numbered = edges.withColumn("ladder", F.monotonically_increasing_id())
-    return numbered.select("tag", "week", "ladder", F.inline(F.array(*rows)), "weight", F.lit(2).alias("rungs"))
+    """A ladder of two rows for each ``(tag, week, src, tar)`` with its ``weight``. No edge may come twice."""
+    ends = F.expr("array(struct(1L, tar, 0L), struct(2L, src AS tar, 1L))")
+    return edges.select(
+        "tag",
+        "week",
+        F.lit(FOR_EVER).alias("until"),
+        F.col("src").alias("ladder"),
+        F.col("tar").alias("strand"),
+        F.inline(ends).alias("rank", "user_id", "rung"),
+        "weight",
+        F.lit(2).cast("long").alias("rungs"),
+    )
 
 
 def frozen_ranks(cohort: DataFrame, ranks: DataFrame, settings: Settings) -> DataFrame:
@@ -51,30 +68,20 @@ def frozen_ranks(cohort: DataFrame, ranks: DataFrame, settings: Settings) -> Dat
 
 
 class WeeklyGraphs:
-    """The graphs that a table of ladders makes: one for each tag and week, of all ladders up to that week.
+    """The graphs that a table of ladders makes: one for each tag and week, of the ladders that hold in that week.
 
-    The ladders are stored and counted first. A tag of at most ``task_entries`` rows is iterated inside
-    tasks, which saves several shuffles per round. A larger one is iterated by joins, and no task holds it.
-    Graphs that do not settle are logged as a warning.
+    The ladders are counted first and read again by each solve, so they should come from a stored table. Their number
+    sets only how many tasks share a tag. Graphs that do not settle are logged as a warning.
     """
 
     def __init__(self, ladders: DataFrame, settings: Settings, scratch: Scratch):
         self.settings = settings
         self.scratch = scratch
-        self._ladders = scratch.keep(ladders, "ladders")
-        sizes = self._ladders.groupBy("tag").agg(F.count("*"), F.max("rungs")).collect()
-        bound = settings.pagerank.task_entries
-        self._small_tags = {tag: entries for tag, entries, _ in sizes if entries <= bound}
-        self._large_tags = {tag: longest for tag, entries, longest in sizes if entries > bound}
-
-    def ranks(
-        self,
-        weeks: Iterable[int],
-        *,
-        start: DataFrame | None = None,
-        carried: bool = False,
-        cohort: DataFrame | None = None,
-    ) -> DataFrame:
+        sizes = ladders.groupBy("tag").agg(F.count("*"), F.max("rungs")).collect()
+        self._sizes = {tag: entries for tag, entries, _ in sizes}
+        self._ladders = ladders.withColumn("longest", number_for_tag({tag: longest for tag, _, longest in sizes}))
+
+    def ranks(self, weeks: Iterable[int], *, start: DataFrame | None = None, carried: bool = False) -> DataFrame:
         """PageRank in each tag's graph of each of ``weeks``, as a stored table.
 
         There is a row per ``(tag, week, user_id)`` with ``pagerank``, ``scaled`` (times the number of
@@ -84,32 +91,23 @@ class WeeklyGraphs:
         Args:
             start: Ranks ``(tag, user_id, pagerank)`` of an earlier graph to start from.
             carried: The stopping rule; see :class:`Iteration`.
-            cohort: If given, settled graphs before the last week keep only the users judged in them.
         """
         iteration = Iteration(self.settings.pagerank, sorted(weeks), carried)
-        ranks, unsettled = self._solve(iteration, start), ~F.col("converged")
-        if cohort is not None:
-            is_latest = F.col("week").isin(iteration.weeks[-1:])
-            judged = ranks.join(with_judge_week(cohort, self.settings).dropDuplicates(NODE), NODE, "left")
-            ranks = judged.where(F.col("judge_date").isNotNull() | is_latest | unsettled).select(ranks.columns)
-        ranks = self.scratch.keep(ranks, "ranks")
-
-        if graphs := ranks.where(unsettled).select(GRAPH).distinct().collect():
+        if start is None:
+            ladders = self._ladders.withColumn("previous", F.lit(0.0))
+        else:
+            previous = start.select("tag", "user_id", F.col("pagerank").alias("previous"))
+            ladders = self._ladders.join(previous, ["tag", "user_id"], "left").fillna(0.0, "previous")
+        ranks = solve(ladders, self._sizes, iteration, self.scratch)
+
+        if graphs := ranks.where(~F.col("converged")).select(GRAPH).distinct().collect():
             listing = ", ".join(f"{tag} in week {week}" for tag, week in sorted(graphs))
             log.warning("PageRank did not settle within %d rounds for %s", iteration.model.max_rounds, listing)
         return ranks
 
     def standings(self, cohort: DataFrame, carried: bool = False) -> DataFrame:
-        """The :func:`frozen_ranks` of a cohort over all complete weeks. ``cohort`` is read twice."""
-        return frozen_ranks(cohort, self.ranks(self.settings.weeks, carried=carried, cohort=cohort), self.settings)
-
-    def _solve(self, iteration: Iteration, start: DataFrame | None) -> DataFrame:
-        if start is None:
-            start = self._ladders.limit(0).withColumn("pagerank", F.lit(0.0))
-        start = start.select("tag", "user_id", F.col("pagerank").alias("previous"))
-        small = self._ladders.where(F.col("tag").isin(list(self._small_tags)))
-        ranks = in_task.solve(small, self._small_tags, start, iteration)
-        for tag, longest in self._large_tags.items():
-            large = self._ladders.where(F.col("tag") == tag)
-            ranks = ranks.unionByName(by_joins.solve(large, longest, start, iteration, self.scratch))
-        return ranks
+        """The :func:`frozen_ranks` of a cohort, which is read twice. Only weeks that it depends on are solved."""
+        judged = with_judge_week(cohort, self.settings).where(is_complete("week", self.settings))
+        weeks = [week for (week,) in judged.select("week").distinct().collect()]
+        needed = range(max(weeks, default=-1) + 1) if carried else weeks
+        return frozen_ranks(cohort, self.ranks(needed, carried=carried), self.settings)

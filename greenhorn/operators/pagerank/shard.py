@@ -1,0 +1,182 @@
+"""What a task does in a round: its shard's part of the sums that make up the power iteration.
+
+A shard holds some of a tag's ladders, and a copy of the ranks of the users on them. Several weekly graphs are
+iterated together, as the columns of the same arrays. Everything that is added up is an integer, so the ranks do
+not depend on how the ladders are divided or on the order of the additions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import batched
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from greenhorn.operators.pagerank.iteration import Iteration
+
+# Ranks sum to 1, so they fit 64-bit integers in these units.
+UNITS = 2.0**61
+
+
+class Sums(NamedTuple):
+    """Rows of ``amounts``, each to be replaced by the sum of all shards' rows with its key and at most its level."""
+
+    keys: np.ndarray
+    levels: np.ndarray | int
+    amounts: np.ndarray
+
+
+class Shard:
+    """The ladders of one shard, each with its worst rank first. Of a ladder that ``is_cut`` it has only a part."""
+
+    def __init__(self, entries: pa.Table, number: int, has_cut_ladders: bool):
+        self.number, self.has_cut_ladders = number, has_cut_ladders
+        identity = ["week", "ladder", "strand"]
+        entries = entries.sort_by([*((name, "ascending") for name in identity), ("rank", "descending")])
+        column = {name: entries[name].to_numpy() for name in entries.column_names if name != "tag"}
+        self._week, self._until, self._weight = (column[name][:, None] for name in ("week", "until", "weight"))
+        self._ladder_begin, _ = _run_bounds(*map(column.get, identity))
+        self._rank_begin, self._rank_end = _run_bounds(self._ladder_begin, column["rank"])
+        self.rungs = column["rungs"][:, None]
+
+        self._by_user = np.argsort(column["user_id"], kind="stable")
+        self.users, self._user_begin = np.unique(column["user_id"][self._by_user], return_index=True)
+        self.node = np.searchsorted(self.users, column["user_id"])
+        self.previous = column["previous"][self._by_user[self._user_begin], None]
+
+        self._cut = np.flatnonzero(column["is_cut"])
+        self._cut_ranks, self._cut_rank_of = np.unique(self._rank_begin[self._cut], return_inverse=True)
+        self._cut_keys, self._cut_levels = column["cut_key"][self._cut_ranks], -2 * column["rank"][self._cut_ranks]
+
+    def weights(self, weeks: np.ndarray) -> np.ndarray:
+        """Each entry's weight in the graph of each week."""
+        return self._weight * ((self._week <= weeks) & (weeks <= self._until))
+
+    def per_user(self, amounts: np.ndarray, level: int = 0) -> Sums:
+        """The entries' ``amounts`` by user."""
+        return Sums(self.users, level, np.add.reduceat(amounts[self._by_user], self._user_begin, dtype=np.int64))
+
+    def per_cut_rank(self, amounts: np.ndarray) -> list[Sums]:
+        """For each rank of a cut ladder, a row that asks for what lies below it and a row with its own amount."""
+        if not self.has_cut_ladders:
+            return []
+        own = np.zeros((len(self._cut_ranks), amounts.shape[1]), np.int64)
+        np.add.at(own, self._cut_rank_of, amounts[self._cut])
+        levels = np.concatenate([self._cut_levels, self._cut_levels + 1])
+        return [Sums(np.tile(self._cut_keys, 2), levels, np.concatenate([0 * own, own]))]
+
+    def below(self, amounts: np.ndarray, cut_sums: np.ndarray | None, with_ties: bool = False) -> np.ndarray:
+        """For each entry, the ``amounts`` of the worse ones of its ladder. ``cut_sums`` answers :meth:`per_cut_rank`."""
+        running = np.zeros((len(amounts) + 1, amounts.shape[1]), np.int64)
+        np.cumsum(amounts, axis=0, out=running[1:])
+        sums = running[self._rank_end if with_ties else self._rank_begin] - running[self._ladder_begin]
+        if cut_sums is not None:
+            sums[self._cut] = cut_sums[self._cut_rank_of + with_ties * len(self._cut_ranks)]
+        return sums
+
+
+class Walk:
+    """One shard's state of the iteration over some weeks. Carried weeks are solved in turn, and others together.
+
+    Each step takes the sums that the one before it asked for, and asks for new ones.
+    """
+
+    def __init__(self, shard: Shard, weeks: Sequence[int], iteration: Iteration):
+        self.iteration = iteration
+        self.previous = shard.previous
+        self.waiting = list(batched(weeks, 1 if iteration.carried else len(weeks)))
+        self.solved: list[dict[str, np.ndarray]] = []
+        self.step = self._count_entries
+
+    def _count_entries(self, shard: Shard) -> list[Sums]:
+        self.weeks, self.step = np.array(self.waiting.pop(0)), self._weigh_users
+        return shard.per_cut_rank(np.ones((len(shard.node), len(self.weeks)), np.int64))
+
+    def _weigh_users(self, shard: Shard, cut_sums: np.ndarray | None = None) -> list[Sums]:
+        weights, self.step = shard.weights(self.weeks), self._count_nodes
+        better = shard.rungs - shard.below(np.ones_like(weights), cut_sums, with_ties=True)
+        self.sends = better[:, :1] > 0
+        shards_so_far = Sums(shard.users, shard.number, np.ones((len(shard.users), len(self.weeks)), np.int64))
+        return [shard.per_user(weights * better), shard.per_user(weights > 0), shards_so_far]
+
+    def _count_nodes(self, shard: Shard, out: np.ndarray, entries: np.ndarray, shards_so_far: np.ndarray) -> list[Sums]:
+        self.out_weight, self.is_node, self.step = out, entries > 0, self._start
+        self.is_counted_here = self.is_node & (shards_so_far == 1)
+        return [self._totals(1, self.previous == 0, self.previous * UNITS)]
+
+    def _start(self, shard: Shard, totals: np.ndarray) -> list[Sums]:
+        nodes, new, held = totals
+        self.nodes = np.maximum(nodes, 1)
+        self.start_total = np.where(nodes > 0, held / UNITS + new / self.nodes, 1)
+        self.ranks = self._start_values()
+        self.unrest = np.full(len(self.weeks), 0)
+        self.rounds, self.converged = np.zeros(len(self.weeks), np.int64), nodes == 0
+        return self._send(shard)
+
+    def _send(self, shard: Shard) -> list[Sums]:
+        self.step = self._receive
+        return shard.per_cut_rank(self._flows(shard)) if shard.has_cut_ladders else []
+
+    def _receive(self, shard: Shard, cut_sums: np.ndarray | None = None) -> list[Sums]:
+        self.step = self._update
+        inflow = shard.per_user(shard.below(self._flows(shard), cut_sums))
+        unrest = Sums(np.arange(1), 0, self.unrest[None])
+        return [inflow, self._totals(self.ranks * UNITS * (self.out_weight == 0)), unrest]
+
+    def _update(self, shard: Shard, inflow: np.ndarray, in_sinks: np.ndarray, unrest: np.ndarray) -> list[Sums]:
+        """The ``unrest`` is that of the round before, so a graph that it shows as settled keeps its ranks."""
+        model, carried = self.iteration.model, self.iteration.carried
+        bound = self.nodes * model.loose_tolerance * UNITS if carried else 1
+        self.converged |= (self.rounds > 0) & (unrest[0] < bound)
+        if self.converged.all() or self.rounds.max() == model.max_rounds:
+            return self._finish(shard)
+
+        self.rounds += ~self.converged
+        jump = (1 - model.damping + model.damping * in_sinks / UNITS) / self.nodes
+        ranks = self.is_node * (jump + model.damping * inflow / UNITS)
+        if overshoot := self.iteration.overshoot(self.rounds.max()):
+            ranks += overshoot * (ranks - self._start_values())
+        change = np.abs(ranks - self.ranks)
+        (self.unrest,) = self._totals(change * UNITS if carried else change >= ranks * model.tolerance).amounts
+        self.ranks = np.where(self.converged, self.ranks, ranks)
+        return self._send(shard)
+
+    def _finish(self, shard: Shard) -> list[Sums]:
+        ranks = np.where(self.converged | (not self.iteration.carried), self.ranks, self.previous)
+        node, graph = np.nonzero(self.is_counted_here)
+        columns = {
+            "week": self.weeks[graph],
+            "user_id": shard.users[node],
+            "pagerank": ranks[node, graph],
+            "scaled": ranks[node, graph] * self.nodes[graph],
+            "start_value": self._start_values()[node, graph],
+            "is_new": self.previous[node, 0] == 0,
+            "rounds": self.rounds[graph],
+            "converged": self.converged[graph],
+        }
+        self.solved.append(columns)
+        self.previous, self.step = ranks * self.is_node, self._count_entries if self.waiting else None
+        return []
+
+    def _start_values(self) -> np.ndarray:
+        return self.is_node * np.where(self.previous > 0, self.previous, 1 / self.nodes) / self.start_total
+
+    def _flows(self, shard: Shard) -> np.ndarray:
+        """What each entry sends to each better one of its ladder."""
+        shares = self.ranks * UNITS / np.maximum(self.out_weight, 1)
+        return (shares[shard.node] * (shard.weights(self.weeks) * self.sends)).astype(np.int64)
+
+    def _totals(self, *per_node: np.ndarray | int) -> Sums:
+        """Totals over each graph. A user who is on several shards is counted by the first."""
+        totals = [(self.is_counted_here * amounts).astype(np.int64).sum(axis=0) for amounts in per_node]
+        return Sums(np.arange(len(totals)), 0, np.array(totals))
+
+
+def _run_bounds(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, where its run of equal ``keys`` begins and ends."""
+    changes = np.flatnonzero(np.any([key[1:] != key[:-1] for key in keys], axis=0)) + 1
+    borders = np.concatenate(([0], changes, [len(keys[0])]))
+    lengths = np.diff(borders)
+    return np.repeat(borders[:-1], lengths), np.repeat(borders[1:], lengths)

@@ -39,7 +39,11 @@ def cohort_answers(answers: DataFrame, users: DataFrame, settings: Settings) ->
 
 def cohort_votes(cohort: DataFrame, votes: DataFrame, settings: Settings) -> DataFrame:
     """Cohort answers with the daily tallies of their votes, timed from signup and within the horizon."""
-    tallies = daily_votes(created_by(votes, settings.signup_cutoff, settings.horizon_days + 1))
+    return with_cohort_tallies(cohort, daily_votes(created_by(votes, settings.label_votes_cutoff)), settings)
+
+
+def with_cohort_tallies(cohort: DataFrame, tallies: DataFrame, settings: Settings) -> DataFrame:
+    """The same from votes that are tallied already."""
     return with_votes(cohort, tallies, post="id", anchor="signup", days=settings.horizon_days)
 
 

@@ -1,120 +1,111 @@
-"""The rating update for a single match of one-player teams, by expectation propagation."""
+"""Rating many matches of one-player teams at once, by expectation propagation on flat arrays.
+
+The *seats* of the matches lie end to end, best first within each match. ``sizes`` gives their number per match.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from math import erfc, exp, pi, sqrt
+from typing import NamedTuple
 
-from greenhorn.settings import SkillSettings
+import numpy as np
 
-Rating = tuple[float, float]
+from greenhorn.operators.skill.gaussians import along_chains, moments, positions_in, truncated, widened
+from greenhorn.settings import SkillSettings
 
-SQRT_2 = sqrt(2)
-SQRT_HALF_PI = sqrt(pi / 2)
-# Standard deviations beyond which the normal density comes close to underflow.
-FAR_TAIL = 30.0
-# Sweeps end when no belief changes by this fraction, which takes about ten. The limit only matters with
-# thousands of players, where rounding noise alone can exceed the fraction.
+# Sweeps end when no rating changes by this much.
 STABLE_CHANGE = 1e-8
-MAX_SWEEPS = 50
-
-
-def _mills_ratio(x: float) -> float:
-    """The normal tail beyond ``x`` divided by the density at ``x``."""
-    if x < FAR_TAIL:
-        return SQRT_HALF_PI * erfc(x / SQRT_2) * exp(x * x / 2)
-    return 1 / (x + 1 / (x + 2 / (x + 3 / (x + 4 / (x + 5 / x)))))
-
-
-def _win(lead: float, margin: float) -> tuple[float, float]:
-    """How a unit normal around ``lead`` shifts, and by what share it narrows, if it exceeds ``margin``."""
-    excess = lead - margin
-    if excess > FAR_TAIL:
-        return 0.0, 0.0
-    shift = 1 / _mills_ratio(-excess)
-    return shift, shift * (shift + excess)
-
-
-def _draw(lead: float, margin: float) -> tuple[float, float]:
-    """The same if it lies within ``margin`` of zero."""
-    near, far = abs(lead) - margin, abs(lead) + margin
-    density_ratio = exp(-2 * margin * abs(lead))
-    mass = _mills_ratio(near) - density_ratio * _mills_ratio(far)
-    pull = (1 - density_ratio) / mass
-    return (-pull if lead > 0 else pull), pull * pull + (far * density_ratio - near) / mass
-
-
-class MatchRater:
-    """Rates matches under one set of model parameters."""
-
-    def __init__(self, model: SkillSettings):
-        self.drift = model.tau**2
-        self.noise = model.beta**2
-        self.margin = model.draw_margin
-
-    def duel(self, first: Rating, second: Rating, drawn: bool = False) -> list[Rating]:
-        """The ``(mu, sigma)`` of two players after the first has won or drawn. This needs no sweeps."""
-        var_a, var_b = first[1] ** 2 + self.drift, second[1] ** 2 + self.drift
-        total = var_a + var_b + 2 * self.noise
-        spread = sqrt(total)
-        shift, narrowing = (_draw if drawn else _win)((first[0] - second[0]) / spread, self.margin / spread)
-        return [
-            (first[0] + var_a * shift / spread, sqrt(var_a * (1 - var_a * narrowing / total))),
-            (second[0] - var_b * shift / spread, sqrt(var_b * (1 - var_b * narrowing / total))),
-        ]
-
-    def rate(self, players: Sequence[Rating], ranks: Sequence[int]) -> list[Rating]:
-        """The ``(mu, sigma)`` of two or more players, given best first, after their match."""
-        if len(players) == 2:
-            return self.duel(*players, drawn=ranks[0] == ranks[1])
-        variances = [sigma * sigma + self.drift for _, sigma in players]
-        precisions = [1 / (variance + self.noise) for variance in variances]
-        pulls = [mu * precision for (mu, _), precision in zip(players, precisions)]
-        performances = self._performances(precisions, pulls, ranks)
-        rated = []
-        for (mu, _), variance, (shown, uncertainty) in zip(players, variances, performances):
-            gain = variance / (variance + self.noise)
-            rated.append((mu + gain * (shown - mu), sqrt(gain * (self.noise + gain * uncertainty))))
-        return rated
-
-    def _performances(
-        self, precisions: list[float], pulls: list[float], ranks: Sequence[int]
-    ) -> list[tuple[float, float]]:
-        """Mean and variance of each performance, given the outcome between all neighbours.
-
-        A Gaussian is held as its precision and its *pull*, the precision times the mean. Each pair of
-        neighbours in turn takes back what it last told its two players and tells them anew.
-        """
-        told = [(0.0, 0.0, 0.0, 0.0)] * (len(ranks) - 1)
-        pairs = range(len(told))
-        sweep = pairs
-        for _ in range(MAX_SWEEPS):
-            stable = True
-            for a in sweep:
-                b = a + 1
-                precision_a, pull_a, precision_b, pull_b = told[a]
-                var_a, var_b = 1 / (precisions[a] - precision_a), 1 / (precisions[b] - precision_b)
-                mean_a, mean_b = (pulls[a] - pull_a) * var_a, (pulls[b] - pull_b) * var_b
-                spread = sqrt(var_a + var_b)
-                outcome = _draw if ranks[a] == ranks[b] else _win
-                shift, narrowing = outcome((mean_a - mean_b) / spread, self.margin / spread)
-
-                rest_a, rest_b = var_b + var_a * (1 - narrowing), var_a + var_b * (1 - narrowing)
-                told[a] = new = (
-                    narrowing / rest_a,
-                    (mean_a * narrowing + shift * spread) / rest_a,
-                    narrowing / rest_b,
-                    (mean_b * narrowing - shift * spread) / rest_b,
-                )
-                precisions[a] += new[0] - precision_a
-                pulls[a] += new[1] - pull_a
-                precisions[b] += new[2] - precision_b
-                pulls[b] += new[3] - pull_b
-                change = abs(new[0] - precision_a) + abs(new[1] - pull_a)
-                if change > STABLE_CHANGE * (precisions[a] + abs(pulls[a])):
-                    stable = False
-            pairs = pairs[::-1]
-            sweep = pairs[1:]
-            if stable or not sweep:
-                break
-        return [(pull / precision, 1 / precision) for precision, pull in zip(precisions, pulls)]
+# Consecutive matches are swept together until they have about this many seats.
+WINDOW_SEATS = 2048
+
+
+class Rated(NamedTuple):
+    """For each seat, the ``beliefs`` about its player's skill after the match, and whether they have ``settled``."""
+
+    beliefs: np.ndarray
+    settled: np.ndarray
+
+
+class _Outcomes:
+    """What the outcome between each seat and the next says about the gap between their performances."""
+
+    def __init__(self, ranks: np.ndarray, sizes: np.ndarray, model: SkillSettings):
+        self.model = model
+        self.ahead = positions_in(sizes)
+        self.behind = np.repeat(sizes, sizes) - 1 - self.ahead
+        self.pairs = np.flatnonzero(self.behind)
+        self.drawn = ranks[self.pairs] == ranks[self.pairs + 1]
+        self.gaps = np.zeros((len(ranks), 2))
+
+    def sweep(self, skills: np.ndarray) -> np.ndarray:
+        """Refit every outcome to what the rest of its match says, and return the evidence on each seat's skill."""
+        noise, better, worse = self.model.beta**2, self.pairs, self.pairs + 1
+        performances = widened(skills, noise)
+        from_above, from_below = self._messages(performances)
+        above, below = (performances + from_above)[better], (performances + from_below)[worse]
+        (mean_a, variance_a), (mean_b, variance_b) = moments(above), moments(below)
+
+        spread = np.sqrt(variance_a + variance_b)
+        lead, margin = (mean_a - mean_b) / spread, self.model.draw_margin / spread
+        low = np.where(self.drawn, np.abs(lead) - margin, margin - lead)
+        shift, narrowed = truncated(low, np.where(self.drawn, 2 * margin, np.inf))
+        shift = np.where(self.drawn & (lead > 0), -shift, shift)
+        precision, pull = (1 / narrowed - 1) / spread**2, ((lead + shift) / narrowed - lead) / spread
+        self.gaps[better] = np.column_stack([precision, pull])
+
+        from_above[worse] = widened(np.column_stack([precision, precision * mean_a - pull]), variance_a)
+        from_below[better] = widened(np.column_stack([precision, precision * mean_b + pull]), variance_b)
+        return widened(from_above + from_below, noise)
+
+    def _messages(self, performances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the seats above, and those below, say about each performance. Both directions go in one pass."""
+        both = np.concatenate([performances, performances[::-1]])
+        gaps = np.concatenate([self.gaps, np.roll(self.gaps, 1, axis=0)[::-1] * [1, -1]])
+        reached = along_chains(0 * both, both, (*gaps.T, 1.0), np.concatenate([self.ahead, self.behind[::-1]]))
+        return reached[: len(performances)], reached[len(performances) :][::-1]
+
+
+def rate_matches(priors: np.ndarray, ranks: np.ndarray, sizes: np.ndarray, model: SkillSettings) -> Rated:
+    """Rate each match on its own, from the beliefs with which its players take their seats."""
+    seats = np.arange(len(ranks))
+    return play_in_order(priors.copy(), seats, seats >= 0, ranks, sizes, model)
+
+
+def play_in_order(
+    skills: np.ndarray, players: np.ndarray, counts: np.ndarray, ranks: np.ndarray, sizes: np.ndarray, model: SkillSettings
+) -> Rated:
+    """Play matches that each start from the ratings which the earlier ones left, and update ``skills``.
+
+    ``players`` gives each seat's row of ``skills``. Only the result of a seat that ``counts`` is kept, and that must
+    be at most one per player and match.
+    """
+    ends = np.cumsum(sizes)
+    rated = Rated(np.empty((len(ranks), 2)), np.empty(len(ranks), bool))
+    borders = np.flatnonzero(np.diff(ends // WINDOW_SEATS)) + 1
+    for window, seats in zip(np.split(sizes, borders), np.split(np.arange(len(ranks)), ends[borders - 1])):
+        outcomes = _Outcomes(ranks[seats], window, model)
+        rated.beliefs[seats], rated.settled[seats] = _play_window(skills, players[seats], counts[seats], outcomes)
+    return rated
+
+
+def _play_window(skills: np.ndarray, players: np.ndarray, counts: np.ndarray, outcomes: _Outcomes) -> Rated:
+    """Sweep all matches from the present guess at their seats, and chain the evidence into a better guess.
+
+    The first match's seats are right from the start, and each match's follow from those before it. So the guesses
+    converge on the ratings of playing one match after the other, without a step per match.
+    """
+    model, matches = outcomes.model, np.cumsum(outcomes.ahead == 0)
+    by_career = np.lexsort((counts, matches, players))
+    present, games = np.unique(players, return_counts=True)
+    first, drift, positions = widened(skills[players[by_career]], model.tau**2), model.tau**2 * counts, positions_in(games)
+    seated, after = widened(skills[players], model.tau**2), skills[players]
+    for _ in range(model.max_sweeps):
+        evidence = outcomes.sweep(seated)
+        kept = (evidence * counts[:, None])[by_career]
+        seated[by_career] = along_chains(first, kept, (1.0, 0.0, drift[by_career]), positions)
+        before, after = after, seated + evidence
+        settled = (np.abs(np.subtract(moments(after), moments(before))) < STABLE_CHANGE).all(axis=0)
+        if settled.all():
+            break
+    last = by_career[np.cumsum(games) - 1]
+    skills[present] = np.where(counts[last, None], after[last], widened(seated[last], -(model.tau**2)))
+    return Rated(after, settled)

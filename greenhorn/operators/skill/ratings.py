@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from greenhorn.functions.dates import is_complete, week_of
+from greenhorn.functions.dates import week_of
 from greenhorn.functions.numeric import mills_ratio, normal_density, normal_probability
 from greenhorn.operators.contests import in_complete_weeks, per_tag
-from greenhorn.operators.skill.match import MatchRater
-from greenhorn.operators.skill.replay import PLAYER
+from greenhorn.operators.skill.gaussians import beliefs_of, moments
+from greenhorn.operators.skill.match import rate_matches
+from greenhorn.operators.skill.replay import PLAYER, report_unsettled
 from greenhorn.settings import Settings, SkillSettings
+from greenhorn.sources.scratch import Scratch
 
 SIGMAS_OF_CAUTION = 3
 
@@ -39,16 +44,19 @@ def latest_ratings(history: DataFrame) -> DataFrame:
     return history.groupBy(PLAYER).agg(*latest, F.max("week").alias("last_week"))
 
 
-def skill_feature(roster: DataFrame, history: DataFrame, settings: Settings) -> DataFrame:
-    """The roster with final ratings, and ``ts`` frozen at the end of the week that holds ``judge_date``.
+def skill_feature(roster: DataFrame, history: DataFrame, settings: Settings, weeks: range | None = None) -> DataFrame:
+    """The roster with its ratings after ``history``, and ``ts`` frozen at the end of the week of ``judge_date``.
 
-    Users who are judged outside the complete weeks keep the roster's ``ts``; no earlier week stands in.
+    The history covers ``weeks``, by default all complete ones, and the roster is as it stood before them. Users who
+    are judged in another week, or had not played by then, keep the roster's ``ts``; no earlier week stands in.
     """
+    weeks, model = settings.weeks if weeks is None else weeks, settings.skill
     rating = F.struct("week", conservative_skill().alias("ts"), "mu", "sigma")
     # A career has one element per week at most.
     careers = history.groupBy(PLAYER).agg(F.collect_list(rating).alias("career"))
-    by_judge_week = F.filter("career", lambda held: held["week"] <= F.col("judge_week"))
-    frozen = F.when(is_complete("judge_week", settings), F.array_max(by_judge_week)["ts"])
+    by_judge_week = F.array_max(F.filter("career", lambda held: held["week"] <= F.col("judge_week")))["ts"]
+    from_before = F.when((F.col("mu") != model.mu) | (F.col("sigma") != model.sigma), conservative_skill())
+    frozen = F.when(F.col("judge_week").between(weeks.start, weeks.stop - 1), F.coalesce(by_judge_week, from_before))
     final = [F.coalesce(F.array_max("career")[name], name).alias(name) for name in ("mu", "sigma")]
     return (
         roster.withColumn("judge_week", week_of("judge_date", settings))
@@ -124,28 +132,31 @@ def rate_duels(duels: DataFrame, history: DataFrame, model: SkillSettings) -> Da
     return surprised.select("id", "tag", "winner_id", "asker_id", *after)
 
 
-def rate_contests(ranked_entries: DataFrame, history: DataFrame, settings: Settings) -> DataFrame:
-    """Every entry's rating after its contest, taken on its own from the start of its week."""
-    rate = MatchRater(settings.skill).rate
+def rate_contests(ranked_entries: DataFrame, history: DataFrame, settings: Settings, scratch: Scratch) -> DataFrame:
+    """Every entry's rating after its contest, taken on its own from the start of its week.
 
-    @F.pandas_udf("mu array<double>, sigma array<double>")
-    def rate_all(mus: pd.Series, sigmas: pd.Series, ranks: pd.Series) -> pd.DataFrame:
-        rated = (
-            rate(list(zip(mu.tolist(), sigma.tolist())), rank.tolist())
-            for mu, sigma, rank in zip(mus, sigmas, ranks)
-        )
-        return pd.DataFrame([list(zip(*players)) for players in rated], columns=["mu", "sigma"])
+    Matches that do not settle are logged as a warning.
+    """
+    model = settings.skill
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["field"].value_lengths().to_numpy()
+            index, user, rank, mu, sigma = map(np.asarray, batch["field"].flatten().flatten())
+            rated = rate_matches(beliefs_of(mu, sigma**2), rank, sizes, model)
+            mu, variance = moments(rated.beliefs)
+            contests = batch.select(["id", "tag"]).take(np.repeat(np.arange(len(sizes)), sizes)).columns
+            columns = [*contests, index, user, mu, np.sqrt(variance), rated.settled]
+            yield pa.record_batch(columns, ["id", "tag", "entry_index", "user_id", "mu", "sigma", "settled"])
 
     played = in_complete_weeks(ranked_entries, settings).where(F.col("entries") > 1)
-    seated = _with_prior(per_tag(played), week_start_ratings(history, settings.skill), "user_id", "prior")
-    entry = F.struct("entry_index", "user_id", "rank", "prior_mu", "prior_sigma")
-    return (
-        seated.groupBy(F.col("question_id").alias("id"), "tag")
-        .agg(F.sort_array(F.collect_list(entry)).alias("field"))
-        .withColumn("after", rate_all("field.prior_mu", "field.prior_sigma", "field.rank"))
-        .select("id", "tag", "field.entry_index", "field.user_id", "after.mu", "after.sigma")
-        .select("id", "tag", F.inline(F.arrays_zip("entry_index", "user_id", "mu", "sigma")))
-    )
+    seated = _with_prior(per_tag(played), week_start_ratings(history, model), "user_id", "prior")
+    field = F.sort_array(F.collect_list(F.struct("entry_index", "user_id", "rank", "prior_mu", "prior_sigma")))
+    fields = seated.groupBy(F.col("question_id").alias("id"), "tag").agg(field.alias("field"))
+    columns = "id bigint, tag string, entry_index bigint, user_id bigint, mu double, sigma double, settled boolean"
+    rated = scratch.keep(fields.mapInArrow(rate, columns), "rated_contests")
+    report_unsettled(rated.where(~F.col("settled")), model)
+    return rated.drop("settled")
 
 
 def forecast_accuracy(edges: DataFrame, history: DataFrame, model: SkillSettings) -> DataFrame:

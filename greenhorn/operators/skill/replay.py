@@ -8,17 +8,16 @@ parallel-in-time integration (Lions, Maday and Turinici, 2001).
 
 After pass k the first k slices are exact, so as many passes as there are slices give the result of an
 unbroken replay. A long history settles far sooner, since the ratings' error roughly halves in each pass
-however many slices there are. A tag of one slice needs one pass.
+however many slices there are. The slices follow from the data alone, so any cluster gives the same ratings.
 """
 
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import reduce
-from math import ceil, sqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +27,8 @@ from greenhorn.functions.tags import number_for_tag
 from greenhorn.operators.contests import in_complete_weeks, per_tag
 from greenhorn.operators.ordering import with_total_before
 from greenhorn.operators.partitioning import dealt_to_tasks
-from greenhorn.operators.skill.match import MatchRater
+from greenhorn.operators.skill.gaussians import along_chains, beliefs_of, moments, positions_in, widened
+from greenhorn.operators.skill.match import play_in_order
 from greenhorn.settings import Settings, SkillSettings
 from greenhorn.sources.scratch import Scratch
 
@@ -38,105 +38,118 @@ PLAYER = ["tag", "user_id"]
 SEAT = ["tag", "slice", "user_id"]
 TIME_ORDER = ["creation_date", "id"]
 
-SEATS_DDL = "tag string, slice bigint, user_id bigint, mu double, sigma double, moved double"
+SEATS_DDL = "tag string, user_id bigint, slice bigint, mu double, sigma double, moved double"
 # A played slice gives each user's rating at the end of each week, and an *exit* row without a week for each
-# seat: the rating at the end of the slice, beside the seat and the number of games in between.
+# seat: the rating at the end of the slice, beside the seat, the number of games in between, and a contest in
+# which the user's rating did not settle, if there is one.
 PLAYED = pa.schema(
-    [(name, pa.int64()) for name in ("user_id", "week")]
+    [("tag", pa.string())]
+    + [(name, pa.int64()) for name in ("slice", "user_id", "week", "games", "unsettled_id")]
     + [(name, pa.float64()) for name in ("mu", "sigma", "seat_mu", "seat_sigma")]
-    + [("games", pa.int64()), ("slice", pa.int64()), ("tag", pa.string())]
 )
 
 
-def replay(
-    contests: DataFrame, start: DataFrame, settings: Settings, scratch: Scratch, min_slices: int = 1
-) -> DataFrame:
+def replay(contests: DataFrame, start: DataFrame, settings: Settings, scratch: Scratch) -> DataFrame:
     """``(tag, user_id, week, mu, sigma)`` at the end of each week in which a user's rating was updated.
 
+    Matches that do not settle are logged as a warning.
+
     Args:
-        contests: A row per contest. It is read several times, so it should be a stored table.
+        contests: A row per contest. It is read twice, so it should be a stored table.
         start: ``(tag, user_id, mu, sigma)`` of every answerer before the first of ``contests``. Askers
             who are not in it play at the model's fixed rating for the unrated.
-        min_slices: Cut every tag into this many slices, even if fewer would fit the tasks.
     """
-    model, matches = settings.skill, _matches(contests, settings)
-    sizes = sorted(matches.groupBy("tag").sum("entries").collect(), key=lambda row: -row[1])
-    slices = {tag: max(min_slices, ceil(entries / model.slice_entries)) for tag, entries in sizes}
-    if max(slices.values(), default=1) == 1:
-        matches = matches.withColumn("slice", F.lit(0).cast("long"))
-        played = _play(matches, _first_seats(matches, start), slices, model)
-        return played.select(*PLAYER, "week", "mu", "sigma")
-
-    placed = with_total_before(matches, ["tag"], TIME_ORDER, "entries", scratch)
-    number = F.floor(F.col("before") / F.col("total") * number_for_tag(slices))
-    matches = scratch.keep(placed.select(*matches.columns, number.alias("slice")), "slices")
-    played = _play_until_settled(matches, _first_seats(matches, start), slices, model, scratch)
-    return played.groupBy(*PLAYER, "week").agg(*[F.max_by(x, "slice").alias(x) for x in ("mu", "sigma")])
 
+    def from_slice(first: Mapping[str, int]) -> Column:
+        return F.coalesce(F.col("slice") >= number_for_tag(first), F.lit(False))
 
-def _matches(contests: DataFrame, settings: Settings) -> DataFrame:
-    """The contests that give a match, once per tag. ``winner_id`` is the accepted answerer, if ranked."""
-    winner = F.when(F.array_contains("rank_id", F.col("accept_id")), F.col("accept_id"))
-    played = in_complete_weeks(contests, settings).where(winner.isNotNull() | (F.size("rank") > 1))
-    columns = [*TIME_ORDER, "tags", "week", "rank_id", "rank", "asker_id"]
-    return per_tag(played.select(*columns, winner.alias("winner_id"), F.size("rank").alias("entries")))
+    model, finished, is_exit = settings.skill, [], F.col("week").isNull()
+    with Scratch(scratch.spark) as work:
+        matches = sliced_matches(contests, settings, work)
+        slices = dict(matches.groupBy("tag").agg(F.max("slice") + 1).orderBy("tag").collect())
+        seats, unsettled = _first_seats(matches, start), dict.fromkeys(slices, 0)
+        # The slices before a tag's first moved seat are finished.
+        while unsettled or not finished:
+            is_open = from_slice(unsettled)
+            played = scratch.keep(_play(matches.where(is_open), seats.where(is_open), slices, model), "played")
+            seats = _next_seats(played.where(is_exit), model)
+            unsettled = dict(seats.where(F.col("moved") > model.tolerance).groupBy("tag").min("slice").collect())
+            finished.append(played.where(~from_slice(unsettled)))
+            log.info("after rating pass %d, the first unsettled slices are %s", len(finished), unsettled)
+    played = reduce(DataFrame.unionByName, finished)
+    report_unsettled(played.select("tag", F.col("unsettled_id").alias("id")).dropna(), model)
+    latest = [F.max_by(name, "slice").alias(name) for name in ("mu", "sigma")]
+    return played.where(~is_exit).groupBy(*PLAYER, "week").agg(*latest)
+
+
+def report_unsettled(matches: DataFrame, model: SkillSettings) -> None:
+    """Warn if there are any rows ``(tag, id)`` of contests whose ratings did not settle."""
+    if found := matches.groupBy("tag").agg(F.count_distinct("id"), F.min("id")).collect():
+        listing = ", ".join(f"{count} in {tag} from contest {first} on" for tag, count, first in sorted(found))
+        log.warning("matches did not settle within %d sweeps: %s", model.max_sweeps, listing)
+
+
+def sliced_matches(contests: DataFrame, settings: Settings, scratch: Scratch) -> DataFrame:
+    """A row per tag and match, with its ``slice``, its ``players`` best first, and their ``ranks``.
+
+    A slice takes the contests that begin within ``slice_entries`` entries. A contest's duel is its ``turn`` 0.
+    """
+    has_duel, has_field = F.array_contains("rank_id", F.col("accept_id")), F.size("rank") > 1
+    played = per_tag(in_complete_weeks(contests, settings).where(has_duel | has_field))
+    placed = with_total_before(played.withColumn("entries", F.size("rank")), ["tag"], TIME_ORDER, "entries", scratch)
+    duel = F.struct(F.lit(0), F.array("accept_id", "asker_id").alias("rank_id"), F.expr("array(1L, 2L) AS rank"))
+    matches = F.array_compact(F.array(F.when(has_duel, duel), F.when(has_field, F.struct(F.lit(1), "rank_id", "rank"))))
+    number = F.expr(f"before div {settings.skill.slice_entries}").alias("slice")
+    return placed.select("tag", number, *TIME_ORDER, "week", F.inline(matches).alias("turn", "players", "ranks"))
 
 
 def _first_seats(matches: DataFrame, start: DataFrame) -> DataFrame:
-    players = F.explode(F.array_append("rank_id", F.col("asker_id"))).alias("user_id")
-    return matches.select("tag", "slice", players).distinct().join(start.select(*PLAYER, "mu", "sigma"), PLAYER)
+    players = matches.select("tag", "slice", F.explode("players").alias("user_id")).distinct()
+    return players.join(start.select(*PLAYER, "mu", "sigma"), PLAYER)
 
 
-def _play_until_settled(
-    matches: DataFrame, seats: DataFrame, slices: Mapping[str, int], model: SkillSettings, scratch: Scratch
-) -> DataFrame:
-    """Each slice's weekly ratings from its last pass. Slices before a tag's first moved seat are finished."""
+def _play(matches: DataFrame, seats: DataFrame, slices: Mapping[str, int], model: SkillSettings) -> DataFrame:
+    """Play every slice from its seats. The result has the columns of ``PLAYED``."""
+    # Both sides descend from the contests. Fresh names keep Spark from confusing their columns.
+    seats = seats.select(*SEAT, "mu", "sigma").toDF(*SEAT, "mu", "sigma")
+    grouped = dealt_to_tasks(matches, "slice", slices).cogroup(dealt_to_tasks(seats, "slice", slices))
+    return grouped.applyInArrow(lambda played, seated: _play_slice(played, seated, model), from_arrow_schema(PLAYED))
 
-    def from_slice(first: Mapping[str, int]) -> Column:
-        return F.coalesce(F.col("slice") >= number_for_tag(first), F.lit(False))
 
-    unsettled, finished, is_exit = dict.fromkeys(slices, 0), [], F.col("week").isNull()
-    while unsettled:
-        is_open = from_slice(unsettled)
-        played = scratch.keep(_play(matches.where(is_open), seats.where(is_open), slices, model), "played")
-        seats = scratch.keep(_next_seats(played.where(is_exit), model), "seats")
-        unsettled = dict(seats.where(F.col("moved") > model.tolerance).groupBy("tag").min("slice").collect())
-        finished.append(played.where(~is_exit & ~from_slice(unsettled)))
-        log.info("after rating pass %d, the first unsettled slices are %s", len(finished), unsettled)
-    return reduce(DataFrame.unionByName, finished)
+def _play_slice(matches: pa.Table, seats: pa.Table, model: SkillSettings) -> pa.Table:
+    matches, seats = matches.sort_by([(name, "ascending") for name in [*TIME_ORDER, "turn"]]), seats.sort_by("user_id")
+    users, seat_mu, seat_sigma = (seats[name].to_numpy() for name in ("user_id", "mu", "sigma"))
+    entrants, ranks = (matches[name].combine_chunks().flatten().to_numpy() for name in ("players", "ranks"))
+    sizes = matches["ranks"].combine_chunks().value_lengths().to_numpy()
+    match = np.repeat(np.arange(len(sizes)), sizes)
+    contest, week, turn = (matches[name].to_numpy()[match] for name in ("id", "week", "turn"))
 
+    # All askers without a seat share one more rating, which stays as it is: only the winner of a duel is updated.
+    skills = beliefs_of(np.append(seat_mu, model.unrated_mu), np.append(seat_sigma, model.unrated_sigma) ** 2)
+    player = np.where(np.isin(entrants, users), np.searchsorted(users, entrants), len(users))
+    # A user with several entries plays each from the same rating, and the last result stays.
+    counted = _last_of_each(match * len(skills) + player, np.flatnonzero((turn == 1) | (ranks == 1)))
+    rated = play_in_order(skills, player, np.isin(np.arange(len(player)), counted), ranks, sizes, model)
 
-def _play(matches: DataFrame, seats: DataFrame, slices: Mapping[str, int], model: SkillSettings) -> DataFrame:
-    """Play every slice from its seats. The result has the columns of ``PLAYED``."""
+    weekly = _last_of_each(week * len(skills) + player, counted)
+    unsettled = np.ma.masked_all(len(skills), np.int64)
+    unsettled[player[~rated.settled]] = contest[~rated.settled]
+    games = np.bincount(player[counted], minlength=len(users))
+    exits = {"seat_mu": seat_mu, "seat_sigma": seat_sigma, "games": games, "unsettled_id": unsettled[:-1]}
 
-    def play_slice(key: tuple[pa.Scalar, ...], contests: pa.Table, seated: pa.Table) -> pa.Table:
-        _, tag, number = (value.as_py() for value in key)
-        rater, unrated = MatchRater(model), (model.unrated_mu, model.unrated_sigma)
-        entered = {user: (mu, sigma) for user, mu, sigma in _rows(seated, "user_id", "mu", "sigma")}
-        ratings, games, weekly = dict(entered), Counter(), {}
-        contests = contests.sort_by([(name, "ascending") for name in TIME_ORDER])
-        for week, users, ranks, winner, asker in _rows(contests, "week", "rank_id", "rank", "winner_id", "asker_id"):
-            if winner is not None:
-                ratings[winner], _ = rater.duel(ratings[winner], ratings.get(asker, unrated))
-                games[winner] += 1
-            if len(users) > 1:
-                # A user with several entries plays each from the same rating, and the last result stays.
-                results = rater.rate([ratings[user] for user in users], ranks)
-                for user, rating in dict(zip(users, results)).items():
-                    ratings[user] = rating
-                    games[user] += 1
-            for user in users:
-                weekly[user, week] = ratings[user]
-
-        rows = [(*user_week, *rating, None, None, None, number, tag) for user_week, rating in weekly.items()]
-        if slices[tag] > 1:
-            rows += [(user, None, *ratings[user], *seat, games[user], number, tag) for user, seat in entered.items()]
-        return pa.table(list(zip(*rows)), schema=PLAYED)
+    def rows(user_ids: np.ndarray, beliefs: np.ndarray, **columns: np.ndarray) -> pa.Table:
+        mu, variance = moments(beliefs)
+        columns |= {name: pa.repeat(matches[name][0], len(mu)) for name in ("tag", "slice")}
+        columns |= {"user_id": user_ids, "mu": mu, "sigma": np.sqrt(variance)}
+        return pa.table([columns.get(field.name, pa.nulls(len(mu), field.type)) for field in PLAYED], schema=PLAYED)
 
-    # Both sides descend from the contests. Fresh names keep Spark from confusing their columns.
-    seats = seats.select(*SEAT, "mu", "sigma").toDF(*SEAT, "mu", "sigma")
-    grouped = dealt_to_tasks(matches, "slice", slices).cogroup(dealt_to_tasks(seats, "slice", slices))
-    return grouped.applyInArrow(play_slice, from_arrow_schema(PLAYED))
+    ends_of_weeks = rows(entrants[weekly], rated.beliefs[weekly], week=week[weekly])
+    return pa.concat_tables([ends_of_weeks, rows(users, skills[:-1], **exits)])
+
+
+def _last_of_each(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Of the ascending positions ``among``, the last one for each value that ``keys`` has there."""
+    return np.sort(among[::-1][np.unique(keys[among[::-1]], return_index=True)[1]])
 
 
 def _next_seats(exits: DataFrame, model: SkillSettings) -> DataFrame:
@@ -144,28 +157,24 @@ def _next_seats(exits: DataFrame, model: SkillSettings) -> DataFrame:
 
     Dividing the rating with which a player left a slice by the one with which they entered it, after
     drift, leaves the slice's evidence as a Gaussian. Multiplying the new seat by it predicts the next seat.
-    If the seat has not moved, that is exactly the rating with which the player left. A player has at most
-    one row per slice, however busy they are.
+    If the seat has not moved, that is the rating with which the player left. A player has at most one
+    element per slice, however busy they are.
     """
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        player = mu = sigma = None
-        columns = [*PLAYER, "seat_mu", "seat_sigma", "mu", "sigma", "games"]
         for batch in batches:
-            reseated = []
-            for tag, user, old_mu, old_sigma, end_mu, end_sigma, games in _rows(batch, *columns):
-                if player != (tag, user):
-                    player, mu, sigma = (tag, user), old_mu, old_sigma
-                reseated.append((mu, sigma, max(abs(mu - old_mu), abs(sigma - old_sigma))))
-                if games:
-                    drift = games * model.tau**2
-                    new, old, end = 1 / (sigma**2 + drift), 1 / (old_sigma**2 + drift), 1 / end_sigma**2
-                    precision = new - old + end
-                    mu, sigma = (mu * new - old_mu * old + end_mu * end) / precision, sqrt(1 / precision)
-            yield pa.record_batch([*batch.select(SEAT).columns, *zip(*reseated)], [*SEAT, "mu", "sigma", "moved"])
-
-    return exits.repartition(*PLAYER).sortWithinPartitions(*PLAYER, "slice").mapInArrow(chain, SEATS_DDL)
-
-
-def _rows(table: pa.Table | pa.RecordBatch, *names: str) -> Iterator[tuple]:
-    return zip(*(table[name].to_pylist() for name in names))
+            lengths = batch["career"].value_lengths().to_numpy()
+            number, games, old_mu, old_sigma, end_mu, end_sigma = map(np.asarray, batch["career"].flatten().flatten())
+            positions, drift = positions_in(lengths), games * model.tau**2
+            entered = beliefs_of(old_mu, old_sigma**2 + drift)
+            evidence = beliefs_of(end_mu, end_sigma**2) - entered
+            first = entered[np.arange(len(positions)) - positions]
+            reached = along_chains(first, evidence, (1.0, 0.0, np.roll(drift, -1)), positions)
+            mu, variance = moments(widened(reached, -drift))
+            moved = np.maximum(np.abs(mu - old_mu), np.abs(np.sqrt(variance) - old_sigma))
+            players = batch.select(PLAYER).take(np.repeat(np.arange(len(lengths)), lengths)).columns
+            columns = [*players, number, mu, np.sqrt(variance), moved]
+            yield pa.record_batch(columns, [*PLAYER, "slice", "mu", "sigma", "moved"])
+
+    stay = F.struct("slice", "games", "seat_mu", "seat_sigma", "mu", "sigma")
+    return exits.groupBy(PLAYER).agg(F.sort_array(F.collect_list(stay)).alias("career")).mapInArrow(chain, SEATS_DDL)

@@ -12,12 +12,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from greenhorn.functions.tags import tag_array
 from greenhorn.operators import features
 from greenhorn.operators.contests import unfold_entries
 from greenhorn.operators.pagerank.ranks import WeeklyGraphs, contest_ladders
 from greenhorn.operators.scores import is_expert, judge_cohort
-from greenhorn.operators.skill import ratings
-from greenhorn.operators.skill.replay import replay
+from greenhorn.plans.skill_step import SkillProgress
 from greenhorn.plans.tables import Tables
 from greenhorn.session import concurrently, tune
 from greenhorn.settings import Settings
@@ -86,6 +86,8 @@ class Run:
         chosen, done = set(steps), []
         if unknown := chosen - set(STEPS):
             raise ValueError(f"unknown steps {sorted(unknown)}; choose from {list(STEPS)}")
+        if force and "skill" in chosen:
+            self.skill_progress().forget()
         for stage in STAGES:
             due = [name for name in stage if name in chosen and (force or not self.is_finished(name))]
             concurrently(self.spark, self._run_and_log, due)
@@ -100,42 +102,61 @@ class Run:
         """Whether a table is complete, and made with these settings from the inputs as they are now."""
         receipt = self._receipt(table)
         same_corpus = len({receipt.get("input_dir"), self.input_dir} - {None}) < 2
-        return same_corpus and receipt.get("made_from") == self._provenance(table) and self._home(table).has(table)
+        is_whole = not receipt.get("stale_tags") and self._home(table).has(table)
+        return same_corpus and is_whole and receipt.get("made_from") == self._provenance(table)
 
     def preprocess(self, wanted: Collection[Table] = DERIVED_TABLES) -> None:
         """Create or replace the five derived tables, or some of them."""
         corpus = self._corpus(table for table in schemas.RAW_TABLES if table != schemas.COMMENTS)
         from_totals = {schemas.ANSWER_SCORES, schemas.EXPERT_SCORES}
+        from_votes = {*from_totals, schemas.QUESTION_CONTESTS}.intersection(wanted)
         with Scratch(self.spark) as scratch:
             tables = Tables(corpus, self.settings, scratch)
 
             def publish(table: Table) -> None:
+                if table in from_votes and from_votes > {schemas.QUESTION_CONTESTS}:
+                    tables.keep("vote_tallies")
                 if table in from_totals and from_totals.issubset(wanted):
                     tables.keep("answer_totals")
                 self._publish(table, getattr(tables, table.name))
 
             concurrently(self.spark, publish, wanted)
 
-    def pagerank(self) -> None:
-        """Store each labelled user's frozen PageRank, per tag."""
-        labels, contests = map(self.read, STANDING_INPUTS)
-        ladders = contest_ladders(unfold_entries(contests), self.settings)
-        with Scratch(self.spark) as scratch:
-            graphs = WeeklyGraphs(ladders, self.settings, scratch)
-            standings = graphs.standings(judge_cohort(labels, self.settings))
-            self._check_and_publish(schemas.PAGERANK_FEATURE, standings)
+    def pagerank(self, tag: str | None = None) -> None:
+        """Store each labelled user's frozen PageRank, per tag.
 
-    def skill(self) -> None:
-        """Store every answerer's rating and each labelled user's frozen skill, per tag."""
+        Given a ``tag``, only that one is ranked and replaced, and the files of the others stay untouched. The table
+        counts as up to date again once every tag has been redone from the present inputs.
+        """
         labels, contests = map(self.read, STANDING_INPUTS)
+        if tag is not None:
+            labels = labels.where(F.col("tag") == tag)
+            contests = contests.where(F.array_contains("tags", tag)).withColumn("tags", tag_array([tag]))
         with Scratch(self.spark) as scratch:
-            # The replay reads the contests several times, which is quicker without a folder per date.
-            contests = scratch.keep(contests, "contests")
-            start = ratings.starting_ratings(unfold_entries(contests), self.settings.skill)
-            roster = ratings.rating_roster(start, judge_cohort(labels, self.settings))
-            history = replay(contests, start, self.settings, scratch)
-            standings = scratch.keep(ratings.skill_feature(roster, history, self.settings), "standings")
-            self._check_and_publish(schemas.SKILL_FEATURE, standings, nullable=("judge_date",))
+            ladders = scratch.keep(contest_ladders(unfold_entries(contests), self.settings), "ladders")
+            standings = WeeklyGraphs(ladders, self.settings, scratch).standings(judge_cohort(labels, self.settings))
+            dated = standings.withColumn("run_date", F.lit(self.settings.run_date))
+            if tag is None:
+                self._check_and_publish(schemas.DATED_PAGERANK, dated)
+            else:
+                self._publish_tag(schemas.DATED_PAGERANK, dated, tag)
+
+    def skill(self, through_week: int | None = None) -> None:
+        """Store every answerer's rating and each labelled user's frozen skill, per tag.
+
+        The replay continues after its last saved week. With ``through_week``, it stops once that week is saved.
+        """
+        labels, contests = map(self.read, STANDING_INPUTS)
+        progress, last_week = self.skill_progress(), self.settings.last_week
+        cohort = judge_cohort(labels, self.settings)
+        progress.advance(contests, cohort, last_week if through_week is None else through_week)
+        if progress.saved_week() == last_week:
+            self._check_and_publish(schemas.SKILL_FEATURE, progress.read(), nullable=("judge_date",))
+
+    def skill_progress(self) -> SkillProgress:
+        """What the skill step has saved so far for this run date and the present input tables."""
+        folder = self.store.folder / "_progress" / "skill"
+        return SkillProgress(folder, self.settings, self._provenance(schemas.SKILL_FEATURE))
 
     def export(self) -> None:
         """Write the training table, one folder per tag."""
@@ -217,9 +238,26 @@ class Run:
         self._publish(table, staged)
 
     def _publish(self, table: Table, rows: DataFrame) -> None:
-        receipt = {"id": uuid.uuid4().hex, "input_dir": self.input_dir, "made_from": self._provenance(table)}
+        made_from = self._provenance(table)
         self._receipt_file(table).write_text("{}")
         self._home(table).replace(table, rows)
+        self._write_receipt(table, made_from)
+
+    def _publish_tag(self, table: Table, rows: DataFrame, tag: str) -> None:
+        """Replace one tag, and keep in the receipt which tags still come from other inputs or are half-written."""
+        table.check_rows(rows)
+        receipt, made_from = self._receipt(table), self._provenance(table)
+        if receipt.get("made_from") == made_from:
+            stale = set(receipt.get("stale_tags", ()))
+        else:
+            present = [self.store.read(each) for each in (schemas.EXPERT_SCORES, table) if self.store.has(each)]
+            stale = {name for each in present for (name,) in each.select("tag").distinct().collect()}
+        self._write_receipt(table, made_from, stale_tags=sorted(stale | {tag}))
+        self.store.replace_tag(table, rows, tag)
+        self._write_receipt(table, made_from, stale_tags=sorted(stale - {tag}))
+
+    def _write_receipt(self, table: Table, made_from: dict, **notes: list[str]) -> None:
+        receipt = {"id": uuid.uuid4().hex, "input_dir": self.input_dir, "made_from": made_from, **notes}
         self._receipt_file(table).write_text(json.dumps(receipt, indent=2))
 
     def _provenance(self, table: Table) -> dict:
@@ -230,13 +268,8 @@ class Run:
         return self._home(table).folder / "_receipts" / f"{table.name}.json"
 
     def _receipt(self, table: Table) -> dict:
-        """The table's receipt; empty if there is none, or if a stop cut it short."""
-        file = self._receipt_file(table)
-        try:
-            return json.loads(file.read_text()) if file.exists() else {}
-        except json.JSONDecodeError:
-            return {}
+        return self._receipt_file(table).read_json()
 
 
 def _step_writing(table: Table) -> str:
-    return next(name for name, step in STEPS.items() if table in step.writes)
+    return next(name for name, step in STEPS.items() if table.name in (each.name for each in step.writes))

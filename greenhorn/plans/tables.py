@@ -8,9 +8,10 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from greenhorn.functions.dates import midnight
 from greenhorn.operators import contests, defeats, features, graph, quality, scores, tags
 from greenhorn.operators.pagerank.ranks import WeeklyGraphs, contest_ladders
-from greenhorn.operators.posts import comments_as_posts, created_by
+from greenhorn.operators.posts import comments_as_posts, created_by, daily_votes
 from greenhorn.operators.skill import ratings
 from greenhorn.operators.skill.replay import replay
 from greenhorn.session import concurrently, tune
@@ -51,11 +52,16 @@ class Tables:
         setattr(self, name, rows)
         self._stored.add(name)
 
-    def kept(self, name: str) -> DataFrame:
-        """A table that is computed once, however many threads ask for it, and read back from then on."""
+    def kept(self, name: str, sorted_by: str | None = None) -> DataFrame:
+        """A table that is computed once, however many threads ask for it, and read back from then on.
+
+        If it is first asked for with ``sorted_by``, a filter on that column skips most of each file.
+        """
         with self._locks.setdefault(name, Lock()):
             if name not in self._stored:
-                self.use_stored(name, self.scratch.keep(getattr(self, name), name))
+                rows = getattr(self, name)
+                rows = rows.sortWithinPartitions(sorted_by) if sorted_by else rows
+                self.use_stored(name, self.scratch.keep(rows, name))
         return getattr(self, name)
 
     def keep(self, *names: str) -> Tables:
@@ -109,6 +115,12 @@ class Tables:
 
     # Scores and labels
 
+    @cached_property
+    def vote_tallies(self) -> DataFrame:
+        """Daily tallies of all votes that can count. Kept, they serve both the labels and the contests."""
+        cutoff = max(self.settings.label_votes_cutoff, self.settings.contest_votes_cutoff)
+        return daily_votes(created_by(self.corpus.votes, cutoff))
+
     @cached_property
     def cohort_answers(self) -> DataFrame:
         """Answers within the horizon, by users who have been observed that long."""
@@ -122,6 +134,8 @@ class Tables:
     @cached_property
     def cohort_votes(self) -> DataFrame:
         """The cohort's answers with the daily tallies of their votes."""
+        if "vote_tallies" in self._stored:
+            return scores.with_cohort_tallies(self.cohort_answers, self.vote_tallies, self.settings)
         return scores.cohort_votes(self.cohort_answers, self.corpus.votes, self.settings)
 
     @cached_property
@@ -230,8 +244,10 @@ class Tables:
     @cached_property
     def contest_ballots(self) -> DataFrame:
         """Daily tallies of the votes that can decide contests. Later ones are skipped in the scan."""
-        cutoff, period = self.settings.activity_cutoff, self.settings.period_days
-        return contests.daily_ballots(created_by(self.corpus.votes, cutoff, period + 1))
+        cutoff = self.settings.contest_votes_cutoff
+        if "vote_tallies" in self._stored:
+            return self.vote_tallies.where((F.col("ballots") > 0) & (F.col("voted") <= midnight(cutoff)))
+        return contests.daily_ballots(created_by(self.corpus.votes, cutoff))
 
     @cached_property
     def contest_entries(self) -> DataFrame:
@@ -259,10 +275,12 @@ class Tables:
 
     @cached_property
     def weekly_defeats(self) -> DataFrame:
-        """Who outranked whom in the complete weeks: from a row per contest, unless one is too large for that."""
-        if contests.has_crowded_question(self.corpus.answers, self.settings):
-            return defeats.among_entries(contests.in_complete_weeks(self.kept("scored_entries"), self.settings), "week")
-        return defeats.within_contests(contests.in_complete_weeks(self.question_contests, self.settings), "week")
+        """Who outranked whom in the complete weeks. Scores and dates tell that as well as ranks do."""
+        if "question_contests" in self._stored:
+            entries, standing = self.ranked_entries, F.col("rank")
+        else:
+            entries, standing = self.kept("scored_entries"), F.struct(*contests.standing())
+        return defeats.among_entries(contests.in_complete_weeks(entries, self.settings), standing, "week")
 
     @cached_property
     def contest_edges(self) -> DataFrame:
@@ -270,9 +288,14 @@ class Tables:
         return graph.contest_edges(self.weekly_defeats)
 
     @cached_property
-    def graphs(self) -> WeeklyGraphs:
+    def ladders(self) -> DataFrame:
         """The same graphs in the linear form that PageRank runs on."""
-        return WeeklyGraphs(contest_ladders(self.ranked_entries, self.settings), self.settings, self.scratch)
+        return contest_ladders(self.ranked_entries, self.settings)
+
+    @cached_property
+    def graphs(self) -> WeeklyGraphs:
+        """The weekly graphs, ready to be solved."""
+        return WeeklyGraphs(self.kept("ladders"), self.settings, self.scratch)
 
     @cached_property
     def latest_ranks(self) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from greenhorn.operators import graph
+from greenhorn.operators import graph, hindsight
+from greenhorn.operators.pagerank.ranks import WeeklyGraphs, dated_ladders
 from greenhorn.plans.tables import Tables
 from greenhorn.queries import DEFAULTS
 from greenhorn.reports import standings
@@ -58,8 +59,18 @@ def pagerank_weekly_replay(spark: SparkSession, data_dir: str, settings: Setting
     return tables.graphs.standings(tables.judge_cohort, carried=True)
 
 
+def point_in_time_standings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each labelled user's wins, losses and PageRank from only the answers and votes known in their judging week."""
+    tables = Tables.open(spark, data_dir, settings).keep("vote_tallies")
+    cohort = tables.keep("expert_scores").judge_cohort
+    rankings = hindsight.past_rankings(tables.contest_entries, tables.contest_ballots, settings, tables.scratch)
+    ranks = WeeklyGraphs(dated_ladders(rankings), settings, tables.scratch).standings(cohort)
+    both = ranks.join(hindsight.wins_and_losses(rankings, cohort, settings), ["tag", "user_id"])
+    return both.select("tag", "user_id", "judge_date", "wins", "losses", "pagerank")
+
+
 def pagerank_convergence(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How many rounds each weekly graph took and whether it settled, for watching and sizing the solver."""
+    """How many rounds each weekly graph took from equal ranks and whether it settled, for sizing the solver."""
     return standings.convergence(Tables.open(spark, data_dir, settings).graphs.ranks(settings.weeks))
 
 

@@ -45,12 +45,14 @@ def expert_score_regression(
     return studies.regress(_examples(tables, test_from), store_dir or tables.scratch.folder("model"))
 
 
-def expert_cross_tag_transfer(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def expert_cross_tag_transfer(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
+) -> DataFrame:
     """Test whether early signs of expertise carry over, by predicting each tag from the other tags' users."""
     tables = Tables.open(spark, data_dir, settings)
     examples = with_expert_flag(tables.kept("expert_dataset"), settings)
     tags, scratch = list(tables.top_tag_counts), tables.scratch
-    return studies.transfer_across_tags(examples, tags, scratch.folder("report"), scratch)
+    return studies.transfer_across_tags(examples, tags, store_dir or scratch.folder("report"), scratch)
 
 
 def feature_group_ablation(

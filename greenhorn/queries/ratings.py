@@ -7,11 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from greenhorn.operators.skill import ratings
-from greenhorn.operators.skill.replay import replay
 from greenhorn.plans.tables import Tables
 from greenhorn.queries import DEFAULTS
 from greenhorn.reports import standings
-from greenhorn.session import cores
 from greenhorn.settings import Settings
 
 
@@ -40,23 +38,21 @@ def rate_duels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 def rate_contests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every many-player contest rated on its own, from the ratings that its entrants began the week with."""
     tables = Tables.open(spark, data_dir, settings).keep("rating_history")
-    return ratings.rate_contests(tables.ranked_entries, tables.rating_history, settings)
+    return ratings.rate_contests(tables.ranked_entries, tables.rating_history, settings, tables.scratch)
 
 
 def skill_ratings_parallel(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, slices: int | None = None, tolerance: float = 0.5
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, slice_entries: int = 2000, tolerance: float = 0.5
 ) -> DataFrame:
-    """Approximate final and frozen skill, with each tag's history rated in time slices side by side.
+    """Approximate final and frozen skill, with each tag's history rated in short time slices side by side.
 
-    The columns are those of the exact skill feature. Each tag is cut into ``slices``, by default one per
-    core. Passes end once no rating that one slice hands to the next moves by more than ``tolerance``, which
-    takes a handful. That is more work in all than the exact replay, but every core shares in every tag, so
-    it pays where cores would otherwise wait for the largest one.
+    The columns are those of the exact skill feature. A slice has ``slice_entries`` entries, so a larger tag gets more
+    of them and no task's work grows with it. Passes end once no rating that one slice hands to the next moves by more
+    than ``tolerance``, which takes a handful. That is more work in all than one unbroken replay, so it pays where
+    cores would otherwise wait for the largest tag.
     """
-    tables = Tables.open(spark, data_dir, settings).keep("question_contests", "expert_scores")
-    rough = replace(settings, skill=replace(settings.skill, tolerance=tolerance))
-    history = replay(tables.question_contests, tables.starting_ratings, rough, tables.scratch, slices or cores(spark))
-    return ratings.skill_feature(tables.rating_roster, history, settings)
+    rough = replace(settings, skill=replace(settings.skill, slice_entries=slice_entries, tolerance=tolerance))
+    return Tables.open(spark, data_dir, rough).keep("question_contests", "expert_scores").skill_feature
 
 
 def rating_forecast_accuracy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

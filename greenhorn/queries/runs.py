@@ -6,9 +6,10 @@ from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from greenhorn.plans import upkeep
-from greenhorn.plans.run import STEPS, Run
+from greenhorn.plans.run import STANDING_INPUTS, STEPS, Run
 from greenhorn.plans.tables import Tables
 from greenhorn.queries import DEFAULTS
 from greenhorn.settings import Settings
@@ -23,11 +24,15 @@ def _new_run(
     return Run(spark, settings, store_dir or Scratch(spark).folder("store"), data_dir, output_dir)
 
 
-def _standings(run: Run, step: str) -> DataFrame:
-    """Run a step on the stored labels and contests, which are built first if the store lacks them."""
-    if missing := [table for table in STEPS[step].reads if not run.is_current(table)]:
+def _with_standing_inputs(run: Run) -> Run:
+    """Build the stored labels and contests if the store lacks them."""
+    if missing := [table for table in STANDING_INPUTS if not run.is_current(table)]:
         run.preprocess(missing)
-    run.resume([step], force=True)
+    return run
+
+
+def _standings(run: Run, step: str) -> DataFrame:
+    _with_standing_inputs(run).resume([step], force=run.is_finished(step))
     return run.read(*STEPS[step].writes)
 
 
@@ -62,6 +67,35 @@ def skill_feature(
     return _standings(_new_run(spark, data_dir, settings, store_dir), "skill")
 
 
+def pagerank_tag_rerun(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, store_dir: str | None = None
+) -> DataFrame:
+    """Store all tags' PageRank for the previous refresh date, then redo the first tag alone for the run date."""
+    earlier = _new_run(spark, data_dir, _one_refresh_earlier(settings), store_dir)
+    _standings(earlier, "pagerank")
+    run = _with_standing_inputs(_on_same_folders(earlier, settings))
+    for tag in list(Tables.open(spark, data_dir, settings).top_tag_counts)[:1]:
+        run.pagerank(tag)
+    return run.store.read(schemas.DATED_PAGERANK)
+
+
+def skill_step_resume(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, stop_after_week: int = 30
+) -> DataFrame:
+    """Stop the skill step once a week is saved and finish it with a new start; show its save at both moments."""
+
+    def saved(run: Run) -> DataFrame:
+        progress = run.skill_progress()
+        return progress.read().select(F.lit(progress.saved_week()).cast("long").alias("saved_week"), "*")
+
+    stopped = _with_standing_inputs(_new_run(spark, data_dir, settings))
+    stopped.skill(through_week=stop_after_week)
+    at_the_stop = Scratch(spark).keep(saved(stopped), "standings_at_stop")
+    restarted = _on_same_folders(stopped, settings)
+    restarted.resume(["skill"])
+    return at_the_stop.union(saved(restarted).where(F.col("saved_week") > stop_after_week))
+
+
 def expert_dataset(
     spark: SparkSession,
     data_dir: str,

@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from greenhorn.plans.tables import Tables
 from greenhorn.queries import DEFAULTS
+from greenhorn.session import concurrently
 from greenhorn.settings import Settings
+from greenhorn.sources.schemas import ARRIVALS
 from greenhorn.sources.scratch import Scratch
-from greenhorn.streaming.backfill import backfill, in_any_order, in_date_order, in_stored_order, in_whole_weeks
+from greenhorn.streaming.backfill import backfill, in_any_order, in_date_order, in_order_of_arrival, in_whole_weeks
 from greenhorn.streaming.job import StreamJob
 from greenhorn.streaming.posts import ContentQualityStream, EarlyActivityStream, TagSimilarityStream
 from greenhorn.streaming.votes import ContestScoresStream, ExpertScoresStream, QuestionContestsStream
-from greenhorn.streaming.weekly import PageRankStream, RatingsStream, WeeklyEdgesStream
+from greenhorn.streaming.weekly import PageRankStream, RatingsStream, WeeklyEdgesStream, lateness
 
 
 def _backfilled[Job: StreamJob](kind: type[Job], tables: Tables, *histories: DataFrame) -> Job:
     """A new job that has taken in all of ``histories`` and closed its last week."""
-    job = kind(tables, tables.scratch.folder("stream"))
+    job = kind(tables, Scratch(tables.spark).folder("stream"))
     with Scratch(tables.spark) as scratch:
         inbox = scratch.folder("inbox")
         backfill(job, inbox, *histories)
@@ -25,71 +27,78 @@ def _backfilled[Job: StreamJob](kind: type[Job], tables: Tables, *histories: Dat
     return job
 
 
+def _result(kind: type[StreamJob], tables: Tables, *histories: DataFrame) -> DataFrame:
+    """The table of a backfilled job. It reads none of the intermediate tables, which are removed."""
+    with tables.scratch:
+        return _backfilled(kind, tables, *histories).result()
+
+
 def stream_content_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure the text of early answers as they stream in."""
     tables = Tables.open(spark, data_dir, settings)
-    return _backfilled(ContentQualityStream, tables, in_any_order(tables.corpus.answers)).result()
+    return _result(ContentQualityStream, tables, in_any_order(tables.corpus.answers))
 
 
 def stream_early_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep every user's early question and comment features current from two streams."""
     tables = Tables.open(spark, data_dir, settings)
     histories = map(in_any_order, (tables.corpus.questions, tables.corpus.comments))
-    return _backfilled(EarlyActivityStream, tables, *histories).result()
+    return _result(EarlyActivityStream, tables, *histories)
 
 
 def stream_tag_similarity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the tag relation table current as questions stream in."""
     tables = Tables.open(spark, data_dir, settings)
-    return _backfilled(TagSimilarityStream, tables, in_any_order(tables.corpus.questions)).result()
+    return _result(TagSimilarityStream, tables, in_any_order(tables.corpus.questions))
 
 
 def stream_expert_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep every user's score and expert flag per top tag current as votes stream in."""
     tables = Tables.open(spark, data_dir, settings)
-    return _backfilled(ExpertScoresStream, tables, in_any_order(tables.corpus.votes)).result()
+    return _result(ExpertScoresStream, tables, in_any_order(tables.corpus.votes))
 
 
 def stream_contest_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Match a stream of votes with a stream of answers to keep each answer's contest score current."""
     tables = Tables.open(spark, data_dir, settings)
     histories = map(in_any_order, (tables.corpus.votes, tables.corpus.answers))
-    return _backfilled(ContestScoresStream, tables, *histories).result()
+    return _result(ContestScoresStream, tables, *histories)
 
 
 def stream_question_contests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the stored contests current by ranking a question's answers anew when votes for them arrive."""
     tables = Tables.open(spark, data_dir, settings)
-    return _backfilled(QuestionContestsStream, tables, in_any_order(tables.corpus.votes)).result()
+    return _result(QuestionContestsStream, tables, in_any_order(tables.corpus.votes))
 
 
 def stream_weekly_edges(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn a stream of finished contests into edge counts, emitted once per closed week."""
     tables = Tables.open(spark, data_dir, settings)
-    return _backfilled(WeeklyEdgesStream, tables, in_date_order(tables.question_contests, settings)).result()
+    return _result(WeeklyEdgesStream, tables, in_date_order(tables.question_contests, settings))
 
 
 def stream_pagerank(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Grow each tag's graph from a stream of weekly edges, and freeze users as their week closes."""
     tables = Tables.open(spark, data_dir, settings)
-    return _backfilled(PageRankStream, tables, in_whole_weeks(tables.contest_edges, settings)).result()
+    return _result(PageRankStream, tables, in_whole_weeks(tables.contest_edges, settings))
 
 
 def stream_ratings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Carry skill ratings over a stream of finished contests, and emit them when a week closes."""
     tables = Tables.open(spark, data_dir, settings).keep("question_contests")
-    return _backfilled(RatingsStream, tables, in_date_order(tables.question_contests, settings)).result()
+    return _result(RatingsStream, tables, in_date_order(tables.question_contests, settings))
 
 
 def stream_late_contests(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, deliveries: int = 5
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, weeks_per_delivery: int = 13
 ) -> DataFrame:
-    """Rate contests in the order in which their questions were stored, and count those that came too late.
+    """Feed contests to the ratings and to the graph as their questions arrived, and count those that came too late.
 
-    There is one row per tag and complete week with contests: ``contests``, the ``late_contests`` and their
-    ``late_entries`` that were set aside, ``max_weeks_late``, and the week's ``published_ratings``. If the
-    questions are not stored in the order of their arrival, most contests will look late.
+    The times of arrival are those of the table ``question_arrivals``. There is one row per tag and complete week
+    with contests: ``contests``, the ``late_contests`` and their ``late_entries`` that were set aside,
+    ``max_weeks_late``, and the week's ``published_ratings`` and ``published_edges``, which they did not change.
     """
     tables = Tables.open(spark, data_dir, settings).keep("question_contests")
-    arriving = in_stored_order(tables.question_contests, tables.corpus.questions, tables.scratch, deliveries)
-    return _backfilled(RatingsStream, tables, arriving).lateness(tables.question_contests)
+    arriving = in_order_of_arrival(tables.question_contests, tables.corpus.read(ARRIVALS), settings, weeks_per_delivery)
+    jobs = concurrently(spark, lambda kind: _backfilled(kind, tables, arriving), [RatingsStream, WeeklyEdgesStream])
+    return lateness(tables.question_contests, *jobs)

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from statistics import NormalDist
 
 # Settings that only divide the work. Changing them does not make stored results out of date.
-WORK_DIVISION = ("row_entries", "task_entries", "weeks_per_pass", "slice_entries")
+WORK_DIVISION = ("shard_entries", "weeks_per_pass", "slice_entries", "save_entries")
 
 
 @dataclass(frozen=True)
@@ -21,16 +21,16 @@ class PageRankSettings:
         max_rounds: Rounds after which a graph is reported as not settled.
         tolerance: The fixed point is reached when no node's rank changes by this fraction of itself.
         loose_tolerance: Carried-over ranks are accepted when their mean absolute change is below this.
-        task_entries: Most contest entries that one task may hold. Larger tags are solved by joins.
-        weeks_per_pass: Weekly graphs of a larger tag that are iterated together.
+        shard_entries: Contest entries that one task holds. A tag is shared among as many tasks as that takes.
+        weeks_per_pass: Weekly graphs that a task iterates together.
     """
 
     damping: float = 0.85
     max_rounds: int = 200
     tolerance: float = 1e-8
     loose_tolerance: float = 1e-6
-    task_entries: int = 4_000_000
-    weeks_per_pass: int = 18
+    shard_entries: int = 500_000
+    weeks_per_pass: int = 6
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,8 @@ class SkillSettings:
         unrated_sigma: Standard deviation of that asker's skill.
         slice_entries: Contest entries that one task replays. Longer histories are cut into time slices.
         tolerance: Slices fit together when no rating handed from one to the next changes by this much.
+        max_sweeps: Sweeps after which a match is reported as not settled.
+        save_entries: Contest entries after which the skill step saves its progress, at the end of a week.
     """
 
     mu: float = 25.0
@@ -56,8 +58,10 @@ class SkillSettings:
     draw_probability: float = 0.2
     unrated_mu: float = 8.3333
     unrated_sigma: float = 2.7778
-    slice_entries: int = 2_000_000
-    tolerance: float = 1e-6
+    slice_entries: int = 1_000_000
+    tolerance: float = 1e-4
+    max_sweeps: int = 1000
+    save_entries: int = 5_000_000
 
     @property
     def draw_margin(self) -> float:
@@ -81,7 +85,6 @@ class Settings:
         related_similarity: Weight that a stored pair must exceed to make a question related.
         min_answers: Early on-tag answers that a user needs for a row in the training table.
         expert_threshold: Net votes within the horizon that make a user an expert in a tag.
-        row_entries: Most answers to a question that are gathered in one task for finding its edges.
     """
 
     run_date: date
@@ -95,7 +98,6 @@ class Settings:
     related_similarity: float = 0.4
     min_answers: int = 3
     expert_threshold: int = 100
-    row_entries: int = 10_000
     pagerank: PageRankSettings = PageRankSettings()
     skill: SkillSettings = SkillSettings()
 
@@ -119,6 +121,16 @@ class Settings:
         """Questions and answers enter contests up to the start of this day."""
         return self.signup_cutoff + timedelta(self.period_days)
 
+    @property
+    def label_votes_cutoff(self) -> date:
+        """No vote after the start of this day can count towards a label."""
+        return self.signup_cutoff + timedelta(self.horizon_days + 1)
+
+    @property
+    def contest_votes_cutoff(self) -> date:
+        """No vote after the start of this day can decide a contest."""
+        return self.activity_cutoff + timedelta(self.period_days + 1)
+
     @property
     def weeks(self) -> range:
         """The numbers of the weeks that end on or before the activity cutoff."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -62,3 +63,10 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def read_json(self) -> dict:
+        """Read a small JSON object. It is empty if there is no file, or if a stop cut the file short."""
+        try:
+            return json.loads(self.read_text()) if self.exists() else {}
+        except json.JSONDecodeError:
+            return {}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,6 +79,8 @@ VOTES = Table("post_votes", "post_id bigint, vote_type_id bigint, creation_date
 COMMENTS = Table("post_comments", "user_id bigint, creation_date timestamp_ntz")
 CATALOGUE = Table("site_tags", "tag_name string, count bigint")
 RAW_TABLES = (USERS, QUESTIONS, ANSWERS, VOTES, COMMENTS, CATALOGUE)
+# A log of when questions were delivered. Only the report on late contests needs it.
+ARRIVALS = Table("question_arrivals", "question_id bigint, arrival_date timestamp_ntz")
 
 ANSWER_SCORES = Table("answer_scores", "id bigint, span bigint, score bigint, acception bigint", ("id",))
 EXPERT_SCORES = Table(
@@ -114,6 +116,8 @@ PAGERANK_FEATURE = Table(
     ("tag", "user_id"),
     divided_by="tag",
 )
+# As a run stores it, where single tags can be redone later: with the run date that computed each row.
+DATED_PAGERANK = replace(PAGERANK_FEATURE, ddl=f"{PAGERANK_FEATURE.ddl}, run_date date")
 SKILL_FEATURE = Table(
     "skill_feature",
     "tag string, user_id bigint, judge_date date, ts double, mu double, sigma double",

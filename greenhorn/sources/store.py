@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from greenhorn.session import shuffle_partitions
 from greenhorn.sources.folders import Location
 from greenhorn.sources.schemas import Table, TableError
 
@@ -72,13 +71,11 @@ class Store:
     def _write(self, table: Table, rows: DataFrame, overwrite_mode: str) -> None:
         table.check_types(rows)
         rows = rows.select(table.columns)
+        # Rebalancing gives a task a few whole folders, and unlike repartitioning lets many tasks write a large one.
         if table.divided_by == "date":
-            # Ranges give each task a few whole dates, and share a crowded date among several tasks.
             dated = rows.withColumn(DATE_FOLDER, F.col("creation_date").cast("date"))
-            ranged = dated.repartitionByRange(shuffle_partitions(self.spark), DATE_FOLDER, *table.key)
-            writer = ranged.write.partitionBy(DATE_FOLDER)
+            writer = dated.hint("rebalance", DATE_FOLDER).write.partitionBy(DATE_FOLDER)
         elif table.divided_by == "tag":
-            # Rebalancing, unlike repartitioning by tag, lets many tasks write a large tag.
             named = rows.withColumn(TAG_FOLDER, tag_folder(F.col("tag")))
             writer = named.hint("rebalance", TAG_FOLDER).write.partitionBy(TAG_FOLDER)
         else:

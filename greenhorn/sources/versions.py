@@ -8,12 +8,14 @@ one overwrites its leftovers. The step's number is a micro-batch id or a week, w
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenhorn.settings import Settings
 from greenhorn.sources.folders import Location
+from greenhorn.sources.ranges import IdRanges
 from greenhorn.sources.schemas import Table, TableError
 from greenhorn.sources.scratch import Scratch
 
@@ -29,12 +31,13 @@ def bind_to_settings(folder: Location, settings: Settings) -> None:
 
 
 class AppendTable:
-    """A table made of one Parquet folder per version. It expects a single writer."""
+    """A table made of one Parquet folder per version, whose files are sorted by its key. It expects a single writer."""
 
     def __init__(self, spark: SparkSession, folder: str, table: Table):
         self.spark = spark
         self.table = table
         self._root = Location(spark, folder) / table.name
+        self._written_here: set[int] = set()
 
     def versions(self, before: int | None = None) -> list[int]:
         """The finished versions, ascending."""
@@ -46,8 +49,17 @@ class AppendTable:
         marker = self._root / "_finished" / str(version)
         if not marker.exists():
             self.table.check_types(rows)
-            rows.select(self.table.columns).write.mode("overwrite").parquet(self._path(version))
+            ordered = rows.sortWithinPartitions(*self.table.key) if self.table.key else rows
+            ordered.select(self.table.columns).write.mode("overwrite").parquet(self._path(version))
             marker.write_text("")
+            self._written_here.add(version)
+
+    def discard_all_but(self, latest: int) -> None:
+        """Remove the rows of the versions before the ``latest`` ones, as far as this object wrote them."""
+        for version in self._written_here.intersection(self.versions()[:-latest]):
+            folder = Location(self.spark, self._path(version))
+            folder.file_system.delete(folder.hadoop_path, True)
+            self._written_here.remove(version)
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The rows of some versions, by default of all."""
@@ -62,7 +74,8 @@ class KeyedTable:
     """A table whose rows are inserted, updated and removed by key.
 
     A version holds only the rows that changed, and a reader takes each key's latest. Every
-    ``SNAPSHOT_EVERY``-th version holds the whole table instead, which bounds what a reader has to merge.
+    ``SNAPSHOT_EVERY``-th version holds the whole table instead, which bounds what a reader has to merge. A running job
+    removes its own versions once they are two snapshots old.
     """
 
     SNAPSHOT_EVERY = 10
@@ -70,17 +83,19 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, folder: str, table: Table):
         self.table = table
         self._key = list(table.key)
-        self._log = AppendTable(spark, folder, Table(table.name, f"{table.ddl}, version bigint, removed boolean"))
+        self._log = AppendTable(spark, folder, replace(table, ddl=f"{table.ddl}, version bigint, removed boolean"))
 
     def latest_version(self) -> int | None:
         """The last finished version, or ``None`` before the first."""
         return max(self._log.versions(), default=None)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key is in ``keys``."""
+        """The current rows, or only those whose key is in the stored rows ``keys``."""
         versions = self._since_snapshot()
         rows = self._log.read(versions)
         if keys is not None:
+            if self.table.types[leading := self._key[0]] == "bigint":
+                rows = rows.where(IdRanges(keys, leading).cover(leading))
             rows = rows.join(keys.select(self._key), self._key, "left_semi")
         if len(versions) > 1:
             rows = self._latest_per_key(rows)
@@ -100,6 +115,7 @@ class KeyedTable:
         if len(earlier) == self.SNAPSHOT_EVERY:
             changed = self._latest_per_key(changed.union(self._log.read(earlier))).where(~F.col("removed"))
         self._log.append(changed, version)
+        self._log.discard_all_but(2 * self.SNAPSHOT_EVERY)
 
     def merge(self, increments: DataFrame, version: int, **combine: Callable[[str], Column]) -> None:
         """Combine ``increments``, one per key, with the stored rows of the same keys, and upsert the result.

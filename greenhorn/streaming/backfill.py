@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from greenhorn.operators.ordering import with_total_before
+from greenhorn.functions.dates import week_of
 from greenhorn.settings import Settings
 from greenhorn.sources.folders import Location
-from greenhorn.sources.scratch import Scratch
 from greenhorn.streaming.job import StreamJob
 
 DELIVERIES = 3
@@ -31,15 +30,16 @@ def in_whole_weeks(rows: DataFrame, settings: Settings, deliveries: int = DELIVE
     return rows.withColumn("delivery", F.floor(F.col("week") * deliveries / (len(settings.weeks) + 1)))
 
 
-def in_stored_order(rows: DataFrame, scan: DataFrame, scratch: Scratch, deliveries: int) -> DataFrame:
-    """Add a ``delivery`` number that follows the order in which the rows' ids lie in the files of ``scan``.
+def in_order_of_arrival(contests: DataFrame, arrivals: DataFrame, settings: Settings, weeks: int) -> DataFrame:
+    """Add the ``delivery`` in which a job that runs every so many ``weeks`` gets each contest.
 
-    For a table that was written as its rows came in, that is their true order of arrival.
+    A contest comes with the first of its question's ``arrivals``, but never before it was asked; without any, it is
+    on time. Whatever comes after the last complete week is one last delivery.
     """
-    order = ["file_path", "row_index"]
-    positions = scan.select("id", *[f"_metadata.{name}" for name in order], F.lit(1).alias("one"))
-    placed = with_total_before(rows.join(positions, "id"), ["one"], order, "one", scratch)
-    return placed.select(*rows.columns, F.floor(F.col("before") * deliveries / F.col("total")).alias("delivery"))
+    first = arrivals.groupBy(F.col("question_id").alias("id")).agg(F.min("arrival_date").alias("arrived"))
+    timed = contests.join(first, "id", "left").withColumn("arrived", F.greatest("arrived", "creation_date"))
+    last = F.lit(len(settings.weeks[::weeks]))
+    return timed.withColumn("delivery", F.greatest(F.least(F.floor(week_of("arrived", settings) / weeks), last), F.lit(0)))
 
 
 def backfill(job: StreamJob, inbox: str, *histories: DataFrame) -> None:

@@ -1,16 +1,22 @@
-"""Jobs on a stream of votes. A vote's own date decides whether it counts, never the time of its arrival."""
+"""Jobs on a stream of votes. A vote's own date decides whether it counts, never the time of its arrival.
+
+A batch is tallied and stored first. Every large table is then read only in the ranges of ids that it touches.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from greenhorn.functions.dates import elapsed_days
 from greenhorn.operators import contests, scores
-from greenhorn.operators.posts import voted_only
+from greenhorn.operators.posts import daily_votes, voted_only
 from greenhorn.plans.tables import Tables
 from greenhorn.sources import schemas
+from greenhorn.sources.ranges import IdRanges
 from greenhorn.sources.schemas import Table
-from greenhorn.sources.store import Store
+from greenhorn.sources.scratch import Scratch
+from greenhorn.sources.store import DATE_FOLDER, Store
 from greenhorn.sources.versions import AppendTable, KeyedTable
 from greenhorn.streaming.job import MicroBatchJob
 
@@ -19,7 +25,10 @@ RUNNING_SCORES = Table(
 )
 CONTEST_SCORES = Table("contest_scores", "id bigint, parent_id bigint, score bigint", ("id",))
 ANSWER_LINKS = schemas.ANSWERS.only("id", "parent_id")
-WAITING_VOTES = Table("waiting_votes", "post_id bigint, voted timestamp_ntz, net bigint")
+KNOWN_ANSWERS = Table("known_answers", "post_id bigint, parent_id bigint, asked timestamp_ntz", ("post_id",))
+WAITING_VOTES = Table("waiting_votes", "post_id bigint, voted timestamp_ntz, net bigint", ("post_id", "voted"))
+QUESTION_VOTES = Table("question_votes", WAITING_VOTES.ddl, WAITING_VOTES.key)
+CHANGED_DATES = Table("changed_dates", schemas.QUESTION_CONTESTS.ddl)
 
 
 class ExpertScoresStream(MicroBatchJob):
@@ -29,13 +38,15 @@ class ExpertScoresStream(MicroBatchJob):
 
     def __init__(self, tables: Tables, folder: str):
         super().__init__(tables, folder)
-        self._answers = tables.kept("tagged_answers")
+        self._answers = tables.kept("tagged_answers", sorted_by="id")
         self._scores = KeyedTable(self.spark, folder, RUNNING_SCORES)
 
     def apply(self, batch_id: int, votes: DataFrame) -> None:
-        tallies = voted_only(scores.cohort_votes(self._answers, votes, self.settings))
-        earned = tallies.groupBy(*RUNNING_SCORES.key).agg(F.sum("net").alias("score600"))
-        self._scores.merge(earned, batch_id)
+        with Scratch(self.spark) as scratch:
+            tallies = scratch.keep(daily_votes(votes), "tallies")
+            answers = self._answers.where(IdRanges(tallies, "post_id").cover("id"))
+            counted = voted_only(scores.with_cohort_tallies(answers, tallies, self.settings))
+            self._scores.merge(counted.groupBy(*RUNNING_SCORES.key).agg(F.sum("net").alias("score600")), batch_id)
 
     def result(self) -> DataFrame:
         return self._scores.read().withColumn("is_expert", scores.is_expert("score600", self.settings))
@@ -44,68 +55,107 @@ class ExpertScoresStream(MicroBatchJob):
 class ContestScoresStream(MicroBatchJob):
     """Keeps each answer's contest score current from a stream of votes and a stream of answers.
 
-    New votes are matched with all answers so far. Those that find none wait, tallied by day, and are
-    matched with new answers only. An answer arrives once, so no waiting vote is counted twice. A join of
-    the two streams would have to keep every single vote for ever, as either side may be late.
+    An answer is stored with the time of its question. Votes for an unknown post wait, tallied by day, until their
+    answer arrives, and are then removed. Votes on questions are put away at once, and are read again only if an
+    answer ever comes with the id of a question. A join of the two streams would have to keep every single vote for
+    ever, as either side may be late.
     """
 
     inputs = (schemas.VOTES, ANSWER_LINKS)
 
     def __init__(self, tables: Tables, folder: str):
         super().__init__(tables, folder)
-        self._questions = tables.corpus.questions
-        self._answers = AppendTable(self.spark, folder, ANSWER_LINKS)
-        self._waiting = AppendTable(self.spark, folder, WAITING_VOTES)
+        self._questions = tables.corpus.questions.select("id", "creation_date")
+        self._answers = AppendTable(self.spark, folder, KNOWN_ANSWERS)
+        self._on_questions = AppendTable(self.spark, folder, QUESTION_VOTES)
+        self._waiting = KeyedTable(self.spark, folder, WAITING_VOTES)
         self._scores = KeyedTable(self.spark, folder, CONTEST_SCORES)
 
     def apply(self, batch_id: int, votes: DataFrame, answers: DataFrame) -> None:
-        self._answers.append(answers, batch_id)
-        known, arrived = self._answers.read(), self._answers.read([batch_id])
-        is_for_answer = F.col("post_id") == F.col("id")
-        fresh = contests.daily_ballots(votes).select(WAITING_VOTES.columns)
-        self._waiting.append(fresh.join(known, is_for_answer, "left_anti"), batch_id)
-
-        waiting = self._waiting.read(self._waiting.versions(before=batch_id))
-        due = fresh.unionByName(waiting.join(arrived, is_for_answer, "left_semi"))
-        increments = contests.contest_scores(known, self._questions, due, self.settings)
-        self._scores.merge(increments, batch_id, parent_id=F.min)
+        parents = self._questions.toDF("parent_id", "asked").where(IdRanges(answers, "parent_id").cover("parent_id"))
+        self._answers.append(answers.withColumnRenamed("id", "post_id").join(parents, "parent_id", "left"), batch_id)
+        is_answered, is_on_question = F.col("parent_id").isNotNull(), F.col("question_time").isNotNull()
+        with Scratch(self.spark) as scratch:
+            pending = self._pending(batch_id, votes, scratch)
+            counted = pending.where(elapsed_days("asked", "voted").between(0, self.settings.period_days))
+            increments = counted.groupBy(F.col("post_id").alias("id"), "parent_id").agg(F.sum("net").alias("score"))
+            self._scores.merge(increments, batch_id, parent_id=F.min)
+            self._on_questions.append(pending.where(is_on_question & ~is_answered), batch_id)
+            # This comes last, since a repeated batch must find the waiting votes as they were.
+            changed = pending.where(F.when(is_answered, F.col("waited")).otherwise(~is_on_question))
+            self._waiting.upsert(changed, batch_id, remove_if=is_answered)
 
     def result(self) -> DataFrame:
         return self._scores.read()
 
+    def waiting_votes(self) -> DataFrame:
+        """The daily tallies of posts that are neither a question nor an answer so far."""
+        return self._waiting.read()
+
+    def _pending(self, batch_id: int, votes: DataFrame, scratch: Scratch) -> DataFrame:
+        """The new and the waiting tallies of the posts in a batch, with what is known about each post."""
+        arrived = self._answers.read([batch_id]).select("post_id")
+        fresh = scratch.keep(contests.daily_ballots(votes).select(WAITING_VOTES.columns), "tallies")
+        touched = fresh.select("post_id").union(arrived)
+        nearby = IdRanges(touched, "post_id").cover("post_id")
+        questions = self._questions.toDF("post_id", "question_time").where(nearby)
+
+        earlier = self._waiting.read().where(nearby).join(touched, "post_id", "left_semi")
+        if not (also_questions := arrived.join(questions, "post_id", "left_semi")).isEmpty():
+            earlier = earlier.union(self._on_questions.read().where(nearby).join(also_questions, "post_id"))
+        tallies = fresh.withColumn("waited", F.lit(False)).union(earlier.withColumn("waited", F.lit(True)))
+        tallies = tallies.groupBy(*WAITING_VOTES.key).agg(F.sum("net").alias("net"), F.max("waited").alias("waited"))
+        matched = tallies.join(self._answers.read().where(nearby), "post_id", "left")
+        return scratch.keep(matched.join(questions, "post_id", "left"), "pending")
+
 
 class QuestionContestsStream(MicroBatchJob):
     """Keeps the contest table, stored by question date, current. It starts out ranked without any votes.
 
-    Each batch rewrites the dates of the questions that it has votes for, from the carried scores. It never
-    reads the table, so a rewrite that a stop cut short is simply done again.
+    A batch ranks only the contests that it has votes for, and carries the other rows of their dates over. The new
+    content of those dates is saved before it replaces the old, so a rewrite that a stop cut short is done again.
     """
 
     inputs = (schemas.VOTES,)
 
     def __init__(self, tables: Tables, folder: str):
         super().__init__(tables, folder)
-        tables.keep("contest_entries", "decided_questions")
-        self._entries, self._questions = tables.contest_entries, tables.decided_questions
+        self._entries = tables.kept("contest_entries", sorted_by="answer_id")
         self._scores = KeyedTable(self.spark, folder, CONTEST_SCORES)
+        self._changed = AppendTable(self.spark, folder, CHANGED_DATES)
         self._store = Store(self.spark, folder)
         seeded = self.folder / "_seeded"
         if not seeded.exists():
-            self._store.replace(schemas.QUESTION_CONTESTS, self._contests(self._entries))
+            unvoted = contests.question_contests(self._entries.withColumn("score", F.lit(0)), tables.decided_questions)
+            self._store.replace(schemas.QUESTION_CONTESTS, unvoted)
             seeded.write_text("")
 
     def apply(self, batch_id: int, votes: DataFrame) -> None:
-        tallies = contests.contest_votes(self._entries, contests.daily_ballots(votes), self.settings)
-        self._scores.merge(contests.net_votes(tallies), batch_id, parent_id=F.min)
-        dated = self._entries.withColumn("day", F.col("creation_date").cast("date"))
-        changed = self._scores.changes(batch_id).withColumnRenamed("id", "answer_id")
-        days = dated.join(changed, "answer_id").select("day").distinct()
-        self._store.replace_dates(schemas.QUESTION_CONTESTS, self._contests(dated.join(days, "day")))
+        if batch_id not in self._changed.versions():
+            with Scratch(self.spark) as scratch:
+                ballots = scratch.keep(contests.daily_ballots(votes), "tallies")
+                entries = self._entries.where(IdRanges(ballots, "post_id").cover("answer_id"))
+                increments = contests.net_votes(contests.contest_votes(entries, ballots, self.settings))
+                self._scores.merge(increments, batch_id, parent_id=F.min)
+                self._changed.append(self._changed_dates(self._scores.changes(batch_id), scratch), batch_id)
+        self._store.replace_dates(schemas.QUESTION_CONTESTS, self._changed.read([batch_id]))
+        self._changed.discard_all_but(1)
 
     def result(self) -> DataFrame:
         return self._store.read(schemas.QUESTION_CONTESTS)
 
-    def _contests(self, entries: DataFrame) -> DataFrame:
-        carried = self._scores.read().select(F.col("id").alias("answer_id"), "score")
-        scored = entries.join(carried, "answer_id", "left").fillna(0, "score")
-        return contests.question_contests(scored, self._questions)
+    def _changed_dates(self, changed_scores: DataFrame, scratch: Scratch) -> DataFrame:
+        """All contests of the dates on which a contest with a changed score was asked."""
+        touched = changed_scores.select(F.col("parent_id").alias("question_id")).distinct()
+        nearby = self._entries.where(IdRanges(changed_scores, "parent_id").cover("question_id"))
+        entries = scratch.keep(nearby.join(touched, "question_id", "left_semi"), "touched_entries")
+        dates = [day for (day,) in entries.select(F.col("creation_date").cast("date")).distinct().collect()]
+        if not dates:
+            return self._changed.read([])
+        stored = self._store.read_dates(schemas.QUESTION_CONTESTS, min(dates), max(dates))
+        stored = scratch.keep(stored.where(F.col(DATE_FOLDER).isin(dates)).drop(DATE_FOLDER), "stored_dates")
+
+        carried = self._scores.read().where(IdRanges(entries, "answer_id").cover("id"))
+        scored = entries.join(carried.select(F.col("id").alias("answer_id"), "score"), "answer_id", "left")
+        reranked = contests.question_contests(scored.fillna(0, "score"), stored.drop("rank_id", "rank"))
+        return reranked.unionByName(stored.join(touched.toDF("id"), "id", "left_anti"))

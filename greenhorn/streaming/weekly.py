@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import logging
+from abc import abstractmethod
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from greenhorn.functions.dates import is_complete, week_start
+from greenhorn.functions.dates import week_start
 from greenhorn.operators import defeats
-from greenhorn.operators.contests import in_complete_weeks, per_tag, with_week
-from greenhorn.operators.graph import EDGE
+from greenhorn.operators.contests import in_complete_weeks, per_tag, unfold_entries, with_week
+from greenhorn.operators.graph import EDGE, contest_edges
 from greenhorn.operators.pagerank.iteration import RANKS
 from greenhorn.operators.pagerank.ranks import WeeklyGraphs, edge_ladders, frozen_ranks
 from greenhorn.operators.scores import with_judge_week
@@ -19,71 +21,93 @@ from greenhorn.sources import schemas
 from greenhorn.sources.schemas import Table
 from greenhorn.sources.scratch import Scratch
 from greenhorn.sources.versions import AppendTable, KeyedTable
-from greenhorn.streaming.job import MicroBatchJob, StatefulJob, file_stream
+from greenhorn.streaming.job import MicroBatchJob
 
-WEEK_SECONDS = 7 * 24 * 3600
+log = logging.getLogger(__name__)
 
-CLOCK = Table("clock", "week bigint")
 WEEKLY_EDGES = Table(
     "weekly_edges", "tag string, week bigint, week_start date, src bigint, tar bigint, weight bigint"
 )
-OPEN_CONTESTS = Table("open_contests", f"{schemas.QUESTION_CONTESTS.ddl}, week bigint")
-LATE_CONTESTS = Table("late_contests", f"{OPEN_CONTESTS.ddl}, weeks_late bigint")
 
 
-def _week_time(week: Column) -> Column:
-    """Event time on an axis whose seven-day windows are the numbered weeks, in any time zone."""
-    return F.timestamp_seconds(week * WEEK_SECONDS)
+class WeeklyJob(MicroBatchJob):
+    """Holds the rows of the open week from batch to batch, and hands over each week once, when it closes.
 
+    So a week may be split over any number of batches. A row that arrives after its week has closed is set aside and
+    reported, and what has been published never changes.
+    """
 
-class WeeklyEdgesStream(StatefulJob):
-    """Appends each week's edge counts once, when the watermark passes its end; Spark then drops its state.
+    def __init__(self, tables: Tables, folder: str):
+        super().__init__(tables, folder)
+        columns = ", ".join(f"{name} {kind}" for name, kind in {**self.inputs[0].types, "week": "bigint"}.items())
+        self._open = AppendTable(self.spark, folder, Table("open_rows", columns))
+        self._late = AppendTable(self.spark, folder, Table("late_rows", f"{columns}, weeks_late bigint"))
+
+    def apply(self, batch_id: int, rows: DataFrame) -> None:
+        week, closed = F.col("week"), self.weeks_closed()
+        arrived = rows if "week" in rows.columns else with_week(rows, self.settings)
+        is_late = week.between(0, closed - 1)
+        newest, late = arrived.agg(F.max(week), F.count_if(is_late)).first()
+        # A batch that is repeated finds its own weeks closed, so only its first try can tell what is late.
+        if batch_id not in self._late.versions():
+            self._late.append(arrived.where(is_late).withColumn("weeks_late", closed - week), batch_id)
+            if late:
+                log.warning("%d rows of batch %d are for closed weeks and were set aside", late, batch_id)
+
+        waiting = self._open.read(self._open.versions(before=batch_id)[-1:]).unionByName(arrived)
+        self._close_before(newest or 0, waiting)
+        self._open.append(waiting.where(week.between(self.weeks_closed(), self.settings.last_week)), batch_id)
+        self._open.discard_all_but(2)
+
+    def finish(self, rows: DataFrame) -> None:
+        self._close_before(len(self.settings.weeks), self.open_rows())
+
+    def open_rows(self) -> DataFrame:
+        """The rows that wait for their week to close."""
+        return self._open.read(self._open.versions()[-1:]).where(F.col("week") >= self.weeks_closed())
+
+    def late_rows(self) -> DataFrame:
+        """The rows set aside. ``weeks_late`` counts the closed weeks from their own when they came."""
+        return self._late.read()
+
+    @abstractmethod
+    def weeks_closed(self) -> int:
+        """How many weeks, from week 0, have been published."""
+
+    @abstractmethod
+    def _publish(self, rows: DataFrame, weeks: range) -> None:
+        """Take in all ``rows`` of the next ``weeks``. They count as closed only once all of it is done."""
+
+    def _close_before(self, stop: int, waiting: DataFrame) -> None:
+        if weeks := self.settings.weeks[self.weeks_closed() : max(stop, 0)]:
+            self._publish(waiting.where(F.col("week").between(weeks[0], weeks[-1])), weeks)
 
-    No contest follows the last week. So the query also listens to a clock of the job's own, which
-    :meth:`finish` moves past the end of the calendar.
-    """
+
+class WeeklyEdgesStream(WeeklyJob):
+    """Appends each week's edge counts once. A contest that is delivered twice counts once."""
 
     inputs = (schemas.QUESTION_CONTESTS,)
 
     def __init__(self, tables: Tables, folder: str):
         super().__init__(tables, folder)
-        self._output = self.folder / WEEKLY_EDGES.name
-        self._output.make_folder()
-
-    def _writer(self, contests: DataFrame) -> DataStreamWriter:
-        clock = file_stream(self.folder, CLOCK)
-        end_of_calendar = _week_time(F.lit(len(self.settings.weeks)).cast("long"))
-        # Filtering on the event time, after the watermark, lets the incomplete week close the one before it.
-        timed = (
-            with_week(contests, self.settings)
-            .unionByName(clock, allowMissingColumns=True)
-            .where(F.col("week") >= 0)
-            .withColumn("time", _week_time(F.col("week")))
-            .withWatermark("time", "0 seconds")
-            .where(F.col("time") < end_of_calendar)
-        )
-        edges = (
-            defeats.within_contests(timed, "time")
-            .groupBy(F.window("time", "7 days"), *EDGE)
-            .agg(F.sum("weight").alias("weight"))
-            .withColumn("week", F.floor(F.unix_seconds("window.start") / WEEK_SECONDS))
-            .withColumn("week_start", week_start("week", self.settings))
-        )
-        return edges.select(WEEKLY_EDGES.columns).writeStream.format("parquet").option("path", self._output.path)
-
-    def finish(self, contests: DataFrame) -> None:
-        tick = self.spark.range(1, numPartitions=1).select(F.lit(len(self.settings.weeks)).cast("long"))
-        tick.toDF("week").write.mode("append").parquet((self.folder / CLOCK.name).path)
-        self.catch_up(contests)
+        self._edges = AppendTable(self.spark, folder, WEEKLY_EDGES)
+
+    def weeks_closed(self) -> int:
+        return max(self._edges.versions(), default=0)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(WEEKLY_EDGES.ddl).parquet(self._output.path)
+        return self._edges.read()
 
+    def _publish(self, contests: DataFrame, weeks: range) -> None:
+        entries = with_week(unfold_entries(contests.distinct()), self.settings)
+        edges = contest_edges(defeats.among_entries(entries, F.col("rank"), "creation_date", "week"))
+        self._edges.append(edges.withColumn("week_start", week_start("week", self.settings)), weeks.stop)
 
-class PageRankStream(MicroBatchJob):
-    """Grows each tag's graph from whole weeks of edges, and freezes users as their judging week closes.
 
-    A batch's edges are merged last. Until then the batch counts as not done, and a restart repeats it.
+class PageRankStream(WeeklyJob):
+    """Grows each tag's graph from weekly edges, and freezes users as their judging week closes.
+
+    Only the weeks in which somebody is judged are solved, and the latest, which the next solve starts from.
     """
 
     inputs = (schemas.CONTEST_EDGES,)
@@ -96,38 +120,28 @@ class PageRankStream(MicroBatchJob):
         self._standings = KeyedTable(self.spark, folder, schemas.PAGERANK_FEATURE)
         self._standings.upsert(self._cohort.withColumn("pagerank", F.lit(0.0)), 0)
 
-    def apply(self, batch_id: int, edges: DataFrame) -> None:
-        (newest,) = edges.where(is_complete("week", self.settings)).agg(F.max("week")).first()
-        if newest is not None:
-            self._close_weeks(edges, newest + 1)
-
-    def finish(self, edges: DataFrame) -> None:
-        no_edges = self.spark.createDataFrame([], schemas.CONTEST_EDGES.ddl)
-        self._close_weeks(no_edges, len(self.settings.weeks))
+    def weeks_closed(self) -> int:
+        return self._graph.weeks_merged()
 
     def result(self) -> DataFrame:
         return self._standings.read()
 
-    def _close_weeks(self, edges: DataFrame, stop: int) -> None:
-        weeks = range(self._graph.weeks_merged(), stop)
-        if not weeks:
-            return
-        closing = F.col("week").between(weeks[0], weeks[-1])
+    def _publish(self, edges: DataFrame, weeks: range) -> None:
         stored = self._graph.read().select(*EDGE, "weight", F.col("last_week").alias("week"))
-        ladders = edge_ladders(stored.unionByName(edges.where(closing)))
-        due, latest = self._cohort.where(closing), self._ranks.read(self._ranks.versions(before=stop)[-1:])
+        ladders = edge_ladders(stored.unionByName(contest_edges(edges)))
+        due = self._cohort.where(F.col("week").between(weeks[0], weeks[-1]))
+        needed = {weeks[-1], *(week for (week,) in due.select("week").distinct().collect())}
+        latest = self._ranks.read(self._ranks.versions(before=weeks.stop)[-1:])
         with Scratch(self.spark) as scratch:
-            solved = WeeklyGraphs(ladders, self.settings, scratch).ranks(weeks, start=latest, cohort=due)
-            self._standings.upsert(frozen_ranks(due, solved, self.settings), stop)
-            self._ranks.append(solved.where(F.col("week") == weeks[-1]), stop)
+            solved = WeeklyGraphs(ladders, self.settings, scratch).ranks(needed, start=latest)
+            self._standings.upsert(frozen_ranks(due, solved, self.settings), weeks.stop)
+            self._ranks.append(solved.where(F.col("week") == weeks[-1]), weeks.stop)
         self._graph.merge(edges, weeks)
+        self._ranks.discard_all_but(2)
 
 
-class RatingsStream(MicroBatchJob):
-    """Rates each week's contests in time order when the week closes, and appends the resulting ratings.
-
-    Contests of the open week are carried from batch to batch. One that arrives after its week has closed
-    is set aside rather than rated, so that published ratings never change.
+class RatingsStream(WeeklyJob):
+    """Rates each week's contests in time order, each once, and appends the resulting ratings.
 
     Ratings are kept in a stored table by tag and user. State by tag, as a stateful operator would need it,
     would put all of a tag's users into one value.
@@ -137,41 +151,29 @@ class RatingsStream(MicroBatchJob):
 
     def __init__(self, tables: Tables, folder: str):
         super().__init__(tables, folder)
-        self._open = AppendTable(self.spark, folder, OPEN_CONTESTS)
-        self._late = AppendTable(self.spark, folder, LATE_CONTESTS)
         self._ratings = RatingStore(self.spark, folder, self.settings)
         self._ratings.create(tables.starting_ratings)
 
-    def apply(self, batch_id: int, contests: DataFrame) -> None:
-        week, closed = F.col("week"), self._ratings.weeks_rated()
-        arrived = with_week(contests, self.settings)
-        self._late.append(arrived.where(week.between(0, closed - 1)).withColumn("weeks_late", closed - week), batch_id)
-        carried = self._open.read(self._open.versions(before=batch_id)[-1:])
-        self._open.append(carried.unionByName(arrived).where(week >= closed), batch_id)
-        waiting = self._open.read([batch_id])
-        (newest,) = waiting.agg(F.max(week)).first()
-        if newest is not None:
-            self._ratings.advance(waiting, newest - 1)
-
-    def finish(self, contests: DataFrame) -> None:
-        self._ratings.advance(self._open.read(self._open.versions()[-1:]), self.settings.last_week)
+    def weeks_closed(self) -> int:
+        return self._ratings.weeks_rated()
 
     def result(self) -> DataFrame:
         return self._ratings.history()
 
-    def late_contests(self) -> DataFrame:
-        """The contests set aside. ``weeks_late`` counts the closed weeks from their own when they came."""
-        return self._late.read()
-
-    def lateness(self, delivered: DataFrame) -> DataFrame:
-        """Per tag and week: the ``delivered`` contests, those of them set aside, and the ratings published."""
-        weekly = ["tag", "week"]
-        contests = per_tag(in_complete_weeks(delivered, self.settings)).groupBy(weekly)
-        late = per_tag(self.late_contests()).groupBy(weekly).agg(
-            F.count("*").alias("late_contests"),
-            F.sum(F.size("rank_id")).alias("late_entries"),
-            F.max("weeks_late").alias("max_weeks_late"),
-        )
-        published = self.result().groupBy(weekly).agg(F.count("*").alias("published_ratings"))
-        counted = contests.agg(F.count("*").alias("contests"))
-        return counted.join(late, weekly, "left").join(published, weekly, "left").fillna(0)
+    def _publish(self, contests: DataFrame, weeks: range) -> None:
+        self._ratings.advance(contests.distinct(), weeks[-1])
+
+
+def lateness(delivered: DataFrame, ratings: RatingsStream, edges: WeeklyEdgesStream) -> DataFrame:
+    """Per tag and week: the contests ``delivered`` to both jobs, those set aside, and what was published."""
+    weekly = ["tag", "week"]
+    contests = per_tag(in_complete_weeks(delivered, ratings.settings)).groupBy(weekly)
+    late = per_tag(ratings.late_rows()).groupBy(weekly).agg(
+        F.count("*").alias("late_contests"),
+        F.sum(F.size("rank_id")).alias("late_entries"),
+        F.max("weeks_late").alias("max_weeks_late"),
+    )
+    report = contests.agg(F.count("*").alias("contests")).join(late, weekly, "left")
+    for name, job in (("published_ratings", ratings), ("published_edges", edges)):
+        report = report.join(job.result().groupBy(weekly).agg(F.count("*").alias(name)), weekly, "left")
+    return report.fillna(0)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from functools import cache, cached_property
 from math import sqrt
 from statistics import NormalDist
@@ -94,6 +94,34 @@ class Expected:
 
     stream_pagerank = pagerank_feature
 
+    def pagerank_tag_rerun(self) -> pa.Table:
+        return self._select(
+            """SELECT *, DATE '2011-01-01' AS run_date FROM n SEMI JOIN first USING (tag)
+               UNION ALL SELECT *, DATE '2010-12-02' FROM o ANTI JOIN first USING (tag)""",
+            n=self.table("pagerank_feature"),
+            o=Expected(self.folder, earlier=True).table("pagerank_feature"),
+            first=self._select("SELECT tag_name AS tag FROM site_tags ORDER BY count DESC, tag_name LIMIT 1"),
+        )
+
+    def point_in_time_standings(self) -> pa.Table:
+        @cache
+        def known_edges(week: int) -> list[dict]:
+            known = Expected(self.folder)
+            for name in ("posts_questions", "posts_answers", "post_votes"):
+                rows = f"FROM '{self.folder}/{name}.parquet' WHERE creation_date < '{ORIGIN + timedelta(weeks=week + 1)}'"
+                known._database.execute(f"CREATE OR REPLACE VIEW {name} AS {rows}")
+            return known.rows("contest_edges") if 0 <= week <= self.last_week else []
+
+        def row(tag: str, user_id: int, judge_date: date, **_) -> tuple:
+            edges = [edge for edge in known_edges((judge_date - ORIGIN).days // 7) if edge["tag"] == tag]
+            graph = sum((Counter({(edge["src"], edge["tar"]): edge["weight"]}) for edge in edges), Counter())
+            ranks = brute_force.pagerank(graph) if graph else {}
+            wins, losses = (sum(edge["weight"] for edge in edges if edge[end] == user_id) for end in ("tar", "src"))
+            return tag, user_id, judge_date, wins, losses, ranks.get(user_id, 0.0) * len(ranks)
+
+        users = self.rows("pagerank_feature")
+        return _table("tag user_id judge_date wins losses pagerank", (row(**user) for user in users))
+
     def pagerank_weekly_replay(self) -> pa.Table:
         ranks = {}
         for (tag, week), edges in self._graphs.items():
@@ -132,15 +160,23 @@ class Expected:
     def stream_ratings(self) -> pa.Table:
         return self._select("SELECT *, mu - 3 * sigma AS ts FROM h", h=self.table("rating_history"))
 
-    def skill_feature(self) -> pa.Table:
+    def skill_feature(self, last_week: int | None = None) -> pa.Table:
+        last_week = last_week or self.last_week
+
         def row(tag: str, user_id: int, judge_date: date | None, **_) -> tuple:
             week = (judge_date - ORIGIN).days // 7 if judge_date else -1
-            mu, sigma = self._rating_before(tag, user_id, week + 1) if week <= self.last_week else PRIOR
-            final = self._rating_before(tag, user_id, self.last_week + 1)
-            return tag, user_id, judge_date, mu - 3 * sigma, *final
+            mu, sigma = self._rating_before(tag, user_id, week + 1) if week <= last_week else PRIOR
+            return tag, user_id, judge_date, mu - 3 * sigma, *self._rating_before(tag, user_id, last_week + 1)
 
         return _table("tag user_id judge_date ts mu sigma", (row(**user) for user in self.rows("rating_roster")))
 
+    def skill_step_resume(self) -> pa.Table:
+        return self._select(
+            "SELECT 30::BIGINT AS saved_week, * FROM stopped UNION ALL SELECT 52, * FROM finished",
+            stopped=self.skill_feature(last_week=30),
+            finished=self.table("skill_feature"),
+        )
+
     def rating_state_resume(self) -> pa.Table:
         return self._select(
             """SELECT tag, user_id, s.mu, s.sigma, max(week) AS last_week

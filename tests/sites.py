@@ -37,10 +37,10 @@ def day(number: float) -> datetime:
 
 
 class Site:
-    """Collects the rows of the six raw tables. Methods that add a user or post return its id."""
+    """Collects the rows of the raw tables. Methods that add a user or post return its id."""
 
     def __init__(self, **tag_counts: int):
-        self.rows = {table: [] for table in schemas.RAW_TABLES}
+        self.rows = {table: [] for table in (*schemas.RAW_TABLES, schemas.ARRIVALS)}
         self.rows[schemas.CATALOGUE] += tag_counts.items()
         self._user_ids, self._post_ids = count(1), count(2**32, 30_011)
 
@@ -64,6 +64,9 @@ class Site:
     def comment(self, author: int | None, when: datetime) -> None:
         self._add(schemas.COMMENTS, author, when)
 
+    def deliver(self, question: int, when: datetime) -> None:
+        self._add(schemas.ARRIVALS, question, when)
+
     def table(self, table: schemas.Table) -> pa.Table:
         schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in table.types.items()])
         return pa.Table.from_pylist([dict(zip(table.columns, row)) for row in self.rows[table]], schema)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from greenhorn.operators import contests, defeats, graph
 from greenhorn.plans.tables import Tables
@@ -60,13 +60,14 @@ def test_both_shapes_of_the_contests_agree(odd_tables):
 
 
 def defeats_from_one_row(spark, users, ranks, **options):
-    return defeats.within_contests(contests_of(spark, {"rank_id": users, "rank": ranks}), **options)
+    entries = contests.unfold_entries(contests_of(spark, {"rank_id": users, "rank": ranks}))
+    return defeats.among_entries(entries, F.col("rank"), **options)
 
 
 def defeats_from_entries(spark, users, ranks, **options):
     entries = [(0, ["t"], user, -(rank // 2), day(rank % 2).date()) for user, rank in zip(users, ranks)]
     columns = "question_id bigint, tags array<string>, user_id bigint, score bigint, posted date"
-    return defeats.among_entries(spark.createDataFrame(entries, columns), **options)
+    return defeats.among_entries(spark.createDataFrame(entries, columns), F.struct(*contests.standing()), **options)
 
 
 @pytest.mark.parametrize("block_places", [1, 7, 256])
@@ -89,8 +90,16 @@ def test_copies_of_an_entry_are_counted_without_being_paired(spark, find_defeats
     assert tuples(find_defeats(spark, users=flooded, ranks=flooded)) == [("t", 2, 1, copies**2)]
 
 
-def test_a_crowded_question_gives_the_same_edges_without_being_gathered(spark, odd_site):
-    tables = Tables.open(spark, odd_site.folder, replace(DEFAULTS, row_entries=39))
+@pytest.mark.parametrize("find_defeats", [defeats_from_one_row, defeats_from_entries])
+def test_the_pairs_of_a_crowded_contest_are_formed_by_all_tasks(spark, find_defeats):
+    found = find_defeats(spark, users=list(range(2000)), ranks=list(range(2000)))
+    per_task = [count for _, count in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000 * 1999 // 2
+    assert max(per_task) < 0.4 * sum(per_task)
+
+
+def test_edges_are_found_without_gathering_any_question(spark, odd_site):
+    tables = Tables.open(spark, odd_site.folder, DEFAULTS)
     assert_same(tables.contest_edges, odd_site.table("contest_edges"))
     assert "question_contests" not in vars(tables)
 

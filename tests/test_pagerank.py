@@ -1,4 +1,4 @@
-"""Both PageRank solvers, against direct solutions of the equations."""
+"""PageRank in one shard and in many, against direct solutions of the equations."""
 
 from __future__ import annotations
 
@@ -12,8 +12,10 @@ from greenhorn.operators.contests import unfold_entries
 from greenhorn.operators.pagerank.ranks import WeeklyGraphs, contest_ladders, edge_ladders
 from greenhorn.queries import DEFAULTS
 from greenhorn.sources.schemas import CONTEST_EDGES
+from greenhorn.sources.scratch import Scratch
 from tests import brute_force
 from tests.compare import assert_same, tuples
+from tests.faults import lose_executors
 from tests.sites import contests_of, day
 
 # The tag "big" has a tie, a self-loop, a node without an outgoing edge, and a week without contests.
@@ -23,10 +25,10 @@ CONTESTS = [
     {"rank_id": [6, 7], "rank": [1, 1], "tags": ["big"], "asked": day(9)},
     {"rank_id": [8, 1, 5], "tags": ["big"], "asked": day(21)},
 ]
-IN_TASKS = {}
-BY_JOINS = {"task_entries": 5, "weeks_per_pass": 3}
-BY_JOINS_WITH_A_LONG_LADDER = {"task_entries": 4}
-# A round by joins takes several Spark jobs. This damping reaches the same precision in fewer of them.
+ONE_SHARD = {}
+MANY_SHARDS = {"shard_entries": 5, "weeks_per_pass": 3}
+WITH_A_CUT_LADDER = {"shard_entries": 2}
+# A round across shards takes several Spark stages. This damping reaches the same precision in fewer of them.
 QUICK_DAMPING = 0.3
 
 
@@ -64,25 +66,37 @@ def test_every_node_is_precise_beside_heavy_edges_and_closed_cycles(scratch):
     assert {row.user_id: row.pagerank for row in ranks} == pytest.approx(brute_force.pagerank(edges), rel=1e-7)
 
 
-def test_a_tag_too_large_for_a_task_reaches_the_fixed_point_by_joins(scratch):
-    found = graphs(scratch, damping=QUICK_DAMPING, **BY_JOINS).ranks(range(4)).collect()
+def test_many_shards_give_the_very_same_columns_as_one(odd_tables, odd_site, scratch):
+    in_shards = replace(DEFAULTS, pagerank=PageRankSettings(shard_entries=60, weeks_per_pass=2))
+    ladders, weeks = odd_tables.kept("ladders").where("tag IN ('c', 'c#')"), [20, 40, 52]
+    assert ladders.where("tag = 'c'").count() > 4 * 60
 
-    expected = {
-        (tag, week, user): rank
-        for tag in ("big", "small")
-        for week in (1, 2, 3)
-        for user, rank in brute_force.pagerank(edges_through(tag, week), QUICK_DAMPING).items()
-    }
-    assert len(found) == len(expected)
-    assert {(row.tag, row.week, row.user_id): row.pagerank for row in found} == pytest.approx(expected, rel=1e-7)
+    many, one = (WeeklyGraphs(ladders, settings, scratch).ranks(weeks) for settings in (in_shards, DEFAULTS))
 
+    assert tuples(many) == tuples(one)
+    expected = {(row["tag"], row["week"], row["user_id"]): row["pagerank"] for row in odd_site.rows("pagerank_history")}
+    wanted = {node: rank for node, rank in expected.items() if node[0] in ("c", "c#") and node[1] in weeks}
+    assert {row[:3]: row.pagerank for row in many.collect()} == pytest.approx(wanted, rel=1e-7)
 
-def test_carried_ranks_by_joins_equal_those_in_tasks_also_with_a_long_ladder(scratch):
-    by_joins = graphs(scratch, damping=QUICK_DAMPING, **BY_JOINS_WITH_A_LONG_LADDER).ranks([1, 2], carried=True)
-    assert_same(by_joins, graphs(scratch, damping=QUICK_DAMPING).ranks([1, 2], carried=True))
 
+def test_carried_ranks_are_the_same_with_a_ladder_cut_across_shards_and_lost_executors(spark, scratch, monkeypatch):
+    def keep_then_lose_executors(space, rows, purpose, keep=Scratch.keep):
+        kept = keep(space, rows, purpose)
+        lose_executors(spark)
+        return kept
 
-@pytest.mark.parametrize("solver", [IN_TASKS, BY_JOINS], ids=["in tasks", "by joins"])
+    monkeypatch.setattr(Scratch, "keep", keep_then_lose_executors)
+    cut = graphs(scratch, damping=QUICK_DAMPING, **WITH_A_CUT_LADDER).ranks([1, 2], carried=True)
+    assert tuples(cut) == tuples(graphs(scratch, damping=QUICK_DAMPING).ranks([1, 2], carried=True))
+
+
+def test_rounds_do_not_depend_on_the_cluster_or_on_the_other_weeks(scratch, monkeypatch):
+    alone = graphs(scratch).ranks([3])
+    monkeypatch.setattr("greenhorn.operators.pagerank.solver.cores", lambda spark: 1)
+    assert_same(graphs(scratch).ranks(range(9)).where("week = 3"), alone, absolute=0, relative=0)
+
+
+@pytest.mark.parametrize("solver", [ONE_SHARD, MANY_SHARDS], ids=["one shard", "many shards"])
 def test_ranks_that_do_not_settle_are_reported_and_fall_back(spark, scratch, caplog, solver):
     earlier = spark.createDataFrame([("big", 1, 0.75), ("big", 2, 0.25)], "tag string, user_id bigint, pagerank double")
 

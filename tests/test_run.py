@@ -10,14 +10,16 @@ from pathlib import Path
 
 import pytest
 
+from greenhorn import SkillSettings
 from greenhorn.cli import main
+from greenhorn.plans import skill_step
 from greenhorn.plans.run import STEPS, Run
 from greenhorn.plans.upkeep import GraphStore, RatingStore
 from greenhorn.queries import DEFAULTS
 from greenhorn.sources import schemas
 from greenhorn.sources.schemas import TableError
 from greenhorn.sources.scratch import shared_folder
-from tests.compare import assert_same
+from tests.compare import assert_same, tuples
 from tests.faults import stopping_before_file
 
 RUN_DATE = ["--run-date", "2011-01-01"]
@@ -37,8 +39,9 @@ def run(spark, odd_site, finished_store, tmp_path) -> Run:
 
 
 def test_a_finished_run_has_nothing_left_to_do(run):
+    tables = [table.name for step in STEPS.values() for table in step.writes]
     assert run.resume() == []
-    assert set(run.store.folder.names()) == {"_receipts", *(t.name for step in STEPS.values() for t in step.writes)}
+    assert set(run.store.folder.names()) == {"_receipts", "_progress", *tables}
 
 
 def test_a_half_written_step_is_redone_with_all_that_depends_on_it(spark, run, odd_site):
@@ -77,6 +80,46 @@ def test_a_repeated_user_is_refused_and_the_earlier_standings_stay(run, odd_site
     assert_same(run.read(table), odd_site.table(table.name), absolute=1e-6)
 
 
+def test_a_stopped_skill_step_continues_after_its_last_complete_save(spark, run, odd_site, monkeypatch):
+    saving_often = replace(DEFAULTS, skill=SkillSettings(save_entries=300))
+    run.skill_progress().forget()
+    with stopping_before_file("odd.json", writes_allowed=1):
+        Run(spark, saving_often, run.store.folder.path).skill()
+    saved_week, rated_weeks = run.skill_progress().saved_week(), []
+
+    def watched_replay(contests, *arguments, replay=skill_step.replay):
+        rated_weeks.extend(tuples(contests.select("week")))
+        return replay(contests, *arguments)
+
+    monkeypatch.setattr(skill_step, "replay", watched_replay)
+    for _ in range(2):
+        run.skill()
+
+    later = [(row["creation_date"].date() - DEFAULTS.origin).days // 7 for row in odd_site.rows("question_contests")]
+    assert 0 < saved_week < 40
+    assert rated_weeks == sorted((week,) for week in later if saved_week < week <= 52)
+    assert_same(run.read(schemas.SKILL_FEATURE), odd_site.table("skill_feature"), absolute=1e-6)
+    another_date = Run(spark, replace(DEFAULTS, run_date=date(2011, 2, 1)), run.store.folder.path)
+    assert another_date.skill_progress().saved_week() is None
+
+
+def test_one_tag_is_ranked_again_and_the_files_of_the_others_stay(run, odd_site):
+    def files() -> dict[Path, int]:
+        found = Path(run.store.folder.path, "pagerank_feature").rglob("*.parquet")
+        return {file: file.stat().st_mtime_ns for file in found}
+
+    before = files()
+    with stopping_before_file("pagerank_feature.json", writes_allowed=1):
+        run.pagerank("c")
+    assert not run.is_finished("pagerank")
+    assert main(["rerank", "c", "--store", run.store.folder.path, *RUN_DATE]) == 0
+
+    (rewritten,) = {file.parent for file, _ in before.items() ^ files().items()}
+    assert tuples(run.spark.read.parquet(str(rewritten)).select("tag").distinct()) == [("c",)]
+    assert_same(run.read(schemas.PAGERANK_FEATURE), odd_site.table("pagerank_feature"), absolute=1e-6)
+    assert not run.is_finished("export")
+
+
 def test_the_graph_store_takes_any_deliveries_but_no_gap(spark, odd_tables, odd_site, tmp_path):
     graph, edges = GraphStore(spark, str(tmp_path)), odd_tables.kept("contest_edges")
     graph.merge(edges, range(1))

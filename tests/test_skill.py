@@ -18,8 +18,9 @@ from greenhorn import SkillSettings
 from greenhorn.functions.numeric import normal_probability
 from greenhorn.operators.contests import unfold_entries
 from greenhorn.operators.skill import ratings
-from greenhorn.operators.skill.match import MatchRater
-from greenhorn.operators.skill.replay import replay
+from greenhorn.operators.skill.gaussians import beliefs_of, moments
+from greenhorn.operators.skill.match import play_in_order, rate_matches
+from greenhorn.operators.skill.replay import replay, sliced_matches
 from greenhorn.queries import DEFAULTS
 from greenhorn.queries.ratings import skill_ratings_parallel
 from tests import brute_force
@@ -27,7 +28,14 @@ from tests.brute_force import PRIOR, UNRATED
 from tests.compare import assert_same, tuples
 from tests.sites import contests_of, day
 
-RATER = MatchRater(SkillSettings())
+
+def rate(players, ranks=(1, 2)) -> list[tuple[float, float]]:
+    """The ratings after one match, which must settle."""
+    mu, sigma = np.array(players).T
+    rated = rate_matches(beliefs_of(mu, sigma**2), np.array(ranks), np.array([len(mu)]), SkillSettings())
+    assert rated.settled.all()
+    mu, variance = moments(rated.beliefs)
+    return list(zip(mu, np.sqrt(variance)))
 
 
 @pytest.mark.parametrize(
@@ -40,13 +48,13 @@ RATER = MatchRater(SkillSettings())
     ],
 )
 def test_known_matches_of_new_players(ranks, expected):
-    np.testing.assert_allclose(RATER.rate([PRIOR] * len(ranks), ranks), expected, atol=1e-4)
+    np.testing.assert_allclose(rate([PRIOR] * len(ranks), ranks), expected, atol=1e-4)
 
 
 @given(st.lists(st.tuples(st.floats(5, 45), st.floats(0.5, 9), st.booleans()), min_size=2, max_size=8))
 def test_a_match_equals_moment_matching_on_the_full_covariance(field):
     players, ranks = [(mu, sigma) for mu, sigma, _ in field], list(accumulate(behind for *_, behind in field))
-    np.testing.assert_allclose(RATER.rate(players, ranks), brute_force.rate(players, ranks), atol=1e-5)
+    np.testing.assert_allclose(rate(players, ranks), brute_force.rate(players, ranks), atol=1e-5)
 
 
 @pytest.mark.parametrize(
@@ -60,7 +68,7 @@ def test_a_match_equals_moment_matching_on_the_full_covariance(field):
     ids=["huge upset", "impossible draw", "everybody upset", "crowd with ties"],
 )
 def test_large_and_lopsided_matches_stay_finite(players, ranks):
-    for (_, before), (mu, sigma) in zip(players, RATER.rate(players, ranks), strict=True):
+    for (_, before), (mu, sigma) in zip(players, rate(players, ranks), strict=True):
         assert math.isfinite(mu)
         assert 0 < sigma <= math.hypot(before, SkillSettings.tau)
 
@@ -82,7 +90,7 @@ def test_duels_in_columns_equal_those_in_python_far_into_the_tails(spark):
 
     found = [row[4:] for row in tuples(ratings.rate_duels(duels, history, SkillSettings()))]
 
-    np.testing.assert_allclose(found, [np.ravel(RATER.duel(PRIOR, rating)) for rating in rivals.values()], atol=1e-7)
+    np.testing.assert_allclose(found, [np.ravel(rate([PRIOR, rating])) for rating in rivals.values()], atol=1e-7)
 
 
 def test_the_rules_of_the_replay(spark, scratch):
@@ -98,29 +106,68 @@ def test_the_rules_of_the_replay(spark, scratch):
 
     history = tuples(replay(contests, start, DEFAULTS, scratch))
 
-    after_the_unrated_asker, _ = RATER.duel(PRIOR, UNRATED)
-    after_the_asker_who_answers_later, _ = RATER.duel(after_the_unrated_asker, PRIOR)
-    _, between, last_entry = RATER.rate([PRIOR, after_the_asker_who_answers_later, PRIOR], [1, 2, 3])
+    after_the_unrated_asker, _ = rate([PRIOR, UNRATED])
+    after_the_asker_who_answers_later, _ = rate([after_the_unrated_asker, PRIOR])
+    _, between, last_entry = rate([PRIOR, after_the_asker_who_answers_later, PRIOR], [1, 2, 3])
     assert after_the_unrated_asker == pytest.approx((26.0129, 7.6737), abs=1e-4)
-    assert history == [("t", 1, 0, *after_the_asker_who_answers_later), ("t", 1, 1, *between), ("t", 2, 1, *last_entry)]
+    assert [row[:3] for row in history] == [("t", 1, 0), ("t", 1, 1), ("t", 2, 1)]
+    expected = [after_the_asker_who_answers_later, between, last_entry]
+    np.testing.assert_allclose([row[3:] for row in history], expected, rtol=0, atol=1e-8)
+
+
+def test_sweeping_a_long_rivalry_at_once_equals_playing_it_match_by_match():
+    players = np.random.default_rng(1).permuted(np.tile([0, 1], (1200, 1)), axis=1)
+    held = [PRIOR, PRIOR]
+    for first, second in players:
+        held[first], held[second] = brute_force.rate([held[first], held[second]], [1, 2])
+
+    skills, ranks = beliefs_of(np.full(2, PRIOR[0]), np.full(2, PRIOR[1] ** 2)), np.tile([1, 2], len(players))
+    play_in_order(skills, players.ravel(), ranks > 0, ranks, np.full(len(players), 2), SkillSettings())
+
+    mu, variance = moments(skills)
+    np.testing.assert_allclose(np.column_stack([mu, np.sqrt(variance)]), held, rtol=0, atol=1e-6)
+
+
+def test_a_match_that_does_not_settle_is_reported(spark, scratch, caplog):
+    contests = contests_of(spark, {"rank_id": [1, 2]}, {"rank_id": [3, 4, 5, 6]})
+    hasty, entries = replace(DEFAULTS, skill=SkillSettings(max_sweeps=2)), unfold_entries(contests)
 
+    history = replay(contests, ratings.starting_ratings(entries, hasty.skill), hasty, scratch)
+    ratings.rate_contests(entries, history, hasty, scratch)
 
-def test_a_history_cut_into_many_slices_settles_on_the_unbroken_replay(odd_tables, odd_site, scratch, caplog):
+    assert caplog.text.count("matches did not settle within 2 sweeps: 1 in t from contest 1 on") == 2
+
+
+@pytest.mark.parametrize(("tolerance", "error"), [(1e-6, 1e-5), (SkillSettings.tolerance, 1e-3)])
+def test_many_slices_settle_on_the_unbroken_replay(odd_tables, odd_site, scratch, caplog, tolerance, error):
     caplog.set_level(logging.INFO, "greenhorn")
-    settings = replace(DEFAULTS, skill=SkillSettings(slice_entries=4))
+    settings = replace(DEFAULTS, skill=SkillSettings(slice_entries=4, tolerance=tolerance))
     slices = sum(len(contest["rank"]) for contest in odd_site.rows("tagged_contests") if contest["tag"] == "c") / 4
 
     history = replay(odd_tables.question_contests, odd_tables.starting_ratings, settings, scratch)
 
-    assert_same(history, odd_site.table("rating_history"), absolute=1e-5)
+    assert_same(history, odd_site.table("rating_history"), absolute=error)
     assert 1 < caplog.text.count("rating pass") < slices / 2
 
 
-@pytest.mark.parametrize("slices", [8, 16])
-def test_a_few_passes_come_close_to_the_exact_ratings(spark, odd_site, slices):
+def test_no_task_plays_more_than_a_slice_of_a_dominant_tag(spark, scratch):
+    contests = contests_of(spark, *[{"rank_id": [1, 2], "tags": ["big"]}] * 500, {"rank_id": [1, 2], "tags": ["small"]})
+    matches = sliced_matches(contests, replace(DEFAULTS, skill=SkillSettings(slice_entries=100)), scratch)
+    assert tuples(matches.groupBy("tag", "slice").count()) == [*(("big", n, 50) for n in range(10)), ("small", 0, 1)]
+
+
+def test_rough_ratings_are_the_same_on_any_cluster(spark, odd_site, with_conf, monkeypatch):
+    on_this_one = tuples(skill_ratings_parallel(spark, odd_site.folder, slice_entries=80))
+    monkeypatch.setattr("greenhorn.operators.partitioning.cores", lambda spark: 1)
+    with_conf({"spark.sql.shuffle.partitions": "1"})
+    assert tuples(skill_ratings_parallel(spark, odd_site.folder, slice_entries=80)) == on_this_one
+
+
+@pytest.mark.parametrize("slice_entries", [40, 20])
+def test_a_few_passes_come_close_to_the_exact_ratings(spark, odd_site, slice_entries):
     exact = {(row["tag"], row["user_id"]): row for row in odd_site.rows("skill_feature")}
 
-    found = skill_ratings_parallel(spark, odd_site.folder, slices=slices).collect()
+    found = skill_ratings_parallel(spark, odd_site.folder, slice_entries=slice_entries).collect()
 
     assert sorted((row.tag, row.user_id) for row in found) == sorted(exact)
     for column in ("mu", "sigma", "ts"):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from greenhorn.sources import schemas
 from greenhorn.sources.corpus import Corpus
+from greenhorn.sources.ranges import MAX_RANGES, IdRanges
 from greenhorn.sources.schemas import Table, TableError
 from greenhorn.sources.scratch import CHECKPOINT_DIR, Scratch, shared_folder
 from greenhorn.sources.store import Store
@@ -93,6 +94,15 @@ def test_a_keyed_table_follows_a_dictionary_across_snapshots(spark, tmp_path, mo
         table.upsert(rows, 10 * version, remove_if=F.col("total") == 0)
         expected = {name: total for name, total in (expected | changes).items() if total}
         assert tuples(table.read()) == sorted(expected.items())
+    assert len(list((tmp_path / COUNTERS.name).glob("version-*"))) == 4
+
+
+def test_id_ranges_cover_a_batch_and_little_else(spark):
+    batch = spark.createDataFrame([(-7,), (40_000,), (40_003,), (99_000,)], "id bigint")
+    nearby = spark.range(-100, 100_000).where(IdRanges(batch, "id").cover("id"))
+    assert tuples(nearby) == [(-7,), (40_000,), (40_001,), (40_002,), (40_003,), (99_000,)]
+    assert spark.range(9).where(IdRanges(batch.limit(0), "id").cover("id")).isEmpty()
+    assert str(IdRanges(spark.range(5, 100_000, 7), "id").cover("id")).count(">=") <= MAX_RANGES
 
 
 def test_an_interrupted_or_repeated_merge_counts_once(spark, tmp_path):

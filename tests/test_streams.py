@@ -7,11 +7,12 @@ from dataclasses import replace
 import pytest
 
 from greenhorn import SkillSettings
+from greenhorn.operators import contests
 from greenhorn.operators.contests import unfold_entries
 from greenhorn.operators.skill.ratings import starting_ratings
 from greenhorn.queries import DEFAULTS
 from greenhorn.queries.streams import stream_late_contests
-from greenhorn.sources.schemas import TableError
+from greenhorn.sources.schemas import CONTEST_EDGES, EXPERT_SCORES, VOTES, TableError
 from greenhorn.streaming.backfill import in_any_order, in_date_order, in_whole_weeks
 from greenhorn.streaming.job import StreamJob
 from greenhorn.streaming.posts import EarlyActivityStream, TagSimilarityStream
@@ -19,7 +20,7 @@ from greenhorn.streaming.votes import ContestScoresStream, ExpertScoresStream, Q
 from greenhorn.streaming.weekly import PageRankStream, RatingsStream, WeeklyEdgesStream
 from tests.compare import assert_same, tuples
 from tests.faults import stopping_before_file
-from tests.sites import Site, contests_of, day
+from tests.sites import UP, Site, contests_of, day
 
 
 class Deployment:
@@ -61,7 +62,9 @@ def in_two_deliveries(tables, table):
         (ExpertScoresStream, "stream_expert_scores", "expert_scores/_finished/0"),
         (ContestScoresStream, "stream_contest_scores", "contest_scores/_finished/0"),
         (QuestionContestsStream, "stream_question_contests", "contest_scores/_finished/0"),
-        (PageRankStream, "stream_pagerank", "graph/_finished/27"),
+        (ContestScoresStream, "stream_contest_scores", "waiting_votes/_finished/0"),
+        (WeeklyEdgesStream, "stream_weekly_edges", "open_rows/_finished/0"),
+        (PageRankStream, "stream_pagerank", "graph/_finished/26"),
         (RatingsStream, "stream_ratings", "ratings/_finished/27"),
     ],
 )
@@ -95,8 +98,8 @@ def test_pairs_of_tags_come_and_go_with_their_share(spark, tables_of, tmp_path):
 def test_a_week_of_edges_is_emitted_when_a_later_one_arrives(spark, odd_tables, tmp_path):
     deployment = Deployment(WeeklyEdgesStream, odd_tables, tmp_path)
 
-    def emitted_after(*contests: dict) -> list[tuple]:
-        return tuples(deployment.deliver(contests_of(spark, *contests)).result().select("week", "weight"))
+    def emitted_after(*arriving: dict) -> list[tuple]:
+        return tuples(deployment.deliver(contests_of(spark, *arriving)).result().select("week", "weight"))
 
     assert emitted_after({"rank_id": [1, 2], "asked": day(6)}) == []
     assert emitted_after({"rank_id": [1, 2], "asked": day(0)}) == []
@@ -105,7 +108,59 @@ def test_a_week_of_edges_is_emitted_when_a_later_one_arrives(spark, odd_tables,
     assert emitted_after({"rank_id": [1, 2], "asked": day(372)}) == [(0, 2), (2, 1)]
 
     assert deployment.finish().count() == 2
-    assert spark.read.format("statestore").load(str(tmp_path / "job" / "checkpoint")).isEmpty()
+    assert deployment.job().open_rows().isEmpty()
+    assert tuples(deployment.job().late_rows().select("week", "weeks_late")) == [(0, 2)]
+
+
+def test_a_week_of_edges_in_two_batches_counts_in_full_and_a_late_edge_is_reported(spark, tables_of, tmp_path, caplog):
+    tables = tables_of(Site())
+    judged_in_week_3 = [(user, "t", day(22 - 120), 0) for user in (1, 2, 3)]
+    tables.use_stored("expert_scores", spark.createDataFrame(judged_in_week_3, EXPERT_SCORES.ddl))
+    deployment = Deployment(PageRankStream, tables, tmp_path)
+
+    for edges in [[(3, 2, 1)], [(3, 3, 1), (3, 3, 2), (4, 1, 3)], [(3, 1, 2)]]:
+        deployment.deliver(spark.createDataFrame([("t", *edge, 1) for edge in edges], CONTEST_EDGES.ddl))
+
+    standings = dict(tuples(deployment.finish().select("user_id", "pagerank")))
+    assert standings == pytest.approx({1: 1.5626, 2: 0.8447, 3: 0.5927}, abs=1e-4)
+    assert tuples(deployment.job().late_rows()) == [("t", 3, 1, 2, 1, 1)]
+    assert "1 rows of batch 2 are for closed weeks" in caplog.text
+
+
+def test_only_votes_for_unknown_posts_wait(spark, tables_of, tmp_path):
+    site = Site()
+    question = site.question("t")
+    deployment = Deployment(ContestScoresStream, tables_of(site), tmp_path)
+
+    def waiting_after(voted: list[int], answered: list[int]) -> list[tuple]:
+        votes = spark.createDataFrame([(post, UP, day(1)) for post in voted], VOTES.ddl)
+        answers = spark.createDataFrame([(post, question) for post in answered], "id bigint, parent_id bigint")
+        return tuples(deployment.deliver(votes, answers).waiting_votes().select("post_id", "net"))
+
+    assert waiting_after(voted=[1, 2, 3, question], answered=[1]) == [(2, 1), (3, 1)]
+    assert waiting_after(voted=[2, 3], answered=[2, question]) == [(3, 2)]
+    assert tuples(deployment.job().result().select("id", "score")) == [(1, 1), (2, 2), (question, 1)]
+
+
+def test_a_batch_of_one_vote_ranks_one_contest(spark, tables_of, tmp_path, monkeypatch):
+    site = Site(t=1)
+    users = site.user(), site.user()
+    answers = [site.answer(question, user) for question in [site.question("t") for _ in range(3)] for user in users]
+    deployment, ranked = Deployment(QuestionContestsStream, tables_of(site), tmp_path), []
+
+    def watched(scored, questions, rank=contests.question_contests):
+        ranked.extend(tuples(scored.select("answer_id")))
+        return rank(scored, questions)
+
+    monkeypatch.setattr(contests, "question_contests", watched)
+    job = deployment.deliver(spark.createDataFrame([(answers[3], UP, day(1))], VOTES.ddl))
+
+    assert ranked == [(answers[2],), (answers[3],)]
+    assert [row[1:] for row in tuples(job.result().select("id", "rank_id", "rank"))] == [
+        ([1, 2], [1, 1]),
+        ([2, 1], [1, 2]),
+        ([1, 2], [1, 1]),
+    ]
 
 
 def test_a_late_contest_is_set_aside_and_changes_no_published_rating(spark, tables_of, tmp_path):
@@ -119,21 +174,25 @@ def test_a_late_contest_is_set_aside_and_changes_no_published_rating(spark, tabl
 
     assert {week for _, _, week, *_ in published} == {0}
     assert tuples(job.result()) == published
-    assert tuples(job.late_contests().select("rank_id", "week", "weeks_late")) == [([2, 1], 0, 3)]
+    assert tuples(job.late_rows().select("rank_id", "week", "weeks_late")) == [([2, 1], 0, 3)]
 
 
-def test_late_contests_are_counted_in_the_order_in_which_questions_were_stored(spark, tmp_path):
+@pytest.mark.parametrize("row_order", [1, -1], ids=["as asked", "reversed"])
+def test_late_contests_are_counted_by_their_first_time_of_arrival(spark, tmp_path, row_order):
     site = Site(t=1)
     users = site.user(), site.user()
-    for asked in (0, 8, 15, 1, 16, 9):
+    for asked, arrivals in [(0, [0, 40]), (1, [30]), (8, []), (9, [35, 30]), (15, [13]), (16, [30])]:
         question = site.question("t", day(asked))
         for user in users:
-            site.answer(question, user, day(asked))
+            site.answer(question, user, day(asked + user))
+        for arrived in arrivals:
+            site.deliver(question, day(arrived))
+    site.rows = {table: rows[::row_order] for table, rows in site.rows.items()}
 
-    found = stream_late_contests(spark, site.write(tmp_path), deliveries=2)
+    found = stream_late_contests(spark, site.write(tmp_path), weeks_per_delivery=3)
 
-    assert found.columns[2:] == ["contests", "late_contests", "late_entries", "max_weeks_late", "published_ratings"]
-    assert tuples(found) == [("t", 0, 2, 1, 2, 2, 2), ("t", 1, 2, 1, 2, 1, 2), ("t", 2, 2, 0, 0, 0, 2)]
+    assert found.columns[2:6] == ["contests", "late_contests", "late_entries", "max_weeks_late"]
+    assert tuples(found) == [("t", 0, 2, 1, 2, 2, 2, 1), ("t", 1, 2, 1, 2, 1, 2, 1), ("t", 2, 2, 0, 0, 0, 2, 1)]
 
 
 def test_a_job_refuses_to_carry_on_under_other_settings(tables_of, tmp_path):
