@@ -51,6 +51,12 @@ def test_the_classifier_is_about_as_good_as_early_votes_and_is_stored(spark, exa
     assert_same(examples.withColumn("probability", stored.predict()).select(scored.columns), scored)
 
 
+def test_relabelling_the_test_rows_leaves_the_classifier_unchanged(examples, scratch, tmp_path):
+    relabelled = examples.withColumn("is_expert", F.col("is_expert") != F.col("is_test"))
+    found, expected = (studies.classify(rows, str(tmp_path), scratch) for rows in (relabelled, examples))
+    assert_same(found.drop("is_expert"), expected.drop("is_expert"))
+
+
 def test_the_regression_beats_the_mean_and_ignores_the_test_rows(examples, tmp_path):
     scored = studies.regress(examples, str(tmp_path))
 
