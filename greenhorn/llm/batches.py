@@ -24,8 +24,7 @@ class Words(NamedTuple):
 def bounded_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches so that the values of ``column`` in a slice, besides its first, stay within ``SLICE_BYTES``."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
+        starts = run_starts(np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // SLICE_BYTES)
         for start, end in pairwise([*starts.tolist(), len(batch)]):
             yield batch.slice(start, end - start)
 
@@ -47,13 +46,12 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries without nulls, end to end, and the offsets of the values in them."""
-    offsets = offsets_of(pc.binary_length(values).to_numpy())
-    if offsets[-1] == 0:
-        return np.empty(0, np.uint8), offsets
+    if not len(values):
+        return np.empty(0, np.uint8), np.zeros(1, np.int64)
     _, starts, data = values.buffers()
     is_large = values.type in (pa.large_string(), pa.large_binary())
-    first = np.frombuffer(starts, np.int64 if is_large else np.int32, values.offset + 1)[-1]
-    return np.frombuffer(data, np.uint8, offsets[-1], first), offsets
+    starts = np.frombuffer(starts, np.int64 if is_large else np.int32, values.offset + len(values) + 1)[values.offset :]
+    return np.frombuffer(data or b"", np.uint8)[starts[0] : starts[-1]], np.subtract(starts, starts[0], dtype=np.int64)
 
 
 def cut_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:

@@ -57,7 +57,7 @@ class ChatTemplate:
     def encode(self, turns: list[Turn]) -> list[tuple[np.ndarray, np.ndarray]]:
         """The ids and the loss mask of each turn. Role and text are encoded apart, so no token spans both."""
         parts = [part for role, text in turns for part in (quote(role, safe=" ") + "\n", escape(text))]
-        ids, offsets = self.tokenizer.batches.encode(pa.array(parts, pa.string()))
+        ids, offsets = self.tokenizer.encode(pa.array(parts, pa.string()))
         encoded = []
         for turn, first, text_start, end in zip(turns, offsets[::2], offsets[1::2], offsets[2::2]):
             marked = np.concatenate([[self.start_id], ids[first:end], [self.end_id]], dtype=np.int32)

@@ -51,8 +51,8 @@ def duplicate_groups(
     group; repeats of the row that stays are all marked ``kept``. A null ``doc_id`` stays only if its group has no
     other. A node merges the runs of ``fan_in`` partners, a power of two, in one round.
 
-    With ``compare_texts``, every copy is also compared byte for byte with the text that stays, and a difference
-    raises :class:`FingerprintCollision`. That is the only step that shuffles text.
+    With ``compare_texts``, the texts of each group are also compared byte for byte, and a difference raises
+    :class:`FingerprintCollision`. That is the only step that shuffles text.
     """
     if keep not in ("smallest", "largest") or fan_in < 2 or fan_in.bit_count() != 1:
         raise ValueError("keep must be 'smallest' or 'largest', and fan_in a power of two")
@@ -74,8 +74,8 @@ def duplicate_groups(
             F.lower(F.hex(F.substring("fingerprint", 1, DIGEST_BYTES))).alias("text_sha256"),
         )
         verdicts = scratch.keep(verdicts, "duplicate_groups")
-        if compare_texts:
-            _compare_copies(texts, verdicts, groups, work)
+    if compare_texts:
+        _compare_copies(match_ids(texts, verdicts.where(F.col("group_size") > 1), "semi"))
     return verdicts
 
 
@@ -146,11 +146,8 @@ def _root(received: pa.Table) -> pa.Table:
     return pa.table({"fingerprint": fingerprints, "rank": ranks, "group_size": run["size"].copy()})
 
 
-def _compare_copies(texts: DataFrame, verdicts: DataFrame, groups: DataFrame, work: Scratch) -> None:
-    copies = match_ids(texts, verdicts.where(F.col("group_size") > 1), "semi")
-    copies = work.keep(copies.withColumn("fingerprint", fingerprint(F.col("text"))), "copies")
-    staying = copies.join(groups, "fingerprint").where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
-    originals = staying.select("fingerprint", "keep_id", "group_size", F.col("text").alias("original")).distinct()
-    compared = join_salted(copies, originals, ["fingerprint"], size="group_size", spread_by="doc_id")
-    if different := compared.where(F.col("text") != F.col("original")).count():
-        raise FingerprintCollision(f"{different} texts differ from the one that stays for their fingerprint")
+def _compare_copies(copies: DataFrame) -> None:
+    """Equal texts are combined on the map side, so a huge group sends one text per task."""
+    variants = copies.select("text").distinct().groupBy(fingerprint(F.col("text"))).count()
+    if collisions := variants.where(F.col("count") > 1).count():
+        raise FingerprintCollision(f"{collisions} fingerprints stand for more than one text")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from greenhorn.functions.numeric import sum_where
 from greenhorn.llm.jaccard.shingles import Similarity, shingle_sets
-from greenhorn.llm.joins import join_salted
+from greenhorn.llm.joins import broadcast_if_few, join_salted
 from greenhorn.sources.scratch import Scratch
 
 BLOCK = ["leader", "size_class"]
@@ -16,45 +17,41 @@ SCREENING_DEPTH = 1.6
 
 
 def screen(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Each document's set ``size``, and whether it ``may_link``.
+    """For each ``doc_id``, the ``size`` of its set and whether it ``may_link``.
 
     A shingle that no other document has is in no overlap. All documents are checked for such shingles in the same
-    part of the hash space, which rules out those with much text of their own for a fraction of a full shuffle.
+    part of the hash space, which rules out those with much text of their own for a fraction of a full shuffle. The
+    size travels along as one more row, so that the texts are read once and their shingles are not stored.
     """
-    share = SCREENING_DEPTH * max(100 - similarity.percent, 1) / 100
-    with Scratch(texts.sparkSession) as work:
-        sets = work.keep(numbered(shingle_sets(texts, similarity.words, share)), "screened_shingles")
-        holders = _postings(sets).groupBy("shingle").agg(F.count("*").alias("holders"), F.min("set").alias("set"))
-        private = holders.where(F.col("holders") == 1).groupBy("set").agg(F.count("*").alias("private"))
-        counted = sets.drop("shingles").join(private, "set", "left").fillna({"private": 0})
-        size = F.col("size")
-        may_link = similarity.may_link(size - F.col("private"), size) & (size > 0) & F.col("doc_id").isNotNull()
-        return scratch.keep(counted.select("doc_id", "size", may_link.alias("may_link")), "set_sizes")
-
-
-def numbered(sets: DataFrame) -> DataFrame:
-    """Add a number for each ``set``, since ids may repeat. It is stable once the rows are stored."""
-    return sets.withColumn("set", F.monotonically_increasing_id())
+    size, is_shingle = F.col("size"), F.col("size").isNull()
+    sets = shingle_sets(texts, similarity.words, SCREENING_DEPTH * max(100 - similarity.percent, 1) / 100)
+    rows = sets.select("doc_id", size, F.posexplode(F.array_prepend("shingles", F.col("doc_id"))).alias("at", "key"))
+    holders = rows.groupBy("key", F.when(F.col("at") == 0, size).alias("size"))
+    holders = holders.agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+    counted = holders.where(~is_shingle | (F.col("holders") == 1)).groupBy("doc_id").agg(
+        F.max(size).alias("size"),
+        F.count_if(is_shingle).alias("private"),
+        sum_where(~is_shingle, "holders").alias("texts"),
+    )
+    has_enough = similarity.may_link(size - F.col("private"), size) | (F.col("texts") > 1)
+    may_link = has_enough & (size > 0) & F.col("doc_id").isNotNull()
+    return _keep_after_large_shuffle(counted.select("doc_id", size, may_link.alias("may_link")), "set_sizes", scratch)
 
 
 def block_members(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The blocks of each stored ``set``, with its ``size``, its ``typicality`` and whether it is ``indexed`` there.
 
     Order all shingles from rare to common. Two sets that link have a first shingle in common, and meet in a block
-    of its leader: the smallest id that has the shingle. Near copies have most leaders in common, so a set is in few
+    of its leader: the first set that has the shingle. Near copies have most leaders in common, so a set is in few
     blocks, and shared boilerplate comes too late in the order to form one.
 
     A set's ``reach`` for a leader is the number of its shingles from that leader's first one on, which bounds the
     overlap of the pairs that meet there. The smaller set of a pair is indexed in its own size class, and the larger
     one visits every class that its reach allows.
     """
-    postings = _postings(sets)
-    holders = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("leader"))
-    shared = scratch.keep(holders.where(F.col("holders") > 1), "shared_shingles")
-    ranked = join_salted(postings, shared, ["shingle"], size="holders", spread_by="set")
-    runs = ranked.groupBy("set", "size", "holders", "leader").count()
-    from_the_end = Window.partitionBy("set").orderBy(F.desc("holders"), F.desc("leader"))
-    reaches = runs.withColumn("reach", F.sum("count").over(from_the_end))
+    runs = _runs_of_shingles(sets, similarity, scratch)
+    through_run = F.sum("count").over(Window.partitionBy("set").orderBy("holders", "leader"))
+    reaches = runs.withColumn("reach", F.col("size") - through_run + F.col("count")).where(F.col("holders") > 1)
     reaches = reaches.groupBy("set", "size", "leader").agg(F.max("reach").alias("reach"))
 
     size, reach, percent = F.col("size"), F.col("reach"), similarity.percent
@@ -66,8 +63,36 @@ def block_members(sets: DataFrame, similarity: Similarity, scratch: Scratch) ->
     return visits.select(*BLOCK, "set", "size", (reach / size).alias("typicality"), indexed.alias("indexed"))
 
 
-def _postings(sets: DataFrame) -> DataFrame:
-    return sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
+def _runs_of_shingles(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """For each ``set`` and its ``size``, the ``count`` of its rarer shingles by their ``holders`` and ``leader``.
+
+    Counting a shingle's holders also names them if there are at most two. Most sets have so many such shingles that
+    no commoner one can be the first of a link. Only the others look their shingles up.
+    """
+    shingle = F.explode("shingles").alias("shingle")
+    holders = sets.select("set", shingle).groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("set").alias("leader"), F.max("set").alias("last")
+    )
+    if_common = F.when(F.col("holders") > 2, F.col("shingle")).alias("shingle")
+    tallies = holders.groupBy(if_common, "holders", "leader", "last").count()
+    tallies = _keep_after_large_shuffle(tallies, "shingle_holders", scratch)
+
+    holder = F.explode(F.array_distinct(F.array("leader", "last"))).alias("set")
+    rare = tallies.where(F.col("shingle").isNull()).select(holder, "holders", "leader", "count")
+    sizes = sets.select("set", "size")
+    counted = sizes.join(rare.groupBy("set").agg(F.sum("count").alias("rare")), "set", "left").fillna({"rare": 0})
+    unfinished = counted.where(similarity.may_link(F.col("size") - F.col("rare"), F.col("size"))).select("set")
+    asking = sets.join(broadcast_if_few(scratch.keep(unfinished, "unfinished_sets")), "set", "semi")
+    common = tallies.select("shingle", "holders", "leader").dropna()
+    looked_up = join_salted(asking.select("set", shingle), common, ["shingle"], size="holders", spread_by="set")
+    return rare.union(looked_up.groupBy("set", "holders", "leader").count()).join(sizes, "set")
+
+
+def _keep_after_large_shuffle(rows: DataFrame, purpose: str, scratch: Scratch) -> DataFrame:
+    """Store a result and free its shuffle files, which Spark otherwise keeps until garbage happens to be collected."""
+    stored = scratch.keep(rows, purpose)
+    scratch.spark._jvm.System.gc()
+    return stored
 
 
 def _size_class(size: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from greenhorn.llm.documents import spread_if_small, texts_of
 from greenhorn.llm.exact_dedup import duplicate_groups
-from greenhorn.llm.jaccard.blocks import BLOCK, block_members, numbered, screen
+from greenhorn.llm.jaccard.blocks import BLOCK, block_members, screen
 from greenhorn.llm.jaccard.components import connected_components
 from greenhorn.llm.jaccard.divide_skip import LINKS, search_cell
 from greenhorn.llm.jaccard.shingles import Similarity, shingle_sets
@@ -21,7 +21,7 @@ from greenhorn.operators.partitioning import spread_evenly
 from greenhorn.sources.scratch import Scratch
 
 CELL = [*BLOCK, "first_tile", "second_tile"]
-TILE_SHINGLES = 400_000
+TILE_SHINGLES = 250_000
 # A set weighs at least this much in a tile, which bounds the tile's members too.
 MIN_WEIGHT = 1_000
 
@@ -40,7 +40,7 @@ def near_duplicate_groups(
     """
     with Scratch(docs.sparkSession) as work:
         join = _Join(docs, similarity, tile_shingles, work)
-        sizes = join.sizes.groupBy("doc_id").agg(F.max("size").alias("n_shingles"))
+        sizes = join.sizes.select("doc_id", F.col("size").alias("n_shingles"))
         originals = sizes.join(join.components(), "doc_id", "left").withColumn("original", _id_key("doc_id"))
         copies = join.copies.select("doc_id", _id_key("keep_id").alias("original"))
         originals = originals.drop("doc_id").join(copies.groupBy("original").count(), "original")
@@ -75,7 +75,9 @@ class _Join:
         fates = self.copies.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
         self.sizes = screen(match_ids(texts, fates.where(~F.col("kept")), "anti"), similarity, work)
         suspects = match_ids(texts, self.sizes.where("may_link"), "semi")
-        self.sets = work.keep(numbered(shingle_sets(suspects, similarity.words)), "shingle_sets")
+        # Ids may repeat, so each set gets a number, which is stable once it is stored.
+        numbered = shingle_sets(suspects, similarity.words).withColumn("set", F.monotonically_increasing_id())
+        self.sets = work.keep(numbered, "shingle_sets")
 
         visits = work.keep(block_members(self.sets, similarity, work), "block_visits")
         blocks = visits.groupBy(*BLOCK).agg(

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 
 from greenhorn.llm.batches import offsets_of
 
@@ -12,6 +13,8 @@ from greenhorn.llm.batches import offsets_of
 ABSORBED = -1
 # A round makes one merge per word, so a longer word than this is merged window by window.
 WINDOW = 512
+# The arrays of this many words stay in the processor's cache from round to round.
+WORDS_AT_ONCE = 1 << 13
 
 
 def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -19,53 +22,51 @@ def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 
 
-@dataclass(frozen=True)
 class MergeTable:
-    """Which neighbours merge into which piece, and how early.
+    """Which ``pairs`` of neighbours become which ``merged`` piece. ``ranks`` gives the turn of every id."""
 
-    ``keys`` holds the pairs in order and ``merged`` their pieces. ``ranks`` gives each piece's turn. All three end
-    with an entry that stands for no pair, whose turn is the last.
-    """
-
-    keys: np.ndarray
-    merged: np.ndarray
-    ranks: np.ndarray
+    def __init__(self, pairs: np.ndarray, merged: np.ndarray, ranks: np.ndarray):
+        self._pairs = pd.Index(pairs)
+        # One more id stands for no pair, and its turn is the last.
+        self._merged = np.append(merged, len(ranks)).astype(np.int32)
+        self._turns = np.append(ranks, ranks.max() + 1).astype(np.int64) << 32
 
     def merge(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Merge non-empty words that lie end to end. A piece takes the position of its first symbol."""
-        is_long = lengths > WINDOW
-        in_short = np.repeat(~is_long, lengths)
+        long, offsets = np.flatnonzero(lengths > WINDOW), offsets_of(lengths)
+        borders = np.unique(np.concatenate([np.arange(0, len(lengths), WORDS_AT_ONCE), long, long + 1, [len(lengths)]]))
         result = np.empty_like(symbols)
-        result[in_short] = self._rounds(symbols[in_short], lengths[~is_long])
-        offsets = offsets_of(lengths)
-        for word in np.flatnonzero(is_long):
-            span = slice(offsets[word], offsets[word + 1])
-            result[span] = self._by_windows(symbols[span], WINDOW)
+        for first, end in pairwise(borders):
+            span = slice(offsets[first], offsets[end])
+            if lengths[first] > WINDOW:
+                result[span] = self._by_windows(symbols[span], WINDOW)
+            else:
+                result[span] = self._rounds(symbols[span], lengths[first:end])
         return result
 
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys = pair_keys(left, right)
-        found = np.searchsorted(self.keys, keys)
-        return np.where(self.keys[found] == keys, self.merged[found], self.merged[-1])
+        return self._merged[self._pairs.get_indexer(pair_keys(left, right))]
 
     def _rounds(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """In each round, every word merges the leftmost of its best pairs. Words without a pair leave the arrays."""
-        no_pair = self.merged[-1]
+        no_pair = self._merged[-1]
         result = np.full_like(symbols, ABSORBED)
         symbols, origins, offsets = symbols.copy(), np.arange(len(symbols)), offsets_of(lengths)
         pairs = self._look_up(symbols, np.roll(symbols, -1))
         while len(symbols):
             pairs[offsets[1:] - 1] = no_pair
-            ranked = self.ranks[pairs] << 32 | np.arange(len(symbols))
+            ranked = self._turns.take(pairs) | np.arange(len(symbols))
             best = np.minimum.reduceat(ranked, offsets[:-1]) & 0xFFFFFFFF
             merging = pairs[best] != no_pair
             stays = np.repeat(merging, lengths)
-            result[origins[~stays]] = symbols[~stays]
+            done = np.flatnonzero(~stays)
+            result[origins[done]] = symbols[done]
 
             at, in_word = best[merging], (best - offsets[:-1])[merging]
             symbols[at] = pairs[at]
             stays[at + 1] = False
-            symbols, origins, pairs, lengths = symbols[stays], origins[stays], pairs[stays], lengths[merging] - 1
+            kept = np.flatnonzero(stays)
+            symbols, origins, pairs, lengths = symbols[kept], origins[kept], pairs[kept], lengths[merging] - 1
 
             offsets = offsets_of(lengths)
             at = offsets[:-1] + in_word

@@ -84,7 +84,7 @@ def _encode(docs: DataFrame, tokenizer: TextTokenizer, end_id: int, stored_id: n
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches):
-            ids, offsets = shared.value.batches.encode(batch["text"])
+            ids, offsets = shared.value.encode(batch["text"])
             ids, offsets = np.insert(ids.astype(stored_id), offsets[1:], end_id), offsets + np.arange(len(offsets))
             packed = cut_bytes(ids, offsets * ids.itemsize, pa.binary())
             columns = [batch["doc_id"], _anchors(ids, offsets), np.diff(offsets), packed]

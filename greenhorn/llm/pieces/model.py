@@ -9,16 +9,19 @@ from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from greenhorn.llm.batches import cut_lists, flat_bytes, offsets_of
-from greenhorn.llm.pieces.merges import ABSORBED, MergeTable, pair_keys
+from greenhorn.llm.merges import ABSORBED, MergeTable, pair_keys
 from greenhorn.llm.pieces.model_file import BYTE, CONTROL, NORMAL, UNKNOWN, Piece, read_pieces
-from greenhorn.llm.stretches import SEPARATORS, StretchEncoder
+from greenhorn.llm.stretches import StretchEncoder
 
 # How SentencePiece writes a space, shows an unknown piece, and names the two ends of a text.
 SPACE_MARK, UNKNOWN_SURFACE, BEGIN, END = "▁", " ⁇ ", "<s>", "</s>"
+# The characters before which texts are cut, where no piece forbids it.
+SEPARATORS = b" \t\n\r,.;:!?"
 UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -27,7 +30,7 @@ class PieceModel:
 
     def __init__(self, pieces: list[Piece]):
         self._surfaces = [_surface(piece) for piece in pieces]
-        self._kinds = np.array([piece.kind for piece in pieces])
+        self._kinds = np.array([piece.kind for piece in pieces], np.int8)
         controls = {piece.text: index for index, piece in enumerate(pieces) if piece.kind == CONTROL}
         self.begin_id, self.end_id = controls.get(BEGIN), controls.get(END)
         self._byte_ids = np.array(sorted(np.flatnonzero(self._kinds == BYTE), key=self._surfaces.__getitem__), np.int32)
@@ -35,7 +38,7 @@ class PieceModel:
         ids = {self._surfaces[index].decode(): index for index in np.flatnonzero(self._kinds == NORMAL).tolist()}
         self._characters = {ord(text): index for text, index in ids.items() if len(text) == 1}
         neighbours = {pair for text in ids for pair in pairwise(text)}
-        self._neighbours = np.sort(pair_keys(*np.array([(ids[left], ids[right]) for left, right in neighbours]).T))
+        self._neighbours = pd.Index(pair_keys(*np.array([(ids[left], ids[right]) for left, right in neighbours]).T))
         self._may_cut = np.zeros((256, 256), bool)
         self._may_cut[:, list(SEPARATORS)] = True
         for left, right in neighbours:
@@ -57,13 +60,12 @@ class PieceModel:
         """The texts of lists of ids. Control ids vanish, and each byte that is not valid UTF-8 becomes U+FFFD."""
         if len(ids) and not 0 <= ids.min() <= ids.max() < len(self._kinds):
             raise ValueError("an id lies outside the vocabulary")
-        shown = np.flatnonzero((self._kinds != CONTROL)[ids])
-        ids, offsets = ids[shown], np.searchsorted(shown, offsets)
-        data, positions = flat_bytes(self._surface_array.take(ids))
         texts = []
         for first, end in pairwise(offsets.tolist()):
-            text = data[positions[first] : positions[end]].tobytes()
-            if text and self._kinds[ids[first]] == NORMAL:
+            own = ids[first:end]
+            text = flat_bytes(self._surface_array.take(own))[0].tobytes()
+            kinds = self._kinds.take(own)
+            if text and kinds[(kinds != CONTROL).argmax()] == NORMAL:
                 text = text.removeprefix(b" ")
             texts.append(_as_text(text))
         return pa.array(texts, pa.string())
@@ -85,9 +87,8 @@ class PieceModel:
     def _encode_stretches(self, stretches: pa.Array) -> pa.ListArray:
         """Merge within words, which end wherever two symbols are neighbours in no piece."""
         symbols, offsets = self._symbols(stretches)
-        keys = pair_keys(symbols[:-1], symbols[1:])
         starts_word = np.ones(len(symbols) + 1, bool)
-        starts_word[1:-1] = self._neighbours.take(np.searchsorted(self._neighbours, keys), mode="clip") != keys
+        starts_word[1:-1] = self._neighbours.get_indexer(pair_keys(symbols[:-1], symbols[1:])) < 0
         starts_word[offsets] = True
         merged = self._merges.merge(symbols, np.diff(np.flatnonzero(starts_word)))
         left = np.flatnonzero(merged != ABSORBED)
@@ -120,7 +121,4 @@ def _merge_table(ids: dict[str, int], scores: np.ndarray) -> MergeTable:
     """Any two pieces merge if their joined text is a piece. Higher scores go first, and equal ones tie."""
     halves = ((text[:cut], text[cut:], index) for text, index in ids.items() for cut in range(1, len(text)))
     left, right, merged = np.array([(ids[a], ids[b], index) for a, b, index in halves if a in ids and b in ids]).T
-    keys = np.append(pair_keys(left, right), np.iinfo(np.int64).max)
-    order = np.argsort(keys)
-    ranks = np.unique(np.append(-scores, np.inf), return_inverse=True)[1]
-    return MergeTable(keys[order], np.append(merged, len(scores))[order].astype(np.int32), ranks.astype(np.int64))
+    return MergeTable(pair_keys(left, right), merged, np.unique(-scores, return_inverse=True)[1])

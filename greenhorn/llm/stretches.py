@@ -7,18 +7,22 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from greenhorn.llm.batches import cut_bytes, cut_lists, flat_bytes, flat_lists, offsets_of
+from greenhorn.llm.batches import cut_bytes, flat_bytes, flat_lists, offsets_of
 
-# The characters that may start a stretch.
-SEPARATORS = b" \t\n\r,.;:!?"
 # The last byte but one of every white space character outside ASCII, in UTF-8.
 WIDE_SPACE_BYTES = b"\x80\x81\x9a\xc2"
-MAX_REMEMBERED = 700_000
-MAX_REMEMBERED_BYTES = 32 << 20
+ID_BYTES = 4
+# A stretch is remembered by its bytes in three 64-bit parts, filled up with a byte that UTF-8 never has.
+KEY_PARTS, KEY_BYTES = 3, 24
+FILLING = np.frombuffer(b"".join(bytes(size).ljust(KEY_BYTES, b"\xff") for size in range(KEY_BYTES + 1)), "u8")
+SLOT_BITS, MAX_REMEMBERED, MAX_REMEMBERED_BYTES = 22, 1 << 20, 32 << 20
+ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# The keys of this many stretches stay in the processor's cache.
+KEYS_AT_ONCE = 1 << 14
 
 
 class StretchEncoder:
-    """Cuts texts into stretches of about a word, and remembers the ids of those that it has seen.
+    """Cuts texts into stretches of about a word, and remembers the ids of short ones in a table of bounded size.
 
     ``may_cut[a, b]`` says whether a text can be cut between the bytes ``a`` and ``b`` without changing its ids.
     No cut is made behind white space outside ASCII. ``encode`` gives the ids of new stretches, as 32-bit lists.
@@ -26,46 +30,74 @@ class StretchEncoder:
 
     def __init__(self, encode: Callable[[pa.Array], pa.ListArray], may_cut: np.ndarray):
         self._encode = encode
-        self._may_cut = may_cut.ravel()
+        self._may_cut, self._highest_start = may_cut.ravel(), int(np.flatnonzero(may_cut.any(axis=0)).max(initial=0))
         self._ends_wide_space = np.isin(np.arange(256), list(WIDE_SPACE_BYTES))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and the offsets of the texts in them."""
-        stretches, firsts = self._cut(texts)
-        ids, offsets = flat_lists(self._ids_of(stretches.dictionary).take(stretches.indices))
-        return ids, offsets[firsts]
+        entries, firsts = self._entries_of(texts)
+        ids, offsets = flat_bytes(self._ids.take(entries))
+        return ids.view(np.int32), offsets[firsts] // ID_BYTES
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
-        stretches, firsts = self._cut(texts)
-        lengths = self._ids_of(stretches.dictionary).value_lengths().take(stretches.indices)
-        return np.diff(offsets_of(lengths.to_numpy())[firsts])
+        entries, firsts = self._entries_of(texts)
+        return np.diff(offsets_of(np.diff(flat_bytes(self._ids)[1]).take(entries))[firsts]) // ID_BYTES
 
-    def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    def _forget(self) -> None:
+        """Every slot names entry 0, whose key matches no stretch."""
+        self._slots = np.zeros(1 << SLOT_BITS, np.int32)
+        self._keys, self._ids = FILLING[None, :KEY_PARTS], pa.array([b""])
+
+    def _entries_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The entry of each stretch, and the first stretch of each text. A new entry takes its slot if that is free."""
+        if len(self._ids) > MAX_REMEMBERED or self._ids.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget()
         data, offsets = flat_bytes(texts)
-        places = np.flatnonzero(data[2:] <= max(SEPARATORS))
-        before = data[1:][places]
-        allowed = self._may_cut[before.astype(np.uint16) << 8 | data[2:][places]]
-        allowed &= (before < 0x80) | ~self._ends_wide_space[data[places]]
+        cuts = self._cuts(data, offsets)
+        starts, lengths = cuts[:-1], np.diff(cuts)
+        windows = np.ndarray(len(data) + KEY_BYTES - 7, "u8", np.pad(data, (0, KEY_BYTES)), strides=1)
+
+        entries = np.empty(len(starts), np.int32)
+        for first in range(0, len(starts), KEYS_AT_ONCE):
+            some = slice(first, first + KEYS_AT_ONCE)
+            keys, slots = _keys_and_slots(windows, starts[some], lengths[some])
+            found = self._slots.take(slots)
+            for stored, key in zip(self._keys.take(found, axis=0).T, keys):
+                found *= stored == key
+            entries[some] = found * (lengths[some] < KEY_BYTES)
+
+        if len(missed := np.flatnonzero(entries == 0)):
+            new = cut_bytes(data, cuts, pa.string()).take(missed).dictionary_encode()
+            entries[missed] = len(self._ids) + new.indices.to_numpy()
+            examples = np.empty(len(new.dictionary), np.int64)
+            examples[new.indices] = missed
+            keys, slots = _keys_and_slots(windows, starts[examples], lengths[examples])
+            ids, ends = flat_lists(self._encode(new.dictionary))
+            self._ids = pa.concat_arrays([self._ids, cut_bytes(ids, ends * ID_BYTES, pa.binary())])
+            self._keys = np.concatenate([self._keys, np.ascontiguousarray(keys.T)])
+            is_free = self._slots[slots] == 0
+            self._slots[slots[is_free]] = entries[examples[is_free]]
+        return entries, np.searchsorted(cuts, offsets)
+
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        places = np.flatnonzero(data[2:] <= self._highest_start)
+        before = data[1:].take(places)
+        allowed = self._may_cut.take(before.astype(np.uint16) << 8 | data[2:].take(places))
+        wide = np.flatnonzero(before >= 0x80)
+        allowed[wide] &= ~self._ends_wide_space[data[places[wide]]]
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[2:][places] = allowed
         is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        return cut_bytes(data, cuts, pa.binary()).dictionary_encode(), np.searchsorted(cuts, offsets)
-
-    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        if len(self._known) > MAX_REMEMBERED or self._known_bytes > MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        keys = distinct.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, keys), object, len(keys))
-        new = np.flatnonzero(np.equal(found, None))
-        if len(new):
-            unseen = distinct.take(new).cast(pa.string())
-            ids, offsets = flat_lists(self._encode(unseen))
-            found[new] = cut_bytes(ids, offsets * ids.itemsize, pa.binary()).to_numpy(zero_copy_only=False)
-            self._known.update(zip(keys[new], found[new]))
-            self._known_bytes += unseen.nbytes + ids.nbytes
-        data, offsets = flat_bytes(pa.array(found, pa.binary()))
-        return cut_lists(data.view(np.int32), offsets // 4)
+        return np.flatnonzero(is_cut)
+
+
+def _keys_and_slots(windows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``windows[i]`` is the eight bytes from byte ``i`` on. The keys come with a row per part."""
+    keys, hashes = np.empty((KEY_PARTS, len(starts)), np.uint64), np.zeros(len(starts), np.uint64)
+    for part, key in enumerate(keys):
+        np.bitwise_or(windows[8 * part :][starts], FILLING[part::KEY_PARTS].take(lengths, mode="clip"), out=key)
+        hashes += key
+        hashes *= ODD_MULTIPLIER
+    return keys, (hashes >> np.uint64(64 - SLOT_BITS)).view(np.int64)

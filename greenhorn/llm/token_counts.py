@@ -66,7 +66,7 @@ def _count_single_chunks(texts: DataFrame, tokenizer: Broadcast[TextTokenizer])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches):
-            yield batch.drop_columns("text").append_column("n_tokens", tokenizer.value.batches.count(batch["text"]))
+            yield batch.drop_columns("text").append_column("n_tokens", tokenizer.value.count(batch["text"]))
 
     counted = texts.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
     return counted.withColumn("n_chunks", F.lit(1).cast("long"))

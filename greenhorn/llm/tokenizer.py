@@ -7,17 +7,25 @@ import os
 import string
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from greenhorn.llm.stretches import SEPARATORS, StretchEncoder
+from greenhorn.llm.batches import cut_bytes, flat_bytes
+from greenhorn.llm.byte_pairs import BytePairs
+from greenhorn.llm.stretches import StretchEncoder
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ENCODE_BATCH = 2048
+# The characters before which a word of ASCII letters is cut off.
+SEPARATORS = b" \t\n\r,.;:!?\"#$%&()*+-/"
+# A single word of Latin, Greek or Cyrillic letters, which composing leaves as it is.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿά-ώЀ-џ]+$"
+FOLDED = bytes.maketrans(b"\t\n\r", b"   ").lower()
 
 # Steps, as the vocabulary files spell them, that treat the two sides of a word's end independently.
 LOCAL_NORMALIZERS = [
@@ -25,17 +33,15 @@ LOCAL_NORMALIZERS = [
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
-WORD_SPLITTERS = [
-    [{"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}],
-    [
-        {
-            "type": "Split",
-            "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-            "behavior": "Removed",
-            "invert": True,
-        },
-        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
-    ],
+SPLITTER_KEEPING_SPACES = [{"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}]
+SPLITTER_DROPPING_SPACES = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
 
@@ -53,6 +59,9 @@ class TextTokenizer:
 
     It adds no special tokens, and neither truncates nor pads. The strings of special tokens in a text get their
     special ids, unless ``specials_are_text``.
+
+    The ids are always those of the library. If the file's steps are known to treat each word on its own, a distinct
+    word is encoded only once, and plain words are merged many at a time. Otherwise the library gets whole texts.
     """
 
     definition: str
@@ -81,32 +90,66 @@ class TextTokenizer:
         """One more than the largest id."""
         return max(self.library.get_vocab().values()) + 1
 
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` end to end, and the offsets of the texts in them."""
+        return self._words.stretches.encode(self._words.folded(texts))
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of ids of each text."""
+        return self._words.stretches.count(self._words.folded(texts))
+
     @cached_property
-    def batches(self) -> StretchEncoder:
-        """An encoder for whole batches. Under steps that are not known to be local, a stretch is a whole text."""
-        return StretchEncoder(self._encode_each, self._may_cut())
-
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        strings = texts.to_numpy(zero_copy_only=False).tolist()
-        parts = (strings[start : start + ENCODE_BATCH] for start in range(0, len(strings), ENCODE_BATCH))
-        encoded = (self.library.encode_batch_fast(part, add_special_tokens=False) for part in parts)
-        return pa.concat_arrays([pa.array([each.ids for each in part], pa.list_(pa.int32())) for part in encoded])
-
-    def _may_cut(self) -> np.ndarray:
-        """Words end before a space, and between an ASCII letter and a separator, except inside added tokens."""
-        may_cut = np.zeros((256, 256), bool)
-        added = self.library.get_added_tokens_decoder().values()
-        if (
-            all(step in LOCAL_NORMALIZERS for step in _steps(self.library.normalizer, "normalizers"))
-            and _steps(self.library.pre_tokenizer, "pretokenizers") in WORD_SPLITTERS
+    def _words(self) -> _WordEncoder:
+        return _WordEncoder(self.library, json.loads(self.definition)["model"])
+
+
+class _WordEncoder:
+    """The shortcuts that a tokenizer's steps allow."""
+
+    def __init__(self, library: Tokenizer, model: dict):
+        self._library = library
+        added = library.get_added_tokens_decoder().values()
+        normalizers, splitter = _steps(library.normalizer, "normalizers"), _steps(library.pre_tokenizer, "pretokenizers")
+        is_local = (
+            all(step in LOCAL_NORMALIZERS for step in normalizers)
+            and splitter in (SPLITTER_KEEPING_SPACES, SPLITTER_DROPPING_SPACES)
             and not any(token.lstrip or token.rstrip or token.single_word or token.normalized for token in added)
-        ):
-            may_cut[ord("!") :, ord(" ")] = True
-            may_cut[np.ix_(list(string.ascii_letters.encode()), list(SEPARATORS))] = True
-            for token in added:
-                for pair in pairwise(token.content.encode()):
-                    may_cut[pair] = False
-        return may_cut
+        )
+        self._added = [token.content.encode() for token in added]
+        self._drops_spaces, self._lowers = splitter == SPLITTER_DROPPING_SPACES, {"type": "Lowercase"} in normalizers
+        self._folds = is_local and self._drops_spaces and self._lowers
+        self._byte_pairs = BytePairs(model) if is_local and BytePairs.supports(model) else None
+
+        may_cut = np.zeros((256, 256), bool)
+        may_cut[ord("!") :, ord(" ")] = may_cut[np.ix_(list(string.ascii_letters.encode()), list(SEPARATORS))] = is_local
+        for token in self._added:
+            for pair in pairwise(token):
+                may_cut[pair] = False
+        self.stretches = StretchEncoder(self._encode, may_cut)
+
+    def folded(self, texts: pa.Array) -> pa.Array:
+        """Remove differences in case and white space that the tokenizer ignores, unless an added token could care."""
+        if not self._folds:
+            return texts
+        data, offsets = flat_bytes(texts)
+        folded = data.tobytes().translate(FOLDED)
+        if any(token.translate(FOLDED) in folded for token in self._added):
+            return texts
+        return cut_bytes(np.frombuffer(folded, np.uint8), offsets, pa.string())
+
+    def _encode(self, stretches: pa.Array) -> pa.ListArray:
+        if self._byte_pairs is None:
+            return self._by_library(stretches)
+        is_plain = pc.match_substring_regex(stretches, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        words = pc.utf8_lower(stretches.filter(is_plain)) if self._lowers else stretches.filter(is_plain)
+        merged = self._byte_pairs.encode(pc.ascii_ltrim_whitespace(words) if self._drops_spaces else words)
+        both = pa.concat_arrays([merged, self._by_library(stretches.filter(~is_plain))])
+        return both.take(np.where(is_plain, np.cumsum(is_plain), len(words) + np.cumsum(~is_plain)) - 1)
+
+    def _by_library(self, texts: pa.Array) -> pa.ListArray:
+        parts = batched(texts.to_numpy(zero_copy_only=False), ENCODE_BATCH)
+        ids = [each.ids for part in parts for each in self._library.encode_batch_fast(part, add_special_tokens=False)]
+        return pa.array(ids, pa.list_(pa.int32()))
 
 
 def _steps(component, sequence_key: str) -> list[dict]:

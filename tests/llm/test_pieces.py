@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from greenhorn.llm import queries
-from greenhorn.llm.pieces import PieceModel, decode_documents, encode_documents, merges
+from greenhorn.llm import merges, queries
+from greenhorn.llm.pieces import PieceModel, decode_documents, encode_documents
 from greenhorn.llm.tokenizer import vocabulary_file
 from tests.llm.texts import ODD_ROWS, assert_same_rows, prose, sha256, tricky_texts
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +38,17 @@ def prefixing_tokenizer(byte_tokenizer) -> TextTokenizer:
 @given(st.lists(tricky_texts, max_size=5))
 def test_remembered_stretches_give_the_ids_of_whole_texts(byte_tokenizer, word_tokenizer, prefixing_tokenizer, texts):
     for tokenizer in (byte_tokenizer, word_tokenizer, prefixing_tokenizer):
-        ids, offsets = tokenizer.batches.encode(pa.array(texts, pa.string()))
+        ids, offsets = tokenizer.encode(pa.array(texts, pa.string()))
         assert [part.tolist() for part in np.split(ids, offsets)[1:-1]] == [ids_of(tokenizer, text) for text in texts]
 
 
+def test_words_of_every_letter_are_merged_as_by_the_library(byte_tokenizer, word_tokenizer):
+    texts = [f"{letter} {letter * 3} the{letter}ing" for letter in map(chr, range(1, 0x500))] + ["<|ENDOFTEXT|>"]
+    for tokenizer, batch in product((byte_tokenizer, word_tokenizer), (texts, texts[:-1])):
+        ids, offsets = tokenizer.encode(pa.array(batch))
+        assert [part.tolist() for part in np.split(ids, offsets)[1:-1]] == [ids_of(tokenizer, text) for text in batch]
+
+
 @pytest.mark.parametrize("name", ["byte_tokenizer", "word_tokenizer", "prefixing_tokenizer"])
 def test_seams_anywhere_in_tricky_texts(request, table, scratch, name):
     tokenizer = request.getfixturevalue(name)
