@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+import string
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +24,14 @@ from greenhorn.sources.scratch import Scratch
 log = logging.getLogger(__name__)
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
-WORD, SYMBOL = r"[^\x20\x09-\x0D]+", "[#*$%&|<>]"
-REPEAT_WINDOW = 8
+# In Java's expressions, white space is that of ASCII.
+WORD, SYMBOL = r"\S+", "[#*$%&|<>]"
+# What most of a text consists of. Characters are counted in the little that is left without it.
+ORDINARY_RUN = f"[{string.ascii_lowercase} ]+"
+# What no plain word has: a character of markup or code, or two of "!" and "?" in a row.
+ODDITY = r"[#*$%&|<>=@^~_{}\\!?](?:(?<![!?])|[!?])"
+# The words of a window, a power of two, and the low bits of a number that say where a window starts.
+REPEAT_WINDOW, START_BITS = 8, 31
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = (
     "the of and to a in is that it for was on with as be by at are this "
@@ -117,58 +124,78 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     Words are runs of anything but ASCII white space. Lines count only if they have a word, and ``n_dup_lines`` are
     those equal to an earlier one. ``n_repeat_words`` lie in a window of eight words that the text has twice.
     """
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    text, words, lines, marks = map(F.col, ("text", "words", "lines", "marks"))
     parts = texts_of(docs).withColumn("words", fenced(F.regexp_extract_all(text, F.lit(WORD), 0)))
     parts = parts.withColumns(
         {
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
             "distinct_words": F.array_distinct(words),
             "word_chars": F.length(F.concat_ws("", words)),
+            "marks": F.regexp_replace(text, ORDINARY_RUN, ""),
+            "window_hashes": _window_hashes(words),
         }
     )
 
-    def matches(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+    def marks_like(pattern: str) -> Column:
+        return F.regexp_count(marks, F.lit(pattern))
 
+    odd_words = F.when(marks.rlike(ODDITY), F.regexp_count(text, F.lit(rf"{ODDITY}\S*+"))).otherwise(0)
     counts = {
         "n_words": F.size(words),
         "word_chars": F.col("word_chars"),
-        "n_symbols": matches(SYMBOL),
+        "n_symbols": marks_like(SYMBOL),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _words_in_repeats(words),
-        "n_letters": F.col("word_chars") - matches(r"[^a-z\x20\x09-\x0D\p{L}\p{M}]"),
-        "n_capitals": matches(r"\p{Lu}"),
-        "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
-        "n_plain_words": F.size(words) - matches(r"(?:[#*$%&|<>=@^~_{}\\]|[!?]{2})[^\x20\x09-\x0D]*+"),
+        "n_repeat_words": _words_in_repeats(words, F.col("window_hashes")),
+        "n_letters": F.col("word_chars") - marks_like(r"[^\s\p{L}\p{M}]"),
+        "n_capitals": marks_like(r"\p{Lu}"),
+        "n_exclamations": marks_like("!"),
+        "n_plain_words": F.size(words) - odd_words,
         "n_distinct_words": F.size("distinct_words"),
         "n_stop_words": F.size(F.array_intersect("distinct_words", F.split(F.lit(" ".join(STOP_WORDS)), " "))),
     }
     return parts.select("doc_id", *(count.cast("long").alias(name) for name, count in counts.items()))
 
 
-def _words_in_repeats(words: Column) -> Column:
-    """Most texts have no two windows with the same hash. Only the others sort their windows to find equal ones."""
-    count = F.size(words) - (REPEAT_WINDOW - 1)
-    starts = F.sequence(F.lit(1), count)
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window, in order. Each word is hashed once, and runs of words then double in length."""
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))
+    def doubled(runs: Column, length: int) -> Column:
+        firsts = F.slice(runs, 1, F.greatest(F.size(runs) - length, F.lit(0)))
+        return F.transform(firsts, lambda run, at: F.shiftleft(run, length).bitwiseXOR(F.get(runs, at + length)))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
+    hashes, length = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while length < REPEAT_WINDOW:
+        hashes, length = once(hashes, lambda runs: doubled(runs, length)), 2 * length
+    return hashes
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def covered(found: Column) -> Column:
-        gaps = F.transform(found, lambda start, at: F.least(F.get(found, at + 1) - start, F.lit(REPEAT_WINDOW)))
+def _words_in_repeats(words: Column, hashes: Column) -> Column:
+    """Only windows that share a hash with another one are spelt out and compared. Most texts have none."""
+
+    def with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+        def among(ordered: Column) -> Column:
+            def has_twin(value: Column, at: Column) -> Column:
+                return key(value).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+            return F.filter(ordered, has_twin)
+
+        return once(F.sort_array(values), among)
+
+    def spelt_out(numbered: Column) -> Column:
+        start = numbered.bitwiseAND((1 << START_BITS) - 1).cast("int")
+        window = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("window"), start.alias("start"))
+
+    def covered(starts: Column) -> Column:
+        gaps = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW)))
         return F.aggregate(gaps, F.lit(0), lambda so_far, gap: so_far + gap)
 
-    all_differ = F.size(F.array_distinct(F.transform(starts, lambda start: F.xxhash64(window(start))))) == count
-    windows = F.transform(starts, lambda start: F.struct(window(start).alias("window"), start.alias("start")))
-    exact = once(once(F.sort_array(windows), repeated_starts), covered)
-    return F.when(count < 2, 0).when(all_differ, 0).otherwise(exact)
+    numbered = F.transform(hashes, lambda value, start: F.shiftleft(value, START_BITS).bitwiseOR(start))
+    suspects = with_twins(numbered, lambda value: F.shiftright(value, START_BITS))
+    repeats = with_twins(F.transform(suspects, spelt_out), lambda suspect: suspect["window"])
+    all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+    return F.when(all_differ, 0).otherwise(once(F.sort_array(repeats["start"]), covered))
 
 
 def estimate_accuracies(voted: DataFrame, rule_count: int) -> RuleAccuracies:
