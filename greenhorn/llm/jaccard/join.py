@@ -16,7 +16,7 @@ from greenhorn.llm.jaccard.blocks import BLOCK, block_members, screen
 from greenhorn.llm.jaccard.components import connected_components
 from greenhorn.llm.jaccard.divide_skip import LINKS, search_cell
 from greenhorn.llm.jaccard.shingles import Similarity, shingle_sets
-from greenhorn.llm.joins import join_salted, match_ids
+from greenhorn.llm.joins import broadcast_if_few, join_salted, match_ids
 from greenhorn.operators.partitioning import spread_evenly
 from greenhorn.sources.scratch import Scratch
 
@@ -24,6 +24,8 @@ CELL = [*BLOCK, "first_tile", "second_tile"]
 TILE_SHINGLES = 250_000
 # A set weighs at least this much in a tile, which bounds the tile's members too.
 MIN_WEIGHT = 1_000
+# A set's seat in a cell takes about 100 bytes.
+MAX_BROADCAST_SEATS = 500_000
 
 
 def near_duplicate_groups(
@@ -131,8 +133,10 @@ class _Join:
         return cells.withColumns({"first_tile": F.least(tile, partner), "second_tile": F.greatest(tile, partner)})
 
     def _search(self, cells: DataFrame, every_link: bool) -> DataFrame:
+        """The links within each cell. If the seats are few enough, only their sets are shuffled, and only once."""
         similarity = self.similarity
-        filled = cells.select(*CELL, "set", "tile", "indexed", "typicality", "component").join(self.sets, "set")
+        seats = self.work.keep(cells.select(*CELL, "set", "tile", "indexed", "typicality", "component"), "seats")
+        filled = self.sets.join(broadcast_if_few(seats, MAX_BROADCAST_SEATS), "set")
         grouped = spread_evenly(filled, CELL).groupBy(*CELL)
         return grouped.applyInArrow(lambda cell: search_cell(cell, similarity, every_link), from_arrow_schema(LINKS))
 

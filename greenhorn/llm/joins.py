@@ -13,9 +13,9 @@ ROWS_PER_SALT = 256
 MAX_SALTS = 1 << 16
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Count narrow, stored ``rows``, and mark them for broadcasting if they are few. Others get shuffled."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+def broadcast_if_few(rows: DataFrame, most: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count narrow, stored ``rows``, and mark up to ``most`` of them for broadcasting. More get shuffled."""
+    return F.broadcast(rows) if rows.count() <= most else rows
 
 
 def match_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
