@@ -33,16 +33,11 @@ class ShardIndex:
         terms, self._documents, counts = count_pairs(ids, rows_of(offsets))
         damping = K1 * (1 - B + B * np.diff(offsets) * (corpus.documents / corpus.tokens))
         self._scores = self._rarities[terms] * counts * (K1 + 1) / (counts + damping[self._documents])
-        lengths = np.bincount(terms, minlength=len(self._rarities))
-        self._starts, self._is_shared = offsets_of(lengths).tolist(), lengths > 1
-
-    def scores(self, seed: np.ndarray, query_terms: int) -> np.ndarray:
-        """Every document's score for the most telling of the ``seed``'s terms that another document has too."""
-        terms, counts = np.unique(seed[self._is_shared[seed]], return_counts=True)
-        if not len(terms):
-            return np.zeros(self._size)
-        weights = self._rarities[terms] * counts / (counts + K1)
-        query = terms[np.argsort(-weights, kind="stable")[:query_terms]].tolist()
+        self._starts = offsets_of(np.bincount(terms, minlength=len(self._rarities))).tolist()
+
+    def scores(self, seed: np.ndarray) -> np.ndarray:
+        """Every document's score for all distinct terms of a non-empty ``seed``."""
+        query = np.unique(seed).tolist()
         postings = [slice(self._starts[term], self._starts[term + 1]) for term in query]
         documents = np.concatenate([self._documents[span] for span in postings])
         return np.bincount(documents, np.concatenate([self._scores[span] for span in postings]), self._size)

@@ -17,18 +17,17 @@ class Packing:
     """How documents are packed.
 
     ``window`` is a full sequence's number of tokens, and ``shard_tokens`` about that of a shard. A seed asks for
-    neighbours with its ``query_terms`` most telling terms. What is left of a shard after its last full window is one
-    short sequence, or with ``split_tail`` several whose lengths are powers of two and so need no padding.
+    neighbours with all of its terms. What is left of a shard after its last full window is one short sequence, or
+    with ``split_tail`` several whose lengths are powers of two and so need no padding.
     """
 
     window: int = 4096
     shard_tokens: int = 1 << 22
-    query_terms: int = 25
     split_tail: bool = True
 
     def __post_init__(self):
-        if min(self.window, self.shard_tokens, self.query_terms) < 1:
-            raise ValueError("window, shard_tokens and query_terms must be positive")
+        if min(self.window, self.shard_tokens) < 1:
+            raise ValueError("window and shard_tokens must be positive")
 
     def sequence_lengths(self, tokens: int) -> Iterator[int]:
         """The lengths of the sequences that hold a shard of this many tokens."""
@@ -69,5 +68,5 @@ def fill_windows(
             length = min(left, room - offset)
             yield Placement(document, lengths[document] - left, length, sequence, offset)
             if offset == 0 and length < room:
-                scores = index.scores(ids[offsets[document] : offsets[document + 1]], packing.query_terms) + penalties
+                scores = index.scores(ids[offsets[document] : offsets[document + 1]]) + penalties
             left, offset = left - length, offset + length

@@ -14,6 +14,7 @@ from greenhorn.llm import queries
 from greenhorn.llm.batches import offsets_of
 from greenhorn.llm.packing import Packing, assemble_sequences, pack_documents
 from greenhorn.llm.packing.bm25 import CorpusStatistics, ShardIndex
+from greenhorn.llm.packing.windows import fill_windows
 from tests.llm.texts import ODD_ROWS, ODD_TEXTS, prose
 
 END = 2
@@ -53,7 +54,15 @@ def test_scores_follow_the_bm25_formula():
         return rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(document) / 4))
 
     expected = [score(document, 0, 2) + score(document, 1, 5) for document in documents]
-    assert index.scores(np.array(documents[0]), 25) == pytest.approx(expected)
+    assert index.scores(np.array(documents[0])) == pytest.approx(expected)
+
+
+def test_many_common_terms_of_a_seed_outweigh_a_few_rare_ones():
+    documents = [np.arange(100), np.arange(25), np.arange(25, 100)]
+    ids, offsets = np.concatenate(documents), offsets_of([len(each) for each in documents])
+    corpus = CorpusStatistics(1000, 70_000, np.repeat([2, 3], [25, 75]))
+    placed = fill_windows(ids, offsets, corpus, Packing(window=200))
+    assert [piece.document for piece in placed] == [0, 2, 1]
 
 
 def test_every_token_of_odd_texts_is_placed_once_on_any_cluster(table, scratch, word_tokenizer):
