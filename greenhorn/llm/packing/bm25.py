@@ -24,16 +24,20 @@ class CorpusStatistics:
         """The inverse document frequency of each term."""
         return np.log1p((self.documents - self.documents_with + 0.5) / (self.documents_with + 0.5))
 
+    def weights(self, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """What each term adds to the score of a document of that length which has it that often."""
+        damping = K1 * (1 - B + B * lengths * (self.documents / self.tokens))
+        return self.rarities()[terms] * counts * (K1 + 1) / (counts + damping)
+
 
 class ShardIndex:
     """For each term, the documents that have it and what it adds to their score."""
 
     def __init__(self, ids: np.ndarray, offsets: np.ndarray, corpus: CorpusStatistics):
-        self._size, self._rarities = len(offsets) - 1, corpus.rarities()
+        self._size = len(offsets) - 1
         terms, self._documents, counts = count_pairs(ids, rows_of(offsets))
-        damping = K1 * (1 - B + B * np.diff(offsets) * (corpus.documents / corpus.tokens))
-        self._scores = self._rarities[terms] * counts * (K1 + 1) / (counts + damping[self._documents])
-        self._starts = offsets_of(np.bincount(terms, minlength=len(self._rarities))).tolist()
+        self._scores = corpus.weights(terms, counts, np.diff(offsets)[self._documents])
+        self._starts = offsets_of(np.bincount(terms, minlength=len(corpus.documents_with))).tolist()
 
     def scores(self, seed: np.ndarray) -> np.ndarray:
         """Every document's score for all distinct terms of a non-empty ``seed``."""

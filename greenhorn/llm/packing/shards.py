@@ -1,27 +1,30 @@
-"""Packing as a Spark job: tokenise once, count terms over the corpus, and pack each shard in a task.
+"""Packing as a Spark job: tokenise once, count terms over the corpus, and let every seed search all shards.
 
-Documents are routed by an anchor, a MinHash of their pairs of adjacent tokens, so that those with similar wording
-tend to share a shard. Shards follow from the data alone, and any cluster gives the same sequences.
+Every seed is scored against every unused document, so the work grows with the square of the corpus. Shards follow
+from the data alone, and any cluster gives the same sequences.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from greenhorn.llm.batches import bounded_slices, count_pairs, cut_bytes, flat_bytes, offsets_of, rows_of, scrambled
+from greenhorn.llm.batches import bounded_slices, count_pairs, cut_bytes, flat_bytes, offsets_of, rows_of
 from greenhorn.llm.documents import spread_if_small, texts_of
 from greenhorn.llm.packing.bm25 import CorpusStatistics
-from greenhorn.llm.packing.windows import Packing, fill_windows
+from greenhorn.llm.packing.search import INDEX, CorpusIndex, index_row
+from greenhorn.llm.packing.windows import Packing, Placement, fill_windows, fill_windows_together
 from greenhorn.llm.tokenizer import TextTokenizer
 from greenhorn.llm.workers import share
 from greenhorn.sources.scratch import Scratch
 
-ANCHORS = 1 << 16
+PLACEMENTS_PER_WRITE = 1 << 18
 # A document weighs at least this share of a shard, which bounds a shard's documents too.
 DOCUMENTS_PER_SHARD = 1 << 14
 OUTPUT_ID = np.dtype("<u4")
@@ -43,26 +46,34 @@ def pack_documents(
     sharded, shards, documents, tokens = _with_shards(encoded, packing.shard_tokens)
     statistics = CorpusStatistics(documents, tokens, _documents_with(encoded, vocabulary, stored_id))
     corpus = share(docs.sparkSession, statistics)
+    by_shard = sharded.repartitionById(shards, "shard").groupBy("shard")
 
     def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([(name, "ascending") for name in ("anchor", "doc_id", "ids")])
-        ids, offsets = _flat_ids(shard["ids"].combine_chunks(), stored_id)
-        document, start, length, sequence, offset = np.array(list(fill_windows(ids, offsets, corpus.value, packing))).T
-        spans = zip((offsets[document] + start).tolist(), length.tolist())
-        placed = np.concatenate([ids[first : first + count] for first, count in spans], dtype=OUTPUT_ID)
-        return pa.table(
-            {
-                "doc_id": shard["doc_id"].take(document),
-                "start": start,
-                "length": length,
-                "doc_tokens": np.diff(offsets)[document],
-                "sequence_id": sequence * shards + shard["shard"][0].as_py(),
-                "offset": offset,
-                "ids": cut_bytes(placed, offsets_of(length) * OUTPUT_ID.itemsize, pa.binary()),
-            }
-        )
-
-    return sharded.repartitionById(shards, "shard").groupBy("shard").applyInArrow(pack, PIECES)
+        doc_ids, ids, offsets = _laid_out(shard, stored_id)
+        return _pieces(doc_ids, ids, offsets, _as_table(fill_windows(ids, offsets, corpus.value, packing)))
+
+    if shards == 1:
+        return by_shard.applyInArrow(pack, PIECES)
+
+    sizes = dict(sharded.groupBy("shard").count().collect())
+    firsts = offsets_of([sizes.get(shard, 0) for shard in range(shards)])
+
+    def build(shard: pa.Table) -> pa.Table:
+        _, ids, offsets = _laid_out(shard, stored_id)
+        return index_row(firsts[shard["shard"][0].as_py()], ids, offsets, corpus.value)
+
+    def store(placements: Iterable[Placement]) -> DataFrame:
+        placed = _as_table(placements)
+        numbers = placed["document"].to_numpy()
+        homes = (np.searchsorted(firsts, numbers, "right") - 1).astype(np.int32)
+        placed = placed.set_column(0, "document", [numbers - firsts[homes]]).append_column("home", [homes])
+        return scratch.keep(docs.sparkSession.createDataFrame(placed), "placements")
+
+    with Scratch(docs.sparkSession) as work:
+        index = CorpusIndex(work.keep(by_shard.applyInArrow(build, INDEX), "bm25_index"), statistics)
+        parts = [store(part) for part in batched(fill_windows_together(index, packing), PLACEMENTS_PER_WRITE)]
+    both = by_shard.cogroup(reduce(DataFrame.union, parts).repartitionById(shards, "home").groupBy("home"))
+    return both.applyInArrow(lambda shard, placed: _pieces(*_laid_out(shard, stored_id), placed), PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, *, pad_id: int, window: int = Packing.window) -> DataFrame:
@@ -87,38 +98,49 @@ def _encode(docs: DataFrame, tokenizer: TextTokenizer, end_id: int, stored_id: n
             ids, offsets = shared.value.encode(batch["text"])
             ids, offsets = np.insert(ids.astype(stored_id), offsets[1:], end_id), offsets + np.arange(len(offsets))
             packed = cut_bytes(ids, offsets * ids.itemsize, pa.binary())
-            columns = [batch["doc_id"], _anchors(ids, offsets), np.diff(offsets), packed]
-            yield pa.record_batch(columns, ["doc_id", "anchor", "tokens", "ids"])
-
-    return spread_if_small(texts_of(docs)).mapInArrow(encode, "doc_id long, anchor int, tokens long, ids binary")
-
+            yield pa.record_batch([batch["doc_id"], np.diff(offsets), packed], ["doc_id", "tokens", "ids"])
 
-def _anchors(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Hash each token with the next one of its document, and take each document's smallest hash."""
-    hashes = np.roll(ids, -1).astype(np.uint32)
-    hashes[offsets[1:] - 1] = 0
-    hashes *= np.uint32(0x85EBCA6B)
-    hashes += ids
-    hashes *= np.uint32(0x9E3779B1)
-    return (scrambled(np.minimum.reduceat(hashes, offsets[:-1]).astype(np.uint64)) % ANCHORS).astype(np.int32)
+    return spread_if_small(texts_of(docs)).mapInArrow(encode, "doc_id long, tokens long, ids binary")
 
 
 def _with_shards(encoded: DataFrame, shard_tokens: int) -> tuple[DataFrame, int, int, int]:
     """The documents with their ``shard``, and the numbers of shards, documents and tokens.
 
-    The anchors, at most ``ANCHORS``, are laid out on a line by their weight, and the line is cut into equal shards.
-    A document falls on a point of its anchor's stretch, so a common anchor spreads over as many shards as it needs.
+    Documents are dealt by a hash, so that every shard holds about the same share of any seed's neighbours.
     """
     weight = F.greatest("tokens", F.lit(shard_tokens // DOCUMENTS_PER_SHARD))
-    totals = encoded.groupBy("anchor").agg(F.sum(weight), F.count("*"), F.sum("tokens")).toArrow().sort_by("anchor")
-    anchors, weights, documents, tokens = (column.to_numpy() for column in totals.columns)
-    line = offsets_of(weights)
-    shards = max(1, -(-int(line[-1]) // shard_tokens))
-    layout = encoded.sparkSession.createDataFrame(pa.table({"anchor": anchors, "first": line[:-1], "weight": weights}))
-    point = F.col("first") + F.pmod(F.xxhash64("doc_id", "tokens"), F.col("weight"))
-    shard = F.floor(point / (int(line[-1]) // shards + 1)).cast("int")
-    sharded = encoded.join(F.broadcast(layout), "anchor").select(shard.alias("shard"), "anchor", "doc_id", "ids")
-    return sharded, shards, int(documents.sum()), int(tokens.sum())
+    weights, documents, tokens = encoded.agg(F.sum(weight), F.count("*"), F.sum("tokens")).first()
+    shards = max(1, -(-(weights or 0) // shard_tokens))
+    shard = F.pmod(F.xxhash64("doc_id", "tokens"), F.lit(shards)).cast("int")
+    return encoded.select(shard.alias("shard"), "doc_id", "ids"), shards, documents, tokens or 0
+
+
+def _laid_out(shard: pa.Table, stored_id: np.dtype) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray]:
+    """A shard's documents in a fixed order: each ``doc_id``, their ids end to end, and their offsets in those."""
+    shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
+    return shard["doc_id"], *_flat_ids(shard["ids"].combine_chunks(), stored_id)
+
+
+def _as_table(placements: Iterable[Placement]) -> pa.Table:
+    return pa.table(dict(zip(Placement._fields, np.array(list(placements)).T)))
+
+
+def _pieces(doc_ids: pa.ChunkedArray, ids: np.ndarray, offsets: np.ndarray, placements: pa.Table) -> pa.Table:
+    """The rows of ``PIECES`` for the placements of a shard's documents."""
+    document, start, length, sequence, offset = (placements[name].to_numpy() for name in Placement._fields)
+    spans = zip((offsets[document] + start).tolist(), length.tolist())
+    placed = np.concatenate([ids[first : first + count] for first, count in spans], dtype=OUTPUT_ID)
+    return pa.table(
+        {
+            "doc_id": doc_ids.take(document),
+            "start": start,
+            "length": length,
+            "doc_tokens": np.diff(offsets)[document],
+            "sequence_id": sequence,
+            "offset": offset,
+            "ids": cut_bytes(placed, offsets_of(length) * OUTPUT_ID.itemsize, pa.binary()),
+        }
+    )
 
 
 def _documents_with(encoded: DataFrame, vocabulary: int, stored_id: np.dtype) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Filling windows with the documents of one shard."""
+"""Filling windows with the best unused neighbours of their seeds."""
 
 from __future__ import annotations
 
@@ -10,6 +10,10 @@ from typing import NamedTuple
 import numpy as np
 
 from greenhorn.llm.packing.bm25 import CorpusStatistics, ShardIndex
+from greenhorn.llm.packing.search import CorpusIndex
+
+# How many windows are filled side by side at most, and how many of the corpus's windows there are to each of them.
+OPEN_WINDOWS, WINDOWS_PER_OPEN = 1024, 16
 
 
 @dataclass(frozen=True)
@@ -17,7 +21,7 @@ class Packing:
     """How documents are packed.
 
     ``window`` is a full sequence's number of tokens, and ``shard_tokens`` about that of a shard. A seed asks for
-    neighbours with all of its terms. What is left of a shard after its last full window is one short sequence, or
+    neighbours with all of its terms. What is left of the corpus after its last full window is one short sequence, or
     with ``split_tail`` several whose lengths are powers of two and so need no padding.
     """
 
@@ -30,7 +34,7 @@ class Packing:
             raise ValueError("window and shard_tokens must be positive")
 
     def sequence_lengths(self, tokens: int) -> Iterator[int]:
-        """The lengths of the sequences that hold a shard of this many tokens."""
+        """The lengths of the sequences that hold this many tokens."""
         full, tail = divmod(tokens, self.window)
         yield from repeat(self.window, full)
         parts = [tail & 1 << bit for bit in reversed(range(tail.bit_length()))] if self.split_tail else [tail]
@@ -70,3 +74,59 @@ def fill_windows(
             if offset == 0 and length < room:
                 scores = index.scores(ids[offsets[document] : offsets[document + 1]]) + penalties
             left, offset = left - length, offset + length
+
+
+def fill_windows_together(index: CorpusIndex, packing: Packing) -> Iterator[Placement]:
+    """Place every token of a corpus of several shards, with one search of all shards for many open windows.
+
+    The windows take turns, and each takes its seed's best neighbours among all documents that are unused by then.
+    Seeds are chosen as in :func:`fill_windows`. A window whose results run out stays open for the next search. Those
+    that are open when no document is left are joined end to end.
+    """
+    window, unused = packing.window, np.ones(len(index.lengths), bool)
+    fresh = (document for document in range(len(unused)) if unused[document])
+    width = min(OPEN_WINDOWS, int(index.lengths.sum()) // (window * WINDOWS_PER_OPEN) + 1)
+    opened: list[list[Placement]] = [[] for _ in range(width)]
+    sequence = 0
+
+    def place(pieces: list[Placement], document: int) -> Iterator[Placement]:
+        """Add a document to an open window, and give out the pieces of the windows that it fills."""
+        nonlocal sequence
+        unused[document], start, end = False, 0, int(index.lengths[document])
+        while start < end:
+            offset = pieces[-1].offset + pieces[-1].length if pieces else 0
+            length = min(end - start, window - offset)
+            pieces.append(Placement(document, start, length, -1, offset))
+            start += length
+            if offset + length == window:
+                yield from (piece._replace(sequence=sequence) for piece in pieces)
+                pieces.clear()
+                sequence += 1
+
+    while True:
+        for pieces in opened:
+            while not pieces and (seed := next(fresh, None)) is not None:
+                yield from place(pieces, seed)
+        if not unused.any():
+            break
+        found = index.search(np.array([pieces[0].document for pieces in opened]), unused)
+        for pieces, (documents, scores) in zip(opened, found):
+            is_free, before = unused[documents], sequence
+            for document in documents[is_free][np.argsort(-scores[is_free], kind="stable")]:
+                yield from place(pieces, int(document))
+                if sequence > before:
+                    break
+    yield from _joined([piece for pieces in opened for piece in pieces], sequence, packing)
+
+
+def _joined(pieces: list[Placement], first_sequence: int, packing: Packing) -> Iterator[Placement]:
+    waiting = pieces[::-1]
+    for sequence, room in enumerate(packing.sequence_lengths(sum(piece.length for piece in pieces)), first_sequence):
+        offset = 0
+        while offset < room:
+            piece = waiting.pop()
+            length = min(piece.length, room - offset)
+            yield Placement(piece.document, piece.start, length, sequence, offset)
+            if length < piece.length:
+                waiting.append(piece._replace(start=piece.start + length, length=piece.length - length))
+            offset += length

@@ -8,12 +8,14 @@ from collections import defaultdict
 from itertools import accumulate, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from greenhorn.llm import queries
 from greenhorn.llm.batches import offsets_of
 from greenhorn.llm.packing import Packing, assemble_sequences, pack_documents
 from greenhorn.llm.packing.bm25 import CorpusStatistics, ShardIndex
+from greenhorn.llm.packing.search import INDEX, SCORE_UNIT, CorpusIndex, index_row
 from greenhorn.llm.packing.windows import fill_windows
 from tests.llm.texts import ODD_ROWS, ODD_TEXTS, prose
 
@@ -44,6 +46,15 @@ def sequence_lengths(pieces: list) -> list[int]:
     return [sum(piece.length for piece in group) for group in in_order(pieces, "sequence_id", "offset").values()]
 
 
+def end_to_end(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    return np.concatenate(documents), offsets_of([len(each) for each in documents])
+
+
+def statistics_of(documents: list[np.ndarray]) -> CorpusStatistics:
+    documents_with = np.bincount(np.concatenate([np.unique(each) for each in documents]))
+    return CorpusStatistics(len(documents), sum(map(len, documents)), documents_with)
+
+
 def test_scores_follow_the_bm25_formula():
     documents = [[0, 0, 1], [0, 2, 2, 2, 3], [1, 1], [3]]
     ids, offsets = np.concatenate(documents), offsets_of([len(each) for each in documents])
@@ -81,8 +92,9 @@ def test_every_token_of_odd_texts_is_placed_once_on_any_cluster(table, scratch,
     assert sorted(again.collect()) == sorted(pieces)
 
 
-def test_repeated_rows_and_null_ids_are_all_packed(table, scratch, word_tokenizer):
-    pieces = pack_documents(table(ODD_ROWS), word_tokenizer, scratch, end_id=END)
+@pytest.mark.parametrize("packing", [Packing(), Packing(shard_tokens=30)])
+def test_repeated_rows_and_null_ids_are_all_packed(table, scratch, word_tokenizer, packing):
+    pieces = pack_documents(table(ODD_ROWS), word_tokenizer, scratch, end_id=END, packing=packing)
     expected = defaultdict(int)
     for doc_id, text in ODD_ROWS:
         expected[doc_id] += len(ids_of(word_tokenizer, text))
@@ -97,6 +109,37 @@ def test_neighbours_in_a_window_share_their_topic(table, scratch, word_tokenizer
     assert sum(alike) >= 0.95 * len(alike)
 
 
+def test_a_seed_takes_its_best_unused_neighbours_from_all_shards(table, scratch, word_tokenizer):
+    rows, packing = [(n, prose(n, 10)) for n in range(60)], Packing(window=256, shard_tokens=200)
+    pieces = pack_documents(table(rows), word_tokenizer, scratch, end_id=END, packing=packing).collect()
+
+    documents = [np.array(ids_of(word_tokenizer, text)) for _, text in rows]
+    whole, unused = ShardIndex(*end_to_end(documents), statistics_of(documents)), np.ones(len(rows), bool)
+    for _, (seed, *neighbours) in sorted(in_order(pieces, "sequence_id", "offset").items()):
+        scores, unused[seed.doc_id] = whole.scores(documents[seed.doc_id]), False
+        for piece in neighbours:
+            assert scores[piece.doc_id] == pytest.approx(scores[unused].max(), abs=1e-4)
+            unused[piece.doc_id] = False
+        if sum(len(documents[n]) for n in np.flatnonzero(unused)) < packing.window:
+            break
+    assert unused.sum() < 15
+
+
+def test_a_search_of_many_shards_leaves_out_no_better_document(spark):
+    pick = np.random.default_rng(1)
+    documents = [pick.zipf(1.2, pick.integers(1, 60)) % 3000 for _ in range(6000)]
+    corpus, seeds, unused = statistics_of(documents), np.arange(5995, 0, -55), np.arange(6000) % 5 > 0
+    shards = [index_row(first, *end_to_end(documents[first : first + 500]), corpus) for first in range(0, 6000, 500)]
+    found = CorpusIndex(spark.createDataFrame(pa.concat_tables(shards), INDEX), corpus).search(seeds, unused)
+
+    whole = ShardIndex(*end_to_end(documents), corpus)
+    for seed, (neighbours, scores) in zip(seeds, found, strict=True):
+        expected, left_out = whole.scores(documents[seed]), np.setdiff1d(np.flatnonzero(unused), neighbours)
+        assert unused[neighbours].all()
+        assert np.allclose(scores * SCORE_UNIT, expected[neighbours], rtol=0, atol=1e-4)
+        assert expected[left_out].max() <= expected[neighbours].min() + 1e-4
+
+
 @pytest.mark.parametrize("words, tail", [(9, [320, END]), (10, [320, 320, END, 7, 7, 7, 7, 7])])
 def test_sequences_are_padded_except_at_a_power_of_two(table, scratch, word_tokenizer, words, tail):
     packing = Packing(window=8, split_tail=False)
