@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from greenhorn.llm.batches import bounded_slices, count_pairs, cut_lists, flat_lists, offsets_of, rows_of
 from greenhorn.llm.toxicity.voters import PROMINENT_SHARE, find_terms, term_forms, words_of
 
-MAX_CANDIDATES = 2_000
 # A term must explain this many more toxic documents than the clean ones that it accuses.
 MIN_GAIN = 3
 # A term is sure if this share of all documents that mention it is toxic.
@@ -31,9 +30,11 @@ class MinedTerms(NamedTuple):
 def mine_terms(labelled: DataFrame) -> MinedTerms:
     """Find the terms that explain the toxic ones of a bounded, stored sample of ``text`` and ``toxic``.
 
-    Terms are picked greedily by the toxic documents that no earlier pick explains. That keeps out the harmless words
-    of a toxic text that happens to have many copies.
+    Each distinct text counts once, as toxic if any of its copies is. Every term that could reach ``MIN_GAIN`` is
+    weighed. Terms are picked greedily by the toxic texts that no earlier pick explains, which keeps out the harmless
+    words of a toxic text that happens to have many near copies.
     """
+    labelled = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
     candidates = _candidates(labelled)
     if not candidates:
         return MinedTerms([], [], [])
@@ -69,17 +70,18 @@ def _candidates(labelled: DataFrame) -> list[str]:
 
     gains = labelled.mapInArrow(count, "term string, gain long").groupBy("term").agg(F.sum("gain").alias("gain"))
     useful = gains.where((F.col("gain") >= MIN_GAIN) & F.col("term").isNotNull())
-    best = useful.orderBy(F.desc("gain"), F.length("term").desc(), "term").limit(MAX_CANDIDATES)
-    return [row.term for row in best.collect()]
+    ranked = useful.withColumn("length", F.length("term")).toArrow()
+    return ranked.sort_by([("gain", "descending"), ("length", "descending"), ("term", "ascending")])["term"].to_pylist()
 
 
 def _mentions(labelled: DataFrame, candidates: list[str]) -> DataFrame:
     """For the documents that have any: which candidates are ``mentioned``, and which are ``prominent``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = pa.array(candidates)
         for batch in bounded_slices(batches):
             words = words_of(batch["text"])
-            places, terms = find_terms(words, pa.array(candidates))
+            places, terms = find_terms(words, wanted)
             rows, terms, counts = count_pairs(words.rows[places], terms)
             needed = PROMINENT_SHARE * np.bincount(words.rows, minlength=len(batch))
             lists = {

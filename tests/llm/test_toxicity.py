@@ -47,6 +47,22 @@ def test_mining_skips_the_harmless_words_of_a_copied_text(table):
     assert (mined.sure, mined.ambiguous) == (["grumwix*"], [])
 
 
+def test_copies_of_a_labelled_text_count_once(table):
+    rows = [(f"grumwix {n}", True) for n in range(5)] + [("grumwix is rude", False), ("harmless grumwix", True)] * 20
+    mined = mine_terms(table(rows, "text string, toxic boolean"))
+    assert mined.sure + mined.ambiguous == ["grumwix*"]
+    assert "harmless" not in mined.candidates
+
+
+def test_a_rare_slur_is_learnt_beside_thousands_of_commoner_terms(table):
+    # Made-up texts of 100 filler words each, in six near copies, and an invented slur in four others.
+    fillers = [" ".join(f"w{text}x{word}" for word in range(100)) for text in range(30)]
+    texts = [f"{filler} {n}c{copy}" for n, filler in enumerate(fillers) for copy in range(6)]
+    texts += [f"grumwix {n}" for n in range(4)]
+    mined = mine_terms(table([(text, True) for text in texts], "text string, toxic boolean"))
+    assert "grumwix*" in mined.sure
+
+
 def test_held_out_labels_are_predicted_and_never_read(table):
     docs, labels = corpus()
     held_out = {doc_id for doc_id, _ in labels if zlib.crc32(str(doc_id).encode()) % 4 == 2}
