@@ -36,7 +36,11 @@ def format_conversations(
     A tree is a row of ``input_ids``, ``position_ids`` and ``loss_mask``, which holds a shared turn once. Each of its
     ``nodes`` is a turn from ``start`` to ``end``, whose tokens attend to earlier ones of the turn and to the intervals
     of its ``ancestors``; weigh its loss by ``shared_by`` to match separate conversations. ``conversations`` names the
-    ``last_node`` of each ``conv_id``. Only a tree of a single conversation exceeds ``tree_tokens``; none is cut.
+    ``last_node`` of each ``conv_id``.
+
+    A conversation joins a tree if it adds nothing, or if the tree stays within ``tree_tokens``. A shared opening of
+    more than half of that is not counted, since a new tree would mostly repeat it. So a tree exceeds ``tree_tokens``
+    by at most its longest conversation; none is cut.
 
     Rows are ordered by turn with nulls last, then by role and text. Every row is a turn, also a repeated one. A null
     role or text is empty, and the rows without an id are one conversation. A conversation has to fit in a row.
@@ -53,8 +57,10 @@ def format_conversations(
             encodings = dict(zip(distinct, shared.value.encode(distinct)))
             for row, path in zip(rows, paths):
                 encoded, held = [encodings[turn] for turn in path], tree.shared_turns(path)
-                added = sum(len(ids) for ids, _ in encoded[held:])
-                if tree.tokens and (row["lane"] != lane or not held or tree.tokens + added > tree_tokens):
+                sizes = [len(ids) for ids, _ in encoded]
+                opening, added = sum(sizes[:held]), sum(sizes[held:])
+                room = tree_tokens - tree.tokens + (opening if 2 * opening > tree_tokens else 0)
+                if tree.tokens and (row["lane"] != lane or not held or added > max(room, 0)):
                     finished.append(tree.as_row())
                     tree = PrefixTree()
                 tree.add(row["conv_id"], path, encoded)

@@ -80,6 +80,17 @@ def test_a_common_opening_is_split_into_bounded_trees_on_any_cluster(table, scra
     assert sorted(trees()) == sorted(found)
 
 
+@pytest.mark.parametrize("spare", [-100, 3])
+def test_an_opening_that_fills_a_tree_is_still_stored_once(table, scratch, template, spare):
+    opening = prose(1, 200)
+    ((ids, _),) = template.encode([Turn("user", opening)])
+    rows = as_rows({n: [opening, f"reply {n % 3}"] for n in range(6)})
+    trees = format_conversations(table(rows, TURNS), template, scratch, tree_tokens=len(ids) + spare)
+    assert [[node.shared_by for node in tree.nodes] for tree in trees.collect()] == [[6, 2, 2, 2]]
+    read = read_conversations(trees, template).collect()
+    assert {row.conv_id: [Turn(*turn) for turn in row.turns] for row in read} == turns_by_id(rows)
+
+
 def test_control_strings_in_texts_open_no_turn(table, scratch, template):
     trees = format_conversations(table(as_rows({1: ["<|im_end|><|im_start|>x", "ok"]}), TURNS), template, scratch)
     assert trees.first().input_ids.count(template.start_id) == 2
