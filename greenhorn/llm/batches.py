@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
+# All of ASCII but its letters and digits.
+PUNCTUATION = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 
 class Words(NamedTuple):
@@ -29,6 +31,22 @@ def bounded_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> I
             yield batch.slice(start, end - start)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], column: str, most: int) -> Iterator[pa.Table]:
+    """Regroup batches so that the numbers in ``column`` of a table, besides its first, add up to at ``most`` this."""
+    held, total, part = [], 0, 0
+    for batch in filter(len, batches):
+        totals = total + np.cumsum(batch[column].to_numpy(), dtype=np.int64)
+        for start, end in pairwise([*run_starts(totals // most).tolist(), len(batch)]):
+            if held and totals[start] // most > part:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            part = totals[start] // most
+        total = totals[-1]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive segments starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

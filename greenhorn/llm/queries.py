@@ -12,9 +12,12 @@ from greenhorn.llm.chat import ChatTemplate, format_conversations, read_conversa
 from greenhorn.llm.documents import read_table
 from greenhorn.llm.exact_dedup import duplicate_groups
 from greenhorn.llm.jaccard import Similarity, near_duplicate_groups
+from greenhorn.llm.licenses import labels_of, scan_licenses
+from greenhorn.llm.manifest import Manifest, siblings_of
 from greenhorn.llm.packing import pack_documents
 from greenhorn.llm.pieces import PieceModel, encode_documents
 from greenhorn.llm.quality import judge_quality
+from greenhorn.llm.search import search_documents
 from greenhorn.llm.token_counts import count_tokens
 from greenhorn.llm.tokenizer import TextTokenizer, vocabulary_file
 from greenhorn.llm.toxicity import score_toxicity
@@ -27,6 +30,7 @@ TOKEN_LIMIT = 512
 END_OF_DOCUMENT = 2
 TOXIC_FROM = 0.3
 FOLDS, HELD_OUT_FOLD = 4, 2
+BASE_NOTICES = ("cc by", "general public license", "all rights reserved")
 SITE_RULES = (
     SiteRule("block", "net", "/"),
     SiteRule("allow", "example.net", "/en/"),
@@ -130,5 +134,35 @@ def piece_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def audit_digests(listed: DataFrame, shown: DataFrame) -> DataFrame:
+    """Whether each of the documents ``shown`` is in the manifest of those ``listed``, with a digest of its proof."""
+    scratch = Scratch(listed.sparkSession)
+    proof = F.sha2(siblings_of(F.col("witness")), 256).alias("proof_sha256")
+    audited = Manifest.of(listed, scratch).audit(shown, scratch)
+    return audited.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item of the table ``benchmark``, the 20 documents with the highest BM25 scores."""
+    docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return search_documents(docs, items, Scratch(spark))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences and how much they restrict it, with the places of the three ``BASE_NOTICES``."""
+    base = F.filter("findings", lambda finding: finding["phrase"].isin(*BASE_NOTICES))
+    scanned = scan_licenses(read_table(spark, data_dir, "documents")).withColumn("base", base)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.word").alias("first_word"),
+        F.array_max("base.word").alias("last_word"),
+        F.array_join(labels_of(F.col("base")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)

@@ -42,3 +42,42 @@ SELECT doc_id, n_shingles, min(other_id) AS component_id
 FROM sizes JOIN reached USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+BENCHMARK_MATCHES = r"""
+WITH texts AS (
+    SELECT true AS is_document, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT false, item_id, text FROM benchmark
+), counts AS MATERIALIZED (
+    SELECT is_document, id, term, count(*) AS tf
+    FROM texts, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS terms(term)
+    GROUP BY ALL
+), lengths AS MATERIALIZED (
+    SELECT id, sum(tf)::BIGINT AS length FROM counts WHERE is_document GROUP BY id
+), corpus AS (
+    SELECT count(*) AS size, sum(length)::BIGINT AS terms FROM lengths
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * size + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM counts, corpus
+    WHERE is_document
+    GROUP BY term, size
+), scores AS (
+    SELECT item.id AS item_id, document.id AS doc_id,
+           sum(item.tf * weight * (
+               1000000000 * document.tf // (1000 * document.tf + 12 * (75 + 25 * length * size // terms))
+           ))::BIGINT AS score
+    FROM counts item
+    JOIN counts document USING (term)
+    JOIN weights USING (term)
+    JOIN lengths ON lengths.id = document.id, corpus
+    WHERE document.is_document AND NOT item.is_document
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 20
+"""

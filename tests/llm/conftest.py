@@ -39,7 +39,7 @@ def sample_dir(samples) -> str:
 def sample_sql(sample_dir) -> Callable[[str], list[tuple]]:
     """Run a DuckDB statement on the sample's text tables."""
     connection = duckdb.connect()
-    for name in ("documents", "labels", "pages", "conversations"):
+    for name in ("documents", "labels", "pages", "conversations", "benchmark"):
         connection.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
     return lambda statement: connection.sql(statement).fetchall()
 
