@@ -29,9 +29,10 @@ def judge_date(signup: str, settings: Settings) -> Column:
     return F.date_add(F.col(signup).cast("date"), settings.period_days)
 
 
-def week_of(moment: str, settings: Settings) -> Column:
+def week_of(moment: str | Column, settings: Settings) -> Column:
     """The number of the week that holds a date or timestamp; negative before the origin."""
-    return F.floor(F.datediff(F.col(moment).cast("date"), F.lit(settings.origin)) / 7)
+    moment = F.col(moment) if isinstance(moment, str) else moment
+    return F.floor(F.datediff(moment.cast("date"), F.lit(settings.origin)) / 7)
 
 
 def week_start(week: str, settings: Settings) -> Column:

@@ -1,8 +1,6 @@
 """Weighted PageRank of every tag's who-outranked-whom graph, week by week.
 
-A contest of n entries stands for up to n(n-1)/2 edges, but the solver never forms them. It works on *ladders*:
-rows ``(tag, week, until, ladder, strand, rank, user_id, weight)``, each of which has an edge of that weight to
-every row of its ladder with a smaller rank, in the graphs from ``week`` through ``until``. A ladder is identified by
-``week``, ``ladder`` and ``strand``; it has ``rungs`` rows, which ``rung`` numbers in rank order. What flows into a row
-is a running sum over the rows below it, so a round is linear in the entries, however large a contest is.
+All weekly graphs come from one table of dated :mod:`links`. Ranks are rows, and a round of the :mod:`walk` joins them
+to the links and sums the inflow by target. Every few rounds their :mod:`trails` are written to shared storage, where a
+:mod:`stopping` rule looks at them. The :mod:`solver` takes the weeks in chunks, each started from the one before.
 """

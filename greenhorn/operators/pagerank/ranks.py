@@ -1,9 +1,10 @@
-"""Solving the weekly graphs, and the standings that are read off their ranks."""
+"""The ranks of the weekly graphs, and the standings that are read off them."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,54 +12,15 @@ from pyspark.sql import functions as F
 from greenhorn.functions.dates import is_complete
 from greenhorn.functions.numeric import or_zero
 from greenhorn.functions.tags import number_for_tag
-from greenhorn.operators.contests import in_complete_weeks, per_tag
-from greenhorn.operators.pagerank.iteration import GRAPH, NODE, Iteration
-from greenhorn.operators.pagerank.solver import solve
+from greenhorn.operators.pagerank.links import links_per_week, out_weights
+from greenhorn.operators.pagerank.solver import GRAPH, NODE, RANKS, Chunk, Graph, in_chunks
+from greenhorn.operators.pagerank.stopping import FixedPoint, LooseStop
 from greenhorn.operators.scores import with_judge_week
 from greenhorn.settings import Settings
 from greenhorn.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
-# The last week of a ladder that is never replaced.
-FOR_EVER = 2**31
-
-
-def contest_ladders(ranked_entries: DataFrame, settings: Settings) -> DataFrame:
-    """A ladder for each tag of each contest in which somebody outranks somebody."""
-    return dated_ladders(in_complete_weeks(ranked_entries, settings).withColumn("until", F.lit(FOR_EVER)))
-
-
-def dated_ladders(ranked_entries: DataFrame) -> DataFrame:
-    """The same for rankings that hold only from their ``week`` through ``until``."""
-    return per_tag(ranked_entries.where(F.col("last_rank") > 1)).select(
-        "tag",
-        "week",
-        "until",
-        F.col("question_id").alias("ladder"),
-        F.lit(0).cast("long").alias("strand"),
-        "rank",
-        "user_id",
-        F.lit(1).cast("long").alias("weight"),
-        F.col("entry_index").alias("rung"),
-        F.col("entries").alias("rungs"),
-    )
-
-
-def edge_ladders(edges: DataFrame) -> DataFrame:
-    """A ladder of two rows for each ``(tag, week, src, tar)`` with its ``weight``. No edge may come twice."""
-    ends = F.expr("array(struct(1L, tar, 0L), struct(2L, src AS tar, 1L))")
-    return edges.select(
-        "tag",
-        "week",
-        F.lit(FOR_EVER).alias("until"),
-        F.col("src").alias("ladder"),
-        F.col("tar").alias("strand"),
-        F.inline(ends).alias("rank", "user_id", "rung"),
-        "weight",
-        F.lit(2).cast("long").alias("rungs"),
-    )
-
 
 def frozen_ranks(cohort: DataFrame, ranks: DataFrame, settings: Settings) -> DataFrame:
     """Each judged user's scaled rank in their own week, or 0 if ``ranks`` has none for that very week."""
@@ -67,22 +29,48 @@ def frozen_ranks(cohort: DataFrame, ranks: DataFrame, settings: Settings) -> Dat
     return judged.select("tag", "user_id", "judge_date", or_zero("pagerank"))
 
 
+def judging_weeks(cohort: DataFrame, settings: Settings) -> dict[str, set[int]]:
+    """For each tag, the complete weeks in which somebody is judged."""
+    judged = with_judge_week(cohort, settings).where(is_complete("week", settings))
+    weeks = defaultdict(set)
+    for tag, week in judged.select(GRAPH).distinct().collect():
+        weeks[tag].add(week)
+    return weeks
+
+
 class WeeklyGraphs:
-    """The graphs that a table of ladders makes: one for each tag and week, of the ladders that hold in that week.
+    """The graphs that a stored table of links makes: one for each tag and week, of the links that hold in that week.
 
-    The ladders are counted first and read again by each solve, so they should come from a stored table. Their number
-    sets only how many tasks share a tag. Graphs that do not settle are logged as a warning.
+    ``weights`` are the stored :func:`out_weights` of those links; without them they are derived and stored here.
+    Graphs that do not settle are logged as a warning.
     """
 
-    def __init__(self, ladders: DataFrame, settings: Settings, scratch: Scratch):
-        self.settings = settings
-        self.scratch = scratch
-        sizes = ladders.groupBy("tag").agg(F.count("*"), F.max("rungs")).collect()
-        self._sizes = {tag: entries for tag, entries, _ in sizes}
-        self._ladders = ladders.withColumn("longest", number_for_tag({tag: longest for tag, _, longest in sizes}))
+    def __init__(self, links: DataFrame, settings: Settings, scratch: Scratch, weights: DataFrame | None = None):
+        self.settings, self.scratch, self._links = settings, scratch, links
+        self._weights = scratch.keep(out_weights(links), "out_weights") if weights is None else weights
+        self._changes = defaultdict(list)
+        for change in links_per_week(self._weights).collect():
+            self._changes[change.tag].append(change)
+
+    @property
+    def tags(self) -> list[str]:
+        """The tags that have any link."""
+        return sorted(self._changes)
 
     def ranks(self, weeks: Iterable[int], *, start: DataFrame | None = None, carried: bool = False) -> DataFrame:
-        """PageRank in each tag's graph of each of ``weeks``, as a stored table.
+        """What :meth:`solve` gives for the same ``weeks`` of every tag."""
+        return self.solve(dict.fromkeys(self.tags, list(weeks)), start=start, carried=carried)
+
+    def standings(self, cohort: DataFrame, carried: bool = False) -> DataFrame:
+        """The :func:`frozen_ranks` of a cohort, which is read twice. Only graphs that it depends on are solved."""
+        weeks = judging_weeks(cohort, self.settings)
+        needed = {tag: range(max(judged) + 1) for tag, judged in weeks.items()} if carried else weeks
+        return frozen_ranks(cohort, self.solve(needed, carried=carried), self.settings)
+
+    def solve(
+        self, weeks: Mapping[str, Iterable[int]], *, start: DataFrame | None = None, carried: bool = False
+    ) -> DataFrame:
+        """PageRank in the graphs of each tag's ``weeks``, as a stored table.
 
         There is a row per ``(tag, week, user_id)`` with ``pagerank``, ``scaled`` (times the number of
         nodes, so that the mean is 1), the node's ``start_value``, whether it ``is_new`` (had no rank to
@@ -90,24 +78,30 @@ class WeeklyGraphs:
 
         Args:
             start: Ranks ``(tag, user_id, pagerank)`` of an earlier graph to start from.
-            carried: The stopping rule; see :class:`Iteration`.
+            carried: If false, iterate until every single node has settled. If true, stop as soon as the mean change
+                is small. Each week then starts from the one before it, and keeps those ranks if it never stops.
         """
-        iteration = Iteration(self.settings.pagerank, sorted(weeks), carried)
-        if start is None:
-            ladders = self._ladders.withColumn("previous", F.lit(0.0))
-        else:
-            previous = start.select("tag", "user_id", F.col("pagerank").alias("previous"))
-            ladders = self._ladders.join(previous, ["tag", "user_id"], "left").fillna(0.0, "previous")
-        ranks = solve(ladders, self._sizes, iteration, self.scratch)
-
-        if graphs := ranks.where(~F.col("converged")).select(GRAPH).distinct().collect():
-            listing = ", ".join(f"{tag} in week {week}" for tag, week in sorted(graphs))
-            log.warning("PageRank did not settle within %d rounds for %s", iteration.model.max_rounds, listing)
-        return ranks
-
-    def standings(self, cohort: DataFrame, carried: bool = False) -> DataFrame:
-        """The :func:`frozen_ranks` of a cohort, which is read twice. Only weeks that it depends on are solved."""
-        judged = with_judge_week(cohort, self.settings).where(is_complete("week", self.settings))
-        weeks = [week for (week,) in judged.select("week").distinct().collect()]
-        needed = range(max(weeks, default=-1) + 1) if carried else weeks
-        return frozen_ranks(cohort, self.ranks(needed, carried=carried), self.settings)
+        model, spark = self.settings.pagerank, self.scratch.spark
+        # Carried weeks are solved several times if they share a chunk, which pays only while rounds are very short.
+        rule, chunk_links = (LooseStop(model), model.task_links) if carried else (FixedPoint(model), model.chunk_links)
+        series = {tag: self._graphs(tag, weeks.get(tag, ())) for tag in self.tags}
+        stored, paths, unsettled = spark.read.schema(RANKS.ddl), [], []
+        earlier = stored.parquet() if start is None else start
+        for chunk in in_chunks(series, min(chunk_links, model.chunk_links)):
+            paths.append(self.scratch.folder("ranks"))
+            unsettled += Chunk(spark, chunk, rule).solve(self._links, self._weights, earlier, paths[-1])
+            last_weeks = {graph.tag: graph.week for graph in chunk}
+            earlier = stored.parquet(paths[-1]).where(F.col("week") == number_for_tag(last_weeks))
+        if unsettled:
+            listing = ", ".join(f"{graph.tag} in week {graph.week}" for graph in sorted(unsettled))
+            log.warning("PageRank did not settle within %d rounds for %s", model.max_rounds, listing)
+        return stored.parquet(*paths)
+
+    def _graphs(self, tag: str, weeks: Iterable[int]) -> list[Graph]:
+        """The graphs of those ``weeks`` in which the tag has any link, in order."""
+        graphs = []
+        for week in sorted(set(weeks)):
+            so_far = [change for change in self._changes[tag] if change.week <= week]
+            if links := sum(change.links for change in so_far):
+                graphs.append(Graph(tag, week, links, sum(change.relayed for change in so_far) > 0))
+        return graphs

@@ -1,140 +1,173 @@
-"""The power iteration as one Spark loop over all tags and weeks.
-
-Each tag's ladders are dealt to as many shards as its size asks for, and stay there. In a round every shard adds up
-what flows to its users, and a window adds those partial sums across the shards. Only sums and ranks move. They are
-written to shared storage every few rounds, so a lost executor costs no more than that. The sums of a tag's only
-shard are complete as they are, so that shard goes straight on to its next round.
-"""
+"""Solving series of weekly graphs: in chunks of weeks, each of which starts from the ranks of the one before."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import accumulate, batched
+import logging
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import chain, zip_longest
 from math import ceil
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from greenhorn.functions.tags import number_for_tag
-from greenhorn.operators.pagerank.iteration import RANKS, Iteration
-from greenhorn.operators.pagerank.shard import Shard, Sums, Walk
-from greenhorn.session import cores
+from greenhorn.operators.pagerank.links import USER
+from greenhorn.operators.pagerank.stopping import StoppingRule, Verdict
+from greenhorn.operators.pagerank.trails import Trails
+from greenhorn.operators.pagerank.walk import ROUNDS_PER_CHECKPOINT, UNITS, VERTEX, Walk
+from greenhorn.session import cores, in_session, with_fixed_plans
+from greenhorn.sources.schemas import Table
 from greenhorn.sources.scratch import Scratch
 
-EXCHANGES_PER_CHECKPOINT = 6
-# A task returns rows of several kinds. From 0 up, the kind numbers the sums that it asks for.
-SOLVED, SHARD, WALK = -3, -2, -1
-
-
-def solve(ladders: DataFrame, sizes: Mapping[str, int], iteration: Iteration, scratch: Scratch) -> DataFrame:
-    """The ranks of all graphs, from ladders with a column ``previous`` and the number of their rows per tag."""
-    tasks = _Tasks(sizes, iteration)
-    width = max(1, min(tasks.count, max(cores(scratch.spark), tasks.full_shards)))
-    dealt = tasks.deal(ladders).repartitionById(width, "task").groupBy("task")
-    rows = scratch.keep(dealt.applyInArrow(lambda entries: tasks.begin(entries), tasks.schema), "first_rounds")
-    kind = F.col("kind")
-    ranks = rows.where(kind == SOLVED)
-
-    shards = rows.where(kind == SHARD).select(F.col("task").alias("owner"), F.col("state").alias("shard"))
-    shards = shards.repartitionById(width, "owner").persist()
-    through_level = Window.partitionBy("graphs", "kind", "key").orderBy("level")
-    sums = {name: F.sum(name).over(through_level) for name in tasks.amounts}
-    with Scratch(scratch.spark) as current, Scratch(scratch.spark) as spare:
-        while not (rows := rows.where(kind >= WALK)).isEmpty():
-            for _ in range(EXCHANGES_PER_CHECKPOINT):
-                summed = rows.withColumns(sums).repartitionById(width, "task").groupBy("task")
-                both = summed.cogroup(shards.groupBy("owner"))
-                rows = both.applyInArrow(lambda received, held: tasks.resume(received, held), tasks.schema)
-            rows = spare.keep(rows, "rounds")
-            current.close()
-            current, spare = spare, current
-            if not rows.where(kind == SOLVED).isEmpty():
-                ranks = ranks.union(scratch.keep(rows.where(kind == SOLVED), "solved"))
-    shards.unpersist()
-    return ranks.select("solved.*")
-
-
-class _Tasks:
-    """One task for each tag, each pass of weeks that are iterated together, and each shard of the tag."""
-
-    def __init__(self, sizes: Mapping[str, int], iteration: Iteration):
-        model, self.iteration = iteration.model, iteration
-        per_pass = len(iteration.weeks) if iteration.carried else model.weeks_per_pass
-        self.passes = list(batched(iteration.weeks, max(per_pass, 1)))
-        self.shards = {tag: ceil(sizes[tag] / model.shard_entries) for tag in sorted(sizes, key=sizes.get, reverse=True)}
-        *firsts, self.count = accumulate((shards * len(self.passes) for shards in self.shards.values()), initial=0)
-        self.firsts = dict(zip(self.shards, firsts))
-        self.full_shards = sum(sizes.values()) * len(self.passes) // model.shard_entries
-
-        graphs = 1 if iteration.carried else max(map(len, self.passes), default=1)
-        self.amounts = [f"amount_{graph}" for graph in range(graphs)]
-        self.schema = StructType.fromDDL(
-            "task int, graphs int, kind int, key long, level long, position int, state binary, "
-            f"solved struct<{RANKS.ddl}>, {', '.join(f'{name} long' for name in self.amounts)}"
-        )
-        self.arrow_schema = to_arrow_schema(self.schema)
-
-    def deal(self, ladders: DataFrame) -> DataFrame:
-        """Each entry with its ``task`` in every pass that has a week of its ladder. Long ladders are cut."""
-        if not self.passes:
-            return ladders.limit(0).withColumn("task", F.lit(0))
-        spans = ", ".join(f"struct({number}, {weeks[0]}, {weeks[-1]})" for number, weeks in enumerate(self.passes))
-        in_passes = ladders.select("*", F.inline(F.expr(f"array({spans})")).alias("pass", "first", "last"))
-        longest, shards = self.iteration.model.shard_entries, number_for_tag(self.shards)
-        ladder = F.xxhash64("week", "ladder", "strand")
-        shard = F.pmod(F.pmod(ladder, shards) + F.floor(F.col("rung") / longest), shards)
-        task = number_for_tag(self.firsts) + F.col("pass") * shards + shard
-        columns = {"task": task.cast("int"), "is_cut": F.col("rungs") > longest, "cut_key": ladder}
-        overlapping = in_passes.where((F.col("week") <= F.col("last")) & (F.col("until") >= F.col("first")))
-        return overlapping.withColumns(columns).drop("pass", "first", "last", "rung")
-
-    def begin(self, entries: pa.Table) -> pa.Table:
-        """Lay a shard out and run it until it needs sums from others, if it ever does."""
-        task, tag = entries["task"][0].as_py(), entries["tag"][0].as_py()
-        number, shard_number = divmod(task - self.firsts[tag], self.shards[tag])
-        shard = Shard(entries, shard_number, entries["longest"][0].as_py() > self.iteration.model.shard_entries)
-        walk = Walk(shard, self.passes[number], self.iteration)
-        rows = list(self._advance(task, tag, shard, walk, []))
-        if walk.step:
-            rows.append(self._rows(task, SHARD, key=[task], state=[cloudpickle.dumps((tag, shard))]))
-        return pa.concat_tables(rows)
-
-    def resume(self, received: pa.Table, held: pa.Table) -> pa.Table:
-        """Go on from the sums that a shard asked for. Ranks that are solved already are passed along."""
-        received = received.sort_by([("kind", "ascending"), ("position", "ascending")])
-        kinds = received["kind"].to_numpy()
-        rows = [received.filter(kinds == SOLVED).cast(self.arrow_schema)]
-        for state in received["state"].filter(kinds == WALK):
-            (tag, shard), (walk, asked) = (cloudpickle.loads(each.as_py()) for each in (held["shard"][0], state))
-            names = self.amounts[: len(walk.weeks)]
-            amounts = np.column_stack([received[name].fill_null(0).to_numpy() for name in names])
-            sums = [amounts[kinds == kind] for kind in range(asked)]
-            rows += self._advance(held["owner"][0].as_py(), tag, shard, walk, sums)
-        return pa.concat_tables(rows)
-
-    def _advance(self, task: int, tag: str, shard: Shard, walk: Walk, sums: Sequence[np.ndarray]) -> Iterator[pa.Table]:
-        asked: list[Sums] = []
-        while walk.step and not (asked and self.shards[tag] > 1):
-            asked = walk.step(shard, *sums)
-            sums = [request.amounts for request in asked]
-        while walk.solved:
-            columns = walk.solved.pop()
-            solved = pa.record_batch({"tag": pa.repeat(tag, len(columns["user_id"])), **columns}).to_struct_array()
-            yield self._rows(task, SOLVED, key=columns["user_id"], solved=solved)
-        if walk.step:
-            yield self._rows(task, WALK, key=[task], state=[cloudpickle.dumps((walk, len(asked)))])
-        for kind, (keys, levels, amounts) in enumerate(asked):
-            places = {"graphs": np.full(len(keys), task - shard.number), "position": np.arange(len(keys))}
-            named = dict(zip(self.amounts, amounts.T))
-            yield self._rows(task, kind, key=keys, level=np.full(len(keys), levels), **places, **named)
-
-    def _rows(self, task: int, kind: int, **columns) -> pa.Table:
-        count = len(columns["key"])
-        columns |= {"task": np.full(count, task), "kind": np.full(count, kind)}
-        filled = [columns.get(field.name, pa.nulls(count, field.type)) for field in self.arrow_schema]
-        return pa.table(filled, schema=self.arrow_schema)
+log = logging.getLogger(__name__)
+
+GRAPH = ["tag", "week"]
+NODE = [*GRAPH, "user_id"]
+RANKS = Table(
+    "ranks",
+    "tag string, week bigint, user_id bigint, pagerank double, scaled double, "
+    "start_value double, is_new boolean, rounds bigint, converged boolean",
+    tuple(NODE),
+)
+# Fewer links than this in a round are not worth a task of their own.
+MIN_TASK_LINKS = 100_000
+
+
+class Graph(NamedTuple):
+    """A tag's graph of one week, with the number of ``links`` that hold in it and whether it ``has_relays``."""
+
+    tag: str
+    week: int
+    links: int
+    has_relays: bool
+
+
+def in_chunks(series: Mapping[str, Sequence[Graph]], chunk_links: int) -> list[list[Graph]]:
+    """The graphs to solve together, in turn. A chunk has each tag's next weeks: ``chunk_links``, or one graph."""
+
+    def cut(graphs: Sequence[Graph]) -> Iterator[list[Graph]]:
+        chunk, links = [], 0
+        for graph in graphs:
+            if chunk and links + graph.links > chunk_links:
+                yield chunk
+                chunk, links = [], 0
+            chunk.append(graph)
+            links += graph.links
+        yield chunk
+
+    return [list(chain(*parts)) for parts in zip_longest(*map(cut, filter(None, series.values())), fillvalue=())]
+
+
+def start_vectors(users: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each ``graph`` and ``node`` of ``users`` with its ``previous`` rank and its ``start_value``.
+
+    A node starts from its ``pagerank`` in ``earlier``, or from 1/N without one. A graph's values are then divided by
+    their sum. ``nodes`` is that N.
+    """
+    previous, even = F.col("previous"), 1 / F.col("nodes")
+    ranked = earlier.select("graph", "node", F.col("pagerank").alias("previous")).where(previous > 0)
+    nodes = users.select("graph", "node").join(ranked, ["graph", "node"], "left")
+    per_graph = nodes.groupBy("graph").agg(
+        F.count("*").alias("nodes"),
+        F.count_if(previous.isNull()).alias("new"),
+        F.coalesce(F.sum((previous * UNITS).cast("long")) / UNITS, F.lit(0.0)).alias("held"),
+    )
+    start = F.coalesce(previous, even) / (F.col("held") + F.col("new") * even)
+    return nodes.join(F.broadcast(per_graph), "graph").select(*nodes.columns, "nodes", start.alias("start_value"))
+
+
+class Chunk:
+    """Some ``graphs``, in order of tag and week, that go through the rounds together until a ``rule`` stops them.
+
+    Inside, a graph goes by its number in that order. As many tasks share a round as its links are worth. The ranks are
+    written to shared storage after every few rounds, so a lost executor costs no more than those.
+    """
+
+    def __init__(self, spark: SparkSession, graphs: Sequence[Graph], rule: StoppingRule):
+        links = sum(graph.links for graph in graphs)
+        tasks = max(ceil(links / rule.model.task_links), min(ceil(links / MIN_TASK_LINKS), cores(spark)))
+        self._spark, self._graphs, self._rule = with_fixed_plans(spark, tasks), graphs, rule
+        self._names = self._per_graph(dict(enumerate(graphs)), *GRAPH)
+        self._verdicts: dict[int, Verdict] = {}
+
+    def solve(self, links: DataFrame, out_weights: DataFrame, earlier: DataFrame, path: str) -> list[Graph]:
+        """Write the rows of ``RANKS`` to ``path``, and return the graphs that did not settle.
+
+        ``earlier`` has the ``pagerank`` of each ``tag`` and ``user_id`` before the chunk.
+        """
+        model, has_relays = self._rule.model, any(graph.has_relays for graph in self._graphs)
+        before = in_session(self._spark, earlier.selectExpr("tag", "user_id AS node", "pagerank")).join(self._names, "tag")
+        totals = [F.sum(name).alias(name) for name in ("out_weight", "links")]
+        with Scratch(self._spark) as work:
+            vertices = work.keep(self._in_each_graph(out_weights).groupBy(VERTEX).agg(*totals), "vertices")
+            users = vertices.where(F.col("relay") == USER)
+            with Walk(self._in_each_graph(links), vertices, has_relays, model, work) as walk:
+                ranks = self._iterate(walk, start_vectors(users, before), work)
+                if self._rule.carries:
+                    ranks = self._hand_on(ranks, walk, users, work)
+            outcomes = self._per_graph(self._verdicts, "rounds", "converged")
+            derived = {"user_id": "node", "scaled": F.expr("pagerank * nodes"), "is_new": F.isnull("previous")}
+            named = ranks.join(self._names, "graph").join(outcomes, "graph").withColumns(derived)
+            named.select(RANKS.columns).write.parquet(path)
+        return [self._graphs[graph] for graph, verdict in self._verdicts.items() if not verdict.converged]
+
+    def _iterate(self, walk: Walk, start: DataFrame, work: Scratch) -> DataFrame:
+        """The :func:`start_vectors` with each node's last ``pagerank``. A graph leaves the loop once it has settled.
+
+        Under a rule that carries, a graph that never does falls back on its previous ranks.
+        """
+        start = work.keep(start, "start_vectors")
+        ranks, finished, done, most = start.withColumnRenamed("start_value", "pagerank"), [], 0, self._rule.model.max_rounds
+        while ranks is not None:
+            rounds = min(ROUNDS_PER_CHECKPOINT, most - done)
+            trails = Trails(work.keep(walk.follow(ranks, rounds), "trails"))
+            verdicts, done = self._rule.verdicts(trails, done, rounds), done + rounds
+            going = {graph: verdict.mix for graph, verdict in verdicts.items() if not verdict.converged and done < most}
+            if stopped := {graph: verdict.mix for graph, verdict in verdicts.items() if graph not in going}:
+                finished.append(trails.mixed(stopped).drop("nodes"))
+            ranks = trails.mixed(going) if going else None
+            self._verdicts |= verdicts
+            log.info("after round %d, %d of %d graphs go on", done, len(going), len(self._graphs))
+
+        solved = start.join(reduce(DataFrame.union, finished), ["graph", "node"])
+        failed = [graph for graph, verdict in verdicts.items() if self._rule.carries and not verdict.converged]
+        fallback = F.coalesce("previous", F.lit(0.0))
+        return solved.withColumn("pagerank", F.when(_is_among(failed), fallback).otherwise(F.col("pagerank")))
+
+    def _hand_on(self, ranks: DataFrame, walk: Walk, users: DataFrame, work: Scratch) -> DataFrame:
+        """Make each week start from the one before it, given ``ranks`` that all started from before the chunk.
+
+        Weeks are solved again side by side for as long as the week before them has moved. After k passes a tag's first
+        k weeks are final. The others are far sooner, since a week's rounds forget most of where they started.
+        """
+        due = self._following(range(len(self._graphs)))
+        ranks = work.keep(ranks, "ranks") if due else ranks
+        while due:
+            start = start_vectors(users.where(_is_among(due)), ranks.withColumn("graph", F.col("graph") + 1))
+            old = ranks.selectExpr("graph", "node", "pagerank AS old")
+            redone = self._iterate(walk, start, work).join(old, ["graph", "node"])
+            both = work.keep(redone.unionByName(ranks.where(~_is_among(due)), allowMissingColumns=True), "ranks")
+            moved = both.where(F.abs(F.col("pagerank") - F.col("old")) > F.col("old") * self._rule.model.tolerance)
+            ranks, due = both.drop("old"), self._following([graph for (graph,) in moved.select("graph").distinct().collect()])
+        return ranks
+
+    def _following(self, graphs: Collection[int]) -> list[int]:
+        """The graphs of the same tags in the next weeks."""
+        tags = [*(graph.tag for graph in self._graphs), None]
+        return [graph + 1 for graph in graphs if tags[graph + 1] == tags[graph]]
+
+    def _in_each_graph(self, dated: DataFrame) -> DataFrame:
+        """Rows of a ``tag`` that hold from ``since`` through ``until``, once for each ``graph`` that they are in."""
+        weeks = [graph.week for graph in self._graphs]
+        scanned = in_session(self._spark, dated).where(f"since <= {max(weeks)} AND until >= {min(weeks)}")
+        return scanned.join(self._names, "tag").where("week BETWEEN since AND until")
+
+    def _per_graph(self, records: Mapping[int, Graph | Verdict], *fields: str) -> DataFrame:
+        columns = {name: [getattr(record, name) for record in records.values()] for name in fields}
+        return F.broadcast(self._spark.createDataFrame(pa.table({"graph": list(records), **columns})))
+
+
+def _is_among(graphs: Collection[int]) -> Column:
+    return F.expr(f"graph IN ({', '.join(map(str, graphs))})" if graphs else "false")

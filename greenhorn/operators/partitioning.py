@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from greenhorn.functions.tags import number_for_tag
@@ -15,13 +15,14 @@ from greenhorn.session import cores, shuffle_partitions
 WAVES = 4
 
 
-def _width(rows: DataFrame) -> int:
+def full_width(rows: DataFrame) -> int:
+    """The number of tasks that keeps the cluster busy."""
     return max(shuffle_partitions(rows.sparkSession), cores(rows.sparkSession))
 
 
 def spread_evenly(rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
     """Shuffle rows by their unique ``key``, into partitions that adaptive execution will not merge."""
-    return rows.repartition(_width(rows), *key)
+    return rows.repartition(full_width(rows), *key)
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
@@ -29,13 +30,13 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan if len(scan.inputFiles()) >= WAVES * cores(scan.sparkSession) else spread_evenly(scan)
 
 
-def dealt_to_tasks(rows: DataFrame, part: str, parts_per_tag: Mapping[str, int]) -> GroupedData:
-    """Group by ``(task, tag, part)``, where the column ``part`` numbers each tag's parts from 0.
+def dealt_to_tasks(rows: DataFrame, part: str, parts_per_tag: Mapping[str, int]) -> DataFrame:
+    """Shuffle by a new column ``task``, one for each tag and ``part``. That column numbers a tag's parts from 0.
 
-    The groups are few and each is a long piece of work, so they are dealt out to the tasks in turn.
+    The parts are few and each is a long piece of work, so they are dealt out to the tasks in turn.
     Hashing would leave some tasks idle and give others several.
     """
     *firsts, groups = accumulate(parts_per_tag.values(), initial=0)
-    tasks = min(max(groups, 1), 2 * _width(rows))
+    tasks = min(max(groups, 1), shuffle_partitions(rows.sparkSession))
     task = (number_for_tag(dict(zip(parts_per_tag, firsts))) + F.col(part)).cast("int")
-    return rows.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", "tag", part)
+    return rows.withColumn("task", task).repartitionById(tasks, "task")

@@ -12,7 +12,7 @@ import numpy as np
 from greenhorn.operators.skill.gaussians import along_chains, moments, positions_in, truncated, widened
 from greenhorn.settings import SkillSettings
 
-# Sweeps end when no rating changes by this much.
+# A rating that changes by less than this in a sweep is exact for all purposes.
 STABLE_CHANGE = 1e-8
 # Consecutive matches are swept together until they have about this many seats.
 WINDOW_SEATS = 2048
@@ -71,23 +71,32 @@ def rate_matches(priors: np.ndarray, ranks: np.ndarray, sizes: np.ndarray, model
 
 
 def play_in_order(
-    skills: np.ndarray, players: np.ndarray, counts: np.ndarray, ranks: np.ndarray, sizes: np.ndarray, model: SkillSettings
+    skills: np.ndarray,
+    players: np.ndarray,
+    counts: np.ndarray,
+    ranks: np.ndarray,
+    sizes: np.ndarray,
+    model: SkillSettings,
+    precision: float = STABLE_CHANGE,
 ) -> Rated:
     """Play matches that each start from the ratings which the earlier ones left, and update ``skills``.
 
     ``players`` gives each seat's row of ``skills``. Only the result of a seat that ``counts`` is kept, and that must
-    be at most one per player and match.
+    be at most one per player and match. Sweeps end when no rating changes by as much as ``precision``.
     """
     ends = np.cumsum(sizes)
     rated = Rated(np.empty((len(ranks), 2)), np.empty(len(ranks), bool))
     borders = np.flatnonzero(np.diff(ends // WINDOW_SEATS)) + 1
     for window, seats in zip(np.split(sizes, borders), np.split(np.arange(len(ranks)), ends[borders - 1])):
         outcomes = _Outcomes(ranks[seats], window, model)
-        rated.beliefs[seats], rated.settled[seats] = _play_window(skills, players[seats], counts[seats], outcomes)
+        played = _play_window(skills, players[seats], counts[seats], outcomes, precision)
+        rated.beliefs[seats], rated.settled[seats] = played
     return rated
 
 
-def _play_window(skills: np.ndarray, players: np.ndarray, counts: np.ndarray, outcomes: _Outcomes) -> Rated:
+def _play_window(
+    skills: np.ndarray, players: np.ndarray, counts: np.ndarray, outcomes: _Outcomes, precision: float
+) -> Rated:
     """Sweep all matches from the present guess at their seats, and chain the evidence into a better guess.
 
     The first match's seats are right from the start, and each match's follow from those before it. So the guesses
@@ -103,7 +112,7 @@ def _play_window(skills: np.ndarray, players: np.ndarray, counts: np.ndarray, ou
         kept = (evidence * counts[:, None])[by_career]
         seated[by_career] = along_chains(first, kept, (1.0, 0.0, drift[by_career]), positions)
         before, after = after, seated + evidence
-        settled = (np.abs(np.subtract(moments(after), moments(before))) < STABLE_CHANGE).all(axis=0)
+        settled = (np.abs(np.subtract(moments(after), moments(before))) < precision).all(axis=0)
         if settled.all():
             break
     last = by_career[np.cumsum(games) - 1]

@@ -1,85 +1,77 @@
-"""Replaying each tag's contests in time order, without one task having to play them all.
+"""Replaying each tag's matches in time order, with every tag shared among tasks.
 
 Every match starts from the ratings that the matches before it left, so a tag's history is one long chain.
-It is cut into time slices of bounded size. A task gets one slice and the *seats* of its players: the ratings
-with which they enter it. All slices are played at once, at first from guessed seats. After each pass, what
-a slice revealed about a player is chained through that player's slices to give better seats, as in
-parallel-in-time integration (Lions, Maday and Turinici, 2001).
-
-After pass k the first k slices are exact, so as many passes as there are slices give the result of an
-unbroken replay. A long history settles far sooner, since the ratings' error roughly halves in each pass
-however many slices there are. The slices follow from the data alone, so any cluster gives the same ratings.
+It is cut into time slices. A task gets one slice and the *seats* of its players: the ratings with which they
+enter it. All slices are played at once, at first from guessed seats. What a slice revealed about a player is then
+chained through that player's slices to give better seats, as in parallel-in-time integration (Lions, Maday and
+Turinici, 2001). Such a *pass* is one Spark job, in which the matches stay in place and only seats move.
+
+After pass k the seats of the first k + 1 slices are exact. A long history settles far sooner, since the error roughly
+halves in each pass however many slices there are. A last play from the settled seats gives the weekly ratings. The
+slices follow from the data alone, so any cluster gives the same ratings.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from greenhorn.functions.tags import number_for_tag
-from greenhorn.operators.contests import in_complete_weeks, per_tag
-from greenhorn.operators.ordering import with_total_before
-from greenhorn.operators.partitioning import dealt_to_tasks
+from greenhorn.operators.partitioning import dealt_to_tasks, full_width
 from greenhorn.operators.skill.gaussians import along_chains, beliefs_of, moments, positions_in, widened
-from greenhorn.operators.skill.match import play_in_order
+from greenhorn.operators.skill.match import STABLE_CHANGE, play_in_order
+from greenhorn.operators.skill.schedule import PLAYING_ORDER, in_slices, matches_of
+from greenhorn.session import in_session, with_fixed_plans
 from greenhorn.settings import Settings, SkillSettings
 from greenhorn.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
 PLAYER = ["tag", "user_id"]
-SEAT = ["tag", "slice", "user_id"]
-TIME_ORDER = ["creation_date", "id"]
+SLICE = ["task", "tag", "slice"]
 
-SEATS_DDL = "tag string, user_id bigint, slice bigint, mu double, sigma double, moved double"
-# A played slice gives each user's rating at the end of each week, and an *exit* row without a week for each
-# seat: the rating at the end of the slice, beside the seat, the number of games in between, and a contest in
-# which the user's rating did not settle, if there is one.
-PLAYED = pa.schema(
-    [("tag", pa.string())]
-    + [(name, pa.int64()) for name in ("slice", "user_id", "week", "games", "unsettled_id")]
-    + [(name, pa.float64()) for name in ("mu", "sigma", "seat_mu", "seat_sigma")]
-)
+# ``moved`` says how much a seat may still be off.
+SEATS = "tag string, user_id bigint, slice bigint, mu double, sigma double, moved double"
+_RATING = "tag string, slice bigint, user_id bigint, mu double, sigma double"
+# A rating at the end of a slice: with its seat, the games in between, and the precision to which they were rated.
+EXITS = f"{_RATING}, seat_mu double, seat_sigma double, games bigint, precision double"
+# A rating at the end of a week; or, without a week, after a contest in which it did not settle.
+WEEKLY = f"{_RATING}, week bigint, id bigint"
+# Matches are rated this much more precisely than the seats of their slice are known.
+PRECISION_PER_MOVE = 0.01
 
 
 def replay(contests: DataFrame, start: DataFrame, settings: Settings, scratch: Scratch) -> DataFrame:
+    """What :func:`replay_matches` gives for the matches of stored ``contests``."""
+    return replay_matches(matches_of(contests, settings), start, settings.skill, scratch)
+
+
+def replay_matches(matches: DataFrame, start: DataFrame, model: SkillSettings, scratch: Scratch) -> DataFrame:
     """``(tag, user_id, week, mu, sigma)`` at the end of each week in which a user's rating was updated.
 
     Matches that do not settle are logged as a warning.
 
     Args:
-        contests: A row per contest. It is read twice, so it should be a stored table.
-        start: ``(tag, user_id, mu, sigma)`` of every answerer before the first of ``contests``. Askers
+        matches: A row per tag and match. It is read twice, so it should come from a stored table.
+        start: ``(tag, user_id, mu, sigma)`` of every answerer before the first of ``matches``. Askers
             who are not in it play at the model's fixed rating for the unrated.
     """
-
-    def from_slice(first: Mapping[str, int]) -> Column:
-        return F.coalesce(F.col("slice") >= number_for_tag(first), F.lit(False))
-
-    model, finished, is_exit = settings.skill, [], F.col("week").isNull()
     with Scratch(scratch.spark) as work:
-        matches = sliced_matches(contests, settings, work)
-        slices = dict(matches.groupBy("tag").agg(F.max("slice") + 1).orderBy("tag").collect())
-        seats, unsettled = _first_seats(matches, start), dict.fromkeys(slices, 0)
-        # The slices before a tag's first moved seat are finished.
-        while unsettled or not finished:
-            is_open = from_slice(unsettled)
-            played = scratch.keep(_play(matches.where(is_open), seats.where(is_open), slices, model), "played")
-            seats = _next_seats(played.where(is_exit), model)
-            unsettled = dict(seats.where(F.col("moved") > model.tolerance).groupBy("tag").min("slice").collect())
-            finished.append(played.where(~from_slice(unsettled)))
-            log.info("after rating pass %d, the first unsettled slices are %s", len(finished), unsettled)
-    played = reduce(DataFrame.unionByName, finished)
-    report_unsettled(played.select("tag", F.col("unsettled_id").alias("id")).dropna(), model)
+        sliced = work.keep(in_slices(matches, model, work), "sliced_matches")
+        players = sliced.select("tag", "slice", F.explode("players").alias("user_id")).distinct()
+        seats = players.join(start.select(*PLAYER, "mu", "sigma"), PLAYER)
+        seats = work.keep(seats.withColumn("moved", F.col("sigma")), "seats")
+        with _Slices(sliced, model) as slices:
+            played = scratch.keep(slices.weekly_ratings(slices.settle(seats, work)), "played")
+    report_unsettled(played.where(F.col("week").isNull()), model)
     latest = [F.max_by(name, "slice").alias(name) for name in ("mu", "sigma")]
-    return played.where(~is_exit).groupBy(*PLAYER, "week").agg(*latest)
+    return played.dropna(subset="week").groupBy(*PLAYER, "week").agg(*latest)
 
 
 def report_unsettled(matches: DataFrame, model: SkillSettings) -> None:
@@ -89,67 +81,104 @@ def report_unsettled(matches: DataFrame, model: SkillSettings) -> None:
         log.warning("matches did not settle within %d sweeps: %s", model.max_sweeps, listing)
 
 
-def sliced_matches(contests: DataFrame, settings: Settings, scratch: Scratch) -> DataFrame:
-    """A row per tag and match, with its ``slice``, its ``players`` best first, and their ``ranks``.
-
-    A slice takes the contests that begin within ``slice_entries`` entries. A contest's duel is its ``turn`` 0.
-    """
-    has_duel, has_field = F.array_contains("rank_id", F.col("accept_id")), F.size("rank") > 1
-    played = per_tag(in_complete_weeks(contests, settings).where(has_duel | has_field))
-    placed = with_total_before(played.withColumn("entries", F.size("rank")), ["tag"], TIME_ORDER, "entries", scratch)
-    duel = F.struct(F.lit(0), F.array("accept_id", "asker_id").alias("rank_id"), F.expr("array(1L, 2L) AS rank"))
-    matches = F.array_compact(F.array(F.when(has_duel, duel), F.when(has_field, F.struct(F.lit(1), "rank_id", "rank"))))
-    number = F.expr(f"before div {settings.skill.slice_entries}").alias("slice")
-    return placed.select("tag", number, *TIME_ORDER, "week", F.inline(matches).alias("turn", "players", "ranks"))
-
-
-def _first_seats(matches: DataFrame, start: DataFrame) -> DataFrame:
-    players = matches.select("tag", "slice", F.explode("players").alias("user_id")).distinct()
-    return players.join(start.select(*PLAYER, "mu", "sigma"), PLAYER)
-
-
-def _play(matches: DataFrame, seats: DataFrame, slices: Mapping[str, int], model: SkillSettings) -> DataFrame:
-    """Play every slice from its seats. The result has the columns of ``PLAYED``."""
-    # Both sides descend from the contests. Fresh names keep Spark from confusing their columns.
-    seats = seats.select(*SEAT, "mu", "sigma").toDF(*SEAT, "mu", "sigma")
-    grouped = dealt_to_tasks(matches, "slice", slices).cogroup(dealt_to_tasks(seats, "slice", slices))
-    return grouped.applyInArrow(lambda played, seated: _play_slice(played, seated, model), from_arrow_schema(PLAYED))
-
-
-def _play_slice(matches: pa.Table, seats: pa.Table, model: SkillSettings) -> pa.Table:
-    matches, seats = matches.sort_by([(name, "ascending") for name in [*TIME_ORDER, "turn"]]), seats.sort_by("user_id")
-    users, seat_mu, seat_sigma = (seats[name].to_numpy() for name in ("user_id", "mu", "sigma"))
-    entrants, ranks = (matches[name].combine_chunks().flatten().to_numpy() for name in ("players", "ranks"))
-    sizes = matches["ranks"].combine_chunks().value_lengths().to_numpy()
-    match = np.repeat(np.arange(len(sizes)), sizes)
-    contest, week, turn = (matches[name].to_numpy()[match] for name in ("id", "week", "turn"))
-
-    # All askers without a seat share one more rating, which stays as it is: only the winner of a duel is updated.
-    skills = beliefs_of(np.append(seat_mu, model.unrated_mu), np.append(seat_sigma, model.unrated_sigma) ** 2)
-    player = np.where(np.isin(entrants, users), np.searchsorted(users, entrants), len(users))
-    # A user with several entries plays each from the same rating, and the last result stays.
-    counted = _last_of_each(match * len(skills) + player, np.flatnonzero((turn == 1) | (ranks == 1)))
-    rated = play_in_order(skills, player, np.isin(np.arange(len(player)), counted), ranks, sizes, model)
-
-    weekly = _last_of_each(week * len(skills) + player, counted)
-    unsettled = np.ma.masked_all(len(skills), np.int64)
-    unsettled[player[~rated.settled]] = contest[~rated.settled]
-    games = np.bincount(player[counted], minlength=len(users))
-    exits = {"seat_mu": seat_mu, "seat_sigma": seat_sigma, "games": games, "unsettled_id": unsettled[:-1]}
-
-    def rows(user_ids: np.ndarray, beliefs: np.ndarray, **columns: np.ndarray) -> pa.Table:
+class _Slices:
+    """Stored matches, dealt to tasks by slice. As a context manager it keeps them in those tasks' caches."""
+
+    def __init__(self, matches: DataFrame, model: SkillSettings):
+        self._model, self._slices = model, dict(sorted(matches.groupBy("tag").agg(F.max("slice") + 1).collect()))
+        self._spark = with_fixed_plans(matches.sparkSession, min(sum(self._slices.values()) or 1, full_width(matches)))
+        self._matches = self._dealt(matches)
+
+    def __enter__(self) -> _Slices:
+        self._matches.persist()
+        return self
+
+    def __exit__(self, *exception) -> None:
+        self._matches.unpersist()
+
+    def settle(self, seats: DataFrame, work: Scratch) -> DataFrame:
+        """Seats that fit together. A tag's slices before its first moved seat are done, and leave the passes."""
+        final, first_open = [], dict.fromkeys(self._slices, 0)
+        while first_open := {tag: first for tag, first in first_open.items() if first < self._slices[tag] - 1}:
+            beyond, moved = F.col("slice") - number_for_tag(first_open), Observation()
+            is_open = F.coalesce(beyond >= 0, F.lit(False))
+            final.append(seats.where(~is_open))
+            seats = seats.where(is_open).withColumn("moved", F.when(beyond > 0, F.col("moved")).otherwise(0.0))
+            exits = self._play(self._matches.where(is_open), seats, _PlayedSlice.exits, EXITS)
+            seats = work.keep(_next_seats(exits, self._model).observe(moved, *self._first_moved(first_open)), "seats")
+            firsts = moved.get
+            first_open = {tag: firsts[f"tag_{place}"] for place, tag in enumerate(first_open)}
+            log.info("after rating pass %d, the first unsettled slices are %s", len(final), first_open)
+        return reduce(DataFrame.unionByName, final, seats)
+
+    def weekly_ratings(self, seats: DataFrame) -> DataFrame:
+        """The rows of ``WEEKLY`` from playing all slices to full precision."""
+        return self._play(self._matches, seats.withColumn("moved", F.lit(0.0)), _PlayedSlice.weekly, WEEKLY)
+
+    def _first_moved(self, tags: Iterable[str]) -> Iterator[Column]:
+        """Aggregates: each tag's first slice with a seat that has moved, or else its number of slices."""
+        for place, tag in enumerate(tags):
+            has_moved = (F.col("tag") == tag) & (F.col("moved") > self._model.tolerance)
+            yield F.min(F.when(has_moved, F.col("slice")).otherwise(self._slices[tag])).alias(f"tag_{place}")
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return dealt_to_tasks(in_session(self._spark, rows), "slice", self._slices)
+
+    def _play(self, matches: DataFrame, seats: DataFrame, report: Callable[..., pa.Table], schema: str) -> DataFrame:
+        model, both = self._model, matches.groupBy(SLICE).cogroup(self._dealt(seats).groupBy(SLICE))
+        return both.applyInArrow(lambda played, seated: report(_PlayedSlice(played, seated, model)), schema)
+
+
+class _PlayedSlice:
+    """One slice's matches, played in order from its seats. The less these are known, the fewer sweeps that takes."""
+
+    def __init__(self, matches: pa.Table, seats: pa.Table, model: SkillSettings):
+        self._matches = matches.sort_by([(name, "ascending") for name in PLAYING_ORDER])
+        self._seats = seats.sort_by("user_id")
+        self._users, mu, sigma, moved = (self._seats[name].to_numpy() for name in ("user_id", "mu", "sigma", "moved"))
+        players, ranks = (self._matches[name].combine_chunks() for name in ("players", "ranks"))
+        sizes, self._entrants, ranks = map(np.asarray, (ranks.value_lengths(), players.flatten(), ranks.flatten()))
+        self._match = np.repeat(np.arange(len(sizes)), sizes)
+
+        # All askers without a seat share one more rating, which stays as it is: only the winner of a duel is updated.
+        self._skills = beliefs_of(np.append(mu, model.unrated_mu), np.append(sigma, model.unrated_sigma) ** 2)
+        is_seated = np.isin(self._entrants, self._users)
+        self._player = np.where(is_seated, np.searchsorted(self._users, self._entrants), len(self._users))
+        # A user with several entries plays each from the same rating, and the last result stays.
+        updated = np.flatnonzero((self._per_entry("turn") == 1) | (ranks == 1))
+        self._counted = self._last_per_player(self._match, updated)
+        self._precision = max(moved.max(initial=0) * PRECISION_PER_MOVE, STABLE_CHANGE)
+        counts = np.isin(np.arange(len(ranks)), self._counted)
+        self._rated = play_in_order(self._skills, self._player, counts, ranks, sizes, model, self._precision)
+
+    def exits(self) -> pa.Table:
+        """The rows of ``EXITS``, one for each seat."""
+        seats = {f"seat_{name}": self._seats[name] for name in ("mu", "sigma")}
+        games = np.bincount(self._player[self._counted], minlength=len(self._users))
+        precision = np.full(len(games), self._precision)
+        return self._rows(self._users, self._skills[:-1], **seats, games=games, precision=precision)
+
+    def weekly(self) -> pa.Table:
+        """The rows of ``WEEKLY``."""
+        weeks = self._per_entry("week")
+        last_of_week = self._last_per_player(weeks, self._counted)
+        entries = np.append(last_of_week, np.flatnonzero(~self._rated.settled))
+        week = pa.array(weeks[entries], mask=np.arange(len(entries)) >= len(last_of_week))
+        contests = self._per_entry("id")[entries]
+        return self._rows(self._entrants[entries], self._rated.beliefs[entries], week=week, id=contests)
+
+    def _per_entry(self, column: str) -> np.ndarray:
+        return self._matches[column].to_numpy()[self._match]
+
+    def _last_per_player(self, periods: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """Of the ascending ``entries``, each player's last one in each of the ``periods``."""
+        keys, backwards = periods * len(self._skills) + self._player, entries[::-1]
+        return np.sort(backwards[np.unique(keys[backwards], return_index=True)[1]])
+
+    def _rows(self, users: np.ndarray, beliefs: np.ndarray, **more) -> pa.Table:
         mu, variance = moments(beliefs)
-        columns |= {name: pa.repeat(matches[name][0], len(mu)) for name in ("tag", "slice")}
-        columns |= {"user_id": user_ids, "mu": mu, "sigma": np.sqrt(variance)}
-        return pa.table([columns.get(field.name, pa.nulls(len(mu), field.type)) for field in PLAYED], schema=PLAYED)
-
-    ends_of_weeks = rows(entrants[weekly], rated.beliefs[weekly], week=week[weekly])
-    return pa.concat_tables([ends_of_weeks, rows(users, skills[:-1], **exits)])
-
-
-def _last_of_each(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Of the ascending positions ``among``, the last one for each value that ``keys`` has there."""
-    return np.sort(among[::-1][np.unique(keys[among[::-1]], return_index=True)[1]])
+        names = {name: pa.repeat(self._matches[name][0], len(users)) for name in ("tag", "slice")}
+        return pa.table({**names, "user_id": users, "mu": mu, "sigma": np.sqrt(variance), **more})
 
 
 def _next_seats(exits: DataFrame, model: SkillSettings) -> DataFrame:
@@ -164,17 +193,18 @@ def _next_seats(exits: DataFrame, model: SkillSettings) -> DataFrame:
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch["career"].value_lengths().to_numpy()
-            number, games, old_mu, old_sigma, end_mu, end_sigma = map(np.asarray, batch["career"].flatten().flatten())
+            stays = batch["career"].flatten().flatten()
+            number, games, precision, old_mu, old_sigma, end_mu, end_sigma = map(np.asarray, stays)
             positions, drift = positions_in(lengths), games * model.tau**2
             entered = beliefs_of(old_mu, old_sigma**2 + drift)
             evidence = beliefs_of(end_mu, end_sigma**2) - entered
             first = entered[np.arange(len(positions)) - positions]
             reached = along_chains(first, evidence, (1.0, 0.0, np.roll(drift, -1)), positions)
             mu, variance = moments(widened(reached, -drift))
-            moved = np.maximum(np.abs(mu - old_mu), np.abs(np.sqrt(variance) - old_sigma))
+            moved = np.max([np.abs(mu - old_mu), np.abs(np.sqrt(variance) - old_sigma), precision], axis=0)
             players = batch.select(PLAYER).take(np.repeat(np.arange(len(lengths)), lengths)).columns
             columns = [*players, number, mu, np.sqrt(variance), moved]
             yield pa.record_batch(columns, [*PLAYER, "slice", "mu", "sigma", "moved"])
 
-    stay = F.struct("slice", "games", "seat_mu", "seat_sigma", "mu", "sigma")
-    return exits.groupBy(PLAYER).agg(F.sort_array(F.collect_list(stay)).alias("career")).mapInArrow(chain, SEATS_DDL)
+    stay = F.struct("slice", "games", "precision", "seat_mu", "seat_sigma", "mu", "sigma")
+    return exits.groupBy(PLAYER).agg(F.sort_array(F.collect_list(stay)).alias("career")).mapInArrow(chain, SEATS)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from greenhorn.functions.tags import tag_array
 from greenhorn.operators import features
 from greenhorn.operators.contests import unfold_entries
-from greenhorn.operators.pagerank.ranks import WeeklyGraphs, contest_ladders
+from greenhorn.operators.pagerank.links import contest_links
+from greenhorn.operators.pagerank.ranks import WeeklyGraphs
 from greenhorn.operators.scores import is_expert, judge_cohort
 from greenhorn.plans.skill_step import SkillProgress
 from greenhorn.plans.tables import Tables
@@ -133,8 +134,9 @@ class Run:
             labels = labels.where(F.col("tag") == tag)
             contests = contests.where(F.array_contains("tags", tag)).withColumn("tags", tag_array([tag]))
         with Scratch(self.spark) as scratch:
-            ladders = scratch.keep(contest_ladders(unfold_entries(contests), self.settings), "ladders")
-            standings = WeeklyGraphs(ladders, self.settings, scratch).standings(judge_cohort(labels, self.settings))
+            entries = scratch.keep(unfold_entries(contests), "entries")
+            links = scratch.keep(contest_links(entries, self.settings), "links")
+            standings = WeeklyGraphs(links, self.settings, scratch).standings(judge_cohort(labels, self.settings))
             dated = standings.withColumn("run_date", F.lit(self.settings.run_date))
             if tag is None:
                 self._check_and_publish(schemas.DATED_PAGERANK, dated)
@@ -146,10 +148,11 @@ class Run:
 
         The replay continues after its last saved week. With ``through_week``, it stops once that week is saved.
         """
-        labels, contests = map(self.read, STANDING_INPUTS)
         progress, last_week = self.skill_progress(), self.settings.last_week
-        cohort = judge_cohort(labels, self.settings)
-        progress.advance(contests, cohort, last_week if through_week is None else through_week)
+        if progress.saved_week() is None:
+            labels, contests = map(self.read, STANDING_INPUTS)
+            progress.begin(contests, judge_cohort(labels, self.settings))
+        progress.advance(last_week if through_week is None else through_week)
         if progress.saved_week() == last_week:
             self._check_and_publish(schemas.SKILL_FEATURE, progress.read(), nullable=("judge_date",))
 

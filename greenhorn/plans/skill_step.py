@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from greenhorn.operators.contests import unfold_entries, with_week
+from greenhorn.operators.contests import unfold_entries
 from greenhorn.operators.skill import ratings
-from greenhorn.operators.skill.replay import replay
+from greenhorn.operators.skill.replay import replay_matches
+from greenhorn.operators.skill.schedule import MATCHES, matches_of
 from greenhorn.settings import Settings
 from greenhorn.sources.folders import Location
 from greenhorn.sources.schemas import SKILL_FEATURE, TableError
@@ -22,15 +23,41 @@ log = logging.getLogger(__name__)
 SLOTS = ("even", "odd")
 
 
+class WeeklyMatches:
+    """All matches of a run in a folder per week, so that a range of weeks is read without touching the others."""
+
+    def __init__(self, folder: Location):
+        self._folder, self._sizes = folder / MATCHES.name, folder / f"{MATCHES.name}.json"
+
+    def replace(self, matches: DataFrame) -> None:
+        """Store ``matches``, and a note of their entries per week."""
+        writer = matches.hint("rebalance", "week").write.partitionBy("week")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder.path)
+        self._sizes.write_text(json.dumps(dict(matches.groupBy("week").agg(F.sum(F.size("ranks"))).collect())))
+
+    def entries(self) -> dict[int, int]:
+        """The number of entries of each week that has a match."""
+        return {int(week): entries for week, entries in json.loads(self._sizes.read_text()).items()}
+
+    def read(self, weeks: range) -> DataFrame:
+        """Scan only the folders of ``weeks``."""
+        paths = [(self._folder / f"week={week}").path for week in self.entries() if week in weeks]
+        return self._folder.spark.read.schema(MATCHES.ddl).option("basePath", self._folder.path).parquet(*paths)
+
+
 class SkillProgress:
     """The standings after some number of weeks: ratings and frozen values, with a receipt that names that number.
 
+    The first start stores the matches, and saves the roster as the standings before week 0. From then on, only the
+    latest save and the matches of unrated weeks are read.
+
     Saves take turns between two slots, so the last complete one stays intact while the next is written. A save counts
     only if it was ``made_from`` the same settings and input tables.
     """
 
     def __init__(self, folder: Location, settings: Settings, made_from: dict):
         self.folder, self.settings, self.made_from = folder, settings, made_from
+        self._matches = WeeklyMatches(folder)
 
     def saved_week(self) -> int | None:
         """The last week of the latest save, or ``None`` without one."""
@@ -44,29 +71,28 @@ class SkillProgress:
 
     def forget(self) -> None:
         """Make the next start begin with week 0."""
-        for slot in self._saves().values():
-            self._receipt(slot).write_text("{}")
+        for slot in SLOTS:
+            if self._receipt(slot).read_json():
+                self._receipt(slot).write_text("{}")
 
-    def advance(self, contests: DataFrame, cohort: DataFrame, through_week: int) -> None:
-        """Rate the weeks after the latest save through ``through_week``, saving about every ``save_entries``."""
-        saved, settings = self.saved_week(), self.settings
-        weeks = settings.weeks[0 if saved is None else saved + 1 : max(through_week + 1, 0)]
-        if saved is not None and not weeks:
-            return
+    def begin(self, contests: DataFrame, cohort: DataFrame) -> None:
+        """Store all that the replay needs of ``contests``, and save the roster with nothing rated yet."""
+        self.forget()
         with Scratch(contests.sparkSession) as scratch:
-            # The replay reads the contests several times, which is quicker without a folder per date.
-            contests = scratch.keep(with_week(contests, settings), "contests")
-            if saved is None:
-                start = ratings.starting_ratings(unfold_entries(contests), settings.skill)
-                standings = ratings.rating_roster(start, cohort)
-            else:
-                start = standings = self.read()
-            for stage in _stages(contests, weeks, settings.skill.save_entries):
-                with Scratch(contests.sparkSession) as work:
-                    due = contests.where(F.col("week").between(stage.start, stage.stop - 1))
-                    history = replay(due, start, settings, work)
-                    self._save(ratings.skill_feature(standings, history, settings, stage), stage.stop - 1)
-                start = standings = self.read()
+            # The contests are read several times, which is quicker without a folder per date.
+            contests = scratch.keep(contests, "contests")
+            self._matches.replace(matches_of(contests, self.settings))
+            start = ratings.starting_ratings(unfold_entries(contests), self.settings.skill)
+            self._save(ratings.rating_roster(start, cohort), -1)
+
+    def advance(self, through_week: int) -> None:
+        """Rate the weeks after the latest save through ``through_week``, saving about every ``save_entries``."""
+        model, weeks = self.settings.skill, self.settings.weeks[self.saved_week() + 1 : max(through_week + 1, 0)]
+        for stage in _stages(self._matches.entries(), weeks, model.save_entries):
+            standings = self.read()
+            with Scratch(self.folder.spark) as work:
+                history = replay_matches(self._matches.read(stage), standings, model, work)
+                self._save(ratings.skill_feature(standings, history, self.settings, stage), stage[-1])
 
     def _save(self, standings: DataFrame, week: int) -> None:
         in_use = self._saves().get(self.saved_week())
@@ -84,13 +110,11 @@ class SkillProgress:
         return self.folder / f"{slot}.json"
 
 
-def _stages(contests: DataFrame, weeks: range, entries_per_stage: int) -> Iterator[range]:
-    """Cut ``weeks`` wherever that many entries have come together. There is always a last stage, even if empty."""
-    entries = dict(contests.groupBy("week").agg(F.sum(F.size("rank") * F.size("tags"))).collect())
+def _stages(entries: Mapping[int, int], weeks: range, entries_per_stage: int) -> Iterator[range]:
+    """Cut ``weeks`` wherever that many entries have come together."""
     first, gathered = weeks.start, 0
-    for week in weeks[:-1]:
+    for week in weeks:
         gathered += entries.get(week, 0)
-        if gathered >= entries_per_stage:
+        if gathered >= entries_per_stage or week == weeks[-1]:
             yield range(first, week + 1)
             first, gathered = week + 1, 0
-    yield range(first, weeks.stop)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from greenhorn.functions.dates import midnight
 from greenhorn.operators import contests, defeats, features, graph, quality, scores, tags
-from greenhorn.operators.pagerank.ranks import WeeklyGraphs, contest_ladders
+from greenhorn.operators.pagerank.links import contest_links
+from greenhorn.operators.pagerank.ranks import WeeklyGraphs
 from greenhorn.operators.posts import comments_as_posts, created_by, daily_votes
 from greenhorn.operators.skill import ratings
 from greenhorn.operators.skill.replay import replay
@@ -288,14 +289,14 @@ class Tables:
         return graph.contest_edges(self.weekly_defeats)
 
     @cached_property
-    def ladders(self) -> DataFrame:
-        """The same graphs in the linear form that PageRank runs on."""
-        return contest_ladders(self.ranked_entries, self.settings)
+    def links(self) -> DataFrame:
+        """The same graphs in the form that PageRank runs on, which stays small also for a crowded contest."""
+        return contest_links(self.kept("ranked_entries"), self.settings)
 
     @cached_property
     def graphs(self) -> WeeklyGraphs:
         """The weekly graphs, ready to be solved."""
-        return WeeklyGraphs(self.kept("ladders"), self.settings, self.scratch)
+        return WeeklyGraphs(self.kept("links"), self.settings, self.scratch)
 
     @cached_property
     def latest_ranks(self) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from greenhorn.operators.contests import with_week
 from greenhorn.operators.graph import summed_graph
+from greenhorn.operators.pagerank.links import LINKS, OUT_WEIGHTS, edge_links, out_weights
+from greenhorn.operators.pagerank.ranks import WeeklyGraphs
 from greenhorn.operators.skill.ratings import conservative_skill, latest_ratings
 from greenhorn.operators.skill.replay import replay
 from greenhorn.plans.run import Run
@@ -59,6 +64,36 @@ class GraphStore:
         return self._edges.read()
 
 
+class LinkStore:
+    """Each tag's graph as PageRank takes it: links and outgoing weights, in a folder for each delivery of weeks.
+
+    New weeks only add to it. Their edges are prepared once, and what is stored is never read for that or rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings):
+        self.spark, self.settings = spark, settings
+        self._links = AppendTable(spark, folder, LINKS)
+        self._weights = AppendTable(spark, folder, OUT_WEIGHTS)
+
+    def weeks_merged(self) -> int:
+        """How many weeks, from week 0, the graph holds."""
+        return max(self._links.versions(), default=0)
+
+    @contextmanager
+    def merging(self, edges: DataFrame, weeks: range) -> Iterator[WeeklyGraphs]:
+        """The graphs with the ``edges`` of the next ``weeks``. These count as merged once the block has succeeded."""
+        if weeks.start != self.weeks_merged():
+            raise ValueError(f"the next week to merge is {self.weeks_merged()}, not {weeks.start}")
+        merged = self._links.versions()
+        with Scratch(self.spark) as scratch:
+            links = scratch.keep(edge_links(edges.where(F.col("week").between(weeks[0], weeks[-1]))), "new_links")
+            weights = scratch.keep(out_weights(links), "new_weights")
+            all_links, all_weights = self._links.read(merged).union(links), self._weights.read(merged).union(weights)
+            yield WeeklyGraphs(all_links, self.settings, scratch, all_weights)
+            self._weights.append(weights, weeks.stop)
+            self._links.append(links, weeks.stop)
+
+
 class RatingStore:
     """Current ratings and their weekly history, in versions that are numbered by the weeks rated."""
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from greenhorn.operators import graph, hindsight
-from greenhorn.operators.pagerank.ranks import WeeklyGraphs, dated_ladders
+from greenhorn.operators.pagerank.links import dated_links
+from greenhorn.operators.pagerank.ranks import WeeklyGraphs
 from greenhorn.plans.tables import Tables
 from greenhorn.queries import DEFAULTS
 from greenhorn.reports import standings
@@ -64,7 +65,8 @@ def point_in_time_standings(spark: SparkSession, data_dir: str, settings: Settin
     tables = Tables.open(spark, data_dir, settings).keep("vote_tallies")
     cohort = tables.keep("expert_scores").judge_cohort
     rankings = hindsight.past_rankings(tables.contest_entries, tables.contest_ballots, settings, tables.scratch)
-    ranks = WeeklyGraphs(dated_ladders(rankings), settings, tables.scratch).standings(cohort)
+    links = tables.scratch.keep(dated_links(rankings, settings), "past_links")
+    ranks = WeeklyGraphs(links, settings, tables.scratch).standings(cohort)
     both = ranks.join(hindsight.wins_and_losses(rankings, cohort, settings), ["tag", "user_id"])
     return both.select("tag", "user_id", "judge_date", "wins", "losses", "pagerank")
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from greenhorn.plans.tables import Tables
 from greenhorn.queries import DEFAULTS
-from greenhorn.session import concurrently
 from greenhorn.settings import Settings
 from greenhorn.sources.schemas import ARRIVALS
 from greenhorn.sources.scratch import Scratch
@@ -14,7 +13,7 @@ from greenhorn.streaming.backfill import backfill, in_any_order, in_date_order,
 from greenhorn.streaming.job import StreamJob
 from greenhorn.streaming.posts import ContentQualityStream, EarlyActivityStream, TagSimilarityStream
 from greenhorn.streaming.votes import ContestScoresStream, ExpertScoresStream, QuestionContestsStream
-from greenhorn.streaming.weekly import PageRankStream, RatingsStream, WeeklyEdgesStream, lateness
+from greenhorn.streaming.weekly import PageRankStream, RatingsStream, TimelyStandingsStream, WeeklyEdgesStream
 
 
 def _backfilled[Job: StreamJob](kind: type[Job], tables: Tables, *histories: DataFrame) -> Job:
@@ -90,15 +89,15 @@ def stream_ratings(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def stream_late_contests(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, weeks_per_delivery: int = 13
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, deliveries: int = 3
 ) -> DataFrame:
-    """Feed contests to the ratings and to the graph as their questions arrived, and count those that came too late.
+    """Publish weekly edges and ratings from contests as they arrived, and count those that missed their deadline.
 
     The times of arrival are those of the table ``question_arrivals``. There is one row per tag and complete week
     with contests: ``contests``, the ``late_contests`` and their ``late_entries`` that were set aside,
-    ``max_weeks_late``, and the week's ``published_ratings`` and ``published_edges``, which they did not change.
+    ``max_weeks_late``, and what the week published without them: ``published_ratings``, ``published_edges`` and the
+    ratings' ``mean_mu``. The number of ``deliveries`` does not change the result.
     """
     tables = Tables.open(spark, data_dir, settings).keep("question_contests")
-    arriving = in_order_of_arrival(tables.question_contests, tables.corpus.read(ARRIVALS), settings, weeks_per_delivery)
-    jobs = concurrently(spark, lambda kind: _backfilled(kind, tables, arriving), [RatingsStream, WeeklyEdgesStream])
-    return lateness(tables.question_contests, *jobs)
+    arriving = in_order_of_arrival(tables.question_contests, tables.corpus.read(ARRIVALS), settings, deliveries)
+    return _backfilled(TimelyStandingsStream, tables, arriving).lateness(tables.question_contests)

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from threading import Lock
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STARTUP = {
     "spark.ui.enabled": "false",
@@ -33,6 +33,17 @@ LISTING = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
 ESTIMATED_BROADCASTS = "spark.sql.autoBroadcastJoinThreshold"
 BROADCASTS = {ESTIMATED_BROADCASTS: "1m", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"}
 
+# For loops that place their rows themselves. Each plan is made once and runs as one job, and equal stages share
+# their generated code and their Python workers, also between sessions.
+FIXED_PLANS = {
+    "spark.sql.adaptive.enabled": "false",
+    ESTIMATED_BROADCASTS: "-1",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.leafNodeDefaultParallelism": "1",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 10
 
@@ -60,6 +71,24 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def with_fixed_plans(spark: SparkSession, width: int) -> SparkSession:
+    """A session like ``spark`` for the rounds of a loop, whose shuffles keep ``width`` partitions.
+
+    Tables that are cached there stay aligned with each round's rows. Other work in ``spark`` is not affected.
+    """
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in (spark.conf.getAll | FIXED_PLANS | {SHUFFLE_PARTITIONS: str(width)}).items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, to be computed under the settings of ``spark``: a union belongs to its first part's session."""
+    return spark.read.schema(rows.schema).parquet().limit(0).union(rows)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")

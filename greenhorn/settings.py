@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from statistics import NormalDist
 
 # Settings that only divide the work. Changing them does not make stored results out of date.
-WORK_DIVISION = ("shard_entries", "weeks_per_pass", "slice_entries", "save_entries")
+WORK_DIVISION = ("crowd_entries", "task_links", "chunk_links", "slice_entries", "save_entries")
 
 
 @dataclass(frozen=True)
@@ -21,16 +21,22 @@ class PageRankSettings:
         max_rounds: Rounds after which a graph is reported as not settled.
         tolerance: The fixed point is reached when no node's rank changes by this fraction of itself.
         loose_tolerance: Carried-over ranks are accepted when their mean absolute change is below this.
-        shard_entries: Contest entries that one task holds. A tag is shared among as many tasks as that takes.
-        weeks_per_pass: Weekly graphs that a task iterates together.
+        crowd_entries: Entries beyond which a contest is routed through relays instead of an edge per pair.
+        task_links: Links that one task follows in a round at most.
+        chunk_links: Links, summed over the weeks, of a tag's graphs that are solved together.
     """
 
     damping: float = 0.85
     max_rounds: int = 200
     tolerance: float = 1e-8
     loose_tolerance: float = 1e-6
-    shard_entries: int = 500_000
-    weeks_per_pass: int = 6
+    crowd_entries: int = 64
+    task_links: int = 2_000_000
+    chunk_links: int = 100_000_000
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.damping < 1 or self.max_rounds < 1:
+            raise ValueError("damping must be at least 0 and below 1, and max_rounds at least 1")
 
 
 @dataclass(frozen=True)
@@ -45,7 +51,7 @@ class SkillSettings:
         draw_probability: Chance that two equal players tie.
         unrated_mu: Mean skill of an asker who never answers in the tag.
         unrated_sigma: Standard deviation of that asker's skill.
-        slice_entries: Contest entries that one task replays. Longer histories are cut into time slices.
+        slice_entries: The most entries of a time slice. Slices are smaller unless a tag has billions of entries.
         tolerance: Slices fit together when no rating handed from one to the next changes by this much.
         max_sweeps: Sweeps after which a match is reported as not settled.
         save_entries: Contest entries after which the skill step saves its progress, at the end of a week.
@@ -85,6 +91,7 @@ class Settings:
         related_similarity: Weight that a stored pair must exceed to make a question related.
         min_answers: Early on-tag answers that a user needs for a row in the training table.
         expert_threshold: Net votes within the horizon that make a user an expert in a tag.
+        grace_hours: Hours after the end of a week for which a stream still waits for its contests.
     """
 
     run_date: date
@@ -98,6 +105,7 @@ class Settings:
     related_similarity: float = 0.4
     min_answers: int = 3
     expert_threshold: int = 100
+    grace_hours: int = 24
     pagerank: PageRankSettings = PageRankSettings()
     skill: SkillSettings = SkillSettings()
 

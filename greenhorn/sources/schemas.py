@@ -99,6 +99,7 @@ QUESTION_CONTESTS = Table(
     ("id",),
     divided_by="date",
 )
+ARRIVING_CONTESTS = Table("arriving_contests", f"{QUESTION_CONTESTS.ddl}, arrival_date timestamp_ntz")
 CONTEST_EDGES = Table(
     "contest_edges",
     "tag string, week bigint, src bigint, tar bigint, weight bigint",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from greenhorn.functions.dates import week_of
 from greenhorn.settings import Settings
 from greenhorn.sources.folders import Location
 from greenhorn.streaming.job import StreamJob
@@ -18,9 +17,11 @@ def in_any_order(rows: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     return rows.withColumn("delivery", F.pmod(F.xxhash64("creation_date"), F.lit(deliveries)))
 
 
-def in_date_order(rows: DataFrame, settings: Settings, deliveries: int = DELIVERIES) -> DataFrame:
-    """Add a ``delivery`` number that rises with ``creation_date``. A border can fall inside a week."""
-    day = F.datediff(F.col("creation_date").cast("date"), F.lit(settings.origin))
+def in_date_order(
+    rows: DataFrame, settings: Settings, deliveries: int = DELIVERIES, date: str = "creation_date"
+) -> DataFrame:
+    """Add a ``delivery`` number that rises with the column ``date``. A border can fall inside a week."""
+    day = F.datediff(F.col(date).cast("date"), F.lit(settings.origin))
     days = 7 * (len(settings.weeks) + 1)
     return rows.withColumn("delivery", F.greatest(F.floor(day * deliveries / (days + 1)), F.lit(0)))
 
@@ -30,16 +31,17 @@ def in_whole_weeks(rows: DataFrame, settings: Settings, deliveries: int = DELIVE
     return rows.withColumn("delivery", F.floor(F.col("week") * deliveries / (len(settings.weeks) + 1)))
 
 
-def in_order_of_arrival(contests: DataFrame, arrivals: DataFrame, settings: Settings, weeks: int) -> DataFrame:
-    """Add the ``delivery`` in which a job that runs every so many ``weeks`` gets each contest.
+def in_order_of_arrival(
+    contests: DataFrame, arrivals: DataFrame, settings: Settings, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Add each contest's ``arrival_date``, and a ``delivery`` number that rises with it.
 
-    A contest comes with the first of its question's ``arrivals``, but never before it was asked; without any, it is
-    on time. Whatever comes after the last complete week is one last delivery.
+    A contest comes with the first of its question's ``arrivals``, or without any when it is asked.
     """
-    first = arrivals.groupBy(F.col("question_id").alias("id")).agg(F.min("arrival_date").alias("arrived"))
-    timed = contests.join(first, "id", "left").withColumn("arrived", F.greatest("arrived", "creation_date"))
-    last = F.lit(len(settings.weeks[::weeks]))
-    return timed.withColumn("delivery", F.greatest(F.least(F.floor(week_of("arrived", settings) / weeks), last), F.lit(0)))
+    first = arrivals.groupBy(F.col("question_id").alias("id")).agg(F.min("arrival_date").alias("arrival_date"))
+    timed = contests.join(first, "id", "left").withColumn("arrival_date", F.coalesce("arrival_date", "creation_date"))
+    dated = in_date_order(timed, settings, deliveries, "arrival_date")
+    return dated.withColumn("delivery", F.least("delivery", F.lit(deliveries - 1)))
 
 
 def backfill(job: StreamJob, inbox: str, *histories: DataFrame) -> None:

@@ -4,22 +4,23 @@ from __future__ import annotations
 
 import logging
 from abc import abstractmethod
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from greenhorn.functions.dates import week_start
+from greenhorn.functions.dates import is_complete, week_of, week_start
 from greenhorn.operators import defeats
 from greenhorn.operators.contests import in_complete_weeks, per_tag, unfold_entries, with_week
-from greenhorn.operators.graph import EDGE, contest_edges
-from greenhorn.operators.pagerank.iteration import RANKS
-from greenhorn.operators.pagerank.ranks import WeeklyGraphs, edge_ladders, frozen_ranks
+from greenhorn.operators.graph import contest_edges
+from greenhorn.operators.pagerank.ranks import frozen_ranks, judging_weeks
+from greenhorn.operators.pagerank.solver import RANKS
 from greenhorn.operators.scores import with_judge_week
 from greenhorn.plans.tables import Tables
-from greenhorn.plans.upkeep import GraphStore, RatingStore
+from greenhorn.plans.upkeep import LinkStore, RatingStore
+from greenhorn.settings import Settings
 from greenhorn.sources import schemas
 from greenhorn.sources.schemas import Table
-from greenhorn.sources.scratch import Scratch
 from greenhorn.sources.versions import AppendTable, KeyedTable
 from greenhorn.streaming.job import MicroBatchJob
 
@@ -46,15 +47,16 @@ class WeeklyJob(MicroBatchJob):
     def apply(self, batch_id: int, rows: DataFrame) -> None:
         week, closed = F.col("week"), self.weeks_closed()
         arrived = rows if "week" in rows.columns else with_week(rows, self.settings)
-        is_late = week.between(0, closed - 1)
-        newest, late = arrived.agg(F.max(week), F.count_if(is_late)).first()
+        is_late = is_complete("week", self.settings) & (week < F.greatest(F.lit(closed), self._clock()))
+        newest, late = arrived.agg(F.max(self._clock()), F.count_if(is_late)).first()
         # A batch that is repeated finds its own weeks closed, so only its first try can tell what is late.
         if batch_id not in self._late.versions():
-            self._late.append(arrived.where(is_late).withColumn("weeks_late", closed - week), batch_id)
+            self._late.append(arrived.where(is_late).withColumn("weeks_late", self._weeks_late(closed)), batch_id)
             if late:
                 log.warning("%d rows of batch %d are for closed weeks and were set aside", late, batch_id)
 
-        waiting = self._open.read(self._open.versions(before=batch_id)[-1:]).unionByName(arrived)
+        held = self._open.read(self._open.versions(before=batch_id)[-1:])
+        waiting = held.unionByName(arrived.where(~is_late))
         self._close_before(newest or 0, waiting)
         self._open.append(waiting.where(week.between(self.weeks_closed(), self.settings.last_week)), batch_id)
         self._open.discard_all_but(2)
@@ -67,7 +69,7 @@ class WeeklyJob(MicroBatchJob):
         return self._open.read(self._open.versions()[-1:]).where(F.col("week") >= self.weeks_closed())
 
     def late_rows(self) -> DataFrame:
-        """The rows set aside. ``weeks_late`` counts the closed weeks from their own when they came."""
+        """The rows set aside, with their ``week`` and by how many weeks they were late."""
         return self._late.read()
 
     @abstractmethod
@@ -78,6 +80,14 @@ class WeeklyJob(MicroBatchJob):
     def _publish(self, rows: DataFrame, weeks: range) -> None:
         """Take in all ``rows`` of the next ``weeks``. They count as closed only once all of it is done."""
 
+    def _clock(self) -> Column:
+        """How many weeks, from week 0, a row's arrival shows to be over."""
+        return F.col("week")
+
+    def _weeks_late(self, closed: int) -> Column:
+        """How late a row is that comes when so many weeks are ``closed``: by those from its own on."""
+        return closed - F.col("week")
+
     def _close_before(self, stop: int, waiting: DataFrame) -> None:
         if weeks := self.settings.weeks[self.weeks_closed() : max(stop, 0)]:
             self._publish(waiting.where(F.col("week").between(weeks[0], weeks[-1])), weeks)
@@ -99,15 +109,13 @@ class WeeklyEdgesStream(WeeklyJob):
         return self._edges.read()
 
     def _publish(self, contests: DataFrame, weeks: range) -> None:
-        entries = with_week(unfold_entries(contests.distinct()), self.settings)
-        edges = contest_edges(defeats.among_entries(entries, F.col("rank"), "creation_date", "week"))
-        self._edges.append(edges.withColumn("week_start", week_start("week", self.settings)), weeks.stop)
+        self._edges.append(_weekly_edges(contests.distinct(), self.settings), weeks.stop)
 
 
 class PageRankStream(WeeklyJob):
     """Grows each tag's graph from weekly edges, and freezes users as their judging week closes.
 
-    Only the weeks in which somebody is judged are solved, and the latest, which the next solve starts from.
+    Only the graphs in which somebody is judged are solved, and the latest, which the next solve starts from.
     """
 
     inputs = (schemas.CONTEST_EDGES,)
@@ -115,7 +123,7 @@ class PageRankStream(WeeklyJob):
     def __init__(self, tables: Tables, folder: str):
         super().__init__(tables, folder)
         self._cohort = with_judge_week(tables.keep("expert_scores").judge_cohort, self.settings)
-        self._graph = GraphStore(self.spark, folder)
+        self._graph = LinkStore(self.spark, folder, self.settings)
         self._ranks = AppendTable(self.spark, folder, RANKS)
         self._standings = KeyedTable(self.spark, folder, schemas.PAGERANK_FEATURE)
         self._standings.upsert(self._cohort.withColumn("pagerank", F.lit(0.0)), 0)
@@ -127,16 +135,13 @@ class PageRankStream(WeeklyJob):
         return self._standings.read()
 
     def _publish(self, edges: DataFrame, weeks: range) -> None:
-        stored = self._graph.read().select(*EDGE, "weight", F.col("last_week").alias("week"))
-        ladders = edge_ladders(stored.unionByName(contest_edges(edges)))
         due = self._cohort.where(F.col("week").between(weeks[0], weeks[-1]))
-        needed = {weeks[-1], *(week for (week,) in due.select("week").distinct().collect())}
+        judged = judging_weeks(due, self.settings)
         latest = self._ranks.read(self._ranks.versions(before=weeks.stop)[-1:])
-        with Scratch(self.spark) as scratch:
-            solved = WeeklyGraphs(ladders, self.settings, scratch).ranks(needed, start=latest)
+        with self._graph.merging(edges, weeks) as graphs:
+            solved = graphs.solve({tag: {weeks[-1], *judged.get(tag, ())} for tag in graphs.tags}, start=latest)
             self._standings.upsert(frozen_ranks(due, solved, self.settings), weeks.stop)
             self._ranks.append(solved.where(F.col("week") == weeks[-1]), weeks.stop)
-        self._graph.merge(edges, weeks)
         self._ranks.discard_all_but(2)
 
 
@@ -164,16 +169,53 @@ class RatingsStream(WeeklyJob):
         self._ratings.advance(contests.distinct(), weeks[-1])
 
 
-def lateness(delivered: DataFrame, ratings: RatingsStream, edges: WeeklyEdgesStream) -> DataFrame:
-    """Per tag and week: the contests ``delivered`` to both jobs, those set aside, and what was published."""
-    weekly = ["tag", "week"]
-    contests = per_tag(in_complete_weeks(delivered, ratings.settings)).groupBy(weekly)
-    late = per_tag(ratings.late_rows()).groupBy(weekly).agg(
-        F.count("*").alias("late_contests"),
-        F.sum(F.size("rank_id")).alias("late_entries"),
-        F.max("weeks_late").alias("max_weeks_late"),
-    )
-    report = contests.agg(F.count("*").alias("contests")).join(late, weekly, "left")
-    for name, job in (("published_ratings", ratings), ("published_edges", edges)):
-        report = report.join(job.result().groupBy(weekly).agg(F.count("*").alias(name)), weekly, "left")
-    return report.fillna(0)
+class TimelyStandingsStream(RatingsStream):
+    """Publishes each week's edges and ratings once ``grace_hours`` have passed since its end.
+
+    Time is told by the contests' ``arrival_date``, in whose order they come. A contest that arrives at its week's
+    deadline or afterwards is set aside, whichever batch brings it. Its ``weeks_late`` run from its own week to the
+    one in which it arrived.
+    """
+
+    inputs = (schemas.ARRIVING_CONTESTS,)
+
+    def __init__(self, tables: Tables, folder: str):
+        super().__init__(tables, folder)
+        self._edges = AppendTable(self.spark, folder, WEEKLY_EDGES)
+
+    def edges(self) -> DataFrame:
+        """The published edges."""
+        return self._edges.read()
+
+    def lateness(self, delivered: DataFrame) -> DataFrame:
+        """Per tag and complete week: the contests ``delivered``, those set aside, and what was published."""
+        weekly = ["tag", "week"]
+        late = per_tag(self.late_rows()).groupBy(weekly).agg(
+            F.count("*").alias("late_contests"),
+            F.sum(F.size("rank_id")).alias("late_entries"),
+            F.max("weeks_late").alias("max_weeks_late"),
+        )
+        ratings = self.result().groupBy(weekly).agg(F.count("*").alias("published_ratings"), F.avg("mu").alias("mean_mu"))
+        edges = self.edges().groupBy(weekly).agg(F.count("*").alias("published_edges"))
+        report = per_tag(in_complete_weeks(delivered, self.settings)).groupBy(weekly).agg(F.count("*").alias("contests"))
+        for part in (late, ratings, edges):
+            report = report.join(part, weekly, "left")
+        counts = [name for name in report.columns if name != "mean_mu"]
+        return report.fillna(0, counts).select(*counts, "mean_mu")
+
+    def _clock(self) -> Column:
+        return week_of(F.col("arrival_date") - timedelta(hours=self.settings.grace_hours), self.settings)
+
+    def _weeks_late(self, closed: int) -> Column:
+        return week_of("arrival_date", self.settings) - F.col("week")
+
+    def _publish(self, contests: DataFrame, weeks: range) -> None:
+        contests = contests.drop("arrival_date")
+        self._edges.append(_weekly_edges(contests.distinct(), self.settings), weeks.stop)
+        super()._publish(contests, weeks)
+
+
+def _weekly_edges(contests: DataFrame, settings: Settings) -> DataFrame:
+    entries = with_week(unfold_entries(contests), settings)
+    edges = contest_edges(defeats.among_entries(entries, F.col("rank"), "creation_date", "week"))
+    return edges.withColumn("week_start", week_start("week", settings))

@@ -1,8 +1,10 @@
-"""Comparing tables regardless of row order."""
+"""Comparing tables regardless of row order, and reading their plans."""
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,3 +38,9 @@ def assert_same(
 def tuples(rows: DataFrame) -> list[tuple]:
     """All rows as tuples, in ascending order."""
     return [tuple(row) for row in rows.orderBy(rows.columns).collect()]
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()

@@ -10,7 +10,9 @@ import pytest
 from hypothesis import HealthCheck
 from hypothesis import settings as hypothesis_settings
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from greenhorn.operators.skill import replay
 from greenhorn.plans.tables import Tables
 from greenhorn.queries import DEFAULTS
 from greenhorn.session import build_session
@@ -64,6 +66,21 @@ def scratch(spark) -> Iterator[Scratch]:
         yield space
 
 
+@pytest.fixture
+def rating_tasks(monkeypatch) -> dict[str, int]:
+    """For each tag, among how many tasks the test's latest replay shared its matches."""
+    tasks, deal = {}, replay.dealt_to_tasks
+
+    def watched(rows, *arguments):
+        dealt = deal(rows, *arguments)
+        if "players" in rows.columns:
+            tasks.update(dealt.select("tag", F.spark_partition_id()).distinct().groupBy("tag").count().collect())
+        return dealt
+
+    monkeypatch.setattr(replay, "dealt_to_tasks", watched)
+    return tasks
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample extracts sf0.001, sf0.01 and sf0.1."""

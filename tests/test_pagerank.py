@@ -1,20 +1,26 @@
-"""PageRank in one shard and in many, against direct solutions of the equations."""
+"""PageRank in one task and in many, against direct solutions of the equations."""
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from dataclasses import replace
+from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from greenhorn import PageRankSettings
 from greenhorn.operators.contests import unfold_entries
-from greenhorn.operators.pagerank.ranks import WeeklyGraphs, contest_ladders, edge_ladders
+from greenhorn.operators.pagerank.links import contest_links, edge_links
+from greenhorn.operators.pagerank.ranks import WeeklyGraphs
+from greenhorn.operators.pagerank.solver import Chunk
+from greenhorn.operators.pagerank.walk import Walk
 from greenhorn.queries import DEFAULTS
 from greenhorn.sources.schemas import CONTEST_EDGES
 from greenhorn.sources.scratch import Scratch
 from tests import brute_force
-from tests.compare import assert_same, tuples
+from tests.compare import assert_same, plan_of, tuples
 from tests.faults import lose_executors
 from tests.sites import contests_of, day
 
@@ -25,34 +31,56 @@ CONTESTS = [
     {"rank_id": [6, 7], "rank": [1, 1], "tags": ["big"], "asked": day(9)},
     {"rank_id": [8, 1, 5], "tags": ["big"], "asked": day(21)},
 ]
-ONE_SHARD = {}
-MANY_SHARDS = {"shard_entries": 5, "weeks_per_pass": 3}
-WITH_A_CUT_LADDER = {"shard_entries": 2}
-# A round across shards takes several Spark stages. This damping reaches the same precision in fewer of them.
+ONE_TASK = {}
+# Every node with more than one link counts as busy.
+MANY_TASKS = {"task_links": 8}
+# This damping reaches the same precision in fewer rounds.
 QUICK_DAMPING = 0.3
 
 
-def graphs(scratch, **model) -> WeeklyGraphs:
+def graphs(scratch, contests=CONTESTS, **model) -> WeeklyGraphs:
     settings = replace(DEFAULTS, pagerank=PageRankSettings(**model))
-    ladders = contest_ladders(unfold_entries(contests_of(scratch.spark, *CONTESTS)), settings)
-    return WeeklyGraphs(ladders, settings, scratch)
+    entries = scratch.keep(unfold_entries(contests_of(scratch.spark, *contests)), "entries")
+    return WeeklyGraphs(scratch.keep(contest_links(entries, settings), "links"), settings, scratch)
 
 
-def edge_graphs(scratch, edges: dict) -> WeeklyGraphs:
+def edge_graphs(scratch, edges: dict, **model) -> WeeklyGraphs:
     rows = [("t", 0, src, tar, weight) for (src, tar), weight in edges.items()]
-    return WeeklyGraphs(edge_ladders(scratch.spark.createDataFrame(rows, CONTEST_EDGES.ddl)), DEFAULTS, scratch)
+    links = scratch.keep(edge_links(scratch.spark.createDataFrame(rows, CONTEST_EDGES.ddl)), "links")
+    return WeeklyGraphs(links, replace(DEFAULTS, pagerank=PageRankSettings(**model)), scratch)
 
 
-def edges_through(tag: str, week: int) -> Counter:
-    played = [contest for contest in CONTESTS if tag in contest["tags"] and contest["asked"] < day(7 * week + 7)]
+def edges_through(tag: str, week: int, contests=CONTESTS) -> Counter:
+    played = [contest for contest in contests if tag in contest["tags"] and contest["asked"] < day(7 * week + 7)]
     fields = [list(zip(contest["rank_id"], contest.get("rank", range(9)))) for contest in played]
     return Counter((src, tar) for field in fields for src, worse in field for tar, better in field if better < worse)
 
 
-def test_known_fixed_point(scratch):
+@pytest.fixture
+def first_walk(monkeypatch) -> dict:
+    """What the first walk of a test did: the ``plan`` of its first rounds, and its ``links`` in each task."""
+    seen, follow = {}, Walk.follow
+
+    def watched(walk, ranks, rounds):
+        followed = follow(walk, ranks, rounds)
+        if not seen:
+            per_task = walk._links.groupBy(F.spark_partition_id()).count().collect()
+            seen.update(plan=plan_of(followed), rounds=rounds, links=[links for _, links in per_task])
+        return followed
+
+    monkeypatch.setattr(Walk, "follow", watched)
+    return seen
+
+
+def test_known_fixed_point_from_one_shuffle_per_round_and_no_python(scratch, first_walk):
     ranks = edge_graphs(scratch, {(2, 1): 1, (3, 1): 2, (3, 2): 1, (1, 4): 1}).ranks([0])
+
     scaled = dict(tuples(ranks.select("user_id", "scaled")))
     assert scaled == pytest.approx({1: 1.296388, 2: 0.626039, 3: 0.487822, 4: 1.589752}, abs=1e-6)
+    shuffles = [step for step in first_walk["plan"].split("\n\n") if ") Exchange" in step]
+    assert sum("sum#" in shuffle for shuffle in shuffles) == first_walk["rounds"] + 1
+    assert not any("share#" in shuffle for shuffle in shuffles)
+    assert not any(word in first_walk["plan"] for word in ("Python", "Arrow", "Window", "Sort"))
 
 
 def test_every_node_is_precise_beside_heavy_edges_and_closed_cycles(scratch):
@@ -66,12 +94,12 @@ def test_every_node_is_precise_beside_heavy_edges_and_closed_cycles(scratch):
     assert {row.user_id: row.pagerank for row in ranks} == pytest.approx(brute_force.pagerank(edges), rel=1e-7)
 
 
-def test_many_shards_give_the_very_same_columns_as_one(odd_tables, odd_site, scratch):
-    in_shards = replace(DEFAULTS, pagerank=PageRankSettings(shard_entries=60, weeks_per_pass=2))
-    ladders, weeks = odd_tables.kept("ladders").where("tag IN ('c', 'c#')"), [20, 40, 52]
-    assert ladders.where("tag = 'c'").count() > 4 * 60
+def test_many_tasks_give_the_very_same_columns_as_one(odd_tables, odd_site, scratch):
+    divided = replace(DEFAULTS, pagerank=PageRankSettings(task_links=400))
+    links, weeks = odd_tables.kept("links").where("tag IN ('c', 'c#')"), [20, 40, 52]
+    assert sum(links.where(F.col("since") <= week).count() for week in weeks) > 2 * 400
 
-    many, one = (WeeklyGraphs(ladders, settings, scratch).ranks(weeks) for settings in (in_shards, DEFAULTS))
+    many, one = (WeeklyGraphs(links, settings, scratch).ranks(weeks) for settings in (divided, DEFAULTS))
 
     assert tuples(many) == tuples(one)
     expected = {(row["tag"], row["week"], row["user_id"]): row["pagerank"] for row in odd_site.rows("pagerank_history")}
@@ -79,28 +107,68 @@ def test_many_shards_give_the_very_same_columns_as_one(odd_tables, odd_site, scr
     assert {row[:3]: row.pagerank for row in many.collect()} == pytest.approx(wanted, rel=1e-7)
 
 
-def test_carried_ranks_are_the_same_with_a_ladder_cut_across_shards_and_lost_executors(spark, scratch, monkeypatch):
+def test_a_user_with_half_of_the_links_is_shared_among_tasks(scratch, first_walk):
+    edges = {(0, user): 1 for user in range(1, 1001)} | {(user, 0): 1 for user in range(1, 1001)}
+    ranks = edge_graphs(scratch, edges, task_links=250).ranks([0])
+    assert max(first_walk["links"]) < 0.25 * sum(first_walk["links"])
+    assert dict(tuples(ranks.select("user_id", "pagerank"))) == pytest.approx(brute_force.pagerank(edges), rel=1e-7)
+
+
+def test_a_crowded_contest_needs_few_links_and_takes_the_same_rounds_as_its_edges(scratch, first_walk):
+    dice = random.Random(1)
+    ranks = list(accumulate((dice.random() < 0.8 for _ in range(299)), initial=1))
+    crowd = [*CONTESTS, {"rank_id": dice.choices(range(250), k=300), "rank": ranks, "tags": ["big"], "asked": day(1)}]
+    edges = edges_through("big", 3, crowd)
+
+    found = graphs(scratch, crowd).solve({"big": [3]}, carried=True).collect()
+
+    _, expected, rounds = brute_force.loose_pagerank(edges, {})
+    assert {row.user_id: row.pagerank for row in found} == pytest.approx(expected, rel=1e-12)
+    assert {row.rounds for row in found} == {rounds}
+    assert sum(first_walk["links"]) < len(edges) / 6
+
+
+def test_carried_ranks_are_the_same_with_relays_many_tasks_and_lost_executors(spark, scratch, monkeypatch):
     def keep_then_lose_executors(space, rows, purpose, keep=Scratch.keep):
         kept = keep(space, rows, purpose)
         lose_executors(spark)
         return kept
 
+    def carried(**division):
+        return graphs(scratch, damping=QUICK_DAMPING, **division).ranks([1, 2], carried=True)
+
+    week_by_week, in_one_task = carried(chunk_links=1), carried(crowd_entries=2)
     monkeypatch.setattr(Scratch, "keep", keep_then_lose_executors)
-    cut = graphs(scratch, damping=QUICK_DAMPING, **WITH_A_CUT_LADDER).ranks([1, 2], carried=True)
-    assert tuples(cut) == tuples(graphs(scratch, damping=QUICK_DAMPING).ranks([1, 2], carried=True))
+    assert tuples(carried(crowd_entries=2, task_links=16)) == tuples(in_one_task)
+    assert_same(in_one_task, week_by_week, absolute=0, relative=1e-12)
 
 
 def test_rounds_do_not_depend_on_the_cluster_or_on_the_other_weeks(scratch, monkeypatch):
-    alone = graphs(scratch).ranks([3])
-    monkeypatch.setattr("greenhorn.operators.pagerank.solver.cores", lambda spark: 1)
-    assert_same(graphs(scratch).ranks(range(9)).where("week = 3"), alone, absolute=0, relative=0)
+    weekly = graphs(scratch)
+    alone = weekly.ranks([3])
+    monkeypatch.setattr("greenhorn.operators.pagerank.solver.cores", lambda spark: 3)
+    monkeypatch.setattr("greenhorn.operators.pagerank.solver.MIN_TASK_LINKS", 1)
+    assert_same(weekly.ranks(range(9)).where("week = 3"), alone, absolute=0, relative=0)
 
 
-@pytest.mark.parametrize("solver", [ONE_SHARD, MANY_SHARDS], ids=["one shard", "many shards"])
-def test_ranks_that_do_not_settle_are_reported_and_fall_back(spark, scratch, caplog, solver):
+def test_a_chunk_starts_from_the_last_week_of_the_one_before(scratch):
+    found = graphs(scratch, chunk_links=22).solve({"big": range(5)}).collect()
+
+    weeks = {week: {row.user_id: row for row in found if row.week == week} for week in range(1, 5)}
+    for week, rows in weeks.items():
+        expected = brute_force.pagerank(edges_through("big", week))
+        assert {user: row.pagerank for user, row in rows.items()} == pytest.approx(expected, rel=1e-7)
+    start, *_ = brute_force.loose_pagerank(edges_through("big", 3), brute_force.pagerank(edges_through("big", 2)))
+    assert all(row.is_new for row in weeks[2].values())
+    assert {user: row.start_value for user, row in weeks[3].items()} == pytest.approx(start)
+    assert {row.rounds for row in weeks[4].values()} == {1}
+
+
+@pytest.mark.parametrize("division", [ONE_TASK, MANY_TASKS], ids=["one task", "many tasks"])
+def test_ranks_that_do_not_settle_are_reported_and_fall_back(spark, scratch, caplog, division):
     earlier = spark.createDataFrame([("big", 1, 0.75), ("big", 2, 0.25)], "tag string, user_id bigint, pagerank double")
 
-    ranks = graphs(scratch, max_rounds=2, **solver).ranks([3], start=earlier, carried=True)
+    ranks = graphs(scratch, max_rounds=2, **division).ranks([3], start=earlier, carried=True)
 
     assert "did not settle within 2 rounds for big in week 3, small in week 3" in caplog.text
     columns = ["user_id", "is_new", "start_value", "pagerank", "scaled", "rounds", "converged"]
@@ -111,11 +179,17 @@ def test_ranks_that_do_not_settle_are_reported_and_fall_back(spark, scratch, cap
     ]
 
 
-def test_a_standing_comes_from_the_judging_week_alone(spark, scratch):
+def test_a_standing_comes_from_the_judging_week_alone_and_no_other_graph_is_solved(spark, scratch, monkeypatch):
     judged = {"before the graph": (1, 6), "in it": (2, 20), "not yet a node": (8, 20), "last week unfinished": (3, 371)}
-    rows = [("big", user, day(number).date()) for user, number in judged.values()]
+    rows, solved = [("big", user, day(number).date()) for user, number in judged.values()], []
+
+    def watched_chunk(spark, chunk, rule):
+        solved.extend((graph.tag, graph.week) for graph in chunk)
+        return Chunk(spark, chunk, rule)
 
+    monkeypatch.setattr("greenhorn.operators.pagerank.ranks.Chunk", watched_chunk)
     standings = graphs(scratch).standings(spark.createDataFrame(rows, "tag string, user_id bigint, judge_date date"))
 
     in_week_two = 5 * brute_force.pagerank(edges_through("big", 2))[2]
     assert dict(tuples(standings.select("user_id", "pagerank"))) == pytest.approx({1: 0, 2: in_week_two, 8: 0, 3: 0})
+    assert solved == [("big", 2)]

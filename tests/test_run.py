@@ -83,21 +83,26 @@ def test_a_repeated_user_is_refused_and_the_earlier_standings_stay(run, odd_site
 def test_a_stopped_skill_step_continues_after_its_last_complete_save(spark, run, odd_site, monkeypatch):
     saving_often = replace(DEFAULTS, skill=SkillSettings(save_entries=300))
     run.skill_progress().forget()
-    with stopping_before_file("odd.json", writes_allowed=1):
+    with stopping_before_file("even.json", writes_allowed=3):
         Run(spark, saving_often, run.store.folder.path).skill()
-    saved_week, rated_weeks = run.skill_progress().saved_week(), []
+    saved_week, rated_weeks, folders = run.skill_progress().saved_week(), [], set()
 
-    def watched_replay(contests, *arguments, replay=skill_step.replay):
-        rated_weeks.extend(tuples(contests.select("week")))
-        return replay(contests, *arguments)
+    def watched_replay(matches, *arguments, replay=skill_step.replay_matches):
+        rated_weeks.extend(tuples(matches.select("week")))
+        folders.update(Path(file).parent.name for file in matches.inputFiles())
+        return replay(matches, *arguments)
 
-    monkeypatch.setattr(skill_step, "replay", watched_replay)
-    for _ in range(2):
-        run.skill()
+    with monkeypatch.context() as patch:
+        patch.setattr(skill_step, "replay_matches", watched_replay)
+        patch.delattr(Run, "read")
+        for _ in range(2):
+            run.skill()
 
-    later = [(row["creation_date"].date() - DEFAULTS.origin).days // 7 for row in odd_site.rows("question_contests")]
+    later = [row for row in odd_site.rows("tagged_contests") if saved_week < row["week"] <= 52]
+    matches = [row for row in later if row["accept_id"] in row["rank_id"]] + [row for row in later if row["rank"][1:]]
     assert 0 < saved_week < 40
-    assert rated_weeks == sorted((week,) for week in later if saved_week < week <= 52)
+    assert rated_weeks == sorted((row["week"],) for row in matches)
+    assert folders == {f"week={row['week']}" for row in matches}
     assert_same(run.read(schemas.SKILL_FEATURE), odd_site.table("skill_feature"), absolute=1e-6)
     another_date = Run(spark, replace(DEFAULTS, run_date=date(2011, 2, 1)), run.store.folder.path)
     assert another_date.skill_progress().saved_week() is None

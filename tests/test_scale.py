@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import io
-from contextlib import redirect_stdout
-
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -20,7 +17,7 @@ from greenhorn.queries.ratings import rate_contests
 from greenhorn.reports.standings import standing_leaders
 from greenhorn.session import tune
 from greenhorn.sources.scratch import Scratch
-from tests.compare import assert_same, tuples
+from tests.compare import assert_same, plan_of, tuples
 from tests.faults import lose_executors
 
 # Nothing can be broadcast, and a few kilobytes count as a large partition.
@@ -35,12 +32,6 @@ AS_IF_HUGE = {
 ROWS = 90_000
 
 
-def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
 def numbered(spark, **columns: str) -> DataFrame:
     return spark.range(0, ROWS, 1, 16).withColumns({name: F.expr(value) for name, value in columns.items()})
 
@@ -126,7 +117,8 @@ def test_few_long_groups_never_share_a_task(spark, parts):
     def task_of(group):
         return group.head(1).assign(task=TaskContext.get().partitionId())[["task"]]
 
-    assert tuples(dealt_to_tasks(rows, "part", parts).applyInPandas(task_of, "task int")) == [(0,), (1,)]
+    groups = dealt_to_tasks(rows, "part", parts).groupBy("task", "tag", "part")
+    assert tuples(groups.applyInPandas(task_of, "task int")) == [(0,), (1,)]
 
 
 def test_tuning_leaves_the_owners_choices_alone(spark):

@@ -20,12 +20,14 @@ from greenhorn.operators.contests import unfold_entries
 from greenhorn.operators.skill import ratings
 from greenhorn.operators.skill.gaussians import beliefs_of, moments
 from greenhorn.operators.skill.match import play_in_order, rate_matches
-from greenhorn.operators.skill.replay import replay, sliced_matches
+from greenhorn.operators.skill.replay import replay
+from greenhorn.operators.skill.schedule import in_slices, matches_of
 from greenhorn.queries import DEFAULTS
-from greenhorn.queries.ratings import skill_ratings_parallel
+from greenhorn.queries.ratings import rating_history, skill_ratings_parallel
 from tests import brute_force
 from tests.brute_force import PRIOR, UNRATED
 from tests.compare import assert_same, tuples
+from tests.expected import Expected
 from tests.sites import contests_of, day
 
 
@@ -150,9 +152,15 @@ def test_many_slices_settle_on_the_unbroken_replay(odd_tables, odd_site, scratch
     assert 1 < caplog.text.count("rating pass") < slices / 2
 
 
+def test_by_default_every_tag_of_the_large_sample_is_shared_among_tasks(spark, samples, rating_tasks):
+    site = Expected(str(samples / "sf0.1"))
+    assert_same(rating_history(spark, site.folder), site.table("rating_history"), absolute=1e-4)
+    assert min(rating_tasks.values()) >= 2 and max(rating_tasks.values()) == 4
+
+
 def test_no_task_plays_more_than_a_slice_of_a_dominant_tag(spark, scratch):
     contests = contests_of(spark, *[{"rank_id": [1, 2], "tags": ["big"]}] * 500, {"rank_id": [1, 2], "tags": ["small"]})
-    matches = sliced_matches(contests, replace(DEFAULTS, skill=SkillSettings(slice_entries=100)), scratch)
+    matches = in_slices(matches_of(contests, DEFAULTS), SkillSettings(slice_entries=100), scratch)
     assert tuples(matches.groupBy("tag", "slice").count()) == [*(("big", n, 50) for n in range(10)), ("small", 0, 1)]
 
 

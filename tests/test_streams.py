@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from dataclasses import replace
 
 import pytest
@@ -10,6 +11,7 @@ from greenhorn import SkillSettings
 from greenhorn.operators import contests
 from greenhorn.operators.contests import unfold_entries
 from greenhorn.operators.skill.ratings import starting_ratings
+from greenhorn.plans import upkeep
 from greenhorn.queries import DEFAULTS
 from greenhorn.queries.streams import stream_late_contests
 from greenhorn.sources.schemas import CONTEST_EDGES, EXPERT_SCORES, VOTES, TableError
@@ -17,7 +19,8 @@ from greenhorn.streaming.backfill import in_any_order, in_date_order, in_whole_w
 from greenhorn.streaming.job import StreamJob
 from greenhorn.streaming.posts import EarlyActivityStream, TagSimilarityStream
 from greenhorn.streaming.votes import ContestScoresStream, ExpertScoresStream, QuestionContestsStream
-from greenhorn.streaming.weekly import PageRankStream, RatingsStream, WeeklyEdgesStream
+from greenhorn.streaming.weekly import PageRankStream, RatingsStream, TimelyStandingsStream, WeeklyEdgesStream
+from tests import brute_force
 from tests.compare import assert_same, tuples
 from tests.faults import stopping_before_file
 from tests.sites import UP, Site, contests_of, day
@@ -112,8 +115,16 @@ def test_a_week_of_edges_is_emitted_when_a_later_one_arrives(spark, odd_tables,
     assert tuples(deployment.job().late_rows().select("week", "weeks_late")) == [(0, 2)]
 
 
-def test_a_week_of_edges_in_two_batches_counts_in_full_and_a_late_edge_is_reported(spark, tables_of, tmp_path, caplog):
-    tables = tables_of(Site())
+def test_a_week_of_edges_is_prepared_once_and_in_full_and_a_late_edge_is_reported(
+    spark, tables_of, tmp_path, caplog, monkeypatch
+):
+    def watched(links, weigh=upkeep.out_weights):
+        prepared.append(tuples(links.select("since", "src", "tar")))
+        return weigh(links)
+
+    monkeypatch.setattr(upkeep, "out_weights", watched)
+    monkeypatch.delattr("greenhorn.operators.pagerank.ranks.out_weights")
+    tables, prepared = tables_of(Site()), []
     judged_in_week_3 = [(user, "t", day(22 - 120), 0) for user in (1, 2, 3)]
     tables.use_stored("expert_scores", spark.createDataFrame(judged_in_week_3, EXPERT_SCORES.ddl))
     deployment = Deployment(PageRankStream, tables, tmp_path)
@@ -123,6 +134,7 @@ def test_a_week_of_edges_in_two_batches_counts_in_full_and_a_late_edge_is_report
 
     standings = dict(tuples(deployment.finish().select("user_id", "pagerank")))
     assert standings == pytest.approx({1: 1.5626, 2: 0.8447, 3: 0.5927}, abs=1e-4)
+    assert [links for links in prepared if links] == [[(3, 2, 1), (3, 3, 1), (3, 3, 2)], [(4, 1, 3)]]
     assert tuples(deployment.job().late_rows()) == [("t", 3, 1, 2, 1, 1)]
     assert "1 rows of batch 2 are for closed weeks" in caplog.text
 
@@ -177,11 +189,11 @@ def test_a_late_contest_is_set_aside_and_changes_no_published_rating(spark, tabl
     assert tuples(job.late_rows().select("rank_id", "week", "weeks_late")) == [([2, 1], 0, 3)]
 
 
-@pytest.mark.parametrize("row_order", [1, -1], ids=["as asked", "reversed"])
-def test_late_contests_are_counted_by_their_first_time_of_arrival(spark, tmp_path, row_order):
+@pytest.mark.parametrize(("row_order", "deliveries"), [(1, 1), (-1, 40)], ids=["one batch", "reversed, in several"])
+def test_a_contest_is_late_if_it_first_arrives_a_day_after_its_week(spark, tmp_path, row_order, deliveries):
     site = Site(t=1)
     users = site.user(), site.user()
-    for asked, arrivals in [(0, [0, 40]), (1, [30]), (8, []), (9, [35, 30]), (15, [13]), (16, [30])]:
+    for asked, arrivals in [(0, [7.999, 40]), (1, [8]), (8, []), (9, [900, 800]), (15, [13]), (22, [29]), (372, [999])]:
         question = site.question("t", day(asked))
         for user in users:
             site.answer(question, user, day(asked + user))
@@ -189,10 +201,47 @@ def test_late_contests_are_counted_by_their_first_time_of_arrival(spark, tmp_pat
             site.deliver(question, day(arrived))
     site.rows = {table: rows[::row_order] for table, rows in site.rows.items()}
 
-    found = stream_late_contests(spark, site.write(tmp_path), weeks_per_delivery=3)
+    found = stream_late_contests(spark, site.write(tmp_path), deliveries=deliveries)
 
     assert found.columns[2:6] == ["contests", "late_contests", "late_entries", "max_weeks_late"]
-    assert tuples(found) == [("t", 0, 2, 1, 2, 2, 2, 1), ("t", 1, 2, 1, 2, 1, 2, 1), ("t", 2, 2, 0, 0, 0, 2, 1)]
+    assert found.columns[6:] == ["published_ratings", "published_edges", "mean_mu"]
+    assert tuples(found) == [
+        ("t", 0, 2, 1, 2, 1, 2, 1, pytest.approx(25)),
+        ("t", 1, 2, 1, 2, 113, 2, 1, pytest.approx(25)),
+        ("t", 2, 1, 0, 0, 0, 2, 1, pytest.approx(25)),
+        ("t", 3, 1, 1, 2, 1, 0, 0, None),
+    ]
+
+
+def test_a_stop_between_edges_and_ratings_publishes_a_week_once(spark, tables_of, tmp_path):
+    contests = contests_of(spark, *({"rank_id": [1, 2], "asked": day(asked)} for asked in (0, 6, 9)))
+    tables = tables_of(Site())
+    tables.use_stored("starting_ratings", starting_ratings(unfold_entries(contests), DEFAULTS.skill))
+    deployment = Deployment(TimelyStandingsStream, tables, tmp_path)
+
+    with stopping_before_file("rating_history/_finished/1"):
+        deployment.deliver(contests.selectExpr("*", "creation_date + INTERVAL 2 DAYS AS arrival_date"))
+    job = deployment.deliver()
+
+    assert tuples(job.edges().select("week", "weight")) == [(0, 1)]
+    assert tuples(job.result().select("week", "user_id")) == [(0, 1), (0, 2)]
+    assert (tuples(job.late_rows().select("id")), tuples(job.open_rows().select("id"))) == ([(1,)], [(2,)])
+
+
+def test_one_week_of_a_dominant_tag_is_rated_by_several_tasks(spark, tables_of, tmp_path, rating_tasks):
+    dice = random.Random(1)
+    week = [{"rank_id": dice.sample(range(1, 80), 2), "tags": ["big"], "asked": day(n / 200)} for n in range(1100)]
+    contests = contests_of(spark, *week, {"rank_id": [1, 2], "tags": ["small"]})
+    tables = tables_of(Site())
+    tables.use_stored("starting_ratings", starting_ratings(unfold_entries(contests), DEFAULTS.skill))
+    deployment = Deployment(RatingsStream, tables, tmp_path)
+    deployment.deliver(contests)
+
+    found = {row[:3]: row[3:5] for row in deployment.finish().collect()}
+
+    assert rating_tasks == {"big": 3, "small": 1}
+    played = [row.asDict() | {"tag": row.tags[0], "week": 0} for row in contests.collect()]
+    assert found == {key: pytest.approx(rating, abs=1e-6) for key, rating in brute_force.rating_history(played).items()}
 
 
 def test_a_job_refuses_to_carry_on_under_other_settings(tables_of, tmp_path):
