@@ -11,6 +11,7 @@ import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import Literal
 
 import numpy as np
@@ -19,18 +20,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from greenhorn.llm.batches import Words, bounded_slices, count_pairs, run_starts, split_words
+from greenhorn.llm.batches import PUNCTUATION, Words, bounded_slices, count_pairs, run_starts, split_words
 from greenhorn.llm.workers import share
+from greenhorn.sources.scratch import Scratch
 
 Verdict = Literal["allow", "block"]
 
 # A token is a run of ASCII letters and digits and of characters outside ASCII.
 TOKEN = re.compile(r"[^\x00-/:-@\[-`{-\x7f]+")
-BETWEEN_TOKENS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 SEPARATOR = r"(?:^|$|[\x00-/:-@\[-`{-\x7f])"
 HOST_OR_SUBDOMAIN = r"^(?:[^/?#]*\.)?"
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-MAX_RULES = 1_000_000
+RULES_PER_PASS = 1_000_000
+OUTCOME = ["rule", "pattern", "verdict"]
 
 
 @dataclass(frozen=True)
@@ -99,9 +101,7 @@ class RuleIndex:
     """Rules in order of precedence, each filed under its rarest token. One without a token meets every address."""
 
     def __init__(self, rules: Sequence[SiteRule | PatternRule], addresses_with: Mapping[str, int]):
-        self.rules = sorted(
-            rules, key=lambda rule: (isinstance(rule, PatternRule), -len(rule.text), rule.verdict, rule.text)
-        )
+        self.rules = sorted(rules, key=_precedence)
         rules_with = Counter(token for rule in rules for token in set(rule.tokens()))
         self.filed: dict[str | None, list[int]] = defaultdict(list)
         for position, rule in enumerate(self.rules):
@@ -133,17 +133,22 @@ class RuleIndex:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[SiteRule | PatternRule] = DEFAULT_PATTERNS, *, default: Verdict = "allow"
+    pages: DataFrame,
+    rules: Sequence[SiteRule | PatternRule] = DEFAULT_PATTERNS,
+    *,
+    default: Verdict = "allow",
+    rules_per_pass: int = RULES_PER_PASS,
 ) -> DataFrame:
     """For each ``page_id`` and ``url``: its ``host`` and ``path``, the site ``rule`` or ``pattern``, and a ``verdict``.
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z lower-cased, and the path from there to
     ``?`` or ``#``. Both are empty for a null address or one without ``://``. Site rules go before patterns; within
     each kind the longest wins, and of equally long ones an allowing one. Without a rule, ``default`` applies.
-    Each input row gives one row, also if it is repeated or its id is null. At most ``MAX_RULES`` are broadcast.
+    Each input row gives one row, also if it is repeated or its id is null, and an empty table gives none. Time is
+    linear in the length of an address.
+
+    At most ``rules_per_pass`` rules are broadcast at once. More are applied in further passes, in order of precedence.
     """
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"at most {MAX_RULES} rules can be applied at once")
 
     def part(number: int):
         return F.coalesce(F.regexp_extract("url", "(?s)://([^/?#]*)([^?#]*)(.*)", number), F.lit(""))
@@ -151,8 +156,20 @@ def judge_urls(
     host = F.translate(part(1), string.ascii_uppercase, string.ascii_lowercase)
     parts = pages.select(F.col("page_id").cast("long"), host, part(2), part(3)).toDF("page_id", "host", "path", "rest")
     parts = parts.select("page_id", "host", "path", F.concat("host", "path", "rest").alias("address"))
+    judged = parts.withColumns(dict.fromkeys(OUTCOME, F.lit(None).cast("string")))
+    for number, block in enumerate(batched(sorted(rules, key=_precedence), rules_per_pass)):
+        judged = _apply(block, Scratch(pages.sparkSession).keep(judged, "judged_urls") if number else judged)
+    return judged.drop("address").fillna({"verdict": default})
+
+
+def _precedence(rule: SiteRule | PatternRule) -> tuple:
+    return isinstance(rule, PatternRule), -len(rule.text), rule.verdict, rule.text
+
+
+def _apply(rules: Sequence[SiteRule | PatternRule], parts: DataFrame) -> DataFrame:
+    """Fill in the ``OUTCOME`` of the addresses that have none yet and that one of ``rules`` fits."""
     frequencies = _addresses_with(parts, {token for rule in rules for token in rule.tokens()})
-    shared = share(pages.sparkSession, RuleIndex(rules, frequencies))
+    shared = share(parts.sparkSession, RuleIndex(rules, frequencies))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
@@ -162,12 +179,11 @@ def judge_urls(
         ]
         outcomes.append(pa.array([rule.verdict for rule in index.rules], pa.string()))
         for batch in bounded_slices(batches, "address"):
-            best = index.best_rules(batch["address"])
-            columns = [*batch.drop_columns("address").columns, *(outcome.take(best) for outcome in outcomes)]
-            yield pa.record_batch(columns, ["page_id", "host", "path", "rule", "pattern", "verdict"])
+            best, is_open = index.best_rules(batch["address"]), batch["verdict"].is_null()
+            filled = [pc.if_else(is_open, new.take(best), batch[name]) for name, new in zip(OUTCOME, outcomes)]
+            yield pa.record_batch([*batch.drop_columns(OUTCOME).columns, *filled], batch.schema.names)
 
-    schema = "page_id long, host string, path string, rule string, pattern string, verdict string"
-    return parts.mapInArrow(judge, schema).fillna({"verdict": default})
+    return parts.mapInArrow(judge, parts.schema)
 
 
 def _addresses_with(parts: DataFrame, tokens: set[str]) -> dict[str, int]:
@@ -189,7 +205,7 @@ def _addresses_with(parts: DataFrame, tokens: set[str]) -> dict[str, int]:
 
 
 def _tokens(addresses: pa.Array) -> Words:
-    return split_words(addresses, BETWEEN_TOKENS)
+    return split_words(addresses, PUNCTUATION)
 
 
 def _literal(text: str) -> str:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -20,7 +19,28 @@ def strings_of(*parts: str):
     return st.lists(st.sampled_from(parts), max_size=6).map("".join)
 
 
-def test_hosts_paths_and_verdicts(table):
+def label_starts(address: str) -> list[int]:
+    host = address.partition("/")[0].partition("?")[0].partition("#")[0]
+    return [0, *(at + 1 for at, character in enumerate(host) if character == ".")]
+
+
+def pattern_fits(pattern: str, address: str) -> bool:
+    """Follow all positions that the pattern can have reached, symbol by symbol and without regular expressions."""
+    end = len(address)
+    reached = set(label_starts(address) if pattern.startswith("||") else range(end + 1))
+    separators = {at for at, character in enumerate(address) if character.isascii() and not character.isalnum()}
+    for symbol in pattern.removeprefix("||").removesuffix("|"):
+        if symbol == "*":
+            reached = set(range(min(reached, default=end + 1), end + 1))
+        elif symbol == "^":
+            reached = {at + 1 for at in reached & separators} | (reached & {0, end})
+        else:
+            reached = {at + 1 for at in reached if address[at : at + 1] == symbol}
+    return end in reached if pattern.endswith("|") else bool(reached)
+
+
+@pytest.mark.parametrize("rules_per_pass", [100, 11])
+def test_hosts_paths_and_verdicts(table, rules_per_pass):
     long = "/en/" + "x/" * 300_000
     cases = [
         ("http://example.net/en/1?q#f", "example.net", "/en/1", "example.net/en/", None, "allow"),
@@ -44,7 +64,7 @@ def test_hosts_paths_and_verdicts(table):
     ids = [None, 1, 1, *range(3, len(cases))]
     pages = [(page_id, case[0]) for page_id, case in zip(ids, cases)]
     expected = [(page_id, *case[1:]) for page_id, case in zip(ids, cases)]
-    assert_same_rows(judge_urls(table(pages * 2, PAGES), RULES), expected * 2)
+    assert_same_rows(judge_urls(table(pages * 2, PAGES), RULES, rules_per_pass=rules_per_pass), expected * 2)
 
 
 def test_ties_go_to_allowing_and_the_default_applies(table):
@@ -63,8 +83,9 @@ def test_the_index_finds_what_running_every_rule_finds(patterns, addresses):
     index = RuleIndex([SiteRule("block", "a.b", "/a"), *(PatternRule("block", text) for text in patterns)], {})
 
     def fits(rule, address: str) -> bool:
-        subject = address if isinstance(rule, SiteRule) else pc.ascii_lower(address)
-        return pc.match_substring_regex(subject, rule.expression()).as_py()
+        if isinstance(rule, PatternRule):
+            return pattern_fits(*(text.encode().lower().decode() for text in (rule.text, address)))
+        return any(address.startswith(rule.text, start) for start in label_starts(address))
 
     expected = [next((at for at, rule in enumerate(index.rules) if fits(rule, address)), None) for address in addresses]
     assert index.best_rules(pa.array(addresses, pa.string())).to_pylist() == expected
