@@ -36,10 +36,11 @@ def score_toxicity(
     ``labels`` has a ``doc_id`` and ``toxic``, 0 or 1, for the documents that may be learnt from; it can be empty. At
     most ``max_labelled_rows`` of them are used, to add two learnt lexicons to the voters and to anchor the label
     model. That model is fitted to the votes on all documents. The classifier is trained on its posteriors for at
-    most ``max_training_rows`` documents, labelled or not. Both samples are drawn by a hash of the id.
+    most ``max_training_rows`` documents, the labelled ones first. Both samples are drawn by a hash of the id.
 
     A score depends on nothing but the text. Each input row gives one row, also if it is repeated or its id is null.
     A null text is empty and gets the lowest score. Null labels are ignored, and of conflicting ones toxic counts.
+    An empty table gives no rows, and time is linear in the length of a text.
     """
     texts = spread_if_small(texts_of(docs))
     with Scratch(docs.sparkSession) as work:
@@ -53,13 +54,14 @@ def score_toxicity(
         evidence = scratch.keep(_evidence(texts, panel), "toxicity_evidence")
         label = F.coalesce(F.col("toxic").cast("int"), F.lit(UNLABELLED))
         observed = evidence.join(known, "doc_id", "left").withColumn("label", label).drop("toxic")
-        score = _train_classifier(_sample(observed, max_training_rows), _fit_label_model(observed, panel), panel)
+        training = _sample(observed, max_training_rows, F.col("label") == UNLABELLED)
+        score = _train_classifier(training, _fit_label_model(observed, panel), panel)
     return evidence.select("doc_id", score.alias("score"))
 
 
-def _sample(rows: DataFrame, size: int) -> DataFrame:
+def _sample(rows: DataFrame, size: int, *goes_last: Column) -> DataFrame:
     """Up to ``size`` rows in an order that depends only on their values."""
-    return rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(size)
+    return rows.orderBy(*goes_last, F.xxhash64("doc_id"), *rows.columns).limit(size)
 
 
 def _evidence(texts: DataFrame, panel: Panel) -> DataFrame:

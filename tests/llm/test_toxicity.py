@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ import pytest
 from greenhorn.llm import queries
 from greenhorn.llm.toxicity import score_toxicity
 from greenhorn.llm.toxicity.mining import mine_terms
-from greenhorn.llm.toxicity.models import UNLABELLED, LabelModel
+from greenhorn.llm.toxicity.models import PRIOR_RATES, RIDGE, UNLABELLED, LabelModel, fit_logistic
 from tests.llm.texts import ODD_ROWS, SYLLABLES, assert_same_rows, prose
 
 LABELS = "doc_id long, toxic int"
@@ -40,6 +41,37 @@ def test_the_label_model_finds_accuracies_and_does_not_count_echoes_twice():
     assert model.posterior(np.array([[0, 0, 0, 1, 1, 1]]), np.array([UNLABELLED])) < 0.1
 
 
+def test_posteriors_follow_from_enumerating_the_joint_distribution():
+    dice, patterns = np.random.default_rng(2), np.array(list(product([0, 1], repeat=4)))
+    model = LabelModel.fit(patterns, dice.integers(1, 500, len(patterns)), dice.integers(-1, 2, len(patterns)))
+
+    def joint(toxic: int, votes: np.ndarray) -> float:
+        chance = [1 - model.toxic_share, model.toxic_share][toxic] * model.pairs[toxic, 0, 1, votes[0]].sum()
+        for voter, parent in list(enumerate(model.parents))[1:]:
+            beside_parent = model.pairs[toxic, voter, parent, :, votes[parent]]
+            chance *= beside_parent[votes[voter]] / beside_parent.sum()
+        return chance
+
+    table = np.array([[joint(toxic, votes) for votes in patterns] for toxic in (0, 1)])
+    assert table.sum() == pytest.approx(1)
+    assert model.posterior(patterns, np.full(len(patterns), UNLABELLED)) == pytest.approx(table[1] / table.sum(axis=0))
+
+
+def test_the_classifier_equals_a_dense_newton_solve():
+    dice = np.random.default_rng(3)
+    matrix = dice.random((300, 5)) * (dice.random((300, 5)) < 0.4)
+    targets = 1 / (1 + np.exp(2 - matrix @ [1, 2, 3, 4, 5]))
+    design, prior = np.column_stack([matrix, np.ones(300)]), np.append(np.zeros(5), np.log(PRIOR_RATES[1]))
+    expected = np.zeros(6)
+    for _ in range(30):
+        fitted = 1 / (1 + np.exp(-design @ expected))
+        curvature = (design.T * fitted * (1 - fitted)) @ design + RIDGE * np.eye(6)
+        expected -= np.linalg.solve(curvature, design.T @ (fitted - targets) + RIDGE * (expected - prior))
+
+    weights, intercept = fit_logistic(*np.nonzero(matrix), matrix[matrix > 0], targets, 5)
+    assert [*weights, intercept] == pytest.approx(expected, abs=1e-3)
+
+
 def test_mining_skips_the_harmless_words_of_a_copied_text(table):
     docs, labels = corpus()
     rows = [(text, bool(toxic)) for (_, text), (_, toxic) in zip(docs, labels)] + [("harmless grumwixo", True)] * 20
@@ -87,6 +119,13 @@ def test_odd_rows_and_abuse_at_the_end_of_a_very_long_text(table, scratch):
     assert scores[902] == scores[105] > 0.9
 
 
+def test_sparse_labels_all_reach_the_classifier(table, scratch):
+    docs, labels = corpus()
+    docs += [(doc_id, prose(doc_id, 5)) for doc_id in range(1000, 21_000)]
+    scores = score_toxicity(table(docs), table(labels[:140], LABELS), scratch, max_training_rows=150)
+    assert_same_rows(scores.where("score >= 0.5").select("doc_id"), [(doc_id,) for doc_id, toxic in labels if toxic])
+
+
 def test_without_labels_the_built_in_voters_decide(table, scratch):
     abuse = ["you stupid idiot", "Shut up, worthless scum! Moron.", "such a pathetic loser, you fucking cretin"]
     docs = [(n, prose(n, 50) + f" {abuse[n % 3]}" * (n < 30)) for n in range(300)]
