@@ -44,6 +44,7 @@ def format_conversations(
 
     Rows are ordered by turn with nulls last, then by role and text. Every row is a turn, also a repeated one. A null
     role or text is empty, and the rows without an id are one conversation. A conversation has to fit in a row.
+    An empty table gives no trees.
     """
     shared = share(turns.sparkSession, template)
     conversations = scratch.keep(_gather(turns), "conversations")

@@ -49,7 +49,9 @@ def duplicate_groups(
 
     Whole texts are compared as they are, and null equals empty. Each input row gives one row and counts in its
     group; repeats of the row that stays are all marked ``kept``. A null ``doc_id`` stays only if its group has no
-    other. A node merges the runs of ``fan_in`` partners, a power of two, in one round.
+    other. An empty table gives no rows, and a text of any length is hashed where it is read, in linear time.
+
+    A node merges the runs of ``fan_in`` partners, a power of two, in one round.
 
     With ``compare_texts``, the texts of each group are also compared byte for byte, and a difference raises
     :class:`FingerprintCollision`. That is the only step that shuffles text.

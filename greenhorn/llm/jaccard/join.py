@@ -36,6 +36,7 @@ def near_duplicate_groups(
     Whole texts are split at ASCII white space, with A to Z lower-cased. A text that is null or has no words links
     with nothing. Each input row gives one row, also a repeated one. Different texts under one id count for that id
     together, with the larger ``n_shingles``. A null id has the component of its exact copies, or else null.
+    An empty table gives no rows. A very long text is shingled whole, and its set takes 8 bytes a word in one row.
 
     Documents that are already connected are not compared again, so a huge family of near copies costs time in
     proportion to its size. Only members of a block that stay outside its main component meet all of its tiles.

@@ -22,6 +22,7 @@ def encode_documents(
 
     Each input row gives one row, also if it is repeated or its ``doc_id`` is null. A null or empty text has no
     ids but the begin and end ids that were asked for. Time is linear in a text's length, also without spaces.
+    An empty table gives no rows.
     """
     if (add_begin and model.begin_id is None) or (add_end and model.end_id is None):
         raise ValueError("the model lacks the begin or end piece that was asked for")

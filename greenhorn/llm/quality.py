@@ -107,7 +107,8 @@ def judge_quality(
     A document fails the base test with fewer than ``min_words`` words, or with more than ``max_repeat_percent`` of
     them in repeated passages. Any other is kept if ``p_good`` reaches ``min_probability``. Accuracies are learnt
     from all documents. Each input row gives one row, also if it is repeated or its ``doc_id`` is null. A null or
-    empty text has no words.
+    empty text has no words, and an empty table gives no rows. A text is measured inside its row, so a very long one
+    takes a small multiple of its size in memory.
     """
     measures = scratch.keep(measure_texts(spread_if_small(texts_of(docs))), "text_measures")
     voted = measures.withColumn("votes", F.array(*(rule.vote() for rule in rules)))

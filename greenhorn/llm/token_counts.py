@@ -39,7 +39,7 @@ def count_tokens(
 
     A document with an overlap that has no common boundary, as inside a very long word, is cut again with wider
     overlaps, at worst until it is one chunk. Each input row gives one row, also if it is repeated or its ``doc_id``
-    is null. A null or empty text has no tokens.
+    is null. A null or empty text has no tokens, and an empty table gives no rows.
     """
     if not 0 < 2 * overlap_chars <= chunk_chars:
         raise ValueError("the overlap must be positive, and at most half a chunk")

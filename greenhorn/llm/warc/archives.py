@@ -62,7 +62,8 @@ def write_archives(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is a response, and the
     others are revisits of it that hold only HTTP headers. Null HTML is empty. A null or empty address becomes
     ``about:blank``, and spaces and control characters in one are percent-encoded. A repeated row gives a repeated
-    record. A page with a null id is a response under an id made from its content.
+    record. A page with a null id is a response under an id made from its content. An empty table gives no
+    record. A page of any length is one record, written in linear time.
 
     A file gets its name only once it is complete, and a task that is run again writes the same name.
     """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +12,7 @@ import corpus_pipeline
 from greenhorn.llm import joins
 from greenhorn.llm.joins import join_salted
 from greenhorn.llm.selection import one_of_each_group
+from tests.compare import plan_of
 from tests.llm.texts import assert_same_rows, prose, words
 
 CLEAN, TOXIC, JUNK, SHORT = set(range(100, 220)), set(range(300, 320)), set(range(400, 415)), {500, 501, 502}
@@ -60,11 +63,14 @@ def test_a_run_on_the_sample(spark, sample_dir, sample_sql):
     assert len(packed & unwanted) <= 0.1 * len(unwanted)
 
 
-def test_verdicts_apply_alike_when_there_are_too_many_to_broadcast(table, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+def test_verdicts_apply_alike_when_there_are_too_many_to_broadcast(table, monkeypatch, with_conf):
+    monkeypatch.setattr(joins, "broadcast_if_few", partial(joins.broadcast_if_few, most=0))
+    with_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
     docs = table([(1, "a"), (2, "b"), (3, "c"), (3, "c"), (None, "d")])
     verdicts = table([(1, True), (2, False), (3, True), (3, True), (None, False)], "doc_id long, kept boolean")
-    assert_same_rows(one_of_each_group(docs, verdicts).select("doc_id", "text"), [(1, "a"), (3, "c")])
+    kept = one_of_each_group(docs, verdicts).select("doc_id", "text")
+    assert_same_rows(kept, [(1, "a"), (3, "c")])
+    assert "Broadcast" not in plan_of(kept)
 
 
 def test_a_salted_join_spreads_a_hot_key(spark, with_conf):
