@@ -92,16 +92,20 @@ class TextTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and the offsets of the texts in them."""
-        return self._words.stretches.encode(self._words.folded(texts))
+        return self._stretches.encode(self._words.folded(texts))
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
-        return self._words.stretches.count(self._words.folded(texts))
+        return self._stretches.count(self._words.folded(texts))
 
     @cached_property
     def _words(self) -> _WordEncoder:
         return _WordEncoder(self.library, json.loads(self.definition)["model"])
 
+    @cached_property
+    def _stretches(self) -> StretchEncoder:
+        return StretchEncoder(self._words.encode, self._words.may_cut)
+
 
 class _WordEncoder:
     """The shortcuts that a tokenizer's steps allow."""
@@ -125,7 +129,7 @@ class _WordEncoder:
         for token in self._added:
             for pair in pairwise(token):
                 may_cut[pair] = False
-        self.stretches = StretchEncoder(self._encode, may_cut)
+        self.may_cut = may_cut
 
     def folded(self, texts: pa.Array) -> pa.Array:
         """Remove differences in case and white space that the tokenizer ignores, unless an added token could care."""
@@ -137,7 +141,8 @@ class _WordEncoder:
             return texts
         return cut_bytes(np.frombuffer(folded, np.uint8), offsets, pa.string())
 
-    def _encode(self, stretches: pa.Array) -> pa.ListArray:
+    def encode(self, stretches: pa.Array) -> pa.ListArray:
+        """The ids of each stretch of text."""
         if self._byte_pairs is None:
             return self._by_library(stretches)
         is_plain = pc.match_substring_regex(stretches, PLAIN_WORD).to_numpy(zero_copy_only=False)

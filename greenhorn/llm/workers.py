@@ -1,7 +1,11 @@
-"""Handing a model to the Python workers once, instead of with every task."""
+"""Handing a model to the Python workers once, instead of with every task, and keeping the workers small."""
 
 from __future__ import annotations
 
+import ctypes
+import sys
+
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
@@ -14,6 +18,13 @@ def share[Model](spark: SparkSession, model: Model) -> Broadcast[Model]:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its tasks, and would keep the most that any one took."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 class _WithCode:
     def __init__(self, model: object):
         self._model = model
