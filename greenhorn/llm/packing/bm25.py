@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from greenhorn.llm.batches import count_pairs, offsets_of, rows_of
 
 # The usual BM25 constants: how quickly repeats of a term saturate, and how much a document's length counts.
 K1, B = 1.2, 0.75
+# Scores are whole numbers of this unit, so their sums are the same in any order.
+SCORE_UNIT = 2.0**-10
+# A list is unpacked into a row of a matrix if more than this share of all pairs of a seed and a document have its term.
+DENSE_SHARE = 1 / 600
+SEEDS_AT_ONCE = 256
+# How the arrays of an index are stored. A shard has fewer than 2^16 documents.
+STORED = {"starts": "<i4", "documents": "<u2", "impacts": "<u2"}
 
 
 @dataclass(frozen=True)
@@ -30,18 +40,79 @@ class CorpusStatistics:
         return self.rarities()[terms] * counts * (K1 + 1) / (counts + damping)
 
 
-class ShardIndex:
-    """For each term, the documents that have it and what it adds to their score."""
+class Queries(NamedTuple):
+    """The distinct ``terms`` of some seeds end to end, and the ``offsets`` of the seeds in them."""
 
-    def __init__(self, ids: np.ndarray, offsets: np.ndarray, corpus: CorpusStatistics):
-        self._size = len(offsets) - 1
-        terms, self._documents, counts = count_pairs(ids, rows_of(offsets))
-        self._scores = corpus.weights(terms, counts, np.diff(offsets)[self._documents])
-        self._starts = offsets_of(np.bincount(terms, minlength=len(corpus.documents_with))).tolist()
+    terms: np.ndarray
+    offsets: np.ndarray
 
-    def scores(self, seed: np.ndarray) -> np.ndarray:
-        """Every document's score for all distinct terms of a non-empty ``seed``."""
-        query = np.unique(seed).tolist()
-        postings = [slice(self._starts[term], self._starts[term + 1]) for term in query]
-        documents = np.concatenate([self._documents[span] for span in postings])
-        return np.bincount(documents, np.concatenate([self._scores[span] for span in postings]), self._size)
+
+class ShardIndex(NamedTuple):
+    """A posting list per term, from ``starts[term]`` on: the ``documents`` that have it, and its ``impacts`` on them."""
+
+    starts: np.ndarray
+    documents: np.ndarray
+    impacts: np.ndarray
+
+    @classmethod
+    def of(cls, ids: np.ndarray, offsets: np.ndarray, corpus: CorpusStatistics) -> ShardIndex:
+        """Invert documents that lie end to end in ``ids``."""
+        terms, documents, counts = count_pairs(ids, rows_of(offsets))
+        impacts = np.rint(corpus.weights(terms, counts, np.diff(offsets)[documents]) / SCORE_UNIT)
+        return cls(offsets_of(np.bincount(terms, minlength=len(corpus.documents_with))), documents, impacts)
+
+    @classmethod
+    def from_columns(cls, row: Mapping[str, pa.Scalar]) -> ShardIndex:
+        """Read what :meth:`as_columns` gave, without copying it."""
+        return cls(*(np.frombuffer(row[name].as_buffer(), kind) for name, kind in STORED.items()))
+
+    def as_columns(self) -> dict[str, bytes]:
+        """The values of a row that stores the index."""
+        return {name: values.astype(kind).tobytes() for (name, kind), values in zip(STORED.items(), self)}
+
+    def among(self, is_wanted: np.ndarray) -> ShardIndex:
+        """The index of only some documents, which are numbered anew."""
+        kept = np.flatnonzero(is_wanted[self.documents])
+        numbers = np.cumsum(is_wanted, dtype=np.int32) - 1
+        return ShardIndex(np.searchsorted(kept, self.starts), numbers[self.documents[kept]], self.impacts[kept])
+
+    def as_queries(self) -> Queries:
+        """All terms of each document."""
+        documents, terms, _ = count_pairs(self.documents, rows_of(self.starts))
+        return Queries(terms.astype(np.int32), offsets_of(np.bincount(documents)))
+
+    def scores(self, queries: Queries) -> Iterator[np.ndarray]:
+        """Every document's score, in a row per seed, for ``SEEDS_AT_ONCE`` seeds at a time.
+
+        Each seed walks the lists of its terms. Long lists that many seeds ask for are added up by a matrix product.
+        """
+        size, seeds, lengths = int(self.documents.max()) + 1, rows_of(queries.offsets), np.diff(self.starts)
+        pairs = np.bincount(queries.terms, minlength=len(lengths)) * lengths
+        is_dense = pairs > DENSE_SHARE * size * (len(queries.offsets) - 1)
+        dense, row_of = np.zeros((is_dense.sum(), size), np.float32), np.cumsum(is_dense) - 1
+        np.put(dense, *self._cells(np.flatnonzero(is_dense), np.arange(len(dense)) * size))
+
+        for first in range(0, len(queries.offsets) - 1, SEEDS_AT_ONCE):
+            block = queries.offsets[first : first + SEEDS_AT_ONCE + 1]
+            terms, rows = queries.terms[block[0] : block[-1]], seeds[block[0] : block[-1]] - first
+            asked, in_matrix = np.zeros((len(block) - 1, len(dense)), np.float32), is_dense[terms]
+            asked[rows[in_matrix], row_of[terms[in_matrix]]] = 1
+            scores = asked @ dense
+            np.add.at(scores.reshape(-1), *self._cells(terms[~in_matrix], rows[~in_matrix] * size))
+            yield scores
+
+    def _cells(self, terms: np.ndarray, row_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the postings of ``terms`` fall in a flat matrix with a row for each, and their impacts."""
+        lengths = self.starts[terms + 1] - self.starts[terms]
+        ends = offsets_of(lengths)
+        postings = np.repeat(self.starts[terms] - ends[:-1], lengths) + np.arange(ends[-1])
+        return np.repeat(row_starts, lengths) + self.documents[postings], self.impacts[postings].astype(np.float32)
+
+
+def best_of(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and the values of each row's ``count`` highest ``scores``, in order. Ties go to the earlier."""
+    shift = scores.shape[1].bit_length()
+    keys = np.arange(scores.shape[1]) - (scores.astype(np.int64) << shift)
+    keys.partition(count - 1)
+    best = np.sort(keys[:, :count])
+    return best & ((1 << shift) - 1), -(best >> shift)

@@ -1,147 +1,191 @@
-"""An exact BM25 search of all shards for many seeds at once.
+"""The rounds in which seeds search all shards and take their neighbours.
 
-Documents are numbered through the shards. Scores are whole numbers of ``SCORE_UNIT``, so their sums are exact in any
-order and every machine ranks alike.
+The first unused documents are a round's seeds. Their terms are broadcast, each shard answers with its best unused
+documents, and Spark merges the answers into a page per seed. The pages, whose total size is fixed, meet in one task, so
+that no neighbour is taken twice. What is placed, and what each document has left, are tables on shared storage.
+
+A document goes by the number of its shard, followed by ``POSITION_BITS`` of its position there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterable, Iterator
+from itertools import chain
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from greenhorn.llm.batches import count_pairs, cut_lists, flat_lists, offsets_of, rows_of
-from greenhorn.llm.packing.bm25 import CorpusStatistics
-from greenhorn.llm.workers import share
-
-# A row per shard: its first document's number, each document's tokens and number of terms, and those terms.
-INDEX = "first long, lengths binary, sizes binary, terms binary, weights binary"
-NUMBER = np.dtype("<i4")
-SCORE_UNIT = 2.0**-20
-# About this many neighbours of a seed come back from a search. A seed that needs more searches again.
-PAGE = 2048
-BLOCK_DOCUMENTS = 256
-# A term that more than this share of all pairs of a seed and a document have in common is cheaper in a dense product.
-DENSE_SHARE = 1 / 400
-
-
-class Neighbours(NamedTuple):
-    """Some ``documents`` with their ``scores`` for a seed. No unused document that is left out scores higher."""
-
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from greenhorn.llm.batches import cut_lists, flat_lists, offsets_of, rows_of
+from greenhorn.llm.packing.bm25 import SEEDS_AT_ONCE, STORED, Queries, ShardIndex, best_of
+from greenhorn.llm.packing.windows import Packing, Page, Placement, fill_windows
+from greenhorn.llm.workers import release_memory, share
+from greenhorn.session import cores
+from greenhorn.sources.scratch import Scratch
+
+log = logging.getLogger(__name__)
+
+# A row per shard, with the tokens that each document has ``left``, their sum, and how many documents are ``unused``.
+STOCK = "shard int, left binary, tokens long, unused long"
+INDEX = f"{STOCK}, {', '.join(f'{name} binary' for name in STORED)}"
+PAGES = "seed long, left int, everything boolean, documents array<long>, lefts array<int>"
+PLACEMENTS = ", ".join(f"{name} long" for name in Placement._fields)
+POSITION_BITS = 16
+LEFT = np.dtype("<i4")
+HIT = np.dtype([("position", "<u2"), ("score", "<i4"), ("left", LEFT)])
+# A shard returns this many documents beyond its fair share of a page.
+SPARE_HITS = 8
+# The stock of a shard takes some 32 KB at most. That of more shards is joined to the index by a shuffle.
+MAX_BROADCAST_SHARDS = 1000
+
+
+class _Seeds(NamedTuple):
     documents: np.ndarray
-    scores: np.ndarray
-
-
-def index_row(first: int, ids: np.ndarray, offsets: np.ndarray, corpus: CorpusStatistics) -> pa.Table:
-    """The row of ``INDEX`` for a shard whose documents lie end to end in ``ids``."""
-    documents, terms, counts = count_pairs(rows_of(offsets), ids)
-    lengths = np.diff(offsets)
-    weights = np.ceil(corpus.weights(terms, counts, lengths[documents]) / SCORE_UNIT)
-    columns = {"lengths": lengths, "sizes": np.bincount(documents), "terms": terms, "weights": weights}
-    return pa.table({"first": [first], **{name: [each.astype(NUMBER).tobytes()] for name, each in columns.items()}})
-
-
-class CorpusIndex:
-    """The stored rows of ``INDEX``, and the ``lengths`` of all documents."""
-
-    def __init__(self, shards: DataFrame, corpus: CorpusStatistics):
-        self._shards, self._corpus = shards, corpus
-        lengths = shards.select("first", "lengths").toArrow().sort_by("first")["lengths"]
-        self.lengths = np.concatenate([_numbers(each) for each in lengths])
-
-    def search(self, seeds: np.ndarray, unused: np.ndarray) -> list[Neighbours]:
-        """For each of some distinct ``seeds``, the best of all documents that are marked as ``unused``."""
-        query = _Query(*self._terms_of(seeds), self._corpus)
-        asked, fraction = share(self._shards.sparkSession, (query, unused)), PAGE / unused.sum()
-
-        def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            query, unused = asked.value
-            for first, sizes, terms, weights in _rows(batches):
-                is_open = unused[first : first + len(sizes)]
-                documents, kept = first + np.flatnonzero(is_open), np.repeat(is_open, sizes)
-                if not len(documents):
-                    continue
-                count = min(len(documents), int(fraction * len(documents)) + 8)
-                places, scores = query.best(terms[kept], weights[kept], offsets_of(sizes[is_open]), count)
-                found = {"documents": [documents[places].tobytes()], "scores": [scores.tobytes()]}
-                yield pa.record_batch({"first": [first], "has_more": [count < len(documents)], **found})
-
-        ranked = "first long, has_more boolean, documents binary, scores binary"
-        pages = self._shards.drop("lengths").mapInArrow(rank, ranked).toArrow().sort_by("first")
-        asked.destroy()
-        documents, scores = (
-            [_numbers(page, np.int64).reshape(len(seeds), -1) for page in pages[name]]
-            for name in ("documents", "scores")
-        )
-        # Below the last score of a shard that has more, that shard may hold a better document.
-        lasts = [page[:, -1] for page, has_more in zip(scores, pages["has_more"].to_pylist()) if has_more]
-        floors = np.max([np.zeros(len(seeds), np.int64), *lasts], axis=0)
-        merged = zip(np.hstack(documents), np.hstack(scores), floors)
-        return [Neighbours(found[score >= floor], score[score >= floor]) for found, score, floor in merged]
-
-    def _terms_of(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for first, sizes, terms in _rows(batches):
-                here = np.flatnonzero((seeds >= first) & (seeds < first + len(sizes)))
-                lists = cut_lists(terms, offsets_of(sizes))
-                yield pa.record_batch({"seed": here, "terms": lists.take(seeds[here] - first)})
-
-        found = self._shards.select("first", "sizes", "terms").mapInArrow(fetch, "seed long, terms array<int>")
-        return flat_lists(found.toArrow().sort_by("seed")["terms"].combine_chunks())
-
-
-class _Query:
-    """All terms of some seeds: the common ones as a matrix, and for each other one the seeds that have it."""
-
-    def __init__(self, terms: np.ndarray, offsets: np.ndarray, corpus: CorpusStatistics):
-        seeds, self._size = rows_of(offsets), len(offsets) - 1
-        seeds_with = np.bincount(terms, minlength=len(corpus.documents_with))
-        is_dense = seeds_with * corpus.documents_with > DENSE_SHARE * self._size * corpus.documents
-        # All other terms share column 0, which no seed asks for.
-        self._columns, dense = np.cumsum(is_dense) * is_dense, is_dense[terms]
-        self._matrix = np.zeros((self._size, is_dense.sum() + 1), bool)
-        self._matrix[seeds[dense], self._columns[terms[dense]]] = True
-        self._seeds, self._counts = count_pairs(terms[~dense], seeds[~dense])[1], seeds_with * ~is_dense
-        self._starts = offsets_of(self._counts)
-
-    def best(
-        self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, count: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Per seed, the positions and scores of its ``count`` best documents in order; ties go to the earlier."""
-        size, matrix = len(offsets) - 1, self._matrix.astype(float)
-        keys, shift = np.empty((self._size, size), np.int64), size.bit_length()
-        for first in range(0, size, BLOCK_DOCUMENTS):
-            block = offsets[first : first + BLOCK_DOCUMENTS + 1]
-            span = slice(block[0], block[-1])
-            keys[:, first : first + BLOCK_DOCUMENTS] = self._scores(matrix, terms[span], weights[span], block)
-        keys <<= shift
-        np.subtract(np.arange(size), keys, out=keys)
-        keys.partition(count - 1)
-        best = np.sort(keys[:, :count])
-        return best & ((1 << shift) - 1), -(best >> shift)
-
-    def _scores(self, matrix: np.ndarray, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        documents, size = rows_of(offsets), len(offsets) - 1
-        dense = np.zeros((size, matrix.shape[1]))
-        dense[documents, self._columns[terms]] = weights
-        scores = matrix @ dense.T
-        rare = np.flatnonzero(self._counts[terms])
-        counts = self._counts[terms[rare]]
-        ends = offsets_of(counts)
-        seeds = self._seeds[np.repeat(self._starts[terms[rare]] - ends[:-1], counts) + np.arange(ends[-1])]
-        cells = seeds * size + np.repeat(documents[rare], counts)
-        np.add.at(scores.reshape(-1), cells, np.repeat(weights[rare].astype(float), counts))
-        return scores
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    left: np.ndarray
+    queries: Queries
+
+
+def stock_row(shard: int, left: np.ndarray) -> dict[str, pa.Array]:
+    """The columns of ``STOCK`` for one shard."""
+    counts = {"left": left.astype(LEFT).tobytes(), "tokens": int(left.sum()), "unused": int(np.count_nonzero(left))}
+    return {"shard": pa.array([shard], pa.int32()), **{name: pa.array([value]) for name, value in counts.items()}}
+
+
+def positions_of(placements: pa.Table) -> np.ndarray:
+    """The position of each placement's document in its shard."""
+    return placements["document"].to_numpy() & ((1 << POSITION_BITS) - 1)
+
+
+def by_shard(rows: DataFrame, tasks: int) -> GroupedData:
+    """Group the rows of shards, or placements by their document's shard, and deal the groups to ``tasks``."""
+    if "shard" not in rows.columns:
+        rows = rows.withColumn("shard", F.shiftright("document", POSITION_BITS).cast("int"))
+    return rows.repartitionById(tasks, "shard").groupBy("shard")
+
+
+def place_documents(index: DataFrame, packing: Packing, scratch: Scratch) -> DataFrame:
+    """The stored ``PLACEMENTS`` of all tokens of a stored ``INDEX``.
+
+    If most seeds of a round find their pages used up by others, the next round has fewer seeds with longer pages.
+    """
+    spark, stock = index.sparkSession, index.drop(*STORED)
+    placed, paths, wanted, earlier, corpus_tokens = spark.read.schema(PLACEMENTS), [], packing.seeds, [], 0
+    with Scratch(spark) as work:
+        while (this := _Round(index, stock, packing)).unused:
+            seeds = this.first_unused(min(2 * wanted, packing.seeds))
+            waiting = np.isin(earlier, seeds["document"]).mean() if len(earlier) else 0
+            wanted = max(wanted // 2, 1) if waiting > 1 / 2 else wanted if waiting > 1 / 8 else len(seeds)
+            seeds, corpus_tokens = seeds.slice(0, wanted), corpus_tokens or this.tokens
+
+            paths.append(scratch.folder("placements"))
+            this.write_placements(seeds, (corpus_tokens - this.tokens) // packing.window, paths[-1])
+            stock, earlier = work.keep(this.stock_after(placed.parquet(paths[-1])), "stock"), seeds["document"]
+            log.info("round %d: %d seeds searched %d unused documents", len(paths), len(seeds), this.unused)
+    return placed.parquet(*paths)
+
+
+class _Round:
+    """The shards that still have unused documents, with their index and their stock."""
+
+    def __init__(self, index: DataFrame, stock: DataFrame, packing: Packing):
+        self._packing, self._stock = packing, stock.where(F.col("unused") > 0)
+        totals = self._stock.agg(F.count("*"), F.min("shard"), F.sum("unused"), F.sum("tokens"))
+        self._shards, first, self.unused, self.tokens = totals.first()
+        marked = F.broadcast(self._stock) if self._shards <= MAX_BROADCAST_SHARDS else self._stock
+        self._open = index.where(F.col("shard") >= first).select("shard", *STORED).join(marked, "shard")
+
+    def first_unused(self, count: int) -> pa.Table:
+        """The first ``count`` unused documents, with the tokens that each has ``left`` and all its ``terms``."""
+        quotas = {}
+        for shard, unused in self._stock.select("shard", "unused").orderBy("shard").take(count):
+            if count > 0:
+                quotas[shard], count = count, count - unused
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, left, index in _unpacked(batches):
+                is_seed = (left > 0) & (np.cumsum(left > 0) <= quotas[shard])
+                documents, terms = (shard << POSITION_BITS) + np.flatnonzero(is_seed), index.among(is_seed).as_queries()
+                yield pa.record_batch({"document": documents, "left": left[is_seed], "terms": cut_lists(*terms)})
+
+        first_shards = self._open.where(F.col("shard") <= max(quotas))
+        found = first_shards.mapInArrow(look_up, "document long, left int, terms array<int>")
+        return found.toArrow().sort_by("document")
+
+    def write_placements(self, seeds: pa.Table, first_sequence: int, path: str) -> None:
+        """Search for the ``seeds``, and store what their windows take."""
+        packing, queries = self._packing, Queries(*flat_lists(seeds["terms"].combine_chunks()))
+        shared = share(self._open.sparkSession, _Seeds(seeds["document"].to_numpy(), seeds["left"].to_numpy(), queries))
+
+        def fill(pages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            placements = np.array(list(fill_windows(_as_pages(pages), first_sequence, packing)), np.int64)
+            yield pa.record_batch(list(placements.reshape(-1, len(Placement._fields)).T), Placement._fields)
+
+        pages = self._pages(shared, len(seeds)).repartition(1).sortWithinPartitions("seed")
+        pages.mapInArrow(fill, PLACEMENTS).write.parquet(path)
+        shared.destroy()
+
+    def stock_after(self, placements: DataFrame) -> DataFrame:
+        """The rows of ``STOCK`` without what is placed."""
+
+        def deduct(stock: pa.Table, placed: pa.Table) -> pa.Table:
+            left = np.frombuffer(stock["left"][0].as_buffer(), LEFT).copy()
+            np.subtract.at(left, positions_of(placed), placed["length"].to_numpy())
+            return pa.table(stock_row(stock["shard"][0].as_py(), left))
+
+        tasks = min(self._shards, cores(placements.sparkSession))
+        return by_shard(self._stock, tasks).cogroup(by_shard(placements, tasks)).applyInArrow(deduct, STOCK)
+
+    def _pages(self, shared: Broadcast[_Seeds], seeds: int) -> DataFrame:
+        """Each seed's best unused documents. A lone seed gets enough of them to fill any window."""
+        spare = max(SPARE_HITS, self._packing.window // seeds)
+        depth, unused = max(self._packing.neighbours // seeds, spare), self.unused
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, left, index in _unpacked(batches):
+                positions = np.flatnonzero(left)
+                count = min(ceil(depth * len(positions) / unused) + spare, len(positions))
+                for block, scores in enumerate(index.among(left > 0).scores(shared.value.queries)):
+                    best, scores = best_of(scores, count)
+                    hits = np.rec.fromarrays([positions[best], scores, left[positions[best]]], HIT).tobytes()
+                    answer = {"shard": [shard], "more": [count < len(positions)], "hits": [hits]}
+                    yield pa.record_batch({"block": np.int32([block]), **answer})
+            release_memory()
+
+        answers = self._open.mapInArrow(search, "block int, shard long, more boolean, hits binary")
+        blocks = answers.repartitionById(ceil(seeds / SEEDS_AT_ONCE), "block").groupBy("block")
+        return blocks.applyInArrow(lambda answered: _merged(answered, shared.value, depth), PAGES)
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, ShardIndex]]:
     for batch in batches:
-        for first, *packed in zip(*batch.columns):
-            yield first.as_py(), *map(_numbers, packed)
-
-
-def _numbers(packed: pa.BinaryScalar, kind: np.dtype = NUMBER) -> np.ndarray:
-    return np.frombuffer(packed.as_buffer(), kind)
+        for row in batch.to_struct_array():
+            yield row["shard"].as_py(), np.frombuffer(row["left"].as_buffer(), LEFT), ShardIndex.from_columns(row)
+
+
+def _merged(answers: pa.Table, seeds: _Seeds, depth: int) -> pa.Table:
+    """The pages of one block of seeds. A page ends at the first hit that is the last from a shard which has more."""
+    answers, first = answers.sort_by("shard"), answers["block"][0].as_py() * SEEDS_AT_ONCE
+    own, left = (values[first : first + SEEDS_AT_ONCE] for values in (seeds.documents, seeds.left))
+    parts = [np.frombuffer(hits.as_buffer(), HIT).reshape(len(own), -1) for hits in answers["hits"]]
+    hits, borders = np.hstack(parts), offsets_of([part.shape[1] for part in parts])
+    order = np.argsort(-hits["score"], axis=1, kind="stable")[:, :depth]
+    ends_page = np.isin(order, borders[1:][answers["more"].to_numpy()] - 1)
+    is_listed = np.cumsum(ends_page, axis=1) == ends_page
+
+    listed, offsets = np.take_along_axis(hits, order, axis=1)[is_listed], offsets_of(is_listed.sum(axis=1))
+    shards = answers["shard"].to_numpy()[rows_of(borders)[order[is_listed]]]
+    everything = np.full(len(own), borders[-1] <= depth and not any(answers["more"].to_pylist()))
+    neighbours = {"documents": (shards << POSITION_BITS) + listed["position"], "lefts": listed["left"].copy()}
+    lists = {name: cut_lists(values, offsets) for name, values in neighbours.items()}
+    return pa.table({"seed": own, "left": left, "everything": everything, **lists})
+
+
+def _as_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[Page]:
+    for page in chain.from_iterable(batch.to_struct_array() for batch in batches):
+        neighbours = zip(*(page[name].values.to_numpy().tolist() for name in ("documents", "lefts")))
+        yield Page(chain([(page["seed"].as_py(), page["left"].as_py())], neighbours), page["everything"].as_py())

@@ -6,9 +6,7 @@ from the data alone, and any cluster gives the same sequences.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import reduce
-from itertools import batched
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +15,16 @@ from pyspark.sql import functions as F
 
 from greenhorn.llm.batches import bounded_slices, count_pairs, cut_bytes, flat_bytes, offsets_of, rows_of
 from greenhorn.llm.documents import spread_if_small, texts_of
-from greenhorn.llm.packing.bm25 import CorpusStatistics
-from greenhorn.llm.packing.search import INDEX, CorpusIndex, index_row
-from greenhorn.llm.packing.windows import Packing, Placement, fill_windows, fill_windows_together
+from greenhorn.llm.joins import broadcast_if_few
+from greenhorn.llm.packing.bm25 import CorpusStatistics, ShardIndex
+from greenhorn.llm.packing.search import INDEX, by_shard, place_documents, positions_of, stock_row
+from greenhorn.llm.packing.windows import Packing
 from greenhorn.llm.tokenizer import TextTokenizer
-from greenhorn.llm.workers import share
+from greenhorn.llm.workers import release_memory, share
 from greenhorn.sources.scratch import Scratch
 
-PLACEMENTS_PER_WRITE = 1 << 18
 # A document weighs at least this share of a shard, which bounds a shard's documents too.
-DOCUMENTS_PER_SHARD = 1 << 14
+DOCUMENTS_PER_SHARD = 1 << 13
 OUTPUT_ID = np.dtype("<u4")
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -37,42 +35,29 @@ def pack_documents(
     """Cut each whole ``text``, followed by ``end_id``, into pieces that fill sequences without gaps.
 
     Returns per piece its ``doc_id``, its ``start`` and ``length`` in the document's ``doc_tokens`` tokens, its
-    ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian unsigned 32-bit integers. Each input row is
-    packed once, also if it is repeated or its id is null. A null or empty text is the end id alone.
+    ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian unsigned 32-bit integers.
+
+    A sequence opens with a seed, which asks with all its terms, and goes on with the documents that score highest among
+    all that earlier sequences have left. Seeds take turns by a hash of their row, and a tie goes to the earlier turn.
+
+    Each input row is packed once, also if it is repeated or its id is null. A null or empty text is the end id alone,
+    and an empty table gives no pieces. A text of any length that fits in a row is cut into as many windows as it takes.
     """
-    vocabulary = max(tokenizer.size, end_id + 1)
+    spark, vocabulary = docs.sparkSession, max(tokenizer.size, end_id + 1)
     stored_id = np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
-    encoded = scratch.keep(_encode(docs, tokenizer, end_id, stored_id), "token_ids")
+    encoded = _encode(docs, tokenizer, end_id, stored_id, scratch)
     sharded, shards, documents, tokens = _with_shards(encoded, packing.shard_tokens)
-    statistics = CorpusStatistics(documents, tokens, _documents_with(encoded, vocabulary, stored_id))
-    corpus = share(docs.sparkSession, statistics)
-    by_shard = sharded.repartitionById(shards, "shard").groupBy("shard")
-
-    def pack(shard: pa.Table) -> pa.Table:
-        doc_ids, ids, offsets = _laid_out(shard, stored_id)
-        return _pieces(doc_ids, ids, offsets, _as_table(fill_windows(ids, offsets, corpus.value, packing)))
-
-    if shards == 1:
-        return by_shard.applyInArrow(pack, PIECES)
+    corpus = share(spark, CorpusStatistics(documents, tokens, _documents_with(encoded, vocabulary, stored_id)))
 
-    sizes = dict(sharded.groupBy("shard").count().collect())
-    firsts = offsets_of([sizes.get(shard, 0) for shard in range(shards)])
-
-    def build(shard: pa.Table) -> pa.Table:
+    def invert(shard: pa.Table) -> pa.Table:
         _, ids, offsets = _laid_out(shard, stored_id)
-        return index_row(firsts[shard["shard"][0].as_py()], ids, offsets, corpus.value)
-
-    def store(placements: Iterable[Placement]) -> DataFrame:
-        placed = _as_table(placements)
-        numbers = placed["document"].to_numpy()
-        homes = (np.searchsorted(firsts, numbers, "right") - 1).astype(np.int32)
-        placed = placed.set_column(0, "document", [numbers - firsts[homes]]).append_column("home", [homes])
-        return scratch.keep(docs.sparkSession.createDataFrame(placed), "placements")
-
-    with Scratch(docs.sparkSession) as work:
-        index = CorpusIndex(work.keep(by_shard.applyInArrow(build, INDEX), "bm25_index"), statistics)
-        parts = [store(part) for part in batched(fill_windows_together(index, packing), PLACEMENTS_PER_WRITE)]
-    both = by_shard.cogroup(reduce(DataFrame.union, parts).repartitionById(shards, "home").groupBy("home"))
+        lists = {name: [value] for name, value in ShardIndex.of(ids, offsets, corpus.value).as_columns().items()}
+        return pa.table(stock_row(shard["shard"][0].as_py(), np.diff(offsets)) | lists)
+
+    with Scratch(spark) as work:
+        index = work.keep(by_shard(sharded, shards).applyInArrow(invert, INDEX), "bm25_index")
+        corpus.destroy()
+        both = by_shard(sharded, shards).cogroup(by_shard(place_documents(index, packing, scratch), shards))
     return both.applyInArrow(lambda shard, placed: _pieces(*_laid_out(shard, stored_id), placed), PIECES)
 
 
@@ -90,7 +75,8 @@ def assemble_sequences(pieces: DataFrame, *, pad_id: int, window: int = Packing.
     return sequences.select("sequence_id", "n_tokens", offsets, padded.alias("ids"))
 
 
-def _encode(docs: DataFrame, tokenizer: TextTokenizer, end_id: int, stored_id: np.dtype) -> DataFrame:
+def _encode(docs: DataFrame, tokenizer: TextTokenizer, end_id: int, stored_id: np.dtype, scratch: Scratch) -> DataFrame:
+    """The stored ``ids`` of each document, with their number of ``tokens`` and a number for the ``row``."""
     shared = share(docs.sparkSession, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,44 +86,49 @@ def _encode(docs: DataFrame, tokenizer: TextTokenizer, end_id: int, stored_id: n
             packed = cut_bytes(ids, offsets * ids.itemsize, pa.binary())
             yield pa.record_batch([batch["doc_id"], np.diff(offsets), packed], ["doc_id", "tokens", "ids"])
 
-    return spread_if_small(texts_of(docs)).mapInArrow(encode, "doc_id long, tokens long, ids binary")
+    encoded = spread_if_small(texts_of(docs)).mapInArrow(encode, "doc_id long, tokens long, ids binary")
+    stored = scratch.keep(encoded.withColumn("row", F.monotonically_increasing_id()), "token_ids")
+    shared.destroy()
+    return stored
 
 
 def _with_shards(encoded: DataFrame, shard_tokens: int) -> tuple[DataFrame, int, int, int]:
-    """The documents with their ``shard``, and the numbers of shards, documents and tokens.
+    """The documents with their ``turn`` and ``shard``, and the numbers of shards, documents and tokens.
 
-    Documents are dealt by a hash, so that every shard holds about the same share of any seed's neighbours.
+    A shard is a range of turns, so every shard holds about the same share of any seed's neighbours. Rows that share an
+    id and a length are told apart by their number, which spreads even a huge group of repeated rows.
     """
     weight = F.greatest("tokens", F.lit(shard_tokens // DOCUMENTS_PER_SHARD))
     weights, documents, tokens = encoded.agg(F.sum(weight), F.count("*"), F.sum("tokens")).first()
     shards = max(1, -(-(weights or 0) // shard_tokens))
-    shard = F.pmod(F.xxhash64("doc_id", "tokens"), F.lit(shards)).cast("int")
-    return encoded.select(shard.alias("shard"), "doc_id", "ids"), shards, documents, tokens or 0
+    keyed = encoded.withColumn("key", F.xxhash64("doc_id", "tokens"))
+    repeated = broadcast_if_few(keyed.groupBy("key").count().where(F.col("count") > 1))
+    turn = F.xxhash64("key", F.when(F.col("count") > 1, F.col("row")))
+    shard = F.least(F.floor((F.col("turn") / 2.0**64 + 0.5) * shards), F.lit(shards - 1)).cast("int").alias("shard")
+    placed = keyed.join(repeated, "key", "left").withColumn("turn", turn).select(shard, "turn", "doc_id", "ids")
+    return placed, shards, documents, tokens or 0
 
 
 def _laid_out(shard: pa.Table, stored_id: np.dtype) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray]:
-    """A shard's documents in a fixed order: each ``doc_id``, their ids end to end, and their offsets in those."""
-    shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
+    """A shard's documents in order of their turns: each ``doc_id``, their ids end to end, and their offsets in those."""
+    release_memory()
+    shard = shard.sort_by([("turn", "ascending"), ("doc_id", "ascending"), ("ids", "ascending")])
     return shard["doc_id"], *_flat_ids(shard["ids"].combine_chunks(), stored_id)
 
 
-def _as_table(placements: Iterable[Placement]) -> pa.Table:
-    return pa.table(dict(zip(Placement._fields, np.array(list(placements)).T)))
-
-
 def _pieces(doc_ids: pa.ChunkedArray, ids: np.ndarray, offsets: np.ndarray, placements: pa.Table) -> pa.Table:
     """The rows of ``PIECES`` for the placements of a shard's documents."""
-    document, start, length, sequence, offset = (placements[name].to_numpy() for name in Placement._fields)
-    spans = zip((offsets[document] + start).tolist(), length.tolist())
+    document, left, length = positions_of(placements), placements["left"].to_numpy(), placements["length"].to_numpy()
+    spans = zip((offsets[document + 1] - left).tolist(), length.tolist())
     placed = np.concatenate([ids[first : first + count] for first, count in spans], dtype=OUTPUT_ID)
     return pa.table(
         {
             "doc_id": doc_ids.take(document),
-            "start": start,
+            "start": np.diff(offsets)[document] - left,
             "length": length,
             "doc_tokens": np.diff(offsets)[document],
-            "sequence_id": sequence,
-            "offset": offset,
+            "sequence_id": placements["sequence"],
+            "offset": placements["offset"],
             "ids": cut_bytes(placed, offsets_of(length) * OUTPUT_ID.itemsize, pa.binary()),
         }
     )

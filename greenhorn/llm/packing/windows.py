@@ -2,36 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 from typing import NamedTuple
 
-import numpy as np
-
-from greenhorn.llm.packing.bm25 import CorpusStatistics, ShardIndex
-from greenhorn.llm.packing.search import CorpusIndex
-
-# How many windows are filled side by side at most, and how many of the corpus's windows there are to each of them.
-OPEN_WINDOWS, WINDOWS_PER_OPEN = 1024, 16
-
 
 @dataclass(frozen=True)
 class Packing:
     """How documents are packed.
 
-    ``window`` is a full sequence's number of tokens, and ``shard_tokens`` about that of a shard. A seed asks for
-    neighbours with all of its terms. What is left of the corpus after its last full window is one short sequence, or
-    with ``split_tail`` several whose lengths are powers of two and so need no padding.
+    Attributes:
+        window: A full sequence's number of tokens.
+        shard_tokens: About the tokens of one shard of the index.
+        split_tail: Whether what is left after the last full window becomes several sequences whose lengths are powers
+            of two, and so need no padding, or else one.
+        seeds: How many seeds search the index together at most.
+        neighbours: How many neighbours they get in all.
     """
 
     window: int = 4096
     shard_tokens: int = 1 << 22
     split_tail: bool = True
+    seeds: int = 2048
+    neighbours: int = 1 << 21
 
     def __post_init__(self):
-        if min(self.window, self.shard_tokens) < 1:
-            raise ValueError("window and shard_tokens must be positive")
+        if min(self.window, self.shard_tokens, self.seeds, self.neighbours) < 1:
+            raise ValueError("window, shard_tokens, seeds and neighbours must be positive")
 
     def sequence_lengths(self, tokens: int) -> Iterator[int]:
         """The lengths of the sequences that hold this many tokens."""
@@ -41,92 +39,52 @@ class Packing:
         yield from filter(None, parts)
 
 
+class Page(NamedTuple):
+    """A seed and then its best neighbours, as pairs of a document and its tokens left. It may list ``everything``."""
+
+    documents: Iterable[tuple[int, int]]
+    everything: bool
+
+
 class Placement(NamedTuple):
-    """``length`` tokens of a ``document`` from its ``start``, at ``offset`` of a ``sequence``."""
+    """The first ``length`` of the tokens that a ``document`` had ``left``, at ``offset`` of a ``sequence``."""
 
     document: int
-    start: int
+    left: int
     length: int
     sequence: int
     offset: int
 
 
-def fill_windows(
-    ids: np.ndarray, offsets: np.ndarray, corpus: CorpusStatistics, packing: Packing
-) -> Iterator[Placement]:
-    """Place every token of non-empty documents that lie end to end in ``ids``.
+def fill_windows(pages: Iterable[Page], sequence: int, packing: Packing) -> Iterator[Placement]:
+    """Let each seed that is still unused take its best unused neighbours until its window is full.
 
-    A window starts with a seed and takes the seed's best unused neighbours until it is full; ties go to the earlier
-    document. The rest of the document that overflows is the next seed, or else the first unused document is.
-    """
-    index, lengths = ShardIndex(ids, offsets, corpus), np.diff(offsets).tolist()
-    penalties = np.zeros(len(lengths))
-    document = left = 0
-    for sequence, room in enumerate(packing.sequence_lengths(len(ids))):
-        scores, offset = penalties, 0
-        while offset < room:
-            if not left:
-                document = int(scores.argmax())
-                scores[document] = penalties[document] = -np.inf
-                left = lengths[document]
-            length = min(left, room - offset)
-            yield Placement(document, lengths[document] - left, length, sequence, offset)
-            if offset == 0 and length < room:
-                scores = index.scores(ids[offsets[document] : offsets[document + 1]]) + penalties
-            left, offset = left - length, offset + length
-
-
-def fill_windows_together(index: CorpusIndex, packing: Packing) -> Iterator[Placement]:
-    """Place every token of a corpus of several shards, with one search of all shards for many open windows.
-
-    The windows take turns, and each takes its seed's best neighbours among all documents that are unused by then.
-    Seeds are chosen as in :func:`fill_windows`. A window whose results run out stays open for the next search. Those
-    that are open when no document is left are joined end to end.
+    The last one is cut. As many full windows of it as there are follow, and its rest stays unused. A seed whose page
+    runs out stays unused too, unless it has reached the end of the corpus. Windows are numbered from ``sequence`` on.
     """
-    window, unused = packing.window, np.ones(len(index.lengths), bool)
-    fresh = (document for document in range(len(unused)) if unused[document])
-    width = min(OPEN_WINDOWS, int(index.lengths.sum()) // (window * WINDOWS_PER_OPEN) + 1)
-    opened: list[list[Placement]] = [[] for _ in range(width)]
-    sequence = 0
-
-    def place(pieces: list[Placement], document: int) -> Iterator[Placement]:
-        """Add a document to an open window, and give out the pieces of the windows that it fills."""
-        nonlocal sequence
-        unused[document], start, end = False, 0, int(index.lengths[document])
-        while start < end:
-            offset = pieces[-1].offset + pieces[-1].length if pieces else 0
-            length = min(end - start, window - offset)
-            pieces.append(Placement(document, start, length, -1, offset))
-            start += length
-            if offset + length == window:
-                yield from (piece._replace(sequence=sequence) for piece in pieces)
-                pieces.clear()
-                sequence += 1
-
-    while True:
-        for pieces in opened:
-            while not pieces and (seed := next(fresh, None)) is not None:
-                yield from place(pieces, seed)
-        if not unused.any():
-            break
-        found = index.search(np.array([pieces[0].document for pieces in opened]), unused)
-        for pieces, (documents, scores) in zip(opened, found):
-            is_free, before = unused[documents], sequence
-            for document in documents[is_free][np.argsort(-scores[is_free], kind="stable")]:
-                yield from place(pieces, int(document))
-                if sequence > before:
-                    break
-    yield from _joined([piece for pieces in opened for piece in pieces], sequence, packing)
-
-
-def _joined(pieces: list[Placement], first_sequence: int, packing: Packing) -> Iterator[Placement]:
-    waiting = pieces[::-1]
-    for sequence, room in enumerate(packing.sequence_lengths(sum(piece.length for piece in pieces)), first_sequence):
-        offset = 0
-        while offset < room:
-            piece = waiting.pop()
-            length = min(piece.length, room - offset)
-            yield Placement(piece.document, piece.start, length, sequence, offset)
-            if length < piece.length:
-                waiting.append(piece._replace(start=piece.start + length, length=piece.length - length))
-            offset += length
+    left: dict[int, int] = {}
+    for page in pages:
+        chosen, tokens = _choose(page, left, packing.window)
+        left |= chosen
+        documents = iter(chosen)
+        document = next(documents, None)
+        for room in packing.sequence_lengths(tokens):
+            offset = 0
+            while offset < room:
+                document = document if left[document] else next(documents)
+                length = min(left[document], room - offset)
+                yield Placement(document, left[document], length, sequence, offset)
+                left[document], offset = left[document] - length, offset + length
+            sequence += 1
+
+
+def _choose(page: Page, left: dict[int, int], window: int) -> tuple[dict[int, int], int]:
+    """The documents that a seed's windows take from, with what they have left, and how many tokens they take."""
+    chosen, tokens, goal = {}, 0, None
+    for document, before in page.documents:
+        if document not in chosen and (available := left.get(document, before)):
+            chosen[document], tokens = available, tokens + available
+        goal = -(-tokens // window) * window if goal is None else goal
+        if tokens >= goal:
+            return chosen, tokens - tokens % window
+    return chosen, tokens * page.everything

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+import math
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from greenhorn.llm import queries
 from greenhorn.llm.batches import offsets_of
 from greenhorn.llm.packing import Packing, assemble_sequences, pack_documents
-from greenhorn.llm.packing.bm25 import CorpusStatistics, ShardIndex
-from greenhorn.llm.packing.search import INDEX, SCORE_UNIT, CorpusIndex, index_row
-from greenhorn.llm.packing.windows import fill_windows
+from greenhorn.llm.packing.bm25 import SCORE_UNIT, CorpusStatistics, ShardIndex
+from greenhorn.llm.packing.windows import Page, fill_windows
 from tests.llm.texts import ODD_ROWS, ODD_TEXTS, prose
 
 END = 2
@@ -46,37 +46,52 @@ def sequence_lengths(pieces: list) -> list[int]:
     return [sum(piece.length for piece in group) for group in in_order(pieces, "sequence_id", "offset").values()]
 
 
-def end_to_end(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return np.concatenate(documents), offsets_of([len(each) for each in documents])
+def index_of(documents: list, corpus: CorpusStatistics) -> ShardIndex:
+    return ShardIndex.of(np.concatenate(documents), offsets_of([len(each) for each in documents]), corpus)
 
 
-def statistics_of(documents: list[np.ndarray]) -> CorpusStatistics:
-    documents_with = np.bincount(np.concatenate([np.unique(each) for each in documents]))
-    return CorpusStatistics(len(documents), sum(map(len, documents)), documents_with)
+def all_scores(index: ShardIndex) -> np.ndarray:
+    return np.vstack(list(index.scores(index.as_queries()))) * SCORE_UNIT
 
 
-def test_scores_follow_the_bm25_formula():
-    documents = [[0, 0, 1], [0, 2, 2, 2, 3], [1, 1], [3]]
-    ids, offsets = np.concatenate(documents), offsets_of([len(each) for each in documents])
-    index = ShardIndex(ids, offsets, CorpusStatistics(10, 40, np.array([2, 5, 1, 9])))
+def brute_force_scores(documents: list[list[int]]) -> np.ndarray:
+    """BM25 with each document as the query in turn, from the formula. A term's share is rounded as in the index."""
+    counts, mean = [Counter(each) for each in documents], sum(map(len, documents)) / len(documents)
+    holders = Counter(term for each in counts for term in each)
 
-    def score(document: list[int], term: int, holders: int) -> float:
-        count, rarity = document.count(term), np.log(1 + (10 - holders + 0.5) / (holders + 0.5))
-        return rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(document) / 4))
+    def share(term: int, count: int, length: int) -> float:
+        rarity = math.log(1 + (len(documents) - holders[term] + 0.5) / (holders[term] + 0.5))
+        return round(rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * length / mean)) / SCORE_UNIT) * SCORE_UNIT
 
-    expected = [score(document, 0, 2) + score(document, 1, 5) for document in documents]
-    assert index.scores(np.array(documents[0])) == pytest.approx(expected)
+    shares = [{term: share(term, count, each.total()) for term, count in each.items()} for each in counts]
+    return np.array([[sum(each[term] for term in each.keys() & seed) for each in shares] for seed in counts])
+
+
+def test_scores_of_short_and_long_lists_follow_the_bm25_formula():
+    pick = np.random.default_rng(1)
+    documents = [(pick.zipf(1.2, pick.integers(1, 60)) % 3000).tolist() for _ in range(400)]
+    holders = np.bincount([term for each in documents for term in set(each)])
+    index = index_of(documents, CorpusStatistics(len(documents), sum(map(len, documents)), holders))
+    assert np.array_equal(all_scores(index), brute_force_scores(documents))
 
 
 def test_many_common_terms_of_a_seed_outweigh_a_few_rare_ones():
     documents = [np.arange(100), np.arange(25), np.arange(25, 100)]
-    ids, offsets = np.concatenate(documents), offsets_of([len(each) for each in documents])
-    corpus = CorpusStatistics(1000, 70_000, np.repeat([2, 3], [25, 75]))
-    placed = fill_windows(ids, offsets, corpus, Packing(window=200))
-    assert [piece.document for piece in placed] == [0, 2, 1]
+    scores = all_scores(index_of(documents, CorpusStatistics(1000, 70_000, np.repeat([2, 3], [25, 75]))))
+    assert np.argsort(-scores[0]).tolist() == [0, 2, 1]
+
 
+def test_a_rest_stays_unused_and_a_seed_waits_if_its_page_runs_out():
+    pages = [
+        Page([(1, 3), (2, 15), (3, 2)], everything=False),
+        Page([(3, 2), (1, 3), (2, 15)], everything=False),
+        Page([(4, 9), (2, 15), (4, 9), (3, 2)], everything=True),
+    ]
+    placed = [(piece.sequence, piece.document, piece.length) for piece in fill_windows(pages, 0, Packing(window=8))]
+    assert placed == [(0, 1, 3), (0, 2, 5), (1, 2, 8), (2, 4, 8), (3, 4, 1), (3, 2, 2), (3, 3, 1), (4, 3, 1)]
 
-def test_every_token_of_odd_texts_is_placed_once_on_any_cluster(table, scratch, word_tokenizer):
+
+def test_every_token_of_odd_texts_is_placed_once_and_alike_in_any_shards(table, scratch, word_tokenizer):
     texts = [*ODD_TEXTS, prose(1, 30_000), *[prose(2, 20)] * 150, *(prose(seed, seed) for seed in range(100))]
     rows, packing = list(enumerate(texts)), Packing(window=96, shard_tokens=2000)
     pieces = pack_documents(table(rows), word_tokenizer, scratch, end_id=END, packing=packing).collect()
@@ -88,7 +103,8 @@ def test_every_token_of_odd_texts_is_placed_once_on_any_cluster(table, scratch,
         assert {piece.doc_tokens for piece in by_document[doc_id]} == {len(ids)}
     assert set(sequence_lengths(pieces)) <= {96, 64, 32, 16, 8, 4, 2, 1}
 
-    again = pack_documents(table(rows[::-1]).repartition(5), word_tokenizer, scratch, end_id=END, packing=packing)
+    one_shard = Packing(window=96)
+    again = pack_documents(table(rows[::-1]).repartition(5), word_tokenizer, scratch, end_id=END, packing=one_shard)
     assert sorted(again.collect()) == sorted(pieces)
 
 
@@ -109,35 +125,21 @@ def test_neighbours_in_a_window_share_their_topic(table, scratch, word_tokenizer
     assert sum(alike) >= 0.95 * len(alike)
 
 
-def test_a_seed_takes_its_best_unused_neighbours_from_all_shards(table, scratch, word_tokenizer):
-    rows, packing = [(n, prose(n, 10)) for n in range(60)], Packing(window=256, shard_tokens=200)
+def test_seeds_that_search_together_take_their_best_unused_neighbours(table, scratch, word_tokenizer, caplog):
+    caplog.set_level(logging.INFO, "greenhorn")
+    rows = [(n, prose(n % 250, 10) if n < 300 else "") for n in range(400)]
+    packing = Packing(window=128, shard_tokens=2000, seeds=24, neighbours=600)
     pieces = pack_documents(table(rows), word_tokenizer, scratch, end_id=END, packing=packing).collect()
 
-    documents = [np.array(ids_of(word_tokenizer, text)) for _, text in rows]
-    whole, unused = ShardIndex(*end_to_end(documents), statistics_of(documents)), np.ones(len(rows), bool)
-    for _, (seed, *neighbours) in sorted(in_order(pieces, "sequence_id", "offset").items()):
-        scores, unused[seed.doc_id] = whole.scores(documents[seed.doc_id]), False
+    documents = [ids_of(word_tokenizer, text) for _, text in rows]
+    scores, left = brute_force_scores(documents), np.array([len(each) for each in documents])
+    for _, (seed, *neighbours) in sorted(in_order(pieces, "sequence_id", "offset").items())[: left.sum() // 128]:
+        left[seed.doc_id] -= seed.length
         for piece in neighbours:
-            assert scores[piece.doc_id] == pytest.approx(scores[unused].max(), abs=1e-4)
-            unused[piece.doc_id] = False
-        if sum(len(documents[n]) for n in np.flatnonzero(unused)) < packing.window:
-            break
-    assert unused.sum() < 15
-
-
-def test_a_search_of_many_shards_leaves_out_no_better_document(spark):
-    pick = np.random.default_rng(1)
-    documents = [pick.zipf(1.2, pick.integers(1, 60)) % 3000 for _ in range(6000)]
-    corpus, seeds, unused = statistics_of(documents), np.arange(5995, 0, -55), np.arange(6000) % 5 > 0
-    shards = [index_row(first, *end_to_end(documents[first : first + 500]), corpus) for first in range(0, 6000, 500)]
-    found = CorpusIndex(spark.createDataFrame(pa.concat_tables(shards), INDEX), corpus).search(seeds, unused)
-
-    whole = ShardIndex(*end_to_end(documents), corpus)
-    for seed, (neighbours, scores) in zip(seeds, found, strict=True):
-        expected, left_out = whole.scores(documents[seed]), np.setdiff1d(np.flatnonzero(unused), neighbours)
-        assert unused[neighbours].all()
-        assert np.allclose(scores * SCORE_UNIT, expected[neighbours], rtol=0, atol=1e-4)
-        assert expected[left_out].max() <= expected[neighbours].min() + 1e-4
+            assert scores[seed.doc_id, piece.doc_id] == scores[seed.doc_id, left > 0].max()
+            left[piece.doc_id] -= piece.length
+    assert left.min() == 0 and left.sum() < 128
+    assert "round 3: " in caplog.text
 
 
 @pytest.mark.parametrize("words, tail", [(9, [320, END]), (10, [320, 320, END, 7, 7, 7, 7, 7])])
