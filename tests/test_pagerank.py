@@ -79,7 +79,7 @@ def test_known_fixed_point_from_one_shuffle_per_round_and_no_python(scratch, fir
     assert scaled == pytest.approx({1: 1.296388, 2: 0.626039, 3: 0.487822, 4: 1.589752}, abs=1e-6)
     shuffles = [step for step in first_walk["plan"].split("\n\n") if ") Exchange" in step]
     assert sum("sum#" in shuffle for shuffle in shuffles) == first_walk["rounds"] + 1
-    assert not any("share#" in shuffle for shuffle in shuffles)
+    assert sum("share#" in shuffle for shuffle in shuffles) == 1, "the links move once, into the cache"
     assert not any(word in first_walk["plan"] for word in ("Python", "Arrow", "Window", "Sort"))
 
 
