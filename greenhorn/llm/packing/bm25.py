@@ -48,7 +48,7 @@ class Queries(NamedTuple):
 
 
 class ShardIndex(NamedTuple):
-    """A posting list per term, from ``starts[term]`` on: the ``documents`` that have it, and its ``impacts`` on them."""
+    """A posting list per term, from ``starts[term]`` on: the ``documents`` that have it, and its ``impacts``."""
 
     starts: np.ndarray
     documents: np.ndarray

@@ -1,7 +1,7 @@
 """Packing as a Spark job: tokenise once, count terms over the corpus, and let every seed search all shards.
 
-Every seed is scored against every unused document, so the work grows with the square of the corpus. Shards follow
-from the data alone, and any cluster gives the same sequences.
+Every seed walks the lists of all its terms in all shards, so the work grows with the square of the corpus. Shards
+follow from the data alone, and unless rows are repeated, any cluster gives the same sequences.
 """
 
 from __future__ import annotations
@@ -110,7 +110,7 @@ def _with_shards(encoded: DataFrame, shard_tokens: int) -> tuple[DataFrame, int,
 
 
 def _laid_out(shard: pa.Table, stored_id: np.dtype) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray]:
-    """A shard's documents in order of their turns: each ``doc_id``, their ids end to end, and their offsets in those."""
+    """A shard's documents by their turns: each ``doc_id``, their ids end to end, and their offsets in those."""
     release_memory()
     shard = shard.sort_by([("turn", "ascending"), ("doc_id", "ascending"), ("ids", "ascending")])
     return shard["doc_id"], *_flat_ids(shard["ids"].combine_chunks(), stored_id)

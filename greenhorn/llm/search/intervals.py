@@ -41,7 +41,8 @@ class PostingLists:
         self._keys, self._impacts = np.append(keys[order], np.iinfo(np.int64).max), np.append(impacts[order], 0)
         ties = scrambled(self._keys.view(np.uint64)) >> np.uint64(64 - TIE_BITS)
         self._by_strength = np.argsort(self._impacts << TIE_BITS | ties.view(np.int64))
-        self._table = np.zeros((int(np.bincount(terms, minlength=1).max()).bit_length() or 1, len(self._keys)), np.int32)
+        longest = int(np.bincount(terms).max(initial=1))
+        self._table = np.zeros((longest.bit_length(), len(self._keys)), np.int32)
         self._table[0, self._by_strength] = np.arange(len(self._keys))
         for level, (below, row) in enumerate(zip(self._table, self._table[1:])):
             np.maximum(below[: -(1 << level)], below[1 << level :], out=row[: -(1 << level)])

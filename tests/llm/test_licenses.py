@@ -86,8 +86,18 @@ def test_any_tokens_have_a_level(tokens):
     [
         ("// SPDX-License-Identifier: MIT", "MIT", ["mit"], 0.2),
         ("/* spdx-license-identifier:GPL-2.0+ OR Apache-2.0 */", "GPL-2.0+ OR Apache-2.0", ["apache-2.0"], 0.2),
-        ("License-Expression: (MIT or ISC) and CC-BY-NC-4.0.", "(MIT or ISC) and CC-BY-NC-4.0", ["mit", "cc-by-nc-4.0"], 0.9),
-        ("SPDX-License-Identifier: GPL-3.0 WITH GCC-exception-3.1 is it", "GPL-3.0 WITH GCC-exception-3.1", ["gpl-3.0"], 0.4),
+        (
+            "License-Expression: (MIT or ISC) and CC-BY-NC-4.0.",
+            "(MIT or ISC) and CC-BY-NC-4.0",
+            ["mit", "cc-by-nc-4.0"],
+            0.9,
+        ),
+        (
+            "SPDX-License-Identifier: GPL-3.0 WITH GCC-exception-3.1 is it",
+            "GPL-3.0 WITH GCC-exception-3.1",
+            ["gpl-3.0"],
+            0.4,
+        ),
         ("(SPDX-License-Identifier: LicenseRef-Own)", "LicenseRef-Own", ["licenseref-own"], 0.5),
         ("SPDX-License-Identifier: MIT OR\nISC", "MIT OR", ["unreadable"], 0.5),
         ("SPDX-License-Identifier: " + "(" * 5000, "(" * 5000, ["unreadable"], 0.5),
