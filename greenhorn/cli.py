@@ -31,6 +31,7 @@ STREAMS = {
     "weekly_edges": weekly.WeeklyEdgesStream,
     "pagerank": weekly.PageRankStream,
     "ratings": weekly.RatingsStream,
+    "timely_standings": weekly.TimelyStandingsStream,
 }
 PARSERS = {int: int, float: float, date: date.fromisoformat}
 ADJUSTABLE = [field for field in fields(Settings) if type(field.default) in PARSERS]

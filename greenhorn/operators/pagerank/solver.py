@@ -98,7 +98,7 @@ class Chunk:
         ``earlier`` has the ``pagerank`` of each ``tag`` and ``user_id`` before the chunk.
         """
         model, has_relays = self._rule.model, any(graph.has_relays for graph in self._graphs)
-        before = in_session(self._spark, earlier.selectExpr("tag", "user_id AS node", "pagerank")).join(self._names, "tag")
+        before = earlier.selectExpr("tag", "user_id AS node", "pagerank").join(self._names, "tag")
         totals = [F.sum(name).alias(name) for name in ("out_weight", "links")]
         with Scratch(self._spark) as work:
             vertices = work.keep(self._in_each_graph(out_weights).groupBy(VERTEX).agg(*totals), "vertices")
@@ -118,8 +118,8 @@ class Chunk:
 
         Under a rule that carries, a graph that never does falls back on its previous ranks.
         """
-        start = work.keep(start, "start_vectors")
-        ranks, finished, done, most = start.withColumnRenamed("start_value", "pagerank"), [], 0, self._rule.model.max_rounds
+        start, most = work.keep(start, "start_vectors"), self._rule.model.max_rounds
+        ranks, finished, done = start.withColumnRenamed("start_value", "pagerank"), [], 0
         while ranks is not None:
             rounds = min(ROUNDS_PER_CHECKPOINT, most - done)
             trails = Trails(work.keep(walk.follow(ranks, rounds), "trails"))
@@ -150,7 +150,8 @@ class Chunk:
             redone = self._iterate(walk, start, work).join(old, ["graph", "node"])
             both = work.keep(redone.unionByName(ranks.where(~_is_among(due)), allowMissingColumns=True), "ranks")
             moved = both.where(F.abs(F.col("pagerank") - F.col("old")) > F.col("old") * self._rule.model.tolerance)
-            ranks, due = both.drop("old"), self._following([graph for (graph,) in moved.select("graph").distinct().collect()])
+            ranks = both.drop("old")
+            due = self._following([graph for (graph,) in moved.select("graph").distinct().collect()])
         return ranks
 
     def _following(self, graphs: Collection[int]) -> list[int]:

@@ -45,7 +45,8 @@ class Trails:
 
     def _combined(self, weights: Mapping[int, np.ndarray], columns: Mapping[str, str]) -> DataFrame:
         per_graph = {"graph": list(weights), "nodes": [*map(self.nodes.get, weights)], "weights": [*weights.values()]}
-        rows = self._followed.join(F.broadcast(self._followed.sparkSession.createDataFrame(pa.table(per_graph))), "graph")
+        weighted = F.broadcast(self._followed.sparkSession.createDataFrame(pa.table(per_graph)))
+        rows = self._followed.join(weighted, "graph")
         return rows.selectExpr("graph", "node", "nodes", *(f"{value} AS {name}" for name, value in columns.items()))
 
 

@@ -77,7 +77,7 @@ class Walk:
     def _hop(self, senders: str, waiting: str) -> Callable[[DataFrame], DataFrame]:
         """A step in which the ``senders`` pass on what they hold. Other rows get the relay number ``waiting``."""
         links = self._links.where(senders).hint("shuffle_hash")
-        target = [F.col("graph"), F.expr("coalesce(tar, node) AS node"), F.expr(f"coalesce(tar_relay, {waiting}) relay")]
+        target = [F.col("graph"), F.expr("coalesce(tar, node) node"), F.expr(f"coalesce(tar_relay, {waiting}) relay")]
         inflows = [F.expr(f"sum(coalesce(bigint({name} * share), {name})) AS {name}") for name in SOURCES]
 
         def hop(rows: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def point_in_time_standings(spark: SparkSession, data_dir: str, settings: Settin
 
 
 def pagerank_convergence(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How many rounds each weekly graph took from equal ranks and whether it settled, for sizing the solver."""
+    """How many rounds each weekly graph took and whether it settled, for sizing the solver."""
     return standings.convergence(Tables.open(spark, data_dir, settings).graphs.ranks(settings.weeks))
 
 

@@ -46,10 +46,9 @@ def skill_ratings_parallel(
 ) -> DataFrame:
     """Approximate final and frozen skill, with each tag's history rated in short time slices side by side.
 
-    The columns are those of the exact skill feature. A slice has ``slice_entries`` entries, so a larger tag gets more
-    of them and no task's work grows with it. Passes end once no rating that one slice hands to the next moves by more
-    than ``tolerance``, which takes a handful. That is more work in all than one unbroken replay, so it pays where
-    cores would otherwise wait for the largest tag.
+    The columns are those of the exact skill feature. A slice has at most ``slice_entries`` entries, so no task's work
+    grows with its tag. Passes end once no rating that one slice hands to the next moves by more than ``tolerance``,
+    which takes a handful instead of the dozen or more that the exact ratings of a large tag need.
     """
     rough = replace(settings, skill=replace(settings.skill, slice_entries=slice_entries, tolerance=tolerance))
     return Tables.open(spark, data_dir, rough).keep("question_contests", "expert_scores").skill_feature

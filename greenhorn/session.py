@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from threading import Lock
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 STARTUP = {
@@ -80,7 +81,9 @@ def with_fixed_plans(spark: SparkSession, width: int) -> SparkSession:
     inherited = session.conf.getAll
     for key, value in (spark.conf.getAll | FIXED_PLANS | {SHUFFLE_PARTITIONS: str(width)}).items():
         if inherited.get(key) != value:
-            session.conf.set(key, value)
+            # A builder can leave settings of the whole application in a session, where they have no effect.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
     return session
 
 

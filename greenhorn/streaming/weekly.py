@@ -195,9 +195,11 @@ class TimelyStandingsStream(RatingsStream):
             F.sum(F.size("rank_id")).alias("late_entries"),
             F.max("weeks_late").alias("max_weeks_late"),
         )
-        ratings = self.result().groupBy(weekly).agg(F.count("*").alias("published_ratings"), F.avg("mu").alias("mean_mu"))
+        rated = F.count("*").alias("published_ratings"), F.avg("mu").alias("mean_mu")
+        ratings = self.result().groupBy(weekly).agg(*rated)
         edges = self.edges().groupBy(weekly).agg(F.count("*").alias("published_edges"))
-        report = per_tag(in_complete_weeks(delivered, self.settings)).groupBy(weekly).agg(F.count("*").alias("contests"))
+        contests = per_tag(in_complete_weeks(delivered, self.settings))
+        report = contests.groupBy(weekly).agg(F.count("*").alias("contests"))
         for part in (late, ratings, edges):
             report = report.join(part, weekly, "left")
         counts = [name for name in report.columns if name != "mean_mu"]
