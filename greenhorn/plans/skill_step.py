@@ -17,6 +17,7 @@ from greenhorn.settings import Settings
 from greenhorn.sources.folders import Location
 from greenhorn.sources.schemas import SKILL_FEATURE, TableError
 from greenhorn.sources.scratch import Scratch
+from greenhorn.sources.store import folder_writer
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +32,7 @@ class WeeklyMatches:
 
     def replace(self, matches: DataFrame) -> None:
         """Store ``matches``, and a note of their entries per week."""
-        writer = matches.hint("rebalance", "week").write.partitionBy("week")
+        writer = folder_writer(matches, "week")
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder.path)
         self._sizes.write_text(json.dumps(dict(matches.groupBy("week").agg(F.sum(F.size("ranks"))).collect())))
 

@@ -34,16 +34,18 @@ LISTING = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
 ESTIMATED_BROADCASTS = "spark.sql.autoBroadcastJoinThreshold"
 BROADCASTS = {ESTIMATED_BROADCASTS: "1m", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"}
 
-# For loops that place their rows themselves. Each plan is made once and runs as one job, and equal stages share
-# their generated code and their Python workers, also between sessions.
+# For loops that place their rows themselves. Each plan is made once and runs as one job, equal shuffles run
+# once, and equal stages share their generated code.
 FIXED_PLANS = {
     "spark.sql.adaptive.enabled": "false",
     ESTIMATED_BROADCASTS: "-1",
     "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.exchange.reuse": "true",
     "spark.sql.leafNodeDefaultParallelism": "1",
     "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
+# Sessions that differ only in their settings share generated code and Python workers.
+SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 10
@@ -77,9 +79,14 @@ def with_fixed_plans(spark: SparkSession, width: int) -> SparkSession:
 
     Tables that are cached there stay aligned with each round's rows. Other work in ``spark`` is not affected.
     """
+    return with_settings(spark, FIXED_PLANS | {SHUFFLE_PARTITIONS: str(width)})
+
+
+def with_settings(spark: SparkSession, conf: dict[str, str]) -> SparkSession:
+    """A session like ``spark`` but for the settings in ``conf``."""
     session = spark.newSession()
     inherited = session.conf.getAll
-    for key, value in (spark.conf.getAll | FIXED_PLANS | {SHUFFLE_PARTITIONS: str(width)}).items():
+    for key, value in (spark.conf.getAll | SHARED_CODE | conf).items():
         if inherited.get(key) != value:
             # A builder can leave settings of the whole application in a session, where they have no effect.
             with suppress(AnalysisException):

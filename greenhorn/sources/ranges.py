@@ -2,27 +2,36 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_RANGES = 64
+# Ids are tallied on a logarithmic scale, which needs no look at them first. All 64-bit ids make under 33,000 buckets.
+BUCKETS_PER_DOUBLING = 256
 
 
 class IdRanges:
-    """At most ``MAX_RANGES`` ranges that cover the integer ids in a column of stored rows.
+    """At most ``MAX_RANGES`` ranges that cover the integer ids in a column. The rows are read once.
 
     Ids follow time loosely, and a batch mostly concerns recent posts. As a filter, the ranges reach the Parquet
     scan, which skips the files, row groups and pages that lie outside them. A join then picks the exact rows.
     """
 
     def __init__(self, rows: DataFrame, column: str):
-        ends = F.min(column), F.max(column)
-        low, high = rows.agg(*ends).first()
-        self._ranges = []
-        if low is not None:
-            part = F.expr(f"{column} div {(high - low) // (MAX_RANGES - 1) + 1}")
-            self._ranges = [(first, last) for _, first, last in rows.groupBy(part).agg(*ends).collect()]
+        ids = F.col(column)
+        bucket = F.floor(F.signum(ids) * F.log2(F.abs(ids.cast("double")) + 1) * BUCKETS_PER_DOUBLING)
+        buckets = rows.where(ids.isNotNull()).groupBy(bucket).agg(F.min(ids), F.max(ids))
+        self._ranges = _split_at_widest_gaps(sorted((low, high) for _, low, high in buckets.collect()))
 
     def cover(self, column: str) -> Column:
         """Whether a row's ``column`` lies in one of the ranges."""
         return F.expr(" OR ".join(f"{column} >= {low} AND {column} <= {high}" for low, high in self._ranges) or "false")
+
+
+def _split_at_widest_gaps(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Merge ascending ``spans`` into the ranges that leave out the most ids."""
+    widest_first = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    cuts = sorted({0, *widest_first[: MAX_RANGES - 1], len(spans)})
+    return [(spans[start][0], spans[end - 1][1]) for start, end in pairwise(cuts)]

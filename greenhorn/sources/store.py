@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from greenhorn.session import in_session, with_settings
 from greenhorn.sources.folders import Location
 from greenhorn.sources.schemas import Table, TableError
 
 DATE_FOLDER = "question_date"
 TAG_FOLDER = "tag_folder"
 FOLDER_COLUMN_DDL = {None: "", "date": f", {DATE_FOLDER} date", "tag": f", {TAG_FOLDER} string"}
+# A folder takes time to write however few its bytes, so Spark must not merge small tasks while cores are idle.
+SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def tag_folder(tag: Column) -> Column:
@@ -24,6 +27,12 @@ def tag_folder(tag: Column) -> Column:
     return F.concat(stem, F.lit("-"), F.md5(tag))
 
 
+def folder_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+    """A writer of one folder for each value of ``column``. Small folders are shared out, and large ones are split."""
+    rows = in_session(with_settings(rows.sparkSession, SMALL_TASKS), rows)
+    return rows.hint("rebalance", column).write.partitionBy(column)
+
+
 class Store:
     """A folder with one subfolder per table."""
 
@@ -71,13 +80,10 @@ class Store:
     def _write(self, table: Table, rows: DataFrame, overwrite_mode: str) -> None:
         table.check_types(rows)
         rows = rows.select(table.columns)
-        # Rebalancing gives a task a few whole folders, and unlike repartitioning lets many tasks write a large one.
         if table.divided_by == "date":
-            dated = rows.withColumn(DATE_FOLDER, F.col("creation_date").cast("date"))
-            writer = dated.hint("rebalance", DATE_FOLDER).write.partitionBy(DATE_FOLDER)
+            writer = folder_writer(rows.withColumn(DATE_FOLDER, F.col("creation_date").cast("date")), DATE_FOLDER)
         elif table.divided_by == "tag":
-            named = rows.withColumn(TAG_FOLDER, tag_folder(F.col("tag")))
-            writer = named.hint("rebalance", TAG_FOLDER).write.partitionBy(TAG_FOLDER)
+            writer = folder_writer(rows.withColumn(TAG_FOLDER, tag_folder(F.col("tag"))), TAG_FOLDER)
         else:
             writer = rows.write
         writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)

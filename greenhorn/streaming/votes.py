@@ -1,6 +1,6 @@
 """Jobs on a stream of votes. A vote's own date decides whether it counts, never the time of its arrival.
 
-A batch is tallied and stored first. Every large table is then read only in the ranges of ids that it touches.
+A batch is tallied before any join, and every large table is read only in the ranges of ids that it touches.
 """
 
 from __future__ import annotations
@@ -42,11 +42,9 @@ class ExpertScoresStream(MicroBatchJob):
         self._scores = KeyedTable(self.spark, folder, RUNNING_SCORES)
 
     def apply(self, batch_id: int, votes: DataFrame) -> None:
-        with Scratch(self.spark) as scratch:
-            tallies = scratch.keep(daily_votes(votes), "tallies")
-            answers = self._answers.where(IdRanges(tallies, "post_id").cover("id"))
-            counted = voted_only(scores.with_cohort_tallies(answers, tallies, self.settings))
-            self._scores.merge(counted.groupBy(*RUNNING_SCORES.key).agg(F.sum("net").alias("score600")), batch_id)
+        answers = self._answers.where(IdRanges(votes, "post_id").cover("id"))
+        counted = voted_only(scores.with_cohort_tallies(answers, daily_votes(votes), self.settings))
+        self._scores.merge(counted.groupBy(*RUNNING_SCORES.key).agg(F.sum("net").alias("score600")), batch_id)
 
     def result(self) -> DataFrame:
         return self._scores.read().withColumn("is_expert", scores.is_expert("score600", self.settings))
@@ -132,11 +130,10 @@ class QuestionContestsStream(MicroBatchJob):
 
     def apply(self, batch_id: int, votes: DataFrame) -> None:
         if batch_id not in self._changed.versions():
+            entries = self._entries.where(IdRanges(votes, "post_id").cover("answer_id"))
+            counted = contests.contest_votes(entries, contests.daily_ballots(votes), self.settings)
+            self._scores.merge(contests.net_votes(counted), batch_id, parent_id=F.min)
             with Scratch(self.spark) as scratch:
-                ballots = scratch.keep(contests.daily_ballots(votes), "tallies")
-                entries = self._entries.where(IdRanges(ballots, "post_id").cover("answer_id"))
-                increments = contests.net_votes(contests.contest_votes(entries, ballots, self.settings))
-                self._scores.merge(increments, batch_id, parent_id=F.min)
                 self._changed.append(self._changed_dates(self._scores.changes(batch_id), scratch), batch_id)
         self._store.replace_dates(schemas.QUESTION_CONTESTS, self._changed.read([batch_id]))
         self._changed.discard_all_but(1)

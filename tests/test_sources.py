@@ -85,6 +85,15 @@ def test_a_range_of_dates_opens_no_other_dates_files(spark, tmp_path):
     assert store.read_dates(table, date(2008, 8, 2), date(2008, 8, 2)).isEmpty()
 
 
+def test_the_dates_of_a_small_table_are_written_by_several_tasks_as_one_file_each(spark, tmp_path):
+    contests = contests_of(spark, *({"rank_id": [1, 2], "asked": day(number)} for number in range(200)))
+    Store(spark, str(tmp_path)).replace(schemas.QUESTION_CONTESTS, contests)
+
+    tasks = [file.name.split("-")[1] for file in tmp_path.rglob("part-*.parquet")]
+    assert len(tasks) == 200
+    assert len(set(tasks)) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_a_keyed_table_follows_a_dictionary_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "SNAPSHOT_EVERY", 2)
     table, expected = KeyedTable(spark, str(tmp_path), COUNTERS), {}
@@ -105,6 +114,14 @@ def test_id_ranges_cover_a_batch_and_little_else(spark):
     assert str(IdRanges(spark.range(5, 100_000, 7), "id").cover("id")).count(">=") <= MAX_RANGES
 
 
+def test_id_ranges_hold_extreme_ids_and_leave_out_the_widest_gaps(spark):
+    ids = [-(2**63), 2**63 - 1, 0, *range(1000, 90_000, 700)]
+    ranges = IdRanges(spark.createDataFrame([(each,) for each in [*ids, None]], "id bigint"), "id")
+
+    probes = spark.createDataFrame([(each,) for each in [*ids, -(10**9), 10**12]], "id bigint")
+    assert sorted(row.id for row in probes.where(ranges.cover("id")).collect()) == sorted(ids)
+
+
 def test_an_interrupted_or_repeated_merge_counts_once(spark, tmp_path):
     table, increment = KeyedTable(spark, str(tmp_path), COUNTERS), spark.createDataFrame([("a", 1)], COUNTERS.ddl)
     table.merge(increment, 0)
