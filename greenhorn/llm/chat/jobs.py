@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from greenhorn.llm.batches import SLICE_BYTES
 from greenhorn.llm.chat.template import ChatTemplate, Turn
 from greenhorn.llm.chat.tree import TREES, PrefixTree, path_intervals
-from greenhorn.llm.joins import join_salted
+from greenhorn.llm.joins import broadcast_if_few, join_salted
 from greenhorn.llm.workers import share
 from greenhorn.operators.partitioning import spread_evenly
 from greenhorn.sources.scratch import Scratch
@@ -26,6 +26,8 @@ CONVERSATIONS = pa.schema(
         "loss_text": pa.string(),
     }
 )
+# A conversation's route takes about 100 bytes in a broadcast.
+MAX_BROADCAST_ROUTES = 500_000
 
 
 def format_conversations(
@@ -45,9 +47,13 @@ def format_conversations(
     Rows are ordered by turn with nulls last, then by role and text. Every row is a turn, also a repeated one. A null
     role or text is empty, and the rows without an id are one conversation. A conversation has to fit in a row.
     An empty table gives no trees.
+
+    The rows are read twice: for hashes that route each conversation, and then for the texts. Those are shuffled once,
+    or twice if more than ``MAX_BROADCAST_ROUTES`` conversations share their first turn with another.
     """
-    shared = share(turns.sparkSession, template)
-    conversations = scratch.keep(_gather(turns), "conversations")
+    shared, turns = share(turns.sparkSession, template), _keyed(turns)
+    hashed = _gather(turns.withColumn("text", F.xxhash64("text")), ["key"])
+    routes = scratch.keep(_lanes(scratch.keep(hashed.drop("turns"), "prefixes"), lane_size), "routes")
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, lane = PrefixTree(), None
@@ -70,8 +76,9 @@ def format_conversations(
         if tree.tokens:
             yield pa.RecordBatch.from_pylist([tree.as_row()], TREES)
 
-    routed = conversations.join(_lanes(conversations, lane_size), "key")
-    ordered = spread_evenly(routed, ["lane"]).sortWithinPartitions("lane", "prefixes", "key")
+    routed = turns.join(broadcast_if_few(routes, MAX_BROADCAST_ROUTES), "key", "left")
+    routed = spread_evenly(routed.withColumn("lane", F.coalesce("lane", F.xxhash64("key"))), ["lane"])
+    ordered = _gather(routed, ["lane", "key"]).sortWithinPartitions("lane", "prefixes", "key")
     return ordered.select("lane", "key.conv_id", "turns").mapInArrow(grow, from_arrow_schema(TREES))
 
 
@@ -97,21 +104,25 @@ def read_conversations(trees: DataFrame, template: ChatTemplate) -> DataFrame:
     return needed.mapInArrow(read, from_arrow_schema(CONVERSATIONS))
 
 
-def _gather(rows: DataFrame) -> DataFrame:
-    """Per conversation: a ``key`` that is never null, its ``turns``, and a hash for each of their ``prefixes``."""
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Each ``turn`` with a ``key`` for its conversation, a ``role`` and a ``text``, which are never null."""
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    turns = rows.select(F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("key"), "turn", role, text)
-    in_order = Window.partitionBy("key").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    return rows.select(F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("key"), "turn", role, text)
+
+
+def _gather(turns: DataFrame, conversation: list[str]) -> DataFrame:
+    """For each value of the columns ``conversation``: its ``turns``, and a hash for each of their ``prefixes``."""
+    in_order = Window.partitionBy(conversation).orderBy(F.asc_nulls_last("turn"), "role", "text")
     turns = turns.withColumn("depth", F.row_number().over(in_order))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     turns = turns.withColumn("prefix", F.bit_xor(F.xxhash64("depth", "role", "text")).over(so_far))
     steps = F.sort_array(F.collect_list(F.struct("depth", "prefix", F.struct("role", "text").alias("turn"))))
-    gathered = turns.groupBy("key").agg(steps.alias("steps"))
-    return gathered.select("key", F.col("steps.turn").alias("turns"), F.col("steps.prefix").alias("prefixes"))
+    gathered = turns.groupBy(conversation).agg(steps.alias("steps"))
+    return gathered.select(*conversation, F.col("steps.turn").alias("turns"), F.col("steps.prefix").alias("prefixes"))
 
 
 def _lanes(conversations: DataFrame, lane_size: int) -> DataFrame:
-    """A ``lane`` for each key, which holds about ``lane_size`` conversations at most and keeps relatives together.
+    """A ``lane`` for each key with relatives, which keeps them together and holds about ``lane_size`` keys at most.
 
     That is the first turn, unless more conversations share it. Those are split below their longest crowded prefix,
     by the turn that follows it, or by their id if none does. Hashes only route; trees compare the turns themselves.
@@ -119,9 +130,9 @@ def _lanes(conversations: DataFrame, lane_size: int) -> DataFrame:
     steps = conversations.select("key", "prefixes", F.posexplode("prefixes").alias("depth", "prefix"))
     branch = F.coalesce(F.get("prefixes", F.col("depth") + 1), F.xxhash64("key"))
     steps = steps.select("key", "depth", "prefix", branch.alias("branch"))
-    crowded = steps.groupBy("prefix").count().where(F.col("count") > lane_size)
-    steps = join_salted(steps, crowded, ["prefix"], size="count", spread_by="key", how="left")
-    choices = steps.where(F.col("count").isNotNull() | (F.col("depth") == 0))
+    sharing = steps.groupBy("prefix", "depth").count()
+    crowded = sharing.where(F.col("count") > F.when(F.col("depth") == 0, 1).otherwise(lane_size))
+    choices = join_salted(steps, crowded, ["prefix", "depth"], size="count", spread_by="key")
     lane = F.xxhash64("prefix", F.pmod("branch", F.ceil(F.col("count") / lane_size)))
     return choices.groupBy("key").agg(F.max_by(lane, "depth").alias("lane"))
 

@@ -14,6 +14,7 @@ from greenhorn.llm.chat import ChatTemplate, format_conversations, read_conversa
 from greenhorn.llm.chat.template import Turn, escape, unescape
 from greenhorn.llm.documents import read_table
 from greenhorn.llm.tokenizer import vocabulary_file
+from tests.compare import plan_of
 from tests.llm.texts import ODD_TEXTS, assert_same_rows, prose, sha256
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -80,6 +81,20 @@ def test_a_common_opening_is_split_into_bounded_trees_on_any_cluster(table, scra
     assert sorted(trees()) == sorted(found)
 
 
+@pytest.mark.parametrize(("broadcast_routes", "moves"), [(20, 1), (19, 2)])
+def test_texts_move_once_while_their_routes_can_be_broadcast(
+    table, scratch, template, with_conf, monkeypatch, broadcast_routes, moves
+):
+    with_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("greenhorn.llm.chat.jobs.MAX_BROADCAST_ROUTES", broadcast_routes)
+    rows = as_rows({n: [f"opening {n % 2 if n < 20 else n}", f"reply {n}"] for n in range(50)})
+
+    trees = format_conversations(table(rows, TURNS), template, scratch)
+
+    assert sum(") Exchange" in step and "text#" in step for step in plan_of(trees).split("\n\n")) == moves
+    assert sorted(len(tree.conversations) for tree in trees.collect()) == [1] * 30 + [10, 10]
+
+
 @pytest.mark.parametrize("spare", [-100, 3])
 def test_an_opening_that_fills_a_tree_is_still_stored_once(table, scratch, template, spare):
     opening = prose(1, 200)
