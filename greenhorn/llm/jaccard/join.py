@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from greenhorn.llm.documents import spread_if_small, texts_of
 from greenhorn.llm.exact_dedup import duplicate_groups
+from greenhorn.llm.jaccard.bitmaps import BAND_TILES, promising_seats, with_bitmaps
 from greenhorn.llm.jaccard.blocks import BLOCK, block_members, screen
 from greenhorn.llm.jaccard.components import connected_components
 from greenhorn.llm.jaccard.divide_skip import LINKS, search_cell
@@ -39,7 +40,8 @@ def near_duplicate_groups(
     An empty table gives no rows. A very long text is shingled whole, and its set takes 8 bytes a word in one row.
 
     Documents that are already connected are not compared again, so a huge family of near copies costs time in
-    proportion to its size. Only members of a block that stay outside its main component meet all of its tiles.
+    proportion to its size. Members of a block that stay outside its main component, such as pages of one template, are
+    compared by bitmaps first, and their sets are copied only to the tiles in which they may have a link.
     """
     with Scratch(docs.sparkSession) as work:
         join = _Join(docs, similarity, tile_shingles, work)
@@ -121,8 +123,21 @@ class _Join:
         return F.ceil(F.sum(weight) / self.tile_shingles).cast("int")
 
     def _tile_pairs(self, members: DataFrame) -> DataFrame:
-        """Cells in which any two members of a block meet, unless both are ``settled``. Open tiles come first."""
-        settled, tile, partner, open_tiles = map(F.col, ("settled", "tile", "partner", "open_tiles"))
+        """Cells in which any two members of a block meet, unless their components or bitmaps rule out a new link."""
+        similarity, tiled = self.similarity, self.work.keep(self._in_tiles(members), "tiled_members")
+        wanted = self.sets.join(broadcast_if_few(tiled.select("set")), "set", "semi")
+        band, partner_bands = F.expr(f"tile div {BAND_TILES}"), F.expr(f"sequence(0, last_partner div {BAND_TILES})")
+        banded = tiled.join(with_bitmaps(wanted), "set").withColumn("partner", F.explode(partner_bands))
+        bands = {"first_band": F.least(band, "partner"), "second_band": F.greatest(band, "partner")}
+        banded = spread_evenly(banded.withColumns(bands).drop("partner"), [*BLOCK, *bands])
+        schema = banded.drop("bitmap").withColumn("partner", F.col("tile")).schema.toNullable()
+        seats = banded.groupBy(*BLOCK, *bands).applyInArrow(lambda pair: promising_seats(pair, similarity), schema)
+        tiles = {"first_tile": F.least("tile", "partner"), "second_tile": F.greatest("tile", "partner")}
+        return seats.withColumns(tiles)
+
+    def _in_tiles(self, members: DataFrame) -> DataFrame:
+        """Each member's ``tile``, open ones first, and the ``last_partner`` tile. Two ``settled`` ones need not meet."""
+        settled, open_tiles = F.col("settled"), F.col("open_tiles")
         layout = members.groupBy(*BLOCK, "members").agg(
             self._tiles(~settled).alias("open_tiles"), self._tiles(settled).alias("settled_tiles")
         )
@@ -130,8 +145,8 @@ class _Join:
         tiled = join_salted(members.drop("members"), layout, BLOCK, size="members", spread_by="set")
         own_tile = F.when(settled, open_tiles + _tile_among("settled_tiles")).otherwise(_tile_among("open_tiles"))
         partners = open_tiles + F.when(settled, 0).otherwise(F.col("settled_tiles"))
-        cells = tiled.withColumn("tile", own_tile).withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        return cells.withColumns({"first_tile": F.least(tile, partner), "second_tile": F.greatest(tile, partner)})
+        described = [*BLOCK, "set", "size", "indexed", "typicality", "component", "settled"]
+        return tiled.select(*described, own_tile.alias("tile"), (partners - 1).alias("last_partner"))
 
     def _search(self, cells: DataFrame, every_link: bool) -> DataFrame:
         """The links within each cell. If the seats are few enough, only their sets are shuffled, and only once."""

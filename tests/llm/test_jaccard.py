@@ -14,8 +14,10 @@ from hypothesis import strategies as st
 from greenhorn.llm import queries, statements
 from greenhorn.llm.batches import offsets_of
 from greenhorn.llm.jaccard import Similarity, near_duplicate_groups, similar_pairs
+from greenhorn.llm.jaccard.bitmaps import bitmap_of, folded
 from greenhorn.llm.jaccard.components import connected_components
 from greenhorn.llm.jaccard.divide_skip import InvertedLists
+from greenhorn.sources.scratch import Scratch
 from tests.llm.texts import ODD_TEXTS, assert_same_rows, prose, words
 
 
@@ -59,6 +61,41 @@ def families(seed: int) -> list[tuple]:
     return list(zip(pick.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
 
 
+def template_pages(count: int) -> list[tuple]:
+    """Made-up pages of 300 words that fill 10 of a template's 60 slots. Every tenth nearly repeats an earlier one."""
+    pick, fillings = random.Random(1), []
+    for page in range(count):
+        fillings.append({*(pick.sample(range(60), 10) if page % 10 < 9 else pick.choice(fillings))})
+    texts = ([f"filled{at}" if at / 5 in slots else f"fixed{at}" for at in range(299)] for slots in fillings)
+    return [(page, " ".join([*text, f"page{page}"])) for page, text in enumerate(texts)]
+
+
+@settings(max_examples=200)
+@given(*[st.sets(st.integers(-(2**63), 2**63 - 1), max_size=150)] * 3)
+def test_bitmaps_of_any_widths_differ_no_more_than_their_sets(shared, own, others):
+    one, other = shared | own, shared | others
+    first, second = folded([bitmap_of(np.array(list(each), np.int64)) for each in (one, other)])
+    assert np.bitwise_count(first ^ second).sum() <= len(one ^ other)
+
+
+def test_pages_of_one_template_are_copied_only_to_tiles_where_they_may_link(table, scratch, monkeypatch):
+    copied_sets = []
+
+    def keep_and_count(space, rows, purpose, keep=Scratch.keep):
+        kept = keep(space, rows, purpose)
+        if purpose == "seats":
+            copied_sets.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", keep_and_count)
+    rows, similarity = template_pages(500), Similarity(4, 85)
+    groups = near_duplicate_groups(table(rows), scratch, similarity, tile_shingles=3_000)
+
+    assert_same_rows(groups, all_groups(rows, similarity))
+    _, between_tiles = copied_sets
+    assert 0 < between_tiles < 2 * len(rows)
+
+
 @settings(max_examples=200)
 @given(st.lists(st.sets(st.integers(0, 40), min_size=1), min_size=2, max_size=12), st.integers(1, 12))
 def test_the_search_finds_the_sets_on_enough_lists(sets, occurrences):
