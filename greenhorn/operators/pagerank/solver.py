@@ -33,6 +33,8 @@ RANKS = Table(
 )
 # Fewer links than this in a round are not worth a task of their own.
 MIN_TASK_LINKS = 100_000
+# On a single partition Spark would fuse the rounds, and compute each again for every reader.
+MIN_TASKS = 2
 
 
 class Graph(NamedTuple):
@@ -87,7 +89,7 @@ class Chunk:
 
     def __init__(self, spark: SparkSession, graphs: Sequence[Graph], rule: StoppingRule):
         links = sum(graph.links for graph in graphs)
-        tasks = max(ceil(links / rule.model.task_links), min(ceil(links / MIN_TASK_LINKS), cores(spark)))
+        tasks = max(ceil(links / rule.model.task_links), min(ceil(links / MIN_TASK_LINKS), cores(spark)), MIN_TASKS)
         self._spark, self._graphs, self._rule = with_fixed_plans(spark, tasks), graphs, rule
         self._names = self._per_graph(dict(enumerate(graphs)), *GRAPH)
         self._verdicts: dict[int, Verdict] = {}

@@ -7,7 +7,7 @@ summed as integers, so the ranks depend neither on the number of tasks nor on th
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -48,9 +48,8 @@ class Walk:
         shares = work.keep(self._with_shares(links, vertices, model.damping), "shares")
         self._links = shares.repartition(*self._source)
 
-        self._hops = [self._hop(f"relay = {USER}", waiting="relay - 1")]
-        if has_relays:
-            self._hops.append(self._hop(f"relay > {USER}", waiting="relay"))
+        self._from_users = self._links.where(f"relay = {USER}")
+        self._from_relays = self._links.where(f"relay > {USER}").hint("shuffle_hash") if has_relays else None
         self._by_step = [F.expr(f"sum(if(step = {n}, {name}, 0)) AS {name}_{n}") for name in SOURCES for n in STEPS]
 
     def __enter__(self) -> Walk:
@@ -63,40 +62,37 @@ class Walk:
     def follow(self, ranks: DataFrame, rounds: int) -> DataFrame:
         """``FROM_RANKS`` and ``FROM_EVEN`` through some ``rounds``, for each ``graph`` and ``node``.
 
-        ``ranks`` has each one's ``pagerank`` and its graph's number of ``nodes``. What a node held before a round is
-        kept as a row with a negative relay number, which no link leaves and which counts the rounds since. So a round
-        reads the one before only once, and all of them make one Spark job.
+        ``ranks`` has each one's ``pagerank`` and its graph's number of ``nodes``. A round shuffles only the inflow of
+        the nodes that it reaches. That shuffle is read by the next round and once more for the result, so all rounds
+        make one Spark job and none carries the earlier ones along.
         """
         amounts = f"bigint(pagerank * {UNITS}D) AS ranks", f"bigint({UNITS}D / nodes) AS even"
         # Spark would drop a constant from the join's keys, and then shuffle the links by the remaining ones.
         rows = ranks.withColumn("relay", fenced(F.lit(USER).cast("long"))).selectExpr(*VERTEX, *amounts)
-        for hop in self._hops * rounds:
-            rows = hop(rows)
-        return rows.withColumn("step", F.col("relay") + rounds).groupBy("graph", "node").agg(*self._by_step)
-
-    def _hop(self, senders: str, waiting: str) -> Callable[[DataFrame], DataFrame]:
-        """A step in which the ``senders`` pass on what they hold. Other rows get the relay number ``waiting``."""
-        links = self._links.where(senders).hint("shuffle_hash")
-        target = [F.col("graph"), F.expr("coalesce(tar, node) node"), F.expr(f"coalesce(tar_relay, {waiting}) relay")]
-        inflows = [F.expr(f"sum(coalesce(bigint({name} * share), {name})) AS {name}") for name in SOURCES]
-
-        def hop(rows: DataFrame) -> DataFrame:
-            flows = self._with_portion(rows, ALL_PORTIONS, senders).join(links, self._source, "left")
-            if self._busy is not None:
-                flows = flows.where("tar IS NOT NULL OR portions = 1")
-            return flows.groupBy(target).agg(*inflows)
-
-        return hop
+        steps = [_inflow(rows, "node", "relay", "{0}")]
+        for _ in range(rounds):
+            steps.append(self._round(steps[-1]))
+        trails = reduce(DataFrame.union, (held.selectExpr("*", f"{step} AS step") for step, held in enumerate(steps)))
+        return trails.groupBy(VERTEX).agg(*self._by_step).drop("relay")
+
+    def _round(self, held: DataFrame) -> DataFrame:
+        """What reaches each user when all pass on what they have ``held``. Relays hand theirs on in the same round."""
+        senders = self._with_portion(held, ALL_PORTIONS).hint("shuffle_hash")
+        reached = _inflow(self._from_users.join(senders, self._source), "tar", "tar_relay", "bigint({0} * share)")
+        if self._from_relays is None:
+            return reached
+        senders = self._with_portion(reached, ALL_PORTIONS, f"relay > {USER}")
+        flows = senders.join(self._from_relays, self._source, "left").where(f"tar IS NOT NULL OR relay = {USER}")
+        return _inflow(flows, "coalesce(tar, node)", "coalesce(tar_relay, relay)", "coalesce(bigint({0} * share), {0})")
 
     def _with_shares(self, links: DataFrame, vertices: DataFrame, damping: float) -> DataFrame:
-        """Equal links are merged, and each user gets one more, to the row that keeps what they held."""
-        keeping = vertices.where(F.col("relay") == USER).selectExpr(*VERTEX, "node AS tar", f"{USER - 1}L", "1L")
+        """Equal links are merged."""
         leaving = links.selectExpr("graph", "src AS node", "src_relay AS relay", "tar", "tar_relay", "weight")
-        placed = self._with_portion(leaving.union(keeping), "pmod(xxhash64(tar, tar_relay), portions)")
+        placed = self._with_portion(leaving, "pmod(xxhash64(tar, tar_relay), portions)")
         summed = placed.repartition(*self._source).groupBy(*self._source, "tar", "tar_relay")
         sources = self._with_portion(vertices, ALL_PORTIONS).hint("shuffle_hash")
         weighed = summed.agg(F.sum("weight").alias("weight")).join(sources, self._source)
-        share = f"if(relay = {USER} AND tar_relay >= {USER}, {damping}D * weight / out_weight, weight) AS share"
+        share = f"if(relay = {USER}, {damping}D * weight / out_weight, weight) AS share"
         return weighed.selectExpr(*self._source, "tar", "tar_relay", share)
 
     def _with_portion(self, rows: DataFrame, portion: str, senders: str = "true") -> DataFrame:
@@ -105,3 +101,9 @@ class Walk:
             return rows
         counted = rows.join(self._busy.where(senders), VERTEX, "left").fillna(1, "portions")
         return counted.withColumn("portion", F.expr(portion))
+
+
+def _inflow(flows: DataFrame, node: str, relay: str, amount: str) -> DataFrame:
+    """Sum ``flows`` by their target ``node`` and ``relay``. ``amount`` is SQL with a gap for any of ``SOURCES``."""
+    sums = [F.expr(f"sum({amount.format(name)}) AS {name}") for name in SOURCES]
+    return flows.groupBy("graph", F.expr(f"{node} AS node"), F.expr(f"{relay} AS relay")).agg(*sums)

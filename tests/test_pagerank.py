@@ -1,4 +1,4 @@
-"""PageRank in one task and in many, against direct solutions of the equations."""
+"""PageRank in few tasks and in many, against direct solutions of the equations."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ CONTESTS = [
     {"rank_id": [6, 7], "rank": [1, 1], "tags": ["big"], "asked": day(9)},
     {"rank_id": [8, 1, 5], "tags": ["big"], "asked": day(21)},
 ]
-ONE_TASK = {}
+FEW_TASKS = {}
 # Every node with more than one link counts as busy.
 MANY_TASKS = {"task_links": 8}
 # This damping reaches the same precision in fewer rounds.
@@ -80,6 +80,7 @@ def test_known_fixed_point_from_one_shuffle_per_round_and_no_python(scratch, fir
     shuffles = [step for step in first_walk["plan"].split("\n\n") if ") Exchange" in step]
     assert sum("sum#" in shuffle for shuffle in shuffles) == first_walk["rounds"] + 1
     assert sum("share#" in shuffle for shuffle in shuffles) == 1, "the links move once, into the cache"
+    assert first_walk["plan"].count(") ReusedExchange") == first_walk["rounds"], "no round is computed twice"
     assert not any(word in first_walk["plan"] for word in ("Python", "Arrow", "Window", "Sort"))
 
 
@@ -94,14 +95,14 @@ def test_every_node_is_precise_beside_heavy_edges_and_closed_cycles(scratch):
     assert {row.user_id: row.pagerank for row in ranks} == pytest.approx(brute_force.pagerank(edges), rel=1e-7)
 
 
-def test_many_tasks_give_the_very_same_columns_as_one(odd_tables, odd_site, scratch):
+def test_many_tasks_give_the_very_same_columns_as_few(odd_tables, odd_site, scratch):
     divided = replace(DEFAULTS, pagerank=PageRankSettings(task_links=400))
     links, weeks = odd_tables.kept("links").where("tag IN ('c', 'c#')"), [20, 40, 52]
     assert sum(links.where(F.col("since") <= week).count() for week in weeks) > 2 * 400
 
-    many, one = (WeeklyGraphs(links, settings, scratch).ranks(weeks) for settings in (divided, DEFAULTS))
+    many, few = (WeeklyGraphs(links, settings, scratch).ranks(weeks) for settings in (divided, DEFAULTS))
 
-    assert tuples(many) == tuples(one)
+    assert tuples(many) == tuples(few)
     expected = {(row["tag"], row["week"], row["user_id"]): row["pagerank"] for row in odd_site.rows("pagerank_history")}
     wanted = {node: rank for node, rank in expected.items() if node[0] in ("c", "c#") and node[1] in weeks}
     assert {row[:3]: row.pagerank for row in many.collect()} == pytest.approx(wanted, rel=1e-7)
@@ -137,10 +138,10 @@ def test_carried_ranks_are_the_same_with_relays_many_tasks_and_lost_executors(sp
     def carried(**division):
         return graphs(scratch, damping=QUICK_DAMPING, **division).ranks([1, 2], carried=True)
 
-    week_by_week, in_one_task = carried(chunk_links=1), carried(crowd_entries=2)
+    week_by_week, in_few_tasks = carried(chunk_links=1), carried(crowd_entries=2)
     monkeypatch.setattr(Scratch, "keep", keep_then_lose_executors)
-    assert tuples(carried(crowd_entries=2, task_links=16)) == tuples(in_one_task)
-    assert_same(in_one_task, week_by_week, absolute=0, relative=1e-12)
+    assert tuples(carried(crowd_entries=2, task_links=16)) == tuples(in_few_tasks)
+    assert_same(in_few_tasks, week_by_week, absolute=0, relative=1e-12)
 
 
 def test_rounds_do_not_depend_on_the_cluster_or_on_the_other_weeks(scratch, monkeypatch):
@@ -164,7 +165,7 @@ def test_a_chunk_starts_from_the_last_week_of_the_one_before(scratch):
     assert {row.rounds for row in weeks[4].values()} == {1}
 
 
-@pytest.mark.parametrize("division", [ONE_TASK, MANY_TASKS], ids=["one task", "many tasks"])
+@pytest.mark.parametrize("division", [FEW_TASKS, MANY_TASKS], ids=["few tasks", "many tasks"])
 def test_ranks_that_do_not_settle_are_reported_and_fall_back(spark, scratch, caplog, division):
     earlier = spark.createDataFrame([("big", 1, 0.75), ("big", 2, 0.25)], "tag string, user_id bigint, pagerank double")
 
