@@ -136,7 +136,7 @@ class _Join:
         return seats.withColumns(tiles)
 
     def _in_tiles(self, members: DataFrame) -> DataFrame:
-        """Each member's ``tile``, open ones first, and the ``last_partner`` tile. Two ``settled`` ones need not meet."""
+        """Each member's ``tile``, open ones first, and the ``last_partner`` tile. Settled ones need not meet."""
         settled, open_tiles = F.col("settled"), F.col("open_tiles")
         layout = members.groupBy(*BLOCK, "members").agg(
             self._tiles(~settled).alias("open_tiles"), self._tiles(settled).alias("settled_tiles")
