@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from greenhorn.llm.batches import count_pairs, offsets_of, rows_of
+from greenhorn.llm.batches import count_pairs, offsets_of, rows_of, run_starts
+from greenhorn.llm.packing.blocks import Queries
 
 # The usual BM25 constants: how quickly repeats of a term saturate, and how much a document's length counts.
 K1, B = 1.2, 0.75
 # Scores are whole numbers of this unit, so their sums are the same in any order.
 SCORE_UNIT = 2.0**-10
-# A list is unpacked into a row of a matrix if more than this share of all pairs of a seed and a document have its term.
-DENSE_SHARE = 1 / 600
-SEEDS_AT_ONCE = 256
+POSTINGS_AT_ONCE = 1 << 16
 # How the arrays of an index are stored. A shard has fewer than 2^16 documents.
 STORED = {"starts": "<i4", "documents": "<u2", "impacts": "<u2"}
 
@@ -40,13 +40,6 @@ class CorpusStatistics:
         return self.rarities()[terms] * counts * (K1 + 1) / (counts + damping)
 
 
-class Queries(NamedTuple):
-    """The distinct ``terms`` of some seeds end to end, and the ``offsets`` of the seeds in them."""
-
-    terms: np.ndarray
-    offsets: np.ndarray
-
-
 class ShardIndex(NamedTuple):
     """A posting list per term, from ``starts[term]`` on: the ``documents`` that have it, and its ``impacts``."""
 
@@ -76,37 +69,37 @@ class ShardIndex(NamedTuple):
         numbers = np.cumsum(is_wanted, dtype=np.int32) - 1
         return ShardIndex(np.searchsorted(kept, self.starts), numbers[self.documents[kept]], self.impacts[kept])
 
-    def as_queries(self) -> Queries:
-        """All terms of each document."""
+    def terms_by_document(self) -> tuple[np.ndarray, np.ndarray]:
+        """All terms of the documents end to end, and the offsets of the documents in them."""
         documents, terms, _ = count_pairs(self.documents, rows_of(self.starts))
-        return Queries(terms.astype(np.int32), offsets_of(np.bincount(documents)))
+        return terms.astype(np.int32), offsets_of(np.bincount(documents))
 
     def scores(self, queries: Queries) -> Iterator[np.ndarray]:
-        """Every document's score, in a row per seed, for ``SEEDS_AT_ONCE`` seeds at a time.
+        """For each block of seeds in turn, every document's score in a row per seed.
 
         Each seed walks the lists of its terms. Long lists that many seeds ask for are added up by a matrix product.
         """
-        size, seeds, lengths = int(self.documents.max()) + 1, rows_of(queries.offsets), np.diff(self.starts)
-        pairs = np.bincount(queries.terms, minlength=len(lengths)) * lengths
-        is_dense = pairs > DENSE_SHARE * size * (len(queries.offsets) - 1)
-        dense, row_of = np.zeros((is_dense.sum(), size), np.float32), np.cumsum(is_dense) - 1
-        np.put(dense, *self._cells(np.flatnonzero(is_dense), np.arange(len(dense)) * size))
-
-        for first in range(0, len(queries.offsets) - 1, SEEDS_AT_ONCE):
-            block = queries.offsets[first : first + SEEDS_AT_ONCE + 1]
-            terms, rows = queries.terms[block[0] : block[-1]], seeds[block[0] : block[-1]] - first
-            asked, in_matrix = np.zeros((len(block) - 1, len(dense)), np.float32), is_dense[terms]
-            asked[rows[in_matrix], row_of[terms[in_matrix]]] = 1
-            scores = asked @ dense
-            np.add.at(scores.reshape(-1), *self._cells(terms[~in_matrix], rows[~in_matrix] * size))
+        size, terms = int(self.documents.max()) + 1, queries.matrix_terms
+        matrix = np.zeros((len(terms), size), STORED["impacts"])
+        for row, start, end in zip(matrix, self.starts[terms].tolist(), self.starts[terms + 1].tolist()):
+            row[self.documents[start:end]] = self.impacts[start:end]
+
+        for block in queries.blocks:
+            scores = block.asks.astype(np.float32) @ matrix[block.lists].astype(np.float32)
+            for cells, impacts in self._walk(block.terms, block.askers * size):
+                np.add.at(scores.reshape(-1), cells, impacts)
             yield scores
 
-    def _cells(self, terms: np.ndarray, row_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the postings of ``terms`` fall in a flat matrix with a row for each, and their impacts."""
-        lengths = self.starts[terms + 1] - self.starts[terms]
+    def _walk(self, terms: np.ndarray, row_starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A few lists at a time: where the postings of ``terms`` fall in a flat matrix, and their impacts."""
+        starts = self.starts[terms]
+        lengths = self.starts[terms + 1] - starts
         ends = offsets_of(lengths)
-        postings = np.repeat(self.starts[terms] - ends[:-1], lengths) + np.arange(ends[-1])
-        return np.repeat(row_starts, lengths) + self.documents[postings], self.impacts[postings].astype(np.float32)
+        for first, last in pairwise([*run_starts(ends[1:] // POSTINGS_AT_ONCE).tolist(), len(terms)]):
+            some = slice(first, last)
+            postings = np.repeat(starts[some] - ends[some], lengths[some]) + np.arange(ends[first], ends[last])
+            cells = np.repeat(row_starts[some], lengths[some]) + self.documents.take(postings)
+            yield cells, self.impacts.take(postings).astype(np.float32)
 
 
 def best_of(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -21,8 +21,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from greenhorn.llm.batches import cut_lists, flat_lists, offsets_of, rows_of
-from greenhorn.llm.packing.bm25 import SEEDS_AT_ONCE, STORED, Queries, ShardIndex, best_of
+from greenhorn.llm.batches import cut_bytes, cut_lists, flat_lists, offsets_of, rows_of
+from greenhorn.llm.packing.blocks import Queries
+from greenhorn.llm.packing.bm25 import STORED, ShardIndex, best_of
 from greenhorn.llm.packing.windows import Packing, Page, Placement, fill_windows
 from greenhorn.llm.workers import release_memory, share
 from greenhorn.session import cores
@@ -33,11 +34,14 @@ log = logging.getLogger(__name__)
 # A row per shard, with the tokens that each document has ``left``, their sum, and how many documents are ``unused``.
 STOCK = "shard int, left binary, tokens long, unused long"
 INDEX = f"{STOCK}, {', '.join(f'{name} binary' for name in STORED)}"
-PAGES = "seed long, left int, everything boolean, documents array<long>, lefts array<int>"
+PAGES = "seed long, left int, everything boolean, neighbours binary"
 PLACEMENTS = ", ".join(f"{name} long" for name in Placement._fields)
 POSITION_BITS = 16
 LEFT = np.dtype("<i4")
 HIT = np.dtype([("position", "<u2"), ("score", "<i4"), ("left", LEFT)])
+NEIGHBOUR = np.dtype([("document", "<i8"), ("left", LEFT)])
+# A page is read in steps of this many neighbours, since most windows are full long before its end.
+PAGE_STEP = 32
 # A shard returns this many documents beyond its fair share of a page.
 SPARE_HITS = 8
 # The stock of a shard takes some 32 KB at most. That of more shards is joined to the index by a shuffle.
@@ -109,8 +113,9 @@ class _Round:
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard, left, index in _unpacked(batches):
                 is_seed = (left > 0) & (np.cumsum(left > 0) <= quotas[shard])
-                documents, terms = (shard << POSITION_BITS) + np.flatnonzero(is_seed), index.among(is_seed).as_queries()
-                yield pa.record_batch({"document": documents, "left": left[is_seed], "terms": cut_lists(*terms)})
+                documents = (shard << POSITION_BITS) + np.flatnonzero(is_seed)
+                terms = cut_lists(*index.among(is_seed).terms_by_document())
+                yield pa.record_batch({"document": documents, "left": left[is_seed], "terms": terms})
 
         first_shards = self._open.where(F.col("shard") <= max(quotas))
         found = first_shards.mapInArrow(look_up, "document long, left int, terms array<int>")
@@ -118,14 +123,14 @@ class _Round:
 
     def write_placements(self, seeds: pa.Table, first_sequence: int, path: str) -> None:
         """Search for the ``seeds``, and store what their windows take."""
-        packing, queries = self._packing, Queries(*flat_lists(seeds["terms"].combine_chunks()))
+        packing, queries = self._packing, Queries.of(*flat_lists(seeds["terms"].combine_chunks()))
         shared = share(self._open.sparkSession, _Seeds(seeds["document"].to_numpy(), seeds["left"].to_numpy(), queries))
 
         def fill(pages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             placements = np.array(list(fill_windows(_as_pages(pages), first_sequence, packing)), np.int64)
             yield pa.record_batch(list(placements.reshape(-1, len(Placement._fields)).T), Placement._fields)
 
-        pages = self._pages(shared, len(seeds)).repartition(1).sortWithinPartitions("seed")
+        pages = self._pages(shared, len(seeds), len(queries.blocks)).repartition(1).sortWithinPartitions("seed")
         pages.mapInArrow(fill, PLACEMENTS).write.parquet(path)
         shared.destroy()
 
@@ -140,7 +145,7 @@ class _Round:
         tasks = min(self._shards, cores(placements.sparkSession))
         return by_shard(self._stock, tasks).cogroup(by_shard(placements, tasks)).applyInArrow(deduct, STOCK)
 
-    def _pages(self, shared: Broadcast[_Seeds], seeds: int) -> DataFrame:
+    def _pages(self, shared: Broadcast[_Seeds], seeds: int, blocks: int) -> DataFrame:
         """Each seed's best unused documents. A lone seed gets enough of them to fill any window."""
         spare = max(SPARE_HITS, self._packing.window // seeds)
         depth, unused = max(self._packing.neighbours // seeds, spare), self.unused
@@ -157,8 +162,8 @@ class _Round:
             release_memory()
 
         answers = self._open.mapInArrow(search, "block int, shard long, more boolean, hits binary")
-        blocks = answers.repartitionById(ceil(seeds / SEEDS_AT_ONCE), "block").groupBy("block")
-        return blocks.applyInArrow(lambda answered: _merged(answered, shared.value, depth), PAGES)
+        by_block = answers.repartitionById(blocks, "block").groupBy("block")
+        return by_block.applyInArrow(lambda answered: _merged(answered, shared.value, depth), PAGES)
 
 
 def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, ShardIndex]]:
@@ -169,8 +174,8 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarr
 
 def _merged(answers: pa.Table, seeds: _Seeds, depth: int) -> pa.Table:
     """The pages of one block of seeds. A page ends at the first hit that is the last from a shard which has more."""
-    answers, first = answers.sort_by("shard"), answers["block"][0].as_py() * SEEDS_AT_ONCE
-    own, left = (values[first : first + SEEDS_AT_ONCE] for values in (seeds.documents, seeds.left))
+    answers, block = answers.sort_by("shard"), seeds.queries.blocks[answers["block"][0].as_py()]
+    own, left = seeds.documents[block.seeds], seeds.left[block.seeds]
     parts = [np.frombuffer(hits.as_buffer(), HIT).reshape(len(own), -1) for hits in answers["hits"]]
     hits, borders = np.hstack(parts), offsets_of([part.shape[1] for part in parts])
     order = np.argsort(-hits["score"], axis=1, kind="stable")[:, :depth]
@@ -180,12 +185,17 @@ def _merged(answers: pa.Table, seeds: _Seeds, depth: int) -> pa.Table:
     listed, offsets = np.take_along_axis(hits, order, axis=1)[is_listed], offsets_of(is_listed.sum(axis=1))
     shards = answers["shard"].to_numpy()[rows_of(borders)[order[is_listed]]]
     everything = np.full(len(own), borders[-1] <= depth and not any(answers["more"].to_pylist()))
-    neighbours = {"documents": (shards << POSITION_BITS) + listed["position"], "lefts": listed["left"].copy()}
-    lists = {name: cut_lists(values, offsets) for name, values in neighbours.items()}
-    return pa.table({"seed": own, "left": left, "everything": everything, **lists})
+    neighbours = np.rec.fromarrays([(shards << POSITION_BITS) + listed["position"], listed["left"]], NEIGHBOUR)
+    pages = cut_bytes(np.frombuffer(neighbours, np.uint8), offsets * NEIGHBOUR.itemsize, pa.binary())
+    return pa.table({"seed": own, "left": left, "everything": everything, "neighbours": pages})
 
 
 def _as_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[Page]:
     for page in chain.from_iterable(batch.to_struct_array() for batch in batches):
-        neighbours = zip(*(page[name].values.to_numpy().tolist() for name in ("documents", "lefts")))
+        neighbours = _in_steps(np.frombuffer(page["neighbours"].as_buffer(), NEIGHBOUR))
         yield Page(chain([(page["seed"].as_py(), page["left"].as_py())], neighbours), page["everything"].as_py())
+
+
+def _in_steps(neighbours: np.ndarray) -> Iterator[tuple[int, int]]:
+    for first in range(0, len(neighbours), PAGE_STEP):
+        yield from neighbours[first : first + PAGE_STEP].tolist()

@@ -15,6 +15,7 @@ import pytest
 from greenhorn.llm import queries
 from greenhorn.llm.batches import offsets_of
 from greenhorn.llm.packing import Packing, assemble_sequences, pack_documents
+from greenhorn.llm.packing.blocks import BLOCK_SEEDS, MATRIX_TERMS, Queries
 from greenhorn.llm.packing.bm25 import SCORE_UNIT, CorpusStatistics, ShardIndex
 from greenhorn.llm.packing.windows import Page, fill_windows
 from tests.llm.texts import ODD_ROWS, ODD_TEXTS, prose
@@ -51,7 +52,13 @@ def index_of(documents: list, corpus: CorpusStatistics) -> ShardIndex:
 
 
 def all_scores(index: ShardIndex) -> np.ndarray:
-    return np.vstack(list(index.scores(index.as_queries()))) * SCORE_UNIT
+    asked = Queries.of(*index.terms_by_document())
+    seeds = np.concatenate([block.seeds for block in asked.blocks])
+    return np.vstack(list(index.scores(asked)))[np.argsort(seeds)] * SCORE_UNIT
+
+
+def blocks_of(seeds: list) -> list:
+    return Queries.of(np.concatenate(seeds), offsets_of([len(each) for each in seeds])).blocks
 
 
 def brute_force_scores(documents: list[list[int]]) -> np.ndarray:
@@ -75,6 +82,25 @@ def test_scores_of_short_and_long_lists_follow_the_bm25_formula():
     assert np.array_equal(all_scores(index), brute_force_scores(documents))
 
 
+def test_common_terms_that_the_matrix_has_no_room_for_still_count():
+    pick = np.random.default_rng(2)
+    documents = [pick.integers(3 * MATRIX_TERMS, size=3000).tolist() for _ in range(20)]
+    holders = np.bincount([term for each in documents for term in set(each)])
+    index = index_of(documents, CorpusStatistics(len(documents), sum(map(len, documents)), holders))
+    assert np.array_equal(all_scores(index), brute_force_scores(documents))
+
+
+def test_seeds_with_the_same_words_share_a_block_that_leaves_out_the_other_words():
+    pick = np.random.default_rng(3)
+    blocks = blocks_of([pick.permutation(50)[:30] + 50 * (n % 2) for n in range(2 * BLOCK_SEEDS)])
+    assert [(len(set(block.seeds % 2)), len(block.lists)) for block in blocks] == [(1, 50), (1, 50)]
+
+
+def test_copies_are_split_into_blocks_of_bounded_size():
+    sizes = [len(block.seeds) for block in blocks_of([[1, 2, 3]] * 5 * BLOCK_SEEDS)]
+    assert sum(sizes) == 5 * BLOCK_SEEDS and max(sizes) <= BLOCK_SEEDS
+
+
 def test_many_common_terms_of_a_seed_outweigh_a_few_rare_ones():
     documents = [np.arange(100), np.arange(25), np.arange(25, 100)]
     scores = all_scores(index_of(documents, CorpusStatistics(1000, 70_000, np.repeat([2, 3], [25, 75]))))
