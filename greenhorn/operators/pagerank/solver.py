@@ -35,6 +35,8 @@ RANKS = Table(
 MIN_TASK_LINKS = 100_000
 # On a single partition Spark would fuse the rounds, and compute each again for every reader.
 MIN_TASKS = 2
+# Up to this many weeks share their rows. Each lane makes a round's plan larger, which takes this many links to pay off.
+MAX_LANES, LANE_LINKS = 8, 100_000
 
 
 class Graph(NamedTuple):
@@ -91,6 +93,8 @@ class Chunk:
         links = sum(graph.links for graph in graphs)
         tasks = max(ceil(links / rule.model.task_links), min(ceil(links / MIN_TASK_LINKS), cores(spark)), MIN_TASKS)
         self._spark, self._graphs, self._rule = with_fixed_plans(spark, tasks), graphs, rule
+        weeks = len(graphs) // len({graph.tag for graph in graphs})
+        self._lanes = min(ceil(links / LANE_LINKS), weeks, MAX_LANES)
         self._names = self._per_graph(dict(enumerate(graphs)), *GRAPH)
         self._verdicts: dict[int, Verdict] = {}
 
@@ -105,7 +109,7 @@ class Chunk:
         with Scratch(self._spark) as work:
             vertices = work.keep(self._in_each_graph(out_weights).groupBy(VERTEX).agg(*totals), "vertices")
             users = vertices.where(F.col("relay") == USER)
-            with Walk(self._in_each_graph(links), vertices, has_relays, model, work) as walk:
+            with Walk(self._in_each_graph(links), vertices, self._lanes, has_relays, model, work) as walk:
                 ranks = self._iterate(walk, start_vectors(users, before), work)
                 if self._rule.carries:
                     ranks = self._hand_on(ranks, walk, users, work)

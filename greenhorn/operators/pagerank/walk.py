@@ -3,14 +3,18 @@
 The links are cached by source. The inflow is summed by target, first on the map side, which leaves it where the next
 round's join needs it. A node with very many links has them in several portions and sends its row to each. Flows are
 summed as integers, so the ranks depend neither on the number of tasks nor on the order of the additions.
+
+The graphs of neighbouring weeks have nearly the same nodes and links. So a few graphs form a *bundle* that shares its
+rows, with a *lane* of columns for each. A lane is null where its graph lacks the node or the link, or has settled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from greenhorn.functions.arrays import fenced
@@ -26,13 +30,15 @@ STEPS = range(ROUNDS_PER_CHECKPOINT + 1)
 SOURCES = ("ranks", "even")
 FROM_RANKS, FROM_EVEN = ([f"{source}_{step}" for step in STEPS] for source in SOURCES)
 VERTEX = ["graph", "node", "relay"]
+BUNDLED = ["bundle", "node", "relay"]
 # A task has room for this many of the portions that a busy node's links are cut into.
 PORTIONS_PER_TASK = 8
 ALL_PORTIONS = "explode(sequence(0, portions - 1))"
+OWN_LANE = "if(lane = {lane}, {name}, NULL)"
 
 
 class Walk:
-    """The ``links`` of some numbered graphs, with the share of its source's rank that each one carries.
+    """The ``links`` of some numbered graphs, in bundles of ``lanes``, with the share of its source's rank each carries.
 
     ``vertices`` is a stored table of each ``VERTEX`` with its ``out_weight`` and its number of ``links``. Those with
     several portions are broadcast; there are at most ``PORTIONS_PER_TASK`` of them for each task.
@@ -40,16 +46,31 @@ class Walk:
     As a context manager, the walk keeps the links in the executors' caches. Lost ones are read again from ``work``.
     """
 
-    def __init__(self, links: DataFrame, vertices: DataFrame, has_relays: bool, model: PageRankSettings, work: Scratch):
-        portion = ceil(model.task_links / PORTIONS_PER_TASK)
-        busy = vertices.where(F.col("links") > portion).selectExpr(*VERTEX, f"ceil(links / {portion}) AS portions")
-        self._busy = None if busy.isEmpty() else F.broadcast(busy)
-        self._source = VERTEX if self._busy is None else [*VERTEX, "portion"]
-        shares = work.keep(self._with_shares(links, vertices, model.damping), "shares")
+    def __init__(
+        self,
+        links: DataFrame,
+        vertices: DataFrame,
+        lanes: int,
+        has_relays: bool,
+        model: PageRankSettings,
+        work: Scratch,
+    ):
+        self._lanes, portion = range(lanes), ceil(model.task_links / PORTIONS_PER_TASK)
+        totals = F.sum("links").alias("links"), *self._sums(OWN_LANE, ["out_weight"])
+        sources = self._in_bundles(vertices).groupBy(BUNDLED).agg(*totals)
+        self._busy = None
+        if not vertices.where(F.col("links") * lanes > portion).isEmpty():
+            busy = sources.where(F.col("links") > portion).selectExpr(*BUNDLED, f"ceil(links / {portion}) AS portions")
+            self._busy = F.broadcast(work.keep(busy, "busy"))
+        self._source = BUNDLED if self._busy is None else [*BUNDLED, "portion"]
+        shares = work.keep(self._with_shares(links, sources, model.damping), "shares")
         self._links = shares.repartition(*self._source)
 
         self._from_users = self._links.where(f"relay = {USER}")
         self._from_relays = self._links.where(f"relay > {USER}").hint("shuffle_hash") if has_relays else None
+        carried = "bigint(lane{lane}_{name} * lane{lane}_share)"
+        self._at_start, self._along_links = self._sums(OWN_LANE), self._sums(carried)
+        self._past_relays = self._sums(f"if(tar IS NULL, lane{{lane}}_{{name}}, {carried})")
         self._by_step = [F.expr(f"sum(if(step = {n}, {name}, 0)) AS {name}_{n}") for name in SOURCES for n in STEPS]
 
     def __enter__(self) -> Walk:
@@ -69,41 +90,53 @@ class Walk:
         amounts = f"bigint(pagerank * {UNITS}D) AS ranks", f"bigint({UNITS}D / nodes) AS even"
         # Spark would drop a constant from the join's keys, and then shuffle the links by the remaining ones.
         rows = ranks.withColumn("relay", fenced(F.lit(USER).cast("long"))).selectExpr(*VERTEX, *amounts)
-        steps = [_inflow(rows, "node", "relay", "{0}")]
+        steps = [_inflow(self._in_bundles(rows), "node", "relay", self._at_start)]
         for _ in range(rounds):
             steps.append(self._round(steps[-1]))
         trails = reduce(DataFrame.union, (held.selectExpr("*", f"{step} AS step") for step, held in enumerate(steps)))
-        return trails.groupBy(VERTEX).agg(*self._by_step).drop("relay")
+
+        lanes = ", ".join(f"{lane}, lane{lane}_ranks, lane{lane}_even" for lane in self._lanes)
+        apart = trails.selectExpr(*BUNDLED, "step", f"stack({len(self._lanes)}, {lanes}) AS (lane, ranks, even)")
+        followed = apart.where("ranks IS NOT NULL").groupBy(*BUNDLED, "lane").agg(*self._by_step)
+        return followed.selectExpr(f"bundle * {len(self._lanes)} + lane AS graph", "node", *FROM_RANKS, *FROM_EVEN)
 
     def _round(self, held: DataFrame) -> DataFrame:
         """What reaches each user when all pass on what they have ``held``. Relays hand theirs on in the same round."""
         senders = self._with_portion(held, ALL_PORTIONS).hint("shuffle_hash")
-        reached = _inflow(self._from_users.join(senders, self._source), "tar", "tar_relay", "bigint({0} * share)")
+        reached = _inflow(self._from_users.join(senders, self._source), "tar", "tar_relay", self._along_links)
         if self._from_relays is None:
             return reached
         senders = self._with_portion(reached, ALL_PORTIONS, f"relay > {USER}")
         flows = senders.join(self._from_relays, self._source, "left").where(f"tar IS NOT NULL OR relay = {USER}")
-        return _inflow(flows, "coalesce(tar, node)", "coalesce(tar_relay, relay)", "coalesce(bigint({0} * share), {0})")
+        return _inflow(flows, "coalesce(tar, node)", "coalesce(tar_relay, relay)", self._past_relays)
 
-    def _with_shares(self, links: DataFrame, vertices: DataFrame, damping: float) -> DataFrame:
+    def _with_shares(self, links: DataFrame, sources: DataFrame, damping: float) -> DataFrame:
         """Equal links are merged."""
         leaving = links.selectExpr("graph", "src AS node", "src_relay AS relay", "tar", "tar_relay", "weight")
-        placed = self._with_portion(leaving, "pmod(xxhash64(tar, tar_relay), portions)")
-        summed = placed.repartition(*self._source).groupBy(*self._source, "tar", "tar_relay")
-        sources = self._with_portion(vertices, ALL_PORTIONS).hint("shuffle_hash")
-        weighed = summed.agg(F.sum("weight").alias("weight")).join(sources, self._source)
-        share = f"if(relay = {USER}, {damping}D * weight / out_weight, weight) AS share"
-        return weighed.selectExpr(*self._source, "tar", "tar_relay", share)
+        weights = self._sums(OWN_LANE, ["weight"])
+        summed = self._in_bundles(leaving).groupBy(*BUNDLED, "tar", "tar_relay").agg(*weights)
+        placed = self._with_portion(summed, "pmod(xxhash64(tar, tar_relay), portions)")
+        weighed = placed.join(self._with_portion(sources, ALL_PORTIONS).hint("shuffle_hash"), self._source)
+        share = f"if(relay = {USER}, try_divide({damping}D * {{0}}_weight, {{0}}_out_weight), {{0}}_weight)"
+        shares = [f"{share.format(f'lane{lane}')} AS lane{lane}_share" for lane in self._lanes]
+        return weighed.selectExpr(*self._source, "tar", "tar_relay", *shares)
 
     def _with_portion(self, rows: DataFrame, portion: str, senders: str = "true") -> DataFrame:
         """Add the ``portion`` of a row's source that it belongs to, unless all sources have only one."""
         if self._busy is None:
             return rows
-        counted = rows.join(self._busy.where(senders), VERTEX, "left").fillna(1, "portions")
+        counted = rows.join(self._busy.where(senders), BUNDLED, "left").fillna(1, "portions")
         return counted.withColumn("portion", F.expr(portion))
 
+    def _in_bundles(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"graph div {len(self._lanes)} AS bundle", f"graph % {len(self._lanes)} AS lane")
+
+    def _sums(self, amount: str, names: Sequence[str] = SOURCES) -> list[Column]:
+        """A sum for each of some ``names`` in each lane. ``amount`` is SQL with gaps for ``name`` and ``lane``."""
+        total = f"sum({amount}) AS lane{{lane}}_{{name}}"
+        return [F.expr(total.format(name=name, lane=lane)) for name in names for lane in self._lanes]
+
 
-def _inflow(flows: DataFrame, node: str, relay: str, amount: str) -> DataFrame:
-    """Sum ``flows`` by their target ``node`` and ``relay``. ``amount`` is SQL with a gap for any of ``SOURCES``."""
-    sums = [F.expr(f"sum({amount.format(name)}) AS {name}") for name in SOURCES]
-    return flows.groupBy("graph", F.expr(f"{node} AS node"), F.expr(f"{relay} AS relay")).agg(*sums)
+def _inflow(flows: DataFrame, node: str, relay: str, sums: Sequence[Column]) -> DataFrame:
+    """The ``sums`` of ``flows`` by their target ``node`` and ``relay``."""
+    return flows.groupBy("bundle", F.expr(f"{node} AS node"), F.expr(f"{relay} AS relay")).agg(*sums)

@@ -48,6 +48,7 @@ FIXED_PLANS = {
 SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SCAN_PARTITIONS = "spark.sql.files.minPartitionNum"
 MAX_CONCURRENT_ACTIONS = 10
 
 _narrowing = Lock()
@@ -75,11 +76,11 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def with_fixed_plans(spark: SparkSession, width: int) -> SparkSession:
-    """A session like ``spark`` for the rounds of a loop, whose shuffles keep ``width`` partitions.
+    """A session like ``spark`` for the rounds of a loop, whose shuffles and scans are ``width`` tasks wide.
 
     Tables that are cached there stay aligned with each round's rows. Other work in ``spark`` is not affected.
     """
-    return with_settings(spark, FIXED_PLANS | {SHUFFLE_PARTITIONS: str(width)})
+    return with_settings(spark, FIXED_PLANS | dict.fromkeys([SHUFFLE_PARTITIONS, SCAN_PARTITIONS], str(width)))
 
 
 def with_settings(spark: SparkSession, conf: dict[str, str]) -> SparkSession:

@@ -152,6 +152,23 @@ def test_rounds_do_not_depend_on_the_cluster_or_on_the_other_weeks(scratch, monk
     assert_same(weekly.ranks(range(9)).where("week = 3"), alone, absolute=0, relative=0)
 
 
+@pytest.mark.parametrize(
+    "carried, division",
+    [(False, FEW_TASKS), (True, {"crowd_entries": 2, "task_links": 40})],
+    ids=["fixed point", "carried, with relays and busy users"],
+)
+def test_weeks_that_share_rows_get_the_very_same_ranks(scratch, monkeypatch, first_walk, carried, division):
+    weekly = graphs(scratch, damping=QUICK_DAMPING, **division)
+    apart, links_apart = weekly.ranks([1, 2, 3], carried=carried), sum(first_walk["links"])
+    first_walk.clear()
+    monkeypatch.setattr("greenhorn.operators.pagerank.solver.LANE_LINKS", 1)
+    # With two lanes for three weeks, one bundle holds graphs of both tags.
+    monkeypatch.setattr("greenhorn.operators.pagerank.solver.MAX_LANES", 2 if carried else 3)
+
+    assert tuples(weekly.ranks([1, 2, 3], carried=carried)) == tuples(apart)
+    assert sum(first_walk["links"]) < 0.75 * links_apart
+
+
 def test_a_chunk_starts_from_the_last_week_of_the_one_before(scratch):
     found = graphs(scratch, chunk_links=22).solve({"big": range(5)}).collect()
 
