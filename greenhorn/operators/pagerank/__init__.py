@@ -3,4 +3,5 @@
 All weekly graphs come from one table of dated :mod:`links`. Ranks are rows, and a round of the :mod:`walk` joins them
 to the links and sums the inflow by target. Every few rounds their :mod:`trails` are written to shared storage, where a
 :mod:`stopping` rule looks at them. The :mod:`solver` takes the weeks in chunks, each started from the one before.
+Many graphs that each fit into a task are dealt out and :mod:`packed` there, which saves the rounds' shuffles.
 """

@@ -63,10 +63,14 @@ def out_weights(links: DataFrame) -> DataFrame:
 
 
 def links_per_week(weights: DataFrame) -> DataFrame:
-    """From :func:`out_weights`, the change in each tag's ``links`` in a ``week``, and in those that are ``relayed``."""
+    """From :func:`out_weights`, the change in each tag's ``links`` in a ``week``, and in those that are ``relayed``.
+
+    ``begun`` is the number of links that hold from that week on.
+    """
     events = weights.selectExpr("tag", "relay", "stack(2, since, links, until + 1, -links) AS (week, change)")
     relayed = sum_where(F.col("relay") != USER, "change").alias("relayed")
-    return events.groupBy("tag", "week").agg(F.sum("change").alias("links"), relayed)
+    begun = sum_where(F.col("change") > 0, "change").alias("begun")
+    return events.groupBy("tag", "week").agg(F.sum("change").alias("links"), relayed, begun)
 
 
 def _direct(entries: DataFrame) -> DataFrame:

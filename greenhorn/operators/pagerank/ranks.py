@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from greenhorn.functions.dates import is_complete
 from greenhorn.functions.numeric import or_zero
 from greenhorn.functions.tags import number_for_tag
 from greenhorn.operators.pagerank.links import links_per_week, out_weights
+from greenhorn.operators.pagerank.packed import packable, solve_packed
 from greenhorn.operators.pagerank.solver import GRAPH, NODE, RANKS, Chunk, Graph, in_chunks
 from greenhorn.operators.pagerank.stopping import FixedPoint, LooseStop
 from greenhorn.operators.scores import with_judge_week
@@ -85,13 +87,19 @@ class WeeklyGraphs:
         # Carried weeks are solved several times if they share a chunk, which pays only while rounds are very short.
         rule, chunk_links = (LooseStop(model), model.task_links) if carried else (FixedPoint(model), model.chunk_links)
         series = {tag: self._graphs(tag, weeks.get(tag, ())) for tag in self.tags}
+        packed = set() if carried else packable(chain(*series.values()), model)
         stored, paths, unsettled = spark.read.schema(RANKS.ddl), [], []
         earlier = stored.parquet() if start is None else start
         for chunk in in_chunks(series, min(chunk_links, model.chunk_links)):
-            paths.append(self.scratch.folder("ranks"))
-            unsettled += Chunk(spark, chunk, rule).solve(self._links, self._weights, earlier, paths[-1])
+            first_path = len(paths)
+            if dealt := [graph for graph in chunk if graph in packed]:
+                paths.append(self.scratch.folder("ranks"))
+                unsettled += solve_packed(dealt, rule, self._links, earlier, paths[-1])
+            if shared := [graph for graph in chunk if graph not in packed]:
+                paths.append(self.scratch.folder("ranks"))
+                unsettled += Chunk(spark, shared, rule).solve(self._links, self._weights, earlier, paths[-1])
             last_weeks = {graph.tag: graph.week for graph in chunk}
-            earlier = stored.parquet(paths[-1]).where(F.col("week") == number_for_tag(last_weeks))
+            earlier = stored.parquet(*paths[first_path:]).where(F.col("week") == number_for_tag(last_weeks))
         if unsettled:
             listing = ", ".join(f"{graph.tag} in week {graph.week}" for graph in sorted(unsettled))
             log.warning("PageRank did not settle within %d rounds for %s", model.max_rounds, listing)
@@ -103,5 +111,6 @@ class WeeklyGraphs:
         for week in sorted(set(weeks)):
             so_far = [change for change in self._changes[tag] if change.week <= week]
             if links := sum(change.links for change in so_far):
-                graphs.append(Graph(tag, week, links, sum(change.relayed for change in so_far) > 0))
+                has_relays = sum(change.relayed for change in so_far) > 0
+                graphs.append(Graph(tag, week, links, has_relays, sum(change.begun for change in so_far)))
         return graphs

@@ -40,12 +40,16 @@ MAX_LANES, LANE_LINKS = 8, 100_000
 
 
 class Graph(NamedTuple):
-    """A tag's graph of one week, with the number of ``links`` that hold in it and whether it ``has_relays``."""
+    """A tag's graph of one week, with the number of ``links`` that hold in it and whether it ``has_relays``.
+
+    ``begun`` counts the links of this and all earlier weeks, also those that no longer hold.
+    """
 
     tag: str
     week: int
     links: int
     has_relays: bool
+    begun: int
 
 
 def in_chunks(series: Mapping[str, Sequence[Graph]], chunk_links: int) -> list[list[Graph]]:

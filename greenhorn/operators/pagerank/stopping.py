@@ -7,14 +7,14 @@ weights with which the ranks of a trail combine into the node's rank.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations_with_replacement, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from greenhorn.operators.pagerank.trails import TRAIL, Trails
+from greenhorn.operators.pagerank.trails import TRAIL, PackedTrails, Trails
 from greenhorn.settings import PageRankSettings
 
 CHANGES = [f"({after} - {before})" for before, after in pairwise(TRAIL)]
@@ -41,28 +41,40 @@ class StoppingRule(ABC):
     def __init__(self, model: PageRankSettings, sums: list[str], maxima: list[str]):
         self.model = model
         self._measures = [
-            F.expr(f"CAST(array({', '.join(f'{function}({each})' for each in values)}) AS array<double>)")
+            f"CAST(array({', '.join(f'{function}({each})' for each in values)}) AS array<double>)"
             for function, values in (("sum", sums), ("max", maxima))
         ]
 
     def verdicts(self, trails: Trails, earlier_rounds: int, new_rounds: int) -> dict[int, Verdict]:
         """One for each graph, whose ``trails`` hold ``new_rounds`` rounds. It stops at the first that settles it."""
-        verdicts = {}
-        for graph, sums, maxima in self._summed_up(trails):
-            settled = self._is_settled(trails.nodes[graph], sums, maxima)[:new_rounds]
-            rounds = int(settled.argmax()) + 1 if settled.any() else new_rounds
-            goes_on = not settled.any() and earlier_rounds + rounds < self.model.max_rounds
-            mix = self._best_guess(sums) if goes_on else _only(rounds)
-            verdicts[graph] = Verdict(mix, earlier_rounds + rounds, bool(settled.any()))
-        return verdicts
+        return {
+            graph: self._verdict(trails.nodes[graph], sums, maxima, earlier_rounds, new_rounds)
+            for graph, sums, maxima in self._summed_up(trails)
+        }
+
+    def verdict(self, trails: PackedTrails, earlier_rounds: int, new_rounds: int) -> Verdict:
+        """The same for a graph that one task holds. All its nodes are summed up as one part."""
+        trail = trails.ranks()
+        changes = [after - before for before, after in pairwise(trail)]
+        return self._verdict(trails.nodes, *self._measured(changes, trail[-1]), earlier_rounds, new_rounds)
+
+    def _verdict(self, nodes: int, sums: np.ndarray, maxima: np.ndarray, earlier: int, new_rounds: int) -> Verdict:
+        settled = self._is_settled(nodes, sums, maxima)[:new_rounds]
+        rounds = int(settled.argmax()) + 1 if settled.any() else new_rounds
+        goes_on = not settled.any() and earlier + rounds < self.model.max_rounds
+        return Verdict(self._best_guess(sums) if goes_on else _only(rounds), earlier + rounds, bool(settled.any()))
 
     def _summed_up(self, trails: Trails) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         ranks = trails.ranks().withColumn("part", F.expr(f"pmod(xxhash64(node), ceil(nodes / {PART_NODES}))"))
         parts = ranks.repartition("graph", "part").sortWithinPartitions("node").groupBy("graph", "part")
-        for graph, rows in groupby(sorted(parts.agg(*self._measures).collect()), lambda row: row.graph):
+        for graph, rows in groupby(sorted(parts.agg(*map(F.expr, self._measures)).collect()), lambda row: row.graph):
             sums, maxima = zip(*(row[-2:] for row in rows))
             yield graph, np.sum(sums, axis=0), np.max(maxima, axis=0)
 
+    @abstractmethod
+    def _measured(self, changes: list[np.ndarray], last_ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sums and the maxima, from arrays."""
+
     @abstractmethod
     def _is_settled(self, nodes: int, sums: np.ndarray, maxima: np.ndarray) -> np.ndarray:
         """For each round of the trail, whether its change was small enough."""
@@ -80,6 +92,9 @@ class LooseStop(StoppingRule):
     def __init__(self, model: PageRankSettings):
         super().__init__(model, [f"abs{change}" for change in CHANGES], [])
 
+    def _measured(self, changes: list[np.ndarray], last_ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _sums_in_order(map(np.abs, changes)), np.empty(0)
+
     def _is_settled(self, nodes: int, sums: np.ndarray, maxima: np.ndarray) -> np.ndarray:
         return sums < nodes * self.model.loose_tolerance
 
@@ -99,6 +114,11 @@ class FixedPoint(StoppingRule):
         products = [f"{a} * {b} / {size}" for a, b in combinations_with_replacement(CHANGES, 2)]
         super().__init__(model, products, [f"abs{change} / {size}" for change in CHANGES])
 
+    def _measured(self, changes: list[np.ndarray], last_ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        size = np.maximum(last_ranks, (1 - self.model.damping) / len(last_ranks))
+        products = (a * b / size for a, b in combinations_with_replacement(changes, 2))
+        return _sums_in_order(products), np.array([(np.abs(change) / size).max() for change in changes])
+
     def _is_settled(self, nodes: int, sums: np.ndarray, maxima: np.ndarray) -> np.ndarray:
         return maxima < self.model.tolerance
 
@@ -115,5 +135,10 @@ class FixedPoint(StoppingRule):
         return super()._best_guess(sums)
 
 
+def _sums_in_order(rows: Iterable[np.ndarray]) -> np.ndarray:
+    """Spark adds one value after the other, whereas ``np.sum`` adds in pairs and so rounds differently."""
+    return np.array([np.cumsum(row)[-1] for row in rows])
+
+
 def _only(step: int) -> np.ndarray:
     return np.eye(len(TRAIL))[step]

@@ -7,7 +7,7 @@ also follows evenly spread rank, and the jumps are added here, from totals that
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +50,27 @@ class Trails:
         return rows.selectExpr("graph", "node", "nodes", *(f"{value} AS {name}" for name, value in columns.items()))
 
 
+class PackedTrails:
+    """Like :class:`Trails` for one graph, from arrays with a row for each step. Sums are taken in the same order."""
+
+    def __init__(self, from_ranks: np.ndarray, from_even: np.ndarray):
+        self.nodes, self._from_ranks, self._from_even = from_ranks.shape[1], from_ranks, from_even
+        self._recipes = _recipes(from_ranks.sum(axis=1).astype(float), from_even.sum(axis=1).astype(float))
+
+    def ranks(self) -> list[np.ndarray]:
+        """The nodes' ``TRAIL``."""
+        own, *jumps = self._recipes[-1, STEPS[-1] : -1]
+        return [_weighted([own, *jumps[STEPS[-1] - n :]], [self._from_ranks[n], *self._from_even[:n]]) for n in STEPS]
+
+    def mixed(self, mix: np.ndarray) -> np.ndarray:
+        """The ranks that the weights of a ``mix`` make of the nodes' trails."""
+        return _weighted(mix @ self._recipes, [*self._from_ranks, *self._from_even])
+
+
+def _weighted(weights: Iterable[float], rows: Iterable[np.ndarray]) -> np.ndarray:
+    return sum(weight * row for weight, row in zip(weights, rows, strict=True))
+
+
 def _recipes(from_ranks: np.ndarray, from_even: np.ndarray) -> np.ndarray:
     """For each rank of a trail, the weights of ``FROM_RANKS`` and ``FROM_EVEN`` in it, given their totals.
 

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from statistics import NormalDist
 
 # Settings that only divide the work. Changing them does not make stored results out of date.
-WORK_DIVISION = ("crowd_entries", "task_links", "chunk_links", "slice_entries", "save_entries")
+WORK_DIVISION = ("crowd_entries", "task_links", "packed_links", "chunk_links", "slice_entries", "save_entries")
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,8 @@ class PageRankSettings:
         tolerance: The fixed point is reached when no node's rank changes by this fraction of itself.
         loose_tolerance: Carried-over ranks are accepted when their mean absolute change is below this.
         crowd_entries: Entries beyond which a contest is routed through relays instead of an edge per pair.
-        task_links: Links that one task follows in a round at most.
+        task_links: Links that one task follows in a round at most, where tasks share a graph.
+        packed_links: Links that one task holds as arrays at most. A larger graph is always shared among tasks.
         chunk_links: Links, summed over the weeks, of a tag's graphs that are solved together.
     """
 
@@ -32,6 +33,7 @@ class PageRankSettings:
     loose_tolerance: float = 1e-6
     crowd_entries: int = 64
     task_links: int = 2_000_000
+    packed_links: int = 5_000_000
     chunk_links: int = 100_000_000
 
     def __post_init__(self) -> None:

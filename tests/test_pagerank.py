@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from greenhorn import PageRankSettings
 from greenhorn.operators.contests import unfold_entries
 from greenhorn.operators.pagerank.links import contest_links, edge_links
+from greenhorn.operators.pagerank.packed import in_runs
 from greenhorn.operators.pagerank.ranks import WeeklyGraphs
-from greenhorn.operators.pagerank.solver import Chunk
+from greenhorn.operators.pagerank.solver import Chunk, Graph
 from greenhorn.operators.pagerank.walk import Walk
 from greenhorn.queries import DEFAULTS
 from greenhorn.sources.schemas import CONTEST_EDGES
@@ -211,3 +212,31 @@ def test_a_standing_comes_from_the_judging_week_alone_and_no_other_graph_is_solv
     in_week_two = 5 * brute_force.pagerank(edges_through("big", 2))[2]
     assert dict(tuples(standings.select("user_id", "pagerank"))) == pytest.approx({1: 0, 2: in_week_two, 8: 0, 3: 0})
     assert solved == [("big", 2)]
+
+
+def test_many_graphs_are_solved_without_shuffling_or_storing_their_rounds(scratch, first_walk):
+    found = graphs(scratch, crowd_entries=2).ranks(range(9)).collect()
+
+    expected = {
+        (tag, week, user): rank
+        for tag in ("big", "small")
+        for week in range(1, 9)
+        for user, rank in brute_force.pagerank(edges_through(tag, week)).items()
+    }
+    assert len(found) == len(expected)
+    assert {row[:3]: row.pagerank for row in found} == pytest.approx(expected, rel=1e-7)
+    assert not first_walk
+
+
+def test_graphs_too_large_for_a_task_are_shared_and_get_the_very_same_ranks(scratch, first_walk):
+    packed = graphs(scratch, damping=QUICK_DAMPING).ranks(range(9))
+    assert not first_walk
+    assert tuples(graphs(scratch, damping=QUICK_DAMPING, packed_links=5).ranks(range(9))) == tuples(packed)
+    assert first_walk
+
+
+def test_a_run_is_bounded_by_all_links_that_hold_in_any_of_its_weeks():
+    changing = [Graph("a", week, 10, False, 10 + 5 * week) for week in range(5)]
+    steady = [Graph("b", week, 20, False, 20) for week in range(3)]
+    runs = in_runs(changing + steady, held_links=20, followed_links=50)
+    assert runs == [changing[:3], changing[3:], steady[:2], steady[2:]]
