@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
-from itertools import chain
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from itertools import chain, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,8 @@ from greenhorn.functions.dates import is_complete
 from greenhorn.functions.numeric import or_zero
 from greenhorn.functions.tags import number_for_tag
 from greenhorn.operators.pagerank.links import links_per_week, out_weights
-from greenhorn.operators.pagerank.packed import packable, solve_packed
-from greenhorn.operators.pagerank.solver import GRAPH, NODE, RANKS, Chunk, Graph, in_chunks
+from greenhorn.operators.pagerank.packed import in_runs, packable, solve_packed
+from greenhorn.operators.pagerank.solver import GRAPH, NODE, RANKS, Chunk, Graph, by_links, in_chunks
 from greenhorn.operators.pagerank.stopping import FixedPoint, LooseStop
 from greenhorn.operators.scores import with_judge_week
 from greenhorn.settings import Settings
@@ -84,13 +84,12 @@ class WeeklyGraphs:
                 is small. Each week then starts from the one before it, and keeps those ranks if it never stops.
         """
         model, spark = self.settings.pagerank, self.scratch.spark
-        # Carried weeks are solved several times if they share a chunk, which pays only while rounds are very short.
-        rule, chunk_links = (LooseStop(model), model.task_links) if carried else (FixedPoint(model), model.chunk_links)
+        rule = LooseStop(model) if carried else FixedPoint(model)
         series = {tag: self._graphs(tag, weeks.get(tag, ())) for tag in self.tags}
-        packed = set() if carried else packable(chain(*series.values()), model)
+        packed = packable(chain(*series.values()), model)
         stored, paths, unsettled = spark.read.schema(RANKS.ddl), [], []
         earlier = stored.parquet() if start is None else start
-        for chunk in in_chunks(series, min(chunk_links, model.chunk_links)):
+        for chunk in in_chunks(series, lambda graphs: self._parts(graphs, packed, carried)):
             first_path = len(paths)
             if dealt := [graph for graph in chunk if graph in packed]:
                 paths.append(self.scratch.folder("ranks"))
@@ -105,6 +104,19 @@ class WeeklyGraphs:
             log.warning("PageRank did not settle within %d rounds for %s", model.max_rounds, listing)
         return stored.parquet(*paths)
 
+    def _parts(self, graphs: Iterable[Graph], packed: Collection[Graph], carried: bool) -> Iterator[list[Graph]]:
+        """A tag's share of each chunk. Carried weeks that are ``packed`` follow each other in one task."""
+        model = self.settings.pagerank
+        if not carried:
+            yield from by_links(graphs, model.chunk_links)
+            return
+        for is_packed, alike in groupby(graphs, lambda graph: graph in packed):
+            if is_packed:
+                yield from in_runs(alike, model.packed_links, model.chunk_links)
+            else:
+                # These are solved several times if they share a chunk, which pays only while rounds are very short.
+                yield from by_links(alike, min(model.task_links, model.chunk_links))
+
     def _graphs(self, tag: str, weeks: Iterable[int]) -> list[Graph]:
         """The graphs of those ``weeks`` in which the tag has any link, in order."""
         graphs = []

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import chain, zip_longest
 from math import ceil
@@ -52,20 +52,23 @@ class Graph(NamedTuple):
     begun: int
 
 
-def in_chunks(series: Mapping[str, Sequence[Graph]], chunk_links: int) -> list[list[Graph]]:
-    """The graphs to solve together, in turn. A chunk has each tag's next weeks: ``chunk_links``, or one graph."""
+def in_chunks(
+    series: Mapping[str, Sequence[Graph]], cut: Callable[[Sequence[Graph]], Iterable[list[Graph]]]
+) -> list[list[Graph]]:
+    """The graphs to solve together, in turn. A chunk has the next of the parts that ``cut`` makes of each tag."""
+    return [list(chain(*parts)) for parts in zip_longest(*map(cut, filter(None, series.values())), fillvalue=())]
 
-    def cut(graphs: Sequence[Graph]) -> Iterator[list[Graph]]:
-        chunk, links = [], 0
-        for graph in graphs:
-            if chunk and links + graph.links > chunk_links:
-                yield chunk
-                chunk, links = [], 0
-            chunk.append(graph)
-            links += graph.links
-        yield chunk
 
-    return [list(chain(*parts)) for parts in zip_longest(*map(cut, filter(None, series.values())), fillvalue=())]
+def by_links(graphs: Iterable[Graph], chunk_links: int) -> Iterator[list[Graph]]:
+    """Cut a tag's weeks into parts of at most ``chunk_links``, or of one graph."""
+    part, links = [], 0
+    for graph in graphs:
+        if part and links + graph.links > chunk_links:
+            yield part
+            part, links = [], 0
+        part.append(graph)
+        links += graph.links
+    yield part
 
 
 def start_vectors(users: DataFrame, earlier: DataFrame) -> DataFrame:

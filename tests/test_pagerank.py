@@ -240,3 +240,25 @@ def test_a_run_is_bounded_by_all_links_that_hold_in_any_of_its_weeks():
     steady = [Graph("b", week, 20, False, 20) for week in range(3)]
     runs = in_runs(changing + steady, held_links=20, followed_links=50)
     assert runs == [changing[:3], changing[3:], steady[:2], steady[2:]]
+
+
+@pytest.mark.parametrize("division", [{}, {"chunk_links": 50}], ids=["one chunk", "several chunks"])
+def test_many_carried_weeks_follow_each_other_without_a_stage_per_round(scratch, first_walk, division):
+    found = graphs(scratch, **division).solve({"big": range(9)}, carried=True).collect()
+
+    ranks = {}
+    for week in range(1, 9):
+        _, ranks, rounds = brute_force.loose_pagerank(edges_through("big", week), ranks)
+        assert {row.user_id: row.pagerank for row in found if row.week == week} == pytest.approx(ranks, rel=1e-12)
+        assert {row.rounds for row in found if row.week == week} == {rounds}
+    assert not first_walk
+
+
+def test_many_carried_weeks_that_do_not_settle_are_reported_and_keep_earlier_ranks(spark, scratch, caplog):
+    earlier = spark.createDataFrame([("big", 1, 0.75), ("big", 2, 0.25)], "tag string, user_id bigint, pagerank double")
+
+    ranks = graphs(scratch, max_rounds=2).solve({"big": range(9)}, start=earlier, carried=True)
+
+    assert f"within 2 rounds for {', '.join(f'big in week {week}' for week in range(1, 9))}" in caplog.text
+    kept = ranks.where("pagerank > 0").groupBy("user_id", "pagerank", "converged").count()
+    assert tuples(kept) == [(1, 0.75, False, 8), (2, 0.25, False, 8)]
