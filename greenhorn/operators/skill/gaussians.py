@@ -1,6 +1,7 @@
 """Gaussian beliefs as arrays: cutting them off, and passing them along many chains at once.
 
 A belief is a row of its precision and its *pull*, the precision times the mean. Evidence is simply added to it.
+Beliefs lie in memory column by column, since NumPy is slow on many rows of two.
 """
 
 from __future__ import annotations
@@ -14,9 +15,19 @@ from greenhorn.functions.numeric import SQRT_2PI, TAIL_DENOMINATOR, TAIL_NUMERAT
 TAIL, DEPTH, FAR_TAIL = 4.0, 40, 35.0
 
 
+def as_beliefs(precision: np.ndarray, pull: np.ndarray) -> np.ndarray:
+    """Beliefs with these precisions and pulls."""
+    return np.array([precision, pull]).T
+
+
+def beliefs_at(beliefs: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Some of the beliefs, by the numbers of their ``rows``."""
+    return beliefs.T.take(rows, axis=1).T
+
+
 def beliefs_of(mu: np.ndarray, variance: np.ndarray) -> np.ndarray:
     """Beliefs with these means and variances."""
-    return np.column_stack([1 / variance, mu / variance])
+    return as_beliefs(1 / variance, mu / variance)
 
 
 def moments(beliefs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -34,28 +45,53 @@ def positions_in(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
-def along_chains(
-    first: np.ndarray, evidence: np.ndarray, links: tuple[np.ndarray | float, ...], positions: np.ndarray
-) -> np.ndarray:
-    """The belief that reaches each element of a chain, which for its first element is ``first``.
+class Chains:
+    """Chains that lie end to end, given the ``positions`` of their elements.
 
-    An element adds its ``evidence``, and the next one equals it minus a Gaussian whose precision and pull are the
-    first two of ``links`` divided by the third. That is a linear map of ``(precision, pull, 1)`` up to scale, so the
-    maps along all chains are multiplied up by doubling, in a number of steps logarithmic in the longest.
+    The step from an element to the next is a linear map of ``(precision, pull, 1)`` up to scale. Steps are joined into
+    the spans of a Fenwick tree, and each element is then reached over one span. That takes less than one product per
+    element however long the chains are, in a number of array operations logarithmic in the longest.
     """
-    precision, pull, scale = links
-    link, add = np.zeros((2, len(positions), 3, 3))
-    link[:, 0, 0] = link[:, 1, 1] = link[:, 2, 2] = precision
-    link[:, 1, 0], link[:, 2, 0] = -pull, scale
-    add[:], add[:, :2, 2] = np.eye(3), evidence
-    maps = np.roll(link @ add, 1, axis=0)
-    maps[positions == 0] = np.eye(3)
-    reach = 1
-    while len(later := np.flatnonzero(positions > reach)):
-        products = maps[later] @ maps[later - reach]
-        maps[later], reach = products / products[:, 2:, 2:], 2 * reach
-    reached = np.einsum("nij,nj->ni", maps[:, :, :2], first) + maps[:, :, 2]
-    return reached[:, :2] / reached[:, 2:]
+
+    def __init__(self, positions: np.ndarray):
+        self._levels, ends, span = [], np.flatnonzero(positions), 1
+        while len(ends):
+            is_whole = positions[ends] & span > 0
+            self._levels.append((span, ends[is_whole], ends := ends[~is_whole]))
+            span *= 2
+
+    def along(self, first: np.ndarray, evidence: np.ndarray, links: tuple[np.ndarray | float, ...]) -> np.ndarray:
+        """The belief that reaches each element of a chain, which for its first element is ``first``.
+
+        An element adds its ``evidence``, and the next one equals it minus a Gaussian whose precision and pull are the
+        first two of ``links`` divided by the third.
+        """
+        (precision, pull, scale), (added, pulled) = links, evidence.T
+        parts = precision, precision * added, scale, -pull, precision, precision * pulled - pull * added
+        maps = _scaled(parts, scale * added + precision)
+        for span, _, ends in self._levels[:-1]:
+            maps[:, ends - 1] = _joined(maps.take(ends - 1 - span, axis=1), maps.take(ends - 1, axis=1))
+        precisions, pulls = reached = first.T.copy()
+        for span, ends, _ in reversed(self._levels):
+            (a, b, c, e, f, g), precision = maps.take(ends - 1, axis=1), precisions[ends - span]
+            scale = c * precision + 1
+            precisions[ends] = (a * precision + b) / scale
+            pulls[ends] = (e * precision + f * pulls[ends - span] + g) / scale
+        return reached.T
+
+
+def _joined(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """Products of the matrices ``[[a, 0, b], [e, f, g], [c, 0, 1]]``, which are given by a row for each letter."""
+    (a0, b0, c0, e0, f0, g0), (a, b, c, e, f, g) = earlier, later
+    parts = a * a0 + b * c0, a * b0 + b, c * a0 + c0, e * a0 + f * e0 + g * c0, f * f0, e * b0 + f * g0 + g
+    return _scaled(parts, c * b0 + 1)
+
+
+def _scaled(parts: tuple[np.ndarray | float, ...], scale: np.ndarray) -> np.ndarray:
+    rows = np.empty((len(parts), len(scale)))
+    for row, part in zip(rows, parts):
+        np.divide(part, scale, out=row)
+    return rows
 
 
 def truncated(low: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from greenhorn.operators.skill.gaussians import along_chains, moments, positions_in, truncated, widened
+from greenhorn.operators.skill.gaussians import Chains, as_beliefs, beliefs_at, moments, positions_in, truncated, widened
 from greenhorn.settings import SkillSettings
 
 # A rating that changes by less than this in a sweep is exact for all purposes.
@@ -34,14 +34,17 @@ class _Outcomes:
         self.behind = np.repeat(sizes, sizes) - 1 - self.ahead
         self.pairs = np.flatnonzero(self.behind)
         self.drawn = ranks[self.pairs] == ranks[self.pairs + 1]
-        self.gaps = np.zeros((len(ranks), 2))
+        # Each match is a chain downwards and, in a mirrored second half, one upwards.
+        self._chains = Chains(np.concatenate([self.ahead, self.behind[::-1]]))
+        self._mirrored = 2 * len(ranks) - 2 - self.pairs
+        self._gap_precision, self._gap_pull = np.zeros((2, 2 * len(ranks)))
 
     def sweep(self, skills: np.ndarray) -> np.ndarray:
         """Refit every outcome to what the rest of its match says, and return the evidence on each seat's skill."""
         noise, better, worse = self.model.beta**2, self.pairs, self.pairs + 1
         performances = widened(skills, noise)
         from_above, from_below = self._messages(performances)
-        above, below = (performances + from_above)[better], (performances + from_below)[worse]
+        above, below = beliefs_at(performances + from_above, better), beliefs_at(performances + from_below, worse)
         (mean_a, variance_a), (mean_b, variance_b) = moments(above), moments(below)
 
         spread = np.sqrt(variance_a + variance_b)
@@ -50,20 +53,25 @@ class _Outcomes:
         shift, narrowed = truncated(low, np.where(self.drawn, 2 * margin, np.inf))
         shift = np.where(self.drawn & (lead > 0), -shift, shift)
         precision, pull = (1 / narrowed - 1) / spread**2, ((lead + shift) / narrowed - lead) / spread
-        self.gaps[better] = np.column_stack([precision, pull])
+        self._gap_precision[better] = self._gap_precision[self._mirrored] = precision
+        self._gap_pull[better], self._gap_pull[self._mirrored] = pull, -pull
 
-        from_above[worse] = widened(np.column_stack([precision, precision * mean_a - pull]), variance_a)
-        from_below[better] = widened(np.column_stack([precision, precision * mean_b + pull]), variance_b)
+        _put(from_above, worse, widened(as_beliefs(precision, precision * mean_a - pull), variance_a))
+        _put(from_below, better, widened(as_beliefs(precision, precision * mean_b + pull), variance_b))
         return widened(from_above + from_below, noise)
 
     def _messages(self, performances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What the seats above, and those below, say about each performance. Both directions go in one pass."""
         both = np.concatenate([performances, performances[::-1]])
-        gaps = np.concatenate([self.gaps, np.roll(self.gaps, 1, axis=0)[::-1] * [1, -1]])
-        reached = along_chains(0 * both, both, (*gaps.T, 1.0), np.concatenate([self.ahead, self.behind[::-1]]))
+        reached = self._chains.along(np.zeros_like(both), both, (self._gap_precision, self._gap_pull, 1.0))
         return reached[: len(performances)], reached[len(performances) :][::-1]
 
 
+def _put(beliefs: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    for column, value in zip(beliefs.T, values.T):
+        column[rows] = value
+
+
 def rate_matches(priors: np.ndarray, ranks: np.ndarray, sizes: np.ndarray, model: SkillSettings) -> Rated:
     """Rate each match on its own, from the beliefs with which its players take their seats."""
     seats = np.arange(len(ranks))
@@ -105,12 +113,13 @@ def _play_window(
     model, matches = outcomes.model, np.cumsum(outcomes.ahead == 0)
     by_career = np.lexsort((counts, matches, players))
     present, games = np.unique(players, return_counts=True)
-    first, drift, positions = widened(skills[players[by_career]], model.tau**2), model.tau**2 * counts, positions_in(games)
-    seated, after = widened(skills[players], model.tau**2), skills[players]
+    careers, counted, after = Chains(positions_in(games)), counts[by_career], np.asfortranarray(skills[players])
+    seated, drift = widened(after, model.tau**2), model.tau**2 * counted
+    first = beliefs_at(seated, by_career)
     for _ in range(model.max_sweeps):
         evidence = outcomes.sweep(seated)
-        kept = (evidence * counts[:, None])[by_career]
-        seated[by_career] = along_chains(first, kept, (1.0, 0.0, drift[by_career]), positions)
+        kept = beliefs_at(evidence, by_career) * counted[:, None]
+        _put(seated, by_career, careers.along(first, kept, (1.0, 0.0, drift)))
         before, after = after, seated + evidence
         settled = (np.abs(np.subtract(moments(after), moments(before))) < precision).all(axis=0)
         if settled.all():

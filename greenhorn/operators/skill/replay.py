@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from greenhorn.functions.tags import number_for_tag
 from greenhorn.operators.partitioning import dealt_to_tasks, full_width
-from greenhorn.operators.skill.gaussians import along_chains, beliefs_of, moments, positions_in, widened
+from greenhorn.operators.skill.gaussians import Chains, beliefs_of, moments, positions_in, widened
 from greenhorn.operators.skill.match import STABLE_CHANGE, play_in_order
 from greenhorn.operators.skill.schedule import PLAYING_ORDER, in_slices, matches_of
 from greenhorn.session import in_session, with_fixed_plans
@@ -198,8 +198,7 @@ def _next_seats(exits: DataFrame, model: SkillSettings) -> DataFrame:
             positions, drift = positions_in(lengths), games * model.tau**2
             entered = beliefs_of(old_mu, old_sigma**2 + drift)
             evidence = beliefs_of(end_mu, end_sigma**2) - entered
-            first = entered[np.arange(len(positions)) - positions]
-            reached = along_chains(first, evidence, (1.0, 0.0, np.roll(drift, -1)), positions)
+            reached = Chains(positions).along(entered, evidence, (1.0, 0.0, np.roll(drift, -1)))
             mu, variance = moments(widened(reached, -drift))
             moved = np.max([np.abs(mu - old_mu), np.abs(np.sqrt(variance) - old_sigma), precision], axis=0)
             players = batch.select(PLAYER).take(np.repeat(np.arange(len(lengths)), lengths)).columns

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from greenhorn import SkillSettings
 from greenhorn.functions.numeric import normal_probability
 from greenhorn.operators.contests import unfold_entries
-from greenhorn.operators.skill import ratings
-from greenhorn.operators.skill.gaussians import beliefs_of, moments
+from greenhorn.operators.skill import gaussians, ratings
+from greenhorn.operators.skill.gaussians import Chains, beliefs_of, moments, positions_in, widened
 from greenhorn.operators.skill.match import play_in_order, rate_matches
 from greenhorn.operators.skill.replay import replay
 from greenhorn.operators.skill.schedule import in_slices, matches_of
@@ -130,6 +130,21 @@ def test_sweeping_a_long_rivalry_at_once_equals_playing_it_match_by_match():
     np.testing.assert_allclose(np.column_stack([mu, np.sqrt(variance)]), held, rtol=0, atol=1e-6)
 
 
+def test_chains_of_any_length_take_less_than_one_product_per_element(monkeypatch):
+    products, join = [], gaussians._joined
+    monkeypatch.setattr(gaussians, "_joined", lambda a, b: products.append(a.shape[1]) or join(a, b))
+    positions = positions_in(np.array([1, 2, 3, 1000, 1, 64, 65]))
+    first, evidence = np.random.default_rng(1).uniform(0.1, 2, (2, len(positions), 2))
+
+    found = Chains(positions).along(first, evidence, (1.0, 0.0, 0.3))
+
+    expected = first.copy()
+    for at in np.flatnonzero(positions):
+        expected[at] = widened(expected[[at - 1]] + evidence[at - 1], 0.3)
+    np.testing.assert_allclose(found, expected, rtol=1e-12)
+    assert sum(products) < len(positions)
+
+
 def test_a_match_that_does_not_settle_is_reported(spark, scratch, caplog):
     contests = contests_of(spark, {"rank_id": [1, 2]}, {"rank_id": [3, 4, 5, 6]})
     hasty, entries = replace(DEFAULTS, skill=SkillSettings(max_sweeps=2)), unfold_entries(contests)
