@@ -19,6 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -187,23 +188,35 @@ def _next_seats(exits: DataFrame, model: SkillSettings) -> DataFrame:
     Dividing the rating with which a player left a slice by the one with which they entered it, after
     drift, leaves the slice's evidence as a Gaussian. Multiplying the new seat by it predicts the next seat.
     If the seat has not moved, that is the rating with which the player left. A player has at most one
-    element per slice, however busy they are.
+    row per slice, however busy they are.
     """
+    stay = ["slice", "games", "precision", "seat_mu", "seat_sigma", "mu", "sigma"]
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = batch["career"].value_lengths().to_numpy()
-            stays = batch["career"].flatten().flatten()
-            number, games, precision, old_mu, old_sigma, end_mu, end_sigma = map(np.asarray, stays)
+        for batch, lengths in whole_careers(batches):
+            number, games, precision, old_mu, old_sigma, end_mu, end_sigma = (np.asarray(batch[name]) for name in stay)
             positions, drift = positions_in(lengths), games * model.tau**2
             entered = beliefs_of(old_mu, old_sigma**2 + drift)
             evidence = beliefs_of(end_mu, end_sigma**2) - entered
             reached = Chains(positions).along(entered, evidence, (1.0, 0.0, np.roll(drift, -1)))
             mu, variance = moments(widened(reached, -drift))
             moved = np.max([np.abs(mu - old_mu), np.abs(np.sqrt(variance) - old_sigma), precision], axis=0)
-            players = batch.select(PLAYER).take(np.repeat(np.arange(len(lengths)), lengths)).columns
-            columns = [*players, number, mu, np.sqrt(variance), moved]
-            yield pa.record_batch(columns, [*PLAYER, "slice", "mu", "sigma", "moved"])
-
-    stay = F.struct("slice", "games", "precision", "seat_mu", "seat_sigma", "mu", "sigma")
-    return exits.groupBy(PLAYER).agg(F.sort_array(F.collect_list(stay)).alias("career")).mapInArrow(chain, SEATS)
+            columns = [*batch.select(PLAYER).columns, number, mu, np.sqrt(variance), moved]
+            yield from pa.table(columns, [*PLAYER, "slice", "mu", "sigma", "moved"]).to_batches()
+
+    # Spark sorts fastest by a first column that tells most rows apart.
+    return exits.repartition(*PLAYER).sortWithinPartitions("user_id", "tag", *stay).mapInArrow(chain, SEATS)
+
+
+def whole_careers(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows that are sorted by ``PLAYER``, cut only between players, with each player's number of rows."""
+    rest = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*rest, batch])
+        changes = pc.or_(*(pc.not_equal(rows[name][1:], rows[name][:-1]) for name in PLAYER))
+        starts = np.append(0, np.flatnonzero(changes.to_numpy()) + 1)
+        if starts[-1]:
+            yield rows.slice(0, starts[-1]), np.diff(starts)
+        rest = rows.slice(starts[-1]).to_batches()
+    if rest:
+        yield pa.Table.from_batches(rest), np.array([sum(map(len, rest))])

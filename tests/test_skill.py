@@ -9,6 +9,7 @@ from itertools import accumulate
 from statistics import NormalDist, fmean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -20,7 +21,7 @@ from greenhorn.operators.contests import unfold_entries
 from greenhorn.operators.skill import gaussians, ratings
 from greenhorn.operators.skill.gaussians import Chains, beliefs_of, moments, positions_in, widened
 from greenhorn.operators.skill.match import play_in_order, rate_matches
-from greenhorn.operators.skill.replay import replay
+from greenhorn.operators.skill.replay import replay, whole_careers
 from greenhorn.operators.skill.schedule import in_slices, matches_of
 from greenhorn.queries import DEFAULTS
 from greenhorn.queries.ratings import rating_history, skill_ratings_parallel
@@ -145,6 +146,14 @@ def test_chains_of_any_length_take_less_than_one_product_per_element(monkeypatch
     assert sum(products) < len(positions)
 
 
+@pytest.mark.parametrize("batch_rows", [1, 2, 3, 100])
+def test_a_career_is_never_cut_at_the_border_of_a_batch(batch_rows):
+    rows = pa.table({"tag": list("aaaabbab"), "user_id": [1, 1, 1, 1, 1, 1, 2, 3]})
+    parts, lengths = zip(*whole_careers(rows.to_batches(batch_rows)))
+    assert pa.concat_tables(parts) == rows
+    assert np.concatenate(lengths).tolist() == [4, 2, 1, 1]
+
+
 def test_a_match_that_does_not_settle_is_reported(spark, scratch, caplog):
     contests = contests_of(spark, {"rank_id": [1, 2]}, {"rank_id": [3, 4, 5, 6]})
     hasty, entries = replace(DEFAULTS, skill=SkillSettings(max_sweeps=2)), unfold_entries(contests)
