@@ -8,9 +8,11 @@ final ranks. Flows, trails and stopping rules are those of the shared walk, so a
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,7 +67,7 @@ def solve_packed(
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches)
-        run = _Run(pa.Table.from_batches([first, *batches]), rule)
+        run = _Run(chain([first], batches), rule)
         for graph in runs[first["run"][0].as_py()]:
             yield from run.ranks(graph).to_batches(BATCH_ROWS)
 
@@ -77,22 +79,20 @@ def solve_packed(
 class _Run:
     """The links of a run of weeks, and the ranks before it. Users are numbered in order of their ids, then relays."""
 
-    def __init__(self, rows: pa.Table, rule: StoppingRule):
-        def column(name: str, of_links: bool = True) -> np.ndarray:
-            return rows[name].filter(rows["tar"].is_valid() if of_links else rows["tar"].is_null()).to_numpy()
-
-        ids, ends = np.unique(np.append(column("src"), column("tar")), return_inverse=True)
-        ends += np.append(column("src_relay"), column("tar_relay")).astype(np.int64) * len(ids)
-        vertices, ends = np.unique(ends, return_inverse=True)
-        src, tar = ends.reshape(2, -1)
-        pairs, self._pair = np.unique(src * len(vertices) + tar, return_inverse=True)
-        self._src, self._tar = np.divmod(pairs, len(vertices))
-        self._since, self._until, self._weight, self._reach = map(column, ("since", "until", "weight", "reach"))
+    def __init__(self, batches: Iterable[pa.RecordBatch], rule: StoppingRule):
+        links, earlier = _links_and_ranks(batches)
+        ids, ends = _numbered(links.pop("src"), links.pop("tar"))
+        relays = (links.pop(name).astype(np.int64) for name in ("src_relay", "tar_relay"))
+        vertices, ends = _numbered(*(end + relay * len(ids) for end, relay in zip(ends, relays)))
+        pairs, pair = np.unique(ends[0].astype(np.int64) * len(vertices) + ends[1], return_inverse=True)
+        self._pair, self._src, self._tar = (each.astype(np.int32) for each in (pair, *np.divmod(pairs, len(vertices))))
+        self._since, self._until, self._weight, self._reach = map(links.pop, ("since", "until", "weight", "reach"))
         self._rule, self._vertices, self._users = rule, len(vertices), ids[vertices[vertices // len(ids) == USER]]
 
-        _, own, given = np.intersect1d(self._users, column("src", of_links=False), return_indices=True)
+        _, own, given = np.intersect1d(self._users, earlier["src"].to_numpy(), return_indices=True)
         self._previous = np.zeros(len(self._users))
-        self._previous[own] = column("pagerank", of_links=False)[given]
+        self._previous[own] = earlier["pagerank"].to_numpy()[given]
+        pa.default_memory_pool().release_unused()
 
     def ranks(self, graph: Graph) -> pa.Table:
         """The rows of ``RANKS`` for the run's next graph."""
@@ -106,6 +106,7 @@ class _Run:
             trails = PackedTrails(flows.follow(ranks * UNITS), from_even)
             mix, rounds, converged = rule.verdict(trails, rounds, min(ROUNDS_PER_CHECKPOINT, most - rounds))
             ranks = trails.mixed(mix)
+            del trails
         if rule.carries:
             ranks = ranks if converged else previous
             self._previous[~is_node], self._previous[is_node] = 0, ranks
@@ -116,19 +117,24 @@ class _Run:
         return pa.table(columns).select(RANKS.columns)
 
     def _flows(self, week: int) -> tuple[np.ndarray, _Flows]:
-        """Which users are nodes in a ``week``, and the links that hold in it. Equal links are merged."""
-        holds = (self._since <= week) & (week <= self._until)
-        pair, weight = self._pair[holds], self._weight[holds]
-        pairs = np.flatnonzero(np.bincount(pair))
-        src, tar, summed = self._src[pairs], self._tar[pairs], _totals(pair, weight, len(self._src))[pairs]
-        out = _totals(self._src[pair], weight * self._reach[holds], self._vertices)[src]
-        damped = self._rule.model.damping * summed / np.where(out, out, np.inf)
+        """Which users are nodes in a ``week``, and the links that hold in it."""
+        src, tar, summed, out = self._merged(week)
+        damped = self._rule.model.damping * summed / np.where(out, out, np.inf)[src]
         shares = np.where(src < len(self._users), damped, summed)
 
-        is_vertex = np.bincount(np.append(src, tar), minlength=self._vertices) > 0
+        is_vertex = np.zeros(self._vertices, bool)
+        is_vertex[src] = is_vertex[tar] = True
         numbers, is_node = np.cumsum(is_vertex) - 1, is_vertex[: len(self._users)]
         return is_node, _Flows(numbers[src], numbers[tar], shares, int(is_node.sum()), int(is_vertex.sum()))
 
+    def _merged(self, week: int) -> tuple[np.ndarray, ...]:
+        """The ends and weights of a week's links, of which equal ones are merged, and each vertex's outgoing weight."""
+        holds = (self._since <= week) & (week <= self._until)
+        pair, weight = self._pair[holds], self._weight[holds]
+        out = _totals(self._src[pair], weight * self._reach[holds], self._vertices)
+        is_held = np.bincount(pair, minlength=len(self._src)) > 0
+        return self._src[is_held], self._tar[is_held], _totals(pair, weight, len(self._src))[is_held], out
+
 
 class _Flows:
     """One graph's links in order of their source. Its first ``nodes`` vertices are users, and the others relays."""
@@ -139,13 +145,31 @@ class _Flows:
 
     def follow(self, amounts: np.ndarray) -> np.ndarray:
         """What reaches each user from ``amounts``, in a row for each step of :meth:`Walk.follow`."""
-        steps = [_whole(amounts)]
-        for _ in range(ROUNDS_PER_CHECKPOINT):
+        steps = np.empty((ROUNDS_PER_CHECKPOINT + 1, self.nodes), np.int64)
+        steps[0] = _whole(amounts)
+        for step in range(ROUNDS_PER_CHECKPOINT):
             reached = np.zeros(self._vertices, np.int64)
-            for held, (src, tar, shares) in zip((steps[-1], reached), self._hops):
+            for held, (src, tar, shares) in zip((steps[step], reached), self._hops):
                 np.add.at(reached, tar, _whole(held[src] * shares))
-            steps.append(reached[: self.nodes])
-        return np.array(steps)
+            steps[step + 1] = reached[: self.nodes]
+        return steps
+
+
+def _links_and_ranks(batches: Iterable[pa.RecordBatch]) -> tuple[dict[str, np.ndarray], pa.Table]:
+    """The columns of the links, and the earlier ranks. No batch is kept, so a used column can be freed."""
+    links, earlier = [], []
+    for batch in batches:
+        kept = batch.drop_columns(["run", "pagerank"]).filter(batch["tar"].is_valid())
+        links.append({name: np.array(kept[name]) for name in kept.column_names})
+        earlier.append(batch.select(["src", "pagerank"]).filter(batch["tar"].is_null()))
+    columns = {name: np.concatenate([part.pop(name) for part in links]) for name in list(links[0])}
+    return columns, pa.Table.from_batches(earlier)
+
+
+def _numbered(*columns: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct values of all ``columns`` in order, and each value's number among them. Only those are sorted."""
+    distinct = pc.unique(pa.chunked_array(columns)).sort()
+    return distinct.to_numpy(), [pc.index_in(column, distinct).to_numpy() for column in columns]
 
 
 def _whole(amounts: np.ndarray) -> np.ndarray:
