@@ -46,6 +46,8 @@ EXITS = f"{_RATING}, seat_mu double, seat_sigma double, games bigint, precision
 WEEKLY = f"{_RATING}, week bigint, id bigint"
 # Matches are rated this much more precisely than the seats of their slice are known.
 PRECISION_PER_MOVE = 0.01
+# Slices differ in their work and leave the passes in turn, so those with this many matches get a task of their own.
+TASK_MATCHES = 10_000
 
 
 def replay(contests: DataFrame, start: DataFrame, settings: Settings, scratch: Scratch) -> DataFrame:
@@ -86,8 +88,10 @@ class _Slices:
     """Stored matches, dealt to tasks by slice. As a context manager it keeps them in those tasks' caches."""
 
     def __init__(self, matches: DataFrame, model: SkillSettings):
-        self._model, self._slices = model, dict(sorted(matches.groupBy("tag").agg(F.max("slice") + 1).collect()))
-        self._spark = with_fixed_plans(matches.sparkSession, min(sum(self._slices.values()) or 1, full_width(matches)))
+        sizes = sorted(matches.groupBy("tag").agg(F.max("slice") + 1, F.count("*")).collect())
+        self._model, self._slices = model, {tag: slices for tag, slices, _ in sizes}
+        tasks = max(sum(count for *_, count in sizes) // TASK_MATCHES, full_width(matches))
+        self._spark = with_fixed_plans(matches.sparkSession, min(sum(self._slices.values()) or 1, tasks))
         self._matches = self._dealt(matches)
 
     def __enter__(self) -> _Slices:

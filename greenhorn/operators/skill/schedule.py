@@ -19,6 +19,8 @@ MATCHES = Table(
 PLAYING_ORDER = ["creation_date", "id", "turn"]
 # A history of this many entries is one slice. One that is n times as long has the root of n slices.
 SINGLE_SLICE_ENTRIES = 500
+# Each further slice costs another pass, up to some fifteen. So a tag has more only if they would not fit into a task.
+FEW_SLICES = 4
 
 
 def matches_of(contests: DataFrame, settings: Settings) -> DataFrame:
@@ -36,10 +38,10 @@ def matches_of(contests: DataFrame, settings: Settings) -> DataFrame:
 def in_slices(matches: DataFrame, model: SkillSettings, scratch: Scratch) -> DataFrame:
     """Add each match's ``slice``, which takes the matches that begin within an equal share of the tag's entries.
 
-    A task plays through a slice, and a player's ratings are chained through all of them. Both should be short, so the
-    size and the number of the slices each grow with the root of the history, until a slice has ``slice_entries``.
+    The number of slices grows with the root of the history up to ``FEW_SLICES``. Then only their size grows, so that a
+    match is played equally often in any longer history, until a slice has ``slice_entries``.
     """
     sized = matches.withColumn("entries", F.size("ranks"))
-    share = f"least(ceil(sqrt({SINGLE_SLICE_ENTRIES} * total)), {model.slice_entries})"
+    share = f"least(ceil(greatest(sqrt({SINGLE_SLICE_ENTRIES} * total), total / {FEW_SLICES})), {model.slice_entries})"
     placed = with_total_before(sized, ["tag"], PLAYING_ORDER, "entries", scratch)
     return placed.selectExpr(*MATCHES.columns, f"before div {share} AS slice")

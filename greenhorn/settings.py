@@ -53,7 +53,7 @@ class SkillSettings:
         draw_probability: Chance that two equal players tie.
         unrated_mu: Mean skill of an asker who never answers in the tag.
         unrated_sigma: Standard deviation of that asker's skill.
-        slice_entries: The most entries of a time slice. Slices are smaller unless a tag has billions of entries.
+        slice_entries: The most entries of a time slice. Fewer keep more cores busy, but take more passes.
         tolerance: Slices fit together when no rating handed from one to the next changes by this much.
         max_sweeps: Sweeps after which a match is reported as not settled.
         save_entries: Contest entries after which the skill step saves its progress, at the end of a week.

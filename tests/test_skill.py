@@ -188,6 +188,21 @@ def test_no_task_plays_more_than_a_slice_of_a_dominant_tag(spark, scratch):
     assert tuples(matches.groupBy("tag", "slice").count()) == [*(("big", n, 50) for n in range(10)), ("small", 0, 1)]
 
 
+def test_a_longer_history_takes_no_more_passes_and_equals_the_unbroken_replay(spark, scratch, caplog):
+    caplog.set_level(logging.INFO, "greenhorn")
+    fields = np.random.default_rng(1).permuted(np.tile(np.arange(200), (10_000, 1)), axis=1)[:, :4]
+    contests = contests_of(spark, *({"rank_id": field} for field in fields.tolist()))
+    start = ratings.starting_ratings(unfold_entries(contests), DEFAULTS.skill)
+
+    history = tuples(replay(contests, start, DEFAULTS, scratch))
+
+    skills, ranks = beliefs_of(np.full(200, PRIOR[0]), np.full(200, PRIOR[1] ** 2)), np.tile([1, 2, 3, 4], len(fields))
+    play_in_order(skills, fields.ravel(), ranks > 0, ranks, np.full(len(fields), 4), SkillSettings())
+    mu, variance = moments(skills)
+    assert caplog.text.count("rating pass") == 3
+    np.testing.assert_allclose([row[3:] for row in history], np.column_stack([mu, variance**0.5]), rtol=0, atol=1e-6)
+
+
 def test_rough_ratings_are_the_same_on_any_cluster(spark, odd_site, with_conf, monkeypatch):
     on_this_one = tuples(skill_ratings_parallel(spark, odd_site.folder, slice_entries=80))
     monkeypatch.setattr("greenhorn.operators.partitioning.cores", lambda spark: 1)
