@@ -50,9 +50,17 @@ def in_runs(graphs: Iterable[Graph], held_links: int, followed_links: float) ->
 
 
 def solve_packed(
-    graphs: Sequence[Graph], rule: StoppingRule, links: DataFrame, earlier: DataFrame, path: str
+    graphs: Sequence[Graph],
+    rule: StoppingRule,
+    links: DataFrame,
+    earlier: DataFrame,
+    path: str,
+    wanted: DataFrame | None = None,
 ) -> list[Graph]:
-    """Like :meth:`Chunk.solve`, with a task for each run. Under a rule that carries, a tag's graphs must be one run."""
+    """Like :meth:`Chunk.solve`, with a task for each run. Under a rule that carries, a tag's graphs must be one run.
+
+    Given ``wanted`` nodes, the others are written only for each tag's last graph and for graphs that do not settle.
+    """
     spark, total = links.sparkSession, sum(graph.links for graph in graphs)
     share = total if rule.carries else max(total / (WAVES * cores(spark)), MIN_TASK_LINKS)
     runs = sorted(in_runs(graphs, rule.model.packed_links, share), key=lambda run: -sum(each.links for each in run))
@@ -63,24 +71,31 @@ def solve_packed(
     held = links.join(spans, "tag").where("since <= last AND until >= first")
     held = held.selectExpr("run", "int(since) AS since", "int(least(until, last)) AS until", *ends)
     before = earlier.join(spans, "tag").where("pagerank > 0").selectExpr("run", "user_id AS src", "pagerank")
-    dealt = held.unionByName(before.dropna(), allowMissingColumns=True).repartitionById(len(runs), "run")
+    dealt = held.unionByName(before.dropna(), allowMissingColumns=True)
+    whole = set(graphs if wanted is None else {graph.tag: graph for graph in graphs}.values())
+    if wanted is not None:
+        asked = wanted.join(spans, "tag").where("week BETWEEN first AND last")
+        asked = asked.selectExpr("run", "int(week) AS since", "user_id AS src")
+        dealt = dealt.unionByName(asked.dropna(), allowMissingColumns=True)
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches)
         run = _Run(chain([first], batches), rule)
         for graph in runs[first["run"][0].as_py()]:
-            yield from run.ranks(graph).to_batches(BATCH_ROWS)
+            yield from run.ranks(graph, graph in whole).to_batches(BATCH_ROWS)
 
-    dealt.mapInArrow(solve, RANKS.ddl).write.parquet(path)
+    dealt.repartitionById(len(runs), "run").mapInArrow(solve, RANKS.ddl).write.parquet(path)
     unsettled = spark.read.schema(RANKS.ddl).parquet(path).where("NOT converged").select(GRAPH).distinct().collect()
     return [graph for graph in graphs if (graph.tag, graph.week) in unsettled]
 
 
 class _Run:
-    """The links of a run of weeks, and the ranks before it. Users are numbered in order of their ids, then relays."""
+    """A run's links, the ranks before it, and its wanted nodes. Users are numbered in order of ids, then relays."""
 
     def __init__(self, batches: Iterable[pa.RecordBatch], rule: StoppingRule):
-        links, earlier = _links_and_ranks(batches)
+        links, nodes = _links_and_nodes(batches)
+        earlier, wanted = nodes.filter(nodes["pagerank"].is_valid()), nodes.filter(nodes["pagerank"].is_null())
+        self._wanted, self._wanted_in = wanted["src"].to_numpy(), wanted["since"].to_numpy()
         ids, ends = _numbered(links.pop("src"), links.pop("tar"))
         relays = (links.pop(name).astype(np.int64) for name in ("src_relay", "tar_relay"))
         vertices, ends = _numbered(*(end + relay * len(ids) for end, relay in zip(ends, relays)))
@@ -94,8 +109,8 @@ class _Run:
         self._previous[own] = earlier["pagerank"].to_numpy()[given]
         pa.default_memory_pool().release_unused()
 
-    def ranks(self, graph: Graph) -> pa.Table:
-        """The rows of ``RANKS`` for the run's next graph."""
+    def ranks(self, graph: Graph, whole: bool = True) -> pa.Table:
+        """The rows of ``RANKS`` for the run's next graph: the ``whole`` of it, or if it settles its wanted nodes."""
         rule, (is_node, flows) = self._rule, self._flows(graph.week)
         previous, nodes, most = self._previous[is_node], flows.nodes, rule.model.max_rounds
         is_new, even = previous <= 0, 1 / nodes
@@ -114,7 +129,10 @@ class _Run:
         alike = {"tag": graph.tag, "week": graph.week, "rounds": rounds, "converged": converged}
         own = {"user_id": self._users[is_node], "pagerank": ranks, "scaled": ranks * nodes, "start_value": start}
         columns = {name: pa.repeat(value, nodes) for name, value in alike.items()} | own | {"is_new": is_new}
-        return pa.table(columns).select(RANKS.columns)
+        rows = pa.table(columns).select(RANKS.columns)
+        if whole or not converged:
+            return rows
+        return rows.filter(np.isin(own["user_id"], self._wanted[self._wanted_in == graph.week]))
 
     def _flows(self, week: int) -> tuple[np.ndarray, _Flows]:
         """Which users are nodes in a ``week``, and the links that hold in it."""
@@ -155,15 +173,15 @@ class _Flows:
         return steps
 
 
-def _links_and_ranks(batches: Iterable[pa.RecordBatch]) -> tuple[dict[str, np.ndarray], pa.Table]:
-    """The columns of the links, and the earlier ranks. No batch is kept, so a used column can be freed."""
-    links, earlier = [], []
+def _links_and_nodes(batches: Iterable[pa.RecordBatch]) -> tuple[dict[str, np.ndarray], pa.Table]:
+    """The columns of the links, and the rows about single nodes. No batch is kept, so a used column can be freed."""
+    links, nodes = [], []
     for batch in batches:
         kept = batch.drop_columns(["run", "pagerank"]).filter(batch["tar"].is_valid())
         links.append({name: np.array(kept[name]) for name in kept.column_names})
-        earlier.append(batch.select(["src", "pagerank"]).filter(batch["tar"].is_null()))
+        nodes.append(batch.select(["src", "since", "pagerank"]).filter(batch["tar"].is_null()))
     columns = {name: np.concatenate([part.pop(name) for part in links]) for name in list(links[0])}
-    return columns, pa.Table.from_batches(earlier)
+    return columns, pa.Table.from_batches(nodes)
 
 
 def _numbered(*columns: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:

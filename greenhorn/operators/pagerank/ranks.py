@@ -64,13 +64,19 @@ class WeeklyGraphs:
         return self.solve(dict.fromkeys(self.tags, list(weeks)), start=start, carried=carried)
 
     def standings(self, cohort: DataFrame, carried: bool = False) -> DataFrame:
-        """The :func:`frozen_ranks` of a cohort, which is read twice. Only graphs that it depends on are solved."""
+        """The :func:`frozen_ranks` of a cohort, which is read several times. Only graphs that it needs are solved."""
         weeks = judging_weeks(cohort, self.settings)
         needed = {tag: range(max(judged) + 1) for tag, judged in weeks.items()} if carried else weeks
-        return frozen_ranks(cohort, self.solve(needed, carried=carried), self.settings)
+        solved = self.solve(needed, carried=carried, wanted=with_judge_week(cohort, self.settings))
+        return frozen_ranks(cohort, solved, self.settings)
 
     def solve(
-        self, weeks: Mapping[str, Iterable[int]], *, start: DataFrame | None = None, carried: bool = False
+        self,
+        weeks: Mapping[str, Iterable[int]],
+        *,
+        start: DataFrame | None = None,
+        carried: bool = False,
+        wanted: DataFrame | None = None,
     ) -> DataFrame:
         """PageRank in the graphs of each tag's ``weeks``, as a stored table.
 
@@ -82,6 +88,8 @@ class WeeklyGraphs:
             start: Ranks ``(tag, user_id, pagerank)`` of an earlier graph to start from.
             carried: If false, iterate until every single node has settled. If true, stop as soon as the mean change
                 is small. Each week then starts from the one before it, and keeps those ranks if it never stops.
+            wanted: The ``(tag, week, user_id)`` that will be looked up. Every graph is still solved whole, but the
+                rows of other nodes may be left out, except in each tag's last week.
         """
         model, spark = self.settings.pagerank, self.scratch.spark
         rule = LooseStop(model) if carried else FixedPoint(model)
@@ -93,7 +101,7 @@ class WeeklyGraphs:
             first_path = len(paths)
             if dealt := [graph for graph in chunk if graph in packed]:
                 paths.append(self.scratch.folder("ranks"))
-                unsettled += solve_packed(dealt, rule, self._links, earlier, paths[-1])
+                unsettled += solve_packed(dealt, rule, self._links, earlier, paths[-1], wanted)
             if shared := [graph for graph in chunk if graph not in packed]:
                 paths.append(self.scratch.folder("ranks"))
                 unsettled += Chunk(spark, shared, rule).solve(self._links, self._weights, earlier, paths[-1])

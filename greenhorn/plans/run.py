@@ -137,7 +137,7 @@ class Run:
             entries = scratch.keep(unfold_entries(contests), "entries")
             links = scratch.keep(contest_links(entries, self.settings), "links")
             standings = WeeklyGraphs(links, self.settings, scratch).standings(judge_cohort(labels, self.settings))
-            dated = standings.withColumn("run_date", F.lit(self.settings.run_date))
+            dated = scratch.keep(standings.withColumn("run_date", F.lit(self.settings.run_date)), "standings")
             if tag is None:
                 self._check_and_publish(schemas.DATED_PAGERANK, dated)
             else:

@@ -262,3 +262,21 @@ def test_many_carried_weeks_that_do_not_settle_are_reported_and_keep_earlier_ran
     assert f"within 2 rounds for {', '.join(f'big in week {week}' for week in range(1, 9))}" in caplog.text
     kept = ranks.where("pagerank > 0").groupBy("user_id", "pagerank", "converged").count()
     assert tuples(kept) == [(1, 0.75, False, 8), (2, 0.25, False, 8)]
+
+
+@pytest.mark.parametrize("carried", [False, True])
+def test_only_wanted_nodes_and_the_last_week_are_stored_with_the_very_same_ranks(spark, scratch, carried):
+    nodes = [("big", 2, 3), ("big", 2, 3), ("big", 2, 8), ("big", 5, 8), ("big", 5, None), ("small", 4, 5)]
+    wanted = spark.createDataFrame(nodes, "tag string, week bigint, user_id bigint")
+    weekly, weeks = graphs(scratch), {"big": range(9)}
+
+    found = tuples(weekly.solve(weeks, carried=carried, wanted=wanted))
+
+    assert found == [row for row in tuples(weekly.solve(weeks, carried=carried)) if row[:3] in nodes or row[1] == 8]
+    assert len(found) == 2 + 6
+
+
+def test_graphs_that_do_not_settle_are_reported_though_none_of_their_nodes_is_wanted(spark, scratch, caplog):
+    nobody = spark.createDataFrame([], "tag string, week bigint, user_id bigint")
+    graphs(scratch, max_rounds=2).solve({"big": range(9)}, wanted=nobody)
+    assert f"within 2 rounds for {', '.join(f'big in week {week}' for week in range(1, 9))}" in caplog.text
