@@ -139,7 +139,8 @@ class PageRankStream(WeeklyJob):
         judged = judging_weeks(due, self.settings)
         latest = self._ranks.read(self._ranks.versions(before=weeks.stop)[-1:])
         with self._graph.merging(edges, weeks) as graphs:
-            solved = graphs.solve({tag: {weeks[-1], *judged.get(tag, ())} for tag in graphs.tags}, start=latest)
+            needed = {tag: {weeks[-1], *judged.get(tag, ())} for tag in graphs.tags}
+            solved = graphs.solve(needed, start=latest, wanted=due)
             self._standings.upsert(frozen_ranks(due, solved, self.settings), weeks.stop)
             self._ranks.append(solved.where(F.col("week") == weeks[-1]), weeks.stop)
         self._ranks.discard_all_but(2)
